@@ -1,0 +1,27 @@
+-- Applies an import's staging tables to both statistics tables, all or nothing.
+-- The staged rows are used up in the same transaction, so running this twice does no harm.
+BEGIN;
+
+UPDATE {hourly}
+SET sum = (
+    SELECT u.sum FROM staged_upserts u
+    WHERE u.site_id = {hourly}.site_id AND u.metadata_id = {hourly}.metadata_id AND u.start_ts = {hourly}.start_ts
+)
+WHERE (site_id, metadata_id, start_ts) IN (
+    SELECT site_id, metadata_id, start_ts FROM staged_upserts WHERE action = 'update'
+);
+
+INSERT INTO {hourly} (site_id, metadata_id, start_ts, created_ts, state, sum)
+SELECT site_id, metadata_id, start_ts, created_ts, state, sum FROM staged_upserts WHERE action = 'insert';
+
+UPDATE {short_term}
+SET sum = sum + (
+    SELECT o.sum_offset FROM staged_offsets o
+    WHERE o.site_id = {short_term}.site_id AND o.metadata_id = {short_term}.metadata_id
+)
+WHERE (site_id, metadata_id) IN (SELECT site_id, metadata_id FROM staged_offsets);
+
+DELETE FROM staged_upserts;
+DELETE FROM staged_offsets;
+
+COMMIT;
