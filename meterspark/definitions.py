@@ -15,6 +15,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether a job or intermediate result has an SQL definition."""
+    return name in _files()
+
+
 def definition(name: str) -> str:
     """One self-contained query over the fleet's tables, for the job or intermediate result of that name."""
     text = _files()[name].read_text(encoding="utf-8")

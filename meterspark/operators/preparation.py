@@ -15,6 +15,7 @@ from meterspark.sources.records import IS_DATA, IS_FILE, IS_TIMED, number_cell,
 SOURCE = ("site_id", "layout")
 PREPARED_SERIES = (*SOURCE, "channel", "resolution")
 FILE_ORDER = ("file_id", "position")
+FILE_FAULT = "CASE WHEN misnamed THEN 'wrong_extension' WHEN status != 'ok' THEN status END"
 
 
 def layout_rows(records: DataFrame, layout: Layout, raw_times: bool = False) -> DataFrame:
@@ -108,8 +109,7 @@ def prepare_series(
 
 def preparation_issues(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """What :func:`prepare_series` leaves out: files, whole sites, channels, and rows by their time's fault."""
-    file_fault = "CASE WHEN misnamed THEN 'wrong_extension' WHEN status != 'ok' THEN status END"
-    faulty = derive(records, issue=f"if({IS_FILE}, {file_fault}, time_fault)").where("issue IS NOT NULL")
+    faulty = derive(records, issue=f"if({IS_FILE}, {FILE_FAULT}, time_fault)").where("issue IS NOT NULL")
     in_files = summarize(faulty, [*SOURCE, "file_id", "issue"], row_count=f"nullif(count_if({IS_DATA}), 0)")
 
     def skipped_channels(layout: Layout) -> str:

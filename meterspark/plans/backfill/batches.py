@@ -46,6 +46,8 @@ class BatchedImport:
     def __init__(self, target: Target, data_dir: str, batches: int, rules: ImportRules = ImportRules()):
         if batches < 1:
             raise ValueError(f"An import needs at least one batch, not {batches}")
+        if target.location == Target(target.spark, data_dir).location:
+            raise ValueError("A batched import needs a target apart from its input, which a restart reads again")
         self.target = target
         self.readings, self.sensors, self.hourly, self.short_term = read_tables(
             target.spark, data_dir, "readings", "sensors", "hourly_stats", "short_term_stats"

@@ -1,38 +1,47 @@
 """From raw uploads to updated statistics in one run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterspark.functions.text import literals
+from meterspark.functions.text import choose
+from meterspark.layouts import Layout
 from meterspark.operators.relational import union
 from meterspark.operators.staging import DEFAULT_NOW, append_sources
 from meterspark.operators.timeline import ImportRules
-from meterspark.plans.backfill.imports import STATISTICS_COLUMNS, StatisticsImport
-from meterspark.plans.exports.prepare import ALL_LAYOUTS, prepare_uploads
+from meterspark.plans.backfill.imports import StatisticsImport
+from meterspark.plans.exports.prepare import ALL_LAYOUTS, prepare_uploads, sites_if_needed
 from meterspark.plans.publishing import both_grains
 from meterspark.plans.staging.delivery import stage_series_files
-from meterspark.schemas import SERIES
-from meterspark.sources.uploads import STORES, read_uploads
+from meterspark.schemas import SERIES, STATISTICS_COLUMNS
+from meterspark.sources.uploads import STORES, Uploads, read_uploads
 from meterspark.workspace import scratch_folder
 
 
-def as_readings(prepared: DataFrame, staged_lines: DataFrame) -> DataFrame:
+def as_readings(prepared: DataFrame, staged_lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Prepared series and series files as readings: text uploads load first, then by file and position."""
     lines = union([prepared, staged_lines.withColumnRenamed("line_no", "position")]).selectExpr(
         *SERIES, "layout", "double(ts) AS ts", "value", "struct(file_id, position) AS reading_id"
     )
-    from_binary = f"layout IN ({literals(layout.name for layout in ALL_LAYOUTS if layout.store == 'binary')})"
+    from_binary = choose("layout", {layout.name: layout.store == "binary" for layout in layouts})
     return append_sources(lines.where(f"({from_binary}) IS NOT TRUE"), lines.where(from_binary))
 
 
 def import_exports_end_to_end(
-    spark: SparkSession, data_dir: str, target: str | None = None, now: int = DEFAULT_NOW, dry_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    now: int = DEFAULT_NOW,
+    dry_run: bool = False,
+    layouts: Sequence[Layout] = ALL_LAYOUTS,
+    uploads: Uploads | None = None,
 ) -> DataFrame:
     """Prepare all uploads, import them, and publish series, reports and both statistics tables as one release.
 
     Returns both tables. A dry run does the same work in a scratch folder and leaves ``target`` alone.
     """
     job = StatisticsImport(spark, data_dir, scratch_folder(spark, "dry-run") if dry_run else target)
-    uploads = read_uploads(spark, data_dir, STORES)
-    prepared = prepare_uploads(job.draft, uploads, ALL_LAYOUTS)
-    readings = as_readings(prepared, stage_series_files(job.draft, uploads["text"]))
+    uploads = uploads or read_uploads(spark, data_dir, STORES)
+    prepared = prepare_uploads(job.draft, uploads, layouts, sites_if_needed(spark, data_dir, layouts))
+    readings = as_readings(prepared, stage_series_files(job.draft, uploads["text"]), layouts)
     return both_grains(job.publish(readings, ImportRules(now))).select("grain", *STATISTICS_COLUMNS)

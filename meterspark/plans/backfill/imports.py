@@ -7,12 +7,11 @@ from meterspark.operators.staging import DEFAULT_NOW
 from meterspark.operators.timeline import ImportRules
 from meterspark.operators.upsert import backfill_hourly, first_free_id, import_anchors, shift_short_term, with_new_ids
 from meterspark.plans.publishing import open_target, report_issues
+from meterspark.schemas import STATISTICS_COLUMNS
 from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Release
 from meterspark.workspace import scratch_scope
 
-STATISTICS_COLUMNS = ("site_id", "metadata_id", "start_ts", "created_ts", "state", "sum", "mean")
-
 
 class StatisticsImport:
     """One import into the statistics in ``data_dir``. Creating it checks their fields, before any work is done."""

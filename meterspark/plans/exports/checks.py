@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterspark.operators.inference import propose_descriptions
 from meterspark.operators.upload_checks import faulty_lines, overlapping_files, validate_files
 from meterspark.plans.exports.prepare import ALL_LAYOUTS
 from meterspark.presets import INTERVAL_CSV, INVERTER_CSV, SOLAR_JSON
+from meterspark.sources.grids import read_grids
 from meterspark.sources.records import read_records
+from meterspark.sources.series_files import SERIES_LAYOUT
 from meterspark.sources.targets import Target
 from meterspark.sources.uploads import STORES, read_uploads
 
@@ -27,3 +30,9 @@ def overlapping_interval_uploads(spark: SparkSession, data_dir: str) -> DataFram
     """Find usage files that cover the same times, which adding them up would count twice."""
     uploads = read_uploads(spark, data_dir, ["text"])
     return overlapping_files(read_records(uploads, [INTERVAL_CSV, INVERTER_CSV, SOLAR_JSON]))
+
+
+def infer_export_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose each provider's description from its files alone, as a starting point for a new layout."""
+    uploads = read_uploads(spark, data_dir, STORES)
+    return propose_descriptions(read_grids({store: uploads[store].where(f"layout != '{SERIES_LAYOUT}'") for store in STORES}))

@@ -51,13 +51,22 @@ def prepare_uploads(
         return series
 
 
+def sites_if_needed(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame | None:
+    """The sites table, if a layout is in local time."""
+    return read_table(spark, data_dir, "sites") if any(layout.local_time for layout in layouts) else None
+
+
 def _prepare(
-    spark: SparkSession, data_dir: str, target: str | None, layouts: Sequence[Layout], raw_times: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None,
+    layouts: Sequence[Layout],
+    uploads: Uploads | None = None,
+    raw_times: bool = False,
 ) -> DataFrame:
-    uploads = read_uploads(spark, data_dir, (layout.store for layout in layouts))
-    sites = read_table(spark, data_dir, "sites") if any(layout.local_time for layout in layouts) else None
+    uploads = uploads or read_uploads(spark, data_dir, (layout.store for layout in layouts))
     draft = Target(spark, target).draft()
-    series = prepare_uploads(draft, uploads, layouts, sites, raw_times)
+    series = prepare_uploads(draft, uploads, layouts, sites_if_needed(spark, data_dir, layouts), raw_times)
     draft.commit()
     return series
 
@@ -68,10 +77,17 @@ def prepare_layout(spark: SparkSession, data_dir: str, layout: Layout, target: s
 
 
 def prepare_all_exports(
-    spark: SparkSession, data_dir: str, target: str | None = None, layouts: Sequence[Layout] = ALL_LAYOUTS
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    layouts: Sequence[Layout] = ALL_LAYOUTS,
+    uploads: Uploads | None = None,
 ) -> DataFrame:
-    """Prepare a fleet's mixed uploads in one run, each by the rules of its layout."""
-    return _prepare(spark, data_dir, target, layouts).select(*PREPARED_SERIES, "ts", "value")
+    """Prepare a fleet's mixed uploads in one run, each by the rules of its layout.
+
+    To prepare files that match a pattern instead of the fleet's tables, pass ``read_upload_files(...)`` as ``uploads``.
+    """
+    return _prepare(spark, data_dir, target, layouts, uploads).select(*PREPARED_SERIES, "ts", "value")
 
 
 def prepare_daily_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterspark.operators.relational import derive, union
 from meterspark.schemas import GRAINS
 from meterspark.sources.tables import table_path
-from meterspark.sources.targets import Draft, Release, Target
+from meterspark.sources.targets import WHOLE, Draft, Release, Target
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +19,11 @@ def open_target(spark: SparkSession, location: str | None, data_dir: str, **orig
     backup to which it can be rolled back; the originals themselves are never written to.
     """
     target = Target(spark, location)
-    draft = target.draft()
+    draft, source = target.draft(), Target(spark, data_dir)
     unknown = [table for table in originals if table not in draft]
     for table in unknown:
-        draft.adopt(table, table_path(data_dir, table), originals[table].schema)
+        parts = source.release().parts(table) or {WHOLE: table_path(source.location, table)}
+        draft.adopt(table, parts, originals[table].schema)
     if unknown:
         draft.commit()
     return target

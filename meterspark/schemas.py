@@ -24,6 +24,8 @@ RESOLUTIONS = ("high", "low")
 # The two statistics tables, by the grain under which their rows appear in snapshots.
 GRAINS = {"hourly": "hourly_stats", "short_term": "short_term_stats"}
 
+STATISTICS_COLUMNS = (*SENSOR, "start_ts", "created_ts", "state", "sum", "mean")
+
 _STATISTICS = {
     "id": "bigint",
     "site_id": "bigint",

@@ -1,4 +1,8 @@
-"""The fleet's input tables, each stored as ``<data_dir>/<name>.parquet``."""
+"""The fleet's input tables, each stored as ``<data_dir>/<name>.parquet``.
+
+A data folder may also be the target of jobs. A table published there takes the place of the file,
+so one job's result becomes the next one's input.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +10,7 @@ from meterspark.functions.numbers import finite
 from meterspark.functions.text import identifier
 from meterspark.schemas import TABLES, ddl
 from meterspark.sources.storage import Folder
+from meterspark.sources.targets import Target
 
 
 class MissingFieldsError(ValueError):
@@ -39,7 +44,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan one table, after checking its fields."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), table)
+    published = Target(spark, data_dir).release()
+    return conform(published.read(table) if table in published else spark.read.parquet(table_path(data_dir, table)), table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -48,6 +48,10 @@ class Release:
         """What the job recorded about its progress."""
         return self._contents.notes
 
+    def parts(self, table: str) -> dict[str, str]:
+        """The folder of each part of a table; none if there is no such table."""
+        return self._contents.folders.get(table, {})
+
     def folder(self, table: str) -> str:
         """The folder of a table, or set of files, that was written whole."""
         return self._contents.folders[table][WHOLE]
@@ -71,9 +75,9 @@ class Draft(Release):
         self._contents.schemas[table] = schema.toNullable().jsonValue()
         self._contents.folders[table] = folders
 
-    def adopt(self, table: str, location: str, schema: StructType) -> None:
-        """Let existing Parquet data serve as a table, without copying it."""
-        self._record(table, schema, {WHOLE: Folder(self.target.spark, location).location})
+    def adopt(self, table: str, parts: dict[str, str], schema: StructType) -> None:
+        """Let existing Parquet data serve as the named parts of a table, without copying it."""
+        self._record(table, schema, dict(parts))
 
     def reserve(self, name: str) -> str:
         """A new folder for files that the caller writes; it replaces the earlier one of that name."""
@@ -84,7 +88,7 @@ class Draft(Release):
         """Replace a table, or add or replace one named part of it. Returns a scan of what was written."""
         folder = self._new_folder(table)
         rows.write.parquet(folder)
-        name, others = (WHOLE, {}) if part is None else (str(part), self._contents.folders.get(table, {}))
+        name, others = (WHOLE, {}) if part is None else (str(part), self.parts(table))
         self._record(table, rows.schema, {**others, name: folder})
         return self.read(table, [name])
 
@@ -98,7 +102,7 @@ class Draft(Release):
         derive(rows, part=part_of_row).hint("rebalance", "part").write.parquet(folder, partitionBy="part")
         written = Folder(self.target.spark, folder)
         replaced = set(map(str, parts))
-        kept = {part: path for part, path in self._contents.folders.get(table, {}).items() if part not in replaced}
+        kept = {part: path for part, path in self.parts(table).items() if part not in replaced}
         filled = {part: f"{folder}/part={part}" for part in sorted(replaced) if written.has(f"part={part}")}
         self._record(table, rows.schema, kept | filled)
 

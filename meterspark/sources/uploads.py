@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.text import literal
+from meterspark.operators.relational import derive
 from meterspark.sources.tables import read_table
 
 Uploads = Mapping[str, DataFrame]
@@ -24,8 +25,8 @@ def read_uploads(spark: SparkSession, data_dir: str, stores: Iterable[str]) -> U
 
 def read_upload_files(
     spark: SparkSession, pattern: str, layout: str, store: str, site: int | str = SITE_IN_PATH
-) -> DataFrame:
-    """The files that match a path or glob pattern, as an upload table.
+) -> Uploads:
+    """The files that match a path or glob pattern, as uploads of one layout in one store.
 
     ``site`` is the id of the one household that they belong to, or a regular expression whose first
     group finds the id in each path. File ids rise with the time of modification.
@@ -42,10 +43,12 @@ def read_upload_files(
         if isinstance(site, int)
         else f"coalesce(try_cast(regexp_extract(path, {literal(site)}) AS BIGINT), {no_site})"
     )
-    return files.selectExpr(
+    described = files.selectExpr(
         "shiftleft(unix_seconds(modificationTime), 31) + shiftrightunsigned(xxhash64(path), 33) AS file_id",
         f"{site_id} AS site_id",
         f"{literal(layout)} AS layout",
         "substring_index(path, '/', -1) AS file_name",
-        "make_valid_utf8(string(content)) AS content" if store == "text" else "content",
+        "content",
     )
+    tables = {"text": derive(described, content="make_valid_utf8(string(content))"), "binary": described}
+    return {name: table if name == store else table.limit(0) for name, table in tables.items()}
