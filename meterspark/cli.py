@@ -37,7 +37,9 @@ _LAYOUT_HELP = f"a JSON description file, or one of: {', '.join(LAYOUTS)}"
 
 # The options that stand for each job parameter.
 OPTIONS = {
-    "target": {"--target": {"help": "folder to publish in; give the data folder to update its tables", "required": True}},
+    "target": {
+        "--target": {"help": "folder to publish in; give the data folder to update its tables", "required": True}
+    },
     "now": {"--now": {"type": int, "help": "the import's present in epoch seconds; by default the current time"}},
     "dry_run": {"--dry-run": {"action": "store_true", "help": "compute everything and publish nothing"}},
     "batches": {"--batches": {"type": int, "help": "number of batches of sites"}},
@@ -45,12 +47,19 @@ OPTIONS = {
     "description": {"--layout": {"action": "append", "help": _LAYOUT_HELP}},
     "layouts": {"--layout": {"action": "append", "help": f"{_LAYOUT_HELP}, {SERIES_LAYOUT}; may be repeated"}},
     "uploads": {
-        "--files": {"help": "read the files that match this pattern, all of one --layout, instead of the upload tables"},
+        "--files": {
+            "help": "read the files that match this pattern, all of one --layout, instead of the upload tables"
+        },
         "--site": {"type": int, "help": "the site that the files belong to, unless their paths hold /site_id=N/"},
     },
     "peak": {
         "--peak-days": {"type": int, "nargs": "+", "default": PeakHours.days, "help": "0 is Monday"},
-        "--peak-hours": {"type": int, "nargs": 2, "default": (PeakHours.from_hour, PeakHours.until_hour), "metavar": "HOUR"},
+        "--peak-hours": {
+            "type": int,
+            "nargs": 2,
+            "default": (PeakHours.from_hour, PeakHours.until_hour),
+            "metavar": "HOUR",
+        },
     },
     "options": {
         "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},

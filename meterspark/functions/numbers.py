@@ -49,11 +49,6 @@ def difference(later: str, earlier: str, places: int = 3) -> str:
     return balance([later], [earlier], places)
 
 
-def exact_difference(later: str, earlier: str) -> str:
-    """``later - earlier`` as an unrounded decimal."""
-    return f"coalesce({exact(later)} - {exact(earlier)}, {exact(f'{later} - {earlier}')})"
-
-
 def rises_by_more(later: str, earlier: str, limit: str) -> str:
     """Whether ``later - earlier``, unrounded, is above ``limit``."""
     margin = f"({later} - {earlier} - {limit})"
@@ -82,6 +77,28 @@ def total(number: str, places: int = 3) -> str:
     return f"(sum(rint(({number}) * 1e{places})) / 1e{places})"
 
 
+def whole_part(number: str) -> str:
+    """The nearest whole number of thousandths.
+
+    To add up numbers with any decimals exactly, total their :func:`whole_part` and their
+    :func:`rest_part`, which are whole numbers, and pass both totals to :func:`from_parts`.
+    """
+    return f"rint({number} * 1e3)"
+
+
+def rest_part(number: str) -> str:
+    """What :func:`whole_part` leaves over, in units of 10^-15."""
+    nearest = f"{whole_part(number)} / 1e3"
+    rest = f"CAST({exact(number)} - {exact(nearest)} AS DECIMAL(16, 15))"
+    return f"if({nearest} = {number}, 0D, coalesce(double(bigint({rest} * {10**15})), 0D))"
+
+
+def from_parts(whole: str, rest: str) -> str:
+    """The number with these parts, to 3 decimals."""
+    more = f"{rest} / 1e12"
+    return f"(({whole} + if({whole} + {more} >= 0, floor({more} + 0.5D), ceil({more} - 0.5D))) / 1e3)"
+
+
 def parse_number(text: str, decimal: str = ".", thousands: str | None = None) -> str:
     """Read a finite number in the given notation; anything else is null."""
     if thousands:
@@ -90,12 +107,3 @@ def parse_number(text: str, decimal: str = ".", thousands: str | None = None) ->
     notation = literal(rf"^\s*[+-]?(?:\d++(?:{mark}\d*+)?|{mark}\d++)(?:[eE][+-]?\d++)?\s*$")
     pointed = text if decimal == "." else f"replace({text}, {literal(decimal)}, '.')"
     return f"if({text} RLIKE {notation}, {finite(f'try_cast({pointed} AS DOUBLE)')}, NULL)"
-
-
-def plain_decimal(number: str) -> str:
-    """A double as text without an exponent, with enough digits to read back unchanged."""
-    return f"""CASE
-        WHEN {number} = rint({number}) AND abs({number}) < 1e15 THEN string(bigint({number}))
-        WHEN abs({number}) >= 1e-3 AND abs({number}) < 1e7 THEN string({number})
-        ELSE format_number({number}, concat('0.', repeat('#', 340)))
-    END"""

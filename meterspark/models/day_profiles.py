@@ -45,7 +45,9 @@ def spread_totals(days: DataFrame, own_profiles: DataFrame, fleet_profiles: Data
     fleet = fleet_profiles.selectExpr("channel", "shares AS fleet_shares")
     profiled = lookup(lookup(days, own_profiles, CHANNEL, "left"), fleet, ["channel"], "left")
     learned = f"transform(coalesce(shares, fleet_shares), by_kind -> by_kind[{_DAY_KIND}] * day_total)"
-    return derive(profiled, spread=f"coalesce({learned}, array_repeat(day_total / 24, 24))").drop("shares", "fleet_shares")
+    return derive(
+        profiled, spread=f"coalesce({learned}, array_repeat(day_total / 24, 24))"
+    ).drop("shares", "fleet_shares")
 
 
 def compare_hours(spread_days: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def compare_hours(spread_days: DataFrame) -> DataFrame:
 
 
 def coarse_days(history: TimeSeries) -> DataFrame:
-    """The UTC days with readings at both midnights and none between: their ``opening`` reading and plausible ``day_total``."""
+    """UTC days with readings only at their two midnights: the ``opening`` one and a plausible ``day_total``."""
     return (
         history.with_previous("value")
         .where(f"ts % {DAY} = 0 AND ts - previous_ts = {DAY}")
@@ -68,9 +70,8 @@ def coarse_days(history: TimeSeries) -> DataFrame:
 
 def estimated_readings(spread_days: DataFrame) -> DataFrame:
     """The readings at the 23 whole hours inside each spread coarse day."""
-    running = "aggregate(slice(spread, 1, 23), array(opening), (values, used) -> array_append(values, element_at(values, -1) + used))"
-    return (
-        spread_days.selectExpr("*", f"posexplode({running}) AS (hour, value)")
-        .where("hour > 0")
-        .selectExpr(*CHANNEL, f"{midnight('usage_date')} + hour * {HOUR} AS hour_ts", f"{rounded('value')} AS value")
+    used_so_far = "aggregate(slice(spread, 1, hour), 0D, (so_far, used) -> so_far + used)"
+    hours = spread_days.selectExpr("*", "explode(sequence(1, 23)) AS hour")
+    return derive(hours, value=f"opening + {used_so_far}").selectExpr(
+        *CHANNEL, f"{midnight('usage_date')} + hour * {HOUR} AS hour_ts", f"{rounded('value')} AS value"
     )

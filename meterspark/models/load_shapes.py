@@ -22,7 +22,9 @@ def day_shapes(loads: DataFrame) -> DataFrame:
     return (
         complete_days(loads, ("site_id",), "load", 6)
         .where("day_total > 0")
-        .selectExpr("site_id", "usage_date", "day_total AS total_kwh", "transform(by_hour, load -> load / day_total) AS shape")
+        .selectExpr(
+            "site_id", "usage_date", "day_total AS total_kwh", "transform(by_hour, load -> load / day_total) AS shape"
+        )
     )
 
 
@@ -56,7 +58,9 @@ class ShapeClusters:
 
     def assign(self, shapes: DataFrame) -> DataFrame:
         """Add each shape's ``cluster_id`` and its Euclidean ``distance`` from that cluster's mean."""
-        known = " ".join(f"WHEN {cluster} THEN array({', '.join(f'{x!r}D' for x in mean)})" for cluster, mean in self.means.items())
+        known = " ".join(
+            f"WHEN {cluster} THEN array({', '.join(f'{x!r}D' for x in mean)})" for cluster, mean in self.means.items()
+        )
         own_mean = f"CASE cluster_id {known} END" if known else "shape"
         squares = f"zip_with(shape, {own_mean}, (share, mean) -> pow(share - mean, 2))"
         assigned = derive(shapes, cluster_id=self.assignment)

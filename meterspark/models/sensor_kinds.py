@@ -72,7 +72,9 @@ def usage_features(hourly: DataFrame) -> DataFrame:
     skew = "(moment_3 - 3 * moment_1 * moment_2 + 2 * pow(moment_1, 3)) / pow(greatest(spread, 0.01D), 3)"
     regularity = "hours_always / hours_ever"
     features = [*rhythm, "spread", f"tanh({skew})", regularity, f"level_wave_1 * {regularity}", "level_wave_1 * spread"]
-    return spread.selectExpr(*SENSOR, f"int(pmod(xxhash64(site_id), {FOLDS})) AS fold", f"array({', '.join(features)}) AS features")
+    return spread.selectExpr(
+        *SENSOR, f"int(pmod(xxhash64(site_id), {FOLDS})) AS fold", f"array({', '.join(features)}) AS features"
+    )
 
 
 def with_labels(features: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -116,8 +118,12 @@ def _discriminants(moments: dict[str, np.ndarray]) -> Iterator[tuple[str, list[f
 
 def fit_classifier(labelled: DataFrame) -> DataFrame:
     """The model: per fold and kind, a discriminant learned from the other folds. It has 50 rows at most."""
-    partial = labelled.where("label IS NOT NULL").mapInArrow(_batch_moments, "fold bigint, label string, moments array<double>")
-    cells = summarize(partial.selectExpr("fold", "label", "posexplode(moments)"), ["fold", "label", "pos"], cell="sum(col)")
+    partial = labelled.where("label IS NOT NULL").mapInArrow(
+        _batch_moments, "fold bigint, label string, moments array<double>"
+    )
+    cells = summarize(
+        partial.selectExpr("fold", "label", "posexplode(moments)"), ["fold", "label", "pos"], cell="sum(col)"
+    )
     groups = summarize(cells, ["fold", "label"], moments="sort_array(collect_list(struct(pos, cell))).cell").collect()
     model = []
     for fold in range(FOLDS):
@@ -151,4 +157,9 @@ def classify(labelled: DataFrame, model: DataFrame) -> DataFrame:
 
 def accuracy_by_kind(classified: DataFrame) -> DataFrame:
     """Per label, the number of sensors and the share of them that was predicted rightly."""
-    return summarize(classified.where("label IS NOT NULL"), ["label"], sensor_count="count(*)", accuracy="avg(int(predicted = label))")
+    return summarize(
+        classified.where("label IS NOT NULL"),
+        ["label"],
+        sensor_count="count(*)",
+        accuracy="avg(int(predicted = label))",
+    )

@@ -67,7 +67,10 @@ def expected_yields(yields: DataFrame, sites_per_shard: int = SITES_PER_SHARD) -
     # A day with a single site is fitted perfectly by its own effect, and tells nothing about the roof.
     shared_days = summarize(logged, DISTRICT_DAY, sites="count(*)").where("sites > 1")
     shard_counts = summarize(logged, ["district"], shards=f"ceil(count(DISTINCT site_id) / {sites_per_shard})")
-    sharded = derive(lookup(logged, shared_days.join(shard_counts, "district"), DISTRICT_DAY), shard="pmod(xxhash64(site_id), shards)")
+    sharded = derive(
+        lookup(logged, shared_days.join(shard_counts, "district"), DISTRICT_DAY),
+        shard="pmod(xxhash64(site_id), shards)",
+    )
     shares = sharded.select(*DISTRICT_DAY, "shard", "site_id", "log_yield").groupBy("district", "shard").applyInArrow(
         _day_equations, "district string, day int, other_day int, weight double, surplus double"
     )
@@ -75,5 +78,7 @@ def expected_yields(yields: DataFrame, sites_per_shard: int = SITES_PER_SHARD) -
     day_effects = equations.groupBy("district").applyInArrow(_solve_days, "district string, day int, day_effect double")
 
     site_effect = "avg(log_yield - day_effect) OVER (PARTITION BY site_id)"
-    fitted = derive(lookup(logged, day_effects, DISTRICT_DAY, "left"), expected=f"coalesce(exp({site_effect} + day_effect), actual)")
+    fitted = derive(
+        lookup(logged, day_effects, DISTRICT_DAY, "left"), expected=f"coalesce(exp({site_effect} + day_effect), actual)"
+    )
     return fitted.selectExpr(*yields.columns, "expected", "actual / expected AS performance")

@@ -34,5 +34,7 @@ def meet_fellows(seekers: DataFrame, members: DataFrame, holder: str) -> DataFra
     tiles = f"ceil(cohort.size / {HOLDERS_PER_TILE})"
     partitions = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = derive(seekers, _tile=f"pmod(xxhash64({holder}), {tiles})").repartition(partitions, "cohort", "_tile")
-    fellows = members.selectExpr("cohort", f"{holder} AS other_{holder}", f"explode(sequence(0L, {tiles} - 1)) AS _tile")
+    fellows = members.selectExpr(
+        "cohort", f"{holder} AS other_{holder}", f"explode(sequence(0L, {tiles} - 1)) AS _tile"
+    )
     return dealt.join(fellows.hint("merge"), ["cohort", "_tile"]).where(f"{holder} < other_{holder}").drop("_tile")

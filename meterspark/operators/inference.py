@@ -79,7 +79,15 @@ def _data_rows(grids: DataFrame) -> DataFrame:
         footer_rows=f"min(if(is_data, rows_below, NULL)) OVER {file}",
     )
     return headed.where("is_data AND row_no > header.row_no").selectExpr(
-        *WAY, "file_id", "row_no", "cells", "kinds", "stored", "header.cells AS names", "header.row_no AS header_no", "footer_rows"
+        *WAY,
+        "file_id",
+        "row_no",
+        "cells",
+        "kinds",
+        "stored",
+        "header.cells AS names",
+        "header.row_no AS header_no",
+        "footer_rows",
     )
 
 
@@ -98,7 +106,9 @@ def _best_ways(rows: DataFrame) -> DataFrame:
         skip_top="mode(header_no, true) - 1",
         skip_bottom="mode(footer_rows, true)",
     )
-    best = summarize(ways, ["layout"], way="min(struct(-found AS rank, container, access, usable_files, skip_top, skip_bottom))")
+    best = summarize(
+        ways, ["layout"], way="min(struct(-found AS rank, container, access, usable_files, skip_top, skip_bottom))"
+    )
     return best.select("layout", "way.*").drop("rank")
 
 
@@ -106,7 +116,9 @@ def _cells(rows: DataFrame) -> DataFrame:
     """One row per time or number cell, with the ``labels`` of its row that say something about a channel."""
     telling = _hints("label.text", *(topic for topic in _HINTS if topic not in ("time", "register", "daily")))
     labels = "transform(cells, (text, i) -> struct(get(names, i) AS column, if(kinds[i] = 'word', text, NULL) AS text))"
-    cells = derive(rows, labels=f"sort_array(filter({labels}, label -> label.column IS NOT NULL AND {telling}))").selectExpr(
+    cells = derive(
+        rows, labels=f"sort_array(filter({labels}, label -> label.column IS NOT NULL AND {telling}))"
+    ).selectExpr(
         "*", "posexplode(cells) AS (place, text)"
     )
     named = cells.selectExpr(
@@ -120,8 +132,12 @@ def _cells(rows: DataFrame) -> DataFrame:
         "coalesce(stored[place], false) AS stored",
     ).where("column IS NOT NULL AND kind IN ('date', 'clock', 'number')")
     digits = literal(r"[.,](?=.*[.,])")
-    sized = derive(named, size=f"if(kind = 'number', try_cast(replace(regexp_replace(text, {digits}, ''), ',', '.') AS DOUBLE), NULL)")
-    counts_time = f"size BETWEEN 1e9 AND 4e9 OR (stored AND size BETWEEN {SPREADSHEET_EPOCH_DAY} AND 3 * {SPREADSHEET_EPOCH_DAY})"
+    sized = derive(
+        named,
+        size=f"if(kind = 'number', try_cast(replace(regexp_replace(text, {digits}, ''), ',', '.') AS DOUBLE), NULL)",
+    )
+    counts_days = f"stored AND size BETWEEN {SPREADSHEET_EPOCH_DAY} AND 3 * {SPREADSHEET_EPOCH_DAY}"
+    counts_time = f"size BETWEEN 1e9 AND 4e9 OR ({counts_days})"
     return derive(sized, kind=f"if({_hints('column', 'time')} AND ({counts_time}), 'counted_time', kind)")
 
 
@@ -166,30 +182,34 @@ def _notations(cells: DataFrame) -> DataFrame:
         "array_compact(array(date.column, clock.column)) AS time_columns",
         "nullif(concat_ws(' ', date.pattern, clock.pattern), '') AS time_pattern",
         "decimal",
-        "CASE WHEN decimal = '.' AND grouping_commas > 0 THEN ',' WHEN decimal = ',' AND grouping_points > 0 THEN '.' END AS thousands",
+        """CASE
+            WHEN decimal = '.' AND grouping_commas > 0 THEN ','
+            WHEN decimal = ',' AND grouping_points > 0 THEN '.'
+        END AS thousands""",
     )
 
 
 def _channel_name(words: str) -> str:
     """The channel that a column's and its labels' words suggest; where they are vague, the layout's name helps."""
-    grid = f"concat('elec_feed_', if({_hints(words, 'returned')}, 'out', 'in'), '_tariff_', if({_hints(words, 'off_peak')}, 2, 1))"
+    direction, tariff = f"if({_hints(words, 'returned')}, 'out', 'in')", f"if({_hints(words, 'off_peak')}, 2, 1)"
     return f"""CASE
         WHEN {_hints(words, "water")} THEN 'water'
         WHEN {_hints(words, "gas")} THEN 'gas'
         WHEN {_hints(words, "volume")} THEN if({_hints("layout", "water")}, 'water', 'gas')
         WHEN {_hints(words, "solar")} THEN 'elec_solar'
-        WHEN {_hints(words, "electricity")} THEN {grid}
+        WHEN {_hints(words, "electricity")} THEN concat('elec_feed_', {direction}, '_tariff_', {tariff})
         WHEN {_hints(words, "register")} THEN 'gas'
         WHEN {_hints("layout", "solar")} THEN 'elec_solar'
     END"""
 
 
 def _channels(cells: DataFrame) -> DataFrame:
-    """Per layout, for each channel the column and labels that feed it: those that move most, registers by preference."""
+    """Per layout, each channel's column and labels: those that move most, and registers by preference."""
     series = "(PARTITION BY layout, file_id, column, labels ORDER BY row_no)"
     special, serial_number = literal(r"[\\^$.|?*+()\[\]{}]"), literal(r"\d{4,}")
     escaped, any_number = literal(r"\\$0"), literal(r"\\d+")
-    as_pattern = f"concat('^', regexp_replace(regexp_replace(label.text, {special}, {escaped}), {serial_number}, {any_number}), '$')"
+    verbatim = f"regexp_replace(label.text, {special}, {escaped})"
+    as_pattern = f"concat('^', regexp_replace({verbatim}, {serial_number}, {any_number}), '$')"
     moves = summarize(
         derive(cells.where("kind = 'number'"), move=f"signum(size - lag(size) OVER {series})"),
         ["layout", "file_id", "column", "labels"],

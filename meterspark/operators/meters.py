@@ -78,7 +78,10 @@ def interpolate_hours(history: TimeSeries, longest_gap: int = 2 * DAY) -> DataFr
     bridged = f"ts - previous_ts <= {longest_gap} AND change >= 0 AND change <= cutoff_invalid_value"
     spans = derive(
         _with_change(history.with_previous("value")),
-        first_hour=f"CASE WHEN {bridged} THEN previous_ts div {HOUR} + 1 WHEN {on_the_hour('ts')} THEN ts div {HOUR} END",
+        first_hour=f"""CASE
+            WHEN {bridged} THEN previous_ts div {HOUR} + 1
+            WHEN {on_the_hour("ts")} THEN ts div {HOUR}
+        END""",
         last_hour=f"ts div {HOUR}",
     )
     hours = spans.where("first_hour <= last_hour").selectExpr(

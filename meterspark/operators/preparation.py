@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from meterspark.functions.numbers import exact
+from meterspark.functions.numbers import from_parts, rest_part, whole_part
 from meterspark.functions.text import choose, identifier, literal, literals
 from meterspark.functions.times import HOUR, hour_start, whole_seconds
 from meterspark.layouts import Channel, Layout
@@ -26,7 +26,7 @@ def layout_rows(records: DataFrame, layout: Layout, raw_times: bool = False) ->
     rows = records.where(f"layout = {literal(layout.name)} AND {IS_DATA if raw_times else IS_TIMED}").selectExpr(
         "site_id",
         *FILE_ORDER,
-        "ts" if raw_times else f"bigint({whole_seconds('ts')}) AS ts",
+        "ts" if raw_times else f"try_cast({whole_seconds('ts')} AS BIGINT) AS ts",
         *(f"{number_cell(layout, name)} AS {identifier(name)}" for name in layout.number_columns),
         *(f"{text_cell(layout, name)} AS {identifier(name)}" for name in layout.label_columns),
     )
@@ -53,22 +53,14 @@ def split_channels(rows: DataFrame, layout: Layout, channels: Sequence[Channel])
     )
 
 
-def _amounts(value: str) -> dict[str, str]:
-    """Usage in two parts to add up: an exact decimal, or a double for values too large for one."""
-    return {"decimals": f"coalesce({exact(value)}, 0)", "excess": f"if(abs({value}) >= 1e15, {value}, 0)"}
-
-
-def _shown(decimals: str, excess: str) -> str:
-    return f"double(round({decimals}, 3)) + {excess}"
-
-
 def accumulate(usage: DataFrame, crowded: str | None = "true") -> DataFrame:
     """Turn each series' usage per interval into a running total across all its files; missing usage is 0.
 
     Times repeat where files overlap, so a crowded site's blocks are an hour rather than a week.
     """
-    series = TimeSeries(usage, PREPARED_SERIES, "ts", crowded, ties=FILE_ORDER, block_seconds=HOUR)
-    return derive(series.with_totals(**_amounts("value")), value=_shown("decimals", "excess")).select(*usage.columns)
+    series = TimeSeries(usage, PREPARED_SERIES, "ts", crowded, ties=FILE_ORDER, block_width=HOUR)
+    totals = series.with_totals(whole=whole_part("coalesce(value, 0)"), rest=rest_part("value"))
+    return derive(totals, value=from_parts("whole", "rest")).select(*usage.columns)
 
 
 def _judge_sources(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -102,7 +94,9 @@ def prepare_series(
             if (channels := [channel for channel in layout.channels if channel.accumulate == accumulated])
         ]
         if splits:
-            rows = lookup(union(splits), sources, SOURCE).where(accepted).select(*PREPARED_SERIES, "ts", "value", *FILE_ORDER)
+            rows = lookup(union(splits), sources, SOURCE).where(accepted).select(
+                *PREPARED_SERIES, "ts", "value", *FILE_ORDER
+            )
             parts.append(accumulate(rows, crowded) if accumulated else rows)
     return union(parts)
 
@@ -113,7 +107,9 @@ def preparation_issues(records: DataFrame, layouts: Sequence[Layout]) -> DataFra
     in_files = summarize(faulty, [*SOURCE, "file_id", "issue"], row_count=f"nullif(count_if({IS_DATA}), 0)")
 
     def skipped_channels(layout: Layout) -> str:
-        tests = (f"if(array_contains(found, {literal(one.column)}), NULL, {literal(one.name)})" for one in layout.channels)
+        tests = (
+            f"if(array_contains(found, {literal(one.column)}), NULL, {literal(one.name)})" for one in layout.channels
+        )
         return f"array({', '.join(tests)})"
 
     skipped = f"array_distinct({choose('layout', {layout.name: skipped_channels(layout) for layout in layouts})})"
@@ -131,19 +127,22 @@ def hourly_intervals(records: DataFrame, layout: Layout, column: str) -> DataFra
 
     Where several files hold a time, only the one uploaded last counts for it.
     """
-    amounts = derive(layout_rows(records, layout), **_amounts(identifier(column)), interval_count="1L")
-    measures = ("interval_count", "decimals", "excess")
+    intervals = derive(layout_rows(records, layout), used=f"coalesce({identifier(column)}, 0)")
+    amounts = derive(intervals, interval_count="1L", whole=whole_part("used"), rest=rest_part("used"))
+    measures = ("interval_count", "whole", "rest")
     per_file = summarize(amounts, ["site_id", "ts", "file_id"], **{name: f"sum({name})" for name in measures})
     per_time = summarize(per_file, ["site_id", "ts"], **{name: f"max_by({name}, file_id)" for name in measures})
     hours = summarize(
-        derive(per_time, hour_ts=hour_start("ts")), ["site_id", "hour_ts"], **{name: f"sum({name})" for name in measures}
+        derive(per_time, hour_ts=hour_start("ts")), ["site_id", "hour_ts"], **{
+            name: f"sum({name})" for name in measures
+        }
     )
     # With one row an hour, the calendar bounds each site's window.
-    running = TimeSeries(hours, ("site_id",), "hour_ts", crowded=None).with_totals(all_decimals="decimals", all_excess="excess")
+    running = TimeSeries(hours, ("site_id",), "hour_ts", crowded=None).with_totals(all_whole="whole", all_rest="rest")
     return running.selectExpr(
         "site_id",
         "hour_ts",
         "interval_count",
-        f"{_shown('decimals', 'excess')} AS usage",
-        f"{_shown('all_decimals', 'all_excess')} AS value",
+        f"{from_parts('whole', 'rest')} AS usage",
+        f"{from_parts('all_whole', 'all_rest')} AS value",
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from meterspark.functions.numbers import difference, rounded
+from meterspark.functions.numbers import difference, product, rounded
 from meterspark.functions.times import HOUR
 from meterspark.operators.crowding import crowded_sites
 from meterspark.operators.medians import summarize_with_median
@@ -44,6 +44,17 @@ def reconcile_overlap(history: TimeSeries, hourly: DataFrame) -> DataFrame:
     )
 
 
+def propose_corrections(reconciled: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The channels whose imports agree with the recorded states only after a shift by a power of 1000.
+
+    ``suggested_correction`` is the divisor that makes up for it.
+    """
+    scaled = derive(reconciled.join(sensors, list(CHANNEL)), factor="pow(1000, round(log10(median_ratio) / 3))")
+    return scaled.where("factor != 1 AND abs(median_ratio / factor - 1) <= 0.01D").selectExpr(
+        *CHANNEL, "sensor_id", "pairs", "correction", f"{product('correction', 'factor')} AS suggested_correction"
+    )
+
+
 def measure_seams(history: TimeSeries, hourly: DataFrame) -> DataFrame:
     """Per channel, the change in reading from the last import to the first recorded hour.
 

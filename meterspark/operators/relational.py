@@ -10,10 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
     """A handful of rows, such as a model's parameters, as a DataFrame that needs no Python workers."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -28,7 +29,9 @@ def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     columns through a one-row generator stops those filters above it.
     """
     hidden = {f"_once_{name}": expression for name, expression in columns.items()}
-    return derive(rows, **hidden).selectExpr("*", f"stack(1, {', '.join(hidden)}) AS ({', '.join(columns)})").drop(*hidden)
+    return derive(rows, **hidden).selectExpr(
+        "*", f"stack(1, {', '.join(hidden)}) AS ({', '.join(columns)})"
+    ).drop(*hidden)
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:

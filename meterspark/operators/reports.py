@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from meterspark.functions.numbers import balance, difference, exact_difference, total
+from meterspark.functions.numbers import balance, difference, from_parts, rest_part, total, whole_part
 from meterspark.functions.times import HOUR, PeakHours, date_of, in_range, month_of, to_clock
 from meterspark.functions.units import in_billing_unit, unit_fits
 from meterspark.operators.medians import summarize_with_median
-from meterspark.operators.relational import derive, lookup, summarize
+from meterspark.operators.relational import derive, summarize
 from meterspark.operators.settings import by_sensor, handled_sensors, with_catalogue
 from meterspark.operators.sites import with_site_traits, with_time_zone
 from meterspark.operators.usage import FROM_GRID, TO_GRID, counted_usage, energy_settings, whole_hour_usage, with_kwh
@@ -41,12 +41,12 @@ def usage_per_local_day(hourly: DataFrame, sites: DataFrame) -> DataFrame:
     opened = derive(
         stretches, opening="coalesce(lag(end_sum) OVER (PARTITION BY site_id, metadata_id ORDER BY last_ts), first_sum)"
     )
-    steps = derive(opened, step=exact_difference("end_sum", "opening"))
+    whole, rest = (f"sum({part('end_sum')} - {part('opening')})" for part in (whole_part, rest_part))
     return summarize(
-        steps,
+        opened,
         [*SENSOR, "usage_date"],
         row_count="sum(row_count)",
-        usage="if(count(step) = count(*), double(round(sum(step), 3)), sum(end_sum - opening))",
+        usage=from_parts(whole, rest),
         end_sum="max_by(end_sum, last_ts)",
     )
 
@@ -138,12 +138,16 @@ def consumption_benchmark(hourly: DataFrame, sensors: DataFrame, catalogue: Data
 def highest_hours(hourly: DataFrame, sensors: DataFrame, catalogue: DataFrame, places: int = 3) -> DataFrame:
     """Per site and UTC month, the hours with the highest draw from the grid; the earlier wins a tie."""
     usage = whole_hour_usage(hourly.where(in_range("start_ts")), energy_settings(sensors, catalogue, FROM_GRID))
-    hours = derive(summarize(with_kwh(usage), ["site_id", "hour_ts"], kwh=total("kwh", 6)), month_start=month_of("hour_ts"))
+    hours = derive(
+        summarize(with_kwh(usage), ["site_id", "hour_ts"], kwh=total("kwh", 6)), month_start=month_of("hour_ts")
+    )
     ranked = derive(hours, place="row_number() OVER (PARTITION BY site_id, month_start ORDER BY kwh DESC, hour_ts)")
     return ranked.where(f"place <= {places}").select("site_id", "month_start", "place", "hour_ts", "kwh")
 
 
-def split_by_tariff(hourly: DataFrame, sensors: DataFrame, sites: DataFrame, peak: PeakHours = PeakHours()) -> DataFrame:
+def split_by_tariff(
+    hourly: DataFrame, sensors: DataFrame, sites: DataFrame, peak: PeakHours = PeakHours()
+) -> DataFrame:
     """Per electricity channel and local month, the usage inside and outside the peak hours."""
     settings = with_time_zone(by_sensor(sensors).where("startswith(channel, 'elec_')"), sites)
     usage = counted_usage(hourly.where(in_range("start_ts")), materialize(settings, "zoned-settings"))

@@ -44,20 +44,34 @@ class TimeSeries:
     time: str = "ts"
     crowded: str | None = "true"
     ties: tuple[str, ...] = ()
-    block_seconds: int = WEEK
+    block_width: int = WEEK
 
     def transform(self, change: Step) -> "TimeSeries":
         """The same series after a change that leaves keys and times as they are."""
         return replace(self, rows=change(self.rows))
 
-    def one_per_time(self, precedence: str) -> "TimeSeries":
-        """Keep the first row of each time in the order ``precedence``.
+    def per_block(self, table: DataFrame) -> DataFrame:
+        """Prepare a table with a row per series for :meth:`join`, by repeating a row for each block."""
+        if not self.crowded:
+            return table
+        blocks = self._blocked().where(self.crowded).select(*self._block_keys).distinct()
+        return materialize(table.join(blocks, list(self.keys), "left").fillna(0, ["_block"]), "block-settings")
+
+    def join(self, per_block: DataFrame) -> "TimeSeries":
+        """Add the columns of a :meth:`per_block` table, and drop the series that it lacks.
+
+        The block salts the join, and the windows that follow reuse its shuffle.
+        """
+        return replace(self, rows=self._blocked().join(per_block, self._block_keys))
+
+    def one_per_time(self, precedence: str, exempt: str = "false") -> "TimeSeries":
+        """Keep the first row of each time in the order ``precedence``, and all rows that are ``exempt``.
 
         The calculations that follow reuse this shuffle and sort.
         """
         window = f"(PARTITION BY {', '.join(self._block_keys)} ORDER BY {self.time}, {precedence})"
         marked = derive(self._blocked(), _repeats=f"lag({self.time}) OVER {window} <=> {self.time}")
-        return replace(self, rows=marked.where("NOT _repeats").drop("_repeats"))
+        return replace(self, rows=marked.where(f"NOT _repeats OR {exempt}").drop("_repeats"))
 
     def with_previous(self, *columns: str) -> DataFrame:
         """Add ``previous_<column>`` for the time and each given column; null on a series' first row."""
@@ -95,7 +109,7 @@ class TimeSeries:
     def _blocked(self) -> DataFrame:
         if not self.crowded or "_block" in self.rows.columns:
             return self.rows
-        block = f"coalesce(floor({self.time} / {self.block_seconds}), {_BEFORE_ALL})"
+        block = f"coalesce(floor({self.time} / {self.block_width}), {_BEFORE_ALL})"
         return derive(self.rows, _block=f"if({self.crowded}, {block}, 0)")
 
     def _within_block(self, frame: str = "") -> str:
@@ -122,10 +136,16 @@ class TimeSeries:
         opens_block = f"lag({self.time}) OVER {self._within_block()} IS NULL"
         lags = {name: f"if({opens_block}, _forward_{name}, {lag})" for name, lag in lags.items()}
         totals = {name: f"coalesce(_forward_{name}, 0) + {total}" for name, total in totals.items()}
-        rows = rows.join(self._brought_forward(rows.where(self.crowded), carried, step, amounts), self._block_keys, "left")
-        return derive(step(derive(rows, **lags)), **totals).drop("_block", *(f"_forward_{name}" for name in lags | totals))
+        rows = rows.join(
+            self._brought_forward(rows.where(self.crowded), carried, step, amounts), self._block_keys, "left"
+        )
+        return derive(step(derive(rows, **lags)), **totals).drop(
+            "_block", *(f"_forward_{name}" for name in lags | totals)
+        )
 
-    def _brought_forward(self, rows: DataFrame, carried: Sequence[str], step: Step, amounts: Mapping[str, str]) -> DataFrame:
+    def _brought_forward(
+        self, rows: DataFrame, carried: Sequence[str], step: Step, amounts: Mapping[str, str]
+    ) -> DataFrame:
         """Per block: the carried columns of the row before it, and the totals up to that row."""
         rank = f"struct({', '.join((self.time, *self.ties))})" if self.ties else self.time
         summary = {f"_last_{name}": f"max_by({name}, {rank})" for name in carried}
@@ -136,7 +156,8 @@ class TimeSeries:
             own = [name for name in rows.columns if name not in self._block_keys]
             summary |= {name: f"min_by({identifier(name)}, {rank})" for name in own}
             summary |= {
-                f"_total_{name}": f"sum(if(previous_{self.time} IS NULL, 0, {amount}))" for name, amount in amounts.items()
+                f"_total_{name}": f"sum(if(previous_{self.time} IS NULL, 0, {amount}))"
+                for name, amount in amounts.items()
             }
             inside = step(derive(rows, **self._lags(carried)))
             blocks = step(derive(summarize(inside, self._block_keys, **summary), **lags))

@@ -59,7 +59,9 @@ def audit_settings(sensors: DataFrame, catalogue: DataFrame) -> DataFrame:
     checks = ", ".join(f"'{problem}', {test}" for problem, test in problems.items())
     return (
         with_catalogue(mark_handled(sensors), catalogue)
-        .selectExpr(*CHANNEL, f"stack({len(problems)}, {checks}) AS (problem, found)", "metadata_id AS sensor_id", "unit")
+        .selectExpr(
+            *CHANNEL, f"stack({len(problems)}, {checks}) AS (problem, found)", "metadata_id AS sensor_id", "unit"
+        )
         .where("found")
         .drop("found")
     )
@@ -109,7 +111,9 @@ def resolve_requests(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
 def latest_settings(resolved: DataFrame) -> DataFrame:
     """A settings table from resolved requests: per site and channel, the latest that succeeded."""
     columns = [name for name in TABLES["sensors"] if name not in CHANNEL]
-    return summarize(resolved.where("status = 'ok'"), CHANNEL, **{name: f"max_by({name}, request_id)" for name in columns})
+    return summarize(
+        resolved.where("status = 'ok'"), CHANNEL, **{name: f"max_by({name}, request_id)" for name in columns}
+    )
 
 
 def _grams(text: str, length: str) -> str:

@@ -60,7 +60,9 @@ def _links(evidence: DataFrame, least_values: int) -> DataFrame:
         members.withColumnRenamed("site_id", "other_site_id"), ["cohort", "other_site_id"], "left_semi"
     )
     checked = summarize(in_common, [*CHANNEL, "other_site_id"], values="count(DISTINCT value)")
-    return checked.where(f"values >= {least_values}").selectExpr("other_site_id AS node", "site_id AS parent").distinct()
+    return checked.where(f"values >= {least_values}").selectExpr(
+        "other_site_id AS node", "site_id AS parent"
+    ).distinct()
 
 
 def group_shared_meters(readings: DataFrame, least_values: int = 24) -> DataFrame:

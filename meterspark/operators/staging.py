@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from meterspark.functions.numbers import quotient
 from meterspark.functions.times import hour_start, in_range, whole_seconds
 from meterspark.operators.crowding import crowded_sites
-from meterspark.operators.relational import derive, lookup, summarize, union
+from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.series import TimeSeries
 from meterspark.schemas import CHANNEL, SERIES
 from meterspark.workspace import materialize
@@ -23,10 +23,27 @@ Keep = Literal["first", "last"]
 def append_sources(*sources: DataFrame) -> DataFrame:
     """Append several providers' readings, so that each source counts as loaded after the one before."""
     return union(
-        derive(rows, reading_id=f"struct({place} AS source, reading_id AS within)") for place, rows in enumerate(sources)
+        derive(
+            rows, reading_id=f"struct({place} AS source, reading_id AS within)"
+        ) for place, rows in enumerate(sources)
     )
 
 
+def number_lines(lines: DataFrame, last_reading_id: int, last_load_id: int) -> DataFrame:
+    """Give lines a ``reading_id`` in order of ``file_id`` and ``position``, and each file a ``load_id``.
+
+    Both go on from the given ids. Lines are counted within their file, and only the files are
+    ranked across the fleet, in a few thousand blocks of ids.
+    """
+    files = materialize(summarize(lines, ["file_id"], length="count(*)", fleet="0"), "file-lengths")
+    width = files.selectExpr("coalesce(max(file_id) div 4096 - min(file_id) div 4096, 0) + 1").first()[0]
+    ranked = TimeSeries(files, ("fleet",), "file_id", block_width=width).with_totals(so_far="length", rank="1")
+    ids = ranked.selectExpr("file_id", "so_far - length AS lines_before", f"{last_load_id} + rank AS load_id")
+    line_no = "row_number() OVER (PARTITION BY file_id ORDER BY position, channel, resolution)"
+    numbered = derive(lines.join(ids, "file_id"), reading_id=f"{last_reading_id} + lines_before + {line_no}")
+    return numbered.drop("lines_before")
+
+
 def complete_readings(readings: DataFrame) -> DataFrame:
     """Readings that have a time and a value, with the time rounded to whole seconds."""
     return derive(readings.where("ts IS NOT NULL AND value IS NOT NULL"), ts=whole_seconds("ts"))
@@ -94,14 +111,19 @@ def clean_history(readings: DataFrame, sensors: DataFrame, now: int = DEFAULT_NO
         ),
         "channel-settings",
     )
-    crowded = crowded_sites(readings)
-    merged = lookup(dedupe_crowded(plausible.where(times), crowded), settings, CHANNEL).where(
-        "resolution = 'high' OR (resolution = 'low' AND ts < low_before)"
+    lines = TimeSeries(plausible.where(times), CHANNEL, "ts", crowded_sites(readings))
+    counts = "resolution = 'high' OR (resolution = 'low' AND ts < low_before)"
+    return (
+        lines.transform(lambda rows: dedupe_crowded(rows, lines.crowded))
+        .join(lines.per_block(settings))
+        .transform(lambda rows: convert_units(rows.where(counts)).drop("low_before"))
+        .one_per_time("reading_id")
     )
-    return TimeSeries(convert_units(merged).drop("low_before"), CHANNEL, "ts", crowded).one_per_time("reading_id")
 
 
 def hourly_registers(readings: DataFrame) -> DataFrame:
     """Per series and UTC hour, the latest reading and the number of distinct times."""
     times = derive(dedupe_readings(plausible_readings(readings)), hour_ts=hour_start("ts"))
-    return summarize(times, [*SERIES, "hour_ts"], value="max_by(value, ts)", last_ts="max(ts)", reading_count="count(*)")
+    return summarize(
+        times, [*SERIES, "hour_ts"], value="max_by(value, ts)", last_ts="max(ts)", reading_count="count(*)"
+    )

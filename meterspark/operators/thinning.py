@@ -63,7 +63,9 @@ def _chain_reports(reports: pa.Table) -> pa.Table:
         beyond = np.flatnonzero(np.abs(entries.values.to_numpy() - anchors[-1]) > allowed)
         anchors.append(exits.values.to_numpy()[beyond[0]] if len(beyond) else anchors[-1])
     followed = np.arange(len(reports)) < len(reports) - 1
-    return reports.select(CHUNK).append_column("anchor", pa.array(anchors[:-1])).append_column("followed", pa.array(followed))
+    return reports.select(CHUNK).append_column(
+        "anchor", pa.array(anchors[:-1])
+    ).append_column("followed", pa.array(followed))
 
 
 def _thin_chunk(rows: pa.Table) -> pa.Table:
@@ -89,7 +91,9 @@ def thin_history(history: TimeSeries, chunk_rows: int = CHUNK_ROWS) -> DataFrame
         reports = chunks.where("chunk > 0").groupBy(*CHUNK).applyInArrow(
             _report_chunk, f"{_CHUNK_FIELDS}, cutoff_invalid_value double, entries array<double>, exits array<double>"
         )
-        anchors = reports.groupBy(*CHANNEL).applyInArrow(_chain_reports, f"{_CHUNK_FIELDS}, anchor double, followed boolean")
+        anchors = reports.groupBy(*CHANNEL).applyInArrow(
+            _chain_reports, f"{_CHUNK_FIELDS}, anchor double, followed boolean"
+        )
         chunks = chunks.join(materialize(anchors, "anchors"), list(CHUNK), "left")
     else:
         chunks = derive(history.with_chunks(), anchor="double(NULL)", followed="false")

@@ -4,32 +4,33 @@ Imported readings are put in front of the recorded hours. Each row's usage is th
 meter replacements and outliers are repaired, and the running sum is rebuilt from the start.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from meterspark.functions.numbers import INFINITY, difference, exact, exact_difference, rises_by_more
+from meterspark.functions.numbers import (
+    INFINITY,
+    difference,
+    from_parts,
+    quotient,
+    rest_part,
+    rises_by_more,
+    whole_part,
+)
+from meterspark.functions.text import identifier, literals
 from meterspark.operators.crowding import crowded_sites
 from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.operators.series import TimeSeries
 from meterspark.operators.settings import handled_sensors
-from meterspark.operators.staging import (
-    DEFAULT_NOW,
-    Keep,
-    complete_readings,
-    convert_units,
-    dedupe_crowded,
-    series_starts,
-)
-from meterspark.schemas import CHANNEL, SENSOR
+from meterspark.operators.staging import DEFAULT_NOW, Keep, complete_readings, dedupe_crowded, series_starts
+from meterspark.schemas import CHANNEL, RESOLUTIONS, SENSOR
 from meterspark.workspace import materialize
 
 # What the timeline needs of the hourly table. Any further columns are carried along unchanged.
 TIMELINE_INPUT = (*SENSOR, "start_ts", "state", "sum")
 
-_REPAIR_SETTINGS = ("cutoff_new_meter", "cutoff_invalid_value", "baseline_ts")
-
 
 @dataclass(frozen=True)
 class ImportRules:
@@ -59,17 +60,19 @@ class ImportRules:
 
 
 def import_bounds(readings: DataFrame, sensors: DataFrame, hourly: DataFrame, rules: ImportRules) -> DataFrame:
-    """Per handled sensor: its settings, where each resolution stops, and its baseline's time."""
+    """Per handled sensor: its settings, where each resolution starts and stops, and its baseline's time."""
     recorded = summarize(
         hourly, SENSOR, first_recorded="min(start_ts)", first_sumless="min(start_ts) FILTER (WHERE sum IS NULL)"
     )
     bounds = derive(
-        handled_sensors(sensors).join(recorded, list(SENSOR), "left").join(series_starts(readings), list(CHANNEL), "left"),
+        handled_sensors(sensors).join(recorded, list(SENSOR), "left").join(
+            series_starts(readings), list(CHANNEL), "left"
+        ),
         high_before=f"coalesce(first_recorded, {INFINITY})",
         low_before=f"least(coalesce(first_high, {rules.now}), first_recorded)",
     )
     recorded_baseline = "true" if rules.baseline == "earliest" else "first_sumless = first_recorded"
-    bounds = derive(
+    return derive(
         bounds,
         baseline_ts=f"""CASE
             WHEN first_low < low_before THEN first_low
@@ -77,27 +80,35 @@ def import_bounds(readings: DataFrame, sensors: DataFrame, hourly: DataFrame, ru
             WHEN {recorded_baseline} THEN first_sumless
         END""",
     )
-    return bounds.select(*SENSOR, "channel", "correction", "first_high", "high_before", "low_before", *_REPAIR_SETTINGS)
 
 
 def stitch_timeline(readings: DataFrame, sensors: DataFrame, hourly: DataFrame, rules: ImportRules) -> TimeSeries:
     """The handled sensors' recorded rows and, shaped like them, the readings that precede them."""
-    complete = complete_readings(readings)
+    complete = complete_readings(readings.where(f"resolution IN ({literals(RESOLUTIONS)})"))
     bounds = materialize(import_bounds(complete, sensors, hourly, rules), "import-bounds")
     crowded = crowded_sites(union(table.select("site_id") for table in (readings, hourly)))
-    older = lookup(dedupe_crowded(complete, crowded, rules.keep), bounds, CHANNEL).where(
-        "ts < CASE resolution WHEN 'high' THEN high_before WHEN 'low' THEN low_before END"
-    )
-    imported = convert_units(older).selectExpr(
-        *SENSOR, "ts AS start_ts", "value AS state", "resolution AS origin", "reading_id", *_REPAIR_SETTINGS
+    recorded = derive(
+        lookup(hourly, bounds.select(*SENSOR, "channel"), SENSOR), origin="'recorded'"
+    ).drop("metadata_id")
+
+    def with_recorded(lines: DataFrame) -> TimeSeries:
+        shaped = lines.selectExpr(*CHANNEL, "ts AS start_ts", "value AS state", "resolution AS origin", "reading_id")
+        return TimeSeries(union([recorded, shaped]), CHANNEL, "start_ts", crowded)
+
+    def trim_and_convert(rows: DataFrame) -> DataFrame:
+        kept = rows.where("origin = 'recorded' OR start_ts < if(origin = 'high', high_before, low_before)")
+        return derive(kept, state=f"if(origin = 'recorded', state, {quotient('state', 'correction')})")
+
+    return (
+        with_recorded(dedupe_crowded(complete, crowded, rules.keep))
+        .join(with_recorded(complete).per_block(bounds))
+        .transform(trim_and_convert)
+        .one_per_time("reading_id" if rules.keep == "first" else "reading_id DESC", exempt="origin = 'recorded'")
     )
-    recorded = lookup(derive(hourly, origin="'recorded'"), bounds.select(*SENSOR, *_REPAIR_SETTINGS), SENSOR)
-    precedence = "reading_id" if rules.keep == "first" else "reading_id DESC"
-    return TimeSeries(union([recorded, imported]), SENSOR, "start_ts", crowded).one_per_time(precedence)
 
 
 def repair_usage(rows: DataFrame) -> DataFrame:
-    """Add each row's ``raw_delta``, the ``repair`` rule that fires, and the ``usage`` left after it.
+    """Add each row's ``raw_delta``, the ``repair`` rule that fires, and the usage left after it, in two parts.
 
     Usage is the change in the stored sum where a row has one, and otherwise the change in the
     reading. A fall to a low reading is a new meter, which has counted that reading since it was
@@ -119,16 +130,19 @@ def repair_usage(rows: DataFrame) -> DataFrame:
             ELSE 'none'
         END""",
     )
+
+    def usage(part: Callable[[str], str]) -> str:
+        return f"""CASE
+            WHEN repair IN ('none', 'seam') AND _level > _level_before THEN {part("_level")} - {part("_level_before")}
+            WHEN repair = 'reset' AND state >= 0 AND (state > cutoff_invalid_value) IS NOT TRUE THEN {part("state")}
+            ELSE 0
+        END"""
+
     return derive(
         judged,
         raw_delta=f"if(repair = 'baseline', NULL, {difference('_level', '_level_before')})",
-        usage=f"""CASE
-            WHEN repair IN ('none', 'seam') AND _level > _level_before
-                THEN {exact_difference("_level", "_level_before")}
-            WHEN repair = 'reset' AND state >= 0 AND (state > cutoff_invalid_value) IS NOT TRUE
-                THEN {exact("state")}
-            ELSE 0
-        END""",
+        whole_usage=usage(whole_part),
+        rest_usage=usage(rest_part),
     ).drop("_level", "_level_before")
 
 
@@ -141,9 +155,14 @@ def build_timeline(
     or recorded), ``raw_delta``, ``repair``, ``delta`` and ``new_sum``. The baseline row has no
     deltas and no new sum.
     """
-    rebuilt = stitch_timeline(readings, sensors, hourly, rules).scan(["state", "sum"], repair_usage, new_sum="usage")
-    return derive(
-        rebuilt,
-        delta="if(repair = 'baseline', NULL, double(round(usage, 3)))",
-        new_sum="if(repair = 'baseline', NULL, double(round(new_sum, 3)))",
-    ).drop("usage", "reading_id", "previous_start_ts", "previous_state", "previous_sum", *_REPAIR_SETTINGS)
+    rebuilt = stitch_timeline(readings, sensors, hourly, rules).scan(
+        ["state", "sum"], repair_usage, whole_sum="whole_usage", rest_sum="rest_usage"
+    )
+    return rebuilt.selectExpr(
+        *map(identifier, hourly.columns),
+        "origin",
+        "raw_delta",
+        "repair",
+        f"if(repair = 'baseline', NULL, {from_parts('whole_usage', 'rest_usage')}) AS delta",
+        f"if(repair = 'baseline', NULL, {from_parts('whole_sum', 'rest_sum')}) AS new_sum",
+    )

@@ -18,12 +18,11 @@ ORIGIN = ("store", "site_id", "layout")
 
 def unknown_layouts(uploads: Uploads, layouts: Sequence[Layout]) -> DataFrame:
     """The files, other than series files, whose layout is not among those of their store."""
-    return union(
-        files.where(
-            f"layout NOT IN ({literals([SERIES_LAYOUT, *(layout.name for layout in layouts if layout.store == store)])})"
-        ).selectExpr("site_id", "layout", "file_id", "'unknown_layout' AS issue")
-        for store, files in uploads.items()
-    )
+    strangers = []
+    for store, files in uploads.items():
+        known = [SERIES_LAYOUT, *(layout.name for layout in layouts if layout.store == store)]
+        strangers.append(files.where(f"layout NOT IN ({literals(known)})").select("site_id", "layout", "file_id"))
+    return derive(union(strangers), issue="'unknown_layout'")
 
 
 def validate_files(uploads: Uploads, layouts: Sequence[Layout]) -> DataFrame:
@@ -64,12 +63,15 @@ def faulty_lines(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
     def has_bad_number(layout: Layout) -> str:
         return " OR ".join(
-            f"(trim({text_cell(layout, name)}) != '' AND {number_cell(layout, name)} IS NULL)" for name in layout.value_columns
+            f"(trim({text_cell(layout, name)}) != '' AND {number_cell(layout, name)} IS NULL)"
+            for name in layout.value_columns
         )
 
     bad_number = choose("layout", {layout.name: has_bad_number(layout) for layout in layouts})
     judged = derive_once(records.where(IS_DATA), reason=f"coalesce(time_fault, if({bad_number}, 'bad_number', NULL))")
-    return judged.where("reason IS NOT NULL").selectExpr("file_id", "position AS line_no", "site_id", "layout", "reason", "line")
+    return judged.where("reason IS NOT NULL").selectExpr(
+        "file_id", "position AS line_no", "site_id", "layout", "reason", "line"
+    )
 
 
 def overlapping_files(records: DataFrame) -> DataFrame:

@@ -139,7 +139,9 @@ def hourly_effects(timeline: DataFrame, short_term: DataFrame) -> DataFrame:
 
 def preview_import(effects: DataFrame, sensors: DataFrame, hourly: DataFrame, short_term: DataFrame) -> DataFrame:
     """One row per settings row, handled or not, with what the import would change in both tables."""
-    shifts = summarize(_with_shifted_sum(short_term, effects), SENSOR, shifted=f"count_if({_changed('sum', 'new_sum')})")
+    shifts = summarize(
+        _with_shifted_sum(short_term, effects), SENSOR, shifted=f"count_if({_changed('sum', 'new_sum')})"
+    )
     before = summarize(hourly, SENSOR, old_total=last_known("sum"))
     report = mark_handled(sensors)
     for figures in (effects, shifts, before):

@@ -44,7 +44,9 @@ def counted_usage(hourly: DataFrame, settings: DataFrame) -> DataFrame:
 
 def whole_hour_usage(hourly: DataFrame, settings: DataFrame) -> DataFrame:
     """:func:`counted_usage` of the rows that start on a UTC hour, which is their ``hour_ts``."""
-    return derive(counted_usage(hourly.where(on_the_hour("start_ts")), settings), hour_ts="try_cast(start_ts AS BIGINT)")
+    return derive(
+        counted_usage(hourly.where(on_the_hour("start_ts")), settings), hour_ts="try_cast(start_ts AS BIGINT)"
+    )
 
 
 def energy_settings(sensors: DataFrame, catalogue: DataFrame, channels: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From raw uploads to updated statistics in one run."""
+"""From raw uploads to the staging table, or all the way to updated statistics."""
 
 from collections.abc import Sequence
 
@@ -6,25 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.text import choose
 from meterspark.layouts import Layout
-from meterspark.operators.relational import union
-from meterspark.operators.staging import DEFAULT_NOW, append_sources
+from meterspark.operators.relational import derive, union
+from meterspark.operators.staging import DEFAULT_NOW, append_sources, number_lines
 from meterspark.operators.timeline import ImportRules
 from meterspark.plans.backfill.imports import StatisticsImport
 from meterspark.plans.exports.prepare import ALL_LAYOUTS, prepare_uploads, sites_if_needed
-from meterspark.plans.publishing import both_grains
+from meterspark.plans.publishing import both_grains, open_target
 from meterspark.plans.staging.delivery import stage_series_files
-from meterspark.schemas import SERIES, STATISTICS_COLUMNS
+from meterspark.schemas import SERIES, STATISTICS_COLUMNS, TABLES
+from meterspark.sources.tables import read_table
+from meterspark.sources.targets import Draft
 from meterspark.sources.uploads import STORES, Uploads, read_uploads
-from meterspark.workspace import scratch_folder
+from meterspark.workspace import scratch_folder, scratch_scope
 
 
-def as_readings(prepared: DataFrame, staged_lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Prepared series and series files as readings: text uploads load first, then by file and position."""
-    lines = union([prepared, staged_lines.withColumnRenamed("line_no", "position")]).selectExpr(
-        *SERIES, "layout", "double(ts) AS ts", "value", "struct(file_id, position) AS reading_id"
+def _prepared_lines(draft: Draft, data_dir: str, layouts: Sequence[Layout], uploads: Uploads | None) -> list[DataFrame]:
+    """Prepare exports and series files into a draft; returns the lines of the text uploads and of the binary ones."""
+    spark = draft.target.spark
+    uploads = uploads or read_uploads(spark, data_dir, STORES)
+    prepared = prepare_uploads(draft, uploads, layouts, sites_if_needed(spark, data_dir, layouts))
+    handmade = stage_series_files(draft, uploads["text"]).withColumnRenamed("line_no", "position")
+    lines = union([prepared, handmade]).selectExpr(
+        *SERIES, "double(ts) AS ts", "value", "layout", "file_id", "position"
     )
-    from_binary = choose("layout", {layout.name: layout.store == "binary" for layout in layouts})
-    return append_sources(lines.where(f"({from_binary}) IS NOT TRUE"), lines.where(from_binary))
+    is_binary = choose("layout", {layout.name: layout.store == "binary" for layout in layouts})
+    return [lines.where(f"({is_binary}) IS NOT TRUE"), lines.where(is_binary)]
+
+
+def stage_exports(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    layouts: Sequence[Layout] = ALL_LAYOUTS,
+    uploads: Uploads | None = None,
+) -> DataFrame:
+    """Prepare uploads and append them to the staged ``readings``, to be checked before they are imported.
+
+    Each file becomes one load, text uploads before binary ones. Returns the new readings.
+    """
+    staged = read_table(spark, data_dir, "readings")
+    draft = open_target(spark, target, data_dir, readings=staged).draft()
+    last_ids = ("coalesce(max(reading_id), 0)", "coalesce(max(load_id), 0)")
+    added = []
+    with scratch_scope(spark):
+        for lines in _prepared_lines(draft, data_dir, layouts, uploads):
+            readings = number_lines(lines, *draft.read("readings").selectExpr(*last_ids).first())
+            stamped = readings.selectExpr(*TABLES["readings"], "current_timestamp() AS loaded_at")
+            added.append(draft.append("readings", union([staged.where("false"), stamped])))
+        draft.commit()
+    return union(added).select(*TABLES["readings"])
 
 
 def import_exports_end_to_end(
@@ -36,12 +66,12 @@ def import_exports_end_to_end(
     layouts: Sequence[Layout] = ALL_LAYOUTS,
     uploads: Uploads | None = None,
 ) -> DataFrame:
-    """Prepare all uploads, import them, and publish series, reports and both statistics tables as one release.
+    """Prepare uploads, import them, and publish series, reports and both statistics tables as one release.
 
-    Returns both tables. A dry run does the same work in a scratch folder and leaves ``target`` alone.
+    Of several readings for one time the first counts: text uploads before binary ones, then by file
+    and position. Returns both tables. A dry run works in a scratch folder and leaves ``target`` alone.
     """
     job = StatisticsImport(spark, data_dir, scratch_folder(spark, "dry-run") if dry_run else target)
-    uploads = uploads or read_uploads(spark, data_dir, STORES)
-    prepared = prepare_uploads(job.draft, uploads, layouts, sites_if_needed(spark, data_dir, layouts))
-    readings = as_readings(prepared, stage_series_files(job.draft, uploads["text"]), layouts)
+    stores = _prepared_lines(job.draft, data_dir, layouts, uploads)
+    readings = append_sources(*(derive(lines, reading_id="struct(file_id, position)") for lines in stores))
     return both_grains(job.publish(readings, ImportRules(now))).select("grain", *STATISTICS_COLUMNS)

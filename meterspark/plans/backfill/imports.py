@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterspark.operators.peeling import peel_spikes
+from meterspark.operators.relational import lookup
 from meterspark.operators.settings import unhandled_settings
-from meterspark.operators.staging import DEFAULT_NOW
+from meterspark.operators.staging import DEFAULT_NOW, clean_history, complete_readings
 from meterspark.operators.timeline import ImportRules
 from meterspark.operators.upsert import backfill_hourly, first_free_id, import_anchors, shift_short_term, with_new_ids
 from meterspark.plans.publishing import open_target, report_issues
-from meterspark.schemas import STATISTICS_COLUMNS
+from meterspark.schemas import CHANNEL, STATISTICS_COLUMNS
 from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Release
 from meterspark.workspace import scratch_scope
@@ -23,7 +25,9 @@ class StatisticsImport:
         self.first_new_id = first_free_id(self.recorded["hourly_stats"])
         self.draft = open_target(spark, target, data_dir, **self.recorded).draft()
 
-    def publish(self, readings: DataFrame, rules: ImportRules = ImportRules(), sensors: DataFrame | None = None) -> Release:
+    def publish(
+        self, readings: DataFrame, rules: ImportRules = ImportRules(), sensors: DataFrame | None = None
+    ) -> Release:
         """Import ``readings`` by the fleet's settings, or by ``sensors``, and commit the draft.
 
         The release holds ``hourly_stats``, ``unhandled_settings`` and, unless left out, the shifted
@@ -64,5 +68,23 @@ def backfill_short_term_stats(
     spark: SparkSession, data_dir: str, target: str | None = None, now: int = DEFAULT_NOW
 ) -> DataFrame:
     """Import into both tables, so that recording continues from the new sums; returns the five-minute table."""
-    release = StatisticsImport(spark, data_dir, target).publish(read_table(spark, data_dir, "readings"), ImportRules(now))
+    release = StatisticsImport(spark, data_dir, target).publish(
+        read_table(spark, data_dir, "readings"), ImportRules(now)
+    )
     return release.read("short_term_stats").select("id", *STATISTICS_COLUMNS)
+
+
+def backfill_without_spikes(
+    spark: SparkSession, data_dir: str, target: str | None = None, now: int = DEFAULT_NOW
+) -> DataFrame:
+    """Import into both tables after peeling spikes and dips off the readings; returns the hourly table.
+
+    The plain import books nothing on either side of a spike, and takes a dip to zero for a new
+    meter. With those readings gone, the real usage across them is kept.
+    """
+    job = StatisticsImport(spark, data_dir, target)
+    readings = read_table(spark, data_dir, "readings")
+    with scratch_scope(spark):
+        peeled = job.draft.write("peeled_readings", peel_spikes(clean_history(readings, job.sensors, now)))
+    sound = lookup(complete_readings(readings), peeled, [*CHANNEL, "ts"], "left_anti")
+    return job.publish(sound, ImportRules(now)).read("hourly_stats").select(*STATISTICS_COLUMNS)

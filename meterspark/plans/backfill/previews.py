@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.operators.accounting import account_for_readings
-from meterspark.operators.staging import DEFAULT_NOW
-from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline
+from meterspark.operators.staging import DEFAULT_NOW, complete_readings
+from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline, import_bounds
 from meterspark.operators.upsert import backfill_hourly, hourly_effects, preview_import, rerun_effects
-from meterspark.schemas import SENSOR
-from meterspark.sources.tables import read_table, read_tables
+from meterspark.schemas import CHANNEL, SENSOR
+from meterspark.sources.tables import read_tables
 from meterspark.workspace import materialize
 
 
-def preview(readings: DataFrame, data_dir: str, rules: ImportRules = ImportRules()) -> DataFrame:
-    """Per configured channel, what importing ``readings`` would change in the statistics in ``data_dir``."""
-    spark = readings.sparkSession
-    sensors, hourly, short_term = read_tables(spark, data_dir, "sensors", "hourly_stats", "short_term_stats")
-    timeline = build_timeline(readings, sensors, hourly.select(*TIMELINE_INPUT), rules)
+def backfill_dry_run(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Count per configured channel the rows that the import would insert, update and shift."""
+    readings, sensors, hourly, short_term = read_tables(
+        spark, data_dir, "readings", "sensors", "hourly_stats", "short_term_stats"
+    )
+    timeline = build_timeline(readings, sensors, hourly.select(*TIMELINE_INPUT), ImportRules(now))
     effects = materialize(hourly_effects(timeline, short_term), "import-effects")
     return preview_import(effects, sensors, hourly, short_term)
 
 
-def backfill_dry_run(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
-    """Count per configured channel the rows that the import would insert, update and shift."""
-    return preview(read_table(spark, data_dir, "readings"), data_dir, ImportRules(now))
+def import_boundaries(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Show per handled channel where its daily, fine and recorded data begin, and which time is its baseline."""
+    readings, sensors, hourly = read_tables(spark, data_dir, "readings", "sensors", "hourly_stats")
+    starts = (f"first_{origin} AS first_{origin}_ts" for origin in ("low", "high", "recorded"))
+    bounds = import_bounds(complete_readings(readings), sensors, hourly, ImportRules(now))
+    return bounds.selectExpr(*CHANNEL, "metadata_id AS sensor_id", *starts, "baseline_ts")
 
 
 def backfill_rerun_check(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:

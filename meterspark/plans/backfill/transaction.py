@@ -33,7 +33,12 @@ def discard_unfinished(target: Target) -> None:
 
 
 def stage_changes(
-    target: Target, readings: DataFrame, sensors: DataFrame, hourly: DataFrame, short_term: DataFrame, rules: ImportRules
+    target: Target,
+    readings: DataFrame,
+    sensors: DataFrame,
+    hourly: DataFrame,
+    short_term: DataFrame,
+    rules: ImportRules,
 ) -> Release:
     """Write the hourly rows to upsert and each sensor's five-minute offset. The statistics stay as they are."""
     draft = target.draft()

@@ -35,4 +35,6 @@ def overlapping_interval_uploads(spark: SparkSession, data_dir: str) -> DataFram
 def infer_export_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose each provider's description from its files alone, as a starting point for a new layout."""
     uploads = read_uploads(spark, data_dir, STORES)
-    return propose_descriptions(read_grids({store: uploads[store].where(f"layout != '{SERIES_LAYOUT}'") for store in STORES}))
+    return propose_descriptions(
+        read_grids({store: uploads[store].where(f"layout != '{SERIES_LAYOUT}'") for store in STORES})
+    )

@@ -13,7 +13,13 @@ from meterspark import presets
 from meterspark.functions.times import PeakHours
 from meterspark.layouts import Layout
 from meterspark.operators.crowding import crowded_sites
-from meterspark.operators.preparation import FILE_ORDER, PREPARED_SERIES, hourly_intervals, preparation_issues, prepare_series
+from meterspark.operators.preparation import (
+    FILE_ORDER,
+    PREPARED_SERIES,
+    hourly_intervals,
+    preparation_issues,
+    prepare_series,
+)
 from meterspark.operators.relational import union
 from meterspark.operators.upload_checks import unknown_layouts
 from meterspark.plans.publishing import report_issues

@@ -14,6 +14,7 @@ offsets AS (
     FROM offsets
     WHERE offsets.ts - if(changed, later, earlier) BETWEEN 0 AND 4102358400
         AND site_id IN (SELECT site_id FROM rows WHERE list_contains(header, 'Energy Produced (Wh)'))
-        AND site_id NOT IN (SELECT site_id FROM text_exports WHERE layout = 'inverter_csv' AND file_name NOT LIKE '%.csv')
+        AND site_id NOT IN (SELECT site_id FROM text_exports
+            WHERE layout = 'inverter_csv' AND file_name NOT LIKE '%.csv')
 )
 SELECT * FROM {{accumulated_usage}}

@@ -11,7 +11,13 @@ from meterspark.operators.meters import (
     readings_at_month_start,
     split_into_meters,
 )
-from meterspark.operators.reconciliation import count_staged_within, find_outages, measure_seams, reconcile_overlap
+from meterspark.operators.reconciliation import (
+    count_staged_within,
+    find_outages,
+    measure_seams,
+    propose_corrections,
+    reconcile_overlap,
+)
 from meterspark.operators.staging import DEFAULT_NOW, clean_history
 from meterspark.plans.history.cleaning import read_history
 from meterspark.sources.tables import read_table, read_tables
@@ -28,7 +34,9 @@ def month_start_readings(spark: SparkSession, data_dir: str, now: int = DEFAULT_
     return readings_at_month_start(read_history(spark, data_dir, now))
 
 
-def swapped_tariffs(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW, peak: PeakHours = PeakHours()) -> DataFrame:
+def swapped_tariffs(
+    spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW, peak: PeakHours = PeakHours()
+) -> DataFrame:
     """Detect exchanged peak and off-peak series; providers number the two registers differently."""
     readings, sensors, sites = read_tables(spark, data_dir, "readings", "sensors", "sites")
     history = clean_history(readings.where(f"channel IN ({literals(TARIFF_CHANNELS)})"), sensors, now)
@@ -46,6 +54,11 @@ def overlap_reconciliation(spark: SparkSession, data_dir: str, now: int = DEFAUL
     return reconcile_overlap(read_history(spark, data_dir, now), read_table(spark, data_dir, "hourly_stats"))
 
 
+def suggest_corrections(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """Propose the right divisor for each channel whose overlap shows that it is imported in the wrong unit."""
+    return propose_corrections(overlap_reconciliation(spark, data_dir, now), read_table(spark, data_dir, "sensors"))
+
+
 def seam_report(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Measure the usage that is lost or invented where the imported history meets the recorded one."""
     return measure_seams(read_history(spark, data_dir, now), read_table(spark, data_dir, "hourly_stats"))

@@ -10,7 +10,9 @@ from meterspark.sources.targets import Target
 def resolve_sensor_settings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn requested sensor names and units into a ``sensors`` table for the import; returns each request's outcome."""
     draft = Target(spark, target).draft()
-    resolved = draft.write("resolved_requests", resolve_requests(*read_tables(spark, data_dir, "sensor_requests", "stats_meta")))
+    resolved = draft.write(
+        "resolved_requests", resolve_requests(*read_tables(spark, data_dir, "sensor_requests", "stats_meta"))
+    )
     draft.write("sensors", latest_settings(resolved))
     draft.commit()
     return resolved

@@ -29,7 +29,9 @@ def snapshot_sensor_stats(spark: SparkSession, data_dir: str, target: str | None
     """Copy the configured sensors' rows of both tables to CSV files before an import; returns the copy."""
     current = current_rows(*read_tables(spark, data_dir, *GRAINS.values()))
     draft = Target(spark, target).draft()
-    select_sensors(current, read_table(spark, data_dir, "sensors")).write.csv(draft.reserve("snapshot_files"), header=True)
+    select_sensors(
+        current, read_table(spark, data_dir, "sensors")
+    ).write.csv(draft.reserve("snapshot_files"), header=True)
     return read_snapshot_files(spark, draft.commit().folder("snapshot_files"))
 
 

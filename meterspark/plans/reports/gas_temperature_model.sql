@@ -8,7 +8,8 @@ WITH gas AS (
 ), days AS (
     SELECT * FROM gas JOIN weather USING (site_id, day)
 ), lines AS (
-    SELECT site_id, count(*) AS day_count, regr_intercept(gas, degrees) AS base_use, regr_slope(gas, degrees) AS per_degree
+    SELECT site_id, count(*) AS day_count,
+        regr_intercept(gas, degrees) AS base_use, regr_slope(gas, degrees) AS per_degree
     FROM days GROUP BY ALL HAVING day_count >= 7 AND max(degrees) - min(degrees) > 0.001
 )
 SELECT site_id, day_count, base_use, per_degree, sqrt(avg(pow(gas - base_use - per_degree * degrees, 2))) AS rmse

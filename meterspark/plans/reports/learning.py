@@ -11,7 +11,7 @@ from meterspark.operators.staging import DEFAULT_NOW
 from meterspark.operators.usage import complete_days, site_loads, whole_hour_usage
 from meterspark.plans.history.cleaning import read_history
 from meterspark.schemas import CHANNEL
-from meterspark.sources.tables import read_table, read_tables
+from meterspark.sources.tables import read_tables
 from meterspark.sources.targets import Draft, Target
 from meterspark.workspace import materialize
 
@@ -51,7 +51,7 @@ def forecast_next_day_load(spark: SparkSession, data_dir: str, target: str | Non
 
 
 def classify_sensor_kind(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Predict what each sensor measures from other sites' settings; publishes the ``classifier`` and its ``accuracy``."""
+    """Predict what each sensor measures from other sites' settings; publishes the classifier and its accuracy."""
     hourly, sensors = read_tables(spark, data_dir, "hourly_stats", "sensors")
     labelled = materialize(sensor_kinds.with_labels(sensor_kinds.usage_features(hourly), sensors), "sensor-features")
     draft = Target(spark, target).draft()
@@ -75,7 +75,9 @@ def solar_yield_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly, sensors, sites = read_tables(spark, data_dir, "hourly_stats", "sensors", "sites")
     days = _complete_days(hourly, sensors.where("channel = 'elec_solar'")).where("day_total > 0")
     yields = lookup(days, sites.where("district IS NOT NULL").select("site_id", "district"), ["site_id"])
-    return solar_yield.expected_yields(materialize(yields.selectExpr("site_id", "usage_date", "district", "day_total AS actual"), "yields"))
+    return solar_yield.expected_yields(
+        materialize(yields.selectExpr("site_id", "usage_date", "district", "day_total AS actual"), "yields")
+    )
 
 
 def _write_profiles(draft: Draft, days: DataFrame) -> None:
@@ -90,11 +92,15 @@ def spread_daily_usage(spark: SparkSession, data_dir: str, target: str | None =
     days = materialize(day_profiles.hold_out_latest(days), "complete-days")
     draft = Target(spark, target).draft()
     _write_profiles(draft, days.where("NOT held_out"))
-    spread = day_profiles.spread_totals(days.where("held_out"), draft.read("own_profiles"), draft.read("fleet_profiles"))
+    spread = day_profiles.spread_totals(
+        days.where("held_out"), draft.read("own_profiles"), draft.read("fleet_profiles")
+    )
     return day_profiles.compare_hours(spread)
 
 
-def spread_daily_imports(spark: SparkSession, data_dir: str, target: str | None = None, now: int = DEFAULT_NOW) -> DataFrame:
+def spread_daily_imports(
+    spark: SparkSession, data_dir: str, target: str | None = None, now: int = DEFAULT_NOW
+) -> DataFrame:
     """Estimate hourly readings inside the staged days that have only a daily one.
 
     It uses the profiles that :func:`spread_daily_usage` published in ``target``, or else learns them first.
@@ -104,4 +110,6 @@ def spread_daily_imports(spark: SparkSession, data_dir: str, target: str | None
         days = _complete_days(*read_tables(spark, data_dir, "hourly_stats", "sensors")).where("day_total > 0")
         _write_profiles(draft, materialize(days, "complete-days"))
     coarse = day_profiles.coarse_days(read_history(spark, data_dir, now))
-    return day_profiles.estimated_readings(day_profiles.spread_totals(coarse, draft.read("own_profiles"), draft.read("fleet_profiles")))
+    return day_profiles.estimated_readings(
+        day_profiles.spread_totals(coarse, draft.read("own_profiles"), draft.read("fleet_profiles"))
+    )

@@ -38,7 +38,9 @@ def fleet_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_by_district_and_dwelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark grid consumption by district and house type, with all subtotals."""
-    return reports.consumption_benchmark(*read_tables(spark, data_dir, "hourly_stats", "sensors", "stats_meta", "sites"))
+    return reports.consumption_benchmark(
+        *read_tables(spark, data_dir, "hourly_stats", "sensors", "stats_meta", "sites")
+    )
 
 
 def monthly_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results depend on none of these; they only affect speed and robustness.
@@ -17,7 +20,23 @@ RECOMMENDED = {
 }
 
 
-def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def create_session(master: str | None = None, more: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("meterspark").config(map={**RECOMMENDED, **(settings or {})})
+    builder = SparkSession.builder.appName("meterspark").config(map={**RECOMMENDED, **(more or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -17,7 +17,9 @@ _CELLS = {"time": "split_part(line, ',', 1)", "value": "split_part(line, ',', 2)
 
 def _is_wanted(member: str, layout: Layout) -> bool:
     return any(
-        all(bool(re.search(test.pattern, member)) == test.include for test in channel.filters if test.column == "member")
+        all(
+            bool(re.search(test.pattern, member)) == test.include for test in channel.filters if test.column == "member"
+        )
         for channel in layout.channels
     )
 
@@ -30,7 +32,9 @@ def _members(content: bytes, layout: Layout) -> Iterator[dict]:
         failure = "wrong_structure"
         if layout.inner_archive:
             archive = zipfile.ZipFile(io.BytesIO(archive.read(layout.inner_archive)))
-        members = [(item.filename, archive.read(item)) for item in archive.infolist() if _is_wanted(item.filename, layout)]
+        members = [
+            (item.filename, archive.read(item)) for item in archive.infolist() if _is_wanted(item.filename, layout)
+        ]
     except (*DAMAGED_ZIP, KeyError):
         yield {"status": failure}
         return

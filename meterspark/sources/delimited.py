@@ -20,7 +20,9 @@ def read_delimited(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
     top, bottom = per_layout(lambda layout: layout.skip_top), per_layout(lambda layout: layout.skip_bottom)
     time_count = per_layout(lambda layout: len(layout.time_columns))
-    split = derive(files, lines=lines("content"), wanted=per_layout(lambda layout: f"array({literals(layout.columns)})"))
+    split = derive(
+        files, lines=lines("content"), wanted=per_layout(lambda layout: f"array({literals(layout.columns)})")
+    )
     filled = derive(split, filled=f"filter(sequence(1, size(lines)), no -> no > {top} AND lines[no - 1] != '')")
     headed = derive(filled, header=fields_of("get(lines, get(filled, 0) - 1)"))
     placed = derive(headed, places="transform(wanted, name -> int(coalesce(array_position(header, name), 0)) - 1)")

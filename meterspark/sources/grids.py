@@ -50,7 +50,9 @@ def _record_arrays(node: object, path: tuple[str, ...] = ()) -> Iterator[dict]:
             yield from _record_arrays(child, (*path, key))
     elif isinstance(node, list) and (records := [item for item in node if isinstance(item, dict)]):
         names = sorted({name for record in records for name in record})
-        yield from _grid("json", json.dumps(path), _as_sheet(names, [list(map(record.get, names)) for record in records]))
+        yield from _grid(
+            "json", json.dumps(path), _as_sheet(names, [list(map(record.get, names)) for record in records])
+        )
 
 
 def _json_grids(file: dict) -> list[dict]:
@@ -85,12 +87,11 @@ def _binary_grids(file: dict) -> list[dict]:
 
 
 def _csv_grids(files: DataFrame) -> DataFrame:
-    split = derive(derive(files, lines=lines("content")), filled="filter(sequence(1, size(lines)), no -> lines[no - 1] != '')")
-    rows = split.selectExpr(
-        "layout",
-        "file_id",
-        "inline(transform(filled, (no, i) -> struct(no AS row_no, size(filled) - 1 - i AS rows_below, lines[no - 1] AS line)))",
+    split = derive(
+        derive(files, lines=lines("content")), filled="filter(sequence(1, size(lines)), no -> lines[no - 1] != '')"
     )
+    row = "struct(no AS row_no, size(filled) - 1 - i AS rows_below, lines[no - 1] AS line)"
+    rows = split.selectExpr("layout", "file_id", f"inline(transform(filled, (no, i) -> {row}))")
     tried = rows.selectExpr("*", f"explode(array({literals(SEPARATORS)})) AS access").where("contains(line, access)")
     cells = choose("access", {separator: csv_fields("line", separator) for separator in SEPARATORS})
     return derive(tried, container="'csv'", cells=cells).drop("line")

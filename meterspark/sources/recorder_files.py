@@ -88,7 +88,9 @@ def _statistics(file: dict, grains: Iterable[str]) -> Iterator[dict]:
 
 def describe_databases(files: DataFrame) -> DataFrame:
     """Per file, its latest ``schema_version`` and its ``fields``, which are null if it is unreadable."""
-    return decode_files(files.select("file_id", "site_id", "content"), _describe, "schema_version bigint, fields array<string>")
+    return decode_files(
+        files.select("file_id", "site_id", "content"), _describe, "schema_version bigint, fields array<string>"
+    )
 
 
 def check_schemas(described: DataFrame) -> DataFrame:

@@ -41,20 +41,22 @@ def split_files(uploads: Uploads, layouts: Sequence[Layout]) -> DataFrame:
         if alike := [layout for layout in layouts if layout.container == container]:
             misnamed = choose("layout", {layout.name: _misnamed(layout) for layout in alike})
             files = uploads[alike[0].store].where(f"layout IN ({literals(layout.name for layout in alike)})")
-            parts.append(reader(files.selectExpr("layout", "site_id", "file_id", f"{misnamed} AS misnamed", "content"), alike))
+            parts.append(
+                reader(files.selectExpr("layout", "site_id", "file_id", f"{misnamed} AS misnamed", "content"), alike)
+            )
     records = union(parts)
     return records if "numbers" in records.columns else derive(records, numbers="CAST(NULL AS ARRAY<DOUBLE>)")
 
 
 def text_cell(layout: Layout, column: str) -> str:
     """The expression for a column's text in a record."""
-    return f"cells[{layout.columns.index(column)}]"
+    return f"get(cells, {layout.columns.index(column)})"
 
 
 def number_cell(layout: Layout, column: str) -> str:
     """The expression for a column's number in a record; null if there is none."""
     written = parse_number(text_cell(layout, column), layout.decimal, layout.thousands)
-    stored = f"numbers[{layout.columns.index(column)}]"
+    stored = f"get(numbers, {layout.columns.index(column)})"
     return f"coalesce({stored}, {written})" if layout.container == "workbook" else written
 
 
@@ -63,7 +65,7 @@ def _time(layout: Layout) -> str:
         return number_cell(layout, layout.time_columns[0])
     text = " || ' ' || ".join(text_cell(layout, column) for column in layout.time_columns)
     written = f"double({parse_time(text, layout.time_pattern)})"
-    days = " + ".join(f"numbers[{place}]" for place in range(len(layout.time_columns)))
+    days = " + ".join(f"get(numbers, {place})" for place in range(len(layout.time_columns)))
     return f"coalesce({from_spreadsheet_days(f'({days})')}, {written})" if layout.container == "workbook" else written
 
 
@@ -72,7 +74,9 @@ def read_records(uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame |
 
     ``sites`` is needed only for layouts in local time.
     """
-    timed = derive_once(split_files(uploads, layouts), ts=choose("layout", {layout.name: _time(layout) for layout in layouts}))
+    timed = derive_once(
+        split_files(uploads, layouts), ts=choose("layout", {layout.name: _time(layout) for layout in layouts})
+    )
     if local := [layout.name for layout in layouts if layout.local_time]:
         if sites is None:
             raise ValueError(f"The sites table is needed to read {', '.join(local)} in local time")

@@ -5,11 +5,14 @@ them, so the tasks write them under their final names. Spark's own writer would
 and move every file once more, one by one, when the job commits.
 """
 
+import logging
 import posixpath
+import re
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from decimal import Decimal
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from meterspark.functions.numbers import parse_number, plain_decimal
+from meterspark.functions.numbers import parse_number
 from meterspark.functions.text import choose, lines, literal, literals
 from meterspark.functions.times import HOUR
 from meterspark.operators.relational import derive, summarize
@@ -30,12 +33,17 @@ from meterspark.sources.storage import Folder
 from meterspark.sources.targets import Draft, Release
 from meterspark.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 SERIES_LAYOUT = "series_csv"
 FILES = "series_files"
 MANIFEST = "series_manifest"
 
 _STANDARD_NAMES = {
-    f"{channel}_{resolution}_resolution.csv": (channel, resolution) for channel in CHANNELS for resolution in RESOLUTIONS
+    f"{channel}_{resolution}_resolution.csv": (
+        channel,
+        resolution,
+    ) for channel in CHANNELS for resolution in RESOLUTIONS
 }
 HAS_STANDARD_NAME = f"file_name IN ({literals(_STANDARD_NAMES)})"
 
@@ -43,7 +51,9 @@ HAS_STANDARD_NAME = f"file_name IN ({literals(_STANDARD_NAMES)})"
 def parse_series_files(files: DataFrame) -> DataFrame:
     """One row per non-empty line of the uploaded files with standard names. Unusable fields are null."""
     channel, resolution = (
-        choose("file_name", {name: literal(series[part]) for name, series in _STANDARD_NAMES.items()}) for part in (0, 1)
+        choose(
+            "file_name", {name: literal(series[part]) for name, series in _STANDARD_NAMES.items()}
+        ) for part in (0, 1)
     )
     named = derive(files.where(HAS_STANDARD_NAME), channel=channel, resolution=resolution)
     first, second = (parse_number(f"split_part(line, ',', {field})") for field in (1, 2))
@@ -54,23 +64,23 @@ def parse_series_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _field(number: str) -> str:
-    return f"coalesce({plain_decimal(f'double({number})')}, '')"
+def _escaped(text: str) -> str:
+    return quote(text, safe="").replace(".", "%2E")
 
 
-def _escaped(text: str, further: str = "") -> str:
-    """Text made safe for a file name by percent-encoding, also of the ``further`` characters."""
-    escaped = f"replace(url_encode({text}), '+', '%20')"
-    for character in f"*.{further}":
-        escaped = f"replace({escaped}, '{character}', '%{ord(character):02X}')"
-    return escaped
+def _relative_path(series: dict) -> str:
+    """Where a series' file goes. Odd names are percent-encoded so that they neither collide nor hide."""
+    name = f"{_escaped(series['channel'])}_{_escaped(series['resolution']).replace('_', '%5F')}_resolution.csv"
+    layout = f"layout={_escaped(series['layout'])}/" if "layout" in series else ""
+    return f"{layout}site_id={series['site_id']}/{re.sub('^_', '%5F', name)}"
 
 
-def _relative_path(by_layout: bool) -> str:
-    name = f"concat({_escaped('channel')}, '_', {_escaped('resolution', '_')}, '_resolution.csv')"
-    layout = f"'layout=', {_escaped('layout')}, '/', " if by_layout else ""
-    # Readers pass over names that begin with an underscore.
-    return f"concat({layout}'site_id=', site_id, '/', regexp_replace({name}, '^_', '%5F'))"
+def _plain_decimals(numbers: pa.Array) -> pa.Array:
+    """The shortest text that reads back as each number, without an exponent."""
+    texts = numbers.cast(pa.string()).fill_null("")
+    scientific = pc.match_substring(texts, "e")
+    spelt_out = [f"{Decimal(text):f}" for text in texts.filter(scientific).to_pylist()]
+    return pc.replace_with_mask(texts, scientific, pa.array(spelt_out, pa.string()))
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -92,27 +102,29 @@ def _whole_file(files: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
     files.move(pending, path)
 
 
-def _texts_by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict, int, pa.Buffer]]:
-    """For each stretch of lines bound for one file: its name, its first row, its length and its text."""
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, pa.Buffer]]:
+    """For each stretch of sorted rows from one chunk of one series: its key, its length and its text."""
     for batch in batches:
-        bounds = [0, *pc.run_end_encode(batch["name"]).run_ends.to_pylist()]
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.string())), "")
-        for place, head in enumerate(batch.take(bounds[:-1]).to_pylist()):
-            yield head["name"], head, bounds[place + 1] - bounds[place], texts[place].as_buffer()
+        keys = batch.drop_columns(["ts", "value"])
+        bounds = sorted({0}.union(*(pc.run_end_encode(column).run_ends.to_pylist() for column in keys.columns)))
+        rows = pc.binary_join_element_wise(_plain_decimals(batch["ts"]), ",", _plain_decimals(batch["value"]), "\n", "")
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, rows), "")
+        for place, key in enumerate(keys.take(bounds[:-1]).to_pylist()):
+            yield key, bounds[place + 1] - bounds[place], texts[place].as_buffer()
 
 
-def _write_chunks(batches: Iterator[pa.RecordBatch], folder: str, spare: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    places = {False: _locate(folder), True: _locate(spare)}
+def _write_chunks(batches: Iterator[pa.RecordBatch], folder: str, spare: str) -> Iterator[pa.RecordBatch]:
+    """Write whole series to their files and the chunks of others to the ``spare`` folder, and list them."""
+    final_place, spare_place = _locate(folder), _locate(spare)
     written = []
-    for name, stretches in groupby(_texts_by_name(batches), itemgetter(0)):
-        files, root = places[not name.endswith(".csv")]
-        line_count = 0
+    for key, stretches in groupby(_stretches(batches), itemgetter(0)):
+        path, line_count = _relative_path(key), 0
+        (files, root), name = (spare_place, f"{path}.{key['chunk']}") if key["chunk"] else (final_place, path)
         with _whole_file(files, f"{root}/{name}") as stream:
-            for _, head, length, text in stretches:
+            for _, length, text in stretches:
                 stream.write(text)
                 line_count += length
-                entry = {column: head[column] for column in columns}
-        written.append(entry | {"line_count": line_count})
+        written.append(key | {"path": path, "line_count": line_count})
     if written:
         yield pa.RecordBatch.from_pylist(written)
 
@@ -129,7 +141,9 @@ def _join_chunks(batches: Iterator[pa.RecordBatch], folder: str, spare: str) ->
         yield batch
 
 
-def write_series(draft: Draft, rows: DataFrame, ties: Sequence[str], crowded: str | None, chunk_rows: int = CHUNK_ROWS) -> None:
+def write_series(
+    draft: Draft, rows: DataFrame, ties: Sequence[str], crowded: str | None, chunk_rows: int = CHUNK_ROWS
+) -> None:
     """Add one file per series to a draft, in place of any earlier ones, and a manifest that lists them.
 
     ``rows`` have the series' key, ``ts`` and ``value``, and ``ties`` order those of equal time.
@@ -140,30 +154,33 @@ def write_series(draft: Draft, rows: DataFrame, ties: Sequence[str], crowded: st
     by_layout = "layout" in rows.columns
     keys = ("layout", *SERIES) if by_layout else SERIES
     folder, spare = draft.reserve(FILES), Folder(spark, scratch_folder(spark, "series-chunks")).location
-    chunks = TimeSeries(rows, keys, "ts", crowded, block_seconds=HOUR).with_chunks(chunk_rows)
+    chunks = TimeSeries(rows, keys, "ts", crowded, block_width=HOUR).with_chunks(chunk_rows)
     ordered = chunks.repartition(*keys, "chunk").sortWithinPartitions(*keys, "chunk", "ts", *ties)
-    formatted = derive(ordered, path=_relative_path(by_layout)).selectExpr(
-        *keys,
-        "path",
-        "chunk",
-        "if(chunk = 0, path, concat(path, '.', chunk)) AS name",
-        f"concat({_field('ts')}, ',', {_field('value')}, '\\n') AS line",
+    listing = ordered.selectExpr(*keys, "chunk", "'' AS path", "0L AS line_count").schema.toNullable()
+    written = ordered.select(*keys, "chunk", "ts", "value").mapInArrow(
+        lambda batches: _write_chunks(batches, folder, spare), listing
     )
-    listing = formatted.selectExpr(*keys, "path", "chunk", "0L AS line_count").schema.toNullable()
-    written = formatted.mapInArrow(lambda batches: _write_chunks(batches, folder, spare, [*keys, "path", "chunk"]), listing)
     if crowded:
-        series = summarize(written, [*keys, "path"], chunks="sort_array(collect_list(chunk))", line_count="sum(line_count)")
+        series = summarize(
+            written, [*keys, "path"], chunks="sort_array(collect_list(chunk))", line_count="sum(line_count)"
+        )
         written = series.mapInArrow(lambda batches: _join_chunks(batches, folder, spare), series.schema)
     draft.write(MANIFEST, written.select(*keys, "path", "line_count"))
+    log.info("Wrote the series files to %s", folder)
 
 
 def read_back_series(release: Release) -> DataFrame:
     """Summarize each file in a release's manifest from what it really holds."""
     manifest, folder = release.read(MANIFEST).drop("line_count"), release.folder(FILES)
-    reader = manifest.sparkSession.read.schema("ts double, value double").options(recursiveFileLookup=True, mode="FAILFAST")
+    reader = manifest.sparkSession.read.schema("ts double, value double").options(
+        recursiveFileLookup=True, mode="FAILFAST"
+    )
     depth = 3 if "layout" in manifest.columns else 2
     found = reader.csv([] if manifest.isEmpty() else folder).selectExpr(
-        "*", "_metadata.file_path AS uri", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place"
+        "*",
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
     )
     # A large file is read in several splits, each in order.
     splits = summarize(

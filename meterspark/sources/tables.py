@@ -45,7 +45,9 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan one table, after checking its fields."""
     published = Target(spark, data_dir).release()
-    return conform(published.read(table) if table in published else spark.read.parquet(table_path(data_dir, table)), table)
+    return conform(
+        published.read(table) if table in published else spark.read.parquet(table_path(data_dir, table)), table
+    )
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

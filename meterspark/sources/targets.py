@@ -7,6 +7,7 @@ overwritten or deleted. A target is meant to have one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection
@@ -16,10 +17,12 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterspark.operators.relational import derive
+from meterspark.operators.relational import derive, small_table
 from meterspark.sources.storage import Folder
 from meterspark.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 WHOLE = "all"
 
 
@@ -62,7 +65,7 @@ class Release:
         schema = StructType.fromJson(self._contents.schemas[table])
         stored = self._contents.folders[table]
         folders = [stored[part] for part in (stored if parts is None else map(str, parts)) if part in stored]
-        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
 
 class Draft(Release):
@@ -115,7 +118,8 @@ class Draft(Release):
     def commit(self, **notes: object) -> Release:
         """Publish everything in the draft at once. Fails if another release came first."""
         self.notes.update(notes)
-        self.target.log.create_text(_file_name(self.number), json.dumps(asdict(self._contents), indent=1))
+        self.target.releases.create_text(_file_name(self.number), json.dumps(asdict(self._contents), indent=1))
+        log.info("Published %s/%s", self.target.releases.location, _file_name(self.number))
         return Release(self.target, self.number, deepcopy(self._contents))
 
 
@@ -129,16 +133,16 @@ class Target:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = Folder(spark, location or new_folder(spark, "results/job")).location
-        self.log = Folder(spark, f"{self.location}/releases")
+        self.releases = Folder(spark, f"{self.location}/releases")
 
     def _latest_number(self) -> int:
         bound = 1
-        while self.log.has(_file_name(bound)):
+        while self.releases.has(_file_name(bound)):
             bound *= 2
-        return bisect_left(range(1, bound), True, key=lambda number: not self.log.has(_file_name(number)))
+        return bisect_left(range(1, bound), True, key=lambda number: not self.releases.has(_file_name(number)))
 
     def _contents(self, number: int) -> _Contents:
-        return _Contents(**json.loads(self.log.read_text(_file_name(number)))) if number else _Contents()
+        return _Contents(**json.loads(self.releases.read_text(_file_name(number)))) if number else _Contents()
 
     def release(self, number: int | None = None) -> Release:
         """The current release, or an earlier one."""

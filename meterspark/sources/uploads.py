@@ -51,4 +51,4 @@ def read_upload_files(
         "content",
     )
     tables = {"text": derive(described, content="make_valid_utf8(string(content))"), "binary": described}
-    return {name: table if name == store else table.limit(0) for name, table in tables.items()}
+    return {name: table if name == store else table.where("false") for name, table in tables.items()}

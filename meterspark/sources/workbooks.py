@@ -67,7 +67,9 @@ def _read_open_xml(content: bytes, wanted: str | int | None) -> tuple[dict[str,
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         book = ElementTree.fromstring(package.read("xl/workbook.xml"))
         links = ElementTree.fromstring(package.read("xl/_rels/workbook.xml.rels"))
-        parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target", "")))[1:] for link in links}
+        parts = {
+            link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target", "")))[1:] for link in links
+        }
         has_shared = "xl/sharedStrings.xml" in package.namelist()
         shared = list(map(_text, ElementTree.fromstring(package.read("xl/sharedStrings.xml")))) if has_shared else []
         from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))

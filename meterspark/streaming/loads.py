@@ -31,7 +31,9 @@ def _apply_uploads(draft: Draft, files: DataFrame) -> None:
     skipped = records.where(IS_FILE).selectExpr("site_id", "layout", "file_id", f"{FILE_FAULT} AS issue")
     draft.append("skipped_files", skipped.where("issue IS NOT NULL"))
     accepted = records.where("NOT misnamed")
-    readings = union(split_channels(layout_rows(accepted, layout), layout, layout.channels) for layout in REGISTER_LAYOUTS)
+    readings = union(
+        split_channels(layout_rows(accepted, layout), layout, layout.channels) for layout in REGISTER_LAYOUTS
+    )
     readings = readings.where("value IS NOT NULL").select(*CHANNEL, "ts", "file_id", "position", "value")
     Touched.sites(draft, accepted).merge("series", readings, _latest_upload)
 

@@ -18,7 +18,9 @@ SENSOR_DAY = (*SENSOR, "day")
 
 
 def _as_edges(states: DataFrame) -> DataFrame:
-    return states.selectExpr(*SENSOR_DAY, "start_ts AS first_ts", "state AS first_state", "start_ts AS last_ts", "state AS last_state")
+    return states.selectExpr(
+        *SENSOR_DAY, "start_ts AS first_ts", "state AS first_state", "start_ts AS last_ts", "state AS last_state"
+    )
 
 
 def _combine_edges(edges: DataFrame) -> DataFrame:
@@ -41,12 +43,11 @@ def _rows_to_judge(draft: Draft, arrived: DataFrame, sites: Touched) -> DataFram
     days = arrived.select(*SENSOR_DAY).distinct()
     states = Touched.days(draft, arrived, "start_ts").merge("states", arrived, lambda rows: rows.distinct())
     edges = sites.merge("day_edges", _as_edges(arrived), _combine_edges)
-    other_days = lookup(edges, days.select(*SENSOR).distinct(), SENSOR, "left_semi").join(days, list(SENSOR_DAY), "left_anti")
-    outline = other_days.selectExpr(
-        *SENSOR,
-        "inline(array_distinct(array(struct(first_ts AS start_ts, first_state AS state), struct(last_ts AS start_ts, last_state AS state))))",
-        "false AS revisited",
-    )
+    other_days = lookup(
+        edges, days.select(*SENSOR).distinct(), SENSOR, "left_semi"
+    ).join(days, list(SENSOR_DAY), "left_anti")
+    both_ends = ", ".join(f"struct({end}_ts AS start_ts, {end}_state AS state)" for end in ("first", "last"))
+    outline = other_days.selectExpr(*SENSOR, f"inline(array_distinct(array({both_ends})))", "false AS revisited")
     revisited = derive(states.join(days, list(SENSOR_DAY), "left_semi").drop("day"), revisited="true")
     context = TimeSeries(union([revisited, outline]), SENSOR, "start_ts", crowded_sites(states))
     return context.with_previous("state", "revisited").where("revisited OR previous_revisited")
@@ -90,8 +91,12 @@ def _join_spans(spans: DataFrame) -> DataFrame:
     slots = summarize(slotted, ["site_id", "slot"], opens="min(from_ts)", closes="max(to_ts)")
     along = "PARTITION BY site_id ORDER BY slot"
     reached = derive(slots, reach=f"max(closes) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    opened = derive(reached, from_ts=f"max(if(opens - reach <= {HOUR}, NULL, opens)) OVER ({along} ROWS UNBOUNDED PRECEDING)")
-    sessions = opened.selectExpr("site_id", "slot", "from_ts", "max(closes) OVER (PARTITION BY site_id, from_ts) AS to_ts")
+    opened = derive(
+        reached, from_ts=f"max(if(opens - reach <= {HOUR}, NULL, opens)) OVER ({along} ROWS UNBOUNDED PRECEDING)"
+    )
+    sessions = opened.selectExpr(
+        "site_id", "slot", "from_ts", "max(closes) OVER (PARTITION BY site_id, from_ts) AS to_ts"
+    )
     return summarize(
         lookup(slotted.drop("from_ts", "to_ts"), sessions, ["site_id", "slot"]),
         [*SENSOR, "from_ts", "to_ts"],
@@ -103,7 +108,9 @@ def _apply_recorded_hours(draft: Draft, batch: DataFrame) -> None:
     touched = Touched.sites(draft, batch)
     spans = batch.selectExpr(*SENSOR, "start_ts AS from_ts", "start_ts AS to_ts", "1L AS row_count")
     by_sensors = touched.merge("session_sensors", spans, _join_spans)
-    sessions = summarize(by_sensors, ["site_id", "from_ts", "to_ts"], row_count="sum(row_count)", sensor_count="count(*)")
+    sessions = summarize(
+        by_sensors, ["site_id", "from_ts", "to_ts"], row_count="sum(row_count)", sensor_count="count(*)"
+    )
     touched.rewrite("sessions", sessions)
 
 

@@ -1,8 +1,5 @@
 """Keep the hourly and five-minute tables in step while both are being recorded."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.numbers import difference
@@ -15,8 +12,10 @@ from meterspark.streaming.upserts import StreamOptions, Touched, apply_batches
 
 LAST_FIVE_MINUTES = HOUR - 300
 
+# The join's state grows without limit, so it is kept on disk, and only its changes are checkpointed.
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -68,19 +67,6 @@ def stream_hourly_rollover(
     return release.read("new_hours").select(*SENSOR, "hour_ts", "row_count", "state", "sum", "mean")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start in this block keep their state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def stream_rollover_check(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
@@ -99,6 +85,6 @@ def stream_rollover_check(
 
     opened = Target(spark, target)
     matches = f"{opened.location}/matches"
-    with _state_on_disk(spark):
-        options.run(checked.writeStream.format("parquet").option("path", matches), opened)
+    state = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(options.parts(spark))}
+    options.run(checked.writeStream.format("parquet").option("path", matches), opened, state)
     return spark.read.schema(checked.schema).parquet(matches)

@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT s.*, start_ts, state, round(state::VARCHAR::DECIMAL(37, 15)
-        - lag(state::VARCHAR::DECIMAL(37, 15)) OVER (PARTITION BY s.site_id, channel ORDER BY start_ts), 3)::DOUBLE AS delta
+        - lag(state::VARCHAR::DECIMAL(37, 15))
+            OVER (PARTITION BY s.site_id, channel ORDER BY start_ts), 3)::DOUBLE AS delta
     FROM sensors s JOIN short_term_stats t ON t.site_id = s.site_id AND t.metadata_id = s.sensor_id
     WHERE isfinite(state)
 )

@@ -1,13 +1,14 @@
 """Apply micro-batches to the tables of a target, each exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterspark.functions.times import day_number
-from meterspark.operators.relational import lookup, union
+from meterspark.operators.relational import lookup, small_table, union
+from meterspark.session import settings
 from meterspark.sources.targets import Draft, Release, Target
 from meterspark.workspace import scratch_scope
 
@@ -24,18 +25,23 @@ class StreamOptions:
         Keep running, with a micro-batch at this interval, such as ``"5 minutes"``. Without it, the
         job works through what has arrived and returns.
     site_parts
-        Into how many parts tables are split by site; one per core unless given. A target keeps
-        the number that it began with.
+        Into how many parts tables and join state are split; one per core unless given. A target
+        keeps the number that it began with.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
     site_parts: int | None = None
 
-    def run(self, writer: DataStreamWriter, target: Target) -> None:
-        """Run a stream from the target's checkpoint until it ends."""
+    def parts(self, spark: SparkSession) -> int:
+        """The number of parts for a new target."""
+        return self.site_parts or spark.sparkContext.defaultParallelism
+
+    def run(self, writer: DataStreamWriter, target: Target, stream_settings: Mapping[str, str] | None = None) -> None:
+        """Run a stream from the target's checkpoint until it ends. The settings apply to this stream alone."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{target.location}/checkpoint")
+        with settings(target.spark, stream_settings or {}):
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{target.location}/checkpoint")
         try:
             query.awaitTermination()
         finally:
@@ -96,7 +102,7 @@ def apply_batches(
             if draft.notes["batch_id"] > batch_id:
                 raise RuntimeError(f"The checkpoint in {target.location} is older than the tables there")
             return
-        draft.notes.setdefault("site_parts", options.site_parts or spark.sparkContext.defaultParallelism)
+        draft.notes.setdefault("site_parts", options.parts(spark))
         with scratch_scope(spark):
             apply(draft, batch)
             draft.commit(batch_id=batch_id)
@@ -104,5 +110,5 @@ def apply_batches(
     options.run(stream.writeStream.foreachBatch(commit), target)
     if "batch_id" not in target.release().notes:
         # Nothing has arrived yet; an empty batch creates the tables.
-        commit(spark.createDataFrame([], stream.schema), -1)
+        commit(small_table(spark, [], stream.schema), -1)
     return target.release()

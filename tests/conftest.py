@@ -7,8 +7,8 @@ import pytest
 
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
 from meterspark.session import create_session
+from meterspark.session import settings
 from tests.support.odd_fleet import write_odd_fleet
-from tests.support.tables import settings
 
 
 @pytest.fixture(scope="session")

@@ -38,10 +38,31 @@ SENSORS = [
     (5, "elec_feed_in_tariff_1", 1, 1.0, 0.025, 1.0),
     (6, "gas", 6, 1.0, 25.0, 1000.0),
 ]
+WRONG_UNIT = (14, "water", 7, 1.0, 25.0, 1000.0)
 UNITS = {1: "kWh", 2: "Wh", 3: "MWh", 4: "kwh", 5: "kWh", 6: "m³", 7: "L", 9: None, THERMOMETER: "°C"}
-NAMES = {1: "sensor.grid_1", 2: "sensor.Grid_2", 3: "sensor.grid_1", 5: "sensor.ÉCO_100%", 6: "sensor.gas", 7: "sensor.tap"}
+NAMES = {
+    1: "sensor.grid_1",
+    2: "sensor.Grid_2",
+    3: "sensor.grid_1",
+    5: "sensor.ÉCO_100%",
+    6: "sensor.gas",
+    7: "sensor.tap",
+}
 CATALOGUE = [(site, sensor, NAMES.get(sensor), unit) for site in range(1, 6) for sensor, unit in UNITS.items()]
-WISHES = ("sensor.grid_1", "sensor.gas", "sensor.tap", " GRID_ ", "grid.1", "éco", "ÉCO", "%", "_", " ", None, "sensor.gas.old")
+WISHES = (
+    "sensor.grid_1",
+    "sensor.gas",
+    "sensor.tap",
+    " GRID_ ",
+    "grid.1",
+    "éco",
+    "ÉCO",
+    "%",
+    "_",
+    " ",
+    None,
+    "sensor.gas.old",
+)
 
 
 def _walk(random: Random, start: float, steps: tuple[float, ...], dirt: float) -> Iterator[float | None]:
@@ -55,7 +76,9 @@ def _walk(random: Random, start: float, steps: tuple[float, ...], dirt: float) -
             level = random.choice((0.0, 3.5, 25.0))
             yield level
         else:
-            yield random.choice((*MISSING, 0.0, -4.0, round(level + 1000, 4), round(level + 5e6, 4), round(level - 1, 4)))
+            yield random.choice(
+                (*MISSING, 0.0, -4.0, round(level + 1000, 4), round(level + 5e6, 4), round(level - 1, 4))
+            )
 
 
 def _readings(random: Random) -> list[tuple]:
@@ -64,7 +87,10 @@ def _readings(random: Random) -> list[tuple]:
         size = 110 if site < 3 else 25
         meter = _walk(random, 100.0, (0.0, 0.0005, 0.5, 1.2345, 2.5, 0.5 * max(correction, 1)), 0.12)
         ts = RECORDING_STARTS - 500 * DAY
-        for resolution, strides in (("low", (DAY, DAY, DAY, 2 * DAY, 10 * DAY)), ("high", (1800, HOUR, HOUR, HOUR, 5400))):
+        for resolution, strides in (
+            ("low", (DAY, DAY, DAY, 2 * DAY, 10 * DAY)),
+            ("high", (1800, HOUR, HOUR, HOUR, 5400)),
+        ):
             if resolution == "high":
                 ts = RECORDING_STARTS - size * HOUR // 2
             if site == 6 and resolution == "high":
@@ -75,10 +101,13 @@ def _readings(random: Random) -> list[tuple]:
                     jitter = random.choice((0, 0, 0, 0, 0.25, 0.5, -0.5))
                     lines.append((site, channel, resolution, ts + jitter, next(meter), random.choice((1, 1, 2, 3))))
         lines += [(site, channel, "low", odd, 7.0, 4) for odd in (*MISSING, -0.5, -0.25, RECORDING_STARTS)]
-        lines += [(site, channel, "high", late, 8.0, 5) for late in (LATEST_TS + 0.5, RECORDING_STARTS * 1000) if site < 3]
+        lines += [
+            (site, channel, "high", late, 8.0, 5) for late in (LATEST_TS + 0.5, RECORDING_STARTS * 1000) if site < 3
+        ]
         lines.append((site, channel, "mid_dle", RECORDING_STARTS - 900 * DAY, 9.0, 6))
     for sites, first, count in (((1, 8), 0, 24), ((8, 9), 30, 30), ((10, 11, 12), 70, 25), ((9, 13), 100, 23)):
         lines += [(site, "gas", "mid_dle", 1e9 + n, 1.0 + n, 7) for site in sites for n in range(first, first + count)]
+    lines += [(*WRONG_UNIT[:2], "high", RECORDING_STARTS + n * HOUR, 5000.0 + n, 8) for n in range(4)]
     random.shuffle(lines)
     numbered = [(reading_id, *line) for reading_id, line in enumerate(lines)]
     return numbered + random.sample(numbered, 60)
@@ -91,7 +120,10 @@ def _statistics(random: Random) -> tuple[list[tuple], list[tuple]]:
         states = _walk(random, 120.0, (0.0,) if sensor == 30 else (0.0, 0.25, 1.5), dirt)
         sums = _walk(random, random.choice((0.0, 2000.0)), (0.001, 0.0105, 0.4, 0.7, 2.5), dirt)
         for hour in range(length):
-            for minutes in (0, 30) if random.random() < 0.04 or hour in (8, 9) else () if random.random() < dirt else (0,):
+            for minutes in (
+                0,
+                30,
+            ) if random.random() < 0.04 or hour in (8, 9) else () if random.random() < dirt else (0,):
                 ts = RECORDING_STARTS + hour * HOUR + minutes * 60.0125
                 hourly.append((site, sensor, ts, random.choice((ts + HOUR, None)), next(states), next(sums), None))
         starts = RECORDING_STARTS + (length - 3) * HOUR + (7 if sensor == 2 else 0)
@@ -99,6 +131,7 @@ def _statistics(random: Random) -> tuple[list[tuple], list[tuple]]:
             if random.random() > 0.1:
                 state = random.choice((next(states), next(states), next(states), 1.0, 5000.0))
                 short_term.append((site, sensor, ts, ts + 300, state, next(sums), random.choice((None, 1.5, 4.0))))
+    hourly += [(14, 7, RECORDING_STARTS + hour * HOUR, None, 5.0, 0.0, None) for hour in range(2)]
     for hour in range(290):
         hourly.append((1, THERMOMETER, RECORDING_STARTS + hour * HOUR, None, None, None, hour / 12 - random.random()))
     return tuple([(3 * row_id, *row) for row_id, row in enumerate(rows)] for rows in (hourly, short_term))
@@ -120,22 +153,40 @@ def _solar(*elements: object) -> str:
 
 def _text_exports() -> list[tuple]:
     daily = "OpnameDatum;StandNormaal;StandDal\n2024-1-5;10;20\n2024-01-06; 11 ;n/a\n2024-1-6;12\n"
-    clock_changes = "".join(f"{day} {hour}:30,\"1,00{hour}\",3\n" for day in ("3/26/2023", "10/29/2023") for hour in (1, 2, 2, 3))
+    clock_changes = "".join(
+        f"{day} {hour}:30,\"1,00{hour}\",3\n" for day in ("3/26/2023", "10/29/2023") for hour in (1, 2, 2, 3)
+    )
     many_hours = "".join(f"1/{day}/2024 {hour}:00,0.0005,{hour}\n" for day in range(1, 9) for hour in range(24))
     inverter = "Date/Time,Energy Produced (Wh),Imported from Grid (Wh)\n{}Total,-,-\n\n"
     noon = [{"date": f"2024-1-5 12:{minute}:00", "value": 0.1} for minute in (15, 30, 30, 45)]
     return [
         (1, "daily_csv", "a.csv", daily),
         (1, "daily_csv", "again.csv", daily),
-        (1, "daily_csv", "b.csv", "﻿\r\nTerugleveringDal;OpnameDatum\r\n\r\n1e3;2099-12-31\r\n1e999;1970-1-1\r\n1;2100-1-1\r"),
-        (1, "daily_csv", "c.csv", "OpnameDatum;StandDal\n;1\n2023-2-29;1\n24-1-1;1\n1969-12-31;1\n2024-1-7;1d\n2024-1-8; \n;\n"),
+        (
+            1,
+            "daily_csv",
+            "b.csv",
+            "\ufeff\r\nTerugleveringDal;OpnameDatum\r\n\r\n1e3;2099-12-31\r\n1e999;1970-1-1\r\n1;2100-1-1\r",
+        ),
+        (
+            1,
+            "daily_csv",
+            "c.csv",
+            "OpnameDatum;StandDal\n;1\n2023-2-29;1\n24-1-1;1\n1969-12-31;1\n2024-1-7;1d\n2024-1-8; \n;\n",
+        ),
         (2, "daily_csv", "a.csv", daily),
         (2, "daily_csv", "b.CSV", ""),
         (3, "daily_csv", "a.csv", "<html>Sign in again</html>"),
         (3, "daily_csv", "b.csv", ""),
         (1, "coop_csv", "a.csv", '"saldo; dag";datum;"afname stand dal"\n"say ""a;b""";5-1-2024;"7"\n;06-01-2024;NaN'),
         (1, "coop_csv", "header.csv", 'datum;"invoeding stand dal"'),
-        (2, "grid_csv", "a.csv", "meternummer,meterreadingdate,reading1,reading2\nE1,5-1-2024,1,2\nG1,5-1-2024,.5,\n G1,5-1-2024,4,\n,5-1-2024,5,x\n"),
+        (
+            2,
+            "grid_csv",
+            "a.csv",
+            "meternummer,meterreadingdate,reading1,reading2\n"
+            "E1,5-1-2024,1,2\nG1,5-1-2024,.5,\n G1,5-1-2024,4,\n,5-1-2024,5,x\n",
+        ),
         (
             1,
             "interval_csv",
@@ -164,7 +215,12 @@ def _text_exports() -> list[tuple]:
         (2, "solar_json", "a.json", _solar({"date": "2024-1-5 13:00:00"})),
         (3, "solar_json", "a.json", _solar({"date": "2024-1-5 13:00:00", "value": None})),
         (4, "solar_json", "a.txt", _solar(*noon)),
-        (4, "series_csv", "gas_high_resolution.csv", "﻿time,value\r\n\r\n100.5, 1.5E+2\r\n200\r\n,3,4\r\n300,NaN\r\n400,151"),
+        (
+            4,
+            "series_csv",
+            "gas_high_resolution.csv",
+            "\ufefftime,value\r\n\r\n100.5, 1.5E+2\r\n200\r\n,3,4\r\n300,NaN\r\n400,151",
+        ),
         (4, "series_csv", "gas_high_resolution.csv", "400,160\n86400,170\n"),
         (4, "series_csv", "Gas_high_resolution.csv", "1,2\n"),
         (4, "water_xlsx", "wrong table.xlsx", "x"),
@@ -173,16 +229,36 @@ def _text_exports() -> list[tuple]:
 
 
 def _binary_exports() -> list[tuple]:
-    water = [["TIMESTAMP", *[None] * 26, "VERBR_IN_M3_TOTAAL"], [45296.041666666664, *[None] * 26, "1.5"], [], ["2024-1-5 2:00:00"], [-5.0]]
-    supplier = [[], ["Meterstand", "Datum"], ["1,5", "5-1-2024"], [2.5, 45297], ["--", "7-1-2024"], [3, "30-2-2024"], [4]]
+    water = [
+        ["TIMESTAMP", *[None] * 26, "VERBR_IN_M3_TOTAAL"],
+        [45296.041666666664, *[None] * 26, "1.5"],
+        [],
+        ["2024-1-5 2:00:00"],
+        [-5.0],
+    ]
+    supplier = [
+        [],
+        ["Meterstand", "Datum"],
+        ["1,5", "5-1-2024"],
+        [2.5, 45297],
+        ["--", "7-1-2024"],
+        [3, "30-2-2024"],
+        [4],
+    ]
     direction = [["Date Time UTC", "Unit", "Direction", "Reading Start"]] + [
-        ["5-1-2024 1:00:00", unit, way, "1,25"] for unit in ("kWh", "m3", None) for way in ("levering", "teruglevering", "Levering", None)
+        ["5-1-2024 1:00:00", unit, way, "1,25"] for unit in ("kWh", "m3", None) for way in (
+            "levering",
+            "teruglevering",
+            "Levering",
+            None,
+        )
     ]
     logger = [["TIMESTAMP", "VERBR_KWH_181", "VERBR_GAS_2421"], ["2024-01-05 01:00:00", 1, " 2.5 "]]
     solar = [["Plant"], [], [], ["Time", "PV Yield Energy (kWh)"]]
+    hours = "100.5, 1\r\n\r\n,2\r\n300\r\ntime,value\r\n400,1.5e2\r\n-7,3\r\n172800,180\r\n"
     usage = archive(
         {
-            "gas_quantity_x_5yrhours.csv": "100.5, 1\r\n\r\n,2\r\n300\r\ntime,value\r\n400,1.5e2\r\n-7,3\r\n172800,180\r\n",
+            "gas_quantity_x_5yrhours.csv": hours,
             "gas_quantity_x_10yrdays.csv": "0,5\n",
             "Gas_quantity_x_5yrhours.csv": "1,1\n",
         }
@@ -214,12 +290,15 @@ def _recorder_files() -> list[tuple]:
         return database(f"""
             CREATE TABLE schema_changes (change_id INTEGER PRIMARY KEY, schema_version INTEGER);
             CREATE TABLE statistics_meta (id INTEGER PRIMARY KEY, statistic_id, unit_of_measurement);
-            CREATE TABLE Statistics (id INTEGER PRIMARY KEY, SUM FLOAT, state FLOAT, start_ts FLOAT, metadata_id, created_ts, extra);
+            CREATE TABLE Statistics
+                (id INTEGER PRIMARY KEY, SUM FLOAT, state FLOAT, start_ts FLOAT, metadata_id, created_ts, extra);
             CREATE TABLE statistics_short_term (id INTEGER PRIMARY KEY, created_ts, metadata_id, start_ts, state, sum);
             INSERT INTO schema_changes VALUES (1, 99), (2, {version});
-            INSERT INTO statistics_meta VALUES (61, 'sensor.gas', 'm³'), (62, 'sensor.tap', 'm³'), (63, 'sensor.grid_1', 'kWh');
+            INSERT INTO statistics_meta VALUES
+                (61, 'sensor.gas', 'm³'), (62, 'sensor.tap', 'm³'), (63, 'sensor.grid_1', 'kWh');
             INSERT INTO statistics (id, metadata_id, start_ts, state) VALUES
-                (1, 61, 3600.9, {state}), (3, 61, 7200.9, {state} + 1), (2, 61, 7200.1, {state} + 2), (4, 61, 9000, NULL),
+                (1, 61, 3600.9, {state}), (3, 61, 7200.9, {state} + 1), (2, 61, 7200.1, {state} + 2),
+                (4, 61, 9000, NULL),
                 (5, 62, 3600, 1), (6, 62, 7200, 2), (7, 63, 3600, 1), (8, 63, 7200, 1.5), (9, 64, NULL, 1);
             INSERT INTO statistics_short_term VALUES (1, 2, 61, 3, 4, 5);
             {change}
@@ -256,7 +335,7 @@ def write_odd_fleet(folder: Path, seed: int = 7) -> str:
     return write_fleet(
         folder,
         sites=SITES,
-        sensors=SENSORS,
+        sensors=[*SENSORS, WRONG_UNIT],
         stats_meta=CATALOGUE,
         readings=_readings(random),
         hourly_stats=hourly,

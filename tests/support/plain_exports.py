@@ -25,10 +25,23 @@ WORKBOOKS = {
             GAS: "Meterstand",
         },
     ),
-    "direction_xlsx": (None, 1, ",", "Date Time UTC", "%d-%m-%Y %H:%M:%S", dict.fromkeys((IN_1, OUT_1, GAS), "Reading Start")),
+    "direction_xlsx": (
+        None,
+        1,
+        ",",
+        "Date Time UTC",
+        "%d-%m-%Y %H:%M:%S",
+        dict.fromkeys((IN_1, OUT_1, GAS), "Reading Start"),
+    ),
     "logger_xlsx": (
         *("e_history_uur", 1, ".", "TIMESTAMP", "%Y-%m-%d %H:%M:%S"),
-        {IN_1: "VERBR_KWH_182", IN_2: "VERBR_KWH_181", OUT_1: "GELVR_KWH_282", OUT_2: "GELVR_KWH_281", GAS: "VERBR_GAS_2421"},
+        {
+            IN_1: "VERBR_KWH_182",
+            IN_2: "VERBR_KWH_181",
+            OUT_1: "GELVR_KWH_282",
+            OUT_2: "GELVR_KWH_281",
+            GAS: "VERBR_GAS_2421",
+        },
     ),
     "water_xlsx": (None, 1, ".", "TIMESTAMP", "%Y-%m-%d %H:%M:%S", {WATER: "VERBR_IN_M3_TOTAAL"}),
     "solar_xlsx": (None, 4, ",", "Time", "%Y-%m-%d", {SOLAR: "PV Yield Energy (kWh)"}),
@@ -63,7 +76,9 @@ def sheet_rows(content, sheet_name):
     target = re.search(rf'Id="{link}".*?Target="(?:/xl/)?(.*?)"', parts["xl/_rels/workbook.xml.rels"])
     shared = [re.sub("<.*?>", "", item) for item in re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))]
     rows = defaultdict(dict)
-    for column, row, kind, body in re.findall(r'<c r="([A-Z]+)(\d+)"(.*?)>(.*?)</c>', parts[f"xl/{target[1]}"] if link else ""):
+    for column, row, kind, body in re.findall(
+        r'<c r="([A-Z]+)(\d+)"(.*?)>(.*?)</c>', parts[f"xl/{target[1]}"] if link else ""
+    ):
         text = unescape(re.sub("<.*?>", "", body))
         rows[int(row)][column] = shared[int(text)] if 't="s"' in kind else text if "t=" in kind else float(text)
     return rows
@@ -125,7 +140,11 @@ def usage_archive(content):
 
 def prepare_archives(files):
     """(site, channel, resolution, ts, value) for the thermostat archives."""
-    opened = [(file["file_id"], file["site_id"], usage_archive(file["content"])) for file in files if file["layout"] == "thermostat_zip"]
+    opened = [
+        (file["file_id"], file["site_id"], usage_archive(file["content"]))
+        for file in files
+        if file["layout"] == "thermostat_zip"
+    ]
     for site, usage in {site: usage for _, site, usage in sorted(opened) if usage}.items():
         for name in usage.namelist():
             if match := re.fullmatch(rf"({'|'.join(MEMBERS)}).*_(5yrhours|10yrdays)\.csv", name):

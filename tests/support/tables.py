@@ -1,7 +1,6 @@
 """Write small fleets, query them with DuckDB, and compare results."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -46,7 +45,10 @@ def run_sql(query: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
             if table in replacements:
                 database.register(table, replacements[table])
                 continue
-            shown = (f"if(isfinite({name}), {name}, NULL) AS {name}" if kind == "double" else name for name, kind in columns.items())
+            shown = (
+                f"if(isfinite({name}), {name}, NULL) AS {name}" if kind == "double" else name
+                for name, kind in columns.items()
+            )
             database.execute(f"CREATE VIEW {table} AS SELECT {', '.join(shown)} FROM '{data_dir}/{table}.parquet'")
         return pa.table(database.sql(query))
 
@@ -78,22 +80,8 @@ def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     for name in found.column_names:
         if found[name].type == pa.float64():
             assert found[name].null_count == expected[name].null_count, name
-            np.testing.assert_allclose(found[name].to_numpy(), expected[name].to_numpy(), rtol=1e-13, atol=1e-9, err_msg=name)
+            np.testing.assert_allclose(
+                found[name].to_numpy(), expected[name].to_numpy(), rtol=1e-13, atol=1e-9, err_msg=name
+            )
         else:
             assert found[name].to_pylist() == expected[name].to_pylist(), name
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -19,7 +19,14 @@ DESCRIPTION = {
     "step": {"Used": "`Day (m3)` + `Night (m3)`"},
     "step_numbers": ["Day (m3)", "Night (m3)"],
     "step_adds": ["Used"],
-    "channels": [{"name": "gas", "column": "Used", "accumulate": True, "filters": [{"column": "Kind", "pattern": "guess", "include": False}]}],
+    "channels": [
+        {
+            "name": "gas",
+            "column": "Used",
+            "accumulate": True,
+            "filters": [{"column": "Kind", "pattern": "guess", "include": False}],
+        }
+    ],
 }
 
 
@@ -27,11 +34,24 @@ DESCRIPTION = {
 def household(tmp_path):
     downloads = tmp_path / "downloads"
     downloads.mkdir()
-    (downloads / "a.csv").write_text("When;Kind;Day (m3);Night (m3)\n1.1.2024;read;1;1\n2.1.2024;read;1,5;1\n3.1.2024;guess;9;9\n")
+    (downloads / "a.csv").write_text(
+        "When;Kind;Day (m3);Night (m3)\n1.1.2024;read;1;1\n2.1.2024;read;1,5;1\n3.1.2024;guess;9;9\n"
+    )
     (downloads / "b.csv").write_text("Night (m3);Day (m3);When\n2;2;4.1.2024\n")
     (tmp_path / "layout.json").write_text(json.dumps(DESCRIPTION))
     data = write_fleet(tmp_path / "data", sensors=[(5, "gas", 6, 1.0, 25.0, 1000.0)])
-    return data, ["--data", data, "--target", data, "--layout", str(tmp_path / "layout.json"), "--site", "5", "--files", f"{downloads}/*.csv"]
+    return data, [
+        "--data",
+        data,
+        "--target",
+        data,
+        "--layout",
+        str(tmp_path / "layout.json"),
+        "--site",
+        "5",
+        "--files",
+        f"{downloads}/*.csv",
+    ]
 
 
 def test_dry_run_then_import(spark, household, tmp_path):

@@ -20,17 +20,22 @@ from meterspark.sources.targets import Target
 from meterspark.workspace import materialize
 from tests.support.tables import run_sql, tuples
 
-WHOLE_HOURS = f"(SELECT *, start_ts::BIGINT AS hour_ts, hour_ts // 86400 AS day FROM ({definition('counted_usage')}) WHERE start_ts % 3600 = 0)"
+WHOLE_HOURS = f"""(
+    SELECT *, start_ts::BIGINT AS hour_ts, hour_ts // 86400 AS day
+    FROM ({definition("counted_usage")}) WHERE start_ts % 3600 = 0
+)"""
 LOADS = f"""(
     SELECT site_id, hour_ts, day, sum(kwh)::DOUBLE AS load FROM {WHOLE_HOURS} u
     WHERE kwh IS NOT NULL AND starts_with(channel, 'elec_feed_in')
     GROUP BY u.site_id, hour_ts, day HAVING count(*) = (
         SELECT count(*) FROM sensors s JOIN stats_meta m ON m.site_id = s.site_id AND m.id = sensor_id
-        WHERE s.site_id = u.site_id AND starts_with(channel, 'elec_feed_in') AND unit_of_measurement IN ('Wh', 'kWh', 'MWh')
+        WHERE s.site_id = u.site_id AND starts_with(channel, 'elec_feed_in')
+            AND unit_of_measurement IN ('Wh', 'kWh', 'MWh')
     )
 )"""
 COMPLETE_DAYS = f"""(
-    SELECT site_id, channel, day, sum(usage)::DOUBLE AS total FROM {WHOLE_HOURS} GROUP BY ALL HAVING count(*) = 24 AND total > 0
+    SELECT site_id, channel, day, sum(usage)::DOUBLE AS total FROM {WHOLE_HOURS}
+    GROUP BY ALL HAVING count(*) = 24 AND total > 0
 )"""
 
 
@@ -45,22 +50,29 @@ def test_usage_quantiles(spark, any_fleet):
         JOIN stats_meta m ON m.site_id = u.site_id AND id = metadata_id
         WHERE usage > 0 AND unit_of_measurement IS NOT NULL GROUP BY ALL
     """
-    for (*group, usages), row in zip(tuples(run_sql(query, any_fleet)), tuples(approx_usage_quantiles(spark, any_fleet)), strict=True):
+    for (*group, usages), row in zip(
+        tuples(run_sql(query, any_fleet)), tuples(approx_usage_quantiles(spark, any_fleet)), strict=True
+    ):
         assert row[:3] == (*group, len(usages))
         slack = 0.0005 * len(usages) + 1
         for share, estimate in zip((0.5, 0.99, 0.999), row[3:], strict=True):
             assert estimate in usages
-            assert bisect_left(usages, estimate) + 1 - slack <= share * len(usages) <= bisect_right(usages, estimate) + slack
+            assert bisect_left(usages, estimate) + 1 - slack <= share * len(usages) <= bisect_right(
+                usages, estimate
+            ) + slack
 
 
 def test_reporting_sites(spark, any_fleet):
     query = """
         SELECT channel, period, count(DISTINCT site_id) FROM (
             SELECT *, unnest([strftime(moment, '%Y-%m'), strftime(moment, '%Y'), 'all']) AS period
-            FROM (SELECT *, make_timestamp(floor(ts)::BIGINT * 1000000) AS moment FROM readings WHERE ts BETWEEN 0 AND 4102358400)
+            FROM (SELECT *, make_timestamp(floor(ts)::BIGINT * 1000000) AS moment
+                FROM readings WHERE ts BETWEEN 0 AND 4102358400)
         ) WHERE value IS NOT NULL GROUP BY ALL
     """
-    for exact, row in zip(tuples(run_sql(query, any_fleet)), tuples(approx_reporting_sites(spark, any_fleet)), strict=True):
+    for exact, row in zip(
+        tuples(run_sql(query, any_fleet)), tuples(approx_reporting_sites(spark, any_fleet)), strict=True
+    ):
         assert row == (*exact[:2], pytest.approx(exact[2], rel=0.03))
 
 
@@ -69,14 +81,18 @@ def test_load_shapes(spark, sample_fleet, target):
         SELECT site_id, DATE '1970-01-01' + day::INTEGER AS usage_date, list(load ORDER BY hour_ts) AS loads
         FROM {LOADS} GROUP BY ALL HAVING count(*) = 24 AND sum(load) > 0
     """
-    days, found = as_pandas(run_sql(query, sample_fleet)), as_pandas(learning.cluster_load_shapes(spark, sample_fleet, target))
+    days, found = as_pandas(run_sql(query, sample_fleet)), as_pandas(
+        learning.cluster_load_shapes(spark, sample_fleet, target)
+    )
     assert found[["site_id", "usage_date"]].equals(days[["site_id", "usage_date"]])
     loads = np.stack(days.loads)
     np.testing.assert_allclose(found.total_kwh, loads.sum(axis=1))
 
     shapes = pd.DataFrame(loads / loads.sum(axis=1, keepdims=True))
     means = shapes.groupby(found.cluster_id).mean()
-    np.testing.assert_allclose(found.distance, np.linalg.norm(shapes.values - means.loc[found.cluster_id].values, axis=1), atol=1e-12)
+    np.testing.assert_allclose(
+        found.distance, np.linalg.norm(shapes.values - means.loc[found.cluster_id].values, axis=1), atol=1e-12
+    )
     nearest = np.linalg.norm(shapes.values[:, None] - means.values, axis=2).min(axis=1)
     assert np.mean(found.distance <= nearest + 1e-12) >= 0.98
     by_block = shapes.groupby(loads.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1)).transform("mean")
@@ -85,7 +101,9 @@ def test_load_shapes(spark, sample_fleet, target):
 
 
 def test_identical_days_form_a_single_cluster(spark):
-    shapes = load_shapes.day_shapes(spark.range(24 * 5 + 7).selectExpr("1 AS site_id", "id * 3600 AS hour_ts", "0.5D AS load"))
+    shapes = load_shapes.day_shapes(
+        spark.range(24 * 5 + 7).selectExpr("1 AS site_id", "id * 3600 AS hour_ts", "0.5D AS load")
+    )
     found = tuples(load_shapes.fit_clusters(shapes).assign(shapes).select("total_kwh", "cluster_id", "distance"))
     assert found == [(12, 0, pytest.approx(0))] * 5
 
@@ -93,16 +111,24 @@ def test_identical_days_form_a_single_cluster(spark):
 def test_forecast_beats_repeating_yesterday(spark, sample_fleet, target):
     query = f"""
         WITH loads AS (SELECT *, max(hour_ts) OVER (PARTITION BY site_id) - hour_ts < 86400 AS held_out FROM {LOADS}),
-        earlier AS (SELECT site_id, avg(load) AS usual FROM loads WHERE NOT held_out GROUP BY ALL HAVING count(*) >= 168)
+        earlier AS (SELECT site_id, avg(load) AS usual FROM loads WHERE NOT held_out
+            GROUP BY ALL HAVING count(*) >= 168)
         SELECT l.site_id, l.hour_ts, l.load AS actual, coalesce(y.load, usual) AS yardstick
-        FROM loads l JOIN earlier USING (site_id) LEFT JOIN loads y ON y.site_id = l.site_id AND y.hour_ts = l.hour_ts - 86400
+        FROM loads l JOIN earlier USING (site_id)
+        LEFT JOIN loads y ON y.site_id = l.site_id AND y.hour_ts = l.hour_ts - 86400
         WHERE l.held_out
     """
-    expected, found = as_pandas(run_sql(query, sample_fleet)), as_pandas(learning.forecast_next_day_load(spark, sample_fleet, target))
+    expected, found = as_pandas(run_sql(query, sample_fleet)), as_pandas(
+        learning.forecast_next_day_load(spark, sample_fleet, target)
+    )
     assert found.iloc[:, :3].equals(expected.iloc[:, :3]) and (found.predicted >= 0).all()
-    error, yardstick_error = (found.predicted - found.actual).abs().sum(), (expected.yardstick - found.actual).abs().sum()
+    error, yardstick_error = (found.predicted - found.actual).abs().sum(), (
+        expected.yardstick - found.actual
+    ).abs().sum()
     assert error <= 0.85 * yardstick_error
-    assert Target(spark, target).release().read("forecast_errors").first() == pytest.approx((len(found), error, yardstick_error))
+    assert Target(spark, target).release().read("forecast_errors").first() == pytest.approx(
+        (len(found), error, yardstick_error)
+    )
 
 
 def test_forecast_ignores_the_held_out_day_and_copes_with_unseen_hours(spark):
@@ -110,7 +136,9 @@ def test_forecast_ignores_the_held_out_day_and_copes_with_unseen_hours(spark):
         hours = spark.range(240).where("id % 24 != 5 OR id >= 216")
         loads = hours.selectExpr("1 AS site_id", "id * 3600 AS hour_ts", f"if(id >= 216, {last_day_load}, 2D) AS load")
         loads = load_forecast.hold_out_last_day(loads)
-        tested = load_forecast.forecast(loads.where("held_out"), load_forecast.fit_routines(loads.where("NOT held_out")))
+        tested = load_forecast.forecast(
+            loads.where("held_out"), load_forecast.fit_routines(loads.where("NOT held_out"))
+        )
         return [row.predicted for row in tested.collect()]
 
     assert predictions(0) == predictions(500) == pytest.approx([2] * 24)
@@ -123,20 +151,32 @@ def test_spreading_beats_spreading_evenly(spark, sample_fleet):
             QUALIFY count(*) OVER w >= 5 AND day = max(day) OVER w
         ) USING (site_id, channel, day)
     """
-    expected, found = as_pandas(run_sql(query, sample_fleet)), as_pandas(learning.spread_daily_usage(spark, sample_fleet))
+    expected, found = as_pandas(run_sql(query, sample_fleet)), as_pandas(
+        learning.spread_daily_usage(spark, sample_fleet)
+    )
     assert found.iloc[:, :4].equals(expected.iloc[:, :4]) and (found.predicted >= 0).all()
     np.testing.assert_allclose(found.groupby(["site_id", "channel"]).predicted.transform("sum"), expected.total)
-    error, even_error = (((guess - found.actual).abs() / expected.total).mean() for guess in (found.predicted, expected.total / 24))
+    error, even_error = (
+        ((guess - found.actual).abs() / expected.total).mean() for guess in (found.predicted, expected.total / 24)
+    )
     assert error <= 0.6 * even_error
 
 
 def test_a_daily_total_follows_the_own_profile_then_the_fleets_then_none(spark):
     monday = date(1970, 1, 5)
     day_columns = "site_id bigint, channel string, usage_date date, day_total double"
-    recorded = [(site, "gas", monday, 3.0, [3.0 * (hour == busy) for hour in range(24)]) for site, busy in ((1, 0), (2, 20))]
+    recorded = [
+        (site, "gas", monday, 3.0, [3.0 * (hour == busy) for hour in range(24)]) for site, busy in ((1, 0), (2, 20))
+    ]
     days = small_table(spark, recorded, f"{day_columns}, by_hour array<double>")
-    coarse = small_table(spark, [(*key, monday, 48.0, 100.0) for key in ((1, "gas"), (3, "gas"), (3, "water"))], f"{day_columns}, opening double")
-    spread = day_profiles.spread_totals(coarse, day_profiles.fit_profiles(days), day_profiles.fit_profiles(days, ("channel",)))
+    coarse = small_table(
+        spark,
+        [(*key, monday, 48.0, 100.0) for key in ((1, "gas"), (3, "gas"), (3, "water"))],
+        f"{day_columns}, opening double",
+    )
+    spread = day_profiles.spread_totals(
+        coarse, day_profiles.fit_profiles(days), day_profiles.fit_profiles(days, ("channel",))
+    )
     at_six = day_profiles.estimated_readings(spread).where("hour_ts % 86400 = 6 * 3600").drop("hour_ts")
     assert tuples(at_six) == [(1, "gas", 148), (3, "gas", 124), (3, "water", 112)]
 
@@ -154,7 +194,8 @@ def test_estimated_readings_rise_from_one_midnight_to_the_next(spark, odd_fleet)
 def test_sensor_kinds_are_recognized(spark, sample_fleet, target):
     query = rf"""
         SELECT u.site_id, metadata_id, (
-            SELECT if(count(*) = 1, replace(regexp_extract(max(channel), 'feed_in|feed_out|solar|gas|water'), 'feed', 'grid'), NULL)
+            SELECT if(count(*) = 1,
+                replace(regexp_extract(max(channel), 'feed_in|feed_out|solar|gas|water'), 'feed', 'grid'), NULL)
             FROM sensors s WHERE s.site_id = u.site_id AND sensor_id = metadata_id
         ) AS label
         FROM ({definition("hourly_usage")}) u WHERE usage > 0 GROUP BY u.site_id, metadata_id HAVING count(*) >= 24
@@ -183,7 +224,9 @@ def test_a_sites_own_labels_do_not_reach_its_predictions(spark, sample_fleet):
 
 
 def least_squares_yields(days):
-    effects = pd.get_dummies(pd.DataFrame({"site": days.site_id.astype(str), "day": days.district + days.usage_date.astype(str)}))
+    effects = pd.get_dummies(
+        pd.DataFrame({"site": days.site_id.astype(str), "day": days.district + days.usage_date.astype(str)})
+    )
     design = effects.values.astype(float)
     return np.exp(design @ np.linalg.lstsq(design, np.log(days.actual))[0])
 
@@ -203,7 +246,10 @@ def test_solar_fit_in_shards_with_chains_and_islands(spark):
     random = Random(6)
     chain = [(site, day) for site in range(60) for day in (site, site + 1)]
     island = [(site, day) for site in range(100, 140) for day in range(200, 230) if random.random() < 0.4]
-    rows = [(site, date(2024, 1, 1) + timedelta(day), "Noord", random.uniform(0.001, 9000)) for site, day in [*chain, *island, (500, 400)]]
+    rows = [
+        (site, date(2024, 1, 1) + timedelta(day), "Noord", random.uniform(0.001, 9000))
+        for site, day in [*chain, *island, (500, 400)]
+    ]
     yields = small_table(spark, rows, "site_id bigint, usage_date date, district string, actual double")
     found = as_pandas(expected_yields(yields, sites_per_shard=8))
     np.testing.assert_allclose(found.expected, least_squares_yields(found), rtol=1e-9)

@@ -13,7 +13,7 @@ from meterspark import presets
 from meterspark.definitions import definition
 from meterspark.functions.times import LATEST_TS, PeakHours
 from meterspark.layouts import Layout
-from meterspark.plans.backfill.end_to_end import import_exports_end_to_end
+from meterspark.plans.backfill.end_to_end import import_exports_end_to_end, stage_exports
 from meterspark.plans.exports import prepare
 from meterspark.plans.exports.checks import infer_export_description, validate_export_files
 from meterspark.sources.targets import Target
@@ -47,7 +47,9 @@ def test_all_exports_together_equal_each_on_its_own(spark, any_fleet):
     files = stored_rows(any_fleet, "binary_exports")
     separate = {layout: tuples(defined(f"prepare_{layout}", any_fleet)) for layout in TEXT_LAYOUTS}
     separate |= {layout: plain_exports.prepare_workbooks(files, layout) for layout in plain_exports.WORKBOOKS}
-    expected = [(site, layout, channel, "high", *rest) for layout, rows in separate.items() for site, channel, *rest in rows]
+    expected = [
+        (site, layout, channel, "high", *rest) for layout, rows in separate.items() for site, channel, *rest in rows
+    ]
     expected += [
         (site, "thermostat_zip", channel, resolution, math.floor(ts + 0.5), value)
         for site, channel, resolution, ts, value in plain_exports.prepare_archives(files)
@@ -125,34 +127,71 @@ def test_validation(spark, any_fleet):
     for store in ("text", "binary"):
         for file in sorted(stored_rows(any_fleet, f"{store}_exports"), key=lambda file: file["file_id"]):
             likeness = (store, file["site_id"], file["layout"], file["content"])
-            expected.append((store, file["file_id"], *likeness[1:3], expected_status(file, store, timed), originals.get(likeness)))
+            expected.append(
+                (store, file["file_id"], *likeness[1:3], expected_status(file, store, timed), originals.get(likeness))
+            )
             originals.setdefault(likeness, file["file_id"])
-    assert tuples(validate_export_files(spark, any_fleet)) == in_order(row for row in expected if row[3] != "series_csv")
+    assert tuples(validate_export_files(spark, any_fleet)) == in_order(
+        row for row in expected if row[3] != "series_csv"
+    )
 
 
-def test_end_to_end_imports_the_series_that_it_prepared(spark, any_fleet, target):
-    result = import_exports_end_to_end(spark, any_fleet, target)
-    in_load_order = f"""
-        SELECT *, row_number() OVER (ORDER BY layout IN {BINARY_LAYOUTS}, file_id, position) AS reading_id
+def lines_in_load_order(spark, fleet, target):
+    """The published series and the fleet's series files, with ``reading_id`` counting them as they are loaded."""
+    query = f"""
+        SELECT site_id, channel, resolution, ts, value,
+            dense_rank() OVER (ORDER BY layout IN {BINARY_LAYOUTS}, file_id) AS load_id,
+            rank() OVER (ORDER BY layout IN {BINARY_LAYOUTS}, file_id, position) AS reading_id
         FROM (
             SELECT * FROM readings
             UNION ALL BY NAME
             SELECT *, '' AS layout, line_no AS position FROM ({definition("load_series_files")})
         )
     """
-    readings = run_sql(in_load_order, any_fleet, readings=Target(spark, target).release().read("series").toArrow())
-    assert_same(result.where("grain = 'hourly'").drop("grain"), defined("backfill_hourly_stats", any_fleet, readings=readings))
+    return run_sql(query, fleet, readings=Target(spark, target).release().read("series").toArrow())
+
+
+def test_staging_appends_each_file_as_a_load(spark, odd_fleet, target):
+    added = tuples(stage_exports(spark, odd_fleet, target))
+    before = stored_rows(odd_fleet, "readings")
+    last_load = max(row["load_id"] for row in before)
+    expected = sorted(tuples(lines_in_load_order(spark, odd_fleet, target)), key=lambda line: line[-1])
+    assert [row[1:] for row in added] == [(*line[:5], last_load + line[5]) for line in expected]
+    assert len({row[0] for row in added} - {row["reading_id"] for row in before}) == len(added)
+    assert Target(spark, target).release().read("readings").count() == len(before) + len(added)
+
+
+def test_end_to_end_imports_the_series_that_it_prepared(spark, any_fleet, target):
+    result = import_exports_end_to_end(spark, any_fleet, target)
+    readings = lines_in_load_order(spark, any_fleet, target)
+    assert_same(
+        result.where("grain = 'hourly'").drop("grain"), defined("backfill_hourly_stats", any_fleet, readings=readings)
+    )
     short_term = defined("backfill_short_term_stats", any_fleet, readings=readings).drop_columns("id")
     assert_same(result.where("grain = 'short_term'").drop("grain"), short_term)
 
 
 def test_descriptions_proposed_from_the_files_match_the_known_ones(spark, sample_fleet):
     def essentials(layout):
-        shape = ("container", "separator", "decimal", "thousands", "skip_top", "skip_bottom", "sheet", "record_path", "inner_archive")
-        channels = {(channel.name, channel.resolution, channel.column, channel.accumulate) for channel in layout.channels}
+        shape = (
+            "container",
+            "separator",
+            "decimal",
+            "thousands",
+            "skip_top",
+            "skip_bottom",
+            "sheet",
+            "record_path",
+            "inner_archive",
+        )
+        channels = {
+            (channel.name, channel.resolution, channel.column, channel.accumulate) for channel in layout.channels
+        }
         return [getattr(layout, name) for name in (*shape, "time_columns", "time_pattern")], channels
 
-    proposals = {row.layout: Layout.from_json(row.description) for row in infer_export_description(spark, sample_fleet).collect()}
+    proposals = {
+        row.layout: Layout.from_json(row.description) for row in infer_export_description(spark, sample_fleet).collect()
+    }
     assert proposals.keys() == presets.LAYOUTS.keys()
     for name, known in presets.LAYOUTS.items():
         (shape, channels), (known_shape, known_channels) = essentials(proposals[name]), essentials(known)
@@ -167,5 +206,10 @@ def test_a_proposal_for_a_new_provider_can_be_used_as_it_is(spark, tmp_path):
     layout = Layout.from_json(infer_export_description(spark, fleet).first().description)
     assert (layout.separator, layout.skip_top, layout.skip_bottom, layout.time_pattern) == ("|", 1, 2, "d/M/yyyy")
     assert tuples(prepare.prepare_layout(spark, fleet, layout)) == [
-        (site, channel, START + (day - 1) * 86400, 1000.5 + day) for site in (1, 2) for channel in ("gas", "water") for day in range(10, 20)
+        (
+            site,
+            channel,
+            START + (day - 1) * 86400,
+            1000.5 + day,
+        ) for site in (1, 2) for channel in ("gas", "water") for day in range(10, 20)
     ]

@@ -3,6 +3,7 @@
 import csv
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import accumulate
 
 import pytest
 from hypothesis import given
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from meterspark.functions import numbers, text, times
 from meterspark.operators.relational import small_table
-from tests.support.tables import settings
+from meterspark.session import settings
 
 FEW_EXAMPLES = hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -28,9 +29,16 @@ def to_thousandths(number: Decimal) -> float:
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.tuples(READINGS, READINGS, st.sampled_from([1.0, 1000.0, 0.001, 3.0, 8.0])), min_size=100, max_size=150))
+@given(
+    st.lists(st.tuples(READINGS, READINGS, st.sampled_from([1.0, 1000.0, 0.001, 3.0, 8.0])), min_size=100, max_size=150)
+)
 def test_arithmetic_is_decimal(spark, rows):
-    expressions = (numbers.rounded("a"), numbers.difference("a", "b"), numbers.quotient("a", "c"), numbers.product("a", "c"))
+    expressions = (
+        numbers.rounded("a"),
+        numbers.difference("a", "b"),
+        numbers.quotient("a", "c"),
+        numbers.product("a", "c"),
+    )
     found = evaluate(spark, f"array({', '.join(expressions)})", rows, "a double, b double, c double")
     with localcontext(prec=60):
         decimals = [[Decimal(repr(number)) for number in row] for row in rows]
@@ -46,30 +54,55 @@ def test_a_rise_of_exactly_the_limit_is_not_above_it(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_enormous_numbers_fall_back_to_doubles(spark, ansi):
-    expressions = (numbers.difference("a", "1D"), numbers.quotient("a", "2D"), numbers.product("a", "2D"), numbers.rounded("a"))
+    expressions = (
+        numbers.difference("a", "1D"),
+        numbers.quotient("a", "2D"),
+        numbers.product("a", "2D"),
+        numbers.rounded("a"),
+    )
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert evaluate(spark, f"array({', '.join(expressions)})", [(1e300,)], "a double") == [[1e300, 5e299, 2e300, 1e300]]
+        assert evaluate(
+            spark, f"array({', '.join(expressions)})", [(1e300,)], "a double"
+        ) == [[1e300, 5e299, 2e300, 1e300]]
 
 
 @pytest.mark.parametrize(
     ("decimal", "thousands", "cases"),
     [
-        (".", None, {" 1.5 ": 1.5, "-.5": -0.5, "1.": 1.0, "2E+3": 2000.0, "1,5": None, "1d": None, "1e999": None, "NaN": None, "": None}),
+        (
+            ".",
+            None,
+            {
+                " 1.5 ": 1.5,
+                "-.5": -0.5,
+                "1.": 1.0,
+                "2E+3": 2000.0,
+                "1,5": None,
+                "1d": None,
+                "1e999": None,
+                "NaN": None,
+                "": None,
+            },
+        ),
         (",", None, {"1,5": 1.5, "1.5": None, "--": None}),
         (".", ",", {"1,234,567.5": 1234567.5}),
         (",", ".", {"1.234,5": 1234.5}),
     ],
 )
 def test_parse_number(spark, decimal, thousands, cases):
-    assert evaluate(spark, numbers.parse_number("t", decimal, thousands), zip(cases), "t string") == list(cases.values())
+    assert evaluate(
+        spark, numbers.parse_number("t", decimal, thousands), zip(cases), "t string"
+    ) == list(cases.values())
 
 
-def test_plain_decimals_read_back_unchanged(spark):
-    values = [0.0, 1704067200.0, 1704067200.375, 10895174.5, 0.1 + 0.2, -1.5e-7, 1e22, 1.7e308, 3e-300]
-    written = evaluate(spark, numbers.plain_decimal("a"), zip(values), "a double")
-    assert written[:4] == ["0", "1704067200", "1704067200.375", "10895174.5"]
-    assert "E" not in "".join(written).upper()
-    assert list(map(float, written)) == values
+@FEW_EXAMPLES
+@given(st.lists(READINGS | st.sampled_from([1e-9, -1e-9, 20.8179999999993]), min_size=100, max_size=150))
+def test_totals_in_parts_are_exact(spark, values):
+    whole, rest = (
+        f"sum({part('a')}) OVER (PARTITION BY 1 ORDER BY n)" for part in (numbers.whole_part, numbers.rest_part)
+    )
+    found = evaluate(spark, numbers.from_parts(whole, rest), enumerate(values), "n int, a double")
+    assert found == [to_thousandths(total) for total in accumulate(Decimal(repr(value)) for value in values)]
 
 
 def test_whole_seconds_round_halves_away_from_zero(spark):
@@ -93,7 +126,13 @@ def test_a_time_in_the_sessions_skipped_hour_is_still_utc(spark):
 
 def test_peak_hours_can_be_chosen(spark):
     friday, saturday = (datetime(2024, 1, day, tzinfo=UTC).timestamp() for day in (5, 6))
-    moments = [(friday + 7 * 3600 - 1,), (friday + 7 * 3600,), (friday + 22 * 3600,), (friday + 23 * 3600,), (saturday + 9 * 3600,)]
+    moments = [
+        (friday + 7 * 3600 - 1,),
+        (friday + 7 * 3600,),
+        (friday + 22 * 3600,),
+        (friday + 23 * 3600,),
+        (saturday + 9 * 3600,),
+    ]
     assert evaluate(spark, times.PeakHours().contains("t"), moments, "t double") == [False, True, True, False, True]
     working_week = times.PeakHours((0, 1, 2, 3, 4), 6, 21)
     assert evaluate(spark, working_week.contains("t"), moments, "t double") == [True, True, False, False, False]
@@ -102,7 +141,15 @@ def test_peak_hours_can_be_chosen(spark):
 
 
 def test_csv_fields(spark):
-    lines = ["a;b", ";;", '"a;b";"say ""hi""";', '5" pipe;x', '"";x', 'x;"cut; off', '"' + 'long "" ' * 10_000 + '";end']
+    lines = [
+        "a;b",
+        ";;",
+        '"a;b";"say ""hi""";',
+        '5" pipe;x',
+        '"";x',
+        'x;"cut; off',
+        '"' + 'long "" ' * 10_000 + '";end',
+    ]
     assert evaluate(spark, text.csv_fields("t", ";"), zip(lines), "t string") == [
         next(csv.reader([line], delimiter=";")) for line in lines
     ]

@@ -51,22 +51,34 @@ def segmented(rows, cutoff):
         cuts = [(error(days[:cut]) + error(days[cut:]), cut) for cut in range(14, len(days) - 13)]
         if cuts and min(cuts)[0] < Fraction(7, 10) * error(days):
             return split(days[: min(cuts)[1]]) + split(days[min(cuts)[1] :])
-        return [(days[0][0], days[-1][0], len(days), sum(used for _, used in days) / (1000 * len(days)))] if days else []
+        return [
+            (days[0][0], days[-1][0], len(days), sum(used for _, used in days) / (1000 * len(days)))
+        ] if days else []
 
     values = dict(rows)
-    changes = [(ts, round((values[ts + DAY] - value) * 1000)) for ts, value in rows if ts % DAY == 0 and ts + DAY in values]
-    return split([(date(1970, 1, 1) + timedelta(seconds=ts), used) for ts, used in changes if 0 <= used / 1000 <= cutoff])
+    changes = [
+        (ts, round((values[ts + DAY] - value) * 1000)) for ts, value in rows if ts % DAY == 0 and ts + DAY in values
+    ]
+    return split(
+        [(date(1970, 1, 1) + timedelta(seconds=ts), used) for ts, used in changes if 0 <= used / 1000 <= cutoff]
+    )
 
 
 def walk_each(history_rows, walk):
     histories = defaultdict(list)
     for site, channel, ts, value, cutoff in sorted(history_rows):
         histories[site, channel, cutoff].append((ts, value))
-    return in_order((site, channel, *row) for (site, channel, cutoff), rows in histories.items() for row in walk(rows, cutoff))
+    return in_order(
+        (site, channel, *row) for (site, channel, cutoff), rows in histories.items() for row in walk(rows, cutoff)
+    )
 
 
 def daily_histories(spark, cutoff, *value_lists):
-    rows = [(site, "gas", day * DAY, value, cutoff) for site, values in enumerate(value_lists) for day, value in enumerate(values)]
+    rows = [
+        (site, "gas", day * DAY, value, cutoff)
+        for site, values in enumerate(value_lists)
+        for day, value in enumerate(values)
+    ]
     columns = "site_id bigint, channel string, ts bigint, value double, cutoff_invalid_value double"
     return rows, TimeSeries(small_table(spark, rows, columns), CHANNEL)
 
@@ -75,7 +87,9 @@ def daily_histories(spark, cutoff, *value_lists):
     ("job", "walk"), [(peel_reading_spikes, peeled), (thin_series_bounded, thinned), (usage_level_shifts, segmented)]
 )
 def test_whole_fleets(spark, any_fleet, job, walk):
-    history = run_sql(f"SELECT site_id, channel, ts, value, cutoff_invalid_value FROM ({definition('clean_history')})", any_fleet)
+    history = run_sql(
+        f"SELECT site_id, channel, ts, value, cutoff_invalid_value FROM ({definition('clean_history')})", any_fleet
+    )
     expected = walk_each(tuples(history), walk)
     assert expected
     assert tuples(job(spark, any_fleet)) == expected
@@ -100,7 +114,9 @@ def test_thinning_in_chunks_keeps_what_a_single_walk_does(spark, cutoff):
 
 def test_equally_good_cuts_go_to_the_earliest(spark):
     usages = ([1] * 14 + [2] + [3] * 14, [0.1] * 60, [1] * 20 + [9] * 20 + [20] * 20)
-    rows, history = daily_histories(spark, 1000.0, *([round(total, 3) for total in accumulate(days, initial=0)] for days in usages))
+    rows, history = daily_histories(
+        spark, 1000.0, *([round(total, 3) for total in accumulate(days, initial=0)] for days in usages)
+    )
     found = tuples(steady_periods(daily_usage(history)))
     assert [row[4] for row in found] == [14, 15, 60, 20, 20, 20]
     assert found == walk_each(rows, segmented)

@@ -15,7 +15,8 @@ from meterspark.operators.medians import summarize_with_median
 from meterspark.operators.relational import derive, lookup, small_table, summarize
 from meterspark.operators.series import TimeSeries
 from meterspark.operators.shared_meters import group_shared_meters
-from tests.support.tables import arrow_table, assert_same, defined, settings, tuples
+from meterspark.session import settings
+from tests.support.tables import arrow_table, assert_same, defined, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
@@ -28,11 +29,17 @@ def test_blocks_do_not_change_a_scan(spark, condition):
         times = list(accumulate(random.choices((1, WEEK // 3, WEEK, 40 * WEEK), k=80), initial=-3 * WEEK))
         values = random.choices((None, 1.0, 5.0, 9.0), k=len(times))
         before = [None, *values[:-1]]
-        rises = [max(value - earlier, 0) if value and earlier else 0 for value, earlier in zip(values, before, strict=True)]
+        rises = [
+            max(value - earlier, 0) if value and earlier else 0 for value, earlier in zip(values, before, strict=True)
+        ]
         rows += [(site, *row) for row in zip(times, values, strict=True)]
         expected += [(site, *row) for row in zip(times, before, accumulate(rises), strict=True)]
-    series = TimeSeries(small_table(spark, rows, "site_id bigint, ts bigint, value double"), ("site_id",), "ts", condition)
-    scanned = series.scan(["value"], lambda linked: derive(linked, rise="greatest(value - previous_value, 0)"), risen="rise")
+    series = TimeSeries(
+        small_table(spark, rows, "site_id bigint, ts bigint, value double"), ("site_id",), "ts", condition
+    )
+    scanned = series.scan(
+        ["value"], lambda linked: derive(linked, rise="greatest(value - previous_value, 0)"), risen="rise"
+    )
     assert tuples(scanned.select("site_id", "ts", "previous_value", "risen")) == expected
 
 
@@ -41,7 +48,9 @@ def test_a_single_long_series_is_shared_out_among_tasks(spark):
     assert crowded_sites(rows) == "site_id IN (-1)"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         counted = TimeSeries(rows, ("site_id",), "ts", crowded_sites(rows)).with_totals(place="1")
-        tasks = summarize(derive(counted, task="spark_partition_id()"), ["task"], rows="count(*)", last="max(place)").collect()
+        tasks = summarize(
+            derive(counted, task="spark_partition_id()"), ["task"], rows="count(*)", last="max(place)"
+        ).collect()
     assert max(task.last for task in tasks) == 266_666
     assert max(task.rows for task in tasks) < 150_000
 
@@ -72,7 +81,9 @@ def test_narrowed_medians_are_exact(spark):
     random = Random(2)
     groups = {size: [random.lognormvariate(0, 3) for _ in range(size)] for size in (1, 2, 3, 10, 2001, 60_000)}
     groups[0] = [1.0] * 500 + [2.0] * 500
-    rows = small_table(spark, [(key, value) for key, values in groups.items() for value in values], "key int, value double")
+    rows = small_table(
+        spark, [(key, value) for key, values in groups.items() for value in values], "key int, value double"
+    )
     found = dict(summarize_with_median(rows.repartition(4), ["key"], "middle", "value").collect())
     assert found == {key: statistics.median(values) for key, values in groups.items()}
 
@@ -85,7 +96,9 @@ def test_a_large_cohort_gives_each_pair_once(spark):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = Random(3).sample(range(100), 100)
-    edges = [(max(pair), min(pair)) for pair in zip(chain, chain[1:], strict=False)] + [(999, leaf) for leaf in range(500, 510)]
+    edges = [
+        (max(pair), min(pair)) for pair in zip(chain, chain[1:], strict=False)
+    ] + [(999, leaf) for leaf in range(500, 510)]
     found = tuples(connected_components(small_table(spark, edges, "node bigint, parent bigint")))
     assert found == [(node, 0) for node in range(1, 100)] + [(node, 500) for node in (*range(501, 510), 999)]
 
@@ -103,5 +116,7 @@ def test_popular_readings_still_count_towards_a_link(spark, odd_fleet):
 
 
 def test_thousands_of_copies_of_one_history_need_no_pairs(spark):
-    readings = spark.range(5000 * 30).selectExpr("id div 30 AS site_id", "'gas' AS channel", "id % 30 AS ts", "id % 30 + 1 AS value")
+    readings = spark.range(5000 * 30).selectExpr(
+        "id div 30 AS site_id", "'gas' AS channel", "id % 30 AS ts", "id % 30 + 1 AS value"
+    )
     assert tuples(group_shared_meters(readings).drop("site_id").distinct()) == [(0, 5000, 4999)]

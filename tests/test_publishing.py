@@ -9,7 +9,7 @@ import pytest
 
 from meterspark.operators.timeline import ImportRules
 from meterspark.plans.backfill.batches import BatchedImport
-from meterspark.plans.backfill.imports import backfill_hourly_stats, backfill_short_term_stats
+from meterspark.plans.backfill.imports import backfill_hourly_stats, backfill_short_term_stats, backfill_without_spikes
 from meterspark.plans.backfill.previews import backfill_dry_run
 from meterspark.plans.backfill.transaction import apply_staged, backfill_last_load_wins, stage_changes
 from meterspark.plans.recorder.settings import resolve_sensor_settings
@@ -22,8 +22,12 @@ from meterspark.workspace import materialize, scratch_scope, shared_folder
 from tests.support.tables import START, tuples, write_fleet
 
 SITES = range(1, 5)
-HOURLY = [(site * 10 + hour, site, 6, START + hour * 3600, 1.0, 50.0 + hour, hour, 0.5) for site in SITES for hour in (3, 4)]
-SHORT_TERM = [(site * 10 + n, site, 6, START + 4 * 3600 + n * 300, 1.0, 54.0, 4 + n, None) for site in SITES for n in (0, 1)]
+HOURLY = [
+    (site * 10 + hour, site, 6, START + hour * 3600, 1.0, 50.0 + hour, hour, 0.5) for site in SITES for hour in (3, 4)
+]
+SHORT_TERM = [
+    (site * 10 + n, site, 6, START + 4 * 3600 + n * 300, 1.0, 54.0, 4 + n, None) for site in SITES for n in (0, 1)
+]
 
 
 @pytest.fixture
@@ -32,9 +36,13 @@ def fleet(tmp_path):
     staged = [(site, hour, value) for site in SITES for hour, value in ((0, 30), (1, 35), (2, 40), (2, 50))]
     return write_fleet(
         tmp_path / "fleet",
-        readings=[(n, site, "gas", "high", START + hour * 3600, value, 1) for n, (site, hour, value) in enumerate(staged)],
+        readings=[
+            (n, site, "gas", "high", START + hour * 3600, value, 1) for n, (site, hour, value) in enumerate(staged)
+        ],
         sensors=[(site, "gas", 6, 1.0, 25.0, 1000.0) for site in SITES] + [(1, "water", 7, 0.0, 25.0, 1000.0)],
-        sensor_requests=[(n, 2, "gas", "sensor.gas", unit, None, None, None) for n, unit in enumerate(("m³", "L", "kWh"))],
+        sensor_requests=[
+            (n, 2, "gas", "sensor.gas", unit, None, None, None) for n, unit in enumerate(("m³", "L", "kWh"))
+        ],
         stats_meta=[(2, 6, "sensor.gas", "m³")],
         hourly_stats=HOURLY,
         short_term_stats=SHORT_TERM,
@@ -64,6 +72,14 @@ def test_import_publishes_both_tables_and_keeps_a_backup(spark, fleet, target, c
     assert [tuples(restored.read(table)) for table in GRAINS.values()] == [HOURLY, SHORT_TERM]
 
 
+def test_peeling_first_keeps_the_usage_around_spikes_and_dips(spark, tmp_path):
+    values = (100, 101, 9000, 103, 0, 105)
+    readings = [(n, 1, "gas", "high", n + 0.25, value, 1) for n, value in enumerate(values)]
+    fleet = write_fleet(tmp_path, readings=readings, sensors=[(1, "gas", 6, 1.0, 25.0, 1000.0)])
+    assert tuples(backfill_hourly_stats(spark, fleet).select("start_ts", "sum"))[-1] == (5, 106)
+    assert tuples(backfill_without_spikes(spark, fleet).select("start_ts", "sum")) == [(1, 1), (3, 3), (5, 5)]
+
+
 def test_a_failure_between_the_tables_publishes_neither(spark, fleet, target, monkeypatch):
     write = Draft.write
 
@@ -116,7 +132,10 @@ def test_the_sql_script_applies_staged_changes_once(spark, fleet, target):
         for name, rows in (tables | {"hourly_stats": hourly, "short_term_stats": short_term}).items():
             rows.toArrow().to_pandas().to_sql(name, database, index=False)
         database.executescript(apply_script() * 2)
-        found = [[row[0] for row in database.execute(f"SELECT DISTINCT sum FROM {name} ORDER BY 1")] for name in GRAINS.values()]
+        found = [
+            [row[0] for row in database.execute(f"SELECT DISTINCT sum FROM {name} ORDER BY 1")]
+            for name in GRAINS.values()
+        ]
     assert found == [[5, 10, 13, 14], [14, 15]]
 
 
@@ -142,7 +161,9 @@ def test_jobs_chain_in_place_from_settings_to_restore(spark, fleet, target):
     assert compare_snapshots(spark, fleet, target).isEmpty()
 
     backfill_short_term_stats(spark, fleet, fleet)
-    assert tuples(compare_snapshots(spark, fleet, target).groupBy("side", "site_id").count()) == [("new_only", 2, 6), ("old_only", 2, 4)]
+    assert tuples(
+        compare_snapshots(spark, fleet, target).groupBy("side", "site_id").count()
+    ) == [("new_only", 2, 6), ("old_only", 2, 4)]
 
     restore_from_snapshot(spark, fleet, fleet, target)
     assert [tuples(table) for table in read_tables(spark, fleet, *GRAINS.values())] == [HOURLY, SHORT_TERM]

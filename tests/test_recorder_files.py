@@ -23,9 +23,14 @@ def rows_of(content, query):
 
 def recorded_rows(fleet):
     for file in stored_rows(fleet, "recorder_files"):
-        names = {row[0]: row[1:] for row in rows_of(file["content"], "SELECT id, statistic_id, unit_of_measurement FROM statistics_meta")}
+        names = {
+            row[0]: row[1:]
+            for row in rows_of(file["content"], "SELECT id, statistic_id, unit_of_measurement FROM statistics_meta")
+        }
         for grain, table in (("hourly", "statistics"), ("short_term", "statistics_short_term")):
-            for row_id, sensor, *rest in rows_of(file["content"], f"SELECT id, metadata_id, created_ts, start_ts, state, sum FROM {table}"):
+            for row_id, sensor, *rest in rows_of(
+                file["content"], f"SELECT id, metadata_id, created_ts, start_ts, state, sum FROM {table}"
+            ):
                 yield file["file_id"], grain, row_id, file["site_id"], sensor, *names.get(sensor, (None, None)), *rest
 
 
@@ -71,8 +76,10 @@ def test_a_file_that_used_a_write_ahead_log_is_readable(spark, odd_fleet, tmp_pa
 def test_migration_is_an_import_of_the_latest_file(spark, any_fleet, target):
     former = pa.Table.from_pylist([dict(zip(COLUMNS, row, strict=True)) for row in recorded_rows(any_fleet)])
     matching = """
-        SELECT f.id AS reading_id, s.site_id, channel, sensor_id, 'high' AS resolution, trunc(start_ts) AS ts, state AS value
-        FROM (SELECT * FROM readings WHERE grain = 'hourly' QUALIFY file_id = max(file_id) OVER (PARTITION BY site_id)) f
+        SELECT f.id AS reading_id, s.site_id, channel, sensor_id, 'high' AS resolution,
+            trunc(start_ts) AS ts, state AS value
+        FROM (SELECT * FROM readings WHERE grain = 'hourly'
+            QUALIFY file_id = max(file_id) OVER (PARTITION BY site_id)) f
         JOIN stats_meta m ON m.site_id = f.site_id AND m.statistic_id = f.statistic_id AND unit_of_measurement = unit
         JOIN sensors s ON s.site_id = m.site_id AND sensor_id = m.id
         WHERE start_ts IS NOT NULL AND state IS NOT NULL

@@ -5,10 +5,11 @@ from pathlib import Path
 
 from meterspark.plans.recorder.snapshots import export_sensor_history
 from meterspark.plans.staging.delivery import load_series_files, write_series_files
+from meterspark.session import settings
 from meterspark.sources.series_files import parse_series_files, read_back_series, write_series
 from meterspark.sources.targets import Target
 from meterspark.sources.uploads import read_upload_files
-from tests.support.tables import run_sql, settings, tuples, write_fleet
+from tests.support.tables import run_sql, tuples, write_fleet
 
 
 def numbers_in(location):
@@ -42,6 +43,14 @@ def test_a_long_series_is_written_in_chunks_and_read_in_splits(spark, target):
     assert row[4:] == (5000, 0, 0, 2499 * 600, 4999 / 8)
 
 
+def test_numbers_are_plain_decimals_that_read_back_unchanged(spark, tmp_path):
+    values = [0.0, 10895174.5, 0.1 + 0.2, -1.5e-7, 1711684800000.0, 1e22, 1.7e308, 3e-300]
+    fleet = write_fleet(tmp_path, readings=[(n, 1, "", "..", n / 8, value, 1) for n, value in enumerate(values)])
+    assert numbers_in(write_series_files(spark, fleet).first().path) == [
+        (n / 8, value) for n, value in enumerate(values)
+    ]
+
+
 def test_exported_history_can_be_loaded_again(spark, odd_fleet, target):
     exported = export_sensor_history(spark, odd_fleet, target).where("channel != 'heat'")
     files = read_upload_files(spark, Target(spark, target).release().folder("series_files"), "series_csv", "text")

@@ -77,7 +77,9 @@ def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, odd_fleet, tmp_path
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(Draft, "commit", crash_in_second_batch)
         stream_hourly_rollover(spark, inbox.folder, target, FILE_BY_FILE)
-    assert_same(stream_hourly_rollover(spark, inbox.folder, target, FILE_BY_FILE), defined("stream_hourly_rollover", odd_fleet))
+    assert_same(
+        stream_hourly_rollover(spark, inbox.folder, target, FILE_BY_FILE), defined("stream_hourly_rollover", odd_fleet)
+    )
 
 
 def test_a_load_rewrites_only_its_own_part_and_can_displace_published_rows(spark, odd_fleet, tmp_path, target):
@@ -85,7 +87,10 @@ def test_a_load_rewrites_only_its_own_part_and_can_displace_published_rows(spark
 
     def sums_after(*lines):
         if lines:
-            inbox.deliver("readings", arrow_table("readings", [(ts, 6, "gas", resolution, ts, value, 1) for resolution, ts, value in lines]))
+            inbox.deliver(
+                "readings",
+                arrow_table("readings", [(ts, 6, "gas", resolution, ts, value, 1) for resolution, ts, value in lines]),
+            )
         result = stream_backfill(spark, inbox.folder, target, options=StreamOptions(site_parts=16))
         return tuples(result.where("site_id = 6").select("start_ts", "sum"))
 

@@ -7,8 +7,9 @@ from meterspark.operators.relational import derive
 from meterspark.operators.staging import append_sources
 from meterspark.operators.timeline import ImportRules, build_timeline
 from meterspark.operators.upsert import backfill_hourly, import_anchors, shift_short_term
+from meterspark.session import settings
 from meterspark.sources.tables import read_tables
-from tests.support.tables import START, frame, settings, tuples
+from tests.support.tables import START, frame, tuples
 
 
 def at(hour):
@@ -58,7 +59,9 @@ def test_worked_example(spark):
     five_minutes = [(at(8), 0.1), (at(9), 0.7), (at(9) + 300, 0.9), (at(9) + 600, None)]
     short_term = frame(spark, "short_term_stats", [(ts, 0, 6, ts, None, 1, total, None) for ts, total in five_minutes])
     anchors = import_anchors(backfill_hourly(readings, sensors, hourly), sensors, short_term)
-    assert [total for _, total in tuples(shift_short_term(short_term, anchors).select("id", "sum"))] == [43.9, 44.5, 44.7, None]
+    assert [
+        total for _, total in tuples(shift_short_term(short_term, anchors).select("id", "sum"))
+    ] == [43.9, 44.5, 44.7, None]
 
 
 EDGE_CASES = {
@@ -96,6 +99,11 @@ def test_appended_sources_load_in_order(spark, keep, states):
     assert tuples(imported.select("state")) == list(zip(states))
 
 
+def test_recorded_rows_are_kept_even_if_they_repeat_a_time(spark):
+    readings, sensors, hourly = tables(spark, [([], [(0, 5, 1), (0, 5, 1), (1, 6, 2)])])
+    assert tuples(backfill_hourly(readings, sensors, hourly)) == tuples(hourly)
+
+
 def test_unknown_rules_are_refused():
     with pytest.raises(ValueError, match="keep"):
         ImportRules(keep="latest")
