@@ -5,10 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from meterspark.operators.crowding import ROW_LIMIT_SETTING
-from meterspark.session import create_session
-from meterspark.session import settings
-from tests.support.odd_fleet import write_odd_fleet
+from meterspark.session import create_session, settings
+from tests.support.odd_fleet import CROWDING, write_odd_fleet
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +18,7 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
         },
@@ -44,8 +42,8 @@ def odd_fleet(tmp_path_factory) -> str:
 
 @pytest.fixture
 def crowded(spark):
-    """Count sites with over 150 rows as crowded, so that both ways of handling a series are in use."""
-    with settings(spark, {ROW_LIMIT_SETTING: "150"}):
+    """Have the odd fleet's larger sites count as crowded."""
+    with settings(spark, CROWDING):
         yield
 
 

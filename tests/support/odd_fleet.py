@@ -7,10 +7,14 @@ from pathlib import Path
 from random import Random
 
 from meterspark.functions.times import DAY, HOUR, LATEST_TS
+from meterspark.operators.crowding import ROW_LIMIT_SETTING
 from meterspark.schemas import CHANNELS
 from tests.support.files import archive, database, workbook
 from tests.support.tables import write_fleet
 
+# With this setting the larger sites count as crowded, so that both ways of handling a series are in use.
+CROWDING = {ROW_LIMIT_SETTING: "150"}
+
 # Recording starts on 2024-03-24, so that it spans a change of month and of clocks.
 RECORDING_STARTS = 1711238400
 THERMOMETER = 20
