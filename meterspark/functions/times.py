@@ -7,7 +7,6 @@ from meterspark.functions.text import literal
 
 HOUR = 3600
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 # Readings are plausible from 1970-01-01 up to the first second of 2099-12-31.
 LATEST_TS = 4102358400

@@ -45,9 +45,8 @@ def spread_totals(days: DataFrame, own_profiles: DataFrame, fleet_profiles: Data
     fleet = fleet_profiles.selectExpr("channel", "shares AS fleet_shares")
     profiled = lookup(lookup(days, own_profiles, CHANNEL, "left"), fleet, ["channel"], "left")
     learned = f"transform(coalesce(shares, fleet_shares), by_kind -> by_kind[{_DAY_KIND}] * day_total)"
-    return derive(
-        profiled, spread=f"coalesce({learned}, array_repeat(day_total / 24, 24))"
-    ).drop("shares", "fleet_shares")
+    spread = derive(profiled, spread=f"coalesce({learned}, array_repeat(day_total / 24, 24))")
+    return spread.drop("shares", "fleet_shares")
 
 
 def compare_hours(spread_days: DataFrame) -> DataFrame:

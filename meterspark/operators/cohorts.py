@@ -12,6 +12,9 @@ from meterspark.operators.relational import derive, lookup, summarize
 
 HOLDERS_PER_TILE = 64
 
+# The fingerprint of the empty set.
+NO_COHORT = "struct(0L AS size, 0L AS high, 0L AS low)"
+
 
 def fingerprint(*columns: str) -> str:
     """Aggregate: identifies a set of distinct rows by its ``size`` and a 128-bit hash, in any order."""
@@ -25,16 +28,14 @@ def with_cohort(holdings: DataFrame, thing: Sequence[str], holder: str) -> DataF
     return lookup(holdings, cohorts, thing)
 
 
-def meet_fellows(seekers: DataFrame, members: DataFrame, holder: str) -> DataFrame:
-    """Join each seeker to the members of its cohort that have a higher id, named ``other_<holder>``.
+def meet_fellows(seekers: DataFrame, members: DataFrame, holder: str, keys: Sequence[str] = ("cohort",)) -> DataFrame:
+    """Join each seeker to the members with the same ``keys``, the cohort among them, as ``other_<holder>``.
 
     A large cohort is spread over many tasks: its seekers are dealt into tiles, and each tile gets
     the list of members. The number of partitions is fixed, as the input is far smaller than the output.
     """
     tiles = f"ceil(cohort.size / {HOLDERS_PER_TILE})"
     partitions = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = derive(seekers, _tile=f"pmod(xxhash64({holder}), {tiles})").repartition(partitions, "cohort", "_tile")
-    fellows = members.selectExpr(
-        "cohort", f"{holder} AS other_{holder}", f"explode(sequence(0L, {tiles} - 1)) AS _tile"
-    )
-    return dealt.join(fellows.hint("merge"), ["cohort", "_tile"]).where(f"{holder} < other_{holder}").drop("_tile")
+    dealt = derive(seekers, _tile=f"pmod(xxhash64({holder}), {tiles})").repartition(partitions, *keys, "_tile")
+    fellows = members.selectExpr(*keys, f"{holder} AS other_{holder}", f"explode(sequence(0L, {tiles} - 1)) AS _tile")
+    return dealt.join(fellows.hint("merge"), [*keys, "_tile"]).where(f"{holder} != other_{holder}").drop("_tile")

@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame
 
 ROW_LIMIT_SETTING = "spark.meterspark.crowdedSiteRows"
-LEAST_CROWD = 100_000
+NEVER_CROWDED = 100_000
+ALWAYS_CROWDED = 5_000_000
 MOST_LISTED = 1000
 
 
 def crowded_sites(rows: DataFrame) -> str | None:
     """A condition on ``site_id`` that holds for every crowded site, or ``None`` if there is none.
 
-    A site is crowded if it has over 100,000 rows and more than an average shuffle partition, or
-    over ``spark.meterspark.crowdedSiteRows`` where that is set. Counting reads one column. Should
-    the crowded sites be too many to list, the condition holds for all sites.
+    A site is crowded if it has more rows than an average shuffle partition, that limit being kept
+    between 100,000 and 5 million, or than ``spark.meterspark.crowdedSiteRows`` where that is set.
+    Counting reads one column. If the crowded sites are too many to list, the condition holds for all.
     """
     settings = rows.sparkSession.conf
     configured = settings.get(ROW_LIMIT_SETTING, None)
-    limit = int(configured or LEAST_CROWD)
+    limit = int(configured or NEVER_CROWDED)
     sizes = rows.groupBy("site_id").count().where(f"count > {limit}")
     largest = sizes.orderBy("count", ascending=False).take(MOST_LISTED + 1)
     if largest and not configured:
-        limit = rows.count() // int(settings.get("spark.sql.shuffle.partitions"))
+        limit = min(rows.count() // int(settings.get("spark.sql.shuffle.partitions")), ALWAYS_CROWDED)
     crowded = sorted(site_id for site_id, size in largest if size > limit)
     if len(crowded) > MOST_LISTED:
         return "true"

@@ -41,11 +41,8 @@ def find_standstills(hourly: DataFrame, least_seconds: int = 2 * DAY) -> DataFra
 def find_leaks(hourly: DataFrame, sensors: DataFrame, least_hours: int = 24) -> DataFrame:
     """Runs of ``least_hours`` or more consecutive hours that all used some water."""
     flowing = whole_hour_usage(hourly, by_sensor(sensors).where("channel = 'water'")).where("usage > 0")
-    numbered = TimeSeries(
-        flowing.select("site_id", "hour_ts", "usage"), ("site_id",), "hour_ts", crowded_sites(hourly)
-    ).scan(
-        run_no=f"if(hour_ts - previous_hour_ts = {HOUR}, 0, 1)"
-    )
+    hours = TimeSeries(flowing.select("site_id", "hour_ts", "usage"), ("site_id",), "hour_ts", crowded_sites(hourly))
+    numbered = hours.scan(run_no=f"if(hour_ts - previous_hour_ts = {HOUR}, 0, 1)")
     runs = summarize(
         numbered,
         ["site_id", "run_no"],

@@ -116,11 +116,8 @@ def _cells(rows: DataFrame) -> DataFrame:
     """One row per time or number cell, with the ``labels`` of its row that say something about a channel."""
     telling = _hints("label.text", *(topic for topic in _HINTS if topic not in ("time", "register", "daily")))
     labels = "transform(cells, (text, i) -> struct(get(names, i) AS column, if(kinds[i] = 'word', text, NULL) AS text))"
-    cells = derive(
-        rows, labels=f"sort_array(filter({labels}, label -> label.column IS NOT NULL AND {telling}))"
-    ).selectExpr(
-        "*", "posexplode(cells) AS (place, text)"
-    )
+    labelled = derive(rows, labels=f"sort_array(filter({labels}, label -> label.column IS NOT NULL AND {telling}))")
+    cells = labelled.selectExpr("*", "posexplode(cells) AS (place, text)")
     named = cells.selectExpr(
         "layout",
         "file_id",

@@ -6,7 +6,6 @@ from meterspark.functions.numbers import difference, total
 from meterspark.functions.times import DAY, HOUR, PeakHours, midnight, month_of, on_the_hour, to_clock
 from meterspark.operators.relational import derive, summarize
 from meterspark.operators.series import TimeSeries
-from meterspark.operators.sites import with_time_zone
 from meterspark.schemas import CHANNEL
 
 TARIFF_CHANNELS = ("elec_feed_in_tariff_1", "elec_feed_in_tariff_2")
@@ -32,15 +31,16 @@ def split_into_meters(history: TimeSeries) -> DataFrame:
     )
 
 
-def compare_tariff_registers(history: TimeSeries, sites: DataFrame, peak: PeakHours = PeakHours()) -> DataFrame:
+def compare_tariff_registers(history: TimeSeries, peak: PeakHours = PeakHours()) -> DataFrame:
     """Per site, the share of each tariff register's movements that begin in local peak hours.
 
-    The registers are ``swapped`` if the off-peak one has the greater share.
+    The registers are ``swapped`` if the off-peak one has the greater share. The history
+    must have been built from settings with a ``time_zone``.
     """
     movements = _with_change(history.with_previous("value")).where(
         f"ts - previous_ts <= {HOUR} AND previous_value > 0 AND change > 0 AND change <= cutoff_invalid_value"
     )
-    timed = derive(with_time_zone(movements, sites), clock=to_clock("previous_ts", "time_zone"))
+    timed = derive(movements, clock=to_clock("previous_ts", "time_zone"))
     shares = {
         f"peak_share_{tariff}": f"avg(int({peak.contains('clock')})) FILTER (WHERE channel = '{channel}')"
         for tariff, channel in enumerate(TARIFF_CHANNELS, start=1)

@@ -56,7 +56,7 @@ def split_channels(rows: DataFrame, layout: Layout, channels: Sequence[Channel])
 def accumulate(usage: DataFrame, crowded: str | None = "true") -> DataFrame:
     """Turn each series' usage per interval into a running total across all its files; missing usage is 0.
 
-    Times repeat where files overlap, so a crowded site's blocks are an hour rather than a week.
+    Times repeat where files overlap, so a crowded site's blocks are an hour rather than a day.
     """
     series = TimeSeries(usage, PREPARED_SERIES, "ts", crowded, ties=FILE_ORDER, block_width=HOUR)
     totals = series.with_totals(whole=whole_part("coalesce(value, 0)"), rest=rest_part("value"))

@@ -14,8 +14,8 @@ LOAD = (*SERIES, "load_id")
 MOMENT = (*SERIES, "ts")
 
 
-def _steps(readings: DataFrame) -> DataFrame:
-    return derive(staged_series(readings).with_previous("value"), step="ts - previous_ts")
+def _steps(series: TimeSeries) -> DataFrame:
+    return derive(series.with_previous("value"), step="ts - previous_ts")
 
 
 def _rhythms(steps: DataFrame) -> DataFrame:
@@ -36,15 +36,15 @@ def profile_series(readings: DataFrame) -> DataFrame:
     lines = readings.selectExpr(*LOAD, "reading_id", "ts IS NULL OR value IS NULL AS lacking").distinct()
     loads = summarize(lines, LOAD, lines="count(*)", incomplete="count_if(lacking)")
     sizes = summarize(loads, SERIES, line_count="sum(lines)", incomplete="sum(incomplete)", load_count="count(*)")
-    return sizes.join(_rhythms(_steps(readings)), list(SERIES), "left").fillna(0, ["time_count"])
+    return sizes.join(_rhythms(_steps(staged_series(readings))), list(SERIES), "left").fillna(0, ["time_count"])
 
 
 def find_gaps(readings: DataFrame) -> DataFrame:
     """Consecutive readings more than one and a half usual steps apart, and how many are ``missing``."""
-    steps = _steps(readings)
-    usual = materialize(_rhythms(steps).select(*SERIES, "usual_step"), "usual-steps")
+    series = staged_series(readings)
+    usual = materialize(_rhythms(_steps(series)).select(*SERIES, "usual_step"), "usual-steps")
     return (
-        lookup(steps, usual, SERIES)
+        _steps(series.join(series.per_block(usual)))
         .where("2 * step > 3 * usual_step")
         .selectExpr(
             *SERIES,

@@ -55,11 +55,8 @@ def propose_corrections(reconciled: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def measure_seams(history: TimeSeries, hourly: DataFrame) -> DataFrame:
-    """Per channel, the change in reading from the last import to the first recorded hour.
-
-    The import books that hour's own stored sum there (``counted``); the rest stays ``unbooked``.
-    """
+def with_first_hour(sensors: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The settings of sensors that have recorded something, with the first hour's time, ``state`` and ``sum``."""
     first_hours = summarize(
         hourly.withColumnRenamed("metadata_id", "sensor_id"),
         ["site_id", "sensor_id"],
@@ -67,8 +64,17 @@ def measure_seams(history: TimeSeries, hourly: DataFrame) -> DataFrame:
         state="min_by(state, start_ts)",
         sum="min_by(sum, start_ts)",
     )
+    return sensors.join(first_hours, ["site_id", "sensor_id"])
+
+
+def measure_seams(history: TimeSeries) -> DataFrame:
+    """Per channel, the change in reading from the last import to the first recorded hour.
+
+    The import books that hour's own stored sum there (``counted``); the rest stays ``unbooked``.
+    The history must have been built from settings :func:`with_first_hour`.
+    """
     seams = summarize(
-        lookup(history.rows, first_hours, ["site_id", "sensor_id"]).where("ts < first_recorded_ts"),
+        history.rows.where("ts < first_recorded_ts"),
         [*CHANNEL, "first_recorded_ts", "state", "sum", "cutoff_invalid_value"],
         last_import_ts="max(ts)",
         value="max_by(value, ts)",

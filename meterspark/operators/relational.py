@@ -29,9 +29,8 @@ def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     columns through a one-row generator stops those filters above it.
     """
     hidden = {f"_once_{name}": expression for name, expression in columns.items()}
-    return derive(rows, **hidden).selectExpr(
-        "*", f"stack(1, {', '.join(hidden)}) AS ({', '.join(columns)})"
-    ).drop(*hidden)
+    generator = f"stack(1, {', '.join(hidden)}) AS ({', '.join(columns)})"
+    return derive(rows, **hidden).selectExpr("*", generator).drop(*hidden)
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:

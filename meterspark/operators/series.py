@@ -4,7 +4,7 @@ A window over a whole series sorts it in one task. That is the fastest way for a
 household, and it is used for sites whose size has been checked. The series of a crowded site are
 cut into blocks of time instead, and the same windows run inside the blocks. What a block must know
 about the past is brought forward by a second window over one summary row per block. With times
-unique to the second, a week's block holds at most 604,800 rows and a century makes 5,200
+unique to the second, a day's block holds at most 86,400 rows and a century makes 36,525
 summaries, whatever share of the table the series holds.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from meterspark.functions.text import identifier
-from meterspark.functions.times import WEEK
+from meterspark.functions.times import DAY
 from meterspark.operators.relational import derive, lookup, summarize
 from meterspark.workspace import materialize
 
@@ -37,6 +37,7 @@ class TimeSeries:
     ``keys`` identify a series, ``time`` orders it and ``ties`` order rows of equal time; keys may
     not be null. ``crowded`` is the condition on the keys under which a series is cut into blocks, as
     given by :func:`~meterspark.operators.crowding.crowded_sites`. Unchecked, all series are.
+    Between steps, the rows of crowded series carry a working column ``_block``.
     """
 
     rows: DataFrame
@@ -44,7 +45,7 @@ class TimeSeries:
     time: str = "ts"
     crowded: str | None = "true"
     ties: tuple[str, ...] = ()
-    block_width: int = WEEK
+    block_width: int = DAY
 
     def transform(self, change: Step) -> "TimeSeries":
         """The same series after a change that leaves keys and times as they are."""
@@ -136,12 +137,9 @@ class TimeSeries:
         opens_block = f"lag({self.time}) OVER {self._within_block()} IS NULL"
         lags = {name: f"if({opens_block}, _forward_{name}, {lag})" for name, lag in lags.items()}
         totals = {name: f"coalesce(_forward_{name}, 0) + {total}" for name, total in totals.items()}
-        rows = rows.join(
-            self._brought_forward(rows.where(self.crowded), carried, step, amounts), self._block_keys, "left"
-        )
-        return derive(step(derive(rows, **lags)), **totals).drop(
-            "_block", *(f"_forward_{name}" for name in lags | totals)
-        )
+        forward = self._brought_forward(rows.where(self.crowded), carried, step, amounts)
+        linked = derive(rows.join(forward, self._block_keys, "left"), **lags)
+        return derive(step(linked), **totals).drop("_block", *(f"_forward_{name}" for name in lags | totals))
 
     def _brought_forward(
         self, rows: DataFrame, carried: Sequence[str], step: Step, amounts: Mapping[str, str]

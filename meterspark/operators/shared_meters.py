@@ -1,15 +1,19 @@
 """Group the sites that staged the history of one physical meter.
 
 Pairing all sites that hold a reading would be quadratic in a popular reading or a much-copied
-file. Three exact reductions come first: sites whose shared readings are identical act as one,
-readings with identical holders act as one, and a site's most popular values nominate nobody.
+file. Four exact reductions leave only the pairs that nothing else can settle:
+
+* Sites whose shared readings are identical, twins, are represented by one of them.
+* Readings with identical holders, a cohort, are handled as one.
+* A cohort with enough values links all its holders, so they are counted and never paired.
+* A site's most popular values nominate no candidates.
 """
 
 from pyspark.sql import DataFrame
 
-from meterspark.operators.cohorts import fingerprint, meet_fellows, with_cohort
+from meterspark.operators.cohorts import NO_COHORT, fingerprint, meet_fellows, with_cohort
 from meterspark.operators.components import connected_components
-from meterspark.operators.relational import derive, lookup, summarize
+from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.schemas import CHANNEL
 from meterspark.workspace import materialize
 
@@ -45,24 +49,48 @@ def _evidence(holdings: DataFrame, least_values: int) -> DataFrame:
     return _top(values, (*CHANNEL, "cohort"), "value", least_values)
 
 
-def _links(evidence: DataFrame, least_values: int) -> DataFrame:
-    """The pairs of sites with enough values in common.
+def _cliques(evidence: DataFrame, weights: DataFrame, least_values: int) -> DataFrame:
+    """Per site, its ``clique``: its largest cohort that links all holders, with their number and the least."""
+    holders = summarize(evidence, [*CHANNEL, "cohort"], values="count(*)").where(f"values >= {least_values}")
+    weighed = holders.join(weights, "site_id")
+    cliques = summarize(weighed, ["channel", "cohort"], clique_size="sum(twin_count)", least_site="min(site_id)")
+    largest = summarize(
+        lookup(holders, cliques, ["channel", "cohort"]),
+        ["site_id"],
+        largest="max(struct(clique_size, cohort AS clique, least_site))",
+    )
+    return largest.select("site_id", "largest.*")
+
 
-    Such a pair still shares a value after any ``least_values - 1`` are set aside, so each site
-    sets its most popular ones aside when it looks for candidates. They count again in the check.
+def _further_links(evidence: DataFrame, cliques: DataFrame, least_values: int) -> DataFrame:
+    """Each site's links to sites outside its clique.
+
+    Linked sites still share a value after any ``least_values - 1`` are set aside, so each site sets
+    its most popular ones aside when it looks for candidates. They count again in the check.
     """
     popularity = summarize(evidence, [*CHANNEL, "value"], holders="sum(cohort.size)")
     set_aside = _top(popularity, CHANNEL, "holders DESC, value", least_values - 1)
-    seekers = evidence.join(set_aside, [*CHANNEL, "value"], "left_anti").select(*CHANNEL, "cohort").distinct()
+    searched = evidence.join(set_aside, [*CHANNEL, "value"], "left_anti").select(*CHANNEL, "cohort").distinct()
+    # A site without a clique looks at all holders. Its stand-in must not be null, as it is joined on.
+    seekers = derive(searched.join(cliques, "site_id", "left"), clique=f"coalesce(clique, {NO_COHORT})")
+
     members = evidence.select("cohort", "site_id").distinct()
-    candidates = meet_fellows(seekers, members, "site_id").select(*CHANNEL, "other_site_id").distinct()
-    in_common = lookup(candidates, evidence, CHANNEL).join(
+    outsiders = lookup(members, seekers.select("cohort", "clique").distinct(), ["cohort"]).join(
+        members.withColumnRenamed("cohort", "clique"), ["clique", "site_id"], "left_anti"
+    )
+    candidates = meet_fellows(seekers, outsiders, "site_id", ("cohort", "clique")).select(*CHANNEL, "other_site_id")
+    in_common = lookup(candidates.distinct(), evidence, CHANNEL).join(
         members.withColumnRenamed("site_id", "other_site_id"), ["cohort", "other_site_id"], "left_semi"
     )
     checked = summarize(in_common, [*CHANNEL, "other_site_id"], values="count(DISTINCT value)")
-    return checked.where(f"values >= {least_values}").selectExpr(
-        "other_site_id AS node", "site_id AS parent"
-    ).distinct()
+    return checked.where(f"values >= {least_values}").select("site_id", "other_site_id").distinct()
+
+
+def _groups(links: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each site's ``root``, the least site that it is connected with, unless it is that site itself."""
+    ties = union([links, cliques.selectExpr("site_id", "least_site AS other_site_id")])
+    edges = ties.selectExpr("greatest(site_id, other_site_id) AS node", "least(site_id, other_site_id) AS parent")
+    return connected_components(edges.where("node > parent").distinct()).toDF("site_id", "root")
 
 
 def group_shared_meters(readings: DataFrame, least_values: int = 24) -> DataFrame:
@@ -73,15 +101,21 @@ def group_shared_meters(readings: DataFrame, least_values: int = 24) -> DataFram
     """
     holdings = materialize(_shared_holdings(readings), "shared-holdings")
     twins = materialize(_twins(holdings, least_values), "twin-sites")
-    delegates = twins.where("site_id = twin_id")
-    evidence = materialize(_evidence(lookup(holdings, delegates, ["site_id"], "left_semi"), least_values), "evidence")
-    links = materialize(_links(evidence, least_values), "site-links")
-
-    both_ways = links.selectExpr("stack(2, node, parent, parent, node) AS (twin_id, site_id)")
-    reach = summarize(lookup(both_ways, delegates.drop("twin_id"), ["site_id"]), ["twin_id"], reach="sum(twin_count)")
-    roots = connected_components(links).selectExpr("node AS twin_id", "parent AS root")
-    linked = lookup(twins, reach.join(roots, "twin_id", "left"), ["twin_id"], "left").selectExpr(
-        "site_id", "coalesce(root, twin_id) AS group_id", "twin_count - 1 + coalesce(reach, 0) AS direct_links"
-    ).where("direct_links > 0")
-    sizes = summarize(linked, ["group_id"], group_size="count(*)")
-    return lookup(linked, sizes, ["group_id"]).select("site_id", "group_id", "group_size", "direct_links")
+    weights = twins.where("site_id = twin_id").select("site_id", "twin_count")
+    evidence = materialize(_evidence(lookup(holdings, weights, ["site_id"], "left_semi"), least_values), "evidence")
+    cliques = materialize(_cliques(evidence, weights, least_values), "cliques")
+    links = materialize(_further_links(evidence, cliques, least_values), "site-links")
+
+    weighed_links = lookup(links, weights.toDF("other_site_id", "sites"), ["other_site_id"])
+    figures = weights
+    for table in (cliques, summarize(weighed_links, ["site_id"], further="sum(sites)"), _groups(links, cliques)):
+        figures = figures.join(table, "site_id", "left")
+    linked = figures.selectExpr(
+        "site_id AS twin_id",
+        "twin_count AS sites",
+        "coalesce(root, site_id) AS group_id",
+        "coalesce(clique_size, twin_count) - 1 + coalesce(further, 0) AS direct_links",
+    )
+    sized = lookup(linked, summarize(linked, ["group_id"], group_size="sum(sites)"), ["group_id"])
+    grouped = lookup(twins, sized.where("direct_links > 0"), ["twin_id"])
+    return grouped.select("site_id", "group_id", "group_size", "direct_links")

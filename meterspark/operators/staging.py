@@ -92,25 +92,15 @@ def convert_units(readings: DataFrame) -> DataFrame:
 
 
 def clean_history(readings: DataFrame, sensors: DataFrame, now: int = DEFAULT_NOW, times: str = "true") -> TimeSeries:
-    """One reading per configured channel and time, with the channel's sensor id and cutoffs.
+    """One reading per configured channel and time, with the columns of the channel's settings row.
 
     All high-resolution readings are kept. Low-resolution ones only extend the history backwards:
     they count before the first high one or, if there is none, before ``now``. Faulty values are
     not repaired. ``times`` is a condition on ``ts`` that narrows the result before it is shuffled.
     """
     plausible = plausible_readings(readings)
-    settings = sensors.where("correction > 0").join(series_starts(plausible), list(CHANNEL))
-    settings = materialize(
-        settings.selectExpr(
-            *CHANNEL,
-            "sensor_id",
-            "correction",
-            "cutoff_new_meter",
-            "cutoff_invalid_value",
-            f"coalesce(first_high, {now}) AS low_before",
-        ),
-        "channel-settings",
-    )
+    starts = series_starts(plausible).selectExpr(*CHANNEL, f"coalesce(first_high, {now}) AS low_before")
+    settings = materialize(sensors.where("correction > 0").join(starts, list(CHANNEL)), "channel-settings")
     lines = TimeSeries(plausible.where(times), CHANNEL, "ts", crowded_sites(readings))
     counts = "resolution = 'high' OR (resolution = 'low' AND ts < low_before)"
     return (

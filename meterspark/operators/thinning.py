@@ -63,9 +63,8 @@ def _chain_reports(reports: pa.Table) -> pa.Table:
         beyond = np.flatnonzero(np.abs(entries.values.to_numpy() - anchors[-1]) > allowed)
         anchors.append(exits.values.to_numpy()[beyond[0]] if len(beyond) else anchors[-1])
     followed = np.arange(len(reports)) < len(reports) - 1
-    return reports.select(CHUNK).append_column(
-        "anchor", pa.array(anchors[:-1])
-    ).append_column("followed", pa.array(followed))
+    anchored = reports.select(CHUNK).append_column("anchor", pa.array(anchors[:-1]))
+    return anchored.append_column("followed", pa.array(followed))
 
 
 def _thin_chunk(rows: pa.Table) -> pa.Table:

@@ -65,9 +65,9 @@ def import_bounds(readings: DataFrame, sensors: DataFrame, hourly: DataFrame, ru
         hourly, SENSOR, first_recorded="min(start_ts)", first_sumless="min(start_ts) FILTER (WHERE sum IS NULL)"
     )
     bounds = derive(
-        handled_sensors(sensors).join(recorded, list(SENSOR), "left").join(
-            series_starts(readings), list(CHANNEL), "left"
-        ),
+        handled_sensors(sensors)
+        .join(recorded, list(SENSOR), "left")
+        .join(series_starts(readings), list(CHANNEL), "left"),
         high_before=f"coalesce(first_recorded, {INFINITY})",
         low_before=f"least(coalesce(first_high, {rules.now}), first_recorded)",
     )
@@ -87,9 +87,8 @@ def stitch_timeline(readings: DataFrame, sensors: DataFrame, hourly: DataFrame,
     complete = complete_readings(readings.where(f"resolution IN ({literals(RESOLUTIONS)})"))
     bounds = materialize(import_bounds(complete, sensors, hourly, rules), "import-bounds")
     crowded = crowded_sites(union(table.select("site_id") for table in (readings, hourly)))
-    recorded = derive(
-        lookup(hourly, bounds.select(*SENSOR, "channel"), SENSOR), origin="'recorded'"
-    ).drop("metadata_id")
+    by_channel = lookup(hourly, bounds.select(*SENSOR, "channel"), SENSOR).drop("metadata_id")
+    recorded = derive(by_channel, origin="'recorded'")
 
     def with_recorded(lines: DataFrame) -> TimeSeries:
         shaped = lines.selectExpr(*CHANNEL, "ts AS start_ts", "value AS state", "resolution AS origin", "reading_id")

@@ -91,7 +91,7 @@ def overlapping_files(records: DataFrame) -> DataFrame:
     )
     stretches = materialize(stretches, "shared-stretches")
     pairs = summarize(
-        meet_fellows(stretches, stretches, "file_id"),
+        meet_fellows(stretches, stretches, "file_id").where("file_id < other_file_id"),
         ["file_id", "other_file_id", "site_id", "layout"],
         shared_times="sum(times)",
         first_ts="min(first_ts)",

@@ -67,16 +67,19 @@ def with_new_ids(rows: DataFrame, first_free: int) -> DataFrame:
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge rows into a statistics table by sensor and time.
 
-    Changes whose ``action`` is ``delete`` remove their row. The others set the columns that they
-    carry, or become new rows with unused ids.
+    A change's ``action`` is to ``delete`` its row, to ``update`` the columns that it carries, or to
+    ``insert`` it with an unused id.
     """
     carried = [name for name in changes.columns if name in table.columns and name not in ROW]
-    incoming = changes.selectExpr(*ROW, "action", *(f"{name} AS _new_{name}" for name in carried))
-    merged = derive(
-        table.join(incoming, list(ROW), "full").where("action IS DISTINCT FROM 'delete'"),
+    edits = changes.where("action IN ('update', 'delete')").selectExpr(
+        *ROW, "action", *(f"{name} AS _new_{name}" for name in carried)
+    )
+    edited = derive(
+        table.join(edits, list(ROW), "left").where("action IS DISTINCT FROM 'delete'"),
         **{name: f"if(action IS NULL, {name}, _new_{name})" for name in carried},
     )
-    return with_new_ids(merged.select(*table.columns), first_free_id(table))
+    inserted = changes.where("action = 'insert'").select(*ROW, *carried)
+    return with_new_ids(union([edited.select(*table.columns), inserted]), first_free_id(table))
 
 
 def find_anchors(hourly: DataFrame, short_term: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import difference, total
-from meterspark.functions.times import HOUR, WEEK, date_of, hour_of_day, on_the_hour
+from meterspark.functions.times import HOUR, date_of, day_number, hour_of_day, on_the_hour
 from meterspark.functions.units import in_billing_unit, is_energy
 from meterspark.operators.relational import derive, lookup, summarize
 from meterspark.operators.settings import by_sensor, with_catalogue
@@ -17,18 +17,18 @@ TO_GRID = "startswith(channel, 'elec_feed_out')"
 def hourly_usage(hourly: DataFrame, keys: tuple[str, ...] = SENSOR) -> DataFrame:
     """Rows with their ``usage``: the sum less the sum exactly an hour earlier, where both exist.
 
-    The work is split by week, and each week also gets a copy of the hour before it. A copy has no
+    The work is split by day, and each day also gets a copy of the hour before it. A copy has no
     predecessor there, so it gives no second result. Sorting by the minute of the hour keeps rows
     that lie off the hour from coming between a pair.
     """
-    weeks = f"sequence(floor(start_ts / {WEEK}), floor((start_ts + {HOUR}) / {WEEK}))"
-    window = f"(PARTITION BY {', '.join(keys)}, _week ORDER BY pmod(start_ts, {HOUR}), start_ts)"
+    days = f"sequence({day_number('start_ts')}, {day_number(f'(start_ts + {HOUR})')})"
+    window = f"(PARTITION BY {', '.join(keys)}, _day ORDER BY pmod(start_ts, {HOUR}), start_ts)"
     paired = derive(
-        hourly.where("sum IS NOT NULL").selectExpr("*", f"explode({weeks}) AS _week"),
+        hourly.where("sum IS NOT NULL").selectExpr("*", f"explode({days}) AS _day"),
         _sum_before=f"if(lag(start_ts) OVER {window} = start_ts - {HOUR}, lag(sum) OVER {window}, NULL)",
     )
     return derive(paired.where("_sum_before IS NOT NULL"), usage=difference("sum", "_sum_before")).drop(
-        "_week", "_sum_before"
+        "_day", "_sum_before"
     )
 
 

@@ -55,7 +55,8 @@ class BatchedImport:
         draft = target.draft()
         if "batches" not in draft.notes:
             draft.withdraw(*GRAINS.values())
-            draft.commit(batches=_site_ranges(self.sensors, batches), committed=[], rules=asdict(rules))
+            ranges = _site_ranges(self.sensors, batches)
+            draft.commit(batches=ranges, committed=[], rules=asdict(rules), next_id=first_free_id(self.hourly))
 
     def steps(self) -> Iterator[tuple[int, str]]:
         """Work through the uncommitted batches, yielding the batch's number and how far it has come."""
@@ -69,13 +70,14 @@ class BatchedImport:
             table.where(sites) for table in (self.readings, self.sensors, self.hourly, self.short_term)
         )
         draft = self.target.draft()
-        taken = self.hourly.unionByName(draft.read("hourly_stats")) if "hourly_stats" in draft else self.hourly
+        next_id = draft.notes["next_id"]
         with scratch_scope(self.target.spark):
-            new_rows = with_new_ids(backfill_hourly(readings, sensors, hourly, rules), first_free_id(taken))
-            anchors = import_anchors(draft.write("hourly_stats", new_rows, part=batch), sensors, short_term)
+            imported = with_new_ids(backfill_hourly(readings, sensors, hourly, rules), next_id)
+            written = draft.write("hourly_stats", imported, part=batch)
             yield batch, "half written"
-            draft.write("short_term_stats", shift_short_term(short_term, anchors), part=batch)
-            draft.commit(committed=[*draft.notes["committed"], batch])
+            shifted = shift_short_term(short_term, import_anchors(written, sensors, short_term))
+            draft.write("short_term_stats", shifted, part=batch)
+            draft.commit(committed=[*draft.notes["committed"], batch], next_id=max(next_id, first_free_id(written)))
         yield batch, "committed"
 
     def run(self, stop_at: tuple[int, str] | None = None) -> Release:

@@ -17,7 +17,9 @@ from meterspark.operators.reconciliation import (
     measure_seams,
     propose_corrections,
     reconcile_overlap,
+    with_first_hour,
 )
+from meterspark.operators.sites import with_time_zone
 from meterspark.operators.staging import DEFAULT_NOW, clean_history
 from meterspark.plans.history.cleaning import read_history
 from meterspark.sources.tables import read_table, read_tables
@@ -39,8 +41,8 @@ def swapped_tariffs(
 ) -> DataFrame:
     """Detect exchanged peak and off-peak series; providers number the two registers differently."""
     readings, sensors, sites = read_tables(spark, data_dir, "readings", "sensors", "sites")
-    history = clean_history(readings.where(f"channel IN ({literals(TARIFF_CHANNELS)})"), sensors, now)
-    return compare_tariff_registers(history, sites, peak)
+    registers = readings.where(f"channel IN ({literals(TARIFF_CHANNELS)})")
+    return compare_tariff_registers(clean_history(registers, with_time_zone(sensors, sites), now), peak)
 
 
 def usage_level_shifts(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
@@ -61,7 +63,8 @@ def suggest_corrections(spark: SparkSession, data_dir: str, now: int = DEFAULT_N
 
 def seam_report(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
     """Measure the usage that is lost or invented where the imported history meets the recorded one."""
-    return measure_seams(read_history(spark, data_dir, now), read_table(spark, data_dir, "hourly_stats"))
+    readings, sensors, hourly = read_tables(spark, data_dir, "readings", "sensors", "hourly_stats")
+    return measure_seams(clean_history(readings, with_first_hour(sensors, hourly), now))
 
 
 def recorded_gaps_fillable(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,8 @@ def snapshot_sensor_stats(spark: SparkSession, data_dir: str, target: str | None
     """Copy the configured sensors' rows of both tables to CSV files before an import; returns the copy."""
     current = current_rows(*read_tables(spark, data_dir, *GRAINS.values()))
     draft = Target(spark, target).draft()
-    select_sensors(
-        current, read_table(spark, data_dir, "sensors")
-    ).write.csv(draft.reserve("snapshot_files"), header=True)
+    copied = select_sensors(current, read_table(spark, data_dir, "sensors"))
+    copied.write.csv(draft.reserve("snapshot_files"), header=True)
     return read_snapshot_files(spark, draft.commit().folder("snapshot_files"))
 
 
@@ -53,7 +52,7 @@ def restore_from_snapshot(
     draft = open_target(spark, target, data_dir, **tables).draft()
     actions = draft.write("restore_actions", plan_restore(snapshot, current_rows(*tables.values())))
     for grain, name in GRAINS.items():
-        draft.write(name, apply_changes(tables[name], actions.where(f"grain = '{grain}' AND action != 'keep'")))
+        draft.write(name, apply_changes(tables[name], actions.where(f"grain = '{grain}'")))
     return draft.commit().read("restore_actions")
 
 

@@ -2,10 +2,12 @@
 
 import json
 import math
+import sys
 import zipfile
 from dataclasses import replace
 from io import BytesIO
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -17,6 +19,7 @@ from meterspark.plans.backfill.end_to_end import import_exports_end_to_end, stag
 from meterspark.plans.exports import prepare
 from meterspark.plans.exports.checks import infer_export_description, validate_export_files
 from meterspark.sources.targets import Target
+from meterspark.sources.workbooks import open_workbook
 from tests.support import plain_exports
 from tests.support.files import workbook
 from tests.support.tables import START, assert_same, defined, in_order, run_sql, stored_rows, tuples, write_fleet
@@ -43,6 +46,14 @@ def test_workbooks_that_count_days_from_1904(spark, tmp_path):
     assert tuples(prepare.prepare_water_xlsx(spark, fleet)) == [(1, "water", START, 7)]
 
 
+def test_binary_workbooks_go_through_xlrd_where_it_is_installed(monkeypatch):
+    rows = [["Time", ""], ["", ""], [45292.0, "1,5"]]
+    sheet = SimpleNamespace(name="first", nrows=len(rows), row_values=rows.__getitem__)
+    book = SimpleNamespace(sheets=lambda: [sheet], datemode=0)
+    monkeypatch.setitem(sys.modules, "xlrd", SimpleNamespace(open_workbook=lambda file_contents: book))
+    assert open_workbook(b"\xd0\xcf\x11\xe0", 0) == ({"first": {1: {0: "Time"}, 3: {0: 45292.0, 1: "1,5"}}}, 0)
+
+
 def test_all_exports_together_equal_each_on_its_own(spark, any_fleet):
     files = stored_rows(any_fleet, "binary_exports")
     separate = {layout: tuples(defined(f"prepare_{layout}", any_fleet)) for layout in TEXT_LAYOUTS}

@@ -2,12 +2,12 @@
 
 import re
 import statistics
-from itertools import accumulate, combinations
+from itertools import accumulate, permutations
 from random import Random
 
 import pytest
 
-from meterspark.functions.times import WEEK
+from meterspark.functions.times import DAY
 from meterspark.operators.cohorts import meet_fellows, with_cohort
 from meterspark.operators.components import connected_components
 from meterspark.operators.crowding import MOST_LISTED, ROW_LIMIT_SETTING, crowded_sites
@@ -26,7 +26,7 @@ def test_blocks_do_not_change_a_scan(spark, condition):
     random = Random(1)
     rows, expected = [], []
     for site in (1, 2):
-        times = list(accumulate(random.choices((1, WEEK // 3, WEEK, 40 * WEEK), k=80), initial=-3 * WEEK))
+        times = list(accumulate(random.choices((1, DAY // 3, DAY, 40 * DAY), k=80), initial=-3 * DAY))
         values = random.choices((None, 1.0, 5.0, 9.0), k=len(times))
         before = [None, *values[:-1]]
         rises = [
@@ -88,10 +88,10 @@ def test_narrowed_medians_are_exact(spark):
     assert found == {key: statistics.median(values) for key, values in groups.items()}
 
 
-def test_a_large_cohort_gives_each_pair_once(spark):
+def test_a_large_cohort_brings_each_seeker_to_each_fellow_once(spark):
     holdings = spark.range(600).selectExpr("id % 200 AS holder", "id div 200 AS thing")
     members = with_cohort(holdings, ["thing"], "holder").select("cohort", "holder").distinct()
-    assert tuples(meet_fellows(members, members, "holder").drop("cohort")) == list(combinations(range(200), 2))
+    assert tuples(meet_fellows(members, members, "holder").drop("cohort")) == list(permutations(range(200), 2))
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -120,3 +120,28 @@ def test_thousands_of_copies_of_one_history_need_no_pairs(spark):
         "id div 30 AS site_id", "'gas' AS channel", "id % 30 AS ts", "id % 30 + 1 AS value"
     )
     assert tuples(group_shared_meters(readings).drop("site_id").distinct()) == [(0, 5000, 4999)]
+
+
+def test_a_meter_shared_by_thousands_of_different_sites_needs_no_pairs(spark):
+    """Each site also shares a second meter with one other, so at most two sites are alike."""
+    own_pair = "if(id % 60 < 30, 0, id div 120 + 1)"
+    readings = spark.range(10_000 * 60).selectExpr(
+        "id div 60 AS site_id", "'gas' AS channel", f"{own_pair} AS ts", "id % 60 + 1 AS value"
+    )
+    assert tuples(group_shared_meters(readings).drop("site_id").distinct()) == [(0, 10_000, 9_999)]
+
+
+@pytest.mark.parametrize(("period", "least_groups"), [(2000, 1), (8000, 4)])
+def test_links_among_random_overlapping_stretches(spark, odd_fleet, period, least_groups):
+    random = Random(8)
+    stretches = [(site // 2, random.choice(("gas", "water")), random.randrange(0, period, 20)) for site in range(140)]
+    lines = [
+        (site, channel, "high", ts, ts // random.choice((1,) * 200 + (2,)), 1)
+        for site, channel, start in stretches
+        for ts in range(start, start + random.choice((25, 45, 70)))
+    ]
+    lines += [(site + 100, *rest) for site, *rest in lines if site % 9 == 0]
+    readings = arrow_table("readings", [(n, *line) for n, line in enumerate(lines)])
+    expected = defined("link_shared_meters", odd_fleet, readings=readings)
+    assert len(set(expected["group_id"].to_pylist())) >= least_groups
+    assert_same(group_shared_meters(spark.createDataFrame(readings)), expected)

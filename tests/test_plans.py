@@ -51,7 +51,7 @@ def test_crowded_sites_do_not_cost_the_other_readings_a_second_shuffle(plan_of,
 def test_no_window_sorts_a_crowded_series_whole(plan_of, crowded, name):
     plan = plan_of(name)
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
-    assert windows and all(re.search(r"_block#|_week#", window) for window in windows)
+    assert windows and all(re.search(r"_block#|_day#", window) for window in windows)
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|EvalPython", plan)
 
 
