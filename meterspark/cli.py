@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import time
 from collections.abc import Callable, Sequence
@@ -44,6 +45,7 @@ OPTIONS = {
     "dry_run": {"--dry-run": {"action": "store_true", "help": "compute everything and publish nothing"}},
     "batches": {"--batches": {"type": int, "help": "number of batches of sites"}},
     "snapshot_target": {"--snapshot-target": {"help": "target in which the snapshot was taken"}},
+    "database": {"--database": {"type": Path, "help": "JSON file with the JDBC options of a database to stage in"}},
     "description": {"--layout": {"action": "append", "help": _LAYOUT_HELP}},
     "layouts": {"--layout": {"action": "append", "help": f"{_LAYOUT_HELP}, {SERIES_LAYOUT}; may be repeated"}},
     "uploads": {
@@ -124,6 +126,8 @@ def _argument(parameter: str, spark: SparkSession, given: argparse.Namespace) ->
     match parameter:
         case "now":
             return int(time.time()) if given.now is None else given.now
+        case "database":
+            return given.database and json.loads(given.database.read_text(encoding="utf-8"))
         case "description":
             return next(iter(_layouts(given.layout)), None)
         case "layouts":

@@ -2,5 +2,6 @@
 
 Each takes column names or expressions as text and returns an expression as text, for use in
 ``selectExpr``, ``where`` and ``functions.expr``. They use built-in functions only, and give the
-same result in any session time zone and with ANSI mode on or off.
+same result in any session time zone and with ANSI mode on or off. Text is used rather than
+``Column`` objects because each call on one of those is a trip to the JVM, which adds up to seconds.
 """

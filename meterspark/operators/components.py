@@ -2,14 +2,32 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
 grows only with the logarithm of a chain's length, and no node's neighbours are ever collected.
+Between steps each task also flattens the edges that it happens to hold, which saves most of them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meterspark.operators.relational import lookup, summarize
 from meterspark.workspace import materialize
 
 
+def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by one edge per node, to the least node that the batch connects it with."""
+    for batch in batches:
+        ids, ends = np.unique(np.concatenate([batch["node"], batch["parent"]]), return_inverse=True)
+        one, other = np.split(ends, 2)
+        roots = np.arange(len(ids))
+        while (roots[one] != roots[other]).any():
+            np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": ids, "parent": ids[roots]}).filter(ids != ids[roots])
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours, and then its lesser ones, at the least node that it knows."""
 
@@ -20,7 +38,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         "node", "coalesce(least, parent) AS parent"
     )
     small = lookup(large, least_parents(large, "node"), ["node"])
-    return small.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
+    return small.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -29,10 +47,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Turn distinct edges from a ``node`` to a lesser ``parent`` into one edge per node, to its component's least.
+    """Turn edges from a ``node`` to a lesser ``parent`` into one edge per node, to its component's least.
 
     That least node has no row of its own.
     """
-    while not _is_star_forest(edges):
-        edges = materialize(_contract(edges), "components")
-    return edges
+    while True:
+        edges = materialize(edges.mapInArrow(_flatten, "node bigint, parent bigint").distinct(), "components")
+        if _is_star_forest(edges):
+            return edges
+        edges = _contract(edges)

@@ -63,9 +63,13 @@ def accumulate(usage: DataFrame, crowded: str | None = "true") -> DataFrame:
     return derive(totals, value=from_parts("whole", "rest")).select(*usage.columns)
 
 
+def _whole_history(layouts: Sequence[Layout]) -> str:
+    return choose("layout", {layout.name: layout.whole_history for layout in layouts})
+
+
 def _judge_sources(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Per site and layout: whether it is ``refused``, the columns ``found``, and the ``only_file`` that counts."""
-    whole_history = choose("layout", {layout.name: layout.whole_history for layout in layouts})
+    whole_history = _whole_history(layouts)
     added = choose("layout", {layout.name: f"array({literals(layout.step_adds)})" for layout in layouts})
     return summarize(
         records.where(IS_FILE),
@@ -103,7 +107,14 @@ def prepare_series(
 
 def preparation_issues(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """What :func:`prepare_series` leaves out: files, whole sites, channels, and rows by their time's fault."""
-    faulty = derive(records, issue=f"if({IS_FILE}, {FILE_FAULT}, time_fault)").where("issue IS NOT NULL")
+    sources = _judge_sources(records, layouts)
+    file_issue = f"""CASE
+        WHEN NOT {_whole_history(layouts)} THEN {FILE_FAULT}
+        WHEN status != 'ok' THEN status
+        WHEN file_id < only_file THEN 'superseded'
+    END"""
+    files = derive(lookup(records.where(IS_FILE), sources, SOURCE), issue=file_issue)
+    faulty = union([files, derive(records.where(IS_DATA), issue="time_fault")]).where("issue IS NOT NULL")
     in_files = summarize(faulty, [*SOURCE, "file_id", "issue"], row_count=f"nullif(count_if({IS_DATA}), 0)")
 
     def skipped_channels(layout: Layout) -> str:
@@ -114,8 +125,7 @@ def preparation_issues(records: DataFrame, layouts: Sequence[Layout]) -> DataFra
 
     skipped = f"array_distinct({choose('layout', {layout.name: skipped_channels(layout) for layout in layouts})})"
     in_sources = (
-        _judge_sources(records, layouts)
-        .selectExpr(*SOURCE, "refused", f"explode(if(refused, array(NULL), {skipped})) AS channel")
+        sources.selectExpr(*SOURCE, "refused", f"explode(if(refused, array(NULL), {skipped})) AS channel")
         .where("refused OR channel IS NOT NULL")
         .selectExpr(*SOURCE, "if(refused, 'refused_site', 'skipped_channel') AS issue", "channel")
     )

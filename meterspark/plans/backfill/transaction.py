@@ -1,10 +1,11 @@
 """The import for server databases: stage the changes first, then apply them in one step.
 
-The two staging tables have flat, plain types. They can be applied here, to the tables of a target,
-or loaded into a database with :mod:`meterspark.sources.jdbc` and applied there.
+The two staging tables have flat, plain types. They are applied here, to the tables of a target.
+They can also be loaded into a database, and applied there by the SQL script published beside them.
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ from meterspark.operators.staging import DEFAULT_NOW
 from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline
 from meterspark.operators.upsert import ROW, apply_changes, find_anchors, rebuilt_rows, shift_short_term
 from meterspark.plans.publishing import open_target, report_issues
-from meterspark.sources.jdbc import STAGED_OFFSETS, STAGED_UPSERTS
+from meterspark.sources.jdbc import STAGED_OFFSETS, STAGED_UPSERTS, apply_script, load_staging_tables
+from meterspark.sources.storage import Folder
 from meterspark.sources.tables import read_tables
 from meterspark.sources.targets import Release, Target
 from meterspark.workspace import scratch_scope
@@ -48,6 +50,7 @@ def stage_changes(
         upserts = draft.write(STAGED_UPSERTS, changed.select(*ROW, "action", "created_ts", "state", "sum"))
     offsets = derive(find_anchors(upserts, short_term), sum_offset=difference("hourly_sum", "short_term_sum", 6))
     draft.write(STAGED_OFFSETS, offsets.where("sum_offset IS NOT NULL"))
+    Folder(target.spark, draft.reserve("staging_script")).create_text("apply.sql", apply_script())
     report_issues(draft, "unhandled_settings", unhandled_settings(sensors))
     return draft.commit(transaction="staged", now=rules.now)
 
@@ -63,13 +66,23 @@ def apply_staged(target: Target, hourly: DataFrame, short_term: DataFrame) -> Re
 
 
 def backfill_last_load_wins(
-    spark: SparkSession, data_dir: str, target: str | None = None, now: int = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    now: int = DEFAULT_NOW,
+    database: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Import with later loads replacing earlier ones, as one transaction; returns the rows upserted."""
+    """Import with later loads replacing earlier ones, as one transaction; returns the rows upserted.
+
+    With JDBC options as ``database``, the staging tables are loaded into that database too.
+    """
     readings, sensors, hourly, short_term = read_tables(
         spark, data_dir, "readings", "sensors", "hourly_stats", "short_term_stats"
     )
     opened = open_target(spark, target, data_dir, hourly_stats=hourly, short_term_stats=short_term)
     discard_unfinished(opened)
-    stage_changes(opened, readings, sensors, hourly, short_term, ImportRules(now, keep="last", baseline="leading"))
+    rules = ImportRules(now, keep="last", baseline="leading")
+    staged = stage_changes(opened, readings, sensors, hourly, short_term, rules)
+    if database:
+        load_staging_tables(staged, database)
     return apply_staged(opened, hourly, short_term).read(STAGED_UPSERTS)

@@ -11,9 +11,11 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Meter data compresses so well that file sizes say little about sizes in memory.
-    # Anything but a tiny table is broadcast only after its size has been measured.
+    # So only tiny tables are broadcast before they have been measured, and scans get smaller splits.
     "spark.sql.autoBroadcastJoinThreshold": "256k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

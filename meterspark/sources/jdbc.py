@@ -38,11 +38,10 @@ def read_database_table(
 
 
 def load_staging_tables(staged: Release, options: Mapping[str, str], connections: int = 8) -> None:
-    """Copy a release's staged changes into a database. Fails if staging tables are still there."""
+    """Copy a release's staged changes into a database, in place of those of any earlier attempt."""
     for table, types in ((STAGED_UPSERTS, {"createTableColumnTypes": "action VARCHAR(6)"}), (STAGED_OFFSETS, {})):
-        staged.read(table).write.format("jdbc").options(**options, **types).save(
-            dbtable=table, numPartitions=connections
-        )
+        writer = staged.read(table).write.format("jdbc").options(**options, **types)
+        writer.save(mode="overwrite", dbtable=table, numPartitions=connections)
 
 
 def apply_script(hourly_table: str = "hourly_stats", short_term_table: str = "short_term_stats") -> str:

@@ -1,4 +1,7 @@
-"""Preparing and checking provider files, for the jobs that SQL cannot state and for what they write."""
+"""Preparing and checking provider files, for the jobs that SQL cannot state and for what they write.
+
+All file contents here, error pages included, are made up for the tests.
+"""
 
 import json
 import math
@@ -40,6 +43,17 @@ def test_thermostat_archives(spark, any_fleet):
     assert tuples(prepare.prepare_thermostat_zip(spark, any_fleet)) == expected
 
 
+def test_archives_that_do_not_count_are_reported(spark, odd_fleet, target):
+    prepare.prepare_thermostat_zip(spark, odd_fleet, target)
+    issues = Target(spark, target).release().read("preparation_issues").where("row_count IS NULL")
+    assert tuples(issues.select("file_id", "issue")) == [
+        (14, "superseded"),
+        (16, "wrong_structure"),
+        (17, "wrong_structure"),
+        (18, "unreadable"),
+    ]
+
+
 def test_workbooks_that_count_days_from_1904(spark, tmp_path):
     content = workbook({"first": [["TIMESTAMP", "VERBR_IN_M3_TOTAAL"], [45292 - 1462, 7]]}, from_1904=True)
     fleet = write_fleet(tmp_path, binary_exports=[(1, 1, "water_xlsx", "a.xlsx", content)])

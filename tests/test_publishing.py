@@ -3,6 +3,7 @@
 import sqlite3
 from contextlib import closing
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -169,6 +170,16 @@ def test_jobs_chain_in_place_from_settings_to_restore(spark, fleet, target):
     assert [tuples(table) for table in read_tables(spark, fleet, *GRAINS.values())] == [HOURLY, SHORT_TERM]
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    def session(master):
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert Path(shared_folder(session("local[2]"))).is_dir()
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session(master))
+
+
 def test_a_scope_clears_only_its_own_scratch_tables(spark):
     def folder_of(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent
