@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from meterspark.functions.times import date_of
-from meterspark.operators.relational import derive, lookup, summarize
+from meterspark.operators.crowding import crowded_sites, salted_join
+from meterspark.operators.relational import derive, summarize
 from meterspark.schemas import SENSOR
 
 HEATING_BELOW_CELSIUS = 18
@@ -12,7 +13,8 @@ HEATING_BELOW_CELSIUS = 18
 def heating_degrees(hourly: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per site and UTC day, by how many ``degrees`` the mean of its thermometers stayed below 18 °C."""
     thermometers = catalogue.where("unit_of_measurement = '°C'").selectExpr("site_id", "id AS metadata_id")
-    temperatures = lookup(hourly.where("mean IS NOT NULL"), thermometers, SENSOR, "left_semi")
+    means = hourly.where("mean IS NOT NULL")
+    temperatures = salted_join(means, thermometers, SENSOR, crowded_sites(means), "left_semi")
     return summarize(
         derive(temperatures, usage_date=date_of("start_ts")),
         ["site_id", "usage_date"],

@@ -43,7 +43,7 @@ def _wave(amount: str, cycles: int) -> str:
 
 def usage_features(hourly: DataFrame) -> DataFrame:
     """The ``features`` and the site's ``fold``, for each sensor with 24 or more positive usages."""
-    usage = hourly_usage(hourly.select(*SENSOR, "start_ts", "sum")).where("usage >= 0")
+    usage = hourly_usage(hourly).where("usage >= 0")
     hours = summarize(
         derive(usage, hour=hour_of_day("start_ts"), size="ln(usage)"),
         [*SENSOR, "hour"],

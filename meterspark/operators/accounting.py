@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from meterspark.functions.text import literals
 from meterspark.functions.times import whole_seconds
-from meterspark.operators.relational import lookup, summarize
+from meterspark.operators.crowding import crowded_sites, salted_join
+from meterspark.operators.relational import summarize
 from meterspark.operators.staging import DEFAULT_NOW, complete_readings
 from meterspark.operators.timeline import ImportRules, import_bounds
 from meterspark.schemas import CHANNEL, RESOLUTIONS, SERIES
@@ -24,7 +25,8 @@ def account_for_readings(
     bounds = materialize(import_bounds(complete_readings(readings), sensors, hourly, ImportRules(now)), "import-bounds")
 
     # All lines of one time are judged together: one of them goes on, and the rest are duplicates.
-    times = lookup(summarize(lines, [*SERIES, "ts"], lines="count(*)"), bounds, CHANNEL, "left").selectExpr(
+    counted = summarize(lines, [*SERIES, "ts"], lines="count(*)")
+    times = salted_join(counted, bounds, CHANNEL, crowded_sites(readings), "left", spread_by="ts").selectExpr(
         *CHANNEL,
         "lines",
         "if(metadata_id IS NULL OR ts IS NULL, 0, lines - 1) AS duplicates",

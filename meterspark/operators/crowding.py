@@ -1,11 +1,19 @@
-"""Find the sites whose rows are too many to share a task."""
+"""Find the sites whose rows are too many for one task, and spread them out in joins."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from meterspark.operators.relational import derive, lookup
+
 ROW_LIMIT_SETTING = "spark.meterspark.crowdedSiteRows"
 NEVER_CROWDED = 100_000
 ALWAYS_CROWDED = 5_000_000
 MOST_LISTED = 1000
+ALL_SITES = "true"
+
+# Salts fall on tasks at random, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 8
 
 
 def crowded_sites(rows: DataFrame) -> str | None:
@@ -24,5 +32,30 @@ def crowded_sites(rows: DataFrame) -> str | None:
         limit = min(rows.count() // int(settings.get("spark.sql.shuffle.partitions")), ALWAYS_CROWDED)
     crowded = sorted(site_id for site_id, size in largest if size > limit)
     if len(crowded) > MOST_LISTED:
-        return "true"
+        return ALL_SITES
     return f"site_id IN ({', '.join(map(str, crowded))})" if crowded else None
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    crowded: str | None,
+    how: str = "inner",
+    spread_by: str = "start_ts",
+    keep_salt: bool = False,
+) -> DataFrame:
+    """Join a site's ``rows`` to its few rows in ``table``, dealing those of ``crowded`` sites over all tasks.
+
+    Only the crowded sites' part of the table is repeated. If all sites count as crowded that would
+    be too much, and the splitting is left to :func:`lookup`. With ``keep_salt``, a window that is
+    partitioned by the keys and ``_salt`` can reuse the join's shuffle.
+    """
+    if crowded in (None, ALL_SITES):
+        joined = lookup(rows, table, keys, how) if crowded else rows.join(table, list(keys), how)
+        return derive(joined, _salt="0") if keep_salt else joined
+    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = derive(rows, _salt=f"if({crowded}, pmod(xxhash64({spread_by}), {salts}), 0)")
+    repeated = table.selectExpr("*", f"explode(sequence(0L, if({crowded}, {salts - 1}, 0))) AS _salt")
+    joined = dealt.join(repeated, [*keys, "_salt"], how)
+    return joined if keep_salt else joined.drop("_salt")

@@ -81,7 +81,7 @@ def _score_usage(usage: DataFrame, crowded: str | None, least_usages: int) -> Da
 def find_unusual_hours(hourly: DataFrame, least_usages: int = 7) -> DataFrame:
     """Usages far from the median of their sensor and UTC hour of day, measured in median deviations."""
     # In thousandths, medians and deviations are exact in binary.
-    usage = hourly_usage(hourly.select(*SENSOR, "start_ts", "sum")).selectExpr(
+    usage = hourly_usage(hourly).selectExpr(
         *SENSOR, "start_ts", "usage", f"{hour_of_day('start_ts')} AS hour", "rint(usage * 1000) AS level"
     )
     crowded = crowded_sites(hourly)

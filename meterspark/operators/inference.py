@@ -113,11 +113,11 @@ def _best_ways(rows: DataFrame) -> DataFrame:
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    """One row per time or number cell, with the ``labels`` of its row that say something about a channel."""
-    telling = _hints("label.text", *(topic for topic in _HINTS if topic not in ("time", "register", "daily")))
-    labels = "transform(cells, (text, i) -> struct(get(names, i) AS column, if(kinds[i] = 'word', text, NULL) AS text))"
-    labelled = derive(rows, labels=f"sort_array(filter({labels}, label -> label.column IS NOT NULL AND {telling}))")
-    cells = labelled.selectExpr("*", "posexplode(cells) AS (place, text)")
+    """One row per time or number cell, with a number's rough ``size`` and the words in its row as ``labels``."""
+    labels = "transform(cells, (text, i) -> struct(get(names, i) AS column, text))"
+    cells = derive(rows, labels=f"filter({labels}, (label, i) -> kinds[i] = 'word')").selectExpr(
+        "*", "posexplode(cells) AS (place, text)"
+    )
     named = cells.selectExpr(
         "layout",
         "file_id",
@@ -127,22 +127,34 @@ def _cells(rows: DataFrame) -> DataFrame:
         "trim(text) AS text",
         "kinds[place] AS kind",
         "coalesce(stored[place], false) AS stored",
-    ).where("column IS NOT NULL AND kind IN ('date', 'clock', 'number')")
-    digits = literal(r"[.,](?=.*[.,])")
+    )
+    # The notation is not known yet, so the last mark in a number is taken for the decimal one.
+    earlier_marks = literal(r"\.(?=.*\.)")
+    pointed = "replace(text, ',', '.')"
+    ungrouped = f"regexp_replace({pointed}, {earlier_marks}, '')"
+    size = f"coalesce(try_cast({pointed} AS DOUBLE), try_cast({ungrouped} AS DOUBLE))"
     sized = derive(
-        named,
-        size=f"if(kind = 'number', try_cast(replace(regexp_replace(text, {digits}, ''), ',', '.') AS DOUBLE), NULL)",
+        named.where("column IS NOT NULL AND kind IN ('date', 'clock', 'number')"),
+        size=f"if(kind = 'number', {size}, NULL)",
     )
     counts_days = f"stored AND size BETWEEN {SPREADSHEET_EPOCH_DAY} AND 3 * {SPREADSHEET_EPOCH_DAY}"
-    counts_time = f"size BETWEEN 1e9 AND 4e9 OR ({counts_days})"
-    return derive(sized, kind=f"if({_hints('column', 'time')} AND ({counts_time}), 'counted_time', kind)")
+    counts_time = f"(size BETWEEN 1e9 AND 4e9 OR ({counts_days})) AND {_hints('column', 'time')}"
+    return derive(sized, kind=f"if({counts_time}, 'counted_time', kind)")
+
+
+def _shapes(cells: DataFrame) -> DataFrame:
+    """Count the cells by shape. Only the leading digits, which can tell a day from a month, stay as they are."""
+    kept = "if(kind = 'date', 5, 1)"
+    shape = f"concat(left(text, {kept}), translate(substring(text, {kept} + 1), '012345678', '999999999'))"
+    shaped = derive(cells, text=f"if(stored, NULL, {shape})")
+    return summarize(shaped, ["layout", "column", "kind", "text"], cells="count(*)")
 
 
 def _notations(cells: DataFrame) -> DataFrame:
     """Per layout: its time columns and pattern, and the marks in its numbers."""
 
     def written(kind: str, shape: str) -> str:
-        return f"count_if(kind = '{kind}' AND NOT stored AND text RLIKE {literal(shape)})"
+        return f"sum(if(kind = '{kind}' AND text RLIKE {literal(shape)}, cells, 0))"
 
     pattern = "text"
     for shape, letters in _PATTERN_PARTS:
@@ -150,11 +162,11 @@ def _notations(cells: DataFrame) -> DataFrame:
     above_12, grouped = r"(1[3-9]|[23]\d)", r"^[+-]?[1-9]\d{0,2}(,\d{3})+(\.\d+)?$"
     month_first, day_first = rf"^\d\d?\D{above_12}\D", rf"^{above_12}\D"
     columns = summarize(
-        cells,
+        _shapes(cells),
         ["layout", "column"],
-        dates="count_if(kind IN ('date', 'counted_time'))",
-        clocks="count_if(kind = 'clock')",
-        pattern=f"mode(if(kind IN ('date', 'clock'), {pattern}, NULL), true)",
+        dates="sum(if(kind IN ('date', 'counted_time'), cells, 0))",
+        clocks="sum(if(kind = 'clock', cells, 0))",
+        pattern=f"max_by({pattern}, struct(cells, text)) FILTER (WHERE kind IN ('date', 'clock'))",
         month_first=f"{written('date', month_first)} > {written('date', day_first)}",
         decimal_commas=written("number", rf"^(?!{grouped}).*,\d+$"),
         decimal_points=written("number", r"\.\d+$"),
@@ -214,11 +226,13 @@ def _channels(cells: DataFrame) -> DataFrame:
         rises="count_if(move > 0)",
         falls="count_if(move < 0)",
     )
+    telling = _hints("label.text", *(topic for topic in _HINTS if topic not in ("time", "register", "daily")))
+    labelled = derive_once(moves, clues=f"sort_array(filter(labels, label -> label.column IS NOT NULL AND {telling}))")
     named = derive(
-        derive(moves, words="concat_ws(' ', labels.text, column)"),
+        derive(labelled, words="concat_ws(' ', clues.text, column)"),
         name=_channel_name("words"),
         resolution=f"if({_hints('words', 'daily')}, 'low', 'high')",
-        filters=f"transform(labels, label -> struct(label.column AS column, {as_pattern} AS pattern))",
+        filters=f"transform(clues, label -> struct(label.column AS column, {as_pattern} AS pattern))",
     )
     sources = summarize(
         named.where("name IS NOT NULL"),

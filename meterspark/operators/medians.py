@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from meterspark.operators.relational import derive, lookup, summarize
+from meterspark.operators.crowding import ALL_SITES, salted_join
+from meterspark.operators.relational import derive, summarize
 
 # The sketch misplaces a rank by at most 1 / accuracy, a fifth of the bracket's half width.
 SKETCH_ACCURACY = 10_000
@@ -12,23 +13,26 @@ BRACKET = (0.4995, 0.5005)
 
 
 def summarize_with_median(
-    rows: DataFrame, keys: Sequence[str], name: str, value: str, crowded: str | None = "true", **aggregates: str
+    rows: DataFrame, keys: Sequence[str], name: str, value: str, crowded: str | None = ALL_SITES, **aggregates: str
 ) -> DataFrame:
     """One row per key, with the exact median of a non-null ``value`` as ``name``, and further aggregates.
 
     Spark's ``median`` keeps all distinct values of a group in memory. For groups that may be
     ``crowded``, a sketch first finds two values that enclose the median, and everything outside
     them is moved onto them. That leaves the median where it is, and a thousandth of the values.
+    Where crowded sites are listed, their rows are spread out by ``start_ts``.
     """
     if crowded:
         sketch = f"approx_percentile({value}, array{BRACKET}, {SKETCH_ACCURACY})"
-        rows = lookup(rows, summarize(rows.where(crowded), keys, _bracket=sketch), keys, "left")
+        rows = salted_join(rows, summarize(rows.where(crowded), keys, _bracket=sketch), keys, crowded, "left")
         value = f"greatest(_bracket[0], least(_bracket[1], {value}))"
     return summarize(rows, keys, **aggregates, **{name: f"median({value})"})
 
 
-def with_median(rows: DataFrame, keys: Sequence[str], name: str, value: str, crowded: str | None = "true") -> DataFrame:
+def with_median(
+    rows: DataFrame, keys: Sequence[str], name: str, value: str, crowded: str | None = ALL_SITES
+) -> DataFrame:
     """Add to each row the exact median of its group."""
     if crowded:
-        return lookup(rows, summarize_with_median(rows, keys, name, value, crowded), keys)
+        return salted_join(rows, summarize_with_median(rows, keys, name, value, crowded), keys, crowded)
     return derive(rows, **{name: f"median({value}) OVER (PARTITION BY {', '.join(keys)})"})

@@ -8,6 +8,7 @@ from meterspark.functions.numbers import from_parts, rest_part, whole_part
 from meterspark.functions.text import choose, identifier, literal, literals
 from meterspark.functions.times import HOUR, hour_start, whole_seconds
 from meterspark.layouts import Channel, Layout
+from meterspark.operators.crowding import ALL_SITES, salted_join
 from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.operators.series import TimeSeries
 from meterspark.sources.records import IS_DATA, IS_FILE, IS_TIMED, number_cell, text_cell
@@ -53,7 +54,7 @@ def split_channels(rows: DataFrame, layout: Layout, channels: Sequence[Channel])
     )
 
 
-def accumulate(usage: DataFrame, crowded: str | None = "true") -> DataFrame:
+def accumulate(usage: DataFrame, crowded: str | None = ALL_SITES) -> DataFrame:
     """Turn each series' usage per interval into a running total across all its files; missing usage is 0.
 
     Times repeat where files overlap, so a crowded site's blocks are an hour rather than a day.
@@ -81,7 +82,7 @@ def _judge_sources(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def prepare_series(
-    records: DataFrame, layouts: Sequence[Layout], crowded: str | None = "true", raw_times: bool = False
+    records: DataFrame, layouts: Sequence[Layout], crowded: str | None = ALL_SITES, raw_times: bool = False
 ) -> DataFrame:
     """The cumulative series in the records, repeats kept, with the file and position of each reading.
 
@@ -98,9 +99,8 @@ def prepare_series(
             if (channels := [channel for channel in layout.channels if channel.accumulate == accumulated])
         ]
         if splits:
-            rows = lookup(union(splits), sources, SOURCE).where(accepted).select(
-                *PREPARED_SERIES, "ts", "value", *FILE_ORDER
-            )
+            judged = salted_join(union(splits), sources, SOURCE, crowded, spread_by="file_id")
+            rows = judged.where(accepted).select(*PREPARED_SERIES, "ts", "value", *FILE_ORDER)
             parts.append(accumulate(rows, crowded) if accumulated else rows)
     return union(parts)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import difference
-from meterspark.operators.crowding import crowded_sites
+from meterspark.operators.crowding import crowded_sites, salted_join
 from meterspark.operators.relational import derive, lookup, summarize
 from meterspark.operators.series import TimeSeries
 from meterspark.operators.staging import dedupe_readings, plausible_readings, staged_series
@@ -92,7 +92,8 @@ def _shared_times(plausible: DataFrame, handovers: DataFrame) -> DataFrame:
         "first_ts",
         "least(last_ts, previous_last_ts) AS last_ts",
     )
-    overlapping = lookup(plausible, parties, LOAD).where("ts >= first_ts AND ts <= last_ts")
+    lines = salted_join(plausible, parties, LOAD, crowded_sites(plausible), spread_by="reading_id")
+    overlapping = lines.where("ts >= first_ts AND ts <= last_ts")
     times = summarize(overlapping, [*MOMENT, "later_load_id"], in_both="min(load_id) < max(load_id)")
     shared = summarize(times, [*SERIES, "later_load_id"], shared_times="count_if(in_both)")
     return shared.withColumnRenamed("later_load_id", "load_id")

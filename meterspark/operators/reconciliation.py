@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import difference, product, rounded
 from meterspark.functions.times import HOUR
-from meterspark.operators.crowding import crowded_sites
+from meterspark.operators.crowding import crowded_sites, salted_join
 from meterspark.operators.medians import summarize_with_median
-from meterspark.operators.relational import derive, lookup, summarize, union
+from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.series import TimeSeries
 from meterspark.operators.settings import by_sensor
 from meterspark.operators.staging import complete_readings
@@ -20,13 +20,13 @@ def reconcile_overlap(history: TimeSeries, hourly: DataFrame) -> DataFrame:
     A median ratio near 1 ``agrees``; one that is off by a factor of 500 or more is a ``wrong_unit``.
     """
     states = hourly.where("state > 0").selectExpr(
-        "site_id", "metadata_id AS sensor_id", f"start_ts + {HOUR} AS ts", "state"
+        "site_id", "metadata_id AS sensor_id", f"start_ts + {HOUR} AS ts", "start_ts", "state"
     )
     pairs = derive(history.rows.where("value > 0"), ts="double(ts)").join(
         states.hint("merge"), ["site_id", "sensor_id", "ts"]
     )
     compared = summarize_with_median(
-        materialize(pairs.select(*CHANNEL, "value", "state"), "overlap") if history.crowded else pairs,
+        materialize(pairs.select(*CHANNEL, "start_ts", "value", "state"), "overlap") if history.crowded else pairs,
         CHANNEL,
         "median_ratio",
         "value / state",
@@ -92,9 +92,10 @@ def measure_seams(history: TimeSeries) -> DataFrame:
 def find_outages(sensors: DataFrame, hourly: DataFrame) -> DataFrame:
     """Per configured channel, consecutive recorded sums that lie more than an hour apart."""
     channels = by_sensor(sensors).select(*SENSOR, "channel")
-    sums = lookup(hourly.where("sum IS NOT NULL").select(*SENSOR, "start_ts", "sum"), channels, SENSOR)
+    crowded = crowded_sites(hourly)
+    sums = salted_join(hourly.where("sum IS NOT NULL").select(*SENSOR, "start_ts", "sum"), channels, SENSOR, crowded)
     return (
-        TimeSeries(sums, CHANNEL, "start_ts", crowded_sites(hourly))
+        TimeSeries(sums, (*SENSOR, "channel"), "start_ts", crowded)
         .with_previous("sum")
         .where(f"start_ts - previous_start_ts > {HOUR}")
         .selectExpr(
@@ -112,11 +113,12 @@ def count_staged_within(outages: DataFrame, readings: DataFrame) -> DataFrame:
     A range join would compare every reading of a channel with each of its outages. Here the ends
     of the outages are sorted in among the readings, and the running counts at them are subtracted.
     """
-    times = lookup(complete_readings(readings), outages.select(*CHANNEL).distinct(), CHANNEL, "left_semi")
+    crowded = crowded_sites(union(table.select("site_id") for table in (readings, outages)))
+    channels = outages.select(*CHANNEL).distinct()
+    times = salted_join(complete_readings(readings), channels, CHANNEL, crowded, "left_semi", spread_by="reading_id")
     ticks = times.selectExpr(*CHANNEL, "ts", "0 AS edge").distinct()
     # At equal times an outage's end sorts before the reading, and its beginning after it.
     ends = outages.selectExpr("*", "stack(2, to_ts, -1, from_ts, 1) AS (ts, edge)")
-    crowded = crowded_sites(union(table.select("site_id") for table in (readings, outages)))
     counted = TimeSeries(union([ticks, ends]), CHANNEL, "ts", crowded, ties=("edge",)).with_totals(
         seen="if(edge = 0, 1, 0)"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from meterspark.functions.numbers import balance, difference, from_parts, rest_part, total, whole_part
 from meterspark.functions.times import HOUR, PeakHours, date_of, in_range, month_of, to_clock
 from meterspark.functions.units import in_billing_unit, unit_fits
+from meterspark.operators.crowding import crowded_sites
 from meterspark.operators.medians import summarize_with_median
 from meterspark.operators.relational import derive, summarize
 from meterspark.operators.settings import by_sensor, handled_sensors, with_catalogue
@@ -28,7 +29,7 @@ def usage_per_local_day(hourly: DataFrame, sites: DataFrame) -> DataFrame:
     The steps between consecutive sums add up to the last sum less the one before the first. So the
     rows are reduced to stretches of one day and clock offset, and only those go through a window.
     """
-    sums = with_time_zone(hourly.where(f"sum IS NOT NULL AND {in_range('start_ts')}"), sites)
+    sums = with_time_zone(hourly.where(f"sum IS NOT NULL AND {in_range('start_ts')}"), sites, crowded_sites(hourly))
     timed = derive(sums, clock=to_clock("start_ts", "time_zone"))
     stretches = summarize(
         derive(timed, usage_date=date_of("clock"), clock_offset="clock - floor(start_ts)"),

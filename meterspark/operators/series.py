@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from meterspark.functions.text import identifier
 from meterspark.functions.times import DAY
+from meterspark.operators.crowding import ALL_SITES
 from meterspark.operators.relational import derive, lookup, summarize
 from meterspark.workspace import materialize
 
@@ -43,7 +44,7 @@ class TimeSeries:
     rows: DataFrame
     keys: tuple[str, ...]
     time: str = "ts"
-    crowded: str | None = "true"
+    crowded: str | None = ALL_SITES
     ties: tuple[str, ...] = ()
     block_width: int = DAY
 

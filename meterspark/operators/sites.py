@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.text import literals
+from meterspark.operators.crowding import ALL_SITES, salted_join
 from meterspark.operators.relational import derive, lookup
 
 
@@ -12,10 +13,13 @@ def _known_zones(spark: SparkSession) -> list[str]:
     return sorted(zones.toString().strip("[]").split(", "))
 
 
-def with_time_zone(rows: DataFrame, sites: DataFrame) -> DataFrame:
+def with_time_zone(
+    rows: DataFrame, sites: DataFrame, crowded: str | None = ALL_SITES, spread_by: str = "start_ts"
+) -> DataFrame:
     """Add the site's ``time_zone``; UTC where the site or its zone is not known."""
     zones = sites.where(f"time_zone IN ({literals(_known_zones(rows.sparkSession))})").select("site_id", "time_zone")
-    return derive(lookup(rows, zones, ["site_id"], "left"), time_zone="coalesce(time_zone, 'UTC')")
+    zoned = salted_join(rows, zones, ["site_id"], crowded, "left", spread_by)
+    return derive(zoned, time_zone="coalesce(time_zone, 'UTC')")
 
 
 def with_site_traits(rows: DataFrame, sites: DataFrame, *traits: str) -> DataFrame:

@@ -20,8 +20,8 @@ from meterspark.functions.numbers import (
     whole_part,
 )
 from meterspark.functions.text import identifier, literals
-from meterspark.operators.crowding import crowded_sites
-from meterspark.operators.relational import derive, lookup, summarize, union
+from meterspark.operators.crowding import crowded_sites, salted_join
+from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.series import TimeSeries
 from meterspark.operators.settings import handled_sensors
 from meterspark.operators.staging import DEFAULT_NOW, Keep, complete_readings, dedupe_crowded, series_starts
@@ -87,7 +87,7 @@ def stitch_timeline(readings: DataFrame, sensors: DataFrame, hourly: DataFrame,
     complete = complete_readings(readings.where(f"resolution IN ({literals(RESOLUTIONS)})"))
     bounds = materialize(import_bounds(complete, sensors, hourly, rules), "import-bounds")
     crowded = crowded_sites(union(table.select("site_id") for table in (readings, hourly)))
-    by_channel = lookup(hourly, bounds.select(*SENSOR, "channel"), SENSOR).drop("metadata_id")
+    by_channel = salted_join(hourly, bounds.select(*SENSOR, "channel"), SENSOR, crowded).drop("metadata_id")
     recorded = derive(by_channel, origin="'recorded'")
 
     def with_recorded(lines: DataFrame) -> TimeSeries:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import balance, difference, rises_by_more
-from meterspark.operators.relational import derive, lookup, summarize, union
+from meterspark.operators.crowding import crowded_sites, salted_join
+from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.settings import handled_sensors, mark_handled
 from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline
 from meterspark.schemas import CHANNEL, SENSOR
@@ -50,7 +51,7 @@ def backfill_hourly(
     needs no join of the result back to the table.
     """
     rebuilt = rebuilt_rows(build_timeline(readings, sensors, hourly, rules), rules)
-    untouched = lookup(hourly, handled_sensors(sensors), SENSOR, "left_anti")
+    untouched = salted_join(hourly, handled_sensors(sensors), SENSOR, crowded_sites(hourly), "left_anti")
     return union([rebuilt.select(*hourly.columns), untouched])
 
 
@@ -101,7 +102,8 @@ def import_anchors(new_hourly: DataFrame, sensors: DataFrame, short_term: DataFr
 
 
 def _with_shifted_sum(short_term: DataFrame, anchors: DataFrame) -> DataFrame:
-    anchored = lookup(short_term, anchors.select(*SENSOR, "hourly_sum", "short_term_sum"), SENSOR, "left")
+    sums = anchors.select(*SENSOR, "hourly_sum", "short_term_sum")
+    anchored = salted_join(short_term, sums, SENSOR, crowded_sites(short_term), "left")
     return derive(anchored, new_sum=f"coalesce({balance(['sum', 'hourly_sum'], ['short_term_sum'], 6)}, sum)")
 
 

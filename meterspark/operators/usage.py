@@ -5,36 +5,42 @@ from pyspark.sql import DataFrame
 from meterspark.functions.numbers import difference, total
 from meterspark.functions.times import HOUR, date_of, day_number, hour_of_day, on_the_hour
 from meterspark.functions.units import in_billing_unit, is_energy
+from meterspark.operators.crowding import crowded_sites, salted_join
 from meterspark.operators.relational import derive, lookup, summarize
 from meterspark.operators.settings import by_sensor, with_catalogue
-from meterspark.schemas import CHANNEL, SENSOR
+from meterspark.schemas import SENSOR
 from meterspark.workspace import materialize
 
 FROM_GRID = "startswith(channel, 'elec_feed_in')"
 TO_GRID = "startswith(channel, 'elec_feed_out')"
 
 
-def hourly_usage(hourly: DataFrame, keys: tuple[str, ...] = SENSOR) -> DataFrame:
-    """Rows with their ``usage``: the sum less the sum exactly an hour earlier, where both exist.
+def _by_day(hourly: DataFrame) -> DataFrame:
+    """The sums by ``_day``, where each day also gets a copy of the hour before it."""
+    days = f"sequence({day_number('start_ts')}, {day_number(f'(start_ts + {HOUR})')})"
+    return hourly.where("sum IS NOT NULL").selectExpr(*SENSOR, "start_ts", "sum", f"explode({days}) AS _day")
+
 
-    The work is split by day, and each day also gets a copy of the hour before it. A copy has no
-    predecessor there, so it gives no second result. Sorting by the minute of the hour keeps rows
-    that lie off the hour from coming between a pair.
+def _subtract_hour_before(days: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """A copied hour has no predecessor in its day, so it gives no second result.
+
+    Sorting by the minute of the hour keeps rows that lie off the hour from coming between a pair.
     """
-    days = f"sequence({day_number('start_ts')}, {day_number(f'(start_ts + {HOUR})')})"
     window = f"(PARTITION BY {', '.join(keys)}, _day ORDER BY pmod(start_ts, {HOUR}), start_ts)"
-    paired = derive(
-        hourly.where("sum IS NOT NULL").selectExpr("*", f"explode({days}) AS _day"),
-        _sum_before=f"if(lag(start_ts) OVER {window} = start_ts - {HOUR}, lag(sum) OVER {window}, NULL)",
-    )
-    return derive(paired.where("_sum_before IS NOT NULL"), usage=difference("sum", "_sum_before")).drop(
-        "_day", "_sum_before"
-    )
+    before = f"if(lag(start_ts) OVER {window} = start_ts - {HOUR}, lag(sum) OVER {window}, NULL)"
+    paired = derive(days, _sum_before=before).where("_sum_before IS NOT NULL")
+    return derive(paired, usage=difference("sum", "_sum_before")).drop("_day", "_sum_before")
+
+
+def hourly_usage(hourly: DataFrame) -> DataFrame:
+    """Each sensor's ``usage``: its sum less the sum exactly an hour earlier, where both exist."""
+    return _subtract_hour_before(_by_day(hourly), SENSOR)
 
 
 def channel_usage(hourly: DataFrame, settings: DataFrame) -> DataFrame:
     """The hourly usage of each settings row's sensor, with that row's columns."""
-    return hourly_usage(lookup(hourly.select(*SENSOR, "start_ts", "sum"), settings, SENSOR), CHANNEL)
+    days = salted_join(_by_day(hourly), settings, SENSOR, crowded_sites(hourly), spread_by="_day", keep_salt=True)
+    return _subtract_hour_before(days, (*SENSOR, "_salt", "channel")).drop("_salt")
 
 
 def counted_usage(hourly: DataFrame, settings: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterspark.operators.crowding import crowded_sites, salted_join
 from meterspark.operators.migration import former_readings
-from meterspark.operators.relational import derive, lookup, summarize
+from meterspark.operators.relational import derive, summarize
 from meterspark.operators.settings import handled_sensors
 from meterspark.operators.staging import DEFAULT_NOW
 from meterspark.operators.timeline import ImportRules
@@ -52,6 +53,7 @@ def migrate_recorder_history(
         concerned = job.sensors.join(matched.where("hours > 0"), ["site_id", "sensor_id"], "left_semi")
         settings = job.draft.write("migration_settings", derive(concerned, correction="1D"))
         release = job.publish(readings, ImportRules(now), settings)
-    return lookup(release.read("hourly_stats"), handled_sensors(settings), SENSOR, "left_semi").selectExpr(
+    hourly = release.read("hourly_stats")
+    return salted_join(hourly, handled_sensors(settings), SENSOR, crowded_sites(hourly), "left_semi").selectExpr(
         *SENSOR, "start_ts", "state", "sum", f"id >= {job.first_new_id} AS inserted"
     )

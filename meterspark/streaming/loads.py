@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.times import in_range, whole_seconds
+from meterspark.operators.crowding import crowded_sites, salted_join
 from meterspark.operators.preparation import FILE_FAULT, layout_rows, split_channels
-from meterspark.operators.relational import derive, lookup, summarize, union
+from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.settings import handled_sensors
 from meterspark.operators.staging import DEFAULT_NOW, complete_readings, dedupe_readings, plausible_readings
 from meterspark.operators.timeline import ImportRules
@@ -107,7 +108,7 @@ def stream_backfill(
         rebuilt = backfill_hourly(
             received,
             affected.withColumnRenamed("metadata_id", "sensor_id"),
-            lookup(recorded, affected, SENSOR, "left_semi"),
+            salted_join(recorded, affected, SENSOR, crowded_sites(recorded), "left_semi"),
             rules,
         )
         touched.replace(IMPORTED, rebuilt, affected, SENSOR)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.numbers import difference
 from meterspark.functions.times import HOUR, day_number
-from meterspark.operators.crowding import crowded_sites
+from meterspark.operators.crowding import crowded_sites, salted_join
 from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.operators.series import TimeSeries
 from meterspark.operators.settings import by_sensor
@@ -43,9 +43,8 @@ def _rows_to_judge(draft: Draft, arrived: DataFrame, sites: Touched) -> DataFram
     days = arrived.select(*SENSOR_DAY).distinct()
     states = Touched.days(draft, arrived, "start_ts").merge("states", arrived, lambda rows: rows.distinct())
     edges = sites.merge("day_edges", _as_edges(arrived), _combine_edges)
-    other_days = lookup(
-        edges, days.select(*SENSOR).distinct(), SENSOR, "left_semi"
-    ).join(days, list(SENSOR_DAY), "left_anti")
+    own_edges = edges.join(days.select(*SENSOR).distinct(), list(SENSOR), "left_semi")
+    other_days = own_edges.join(days, list(SENSOR_DAY), "left_anti")
     both_ends = ", ".join(f"struct({end}_ts AS start_ts, {end}_state AS state)" for end in ("first", "last"))
     outline = other_days.selectExpr(*SENSOR, f"inline(array_distinct(array({both_ends})))", "false AS revisited")
     revisited = derive(states.join(days, list(SENSOR_DAY), "left_semi").drop("day"), revisited="true")
@@ -67,13 +66,16 @@ def stream_meter_alerts(
     END"""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = lookup(batch.where("state IS NOT NULL"), settings, SENSOR, "left_semi").selectExpr(
+        crowded = crowded_sites(batch)
+        arrived = salted_join(batch.where("state IS NOT NULL"), settings, SENSOR, crowded, "left_semi").selectExpr(
             *SENSOR, f"{day_number('start_ts')} AS day", "start_ts", "state"
         )
         arrived = materialize(arrived, "arrived-states")
         sites = Touched.sites(draft, arrived)
         deltas = derive(_rows_to_judge(draft, arrived, sites), delta=difference("state", "previous_state"))
-        judged = lookup(deltas, settings, SENSOR).selectExpr(*CHANNEL, "start_ts", "state", "delta", f"{kind} AS kind")
+        judged = salted_join(deltas, settings, SENSOR, crowded).selectExpr(
+            *CHANNEL, "start_ts", "state", "delta", f"{kind} AS kind"
+        )
         judged = materialize(judged, "judged-states")
         sites.replace("alerts", judged.where("kind IS NOT NULL"), judged, [*CHANNEL, "start_ts"])
 

@@ -10,7 +10,7 @@ import pytest
 from meterspark.functions.times import DAY
 from meterspark.operators.cohorts import meet_fellows, with_cohort
 from meterspark.operators.components import connected_components
-from meterspark.operators.crowding import MOST_LISTED, ROW_LIMIT_SETTING, crowded_sites
+from meterspark.operators.crowding import MOST_LISTED, ROW_LIMIT_SETTING, crowded_sites, salted_join
 from meterspark.operators.medians import summarize_with_median
 from meterspark.operators.relational import derive, lookup, small_table, summarize
 from meterspark.operators.series import TimeSeries
@@ -62,6 +62,14 @@ def test_too_many_crowded_sites_are_not_listed(spark):
         assert crowded_sites(rows) == "true"
 
 
+def test_a_salted_join_loads_all_tasks_alike(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, id % 1000, 7) AS site_id", "id AS start_ts")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, spark.range(1000).toDF("site_id"), ["site_id"], crowded_sites(rows))
+        sizes = [size for _, size in derive(joined, task="spark_partition_id()").groupBy("task").count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 110_000
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, capsys):
     small_partitions = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

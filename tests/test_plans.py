@@ -55,6 +55,12 @@ def test_no_window_sorts_a_crowded_series_whole(plan_of, crowded, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|EvalPython", plan)
 
 
+def test_a_salted_join_shares_its_shuffle_with_the_usage_window(plan_of, crowded):
+    plan = plan_of("tariff_split_usage")
+    assert "_salt#" in plan
+    assert shuffles_above(plan, "hourly_stats") == [2], "one for the rows, one for the monthly totals"
+
+
 def test_only_the_needed_columns_and_rows_are_read(plan_of):
     [scan] = (line for line in plan_of("daily_usage_local").splitlines() if "/hourly_stats.parquet" in line)
     assert "ReadSchema: struct<site_id:bigint,metadata_id:bigint,start_ts:double,sum:double>" in scan
