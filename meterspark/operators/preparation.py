@@ -143,9 +143,9 @@ def hourly_intervals(records: DataFrame, layout: Layout, column: str) -> DataFra
     per_file = summarize(amounts, ["site_id", "ts", "file_id"], **{name: f"sum({name})" for name in measures})
     per_time = summarize(per_file, ["site_id", "ts"], **{name: f"max_by({name}, file_id)" for name in measures})
     hours = summarize(
-        derive(per_time, hour_ts=hour_start("ts")), ["site_id", "hour_ts"], **{
-            name: f"sum({name})" for name in measures
-        }
+        derive(per_time, hour_ts=hour_start("ts")),
+        ["site_id", "hour_ts"],
+        **{name: f"sum({name})" for name in measures},
     )
     # With one row an hour, the calendar bounds each site's window.
     running = TimeSeries(hours, ("site_id",), "hour_ts", crowded=None).with_totals(all_whole="whole", all_rest="rest")

@@ -23,9 +23,8 @@ Keep = Literal["first", "last"]
 def append_sources(*sources: DataFrame) -> DataFrame:
     """Append several providers' readings, so that each source counts as loaded after the one before."""
     return union(
-        derive(
-            rows, reading_id=f"struct({place} AS source, reading_id AS within)"
-        ) for place, rows in enumerate(sources)
+        derive(rows, reading_id=f"struct({place} AS source, reading_id AS within)")
+        for place, rows in enumerate(sources)
     )
 
 

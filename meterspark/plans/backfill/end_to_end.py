@@ -42,7 +42,8 @@ def stage_exports(
 ) -> DataFrame:
     """Prepare uploads and append them to the staged ``readings``, to be checked before they are imported.
 
-    Each file becomes one load, text uploads before binary ones. Returns the new readings.
+    Each file becomes one load, text uploads before binary ones. Returns the new readings. Staging
+    a file again adds its lines again, and the import then drops them as repeats.
     """
     staged = read_table(spark, data_dir, "readings")
     draft = open_target(spark, target, data_dir, readings=staged).draft()

@@ -2,18 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterspark.operators.relational import union
 from meterspark.operators.settings import audit_settings, latest_settings, resolve_requests, suggest_sensors
-from meterspark.sources.tables import read_tables
+from meterspark.plans.publishing import open_target
+from meterspark.schemas import CHANNEL
+from meterspark.sources.tables import has_table, read_table, read_tables
 from meterspark.sources.targets import Target
 
 
 def resolve_sensor_settings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Turn requested sensor names and units into a ``sensors`` table for the import; returns each request's outcome."""
-    draft = Target(spark, target).draft()
-    resolved = draft.write(
-        "resolved_requests", resolve_requests(*read_tables(spark, data_dir, "sensor_requests", "stats_meta"))
-    )
-    draft.write("sensors", latest_settings(resolved))
+    """Turn requested sensor names and units into a ``sensors`` table for the import; returns each request's outcome.
+
+    Settings that the target already has for other channels are kept.
+    """
+    requests, catalogue = read_tables(spark, data_dir, "sensor_requests", "stats_meta")
+    location = Target(spark, target).location
+    present = {"sensors": read_table(spark, location, "sensors")} if has_table(spark, location, "sensors") else {}
+    draft = open_target(spark, location, location, **present).draft()
+    resolved = draft.write("resolved_requests", resolve_requests(requests, catalogue))
+    settings = latest_settings(resolved)
+    kept = [table.join(settings, list(CHANNEL), "left_anti") for table in present.values()]
+    draft.write("sensors", union([settings, *kept]))
     draft.commit()
     return resolved
 

@@ -40,10 +40,9 @@ FILES = "series_files"
 MANIFEST = "series_manifest"
 
 _STANDARD_NAMES = {
-    f"{channel}_{resolution}_resolution.csv": (
-        channel,
-        resolution,
-    ) for channel in CHANNELS for resolution in RESOLUTIONS
+    f"{channel}_{resolution}_resolution.csv": (channel, resolution)
+    for channel in CHANNELS
+    for resolution in RESOLUTIONS
 }
 HAS_STANDARD_NAME = f"file_name IN ({literals(_STANDARD_NAMES)})"
 
@@ -51,9 +50,8 @@ HAS_STANDARD_NAME = f"file_name IN ({literals(_STANDARD_NAMES)})"
 def parse_series_files(files: DataFrame) -> DataFrame:
     """One row per non-empty line of the uploaded files with standard names. Unusable fields are null."""
     channel, resolution = (
-        choose(
-            "file_name", {name: literal(series[part]) for name, series in _STANDARD_NAMES.items()}
-        ) for part in (0, 1)
+        choose("file_name", {name: literal(series[part]) for name, series in _STANDARD_NAMES.items()})
+        for part in (0, 1)
     )
     named = derive(files.where(HAS_STANDARD_NAME), channel=channel, resolution=resolution)
     first, second = (parse_number(f"split_part(line, ',', {field})") for field in (1, 2))

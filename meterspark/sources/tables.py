@@ -42,6 +42,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether a folder holds a table, as a file or as published there."""
+    return Folder(spark, data_dir).has(f"{table}.parquet") or table in Target(spark, data_dir).release()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan one table, after checking its fields."""
     published = Target(spark, data_dir).release()

@@ -98,10 +98,11 @@ def apply_batches(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         draft = target.draft()
-        if "batch_id" in draft.notes and draft.notes["batch_id"] >= batch_id:
-            if draft.notes["batch_id"] > batch_id:
-                raise RuntimeError(f"The checkpoint in {target.location} is older than the tables there")
+        applied = draft.notes.get("batch_id")
+        if applied == batch_id:
             return
+        if applied != batch_id - 1 and (applied is not None or batch_id > 0):
+            raise RuntimeError(f"The checkpoint and the tables in {target.location} are out of step")
         draft.notes.setdefault("site_parts", options.parts(spark))
         with scratch_scope(spark):
             apply(draft, batch)

@@ -20,7 +20,7 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "1m",
+            "spark.buffer.pageSize": "512k",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -124,10 +124,10 @@ def _statistics(random: Random) -> tuple[list[tuple], list[tuple]]:
         states = _walk(random, 120.0, (0.0,) if sensor == 30 else (0.0, 0.25, 1.5), dirt)
         sums = _walk(random, random.choice((0.0, 2000.0)), (0.001, 0.0105, 0.4, 0.7, 2.5), dirt)
         for hour in range(length):
-            for minutes in (
-                0,
-                30,
-            ) if random.random() < 0.04 or hour in (8, 9) else () if random.random() < dirt else (0,):
+            also_off_the_hour = random.random() < 0.04 or hour in (8, 9)
+            if not also_off_the_hour and random.random() < dirt:
+                continue
+            for minutes in (0, 30) if also_off_the_hour else (0,):
                 ts = RECORDING_STARTS + hour * HOUR + minutes * 60.0125
                 hourly.append((site, sensor, ts, random.choice((ts + HOUR, None)), next(states), next(sums), None))
         starts = RECORDING_STARTS + (length - 3) * HOUR + (7 if sensor == 2 else 0)
@@ -250,12 +250,9 @@ def _binary_exports() -> list[tuple]:
         [4],
     ]
     direction = [["Date Time UTC", "Unit", "Direction", "Reading Start"]] + [
-        ["5-1-2024 1:00:00", unit, way, "1,25"] for unit in ("kWh", "m3", None) for way in (
-            "levering",
-            "teruglevering",
-            "Levering",
-            None,
-        )
+        ["5-1-2024 1:00:00", unit, way, "1,25"]
+        for unit in ("kWh", "m3", None)
+        for way in ("levering", "teruglevering", "Levering", None)
     ]
     logger = [["TIMESTAMP", "VERBR_KWH_181", "VERBR_GAS_2421"], ["2024-01-05 01:00:00", 1, " 2.5 "]]
     solar = [["Plant"], [], [], ["Time", "PV Yield Energy (kWh)"]]

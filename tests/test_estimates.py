@@ -57,9 +57,8 @@ def test_usage_quantiles(spark, any_fleet):
         slack = 0.0005 * len(usages) + 1
         for share, estimate in zip((0.5, 0.99, 0.999), row[3:], strict=True):
             assert estimate in usages
-            assert bisect_left(usages, estimate) + 1 - slack <= share * len(usages) <= bisect_right(
-                usages, estimate
-            ) + slack
+            first, last = bisect_left(usages, estimate) + 1, bisect_right(usages, estimate)
+            assert first - slack <= share * len(usages) <= last + slack
 
 
 def test_reporting_sites(spark, any_fleet):

@@ -231,10 +231,8 @@ def test_a_proposal_for_a_new_provider_can_be_used_as_it_is(spark, tmp_path):
     layout = Layout.from_json(infer_export_description(spark, fleet).first().description)
     assert (layout.separator, layout.skip_top, layout.skip_bottom, layout.time_pattern) == ("|", 1, 2, "d/M/yyyy")
     assert tuples(prepare.prepare_layout(spark, fleet, layout)) == [
-        (
-            site,
-            channel,
-            START + (day - 1) * 86400,
-            1000.5 + day,
-        ) for site in (1, 2) for channel in ("gas", "water") for day in range(10, 20)
+        (site, channel, START + (day - 1) * 86400, 1000.5 + day)
+        for site in (1, 2)
+        for channel in ("gas", "water")
+        for day in range(10, 20)
     ]

@@ -48,12 +48,12 @@ def segmented(rows, cutoff):
         return sum(used**2 for _, used in days) - Fraction(sum(used for _, used in days) ** 2, len(days))
 
     def split(days):
+        if not days:
+            return []
         cuts = [(error(days[:cut]) + error(days[cut:]), cut) for cut in range(14, len(days) - 13)]
         if cuts and min(cuts)[0] < Fraction(7, 10) * error(days):
             return split(days[: min(cuts)[1]]) + split(days[min(cuts)[1] :])
-        return [
-            (days[0][0], days[-1][0], len(days), sum(used for _, used in days) / (1000 * len(days)))
-        ] if days else []
+        return [(days[0][0], days[-1][0], len(days), sum(used for _, used in days) / (1000 * len(days)))]
 
     values = dict(rows)
     changes = [

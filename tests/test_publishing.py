@@ -157,14 +157,14 @@ def test_a_stopped_import_shows_whole_batches_only_and_goes_on_from_them(spark,
 
 def test_jobs_chain_in_place_from_settings_to_restore(spark, fleet, target):
     resolve_sensor_settings(spark, fleet, fleet)
-    assert tuples(read_table(spark, fleet, "sensors")) == [(2, "gas", 6, 1000, 25, 1000)]
+    corrections = read_table(spark, fleet, "sensors").where("channel = 'gas'").select("site_id", "correction")
+    assert tuples(corrections) == [(1, 1), (2, 1000), (3, 1), (4, 1)]
     snapshot_sensor_stats(spark, fleet, target)
     assert compare_snapshots(spark, fleet, target).isEmpty()
 
     backfill_short_term_stats(spark, fleet, fleet)
-    assert tuples(
-        compare_snapshots(spark, fleet, target).groupBy("side", "site_id").count()
-    ) == [("new_only", 2, 6), ("old_only", 2, 4)]
+    differences = compare_snapshots(spark, fleet, target).groupBy("side").count()
+    assert tuples(differences) == [("new_only", 6 * len(SITES)), ("old_only", 4 * len(SITES))]
 
     restore_from_snapshot(spark, fleet, fleet, target)
     assert [tuples(table) for table in read_tables(spark, fleet, *GRAINS.values())] == [HOURLY, SHORT_TERM]

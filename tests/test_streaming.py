@@ -114,6 +114,17 @@ def test_a_late_row_withdraws_an_alert_on_another_day(spark, odd_fleet, tmp_path
     assert alerts_after((4, 900)) == []
 
 
+def test_a_stream_refuses_tables_that_were_rolled_back_behind_its_checkpoint(spark, odd_fleet, tmp_path, target):
+    inbox = Inbox(tmp_path, odd_fleet, ["short_term_stats"])
+    first, second, _ = thirds(odd_fleet, "short_term_stats")
+    inbox.deliver("short_term_stats", first)
+    stream_hourly_rollover(spark, inbox.folder, target)
+    Target(spark, target).roll_back(0)
+    inbox.deliver("short_term_stats", second)
+    with pytest.raises(StreamingQueryException, match="out of step"):
+        stream_hourly_rollover(spark, inbox.folder, target)
+
+
 def test_rejects_are_set_aside(spark, odd_fleet, tmp_path):
     stream_stage_readings(spark, odd_fleet, str(tmp_path / "loads"))
     reasons = Target(spark, str(tmp_path / "loads")).release().read("quarantine").select("reason").distinct()
