@@ -12,7 +12,7 @@ WITH deduplicated AS (
 ), merged AS (
     SELECT * FROM deduplicated
     QUALIFY resolution = 'high' OR ts < coalesce(
-        min(ts) FILTER (resolution = 'high') OVER (PARTITION BY site_id, metadata_id), 1713139200)
+        min(if(resolution = 'high', ts, NULL)) OVER (PARTITION BY site_id, metadata_id), 1713139200)
 ), stitched AS (
     SELECT site_id, metadata_id, ts, resolution AS origin, value, NULL::DOUBLE AS old_sum, ts AS created_ts
     FROM merged LEFT JOIN (
@@ -29,7 +29,7 @@ WITH deduplicated AS (
             ELSE old_sum::VARCHAR::DECIMAL(37, 15) - coalesce(lag(old_sum) OVER w, 0)::VARCHAR::DECIMAL(37, 15)
         END AS raw_delta,
         row_number() OVER w AS place,
-        old_sum IS NULL AND count(*) FILTER (old_sum IS NULL) OVER w = 1 AS earliest_sumless,
+        old_sum IS NULL AND sum((old_sum IS NULL)::INTEGER) OVER w = 1 AS earliest_sumless,
         old_sum IS NOT NULL AND coalesce(lag(old_sum IS NULL) OVER w, false) AS at_seam
     FROM stitched
     WINDOW w AS (PARTITION BY site_id, metadata_id ORDER BY ts)

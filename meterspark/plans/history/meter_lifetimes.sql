@@ -2,7 +2,8 @@ WITH marked AS (
     SELECT *, coalesce(change < 0 AND value < cutoff_new_meter, false) AS replaced, if(replaced, value, change) AS used
     FROM {{clean_history}}
 ), numbered AS (
-    SELECT *, 1 + count(*) FILTER (replaced) OVER (PARTITION BY site_id, channel ORDER BY ts) AS meter_no FROM marked
+    SELECT *, 1 + (sum(replaced::INTEGER) OVER (PARTITION BY site_id, channel ORDER BY ts))::BIGINT AS meter_no
+    FROM marked
 )
 SELECT site_id, channel, meter_no, min(ts) AS first_ts, max(ts) AS last_ts,
     arg_min(value, ts) AS start_value, arg_max(value, ts) AS end_value, count(*) AS row_count,

@@ -4,7 +4,7 @@ WITH marked AS (
     FROM hourly_stats WHERE isfinite(state)
     WINDOW w AS (PARTITION BY site_id, metadata_id ORDER BY start_ts)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY site_id, metadata_id ORDER BY start_ts) AS run_no FROM marked
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY site_id, metadata_id ORDER BY start_ts) AS run_no FROM marked
 )
 SELECT site_id, metadata_id, min(start_ts) AS from_ts, max(start_ts) AS to_ts, state, count(*) AS row_count,
     bool_or(is_last) AS ongoing
