@@ -11,9 +11,9 @@ from tests.support.odd_fleet import CROWDING, write_odd_fleet
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in an awkward time zone, on which no result may depend."""
+    """A session in an awkward time zone, on which no result may depend. A task may be tried twice."""
     session = create_session(
-        "local[4]",
+        "local[4, 2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",

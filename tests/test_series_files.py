@@ -1,11 +1,15 @@
 """Series files make an exact round trip, also when they are written in chunks."""
 
+import os
 from collections import defaultdict
 from pathlib import Path
 
+from pyspark import TaskContext
+
 from meterspark.plans.recorder.snapshots import export_sensor_history
 from meterspark.plans.staging.delivery import load_series_files, write_series_files
 from meterspark.session import settings
+from meterspark.sources import series_files
 from meterspark.sources.series_files import parse_series_files, read_back_series, write_series
 from meterspark.sources.targets import Target
 from meterspark.sources.uploads import read_upload_files
@@ -43,6 +47,24 @@ def test_a_long_series_is_written_in_chunks_and_read_in_splits(spark, target):
     assert row[4:] == (5000, 0, 0, 2499 * 600, 4999 / 8)
 
 
+def test_workers_that_die_while_writing_leave_no_trace(spark, odd_fleet, tmp_path, monkeypatch):
+    def written():
+        return {row[:3]: (numbers_in(row.path), row[4:]) for row in write_series_files(spark, odd_fleet).collect()}
+
+    stretches, witness = series_files._stretches, tmp_path / "died"
+
+    def die_on_first_attempt(batches):
+        for place, stretch in enumerate(stretches(batches)):
+            if place == 3 and TaskContext.get().attemptNumber() == 0:
+                witness.touch()
+                os._exit(1)
+            yield stretch
+
+    undisturbed = written()
+    monkeypatch.setattr(series_files, "_stretches", die_on_first_attempt)
+    assert written() == undisturbed and witness.exists()
+
+
 def test_numbers_are_plain_decimals_that_read_back_unchanged(spark, tmp_path):
     values = [0.0, 10895174.5, 0.1 + 0.2, -1.5e-7, 1711684800000.0, 1e22, 1.7e308, 3e-300]
     fleet = write_fleet(tmp_path, readings=[(n, 1, "", "..", n / 8, value, 1) for n, value in enumerate(values)])
