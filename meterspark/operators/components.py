@@ -5,6 +5,7 @@ grows only with the logarithm of a chain's length, and no node's neighbours are
 Between steps each task also flattens the edges that it happens to hold, which saves most of them.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,18 +15,37 @@ from pyspark.sql import DataFrame
 from meterspark.operators.relational import lookup, summarize
 from meterspark.workspace import materialize
 
+EDGES_PER_TASK = 1_000_000
 
-def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by one edge per node, to the least node that the batch connects it with."""
+
+def least_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``count`` positions, the least one that the edges from ``one`` to ``other`` connect it with."""
+    roots = np.arange(count)
+    while (roots[one] != roots[other]).any():
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
     for batch in batches:
-        ids, ends = np.unique(np.concatenate([batch["node"], batch["parent"]]), return_inverse=True)
-        one, other = np.split(ends, 2)
-        roots = np.arange(len(ids))
-        while (roots[one] != roots[other]).any():
-            np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        yield pa.record_batch({"node": ids, "parent": ids[roots]}).filter(ids != ids[roots])
+        held.append(batch)
+        count += len(batch)
+        if count >= EDGES_PER_TASK:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each bounded lot of edges by one edge per node, to the least node that the lot connects it with."""
+    for lot in _gathered(batches):
+        ids, ends = np.unique(np.concatenate([lot["node"], lot["parent"]]), return_inverse=True)
+        least = ids[least_reachable(len(ids), *np.split(ends, 2))]
+        yield pa.record_batch({"node": ids, "parent": least}).filter(ids != least)
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -51,8 +71,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That least node has no row of its own.
     """
-    while True:
-        edges = materialize(edges.mapInArrow(_flatten, "node bigint, parent bigint").distinct(), "components")
-        if _is_star_forest(edges):
-            return edges
-        edges = _contract(edges)
+    edges = known = materialize(edges, "edges")
+    while count := known.count():
+        spread = edges.repartition(math.ceil(count / EDGES_PER_TASK))
+        known = materialize(spread.mapInArrow(_flatten, "node bigint, parent bigint").distinct(), "components")
+        if _is_star_forest(known):
+            break
+        edges = _contract(known)
+    return known

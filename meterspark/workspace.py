@@ -5,13 +5,14 @@ Lineage is cut by writing Parquet there, so nothing is lost when an executor is.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterspark.session import settings
 from meterspark.sources.storage import Folder
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
@@ -66,3 +67,15 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def distil(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the disk that it needed on the way.
+
+    Its intermediate tables are removed at the end, and the shuffle files behind each as soon as it is written.
+    """
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark), settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows = compute()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
