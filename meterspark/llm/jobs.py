@@ -42,7 +42,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
     return fit_quality_model(docs, read_corpus(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}"))
 
 
-def vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
+def vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The multilingual vocabulary in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
     return read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
@@ -77,7 +77,7 @@ def _ids_digest(token_ids: str) -> Column:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests by which both results can be audited."""
-    tokens = vocabulary(spark, tokenizer_dir)
+    tokens = vocabulary(tokenizer_dir)
     return decode(encode(read_corpus(spark, data_dir), tokens), tokens).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
