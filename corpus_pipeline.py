@@ -46,7 +46,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and their number; decoding them gives the text back."""
     use_small_batches(spark)
-    return encode(docs, vocabulary(spark)).withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
+    return encode(docs, vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
 
 STAGES = [
