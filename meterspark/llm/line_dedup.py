@@ -129,8 +129,5 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     surplus = distil(docs.sparkSession, "surplus-lines", lambda: _surplus_lines(docs, matching))
     rows = derive_once(with_decisions(docs, surplus, "left"), lines=f"if(surplus IS NULL, NULL, {_LINES})")
     remaining = "transform(array_except(sequence(0, size(lines) - 1), surplus), line_no -> lines[line_no])"
-    return unpack(
-        rows,
-        text=rf"if(surplus IS NULL, row.text, concat_ws('\n', {remaining}))",
-        removed_lines="coalesce(array_size(surplus), 0)",
-    )
+    rewritten = derive_once(rows, text=rf"if(surplus IS NULL, row.text, concat_ws('\n', {remaining}))")
+    return unpack(rewritten, text="text", removed_lines="coalesce(array_size(surplus), 0)")

@@ -22,6 +22,12 @@ def pack(rows: DataFrame, /, **beside: str) -> DataFrame:
     return rows.selectExpr("struct(*) AS row", *named(beside))
 
 
+def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """Pack all columns but ``text``, which a later shuffle would carry twice, with it and others beside them."""
+    packed = pack(docs, **{name: name for name in ("text", *needed)})
+    return packed.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
 def unpack(packed: DataFrame, /, **added: str) -> DataFrame:
     """Undo :func:`pack`, and add or replace columns with expressions over the packed rows."""
     row = F.col("row")
