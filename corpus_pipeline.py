@@ -13,21 +13,21 @@ from meterspark.llm.jobs import MIN_QUALITY, MIXTURE, quality_model, read_corpus
 from meterspark.llm.line_dedup import dedup_lines
 from meterspark.llm.minhash import drop_near_duplicates
 from meterspark.llm.mixing import mix_sources
-from meterspark.llm.rows import pack, unpack
+from meterspark.llm.rows import set_aside, unpack
 from meterspark.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     use_small_batches(spark)
-    scored = quality_model(spark, docs, data_dir).score(pack(docs, text="text"))
-    return unpack(scored.where(F.col("score") >= MIN_QUALITY))
+    scored = quality_model(spark, docs, data_dir).score(set_aside(docs))
+    return unpack(scored.where(F.col("score") >= MIN_QUALITY), text="text")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one occurrence of each group of similar lines, and drop the documents of which nothing is left."""
     use_small_batches(spark)
-    cleaned = dedup_lines(pack(docs, doc_id="doc_id", text="text")).where(r"removed_lines = 0 OR text RLIKE r'\S'")
+    cleaned = dedup_lines(set_aside(docs, "doc_id")).where(r"removed_lines = 0 OR text RLIKE r'\S'")
     recounted = {"n_chars": "if(removed_lines = 0, row.n_chars, length(text))"} if "n_chars" in docs.columns else {}
     return unpack(cleaned, text="text", **recounted)
 
@@ -40,7 +40,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Thin out or repeat each source's documents until it has its share of the words. Repeats keep their id."""
-    return unpack(mix_sources(pack(docs, doc_id="doc_id", text="text", source="source"), MIXTURE))
+    return unpack(mix_sources(set_aside(docs, "doc_id", "source"), MIXTURE), text="text")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
