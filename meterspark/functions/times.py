@@ -75,12 +75,30 @@ def from_clock(clock: str, zone: str) -> str:
     return f"unix_seconds(to_utc_timestamp(timestamp_seconds({clock}), {zone}))"
 
 
+def _shape(pattern: str) -> str:
+    """A regular expression that all text of a datetime pattern matches, if its year has at most four digits."""
+    parts = []
+    for token in re.finditer(r"'([^']*)'|([A-Za-z])\2*|.", pattern):
+        whole, quoted, letter = token.group(0, 1, 2)
+        if letter == "y":
+            parts.append(r"\d{1,4}")
+        elif letter:
+            parts.append(r"\d{1,2}" if letter in "MLdHhkKms" and len(whole) <= 2 else ".+?")
+        elif quoted is not None:
+            parts.append(f"'?{re.escape(quoted)}")
+        else:
+            parts.append({"[": "(?:", "]": ")?"}.get(whole, re.escape(whole)))
+    return f"(?i)^{''.join(parts)}$"
+
+
 def parse_time(text: str, pattern: str) -> str:
     """Read text by a Spark datetime pattern; null if it does not fit the pattern or the calendar.
 
     Text is taken as UTC unless the pattern has a zone. A final ``XX`` accepts ``Z``, ``+0100``
-    and ``+01:00`` alike.
+    and ``+01:00`` alike. Signed and overlong years are refused beforehand, because Spark's parser
+    accepts them and then overflows, which would fail the job for all sites.
     """
+    text = f"if({text} RLIKE {literal(_shape(pattern))}, {text}, NULL)"
     letters = re.sub(r"'[^']*'", "", pattern)
     if not re.search("[VzOXxZ]", letters):
         text, pattern = f"concat({text}, ' Z')", f"{pattern} X"

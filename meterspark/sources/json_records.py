@@ -21,8 +21,14 @@ def _elements(path: Sequence[str]) -> str:
 
 
 def is_valid_json(document: str) -> str:
-    """Whether text is one JSON value. Spark ignores what follows a value, unless it is inside an array."""
-    return f"(array_size(from_json(concat('[', {document}, ', 0]'), 'ARRAY<STRING>', {_STRICT})) <=> 2)"
+    """Whether text is one JSON value.
+
+    Spark ignores what follows a value, unless it is inside an array. So the text is put in one, followed
+    by its own hash: text that closes the array early cannot supply that hash as the second element.
+    """
+    marker = f"sha2({document}, 256)"
+    parsed = f"""from_json(concat('[', {document}, ', "', {marker}, '"]'), 'ARRAY<STRING>', {_STRICT})"""
+    return f"(slice({parsed}, 2, 2) <=> array({marker}))"
 
 
 def read_json_records(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
