@@ -9,7 +9,6 @@ from meterspark.operators.relational import derive, lookup
 ROW_LIMIT_SETTING = "spark.meterspark.crowdedSiteRows"
 NEVER_CROWDED = 100_000
 ALWAYS_CROWDED = 5_000_000
-MOST_LISTED = 1000
 ALL_SITES = "true"
 
 # Salts fall on tasks at random, so it takes several per task to load them evenly.
@@ -21,19 +20,16 @@ def crowded_sites(rows: DataFrame) -> str | None:
 
     A site is crowded if it has more rows than an average shuffle partition, that limit being kept
     between 100,000 and 5 million, or than ``spark.meterspark.crowdedSiteRows`` where that is set.
-    Counting reads one column. If the crowded sites are too many to list, the condition holds for all.
+    All are listed: by default at most one per shuffle partition, or one per 5 million rows if that
+    is more. Counting takes one pass over one column.
     """
     settings = rows.sparkSession.conf
+    sizes = rows.groupBy("site_id").count()
+    share = f"sum(count) / {int(settings.get('spark.sql.shuffle.partitions'))}"
+    measured = sizes.selectExpr(f"least(greatest({share}, {NEVER_CROWDED}), {ALWAYS_CROWDED})").scalar()
     configured = settings.get(ROW_LIMIT_SETTING, None)
-    limit = int(configured or NEVER_CROWDED)
-    sizes = rows.groupBy("site_id").count().where(f"count > {limit}")
-    largest = sizes.orderBy("count", ascending=False).take(MOST_LISTED + 1)
-    if largest and not configured:
-        limit = min(rows.count() // int(settings.get("spark.sql.shuffle.partitions")), ALWAYS_CROWDED)
-    crowded = sorted(site_id for site_id, size in largest if size > limit)
-    if len(crowded) > MOST_LISTED:
-        return ALL_SITES
-    return f"site_id IN ({', '.join(map(str, crowded))})" if crowded else None
+    crowded = sizes.where(sizes["count"] > (int(configured) if configured else measured)).collect()
+    return f"site_id IN ({', '.join(str(site_id) for site_id, _ in sorted(crowded))})" if crowded else None
 
 
 def salted_join(
@@ -47,8 +43,8 @@ def salted_join(
 ) -> DataFrame:
     """Join a site's ``rows`` to its few rows in ``table``, dealing those of ``crowded`` sites over all tasks.
 
-    Only the crowded sites' part of the table is repeated. If all sites count as crowded that would
-    be too much, and the splitting is left to :func:`lookup`. With ``keep_salt``, a window that is
+    Only the crowded sites' part of the table is repeated. For sites that nobody has counted
+    (``ALL_SITES``), splitting is left to :func:`lookup`. With ``keep_salt``, a window that is
     partitioned by the keys and ``_salt`` can reuse the join's shuffle.
     """
     if crowded in (None, ALL_SITES):

@@ -1,8 +1,9 @@
 """Remove spikes and dips pass after pass, until none is left.
 
-All passes over a chunk run at once in one task, on arrays. A series in several chunks stays exact
-for as long as the readings next to the cuts survive. If one falls, the passes up to that one are
-accepted, and the rest of that series goes through Spark again.
+All passes over a chunk run at once in one task, on arrays. A chunk of a long series also gets a wide
+margin of its neighbours' readings. What lies beyond the margin can reach one surviving reading further
+in with each pass, so the chunk's result is exact for about as many passes as the margin has readings.
+Only a series that needs still more passes goes through Spark again.
 """
 
 import numpy as np
@@ -15,7 +16,10 @@ from meterspark.schemas import CHANNEL
 from meterspark.workspace import materialize
 
 CHUNK = (*CHANNEL, "chunk")
-REMOVED = "site_id bigint, channel string, ts bigint, value double, kind string, round_no int, at_cut boolean"
+MARGIN_ROWS = 10_000
+
+_READING = (*CHANNEL, "ts", "value", "cutoff_invalid_value", "passes_done")
+_REPORT = "site_id bigint, channel string, ts bigint, value double, kind string, round_no int, exact_until int"
 
 
 def _peel(values: np.ndarray, cutoff: float) -> tuple[np.ndarray, np.ndarray]:
@@ -39,36 +43,57 @@ def _peel(values: np.ndarray, cutoff: float) -> tuple[np.ndarray, np.ndarray]:
     return removed_in, is_spike
 
 
+def _passes_to_cross(margin: np.ndarray) -> int:
+    """How many passes a margin keeps the unknown out, given the pass that removes each reading, outermost first."""
+    skipped = 0
+    for place in np.flatnonzero(margin):
+        skipped += margin[place] <= place - skipped
+    return len(margin) - skipped
+
+
 def _peel_chunk(rows: pa.Table) -> pa.Table:
+    """The chunk's removed readings and, if the series goes on beyond it, a row with the last exact pass."""
     rows = rows.sort_by("ts")
-    chunk = rows.slice(0, 1).to_pylist()[0]
-    lead_in, lead_out = ([] if chunk[edge] is None else [chunk[edge]] for edge in ("value_before", "value_after"))
-    values = np.concatenate([lead_in, rows["value"].to_numpy(), lead_out])
-    own = slice(len(lead_in), len(lead_in) + len(rows))
-    removed_in, is_spike = (marks[own] for marks in _peel(values, rows["cutoff_invalid_value"].to_numpy()[0]))
-    gone = np.flatnonzero(removed_in)
-    at_cut = ((gone == 0) & bool(lead_in)) | ((gone == len(rows) - 1) & bool(lead_out))
-    return (
+    first, last = rows.take([0, len(rows) - 1]).to_pylist()
+    removed_in, is_spike = _peel(rows["value"].to_numpy(), rows["cutoff_invalid_value"].to_numpy()[0])
+    own = np.flatnonzero(rows["own"].to_numpy())
+    gone = own[removed_in[own] > 0]
+    removed = (
         rows.select([*CHANNEL, "ts", "value"])
         .take(gone)
         .append_column("kind", pa.array(np.where(is_spike[gone], "spike", "dip"), pa.string()))
-        .append_column("round_no", pa.array(removed_in[gone] + chunk["passes_done"], pa.int32()))
-        .append_column("at_cut", pa.array(at_cut))
+        .append_column("round_no", pa.array(removed_in[gone] + first["passes_done"], pa.int32()))
+        .append_column("exact_until", pa.nulls(len(gone), pa.int32()))
     )
+    margins = ((removed_in[: own[0]], first["opens"]), (removed_in[: own[-1] : -1], last["closes"]))
+    limits = [first["passes_done"] + _passes_to_cross(margin) for margin, is_end in margins if not is_end]
+    reports = [{name: first[name] for name in CHANNEL} | {"exact_until": limit} for limit in limits]
+    return pa.concat_tables([removed, pa.Table.from_pylist(reports, removed.schema)])
 
 
 def _peel_chunks(chunks: DataFrame) -> DataFrame:
-    columns = (*CHUNK, "ts", "value", "cutoff_invalid_value", "passes_done", "value_before", "value_after")
-    return chunks.select(*columns).groupBy(*CHUNK).applyInArrow(_peel_chunk, REMOVED)
-
-
-def _with_outer_neighbours(chunks: DataFrame) -> DataFrame:
-    ends = summarize(chunks.where("chunk > 0"), CHUNK, first="min_by(value, ts)", last="max_by(value, ts)")
-    window = "(PARTITION BY site_id, channel ORDER BY chunk)"
-    neighbours = ends.selectExpr(
-        *CHUNK, f"lag(last) OVER {window} AS value_before", f"lead(first) OVER {window} AS value_after"
+    return chunks.groupBy(*CHUNK).applyInArrow(_peel_chunk, _REPORT)
+
+
+def _whole(readings: DataFrame) -> DataFrame:
+    return readings.selectExpr(*_READING, "0L AS chunk", "true AS own", "true AS opens", "true AS closes")
+
+
+def _with_margins(chunks: DataFrame, margin_rows: int) -> DataFrame:
+    """Lend the readings near each cut to the chunk across it, and mark the one that ``opens`` or ``closes`` a series."""
+    along, inside = "(PARTITION BY site_id, channel ORDER BY chunk)", f"PARTITION BY {', '.join(CHUNK)}"
+    beside = {"earlier": f"lag(chunk) OVER {along}", "later": f"lead(chunk) OVER {along}"}
+    sizes = derive(summarize(chunks, CHUNK, size="count(*)"), **beside)
+    placed = derive(chunks.join(sizes, list(CHUNK)), place=f"row_number() OVER ({inside} ORDER BY ts)")
+    borrowers = f"if(place <= {margin_rows}, earlier, NULL), if(place > size - {margin_rows}, later, NULL)"
+    lent = placed.selectExpr("*", f"explode(array_compact(array(chunk, {borrowers}))) AS holder")
+    return lent.selectExpr(
+        *_READING,
+        "holder AS chunk",
+        "holder = chunk AS own",
+        "earlier IS NULL AND place = 1 AS opens",
+        "later IS NULL AND place = size AS closes",
     )
-    return chunks.join(neighbours, list(CHUNK), "left")
 
 
 def peel_spikes(history: TimeSeries, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -79,18 +104,19 @@ def peel_spikes(history: TimeSeries, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     against their remaining neighbours and removes the faulty ones together.
     """
     pending = derive(history.rows.select(*CHANNEL, "ts", "value", "cutoff_invalid_value"), passes_done="0")
-    if not history.crowded:
-        whole = derive(pending, chunk="0L", value_before="double(NULL)", value_after="double(NULL)")
-        return _peel_chunks(whole).drop("at_cut")
-
-    accepted = []
-    while True:
+    ordinary = pending.where(f"NOT ({history.crowded or 'false'})")
+    accepted = [_peel_chunks(_whole(ordinary))]
+    pending = pending.where(history.crowded) if history.crowded else None
+    while pending is not None:
         pending = materialize(pending, "peeling")
-        chunks = TimeSeries(pending, CHANNEL, "ts", history.crowded).with_chunks(chunk_rows)
-        removed = materialize(_peel_chunks(_with_outer_neighbours(chunks)), "peeled")
-        unfinished = summarize(removed.where("at_cut"), CHANNEL, passes_done="min(round_no)")
-        certain = lookup(removed, unfinished, CHANNEL, "left").where("passes_done IS NULL OR round_no <= passes_done")
-        accepted.append(certain.drop("at_cut", "passes_done"))
-        if unfinished.isEmpty():
-            return union(accepted)
-        pending = lookup(pending.drop("passes_done"), unfinished, CHANNEL).join(certain, [*CHANNEL, "ts"], "left_anti")
+        chunks = TimeSeries(pending, CHANNEL).with_chunks(chunk_rows)
+        cut = _with_margins(chunks.where("chunk > 0"), min(chunk_rows, MARGIN_ROWS))
+        reports = materialize(_peel_chunks(union([_whole(chunks.where("chunk = 0")), cut])), "peeled")
+        limits = summarize(reports, CHANNEL, passes_done="min(exact_until)")
+        certain = lookup(reports, limits, CHANNEL).where("round_no <= coalesce(passes_done, round_no)")
+        accepted.append(certain.drop("passes_done"))
+        # A series is finished if its last exact pass removed nothing.
+        unfinished = certain.where("round_no = passes_done").select(*CHANNEL, "passes_done").distinct()
+        left = lookup(pending.drop("passes_done"), unfinished, CHANNEL).join(certain, [*CHANNEL, "ts"], "left_anti")
+        pending = None if unfinished.isEmpty() else left
+    return union(accepted).drop("exact_until")

@@ -23,11 +23,7 @@ def usage_quantiles(hourly: DataFrame, sensors: DataFrame, catalogue: DataFrame,
 def monthly_site_sketches(readings: DataFrame, precision: int = 14) -> DataFrame:
     """A HyperLogLog sketch of the ``sites`` with history per channel and UTC month; 14 bits err by under 1%."""
     dated = derive(readings.where(f"value IS NOT NULL AND {in_range('ts')}"), month_start=month_of("ts"))
-    return summarize(
-        dated.select("channel", "month_start", "site_id").distinct(),
-        ["channel", "month_start"],
-        sites=f"hll_sketch_agg(site_id, {precision})",
-    )
+    return summarize(dated, ["channel", "month_start"], sites=f"hll_sketch_agg(site_id, {precision})")
 
 
 def estimate_sites(sketches: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ anchor that it might be handed. Chaining those short reports gives every chunk i
 all chunks are then thinned at once, with the result of a single walk along the series.
 """
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,24 +19,53 @@ CHUNK = (*CHANNEL, "chunk")
 _CHUNK_FIELDS = "site_id bigint, channel string, chunk bigint"
 
 
+def _allowed(rows: pa.Table) -> float:
+    return rows["cutoff_invalid_value"].fill_null(np.finfo(float).max)[0].as_py()
+
+
 def _levels(rows: pa.Table) -> tuple[np.ndarray, float]:
     """The values, and the allowed error, in thousandths; the values are then whole numbers."""
-    return np.rint(rows["value"].to_numpy() * 1000), float(rows["cutoff_invalid_value"].to_numpy()[0])
+    return np.rint(rows["value"].to_numpy() * 1000), _allowed(rows)
+
+
+def _successors(levels: np.ndarray, allowed: float) -> np.ndarray:
+    """For each reading, the place of the first later one that differs too much from it, or else the end.
+
+    Entry k of the tables holds the extremes of the 2^k readings from each place on. All readings skip
+    such stretches together, from the longest to the shortest.
+    """
+    places = np.arange(len(levels) + 1)
+    highs, lows = [np.append(levels, np.inf)], [np.append(levels, -np.inf)]
+
+    def stays_close(power: int, start: np.ndarray) -> np.ndarray:
+        return (highs[power][start] - levels <= allowed) & (levels - lows[power][start] <= allowed)
+
+    reached = places[1:]
+    while stays_close(-1, reached).any():
+        ahead = np.minimum(places + 2 ** (len(highs) - 1), len(levels))
+        highs.append(np.maximum(highs[-1], highs[-1][ahead]))
+        lows.append(np.minimum(lows[-1], lows[-1][ahead]))
+    for power in reversed(range(len(highs) - 1)):
+        reached = reached + stays_close(power, reached) * 2**power
+    return reached
+
+
+def _walk(levels: np.ndarray, allowed: float, anchor: float) -> np.ndarray:
+    """The places of the readings that are kept after ``anchor``; each step doubles how many are known."""
+    jumps = np.append(_successors(levels, allowed), len(levels))
+    kept = np.flatnonzero(np.append(np.abs(levels - anchor) > allowed, True))[:1]
+    while kept[-1] < len(levels):
+        kept, jumps = np.concatenate([kept, jumps[kept]]), jumps[jumps]
+    return kept[kept < len(levels)]
 
 
-def _final_anchors(levels: list[float], allowed: float) -> list[float]:
+def _final_anchors(levels: np.ndarray, allowed: float) -> np.ndarray:
     """For each reading, the anchor at the chunk's end if that reading is kept."""
-    successor: dict[int, int] = {}
-    waiting: dict[int, list[tuple[float, int]]] = {1: [], -1: []}
-    for place, level in enumerate(levels):
-        for direction, heap in waiting.items():
-            while heap and direction * level - heap[0][0] > allowed:
-                successor.setdefault(heapq.heappop(heap)[1], place)
-            heapq.heappush(heap, (direction * level, place))
-    anchors = list(levels)
-    for place in sorted(successor, reverse=True):
-        anchors[place] = anchors[successor[place]]
-    return anchors
+    successors = _successors(levels, allowed)
+    last = np.where(successors < len(levels), successors, np.arange(len(levels)))
+    while (last != last[last]).any():
+        last = last[last]
+    return levels[last]
 
 
 def _report_chunk(rows: pa.Table) -> pa.Table:
@@ -50,14 +77,14 @@ def _report_chunk(rows: pa.Table) -> pa.Table:
     levels, allowed = _levels(rows)
     span = np.maximum.accumulate(levels) - np.minimum.accumulate(levels)
     entries = np.flatnonzero(np.r_[True, (span[1:] > span[:-1]) & (span[:-1] <= 2 * allowed)])
-    exits = np.array(_final_anchors(levels.tolist(), allowed))[entries]
+    exits = _final_anchors(levels, allowed)[entries]
     head = rows.select([*CHUNK, "cutoff_invalid_value"]).slice(0, 1)
     return head.append_column("entries", pa.array([levels[entries]])).append_column("exits", pa.array([exits]))
 
 
 def _chain_reports(reports: pa.Table) -> pa.Table:
     reports = reports.sort_by("chunk")
-    allowed = reports["cutoff_invalid_value"].to_numpy()[0]
+    allowed = _allowed(reports)
     anchors = [np.inf]
     for entries, exits in zip(reports["entries"], reports["exits"], strict=True):
         beyond = np.flatnonzero(np.abs(entries.values.to_numpy() - anchors[-1]) > allowed)
@@ -70,11 +97,12 @@ def _chain_reports(reports: pa.Table) -> pa.Table:
 def _thin_chunk(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("ts")
     levels, allowed = _levels(rows)
-    anchor = rows["anchor"][0].as_py()
+    anchor = rows["anchor"].fill_null(np.inf)[0].as_py()
     kept = np.zeros(len(rows), bool)
-    for place, level in enumerate(levels.tolist()):
-        if anchor is None or abs(level - anchor) > allowed:
-            kept[place], anchor = True, level
+    for start in range(0, len(rows), CHUNK_ROWS):
+        places = start + _walk(levels[start : start + CHUNK_ROWS], allowed, anchor)
+        kept[places] = True
+        anchor = levels[places[-1]] if len(places) else anchor
     kept[-1] |= not rows["followed"][0].as_py()
     return rows.select([*CHANNEL, "ts", "value"]).filter(kept)
 

@@ -10,6 +10,7 @@ import pytest
 
 from meterspark.definitions import definition
 from meterspark.functions.times import DAY
+from meterspark.operators import peeling
 from meterspark.operators.level_shifts import daily_usage, steady_periods
 from meterspark.operators.peeling import peel_spikes
 from meterspark.operators.relational import small_table
@@ -104,6 +105,16 @@ def test_peeling_carries_on_across_cuts(spark):
     assert tuples(peel_spikes(history, chunk_rows=7)) == expected
 
 
+def test_a_long_run_of_spikes_across_a_cut_is_peeled_in_one_go(spark, monkeypatch):
+    values = [*range(2500), *range(900_000, 800_000, -100), *range(2500, 5000)]
+    _, history = daily_histories(spark, 10.0, values)
+    written, materialize = [], peeling.materialize
+    monkeypatch.setattr(peeling, "materialize", lambda rows, label: written.append(label) or materialize(rows, label))
+    removed = tuples(peel_spikes(history, chunk_rows=3000).select("ts", "kind", "round_no"))
+    assert removed == [((2499 + round_no) * DAY, "spike", round_no) for round_no in range(1, 1001)]
+    assert written.count("peeled") == 1
+
+
 @pytest.mark.parametrize("cutoff", [1000.0, 0.0, -1.0])
 def test_thinning_in_chunks_keeps_what_a_single_walk_does(spark, cutoff):
     random = Random(5)

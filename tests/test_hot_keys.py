@@ -10,7 +10,7 @@ import pytest
 from meterspark.functions.times import DAY
 from meterspark.operators.cohorts import meet_fellows, with_cohort
 from meterspark.operators.components import connected_components
-from meterspark.operators.crowding import MOST_LISTED, ROW_LIMIT_SETTING, crowded_sites, salted_join
+from meterspark.operators.crowding import ROW_LIMIT_SETTING, crowded_sites, salted_join
 from meterspark.operators.medians import summarize_with_median
 from meterspark.operators.relational import derive, lookup, small_table, summarize
 from meterspark.operators.series import TimeSeries
@@ -55,11 +55,13 @@ def test_a_single_long_series_is_shared_out_among_tasks(spark):
     assert max(task.rows for task in tasks) < 150_000
 
 
-def test_too_many_crowded_sites_are_not_listed(spark):
-    rows = spark.range(MOST_LISTED + 1).toDF("site_id")
+def test_any_number_of_crowded_sites_are_salted_and_no_others(spark):
+    rows = spark.range(1001 * 9 + 50).selectExpr("if(id < 1001 * 9, id div 9, id) AS site_id", "id AS start_ts")
     assert crowded_sites(rows) is None
-    with settings(spark, {ROW_LIMIT_SETTING: "0"}):
-        assert crowded_sites(rows) == "true"
+    with settings(spark, {ROW_LIMIT_SETTING: "8"}):
+        joined = salted_join(rows, rows.select("site_id").distinct(), ["site_id"], crowded_sites(rows), keep_salt=True)
+    salted = summarize(joined, ["site_id"], salts="count(DISTINCT _salt)").where("salts > 1")
+    assert tuples(salted.select("site_id")) == [(site,) for site in range(1001)]
 
 
 def test_a_salted_join_loads_all_tasks_alike(spark):
