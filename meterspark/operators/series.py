@@ -23,6 +23,9 @@ CHUNK_ROWS = 100_000
 
 # The block of rows without a time, which sort first.
 _BEFORE_ALL = -(2**63) + 1
+# The only block of a series that is not crowded. No time falls in it.
+_UNCUT = _BEFORE_ALL + 1
+_IS_CUT = f"_block != {_UNCUT}"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +41,8 @@ class TimeSeries:
     ``keys`` identify a series, ``time`` orders it and ``ties`` order rows of equal time; keys may
     not be null. ``crowded`` is the condition on the keys under which a series is cut into blocks, as
     given by :func:`~meterspark.operators.crowding.crowded_sites`. Unchecked, all series are.
-    Between steps, the rows of crowded series carry a working column ``_block``.
+    Between steps, the rows of crowded series carry a working column ``_block``. Rows that come from
+    a union may say in a constant ``_crowded`` which branch they are, so that the others are not read for them.
     """
 
     rows: DataFrame
@@ -56,8 +60,9 @@ class TimeSeries:
         """Prepare a table with a row per series for :meth:`join`, by repeating a row for each block."""
         if not self.crowded:
             return table
-        blocks = self._blocked().where(self.crowded).select(*self._block_keys).distinct()
-        return materialize(table.join(blocks, list(self.keys), "left").fillna(0, ["_block"]), "block-settings")
+        blocks = self._blocked().where(_IS_CUT).select(*self._block_keys).distinct()
+        repeated = derive(table.join(blocks, list(self.keys), "left"), _block=f"coalesce(_block, {_UNCUT})")
+        return materialize(repeated, "block-settings")
 
     def join(self, per_block: DataFrame) -> "TimeSeries":
         """Add the columns of a :meth:`per_block` table, and drop the series that it lacks.
@@ -97,7 +102,7 @@ class TimeSeries:
             return derive(self.rows, chunk="0L")
         blocked = self._blocked()
         sizes = derive(
-            summarize(blocked.where(self.crowded), self._block_keys, size="count(*)"),
+            summarize(blocked.where(_IS_CUT), self._block_keys, size="count(*)"),
             chunk=f"1 + {self._total_before_block('size')} div {chunk_rows}",
             series_size=f"sum(size) OVER (PARTITION BY {', '.join(self.keys)})",
         )
@@ -110,9 +115,10 @@ class TimeSeries:
 
     def _blocked(self) -> DataFrame:
         if not self.crowded or "_block" in self.rows.columns:
-            return self.rows
+            return self.rows.drop("_crowded")
+        crowded = "_crowded" if "_crowded" in self.rows.columns else self.crowded
         block = f"coalesce(floor({self.time} / {self.block_width}), {_BEFORE_ALL})"
-        return derive(self.rows, _block=f"if({self.crowded}, {block}, 0)")
+        return derive(self.rows, _block=f"if({crowded}, {block}, {_UNCUT})").drop("_crowded")
 
     def _within_block(self, frame: str = "") -> str:
         return f"(PARTITION BY {', '.join(self._block_keys)} ORDER BY {', '.join((self.time, *self.ties))} {frame})"
@@ -138,7 +144,7 @@ class TimeSeries:
         opens_block = f"lag({self.time}) OVER {self._within_block()} IS NULL"
         lags = {name: f"if({opens_block}, _forward_{name}, {lag})" for name, lag in lags.items()}
         totals = {name: f"coalesce(_forward_{name}, 0) + {total}" for name, total in totals.items()}
-        forward = self._brought_forward(rows.where(self.crowded), carried, step, amounts)
+        forward = self._brought_forward(rows.where(_IS_CUT), carried, step, amounts)
         linked = derive(rows.join(forward, self._block_keys, "left"), **lags)
         return derive(step(linked), **totals).drop("_block", *(f"_forward_{name}" for name in lags | totals))
 

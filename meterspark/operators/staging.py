@@ -62,10 +62,14 @@ def dedupe_readings(readings: DataFrame, keys: Sequence[str] = SERIES, keep: Kee
 def dedupe_crowded(readings: DataFrame, crowded: str | None, keep: Keep = "first") -> DataFrame:
     """Deduplicate only the crowded sites, whose copies of a line must be combined before any shuffle.
 
-    For the other sites it is cheaper to drop repeats once they are sorted by time anyway.
+    That is done once, for all later passes over them; ``_crowded`` marks their rows. For the other
+    sites it is cheaper to drop repeats once they are sorted by time anyway.
     """
     slim = readings.select(*SERIES, "ts", "value", "reading_id")
-    return union([slim.where(f"NOT ({crowded})"), dedupe_readings(slim.where(crowded), keep=keep)]) if crowded else slim
+    if not crowded:
+        return derive(slim, _crowded="false")
+    combined = materialize(dedupe_readings(slim.where(crowded), keep=keep), "crowded-readings")
+    return union([derive(slim.where(f"NOT ({crowded})"), _crowded="false"), derive(combined, _crowded="true")])
 
 
 def staged_series(readings: DataFrame) -> TimeSeries:
@@ -100,11 +104,11 @@ def clean_history(readings: DataFrame, sensors: DataFrame, now: int = DEFAULT_NO
     plausible = plausible_readings(readings)
     starts = series_starts(plausible).selectExpr(*CHANNEL, f"coalesce(first_high, {now}) AS low_before")
     settings = materialize(sensors.where("correction > 0").join(starts, list(CHANNEL)), "channel-settings")
-    lines = TimeSeries(plausible.where(times), CHANNEL, "ts", crowded_sites(readings))
+    crowded = crowded_sites(readings)
+    lines = TimeSeries(dedupe_crowded(plausible.where(times), crowded), CHANNEL, "ts", crowded)
     counts = "resolution = 'high' OR (resolution = 'low' AND ts < low_before)"
     return (
-        lines.transform(lambda rows: dedupe_crowded(rows, lines.crowded))
-        .join(lines.per_block(settings))
+        lines.join(lines.per_block(settings))
         .transform(lambda rows: convert_units(rows.where(counts)).drop("low_before"))
         .one_per_time("reading_id")
     )

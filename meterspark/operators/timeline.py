@@ -88,19 +88,18 @@ def stitch_timeline(readings: DataFrame, sensors: DataFrame, hourly: DataFrame,
     bounds = materialize(import_bounds(complete, sensors, hourly, rules), "import-bounds")
     crowded = crowded_sites(union(table.select("site_id") for table in (readings, hourly)))
     by_channel = salted_join(hourly, bounds.select(*SENSOR, "channel"), SENSOR, crowded).drop("metadata_id")
-    recorded = derive(by_channel, origin="'recorded'")
-
-    def with_recorded(lines: DataFrame) -> TimeSeries:
-        shaped = lines.selectExpr(*CHANNEL, "ts AS start_ts", "value AS state", "resolution AS origin", "reading_id")
-        return TimeSeries(union([recorded, shaped]), CHANNEL, "start_ts", crowded)
+    recorded = derive(by_channel, origin="'recorded'", _crowded=crowded or "false")
+    imported = dedupe_crowded(complete, crowded, rules.keep).withColumnsRenamed(
+        {"ts": "start_ts", "value": "state", "resolution": "origin"}
+    )
+    together = TimeSeries(union([recorded, imported]), CHANNEL, "start_ts", crowded)
 
     def trim_and_convert(rows: DataFrame) -> DataFrame:
         kept = rows.where("origin = 'recorded' OR start_ts < if(origin = 'high', high_before, low_before)")
         return derive(kept, state=f"if(origin = 'recorded', state, {quotient('state', 'correction')})")
 
     return (
-        with_recorded(dedupe_crowded(complete, crowded, rules.keep))
-        .join(with_recorded(complete).per_block(bounds))
+        together.join(together.per_block(bounds))
         .transform(trim_and_convert)
         .one_per_time("reading_id" if rules.keep == "first" else "reading_id DESC", exempt="origin = 'recorded'")
     )

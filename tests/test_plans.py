@@ -43,8 +43,8 @@ def test_readings_are_shuffled_once(plan_of, name):
 @pytest.mark.parametrize(
     ("name", "shuffles_of_totals"), [("timeline_repair_audit", 0), ("interpolate_hourly", 0), ("meter_lifetimes", 1)]
 )
-def test_crowded_sites_do_not_cost_the_other_readings_a_second_shuffle(plan_of, crowded, name, shuffles_of_totals):
-    assert min(shuffles_above(plan_of(name), "readings")) == 1 + shuffles_of_totals
+def test_crowded_sites_cost_the_other_readings_no_second_scan_or_shuffle(plan_of, crowded, name, shuffles_of_totals):
+    assert shuffles_above(plan_of(name), "readings") == [1 + shuffles_of_totals]
 
 
 @pytest.mark.parametrize("name", ["timeline_repair_audit", "reading_gaps", "stuck_meters", "water_leak_runs"])
