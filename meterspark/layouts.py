@@ -65,8 +65,8 @@ class Layout:
         The lines above the header, and the non-empty lines below the data, in each file.
     sheet, record_path, inner_archive
         Where the data lies: a workbook's sheet by name or place, the keys that lead to a JSON
-        array, or the zip inside a zip. An archive's members are two-column files, read as the
-        columns ``time``, ``value`` and ``member``.
+        array, or the zip inside a zip. The fields of an archive's members go by their place, as
+        ``time``, ``value``, ``value_2`` and so on, and ``member`` is the member's name.
     whole_history
         Each upload repeats all earlier ones, so only a site's latest readable file counts,
         whatever its name.

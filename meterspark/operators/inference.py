@@ -2,7 +2,8 @@
 
 Every cell of every file votes, so error pages, damaged files and dirty values are outvoted. The
 shape of a file is found from the cells alone. Which column feeds which channel is a guess from
-common English and Dutch words, to be checked by a person.
+common English and Dutch words, to be checked by a person; a column for which there is no guess is
+proposed all the same.
 """
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,10 @@ WAY = ("layout", "container", "access")
 # A register moves one way; this share of a column's moves must agree for it to count as one.
 ONE_WAY_SHARE = 0.85
 
-# Labels with fewer rows than this share of the commonest are strays, and suggest no channel.
-STRAY_SHARE = 0.02
+UNASSIGNED = "unassigned_"
+
+_GRID = ("layout", "container", "accesses", "file_id", "header_no", "footer_rows")
+_CHANNEL = ("name", "resolution", "column", "filters", "accumulate")
 
 _CLOCK = r"\d\d?:\d\d(:\d\d)?(Z|[+-]\d\d:?\d\d)?"
 _CELL_KINDS = {
@@ -50,7 +53,6 @@ _HINTS = {
     "electricity": r"wh\b|kwh|ele[ck]|power|stroom|tarie?f|normaal|dal\b|levering|\be\d{4}",
     "returned": r"terug|invoed|export|return|gelvr|_produ|\D28[12]$|\D[34]\)?$",
     "off_peak": r"dal\b|laag|\blow\b|off.?peak|false|_lt_|\D[12]81$|\D[13]\)?$",
-    "register": r"stand|reading",
     "daily": r"days",
     "peak": r"true|peak",
 }
@@ -60,46 +62,79 @@ def _hints(text: str, *topics: str) -> str:
     return f"(lower({text}) RLIKE {literal('|'.join(_HINTS[topic] for topic in topics))})"
 
 
-def _with_kinds(grids: DataFrame) -> DataFrame:
+def _data_rows(grids: DataFrame) -> DataFrame:
+    """The rows with a time or number below each grid's header, which is its widest row of nothing but words.
+
+    Each has the words in it as ``labels``, and the cells ``before`` it: those of the last row with the same
+    labels. All this is worked out inside the grid, so no row is shuffled.
+    """
     kind = " ".join(f"WHEN trim(cell) RLIKE {literal(shape)} THEN '{name}'" for name, shape in _CELL_KINDS.items())
-    return derive_once(grids, kinds=f"transform(cells, cell -> CASE {kind} ELSE 'none' END)")
+    counted = derive_once(
+        derive_once(grids, kinds=f"transform(rows, one -> transform(one.cells, cell -> CASE {kind} ELSE 'none' END))"),
+        words="transform(kinds, own -> size(filter(own, kind -> kind = 'word')))",
+        is_data="transform(kinds, own -> exists(own, kind -> kind IN ('date', 'number')))",
+    )
+    headed = derive_once(
+        counted,
+        header="array_min(transform(words, (n, i) -> if(is_data[i] OR n < 2, NULL, struct(-n, i AS place)))).place",
+        footer_rows="int(array_position(reverse(is_data), true)) - 1",
+    ).where("header IS NOT NULL")
+    named = derive_once(headed, names="rows[header].cells", header_no="rows[header].row_no")
+    label = "if(kinds[i][j] = 'word', struct(get(names, j) AS column, cell AS text), NULL)"
+    entry = f"struct(array_compact(transform(one.cells, (cell, j) -> {label})) AS labels, i AS place)"
+    entries = f"array_compact(transform(rows, (one, i) -> if(is_data[i] AND i > header, {entry}, NULL)))"
+    ordered = derive_once(named, entries=f"sort_array({entries})")
+    before = "if(get(entries, k - 1).labels = entry.labels, get(rows, get(entries, k - 1).place).cells, NULL)"
+    row = f"struct(entry.labels AS labels, rows[entry.place] AS own, kinds[entry.place] AS kinds, {before} AS before)"
+    return ordered.selectExpr(*_GRID, "names", f"inline(transform(entries, (entry, k) -> {row}))")
 
 
-def _data_rows(grids: DataFrame) -> DataFrame:
-    """The rows with a number below each file's ``header``, which is its widest row of nothing but words."""
-    counted = derive(
-        _with_kinds(grids),
-        words="size(filter(kinds, kind -> kind = 'word'))",
-        is_data="exists(kinds, kind -> kind IN ('date', 'number'))",
+def _rough_size(text: str) -> str:
+    """The notation is not known yet, so the last mark in a number is taken for the decimal one."""
+    pointed, earlier_marks = f"replace({text}, ',', '.')", literal(r"\.(?=.*\.)")
+    ungrouped = f"regexp_replace({pointed}, {earlier_marks}, '')"
+    return f"coalesce(try_cast({pointed} AS DOUBLE), try_cast({ungrouped} AS DOUBLE))"
+
+
+def _cell_counts(rows: DataFrame) -> DataFrame:
+    """Count each grid's times and numbers by column, telling labels and shape, with how often they rise and fall.
+
+    In a shape only the leading digits, which can tell a day from a month, stay as they are.
+    """
+    telling = _hints("label.text", *(topic for topic in _HINTS if topic not in ("time", "daily")))
+    clued = derive_once(rows, clues=f"sort_array(filter(labels, label -> label.column IS NOT NULL AND {telling}))")
+    cells = clued.selectExpr("*", "posexplode(own.cells) AS (place, text)").selectExpr(
+        *_GRID,
+        "clues",
+        "get(names, place) AS column",
+        "trim(text) AS text",
+        "kinds[place] AS kind",
+        "coalesce(own.stored[place], false) AS stored",
+        "get(before, place) AS before",
     )
-    file = f"(PARTITION BY {', '.join(WAY)}, file_id)"
-    headed = derive(
-        counted,
-        header=f"min(if(is_data OR words < 2, NULL, struct(-words, row_no, cells))) OVER {file}",
-        footer_rows=f"min(if(is_data, rows_below, NULL)) OVER {file}",
+    sized = derive(
+        cells.where("column IS NOT NULL AND kind IN ('date', 'clock', 'number')"),
+        size=f"if(kind = 'number', {_rough_size('text')}, NULL)",
     )
-    return headed.where("is_data AND row_no > header.row_no").selectExpr(
-        *WAY,
-        "file_id",
-        "row_no",
-        "cells",
-        "kinds",
-        "stored",
-        "header.cells AS names",
-        "header.row_no AS header_no",
-        "footer_rows",
+    counts_days = f"stored AND size BETWEEN {SPREADSHEET_EPOCH_DAY} AND 3 * {SPREADSHEET_EPOCH_DAY}"
+    counts_time = f"(size BETWEEN 1e9 AND 4e9 OR ({counts_days})) AND {_hints('column', 'time')}"
+    kept = "if(kind = 'date', 5, 1)"
+    shape = f"concat(left(text, {kept}), translate(substring(text, {kept} + 1), '012345678', '999999999'))"
+    shaped = derive(
+        sized,
+        kind=f"if({counts_time}, 'counted_time', kind)",
+        text=f"if(stored, NULL, {shape})",
+        move=f"size - {_rough_size('before')}",
     )
+    counts = {"cells": "count(*)", "rises": "count_if(move > 0)", "falls": "count_if(move < 0)"}
+    counted = summarize(shaped, [*_GRID, "clues", "column", "kind", "text"], **counts)
+    return counted.selectExpr("*", "explode(accesses) AS access").drop("accesses")
 
 
-def _best_ways(rows: DataFrame) -> DataFrame:
+def _best_ways(counts: DataFrame) -> DataFrame:
     """Per layout, the way of opening its files that finds the most times and numbers, and the usual skips."""
-    files = summarize(
-        rows,
-        [*WAY, "file_id", "header_no", "footer_rows"],
-        found="sum(size(filter(kinds, kind -> kind IN ('date', 'number'))))",
-    )
     ways = summarize(
-        files,
+        summarize(counts, [*WAY, "file_id", "header_no", "footer_rows"], found="sum(cells)"),
         WAY,
         found="sum(found)",
         usable_files="count(*)",
@@ -112,45 +147,7 @@ def _best_ways(rows: DataFrame) -> DataFrame:
     return best.select("layout", "way.*").drop("rank")
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """One row per time or number cell, with a number's rough ``size`` and the words in its row as ``labels``."""
-    labels = "transform(cells, (text, i) -> struct(get(names, i) AS column, text))"
-    cells = derive(rows, labels=f"filter({labels}, (label, i) -> kinds[i] = 'word')").selectExpr(
-        "*", "posexplode(cells) AS (place, text)"
-    )
-    named = cells.selectExpr(
-        "layout",
-        "file_id",
-        "row_no",
-        "labels",
-        "get(names, place) AS column",
-        "trim(text) AS text",
-        "kinds[place] AS kind",
-        "coalesce(stored[place], false) AS stored",
-    )
-    # The notation is not known yet, so the last mark in a number is taken for the decimal one.
-    earlier_marks = literal(r"\.(?=.*\.)")
-    pointed = "replace(text, ',', '.')"
-    ungrouped = f"regexp_replace({pointed}, {earlier_marks}, '')"
-    size = f"coalesce(try_cast({pointed} AS DOUBLE), try_cast({ungrouped} AS DOUBLE))"
-    sized = derive(
-        named.where("column IS NOT NULL AND kind IN ('date', 'clock', 'number')"),
-        size=f"if(kind = 'number', {size}, NULL)",
-    )
-    counts_days = f"stored AND size BETWEEN {SPREADSHEET_EPOCH_DAY} AND 3 * {SPREADSHEET_EPOCH_DAY}"
-    counts_time = f"(size BETWEEN 1e9 AND 4e9 OR ({counts_days})) AND {_hints('column', 'time')}"
-    return derive(sized, kind=f"if({counts_time}, 'counted_time', kind)")
-
-
-def _shapes(cells: DataFrame) -> DataFrame:
-    """Count the cells by shape. Only the leading digits, which can tell a day from a month, stay as they are."""
-    kept = "if(kind = 'date', 5, 1)"
-    shape = f"concat(left(text, {kept}), translate(substring(text, {kept} + 1), '012345678', '999999999'))"
-    shaped = derive(cells, text=f"if(stored, NULL, {shape})")
-    return summarize(shaped, ["layout", "column", "kind", "text"], cells="count(*)")
-
-
-def _notations(cells: DataFrame) -> DataFrame:
+def _notations(counts: DataFrame) -> DataFrame:
     """Per layout: its time columns and pattern, and the marks in its numbers."""
 
     def written(kind: str, shape: str) -> str:
@@ -162,7 +159,7 @@ def _notations(cells: DataFrame) -> DataFrame:
     above_12, grouped = r"(1[3-9]|[23]\d)", r"^[+-]?[1-9]\d{0,2}(,\d{3})+(\.\d+)?$"
     month_first, day_first = rf"^\d\d?\D{above_12}\D", rf"^{above_12}\D"
     columns = summarize(
-        _shapes(cells),
+        counts,
         ["layout", "column"],
         dates="sum(if(kind IN ('date', 'counted_time'), cells, 0))",
         clocks="sum(if(kind = 'clock', cells, 0))",
@@ -204,73 +201,86 @@ def _channel_name(words: str) -> str:
     return f"""CASE
         WHEN {_hints(words, "water")} THEN 'water'
         WHEN {_hints(words, "gas")} THEN 'gas'
-        WHEN {_hints(words, "volume")} THEN if({_hints("layout", "water")}, 'water', 'gas')
+        WHEN {_hints(words, "volume")}
+            THEN CASE WHEN {_hints("layout", "water")} THEN 'water' WHEN {_hints("layout", "gas")} THEN 'gas' END
         WHEN {_hints(words, "solar")} THEN 'elec_solar'
         WHEN {_hints(words, "electricity")} THEN concat('elec_feed_', {direction}, '_tariff_', {tariff})
-        WHEN {_hints(words, "register")} THEN 'gas'
         WHEN {_hints("layout", "solar")} THEN 'elec_solar'
     END"""
 
 
-def _channels(cells: DataFrame) -> DataFrame:
-    """Per layout, each channel's column and labels: those that move most, and registers by preference."""
-    series = "(PARTITION BY layout, file_id, column, labels ORDER BY row_no)"
+def _candidates(counts: DataFrame) -> DataFrame:
+    """Per layout, every column of numbers under each set of telling labels, however few rows it has.
+
+    Of those that suggest the same channel, the one that moves most gets it, a register by preference.
+    All others, and those that suggest nothing, are named ``unassigned_1``, ``unassigned_2`` and so on.
+    """
     special, serial_number = literal(r"[\\^$.|?*+()\[\]{}]"), literal(r"\d{4,}")
     escaped, any_number = literal(r"\\$0"), literal(r"\\d+")
     verbatim = f"regexp_replace(label.text, {special}, {escaped})"
     as_pattern = f"concat('^', regexp_replace({verbatim}, {serial_number}, {any_number}), '$')"
     moves = summarize(
-        derive(cells.where("kind = 'number'"), move=f"signum(size - lag(size) OVER {series})"),
-        ["layout", "file_id", "column", "labels"],
-        filled="count(*)",
-        rises="count_if(move > 0)",
-        falls="count_if(move < 0)",
+        counts.where("kind = 'number'"),
+        ["layout", "file_id", "column", "clues"],
+        **{name: f"sum({name})" for name in ("cells", "rises", "falls")},
     )
-    telling = _hints("label.text", *(topic for topic in _HINTS if topic not in ("time", "register", "daily")))
-    labelled = derive_once(moves, clues=f"sort_array(filter(labels, label -> label.column IS NOT NULL AND {telling}))")
     named = derive(
-        derive(labelled, words="concat_ws(' ', clues.text, column)"),
-        name=_channel_name("words"),
+        derive(moves, words="concat_ws(' ', clues.text, column)"),
+        suggested=_channel_name("words"),
         resolution=f"if({_hints('words', 'daily')}, 'low', 'high')",
         filters=f"transform(clues, label -> struct(label.column AS column, {as_pattern} AS pattern))",
     )
     sources = summarize(
-        named.where("name IS NOT NULL"),
-        ["layout", "name", "resolution", "column", "filters"],
-        filled="sum(filled)",
+        named,
+        ["layout", "suggested", "resolution", "column", "filters"],
+        row_count="sum(cells)",
         moves="sum(rises + falls)",
         accumulate=f"sum(greatest(rises, falls)) < {ONE_WAY_SHARE} * sum(rises + falls)",
     )
-    usual = lookup(sources, summarize(sources, ["layout"], most_filled="max(filled)"), ["layout"])
-    best = summarize(
-        derive(usual.where(f"filled >= {STRAY_SHARE} * most_filled"), merit="moves * if(accumulate, 1, 3)"),
-        ["layout", "name", "resolution"],
-        channel="min_by(struct(name, resolution, column, filters, accumulate), struct(-merit, column, filters))",
+    rivals = "PARTITION BY layout, suggested, resolution ORDER BY moves * if(accumulate, 1, 3) DESC, column, filters"
+    judged = derive(sources, assigned=f"suggested IS NOT NULL AND row_number() OVER ({rivals}) = 1")
+    number = "row_number() OVER (PARTITION BY layout, assigned ORDER BY column, filters, suggested, resolution)"
+    return summarize(
+        derive(judged, name=f"if(assigned, suggested, concat('{UNASSIGNED}', {number}))"),
+        ["layout"],
+        candidates=f"sort_array(collect_list(struct(struct({', '.join(_CHANNEL)}) AS channel, suggested, row_count)))",
     )
-    return summarize(best, ["layout"], channels="sort_array(collect_list(channel))")
 
 
 def propose_descriptions(grids: DataFrame) -> DataFrame:
-    """One row per layout in which a table was found. ``description`` is JSON for ``Layout.from_json``."""
-    rows = materialize(_data_rows(grids), "grid-rows")
-    ways = materialize(_best_ways(rows), "grid-ways")
-    cells = materialize(_cells(lookup(rows, ways, WAY, "left_semi")), "grid-cells")
+    """One row per layout in which a table was found.
+
+    ``description`` is JSON for ``Layout.from_json``, or null if the table has no times or no numbers. It
+    has a channel for every candidate, so nothing is lost before a person has renamed or removed the
+    unassigned ones. ``candidates`` lists them again as JSON, each with its suggestion and row count.
+    """
+    counts = materialize(_cell_counts(_data_rows(grids)), "grid-counts")
+    ways = materialize(_best_ways(counts), "grid-ways")
+    chosen = lookup(counts, ways, WAY, "left_semi")
+    notations = materialize(_notations(chosen), "grid-notations")
+    values = lookup(chosen, notations.select("layout", "time_columns"), ["layout"]).where(
+        "NOT array_contains(time_columns, column)"
+    )
     found = derive(
-        ways.join(_notations(cells), "layout", "left").join(_channels(cells), "layout", "left"),
+        ways.join(notations, "layout").join(_candidates(values), "layout", "left"),
         name="layout",
-        separator="if(container = 'csv', access, NULL)",
+        channels="candidates.channel",
+        separator="if(container IN ('csv', 'archive'), left(access, 1), NULL)",
         sheet=f"if(container = 'workbook', nullif(access, '{DIRECT}'), NULL)",
         record_path="if(container = 'json', from_json(access, 'ARRAY<STRING>'), NULL)",
-        inner_archive=f"if(container = 'archive', nullif(access, '{DIRECT}'), NULL)",
+        inner_archive=f"if(container = 'archive', nullif(substring(access, 2), '{DIRECT}'), NULL)",
     )
     shown = ("container", "separator", "decimal", "thousands", "skip_top", "skip_bottom", "time_pattern")
     described = ", ".join(("name", *shown, "time_columns", "sheet", "record_path", "inner_archive", "channels"))
+    description = f"to_json(struct({described}), map('ignoreNullFields', 'true'))"
+    assigned = f"filter(channels, channel -> NOT startswith(channel.name, '{UNASSIGNED}'))"
     return found.selectExpr(
         "layout",
         "usable_files",
         *shown,
         "array_join(time_columns, ' + ') AS time_column",
         "array_join(array_distinct(channels.name), ',') AS channel_names",
-        "NOT exists(channels, channel -> channel.accumulate) AS cumulative",
-        f"to_json(struct({described}), map('ignoreNullFields', 'true')) AS description",
+        f"NOT exists(if(size({assigned}) > 0, {assigned}, channels), channel -> channel.accumulate) AS cumulative",
+        f"if(size(time_columns) > 0 AND channels IS NOT NULL, {description}, NULL) AS description",
+        "to_json(candidates) AS candidates",
     )

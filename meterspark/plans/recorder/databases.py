@@ -26,7 +26,7 @@ def read_recorder_files(spark: SparkSession, data_dir: str, target: str | None =
     """Publish the statistics in all database files as one fleet table, with a report of what was skipped."""
     files = read_table(spark, data_dir, "recorder_files")
     draft = Target(spark, target).draft()
-    draft.write("recorded_statistics", read_databases(files))
+    draft.write("recorded_statistics", read_databases(files).drop("mean"))
     report_issues(draft, "skipped_tables", skipped_tables(describe_databases(files)))
     return draft.commit().read("recorded_statistics")
 

@@ -1,4 +1,4 @@
-"""Records of archives whose members are headerless two-column files."""
+"""Records of archives whose members are delimited files with a time and then values."""
 
 import io
 import re
@@ -8,11 +8,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from meterspark.functions.text import choose, lines
+from meterspark.functions.text import choose, lines, literal
 from meterspark.layouts import Layout
-from meterspark.sources.decoding import DAMAGED_ZIP, decode_files
+from meterspark.sources.decoding import DAMAGED_ZIP, Columns, decode_files, one_row
 
-_CELLS = {"time": "split_part(line, ',', 1)", "value": "split_part(line, ',', 2)", "member": "member"}
+
+def _cell(column: str, separator: str) -> str:
+    """A member's fields go by their place: ``time``, ``value``, ``value_2``, ``value_3`` and so on."""
+    if column == "member":
+        return column
+    place = {"time": 1, "value": 2}.get(column) or int(column.removeprefix("value_")) + 1
+    return f"split_part(line, {literal(separator)}, {place})"
 
 
 def _is_wanted(member: str, layout: Layout) -> bool:
@@ -24,7 +30,7 @@ def _is_wanted(member: str, layout: Layout) -> bool:
     )
 
 
-def _members(content: bytes, layout: Layout) -> Iterator[dict]:
+def _members(content: bytes, layout: Layout) -> Iterator[Columns]:
     """The archive's own row, then the text of each member that some channel wants."""
     failure = "unreadable" if content else "empty"
     try:
@@ -36,12 +42,12 @@ def _members(content: bytes, layout: Layout) -> Iterator[dict]:
             (item.filename, archive.read(item)) for item in archive.infolist() if _is_wanted(item.filename, layout)
         ]
     except (*DAMAGED_ZIP, KeyError):
-        yield {"status": failure}
+        yield one_row(status=failure)
         return
-    yield {"status": "ok", "columns": layout.columns}
+    yield one_row(status="ok", columns=layout.columns)
     lines_before = 0
     for name, data in members:
-        yield {"member": name, "text": data.decode(errors="replace"), "lines_before": lines_before}
+        yield one_row(member=name, text=data.decode(errors="replace"), lines_before=lines_before)
         lines_before += data.count(b"\n") + 1
 
 
@@ -53,7 +59,10 @@ def read_archives(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         lambda file: _members(file["content"], by_name[file["layout"]]),
         "status string, columns array<string>, member string, text string, lines_before bigint",
     )
-    cells = {layout.name: f"array({', '.join(_CELLS[name] for name in layout.columns)})" for layout in layouts}
+    cells = {
+        layout.name: f"array({', '.join(_cell(name, layout.separator) for name in layout.columns)})"
+        for layout in layouts
+    }
     return (
         members.selectExpr("*", f"posexplode_outer({lines('text')}) AS (index, line)")
         .where("line IS DISTINCT FROM ''")

@@ -2,9 +2,10 @@
 
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,22 +16,49 @@ ROWS_PER_BATCH = 5_000
 # What the zipfile module raises for damaged, cut-off or encrypted archives.
 DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 
+Columns = Mapping[str, Sequence]
 
-def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[dict]], fields: str) -> DataFrame:
+
+def one_row(**values: object) -> Columns:
+    """A single row, in the form that decoders yield."""
+    return {name: [value] for name, value in values.items()}
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Decoding costs far more than reading, so a table too small to occupy all cores is spread out."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
+
+
+def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[Columns]], fields: str) -> DataFrame:
     """Turn each file into the rows that ``decode`` yields for it.
 
-    ``decode`` gets a file's row and yields values for the DDL ``fields``; those that it leaves out
-    are null. The file's columns, except its ``content``, are repeated on each row.
+    ``decode`` gets a file's row and yields blocks of equally long columns for the DDL ``fields``; those
+    that it leaves out are null. The file's columns, except its ``content``, are repeated on each row.
     """
-    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(fields)])
-    arrow_schema = to_arrow_schema(schema)
+    decoded = StructType.fromDDL(fields)
+    schema, arrow_fields = StructType([*files.drop("content").schema, *decoded]), to_arrow_schema(decoded)
+
+    def assemble(described: pa.RecordBatch, blocks: list[tuple[int, int, Columns]]) -> pa.RecordBatch:
+        places, lengths, _ = zip(*blocks, strict=True)
+        batch = described.take(np.repeat(places, lengths))
+        for field in arrow_fields:
+            pieces = (block.get(field.name) or [None] * length for _, length, block in blocks)
+            batch = batch.append_column(field, pa.array(list(chain.from_iterable(pieces)), field.type))
+        return batch
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (file | row for batch in batches for file in batch.to_pylist() for row in decode(file))
-        while some := list(islice(rows, ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+        for batch in batches:
+            described, blocks, held = batch.drop_columns("content"), [], 0
+            for place, file in enumerate(batch.to_pylist()):
+                for block in decode(file):
+                    length = len(next(iter(block.values())))
+                    blocks.append((place, length, block))
+                    held += length
+                    if held >= ROWS_PER_BATCH:
+                        yield assemble(described, blocks)
+                        blocks, held = [], 0
+            if held:
+                yield assemble(described, blocks)
 
-    # Decoding costs far more than reading, so a table too small to occupy all cores is spread out.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
-    return spread.mapInArrow(decode_batches, schema)
+    return spread_files(files).mapInArrow(decode_batches, schema)

@@ -1,9 +1,8 @@
 """Open files of an unknown layout in every plausible way, as plain grids of text.
 
-Each row has its file's ``layout`` and ``file_id``, the ``container`` that the file turned out to
-be, and the ``access`` tried: a separator, a sheet, a JSON path or an inner archive. It has its
-``row_no``, the number of non-empty ``rows_below`` it, its ``cells``, and which of those a workbook
-``stored`` as numbers.
+A grid has its file's ``layout`` and ``file_id``, the ``container`` that the file turned out to be, and
+the ``accesses`` that lead to it: a separator, a sheet, a JSON path, or an inner archive with a separator.
+Each of its ``rows`` has a ``row_no``, its ``cells``, and which of those a workbook ``stored`` as numbers.
 """
 
 import io
@@ -14,8 +13,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from meterspark.functions.text import choose, csv_fields, lines, literal, literals
-from meterspark.operators.relational import derive, union
-from meterspark.sources.decoding import DAMAGED_ZIP, decode_files
+from meterspark.operators.relational import derive_once, union
+from meterspark.sources.decoding import DAMAGED_ZIP, Columns, decode_files, one_row, spread_files
 from meterspark.sources.uploads import Uploads
 from meterspark.sources.workbooks import Sheet, UnreadableWorkbookError, cell_text, open_workbook
 
@@ -24,57 +23,55 @@ SEPARATORS = (",", ";", "\t", "|")
 # The access that stands for the first sheet, whatever its name, and for an archive without an inner one.
 DIRECT = ""
 
-_FIELDS = "container string, access string, row_no int, rows_below int, cells array<string>, stored array<boolean>"
+_ROWS = "array<struct<row_no: int, cells: array<string>, stored: array<boolean>>>"
+_FIELDS = f"container string, accesses array<string>, rows {_ROWS}"
 
 
-def _grid(container: str, access: str, sheet: Sheet) -> Iterator[dict]:
-    for place, (row_no, row) in enumerate(sorted(sheet.items()), start=1):
+def _grid(container: str, accesses: list[str], sheet: Sheet) -> Columns:
+    rows = []
+    for row_no, row in sorted(sheet.items()):
         values = [row.get(column) for column in range(max(row, default=0) + 1)]
-        yield {
-            "container": container,
-            "access": access,
-            "row_no": row_no,
-            "rows_below": len(sheet) - place,
-            "cells": list(map(cell_text, values)),
-            "stored": [isinstance(value, float) for value in values],
-        }
+        rows.append((row_no, list(map(cell_text, values)), [isinstance(value, float) for value in values]))
+    return one_row(container=container, accesses=accesses, rows=rows)
 
 
 def _as_sheet(header: list[str], rows: list[list]) -> Sheet:
     return {row_no: dict(enumerate(row)) for row_no, row in enumerate([header, *rows], start=1)}
 
 
-def _record_arrays(node: object, path: tuple[str, ...] = ()) -> Iterator[dict]:
+def _record_arrays(node: object, path: tuple[str, ...] = ()) -> Iterator[Columns]:
     if isinstance(node, dict):
         for key, child in node.items():
             yield from _record_arrays(child, (*path, key))
     elif isinstance(node, list) and (records := [item for item in node if isinstance(item, dict)]):
         names = sorted({name for record in records for name in record})
-        yield from _grid(
-            "json", json.dumps(path), _as_sheet(names, [list(map(record.get, names)) for record in records])
-        )
+        yield _grid("json", [json.dumps(path)], _as_sheet(names, [list(map(record.get, names)) for record in records]))
 
 
-def _json_grids(file: dict) -> list[dict]:
+def _json_grids(file: dict) -> list[Columns]:
     try:
         return list(_record_arrays(json.loads(file["content"].removeprefix("\ufeff"))))
     except (ValueError, RecursionError):
         return []
 
 
-def _archive_grids(content: bytes, access: str = DIRECT) -> Iterator[dict]:
+def _archive_grids(content: bytes, inner: str = DIRECT) -> Iterator[Columns]:
+    """One grid per separator, with all fields of all members in which it occurs, named by their place."""
     archive = zipfile.ZipFile(io.BytesIO(content))
-    rows = []
+    texts = {}
     for name in archive.namelist():
-        if name.endswith(".zip") and access == DIRECT:
+        if name.lower().endswith(".zip") and inner == DIRECT:
             yield from _archive_grids(archive.read(name), name)
-        elif name.endswith(".csv"):
-            text = archive.read(name).decode(errors="replace")
-            rows += [[*line.split(",")[:2], name] for line in text.splitlines() if "," in line]
-    yield from _grid("archive", access, _as_sheet(["time", "value", "member"], rows))
+        else:
+            texts[name] = archive.read(name).decode("utf-8-sig", errors="replace")
+    for separator in SEPARATORS:
+        members = ((name, text.splitlines()) for name, text in texts.items() if separator in text)
+        if rows := [[name, *line.split(separator)] for name, member in members for line in member if line]:
+            further = (f"value_{place}" for place in range(2, max(map(len, rows)) - 1))
+            yield _grid("archive", [separator + inner], _as_sheet(["member", "time", "value", *further], rows))
 
 
-def _binary_grids(file: dict) -> list[dict]:
+def _binary_grids(file: dict) -> list[Columns]:
     try:
         sheets, _ = open_workbook(file["content"])
     except UnreadableWorkbookError:
@@ -82,28 +79,26 @@ def _binary_grids(file: dict) -> list[dict]:
             return list(_archive_grids(file["content"]))
         except DAMAGED_ZIP:
             return []
-    ways = [(DIRECT, sheet) for sheet in list(sheets.values())[:1]] + list(sheets.items())
-    return [row for access, sheet in ways for row in _grid("workbook", access, sheet)]
+    numbered = enumerate(sheets.items())
+    return [_grid("workbook", [name] if place else [DIRECT, name], sheet) for place, (name, sheet) in numbered]
 
 
 def _csv_grids(files: DataFrame) -> DataFrame:
-    split = derive(
-        derive(files, lines=lines("content")), filled="filter(sequence(1, size(lines)), no -> lines[no - 1] != '')"
-    )
-    row = "struct(no AS row_no, size(filled) - 1 - i AS rows_below, lines[no - 1] AS line)"
-    rows = split.selectExpr("layout", "file_id", f"inline(transform(filled, (no, i) -> {row}))")
-    tried = rows.selectExpr("*", f"explode(array({literals(SEPARATORS)})) AS access").where("contains(line, access)")
+    present = f"filter(array({literals(SEPARATORS)}), separator -> contains(content, separator))"
+    tried = files.selectExpr("*", f"explode({present}) AS access")
     cells = choose("access", {separator: csv_fields("line", separator) for separator in SEPARATORS})
-    return derive(tried, container="'csv'", cells=cells).drop("line")
+    row = f"if(line = '', NULL, struct(i + 1 AS row_no, {cells} AS cells, CAST(NULL AS array<boolean>) AS stored))"
+    split = derive_once(tried, rows=f"array_compact(transform({lines('content')}, (line, i) -> {row}))")
+    return split.selectExpr("layout", "file_id", "'csv' AS container", "array(access) AS accesses", "rows")
 
 
 def read_grids(uploads: Uploads) -> DataFrame:
-    """The rows of all uploads, once for each way of opening their file."""
+    """One row per upload and way of opening it."""
     text, binary = (uploads[store].select("layout", "file_id", "content") for store in ("text", "binary"))
     opens_like_json = "content RLIKE " + literal(r"^\ufeff?\s*[{\[]")
     return union(
         [
-            _csv_grids(text.where(f"NOT {opens_like_json}")),
+            _csv_grids(spread_files(text.where(f"NOT {opens_like_json}"))),
             decode_files(text.where(opens_like_json), _json_grids, _FIELDS),
             decode_files(binary, _binary_grids, _FIELDS),
         ]

@@ -4,12 +4,13 @@ import sqlite3
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import finite
-from meterspark.functions.text import literals
+from meterspark.functions.text import choose, literal, literals
 from meterspark.operators.relational import derive
-from meterspark.sources.decoding import decode_files
+from meterspark.sources.decoding import ROWS_PER_BATCH, Columns, decode_files, one_row
 
 TESTED_SCHEMA_VERSION = 43
 
@@ -22,6 +23,8 @@ IMPORT_FIELDS = {
     "statistics_short_term": ("metadata_id", "start_ts", "sum"),
 }
 
+_CHANGES = "recorder_table TEXT, metadata_id INTEGER, start_ts REAL, action TEXT, created_ts REAL, state REAL, sum REAL"
+
 _FIELDS = """
     SELECT lower(t.name || '.' || c.name)
     FROM sqlite_master t JOIN pragma_table_info(t.name) c WHERE t.type = 'table' AND t.rootpage > 0
@@ -52,45 +55,123 @@ def _load(database: sqlite3.Connection, content: bytes) -> set[str] | None:
         return None
 
 
-def _describe(file: dict) -> Iterator[dict]:
+def _selection(table: str, names: Iterable[str], fields: set[str]) -> str:
+    """The named numbers of a statistics table; one that the file lacks is null."""
+    kinds = {name: "INTEGER" if name in INTEGER_FIELDS else "REAL" for name in names}
+    return ", ".join(
+        f"{_number(f's.{name}', kind) if f'{table}.{name}' in fields else 'NULL'} AS {name}"
+        for name, kind in kinds.items()
+    )
+
+
+def _has_sound_keys(database: sqlite3.Connection, table: str, fields: set[str]) -> bool:
+    """Whether every row has a sensor and a time, and no other row has the same."""
+    keys = f"SELECT DISTINCT {_selection(table, ('metadata_id', 'start_ts'), fields)} FROM {table} s"
+    usable = f"SELECT count(*) FROM ({keys}) WHERE metadata_id IS NOT NULL AND abs(start_ts) < 9e999"
+    all_usable = f"SELECT count(*) = ({usable}) FROM {table}"
+    return f"{table}.start_ts" in fields and database.execute(all_usable).fetchone() == (1,)
+
+
+def _describe(file: dict) -> Iterator[Columns]:
     with closing(sqlite3.connect(":memory:")) as database:
         fields = _load(database, file["content"])
         latest = None
         if fields and fields >= _qualified("schema_changes", "change_id", "schema_version"):
             version = _number("schema_version", "INTEGER")
             latest = database.execute(f"SELECT {version} FROM schema_changes ORDER BY change_id DESC").fetchone()
-        yield {"fields": None if fields is None else sorted(fields), "schema_version": latest and latest[0]}
+        yield one_row(
+            fields=None if fields is None else sorted(fields),
+            schema_version=latest and latest[0],
+            sound_keys=all(_has_sound_keys(database, table, fields or set()) for table in RECORDER_TABLES.values()),
+        )
 
 
-def _catalogue(database: sqlite3.Connection, fields: set[str]) -> dict[int, dict]:
+def _catalogue_query(fields: set[str]) -> str:
+    """One row per sensor, with its ``sensor`` id, ``statistic_id`` and ``unit``."""
     if "statistics_meta.id" not in fields:
-        return {}
+        return "SELECT NULL AS sensor, NULL AS statistic_id, NULL AS unit WHERE false"
     name, unit = (
         f"CAST({column} AS TEXT)" if f"statistics_meta.{column}" in fields else "NULL"
         for column in ("statistic_id", "unit_of_measurement")
     )
-    entries = database.execute(f"SELECT id, {name}, {unit} FROM statistics_meta WHERE id IS NOT NULL")
-    return {sensor: {"statistic_id": name, "unit": unit} for sensor, name, unit in entries}
+    entries = f"SELECT {_number('id', 'INTEGER')} AS sensor, {name} AS statistic_id, {unit} AS unit FROM statistics_meta"
+    return f"SELECT * FROM ({entries}) WHERE sensor IS NOT NULL GROUP BY sensor"
+
+
+def _blocks(database: sqlite3.Connection, query: str) -> Iterator[Columns]:
+    cursor = database.execute(query)
+    while rows := cursor.fetchmany(ROWS_PER_BATCH):
+        yield {name: column for (name, *_), column in zip(cursor.description, zip(*rows, strict=True), strict=True)}
 
 
-def _statistics(file: dict, grains: Iterable[str]) -> Iterator[dict]:
-    names = (*INTEGER_FIELDS, *REAL_FIELDS)
-    selected = ", ".join(_number(name, "INTEGER" if name in INTEGER_FIELDS else "REAL") for name in names)
+def _catalogue(file: dict) -> Iterator[Columns]:
+    with closing(sqlite3.connect(":memory:")) as database:
+        if fields := _load(database, file["content"]):
+            yield from _blocks(database, _catalogue_query(fields))
+
+
+def _statistics(file: dict, grains: Iterable[str], required: Iterable[str]) -> Iterator[Columns]:
     with closing(sqlite3.connect(":memory:")) as database:
         fields = _load(database, file["content"]) or set()
-        catalogue = _catalogue(database, fields)
         for grain in grains:
-            if fields >= _qualified(RECORDER_TABLES[grain], *names):
-                for values in database.execute(f"SELECT {selected} FROM {RECORDER_TABLES[grain]}"):
-                    row = dict(zip(names, values, strict=True), grain=grain)
-                    yield row | catalogue.get(row["metadata_id"], {})
+            table = RECORDER_TABLES[grain]
+            if fields >= _qualified(table, *required):
+                rows = f"SELECT {_selection(table, (*INTEGER_FIELDS, *REAL_FIELDS, 'mean'), fields)} FROM {table} s"
+                named = f"({rows}) r LEFT JOIN ({_catalogue_query(fields)}) ON sensor = metadata_id"
+                yield from _blocks(database, f"SELECT '{grain}' AS grain, r.*, statistic_id, unit FROM {named}")
+
+
+def _apply_changes(database: sqlite3.Connection, table: str, fields: set[str]) -> None:
+    """Apply the rows for one table from the temporary table of changes, which is indexed by key."""
+    own = f"temp.changes c WHERE c.recorder_table = '{table}'"
+    same_row = f"c.metadata_id = CAST({table}.metadata_id AS INTEGER) AND c.start_ts = {table}.start_ts"
+    database.execute(f"UPDATE {table} SET sum = c.sum FROM {own} AND c.action = 'update' AND {same_row}")
+    values = {name: name for name in IMPORT_FIELDS[table]}
+    if f"{table}.id" in fields:
+        [last_id] = database.execute(f"SELECT max({_number('id', 'INTEGER')}) FROM {table}").fetchone()
+        values["id"] = f"{last_id or 0} + row_number() OVER (ORDER BY metadata_id, start_ts)"
+    database.execute(
+        f"INSERT INTO {table} ({', '.join(values)}) SELECT {', '.join(values.values())} FROM {own} AND action = 'insert'"
+    )
+
+
+def _updated_file(file: pa.Table, changes: pa.Table) -> pa.Table:
+    content, issue = file["content"][0].as_py(), None
+    with closing(sqlite3.connect(":memory:")) as database:
+        fields = _load(database, content)
+        database.execute("PRAGMA temp_store = MEMORY")
+        database.execute(f"CREATE TEMP TABLE changes ({_CHANGES}, PRIMARY KEY (recorder_table, metadata_id, start_ts))")
+        columns = [changes[field.split()[0]].to_pylist() for field in _CHANGES.split(",")]
+        try:
+            with database:
+                slots = ", ".join("?" * len(columns))
+                database.executemany(f"INSERT INTO temp.changes VALUES ({slots})", zip(*columns, strict=True))
+                for table in RECORDER_TABLES.values():
+                    _apply_changes(database, table, fields)
+            updated = database.serialize()
+            content = updated[:18] + content[18:20] + updated[20:]
+        except sqlite3.DatabaseError:
+            issue = "refused_changes"
+    described = file.select(["file_id", "site_id"]).append_column("content", pa.array([content]))
+    return described.append_column("issue", pa.array([issue], pa.string()))
+
+
+def update_databases(files: DataFrame, changes: DataFrame) -> DataFrame:
+    """A copy of each site's one file with its ``changes`` applied to both statistics tables, or to neither.
+
+    A change has a ``grain``, a sensor and time, and the ``action`` to ``update`` the sum or to ``insert``
+    the row with an unused id. A file whose own constraints refuse that is returned as it was, with an ``issue``.
+    """
+    tables = choose("grain", {grain: literal(table) for grain, table in RECORDER_TABLES.items()})
+    by_site = derive(changes, recorder_table=tables).groupBy("site_id")
+    together = files.select("site_id", "file_id", "content").groupBy("site_id").cogroup(by_site)
+    return together.applyInArrow(_updated_file, "file_id bigint, site_id bigint, content binary, issue string")
 
 
 def describe_databases(files: DataFrame) -> DataFrame:
-    """Per file, its latest ``schema_version`` and its ``fields``, which are null if it is unreadable."""
-    return decode_files(
-        files.select("file_id", "site_id", "content"), _describe, "schema_version bigint, fields array<string>"
-    )
+    """Per file, its latest ``schema_version``, its ``fields`` (null if it is unreadable) and ``sound_keys``."""
+    facts = "schema_version bigint, fields array<string>, sound_keys boolean"
+    return decode_files(files.select("file_id", "site_id", "content"), _describe, facts)
 
 
 def check_schemas(described: DataFrame) -> DataFrame:
@@ -129,13 +210,29 @@ def skipped_tables(described: DataFrame) -> DataFrame:
     )
 
 
-def read_databases(files: DataFrame, grains: tuple[str, ...] = tuple(RECORDER_TABLES)) -> DataFrame:
-    """The statistics in all files as one table, each row with its sensor's name and unit in that file."""
+def read_catalogues(files: DataFrame) -> DataFrame:
+    """The sensors in all files, shaped like the fleet's ``stats_meta``."""
+    entries = decode_files(
+        files.select("file_id", "site_id", "content"), _catalogue, "sensor bigint, statistic_id string, unit string"
+    )
+    return entries.selectExpr("site_id", "sensor AS id", "statistic_id", "unit AS unit_of_measurement")
+
+
+def read_databases(
+    files: DataFrame,
+    grains: tuple[str, ...] = tuple(RECORDER_TABLES),
+    required: tuple[str, ...] = (*INTEGER_FIELDS, *REAL_FIELDS),
+) -> DataFrame:
+    """The statistics in all files as one table, each row with its sensor's name and unit in that file.
+
+    A table that lacks a ``required`` field is passed over. Other fields that it lacks are null.
+    """
+    reals = (*REAL_FIELDS, "mean")
     rows = decode_files(
         files.select("file_id", "site_id", "content"),
-        lambda file: _statistics(file, grains),
+        lambda file: _statistics(file, grains, required),
         "grain string, id bigint, metadata_id bigint, statistic_id string, unit string, "
-        + ", ".join(f"{name} double" for name in REAL_FIELDS),
+        + ", ".join(f"{name} double" for name in reals),
     )
-    measures = (f"{finite(name)} AS {name}" for name in REAL_FIELDS)
+    measures = (f"{finite(name)} AS {name}" for name in reals)
     return rows.selectExpr("file_id", "grain", "id", "site_id", "metadata_id", "statistic_id", "unit", *measures)

@@ -17,7 +17,7 @@ from xml.etree import ElementTree
 from pyspark.sql import DataFrame
 
 from meterspark.layouts import Layout
-from meterspark.sources.decoding import DAMAGED_ZIP, decode_files
+from meterspark.sources.decoding import DAMAGED_ZIP, Columns, decode_files, one_row
 
 # Row number, from 1, to column number, from 0, to text or number. Empty cells are left out.
 Sheet = dict[int, dict[int, str | float]]
@@ -114,27 +114,27 @@ def cell_text(value: str | float | None) -> str | None:
     return value if value is None or isinstance(value, str) else str(value).removesuffix(".0")
 
 
-def _workbook_records(content: bytes, layout: Layout) -> Iterator[dict]:
+def _workbook_records(content: bytes, layout: Layout) -> Iterator[Columns]:
     try:
         sheets, day_shift = open_workbook(content, layout.sheet)
     except UnreadableWorkbookError:
-        yield {"position": 0, "status": "unreadable" if content else "empty"}
+        yield one_row(position=0, status="unreadable" if content else "empty")
         return
     sheet = next(iter(sheets.values()), {})
     header_no = layout.skip_top + 1
     header = {cell_text(name): column for column, name in sorted(sheet.get(header_no, {}).items(), reverse=True)}
     timed = all(name in header for name in layout.time_columns)
     found = [name for name in layout.columns if name in header]
-    yield {"position": 0, "status": "ok" if timed else "wrong_structure", "columns": found}
+    yield one_row(position=0, status="ok" if timed else "wrong_structure", columns=found)
 
     places = [header.get(name) for name in layout.columns]
     row_nos = sorted(row_no for row_no in sheet if row_no > header_no and timed)
-    for row_no in row_nos[: max(len(row_nos) - layout.skip_bottom, 0)]:
-        values = [sheet[row_no].get(place) for place in places]
-        numbers = [None if isinstance(value, str) else value for value in values]
-        if numbers[0] is not None:
-            numbers[0] += day_shift
-        yield {"position": row_no, "cells": list(map(cell_text, values)), "numbers": numbers}
+    row_nos = row_nos[: max(len(row_nos) - layout.skip_bottom, 0)]
+    columns = [[sheet[row_no].get(place) for row_no in row_nos] for place in places]
+    days, *others = ([None if isinstance(value, str) else value for value in column] for column in columns)
+    shifted = [None if day is None else day + day_shift for day in days]
+    cells = zip(*(map(cell_text, column) for column in columns), strict=True)
+    yield {"position": row_nos, "cells": list(cells), "numbers": list(zip(shifted, *others, strict=True))}
 
 
 def read_workbooks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
