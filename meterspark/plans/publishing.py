@@ -12,6 +12,17 @@ from meterspark.sources.targets import WHOLE, Draft, Release, Target
 log = logging.getLogger(__name__)
 
 
+def adopt_originals(draft: Draft, data_dir: str, **originals: DataFrame) -> None:
+    """Let tables of a data folder serve in a draft, without copying them."""
+    source = Target(draft.target.spark, data_dir).release()
+    for table, rows in originals.items():
+        draft.withdraw(table)
+        if table in source:
+            draft.inherit(table, source)
+        else:
+            draft.adopt(table, table_path(source.target.location, table), rows.schema)
+
+
 def open_target(spark: SparkSession, location: str | None, data_dir: str, **originals: DataFrame) -> Target:
     """Open a target for new versions of tables in ``data_dir``.
 
@@ -19,12 +30,9 @@ def open_target(spark: SparkSession, location: str | None, data_dir: str, **orig
     backup to which it can be rolled back; the originals themselves are never written to.
     """
     target = Target(spark, location)
-    draft, source = target.draft(), Target(spark, data_dir)
-    unknown = [table for table in originals if table not in draft]
-    for table in unknown:
-        parts = source.release().parts(table) or {WHOLE: table_path(source.location, table)}
-        draft.adopt(table, parts, originals[table].schema)
-    if unknown:
+    draft = target.draft()
+    if unknown := {table: rows for table, rows in originals.items() if table not in draft}:
+        adopt_originals(draft, data_dir, **unknown)
         draft.commit()
     return target
 

@@ -23,6 +23,10 @@ class Folder:
         """Whether the location turns out to be a single file."""
         return self._files.getFileStatus(self._root).isFile()
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(self._root, name))

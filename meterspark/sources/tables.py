@@ -4,6 +4,10 @@ A data folder may also be the target of jobs. A table published there takes the
 so one job's result becomes the next one's input.
 """
 
+import re
+from collections.abc import Sequence
+from os.path import commonprefix
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.numbers import finite
@@ -60,11 +64,26 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of a table as a stream that follows the files arriving in its folder."""
+def growing_folders(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """Where a table's committed rows lie: its published parts if it has any, or else its own file or folder."""
+    published = Target(spark, data_dir).release()
+    if published.has_runs(table):
+        raise ValueError(f"{table} in {data_dir} is revised by key, so a stream cannot follow its files")
+    return sorted(published.parts(table).values()) or [table_path(published.target.location, table)]
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\{},\[\]*?]", r"\\\g<0>", path)
+
+
+def stream_folders(
+    spark: SparkSession, table: str, folders: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of a table as a stream that follows the files arriving in its folders."""
     reader = spark.readStream.schema(ddl(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, table)
-    # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-    return conform(reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path), table)
+    # The file source takes one pattern, whose alternatives may also be lone files.
+    root = commonprefix(list(folders)).rpartition("/")[0]
+    alternatives = ",".join(_without_wildcards(folder.removeprefix(f"{root}/")) for folder in folders)
+    return conform(reader.parquet(f"{_without_wildcards(root)}/{{{alternatives}}}"), table)

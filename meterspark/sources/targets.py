@@ -4,20 +4,24 @@ Every write goes to a new folder under ``<target>/data``. A numbered release fil
 ``<target>/releases`` then says which folders make up each table. Readers follow the newest release,
 so they never see half-written output, and each earlier release remains as a backup. Nothing is
 overwritten or deleted. A target is meant to have one writer at a time.
+
+A table that changes often is kept as *runs*: each change is written as a small folder of its own,
+and readers take every key from the run that wins it. A run is merged with the one before when it
+nears that one's size. So a table has few runs, and a row is rewritten only a few times in its life.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterspark.operators.relational import derive, small_table
+from meterspark.operators.relational import derive, lookup, small_table, summarize, union
 from meterspark.sources.storage import Folder
 from meterspark.workspace import new_folder
 
@@ -25,14 +29,21 @@ log = logging.getLogger(__name__)
 
 WHOLE = "all"
 
+# Beside its own columns, a row in a run has the number of its change, and may only mark its key as gone.
+_RUN_FIELDS = "_version bigint, _withdrawn boolean"
+
 
 @dataclass
 class _Contents:
-    """What a release file holds: each table's folders by part, its schema, and the job's notes."""
+    """What a release file holds: each table's folders by part, its schema, and the job's notes.
+
+    ``runs`` has, per table that is kept in runs, its ``keys`` and ``precedence`` and the runs' ``sizes``.
+    """
 
     folders: dict[str, dict[str, str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    runs: dict[str, dict] = field(default_factory=dict)
 
 
 class Release:
@@ -59,14 +70,32 @@ class Release:
         """The folder of a table, or set of files, that was written whole."""
         return self._contents.folders[table][WHOLE]
 
-    def read(self, table: str, parts: Collection[object] | None = None) -> DataFrame:
-        """Scan a table, or only the named parts of it."""
+    def has_runs(self, table: str) -> bool:
+        """Whether a table's folders may be merged or outvoted by later releases."""
+        return table in self._contents.runs
+
+    def _scan(self, table: str, parts: Collection[str], more_fields: str | None = None) -> DataFrame:
         spark = self.target.spark
-        schema = StructType.fromJson(self._contents.schemas[table])
-        stored = self._contents.folders[table]
-        folders = [stored[part] for part in (stored if parts is None else map(str, parts)) if part in stored]
+        more = StructType.fromDDL(more_fields) if more_fields else ()
+        schema = StructType([*StructType.fromJson(self._contents.schemas[table]), *more])
+        folders = [self.parts(table)[part] for part in parts]
         return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
+    def _winners(self, table: str, runs: Collection[str], where: str = "true") -> DataFrame:
+        rows, rules = self._scan(table, runs, _RUN_FIELDS).where(where), self._contents.runs[table]
+        if len(runs) < 2 or not rules["keys"]:
+            return rows
+        best = summarize(rows, rules["keys"], _version=f"max_by(_version, struct({rules['precedence']}, _version))")
+        return lookup(rows, best, [*rules["keys"], "_version"], "left_semi")
+
+    def read(self, table: str, where: str = "true") -> DataFrame:
+        """Scan a table. A condition on its keys alone is best given as ``where``, which narrows every run first."""
+        runs = self._contents.runs[table]["sizes"] if self.has_runs(table) else {}
+        plain = self._scan(table, [part for part in self._contents.folders[table] if part not in runs]).where(where)
+        if not runs:
+            return plain
+        return plain.union(self._winners(table, runs, where).where("NOT _withdrawn").drop("_version", "_withdrawn"))
+
 
 class Draft(Release):
     """The next release. It starts as a copy of the current one and is invisible until committed."""
@@ -78,9 +107,15 @@ class Draft(Release):
         self._contents.schemas[table] = schema.toNullable().jsonValue()
         self._contents.folders[table] = folders
 
-    def adopt(self, table: str, parts: dict[str, str], schema: StructType) -> None:
-        """Let existing Parquet data serve as the named parts of a table, without copying it."""
-        self._record(table, schema, dict(parts))
+    def adopt(self, table: str, path: str, schema: StructType) -> None:
+        """Let existing Parquet data serve as a table, without copying it."""
+        self._record(table, schema, {WHOLE: path})
+
+    def inherit(self, table: str, source: Release) -> None:
+        """Take over a table from another target's release, without copying it."""
+        self._record(table, StructType.fromJson(source._contents.schemas[table]), dict(source.parts(table)))
+        if source.has_runs(table):
+            self._contents.runs[table] = deepcopy(source._contents.runs[table])
 
     def reserve(self, name: str) -> str:
         """A new folder for files that the caller writes; it replaces the earlier one of that name."""
@@ -91,29 +126,67 @@ class Draft(Release):
         """Replace a table, or add or replace one named part of it. Returns a scan of what was written."""
         folder = self._new_folder(table)
         rows.write.parquet(folder)
-        name, others = (WHOLE, {}) if part is None else (str(part), self.parts(table))
-        self._record(table, rows.schema, {**others, name: folder})
-        return self.read(table, [name])
+        if part is None:
+            self.withdraw(table)
+        name = WHOLE if part is None else str(part)
+        self._record(table, rows.schema, {**self.parts(table), name: folder})
+        return self._scan(table, [name])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns a scan of them."""
         return self.write(table, rows, part=uuid.uuid4().hex)
 
-    def replace_parts(self, table: str, rows: DataFrame, part_of_row: str, parts: Collection[int]) -> None:
-        """Replace several numbered parts in one job; ``part_of_row`` says where each row belongs."""
-        folder = self._new_folder(table)
-        derive(rows, part=part_of_row).hint("rebalance", "part").write.parquet(folder, partitionBy="part")
-        written = Folder(self.target.spark, folder)
-        replaced = set(map(str, parts))
-        kept = {part: path for part, path in self.parts(table).items() if part not in replaced}
-        filled = {part: f"{folder}/part={part}" for part in sorted(replaced) if written.has(f"part={part}")}
-        self._record(table, rows.schema, kept | filled)
+    def _write_run(self, table: str, rows: DataFrame) -> str:
+        folder, name = self._new_folder(table), uuid.uuid4().hex
+        rows.write.parquet(folder)
+        self._contents.folders[table][name] = folder
+        self._contents.runs[table]["sizes"][name] = Folder(self.target.spark, folder).size()
+        return name
+
+    def _compact(self, table: str) -> None:
+        """Merge the latest runs, going back for as long as the next one is less than twice their size."""
+        keys, sizes = (self._contents.runs[table][rule] for rule in ("keys", "sizes"))
+        merging: list[str] = []
+        for name in reversed(sizes):
+            if merging and sizes[name] >= 2 * sum(sizes[run] for run in merging):
+                break
+            merging.append(name)
+        if len(merging) > 1:
+            merged = self._winners(table, merging).where("NOT _withdrawn" if len(merging) == len(sizes) else "true")
+            self._write_run(table, merged.sort(*keys) if keys else merged)
+            for name in merging:
+                del sizes[name], self._contents.folders[table][name]
+
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        outdated: DataFrame | None = None,
+        precedence: str = "0",
+    ) -> DataFrame:
+        """Replace all stored rows that share their keys with ``rows`` or ``outdated``. Returns a scan of ``rows``.
+
+        Only the change is written, apart from an occasional merge. Stored rows whose ``precedence`` is
+        higher stay instead. Without keys, the rows are just added. Parts that were written or adopted
+        in another way are never replaced, so they must not hold these keys.
+        """
+        rules = self._contents.runs.setdefault(table, {"keys": list(keys), "precedence": precedence, "sizes": {}})
+        rules["version"] = rules.get("version", 0) + 1
+        self._record(table, rows.schema, self.parts(table))
+        gone = [] if outdated is None else [outdated.selectExpr(*keys, "true AS _withdrawn")]
+        change = derive(union([derive(rows, _withdrawn="false"), *gone]), _version=f"{rules['version']}L")
+        name = self._write_run(table, change.sortWithinPartitions(*keys) if keys else change)
+        written = self._winners(table, [name], "NOT _withdrawn").drop("_version", "_withdrawn")
+        self._compact(table)
+        return written
 
     def withdraw(self, *tables: str) -> None:
         """Leave tables out of this release. Earlier releases keep them."""
         for table in tables:
             self._contents.folders.pop(table, None)
             self._contents.schemas.pop(table, None)
+            self._contents.runs.pop(table, None)
 
     def commit(self, **notes: object) -> Release:
         """Publish everything in the draft at once. Fails if another release came first."""

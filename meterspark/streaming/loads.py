@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.times import in_range, whole_seconds
-from meterspark.operators.crowding import crowded_sites, salted_join
 from meterspark.operators.preparation import FILE_FAULT, layout_rows, split_channels
 from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.settings import handled_sensors
@@ -13,13 +12,15 @@ from meterspark.operators.upsert import backfill_hourly
 from meterspark.presets import COOP_CSV, DAILY_CSV, GRID_CSV
 from meterspark.schemas import CHANNEL, SENSOR, SERIES, STATISTICS_COLUMNS
 from meterspark.sources.records import IS_FILE, read_records
-from meterspark.sources.tables import read_tables, stream_table
+from meterspark.sources.tables import read_tables
 from meterspark.sources.targets import Draft, Target
-from meterspark.streaming.upserts import StreamOptions, Touched, apply_batches
+from meterspark.streaming.upserts import StreamOptions, apply_batches, stored_rows
 from meterspark.workspace import materialize
 
 REGISTER_LAYOUTS = (DAILY_CSV, COOP_CSV, GRID_CSV)
 IMPORTED = "imported_hourly_stats"
+READING = (*SERIES, "ts")
+FIRST_LOADED = "~reading_id"
 
 
 def _latest_upload(readings: DataFrame) -> DataFrame:
@@ -30,13 +31,13 @@ def _latest_upload(readings: DataFrame) -> DataFrame:
 def _apply_uploads(draft: Draft, files: DataFrame) -> None:
     records = materialize(read_records({"text": files}, REGISTER_LAYOUTS).drop("line"), "records")
     skipped = records.where(IS_FILE).selectExpr("site_id", "layout", "file_id", f"{FILE_FAULT} AS issue")
-    draft.append("skipped_files", skipped.where("issue IS NOT NULL"))
+    draft.upsert("skipped_files", skipped.where("issue IS NOT NULL"), keys=())
     accepted = records.where("NOT misnamed")
     readings = union(
         split_channels(layout_rows(accepted, layout), layout, layout.channels) for layout in REGISTER_LAYOUTS
     )
     readings = readings.where("value IS NOT NULL").select(*CHANNEL, "ts", "file_id", "position", "value")
-    Touched.sites(draft, accepted).merge("series", readings, _latest_upload)
+    draft.upsert("series", _latest_upload(readings), [*CHANNEL, "ts"], precedence="file_id")
 
 
 def stream_prepare_uploads(
@@ -46,8 +47,7 @@ def stream_prepare_uploads(
 
     Files are judged one by one, and unusable ones are listed in ``skipped_files``.
     """
-    uploads = stream_table(spark, data_dir, "text_exports", options.files_per_batch)
-    release = apply_batches(uploads, Target(spark, target), _apply_uploads, options)
+    release = apply_batches(data_dir, ["text_exports"], Target(spark, target), _apply_uploads, options)
     return release.read("series").select(*CHANNEL, "ts", "value", "file_id")
 
 
@@ -67,16 +67,15 @@ def _apply_loads(draft: Draft, readings: DataFrame) -> None:
         WHEN value IS NULL THEN 'missing_value'
         WHEN NOT {in_range(whole_seconds("ts"))} THEN 'out_of_range'
     END"""
-    draft.append("quarantine", derive(readings, reason=reason).where("reason IS NOT NULL"))
-    Touched.sites(draft, readings).merge("staged_readings", plausible_readings(readings), _first_loaded)
+    draft.upsert("quarantine", derive(readings, reason=reason).where("reason IS NOT NULL"), keys=())
+    draft.upsert("staged_readings", _first_loaded(plausible_readings(readings)), READING, precedence=FIRST_LOADED)
 
 
 def stream_stage_readings(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep a staging table with the first loaded reading of each series and time; rejects go to ``quarantine``."""
-    readings = stream_table(spark, data_dir, "readings", options.files_per_batch)
-    return apply_batches(readings, Target(spark, target), _apply_loads, options).read("staged_readings")
+    return apply_batches(data_dir, ["readings"], Target(spark, target), _apply_loads, options).read("staged_readings")
 
 
 def stream_backfill(
@@ -95,23 +94,22 @@ def stream_backfill(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         rules = ImportRules(draft.notes.setdefault("now", now))
-        arrived = complete_readings(batch).drop("load_id")
-        touched = Touched.sites(draft, arrived)
-        received = touched.merge("received_readings", arrived, dedupe_readings)
+        new = dedupe_readings(complete_readings(batch))
+        arrived = draft.upsert("received_readings", new, READING, precedence=FIRST_LOADED)
         if IMPORTED not in draft:
-            everything = Touched.sites(draft, union(table.select("site_id") for table in (sensors, hourly)))
-            everything.rewrite(IMPORTED, backfill_hourly(received, sensors, derive(hourly, recorded_sum="sum"), rules))
+            draft.upsert(IMPORTED, backfill_hourly(arrived, sensors, derive(hourly, recorded_sum="sum"), rules), SENSOR)
             return
         affected = handled_sensors(sensors).join(arrived.select(*CHANNEL).distinct(), list(CHANNEL))
         affected = materialize(affected, "affected-sensors")
-        recorded = derive(touched.read(IMPORTED).where("id IS NOT NULL"), sum="recorded_sum")
+        received = stored_rows(draft, "received_readings", affected.select(*CHANNEL))
+        recorded = stored_rows(draft, IMPORTED, affected.select(*SENSOR)).where("id IS NOT NULL")
         rebuilt = backfill_hourly(
-            received,
+            materialize(received, "received"),
             affected.withColumnRenamed("metadata_id", "sensor_id"),
-            salted_join(recorded, affected, SENSOR, crowded_sites(recorded), "left_semi"),
+            materialize(derive(recorded, sum="recorded_sum"), "recorded"),
             rules,
         )
-        touched.replace(IMPORTED, rebuilt, affected, SENSOR)
+        draft.upsert(IMPORTED, rebuilt, SENSOR, outdated=affected)
 
-    readings = stream_table(spark, data_dir, "readings", options.files_per_batch)
-    return apply_batches(readings, Target(spark, target), apply, options).read(IMPORTED).select(*STATISTICS_COLUMNS)
+    release = apply_batches(data_dir, ["readings"], Target(spark, target), apply, options)
+    return release.read(IMPORTED).select(*STATISTICS_COLUMNS)

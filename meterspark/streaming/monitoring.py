@@ -9,45 +9,39 @@ from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.operators.series import TimeSeries
 from meterspark.operators.settings import by_sensor
 from meterspark.schemas import CHANNEL, SENSOR
-from meterspark.sources.tables import read_table, stream_table
+from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Draft, Target
-from meterspark.streaming.upserts import StreamOptions, Touched, apply_batches
+from meterspark.streaming.upserts import StreamOptions, apply_batches, stored_rows, with_stored
 from meterspark.workspace import materialize
 
 SENSOR_DAY = (*SENSOR, "day")
+ALERT = (*CHANNEL, "start_ts")
 
 
-def _as_edges(states: DataFrame) -> DataFrame:
-    return states.selectExpr(
-        *SENSOR_DAY, "start_ts AS first_ts", "state AS first_state", "start_ts AS last_ts", "state AS last_state"
-    )
-
-
-def _combine_edges(edges: DataFrame) -> DataFrame:
+def _day_edges(states: DataFrame) -> DataFrame:
     return summarize(
-        edges,
+        states,
         SENSOR_DAY,
-        first_ts="min(first_ts)",
-        first_state="min_by(first_state, first_ts)",
-        last_ts="max(last_ts)",
-        last_state="max_by(last_state, last_ts)",
+        first_ts="min(start_ts)",
+        first_state="min_by(state, start_ts)",
+        last_ts="max(start_ts)",
+        last_state="max_by(state, start_ts)",
     )
 
 
-def _rows_to_judge(draft: Draft, arrived: DataFrame, sites: Touched) -> DataFrame:
-    """Store new states, and return every row whose predecessor they may have changed, with its ``previous_state``.
+def _rows_to_judge(draft: Draft, arrived: DataFrame) -> DataFrame:
+    """Every row whose predecessor the newly stored states may have changed, with its ``previous_state``.
 
     Only the days that got a row are read in full. Of a sensor's other days, the first and the last
     row are all that can neighbour a new one, and those are kept in a table of their own.
     """
     days = arrived.select(*SENSOR_DAY).distinct()
-    states = Touched.days(draft, arrived, "start_ts").merge("states", arrived, lambda rows: rows.distinct())
-    edges = sites.merge("day_edges", _as_edges(arrived), _combine_edges)
-    own_edges = edges.join(days.select(*SENSOR).distinct(), list(SENSOR), "left_semi")
-    other_days = own_edges.join(days, list(SENSOR_DAY), "left_anti")
+    states = materialize(stored_rows(draft, "states", days, along="day").distinct(), "revisited-states")
+    draft.upsert("day_edges", _day_edges(states), SENSOR_DAY)
+    other_days = stored_rows(draft, "day_edges", days.select(*SENSOR)).join(days, list(SENSOR_DAY), "left_anti")
     both_ends = ", ".join(f"struct({end}_ts AS start_ts, {end}_state AS state)" for end in ("first", "last"))
     outline = other_days.selectExpr(*SENSOR, f"inline(array_distinct(array({both_ends})))", "false AS revisited")
-    revisited = derive(states.join(days, list(SENSOR_DAY), "left_semi").drop("day"), revisited="true")
+    revisited = derive(states.drop("day"), revisited="true")
     context = TimeSeries(union([revisited, outline]), SENSOR, "start_ts", crowded_sites(states))
     return context.with_previous("state", "revisited").where("revisited OR previous_revisited")
 
@@ -70,17 +64,16 @@ def stream_meter_alerts(
         arrived = salted_join(batch.where("state IS NOT NULL"), settings, SENSOR, crowded, "left_semi").selectExpr(
             *SENSOR, f"{day_number('start_ts')} AS day", "start_ts", "state"
         )
-        arrived = materialize(arrived, "arrived-states")
-        sites = Touched.sites(draft, arrived)
-        deltas = derive(_rows_to_judge(draft, arrived, sites), delta=difference("state", "previous_state"))
+        stored = draft.upsert("states", arrived.sortWithinPartitions("day"), keys=())
+        deltas = derive(_rows_to_judge(draft, stored), delta=difference("state", "previous_state"))
         judged = salted_join(deltas, settings, SENSOR, crowded).selectExpr(
             *CHANNEL, "start_ts", "state", "delta", f"{kind} AS kind"
         )
         judged = materialize(judged, "judged-states")
-        sites.replace("alerts", judged.where("kind IS NOT NULL"), judged, [*CHANNEL, "start_ts"])
+        earlier = stored_rows(draft, "alerts", judged.select(*ALERT), along="start_ts") if "alerts" in draft else None
+        draft.upsert("alerts", judged.where("kind IS NOT NULL"), ALERT, outdated=earlier)
 
-    short_term = stream_table(spark, data_dir, "short_term_stats", options.files_per_batch)
-    return apply_batches(short_term, Target(spark, target), apply, options).read("alerts")
+    return apply_batches(data_dir, ["short_term_stats"], Target(spark, target), apply, options).read("alerts")
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
@@ -107,18 +100,18 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 
 def _apply_recorded_hours(draft: Draft, batch: DataFrame) -> None:
-    touched = Touched.sites(draft, batch)
     spans = batch.selectExpr(*SENSOR, "start_ts AS from_ts", "start_ts AS to_ts", "1L AS row_count")
-    by_sensors = touched.merge("session_sensors", spans, _join_spans)
+    joined = _join_spans(with_stored(draft, "session_sensors", spans, ["site_id"]))
+    by_sensors = draft.upsert("session_sensors", joined, ["site_id"])
     sessions = summarize(
         by_sensors, ["site_id", "from_ts", "to_ts"], row_count="sum(row_count)", sensor_count="count(*)"
     )
-    touched.rewrite("sessions", sessions)
+    draft.upsert("sessions", sessions, ["site_id"])
 
 
 def stream_recording_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep a table of each site's unbroken recording periods; a late row may join two of them into one."""
-    hourly = stream_table(spark, data_dir, "hourly_stats", options.files_per_batch).select(*SENSOR, "start_ts")
-    return apply_batches(hourly, Target(spark, target), _apply_recorded_hours, options).read("sessions")
+    release = apply_batches(data_dir, ["hourly_stats"], Target(spark, target), _apply_recorded_hours, options)
+    return release.read("sessions")

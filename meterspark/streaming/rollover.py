@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.numbers import difference
 from meterspark.functions.times import HOUR, hour_start
-from meterspark.operators.relational import derive, summarize
-from meterspark.schemas import SENSOR
-from meterspark.sources.tables import read_table, stream_table
+from meterspark.operators.relational import derive, summarize, union
+from meterspark.operators.upsert import ROW, first_free_id, with_new_ids
+from meterspark.plans.publishing import open_target
+from meterspark.schemas import GRAINS, SENSOR, TABLES
+from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Draft, Target
-from meterspark.streaming.upserts import StreamOptions, Touched, apply_batches
+from meterspark.streaming.upserts import StreamOptions, apply_batches, with_stored
+from meterspark.workspace import materialize
 
 LAST_FIVE_MINUTES = HOUR - 300
 
-# The join's state grows without limit, so it is kept on disk, and only its changes are checkpointed.
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# With the time first, a table's runs are sorted by time, and a batch reads only its own stretch of them.
+SENSOR_HOUR = ("hour_ts", *SENSOR)
+TIMED_ROW = ("start_ts", *SENSOR)
 
 
 def _combine_hours(pieces: DataFrame) -> DataFrame:
     """Reduce pieces of hours, be they single rows or earlier results, to one piece per sensor and hour."""
     return summarize(
         pieces,
-        [*SENSOR, "hour_ts"],
+        SENSOR_HOUR,
+        id="max(id)",
         row_count="sum(row_count)",
         state="max_by(state, state_ts)",
         sum="max_by(sum, sum_ts)",
@@ -40,13 +40,18 @@ def _combine_hours(pieces: DataFrame) -> DataFrame:
 def stream_hourly_rollover(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Roll five-minute rows up into the hours that the hourly table lacks; late rows revise their hour."""
+    """Roll five-minute rows up into the hours that the hourly table lacks; late rows revise their hour.
+
+    The target's ``hourly_stats`` holds the recorded hours together with the new ones, which get unused
+    ids and keep them when revised. Returns the new hours.
+    """
     hourly = read_table(spark, data_dir, "hourly_stats")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         pieces = batch.selectExpr(
             *SENSOR,
             f"{hour_start('start_ts')} AS hour_ts",
+            "bigint(NULL) AS id",
             "1L AS row_count",
             "state",
             "sum",
@@ -59,32 +64,47 @@ def stream_hourly_rollover(
         recorded = hourly.where(f"start_ts >= {first} AND start_ts <= {last} AND start_ts % {HOUR} = 0").selectExpr(
             *SENSOR, "bigint(start_ts) AS hour_ts"
         )
-        lacking = _combine_hours(pieces).join(recorded, [*SENSOR, "hour_ts"], "left_anti")
-        Touched.days(draft, pieces, "hour_ts").merge("new_hours", lacking, _combine_hours)
+        combined = _combine_hours(with_stored(draft, "new_hours", pieces, SENSOR_HOUR, along="hour_ts"))
+        unseen = combined.where("id IS NULL").join(recorded, list(SENSOR_HOUR), "left_anti")
+        next_id = draft.notes.get("next_id") or first_free_id(hourly)
+        changed = with_new_ids(union([combined.where("id IS NOT NULL"), unseen]), next_id)
+        hours = draft.upsert("new_hours", changed, SENSOR_HOUR)
+        shaped = derive(hours, start_ts="double(hour_ts)", created_ts="double(hour_ts)").select(*TABLES["hourly_stats"])
+        draft.upsert("hourly_stats", union([hourly.where("false"), shaped]), TIMED_ROW)
+        draft.notes["next_id"] = max(next_id, first_free_id(hours))
 
-    short_term = stream_table(spark, data_dir, "short_term_stats", options.files_per_batch)
-    release = apply_batches(short_term, Target(spark, target), apply, options)
+    opened = open_target(spark, target, data_dir, hourly_stats=hourly)
+    release = apply_batches(data_dir, ["short_term_stats"], opened, apply, options)
     return release.read("new_hours").select(*SENSOR, "hour_ts", "row_count", "state", "sum", "mean")
 
 
+def _match_sums(draft: Draft, batch: DataFrame) -> None:
+    halves = batch.where("sum IS NOT NULL").selectExpr(
+        *SENSOR,
+        f"if(from_table = 'hourly_stats', start_ts, start_ts - {LAST_FIVE_MINUTES}) AS start_ts",
+        "if(from_table = 'hourly_stats', sum, NULL) AS hourly_sum",
+        "if(from_table = 'hourly_stats', NULL, sum) AS short_term_sum",
+        "true AS arrived",
+    )
+    paired = summarize(
+        with_stored(draft, "unmatched", halves, TIMED_ROW, along="start_ts"),
+        ROW,
+        hourly_sum="max(hourly_sum)",
+        short_term_sum="max(short_term_sum)",
+        waited="count(arrived) < count(*)",
+    )
+    paired = materialize(derive(paired, difference=difference("hourly_sum", "short_term_sum")), "paired-sums")
+    matched, waiting = paired.where("difference IS NOT NULL"), paired.where("difference IS NULL")
+    draft.upsert("matches", derive(matched, drifted="difference != 0").drop("waited"), keys=())
+    draft.upsert("unmatched", waiting.drop("difference", "waited"), TIMED_ROW, outdated=matched.where("waited"))
+
+
 def stream_rollover_check(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Match each hourly sum with that of its hour's last five minutes, and flag those that have ``drifted`` apart.
 
-    Matches are appended to ``<target>/matches``. Either row may be late by any amount, so the join
-    keeps the key and sum of every row that could still find its partner.
+    Pairs are added to the table ``matches``. Either row may be late by any amount, so a row waits in
+    ``unmatched`` until its partner comes, and then leaves it.
     """
-    hourly, short_term = (
-        stream_table(spark, data_dir, table, options.files_per_batch).where("sum IS NOT NULL")
-        for table in ("hourly_stats", "short_term_stats")
-    )
-    partners = short_term.selectExpr(*SENSOR, f"start_ts - {LAST_FIVE_MINUTES} AS start_ts", "sum AS short_term_sum")
-    matched = hourly.selectExpr(*SENSOR, "start_ts", "sum AS hourly_sum").join(partners, [*SENSOR, "start_ts"])
-    checked = derive(derive(matched, difference=difference("hourly_sum", "short_term_sum")), drifted="difference != 0")
-
-    opened = Target(spark, target)
-    matches = f"{opened.location}/matches"
-    state = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(options.parts(spark))}
-    options.run(checked.writeStream.format("parquet").option("path", matches), opened, state)
-    return spark.read.schema(checked.schema).parquet(matches)
+    return apply_batches(data_dir, list(GRAINS.values()), Target(spark, target), _match_sums, options).read("matches")

@@ -1,18 +1,19 @@
-"""Apply micro-batches to the tables of a target, each exactly once."""
+"""Apply micro-batches to the tables of a target, each exactly once and at a cost that follows its size."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
-from meterspark.functions.times import day_number
-from meterspark.operators.relational import lookup, small_table, union
-from meterspark.session import settings
+from meterspark.operators.relational import derive, lookup, small_table, summarize, union
+from meterspark.sources.tables import growing_folders, stream_folders
 from meterspark.sources.targets import Draft, Release, Target
 from meterspark.workspace import scratch_scope
 
-DAY_PARTS = 4096
+# How often a running stream looks for newly published parts of its input.
+POLL_SECONDS = 30
+# A batch's values in a column are covered by about this many ranges, which scans can skip to.
+RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -24,77 +25,52 @@ class StreamOptions:
     interval
         Keep running, with a micro-batch at this interval, such as ``"5 minutes"``. Without it, the
         job works through what has arrived and returns.
-    site_parts
-        Into how many parts tables and join state are split; one per core unless given. A target
-        keeps the number that it began with.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    site_parts: int | None = None
 
-    def parts(self, spark: SparkSession) -> int:
-        """The number of parts for a new target."""
-        return self.site_parts or spark.sparkContext.defaultParallelism
 
-    def run(self, writer: DataStreamWriter, target: Target, stream_settings: Mapping[str, str] | None = None) -> None:
-        """Run a stream from the target's checkpoint until it ends. The settings apply to this stream alone."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with settings(target.spark, stream_settings or {}):
-            query = writer.trigger(**trigger).start(checkpointLocation=f"{target.location}/checkpoint")
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-
-class Touched:
-    """The parts in which a micro-batch's rows fall, and the ways to change tables in just those parts."""
-
-    def __init__(self, draft: Draft, batch: DataFrame, part_of_row: str):
-        self._draft = draft
-        self._part_of_row = part_of_row
-        self._parts = [part for (part,) in batch.selectExpr(part_of_row).distinct().collect()]
+def _near(wanted: DataFrame, column: str) -> str:
+    """A condition that holds for all values of a numeric column, and for little else."""
+    value = f"floor({column})"
+    width = wanted.selectExpr(f"coalesce(max({value}) div {RANGES} - min({value}) div {RANGES}, 0) + 1").first()[0]
+    slotted = derive(wanted, slot=f"{value} div {width}")
+    slots = summarize(slotted, ["slot"], low=f"min({value})", high=f"max(ceil({column}))")
+    return " OR ".join(f"({column} >= {low} AND {column} <= {high})" for _, low, high in slots.collect()) or "false"
 
-    @classmethod
-    def sites(cls, draft: Draft, batch: DataFrame) -> "Touched":
-        """Parts by site, for data that arrives site by site."""
-        return cls(draft, batch, f"pmod(xxhash64(site_id), {draft.notes['site_parts']})")
 
-    @classmethod
-    def days(cls, draft: Draft, batch: DataFrame, time: str) -> "Touched":
-        """Parts by day, for data that arrives as it is recorded."""
-        return cls(draft, batch, f"pmod({day_number(time)}, {DAY_PARTS})")
+def stored_rows(draft: Draft, table: str, wanted: DataFrame, along: str = "site_id") -> DataFrame:
+    """A table's rows that match a row of ``wanted``, whose columns must be among the table's keys.
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows in these parts."""
-        return self._draft.read(table, self._parts)
-
-    def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Let ``rows`` be the whole content of these parts, and return a scan of them."""
-        self._draft.replace_parts(table, rows, self._part_of_row, self._parts)
-        return self.read(table)
+    Only the stretches of the key ``along`` that are wanted get read.
+    """
+    return lookup(draft.read(table, _near(wanted, along)), wanted.distinct(), wanted.columns, "left_semi")
 
-    def merge(self, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Upsert: ``combine`` reduces the stored and the new rows together, in whatever order they come."""
-        return self.rewrite(table, combine(union([self.read(table), rows]) if table in self._draft else rows))
 
-    def replace(self, table: str, rows: DataFrame, outdated: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Remove the stored rows whose keys are in ``outdated``, and add ``rows``."""
-        if table in self._draft:
-            rows = union([lookup(self.read(table), outdated, keys, "left_anti"), rows])
-        return self.rewrite(table, rows)
+def with_stored(draft: Draft, table: str, rows: DataFrame, keys: Sequence[str], along: str = "site_id") -> DataFrame:
+    """New rows together with the :func:`stored_rows` that share their keys, if the table exists yet."""
+    return union([rows, stored_rows(draft, table, rows.select(*keys), along)]) if table in draft else rows
 
 
 def apply_batches(
-    stream: DataFrame, target: Target, apply: Callable[[Draft, DataFrame], None], options: StreamOptions
+    data_dir: str,
+    tables: Sequence[str],
+    target: Target,
+    apply: Callable[[Draft, DataFrame], None],
+    options: StreamOptions,
 ) -> Release:
-    """Let ``apply`` change a draft for each micro-batch, and return the last release.
+    """Follow tables as they grow, let ``apply`` change a draft for each micro-batch, and return the last release.
 
-    The batch's number is committed together with its changes. If the job stops before Spark has
-    noted that batch as done, Spark delivers it again, and it is recognized and skipped.
+    With several tables, each row names its own in ``from_table``. The batch's number is committed together
+    with its changes. If the job stops before Spark has noted that batch as done, Spark delivers it again,
+    and it is recognized and skipped.
     """
     spark = target.spark
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+
+    def inputs() -> dict[str, list[str]]:
+        return {table: growing_folders(spark, data_dir, table) for table in tables}
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         draft = target.draft()
@@ -103,12 +79,27 @@ def apply_batches(
             return
         if applied != batch_id - 1 and (applied is not None or batch_id > 0):
             raise RuntimeError(f"The checkpoint and the tables in {target.location} are out of step")
-        draft.notes.setdefault("site_parts", options.parts(spark))
+        # A table that was published anew would deliver all its rows a second time.
+        began_with = draft.notes.setdefault("began_with", {table: folders[0] for table, folders in followed.items()})
+        if replaced := [table for table in tables if began_with[table] not in followed[table]]:
+            raise RuntimeError(f"{', '.join(replaced)} was replaced since this stream began; give it a new target")
         with scratch_scope(spark):
             apply(draft, batch)
             draft.commit(batch_id=batch_id)
 
-    options.run(stream.writeStream.foreachBatch(commit), target)
+    outgrown = True
+    while outgrown:
+        followed, outgrown = inputs(), False
+        streams = {table: stream_folders(spark, table, followed[table], options.files_per_batch) for table in tables}
+        labelled = union(derive(rows, from_table=f"'{table}'") for table, rows in streams.items())
+        stream = labelled if len(tables) > 1 else streams[tables[0]]
+        writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
+        query = writer.start(checkpointLocation=f"{target.location}/checkpoint")
+        try:
+            while not outgrown and not query.awaitTermination(POLL_SECONDS):
+                outgrown = inputs() != followed and not query.status["isTriggerActive"]
+        finally:
+            query.stop()
     if "batch_id" not in target.release().notes:
         # Nothing has arrived yet; an empty batch creates the tables.
         commit(small_table(spark, [], stream.schema), -1)

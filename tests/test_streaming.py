@@ -7,13 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterspark.operators.relational import small_table
+from meterspark.plans.backfill.end_to_end import stage_exports
+from meterspark.presets import DAILY_CSV
 from meterspark.schemas import TABLES
+from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Draft, Target
 from meterspark.streaming.loads import stream_backfill, stream_prepare_uploads, stream_stage_readings
 from meterspark.streaming.monitoring import stream_meter_alerts, stream_recording_sessions
 from meterspark.streaming.rollover import stream_hourly_rollover, stream_rollover_check
 from meterspark.streaming.upserts import StreamOptions
-from tests.support.tables import START, arrow_table, assert_same, defined, tuples
+from tests.support.tables import START, arrow_table, assert_same, defined, tuples, write_fleet
 
 STREAMED_TABLES = {
     stream_prepare_uploads: ["text_exports"],
@@ -68,10 +72,10 @@ def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, odd_fleet, tmp_path
         inbox.deliver("short_term_stats", rows)
     commit = Draft.commit
 
-    def crash_in_second_batch(draft, batch_id):
-        if batch_id != 1 or after_commit:
-            commit(draft, batch_id=batch_id)
-        if batch_id == 1:
+    def crash_in_second_batch(draft, **notes):
+        if notes.get("batch_id") != 1 or after_commit:
+            commit(draft, **notes)
+        if notes.get("batch_id") == 1:
             raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
@@ -82,7 +86,11 @@ def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, odd_fleet, tmp_path
     )
 
 
-def test_a_load_rewrites_only_its_own_part_and_can_displace_published_rows(spark, odd_fleet, tmp_path, target):
+def rows_on_disk(target):
+    return sum(pq.read_metadata(path).num_rows for path in Path(target, "data").rglob("*.parquet"))
+
+
+def test_a_load_rewrites_only_its_own_sensor_and_can_displace_published_rows(spark, odd_fleet, tmp_path, target):
     inbox = Inbox(tmp_path, odd_fleet, ["readings"])
 
     def sums_after(*lines):
@@ -91,17 +99,79 @@ def test_a_load_rewrites_only_its_own_part_and_can_displace_published_rows(spark
                 "readings",
                 arrow_table("readings", [(ts, 6, "gas", resolution, ts, value, 1) for resolution, ts, value in lines]),
             )
-        result = stream_backfill(spark, inbox.folder, target, options=StreamOptions(site_parts=16))
-        return tuples(result.where("site_id = 6").select("start_ts", "sum"))
+        return tuples(stream_backfill(spark, inbox.folder, target).where("site_id = 6").select("start_ts", "sum"))
 
     assert sums_after() == []
-    before = Target(spark, target).release().parts("imported_hourly_stats")
+    before = rows_on_disk(target)
     assert sums_after(("low", 100, 1), ("low", 200, 3), ("low", 300, 4)) == [(200, 2), (300, 3)]
-    after = Target(spark, target).release().parts("imported_hourly_stats")
-    assert len(before) > 2 and len(after.items() - before.items()) == 1
+    # Three readings, written once more when their tiny table is merged; two new rows; one mark for the old ones.
+    assert before > 500 and rows_on_disk(target) - before == 9
     assert sums_after(("high", 50, 0)) == []
 
 
+def test_a_small_batch_writes_only_its_own_rows(spark, odd_fleet, tmp_path, target):
+    inbox, written = Inbox(tmp_path, odd_fleet, ["readings"]), []
+    for ids in (range(100, 20_000), range(20)):
+        inbox.deliver("readings", arrow_table("readings", [(n, n % 50, "gas", "high", n % 10_000, n, 1) for n in ids]))
+        result = stream_stage_readings(spark, inbox.folder, target)
+        written.append(rows_on_disk(target))
+    assert written == [10_000, 10_020]
+    assert result.count() == 10_000 and result.where("reading_id < 20").count() == 20
+
+
+def test_many_changes_leave_few_runs_and_the_latest_rows(spark, target):
+    draft, expected = Target(spark, target).draft(), {}
+    for change in range(14):
+        gone = small_table(spark, [(change * 5 % 7,)], "key int")
+        draft.upsert("table", small_table(spark, [(change % 7, change)], "key int, value int"), ["key"], gone)
+        expected.pop(change * 5 % 7, None)
+        expected[change % 7] = change
+        assert len(draft.parts("table")) <= 4
+    assert dict(tuples(draft.commit().read("table"))) == expected
+
+
+def test_streams_follow_what_is_published_in_place(spark, tmp_path, target):
+    fleet = write_fleet(
+        tmp_path / "my fleet, all",
+        readings=[(n, 1, "gas", "high", n * 3600, n, 1) for n in (1, 2)],
+        sensors=[(1, "gas", 6, 1.0, 25.0, 1000.0)],
+        text_exports=[(1, 1, "series_csv", "gas_high_resolution.csv", "10800,7\n")],
+    )
+    assert tuples(stream_backfill(spark, fleet, target).select("sum")) == [(1,)]
+    stage_exports(spark, fleet, fleet, [DAILY_CSV])
+    assert tuples(stream_backfill(spark, fleet, target).select("sum")) == [(1,), (6,)]
+
+    anew = Target(spark, fleet).draft()
+    anew.write("readings", anew.read("readings"))
+    anew.commit()
+    with pytest.raises(StreamingQueryException, match="readings was replaced"):
+        stream_backfill(spark, fleet, target)
+
+
+def test_rolled_over_hours_join_the_hourly_table_and_keep_their_id(spark, tmp_path):
+    recorded = (5, 1, 6, START, 1.0, 10.0, 1.0, None)
+    inbox = Inbox(tmp_path, write_fleet(tmp_path / "fleet", hourly_stats=[recorded]), ["short_term_stats"])
+
+    def hours_after(*rows):
+        shaped = [(minute, 1, 6, START + 60 * minute, None, state, state - 9, None) for minute, state in rows]
+        inbox.deliver("short_term_stats", arrow_table("short_term_stats", shaped))
+        stream_hourly_rollover(spark, inbox.folder, inbox.folder)
+        return tuples(read_table(spark, inbox.folder, "hourly_stats"))
+
+    kept, new = hours_after((55, 10.0), (60, 11.0))
+    assert kept == recorded and new[1:] == (1, 6, START + 3600, START + 3600, 11, 2, None)
+    assert hours_after((65, 12.0)) == [recorded, (*new[:5], 12, 3, None)]
+
+
+def test_matched_rows_stop_waiting(spark, odd_fleet, tmp_path, target):
+    inbox = Inbox(tmp_path, odd_fleet, ["hourly_stats", "short_term_stats"])
+    for table, times in (("hourly_stats", (0, 3600)), ("short_term_stats", (3300,))):
+        inbox.deliver(table, arrow_table(table, [(ts, 1, 6, ts, None, None, ts, None) for ts in times]))
+        matches = stream_rollover_check(spark, inbox.folder, target)
+    assert tuples(matches) == [(1, 6, 0, 0, 3300, -3300, True)]
+    assert tuples(Target(spark, target).release().read("unmatched")) == [(1, 6, 3600, 3600, None)]
+
+
 def test_a_late_row_withdraws_an_alert_on_another_day(spark, odd_fleet, tmp_path, target):
     inbox = Inbox(tmp_path, odd_fleet, ["short_term_stats"])
 
