@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 import time
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -14,14 +15,15 @@ from meterspark.functions.times import PeakHours
 from meterspark.layouts import Layout
 from meterspark.plans.backfill import batches, end_to_end, imports, previews, transaction
 from meterspark.plans.exports import checks as upload_checks
-from meterspark.plans.exports import prepare
+from meterspark.plans.exports import prepare, refresh
 from meterspark.plans.history import cleaning, inspection
-from meterspark.plans.recorder import databases, settings, snapshots
+from meterspark.plans.recorder import databases, households, settings, snapshots
 from meterspark.plans.reports import faults, learning, usage
 from meterspark.plans.staging import checks as staging_checks
 from meterspark.plans.staging import delivery
 from meterspark.presets import LAYOUTS
 from meterspark.session import create_session
+from meterspark.sources.recorder_scripts import ELSE_SET_SUM
 from meterspark.sources.series_files import SERIES_LAYOUT
 from meterspark.sources.uploads import SITE_IN_PATH, Uploads, read_upload_files
 from meterspark.streaming import loads, monitoring, rollover
@@ -29,8 +31,8 @@ from meterspark.streaming.upserts import StreamOptions
 from meterspark.workspace import scratch_scope
 
 JOB_MODULES = (
-    *(prepare, upload_checks, delivery, staging_checks, cleaning, inspection, settings),
-    *(imports, previews, transaction, batches, end_to_end, databases, snapshots),
+    *(prepare, refresh, upload_checks, delivery, staging_checks, cleaning, inspection, settings),
+    *(imports, previews, transaction, batches, end_to_end, databases, households, snapshots),
     *(usage, faults, learning, loads, monitoring, rollover),
 )
 
@@ -45,10 +47,12 @@ OPTIONS = {
     "dry_run": {"--dry-run": {"action": "store_true", "help": "compute everything and publish nothing"}},
     "batches": {"--batches": {"type": int, "help": "number of batches of sites"}},
     "snapshot_target": {"--snapshot-target": {"help": "target in which the snapshot was taken"}},
-    "database": {"--database": {"type": Path, "help": "JSON file with the JDBC options of a database to stage in"}},
+    "database": {"--database": {"type": Path, "help": "JSON file with the JDBC options and site_id of a database"}},
+    "dialect": {"--dialect": {"choices": list(ELSE_SET_SUM), "help": "the SQL dialect of the scripts"}},
     "description": {"--layout": {"action": "append", "help": _LAYOUT_HELP}},
     "layouts": {"--layout": {"action": "append", "help": f"{_LAYOUT_HELP}, {SERIES_LAYOUT}; may be repeated"}},
     "uploads": {
+        "--layout": {"action": "append", "help": f"the layout of the files: {_LAYOUT_HELP}"},
         "--files": {
             "help": "read the files that match this pattern, all of one --layout, instead of the upload tables"
         },
@@ -66,7 +70,6 @@ OPTIONS = {
     "options": {
         "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
         "--interval": {"help": "keep running, with a micro-batch at this interval, such as '5 minutes'"},
-        "--site-parts": {"type": int, "help": "into how many parts a new target's tables are split by site"},
     },
 }
 
@@ -99,9 +102,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", default=".", help="folder of the fleet's tables")
         command.add_argument("--output", help="new folder to write the returned rows to, instead of showing a few")
-        for parameter in inspect.signature(job).parameters:
-            for flag, details in OPTIONS.get(parameter, {}).items():
-                command.add_argument(flag, **details)
+        flags = ChainMap(*(OPTIONS.get(parameter, {}) for parameter in inspect.signature(job).parameters))
+        for flag, details in flags.items():
+            command.add_argument(flag, **details)
     return parser
 
 
@@ -137,7 +140,7 @@ def _argument(parameter: str, spark: SparkSession, given: argparse.Namespace) ->
         case "peak":
             return PeakHours(tuple(given.peak_days), *given.peak_hours)
         case "options":
-            return StreamOptions(given.files_per_batch, given.interval, given.site_parts)
+            return StreamOptions(given.files_per_batch, given.interval)
     return getattr(given, parameter, None)
 
 

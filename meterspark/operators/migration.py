@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from meterspark.operators.relational import lookup, summarize
 from meterspark.operators.settings import by_sensor, with_catalogue
-from meterspark.schemas import CHANNEL
+from meterspark.schemas import CHANNEL, TABLES
 
 
 def former_readings(former_hours: DataFrame, sensors: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -19,3 +19,10 @@ def former_readings(former_hours: DataFrame, sensors: DataFrame, catalogue: Data
     return lookup(complete, targets, ["file_id", "statistic_id", "unit"]).selectExpr(
         "id AS reading_id", *CHANNEL, "'high' AS resolution", "start_ts - start_ts % 1 AS ts", "state AS value"
     )
+
+
+def settings_for_files(sensors: DataFrame, catalogue: DataFrame, file_catalogue: DataFrame) -> DataFrame:
+    """The settings, with the least ``sensor_id`` that the site's file has for the same name and unit, or null."""
+    own_ids = summarize(file_catalogue, ["site_id", "statistic_id", "unit_of_measurement"], sensor_id="min(id)")
+    named = with_catalogue(by_sensor(sensors), catalogue).withColumnRenamed("unit", "unit_of_measurement")
+    return named.join(own_ids, own_ids.columns[:-1], "left").select(*TABLES["sensors"])

@@ -68,7 +68,7 @@ def _whole_history(layouts: Sequence[Layout]) -> str:
     return choose("layout", {layout.name: layout.whole_history for layout in layouts})
 
 
-def _judge_sources(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def judge_sources(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Per site and layout: whether it is ``refused``, the columns ``found``, and the ``only_file`` that counts."""
     whole_history = _whole_history(layouts)
     added = choose("layout", {layout.name: f"array({literals(layout.step_adds)})" for layout in layouts})
@@ -82,14 +82,18 @@ def _judge_sources(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def prepare_series(
-    records: DataFrame, layouts: Sequence[Layout], crowded: str | None = ALL_SITES, raw_times: bool = False
+    records: DataFrame,
+    sources: DataFrame,
+    layouts: Sequence[Layout],
+    crowded: str | None = ALL_SITES,
+    raw_times: bool = False,
 ) -> DataFrame:
     """The cumulative series in the records, repeats kept, with the file and position of each reading.
 
     A site yields nothing for a layout if any of its files is misnamed, since a total that lacks one
     file would be wrong from there on. A channel is absent if none of the site's files has its column.
+    Both are read from ``sources``, which :func:`judge_sources` makes.
     """
-    sources = _judge_sources(records, layouts)
     accepted = "NOT refused AND array_contains(found, value_column) AND coalesce(file_id = only_file, true)"
     parts = []
     for accumulated in (False, True):
@@ -105,9 +109,8 @@ def prepare_series(
     return union(parts)
 
 
-def preparation_issues(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def preparation_issues(records: DataFrame, sources: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """What :func:`prepare_series` leaves out: files, whole sites, channels, and rows by their time's fault."""
-    sources = _judge_sources(records, layouts)
     file_issue = f"""CASE
         WHEN NOT {_whole_history(layouts)} THEN {FILE_FAULT}
         WHEN status != 'ok' THEN status

@@ -89,9 +89,9 @@ def measure_seams(history: TimeSeries) -> DataFrame:
     return derive(measured, unbooked=difference("meter_change", "counted"))
 
 
-def find_outages(sensors: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Per configured channel, consecutive recorded sums that lie more than an hour apart."""
-    channels = by_sensor(sensors).select(*SENSOR, "channel")
+def recorded_gaps(settings: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per channel of some settings by sensor, the consecutive recorded sums that lie more than an hour apart."""
+    channels = settings.select(*SENSOR, "channel")
     crowded = crowded_sites(hourly)
     sums = salted_join(hourly.where("sum IS NOT NULL").select(*SENSOR, "start_ts", "sum"), channels, SENSOR, crowded)
     return (
@@ -102,11 +102,20 @@ def find_outages(sensors: DataFrame, hourly: DataFrame) -> DataFrame:
             *CHANNEL,
             "previous_start_ts AS from_ts",
             "start_ts AS to_ts",
-            f"{difference('sum', 'previous_sum')} AS sum_change",
+            "metadata_id",
+            "previous_sum AS opening_sum",
+            "sum AS closing_sum",
         )
     )
 
 
+def find_outages(sensors: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Each configured channel's :func:`recorded_gaps`, with the change in the sum across them."""
+    return recorded_gaps(by_sensor(sensors), hourly).selectExpr(
+        *CHANNEL, "from_ts", "to_ts", f"{difference('closing_sum', 'opening_sum')} AS sum_change"
+    )
+
+
 def count_staged_within(outages: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``staged_readings``: the channel's distinct times strictly between ``from_ts`` and ``to_ts``.
 

@@ -8,6 +8,7 @@ from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.settings import handled_sensors, mark_handled
 from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline
 from meterspark.schemas import CHANNEL, SENSOR
+from meterspark.workspace import materialize
 
 ROW = (*SENSOR, "start_ts")
 
@@ -115,6 +116,18 @@ def shift_short_term(short_term: DataFrame, anchors: DataFrame) -> DataFrame:
     return derive(_with_shifted_sum(short_term, anchors), sum="new_sum").select(*short_term.columns)
 
 
+def import_changes(
+    readings: DataFrame, sensors: DataFrame, hourly: DataFrame, short_term: DataFrame, rules: ImportRules
+) -> DataFrame:
+    """What an import does to both tables: per ``grain`` and row, the ``action`` to insert it or update its sum."""
+    timeline = build_timeline(readings, sensors, hourly.select(*TIMELINE_INPUT, "created_ts"), rules)
+    changed = rebuilt_rows(timeline, rules).where("action != 'keep'")
+    upserts = materialize(changed.select(*ROW, "action", "created_ts", "state", "sum"), "upserts")
+    shifted = _with_shifted_sum(short_term, find_anchors(upserts, short_term)).where("new_sum != sum")
+    updates = shifted.selectExpr(*ROW, "'update' AS action", "new_sum AS sum", "'short_term' AS grain")
+    return union([derive(upserts, grain="'hourly'"), updates])
+
+
 def measure_offsets(hourly: DataFrame, short_term: DataFrame) -> DataFrame:
     """Per sensor with five-minute sums: its anchor, and how far the two tables stand apart there."""
     counted = summarize(short_term, SENSOR, short_term_rows="count(*)", sums="count(sum)").where("sums > 0")

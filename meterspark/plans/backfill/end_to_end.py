@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.text import choose
 from meterspark.layouts import Layout
-from meterspark.operators.relational import derive, union
+from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.staging import DEFAULT_NOW, append_sources, number_lines
 from meterspark.operators.timeline import ImportRules
 from meterspark.plans.backfill.imports import StatisticsImport
@@ -19,6 +19,8 @@ from meterspark.sources.targets import Draft
 from meterspark.sources.uploads import STORES, Uploads, read_uploads
 from meterspark.workspace import scratch_folder, scratch_scope
 
+STAGED_FILES = "staged_files"
+
 
 def _prepared_lines(draft: Draft, data_dir: str, layouts: Sequence[Layout], uploads: Uploads | None) -> list[DataFrame]:
     """Prepare exports and series files into a draft; returns the lines of the text uploads and of the binary ones."""
@@ -33,6 +35,15 @@ def _prepared_lines(draft: Draft, data_dir: str, layouts: Sequence[Layout], uplo
     return [lines.where(f"({is_binary}) IS NOT TRUE"), lines.where(is_binary)]
 
 
+def _not_yet_staged(draft: Draft, lines: DataFrame) -> DataFrame:
+    """The lines of the files that no earlier run staged with just these lines. The files are noted as staged."""
+    content = f"xxhash64({', '.join(SERIES)}, layout, position, ts, value)"
+    files = summarize(lines, ["site_id", "file_id"], fingerprint=f"bit_xor({content})")
+    if STAGED_FILES in draft:
+        files = files.join(draft.read(STAGED_FILES), ["site_id", "fingerprint"], "left_anti")
+    return lines.join(draft.upsert(STAGED_FILES, files, keys=()), ["site_id", "file_id"], "left_semi")
+
+
 def stage_exports(
     spark: SparkSession,
     data_dir: str,
@@ -42,8 +53,9 @@ def stage_exports(
 ) -> DataFrame:
     """Prepare uploads and append them to the staged ``readings``, to be checked before they are imported.
 
-    Each file becomes one load, text uploads before binary ones. Returns the new readings. Staging
-    a file again adds its lines again, and the import then drops them as repeats.
+    Each file becomes one load, text uploads before binary ones. Returns the new readings. The
+    table ``staged_files`` remembers what each file gave, so a later run adds only files that are new,
+    or whose lines have changed because an older file moved their running total.
     """
     staged = read_table(spark, data_dir, "readings")
     draft = open_target(spark, target, data_dir, readings=staged).draft()
@@ -51,7 +63,8 @@ def stage_exports(
     added = []
     with scratch_scope(spark):
         for lines in _prepared_lines(draft, data_dir, layouts, uploads):
-            readings = number_lines(lines, *draft.read("readings").selectExpr(*last_ids).first())
+            last_reading_id, last_load_id = draft.read("readings").selectExpr(*last_ids).first()
+            readings = number_lines(_not_yet_staged(draft, lines), last_reading_id, last_load_id)
             stamped = readings.selectExpr(*TABLES["readings"], "current_timestamp() AS loaded_at")
             added.append(draft.append("readings", union([staged.where("false"), stamped])))
         draft.commit()

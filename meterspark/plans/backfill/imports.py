@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterspark.operators.gap_filling import fill_gaps, open_gaps
 from meterspark.operators.peeling import peel_spikes
-from meterspark.operators.relational import lookup
-from meterspark.operators.settings import unhandled_settings
+from meterspark.operators.reconciliation import recorded_gaps
+from meterspark.operators.relational import lookup, union
+from meterspark.operators.settings import handled_sensors, unhandled_settings
 from meterspark.operators.staging import DEFAULT_NOW, clean_history, complete_readings
 from meterspark.operators.timeline import ImportRules
 from meterspark.operators.upsert import backfill_hourly, first_free_id, import_anchors, shift_short_term, with_new_ids
-from meterspark.plans.publishing import open_target, report_issues
+from meterspark.plans.publishing import adopt_originals, open_target, report_issues
 from meterspark.schemas import CHANNEL, STATISTICS_COLUMNS
 from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Release
-from meterspark.workspace import scratch_scope
+from meterspark.workspace import materialize, scratch_scope
 
 
 class StatisticsImport:
@@ -88,3 +90,26 @@ def backfill_without_spikes(
         peeled = job.draft.write("peeled_readings", peel_spikes(clean_history(readings, job.sensors, now)))
     sound = lookup(complete_readings(readings), peeled, [*CHANNEL, "ts"], "left_anti")
     return job.publish(sound, ImportRules(now)).read("hourly_stats").select(*STATISTICS_COLUMNS)
+
+
+def fill_recorded_gaps(
+    spark: SparkSession, data_dir: str, target: str | None = None, now: int = DEFAULT_NOW
+) -> DataFrame:
+    """Insert hours from provider data into outages of the recorded history; returns the new hourly table.
+
+    No recorded row changes, so only the new ones are written, and a second run finds nothing to insert.
+    Outages that stay wholly or partly open are listed in ``open_gaps``.
+    """
+    job = StatisticsImport(spark, data_dir, target, short_term=False)
+    hourly = job.recorded["hourly_stats"]
+    adopt_originals(job.draft, data_dir, hourly_stats=hourly)
+    with scratch_scope(spark):
+        gaps = materialize(recorded_gaps(handled_sensors(job.sensors), hourly), "gaps")
+        concerned = job.sensors.join(gaps, list(CHANNEL), "left_semi")
+        history = clean_history(read_table(spark, data_dir, "readings"), concerned, now)
+        filled = materialize(fill_gaps(history, gaps, hourly), "filled-hours")
+        new_rows = union([hourly.where("false"), filled.drop("channel", "from_ts")])
+        job.draft.append("hourly_stats", with_new_ids(new_rows, job.first_new_id))
+        report_issues(job.draft, "open_gaps", open_gaps(gaps, filled))
+        release = job.draft.commit(now=now)
+    return release.read("hourly_stats").selectExpr(*STATISTICS_COLUMNS, f"id >= {job.first_new_id} AS inserted")

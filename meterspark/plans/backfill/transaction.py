@@ -1,7 +1,8 @@
 """The import for server databases: stage the changes first, then apply them in one step.
 
 The two staging tables have flat, plain types. They are applied here, to the tables of a target.
-They can also be loaded into a database, and applied there by the SQL script published beside them.
+A household's share can also be loaded into its database, and applied there by the SQL script
+published beside them.
 """
 
 import logging
@@ -16,11 +17,19 @@ from meterspark.operators.staging import DEFAULT_NOW
 from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline
 from meterspark.operators.upsert import ROW, apply_changes, find_anchors, rebuilt_rows, shift_short_term
 from meterspark.plans.publishing import open_target, report_issues
-from meterspark.sources.jdbc import STAGED_OFFSETS, STAGED_UPSERTS, apply_script, load_staging_tables
+from meterspark.schemas import GRAINS
+from meterspark.sources.jdbc import (
+    STAGED_OFFSETS,
+    STAGED_UPSERTS,
+    apply_script,
+    load_staging_tables,
+    read_database_table,
+)
+from meterspark.sources.recorder_files import RECORDER_TABLES
 from meterspark.sources.storage import Folder
 from meterspark.sources.tables import read_tables
 from meterspark.sources.targets import Release, Target
-from meterspark.workspace import scratch_scope
+from meterspark.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +74,24 @@ def apply_staged(target: Target, hourly: DataFrame, short_term: DataFrame) -> Re
     return draft.commit(transaction="applied")
 
 
+def _stage_in_database(
+    target: Target, readings: DataFrame, sensors: DataFrame, rules: ImportRules, database: Mapping[str, str]
+) -> Release:
+    options = dict(database)
+    site_id = int(options.pop("site_id"))
+    recorded = [
+        read_database_table(target.spark, options, RECORDER_TABLES[grain], table, site_id)
+        for grain, table in GRAINS.items()
+    ]
+    discard_unfinished(target)
+    with scratch_scope(target.spark):
+        hourly, short_term = (materialize(rows, "recorded") for rows in recorded)
+        own = f"site_id = {site_id}"
+        staged = stage_changes(target, readings.where(own), sensors.where(own), hourly, short_term, rules)
+    load_staging_tables(staged, options, site_id)
+    return staged
+
+
 def backfill_last_load_wins(
     spark: SparkSession,
     data_dir: str,
@@ -74,15 +101,16 @@ def backfill_last_load_wins(
 ) -> DataFrame:
     """Import with later loads replacing earlier ones, as one transaction; returns the rows upserted.
 
-    With JDBC options as ``database``, the staging tables are loaded into that database too.
+    To import into a household's server database instead of the fleet's tables, give its JDBC options and
+    its ``site_id`` as ``database``. The statistics are then read from it and the staging tables are loaded
+    into it, where the published script applies them.
     """
-    readings, sensors, hourly, short_term = read_tables(
-        spark, data_dir, "readings", "sensors", "hourly_stats", "short_term_stats"
-    )
-    opened = open_target(spark, target, data_dir, hourly_stats=hourly, short_term_stats=short_term)
-    discard_unfinished(opened)
+    readings, sensors = read_tables(spark, data_dir, "readings", "sensors")
     rules = ImportRules(now, keep="last", baseline="leading")
-    staged = stage_changes(opened, readings, sensors, hourly, short_term, rules)
     if database:
-        load_staging_tables(staged, database)
+        return _stage_in_database(Target(spark, target), readings, sensors, rules, database).read(STAGED_UPSERTS)
+    hourly, short_term = read_tables(spark, data_dir, *GRAINS.values())
+    opened = open_target(spark, target, data_dir, hourly_stats=hourly, short_term_stats=short_term)
+    discard_unfinished(opened)
+    stage_changes(opened, readings, sensors, hourly, short_term, rules)
     return apply_staged(opened, hourly, short_term).read(STAGED_UPSERTS)

@@ -1,7 +1,8 @@
 """Turn provider exports into cumulative series, and publish them with their files and a report.
 
-Each release holds the table ``series``, one ``epoch,value`` file per series (``series_files``,
-listed in ``series_manifest``) and ``preparation_issues``, which says what was left out and why.
+Each release holds the table ``series``, one ``epoch,value`` file per series (listed with its folder in
+``series_manifest``) and ``preparation_issues``, which says what the last run left out and why.
+Runs on one target add up: each replaces only the sites and layouts for which it yields something.
 """
 
 import logging
@@ -16,16 +17,18 @@ from meterspark.operators.crowding import crowded_sites
 from meterspark.operators.preparation import (
     FILE_ORDER,
     PREPARED_SERIES,
+    SOURCE,
     hourly_intervals,
+    judge_sources,
     preparation_issues,
     prepare_series,
 )
-from meterspark.operators.relational import union
+from meterspark.operators.relational import derive, union
 from meterspark.operators.upload_checks import unknown_layouts
 from meterspark.plans.publishing import report_issues
 from meterspark.schemas import CHANNEL, SERIES
-from meterspark.sources.records import IS_FILE, read_records
-from meterspark.sources.series_files import write_series
+from meterspark.sources.records import read_records
+from meterspark.sources.series_files import MANIFEST, write_series_folder
 from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Draft, Target
 from meterspark.sources.uploads import Uploads, read_uploads
@@ -37,24 +40,43 @@ ALL_LAYOUTS = tuple(presets.LAYOUTS.values())
 
 
 def prepare_uploads(
-    draft: Draft, uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame | None = None, raw_times: bool = False
+    draft: Draft,
+    uploads: Uploads,
+    layouts: Sequence[Layout],
+    sites: DataFrame | None = None,
+    raw_times: bool = False,
+    keep_vanished: bool = False,
 ) -> DataFrame:
-    """Prepare the uploads of some layouts into a draft, and return the series. Each file is decoded once."""
+    """Prepare the uploads of some layouts into a draft, and return the new series. Each file is decoded once.
+
+    Where a site and layout yield fewer series than in an earlier run, the others are withdrawn, unless
+    ``keep_vanished``.
+    """
+    if not draft.has_runs(MANIFEST):
+        draft.withdraw("series", MANIFEST)
+    run_no = draft.notes["run_no"] = draft.notes.get("run_no", 0) + 1
     with scratch_scope(draft.target.spark):
         records = read_records(uploads, layouts, sites).drop("line")
         records = materialize(records, "records", partition_by="layout" if len(layouts) > 1 else None)
-        present = {row.layout for row in records.where(IS_FILE).select("layout").distinct().collect()}
+        sources = materialize(judge_sources(records, layouts), "sources")
+        present = {row.layout for row in sources.select("layout").distinct().collect()}
         absent = [layout.name for layout in layouts if layout.name not in present]
         if absent:
             log.warning("No file matches the layouts %s", ", ".join(absent))
         draft.notes["layouts_without_files"] = absent
 
         crowded = crowded_sites(records)
-        series = draft.write("series", prepare_series(records, layouts, crowded, raw_times))
-        write_series(draft, series, FILE_ORDER, crowded)
+        prepared = derive(prepare_series(records, sources, layouts, crowded, raw_times), ts="double(ts)")
+        series = draft.upsert("series", prepared, PREPARED_SERIES)
+        files = derive(write_series_folder(draft, series, FILE_ORDER, crowded), run_no=str(run_no))
+        had_series, written = MANIFEST in draft, draft.upsert(MANIFEST, files, PREPARED_SERIES)
+        if had_series and not keep_vanished:
+            vanished = draft.read(MANIFEST).where(f"run_no < {run_no}").join(written, list(SOURCE), "left_semi")
+            for table in ("series", MANIFEST):
+                draft.upsert(table, draft.read(table, "false"), PREPARED_SERIES, outdated=vanished)
         unknown = unknown_layouts(uploads, [*layouts, *ALL_LAYOUTS])
-        report_issues(draft, "preparation_issues", union([preparation_issues(records, layouts), unknown]))
-        return series
+        report_issues(draft, "preparation_issues", union([preparation_issues(records, sources, layouts), unknown]))
+        return series if raw_times else derive(series, ts="bigint(ts)")
 
 
 def sites_if_needed(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame | None:
@@ -77,9 +99,11 @@ def _prepare(
     return series
 
 
-def prepare_layout(spark: SparkSession, data_dir: str, layout: Layout, target: str | None = None) -> DataFrame:
-    """Prepare the fleet's uploads of one layout."""
-    return _prepare(spark, data_dir, target, [layout]).select(*CHANNEL, "ts", "value")
+def prepare_layout(
+    spark: SparkSession, data_dir: str, layout: Layout, target: str | None = None, uploads: Uploads | None = None
+) -> DataFrame:
+    """Prepare the fleet's uploads of one layout, or the given ones."""
+    return _prepare(spark, data_dir, target, [layout], uploads).select(*CHANNEL, "ts", "value")
 
 
 def prepare_all_exports(
@@ -122,15 +146,21 @@ def prepare_inverter_csv(spark: SparkSession, data_dir: str, target: str | None
 
 
 def prepare_inverter_dual_tariff(
-    spark: SparkSession, data_dir: str, target: str | None = None, peak: PeakHours = PeakHours()
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    peak: PeakHours = PeakHours(),
+    uploads: Uploads | None = None,
 ) -> DataFrame:
     """Add up an inverter's hourly reports, with grid usage split into peak and off-peak series."""
-    return prepare_layout(spark, data_dir, presets.inverter_dual_tariff(peak), target)
+    return prepare_layout(spark, data_dir, presets.inverter_dual_tariff(peak), target, uploads)
 
 
-def prepare_local_times(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def prepare_local_times(
+    spark: SparkSession, data_dir: str, target: str | None = None, uploads: Uploads | None = None
+) -> DataFrame:
     """Add up solar reports written in each site's clock time, so that they line up with recorded UTC hours."""
-    return prepare_layout(spark, data_dir, presets.INVERTER_LOCAL_SOLAR, target)
+    return prepare_layout(spark, data_dir, presets.INVERTER_LOCAL_SOLAR, target, uploads)
 
 
 def prepare_solar_json(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

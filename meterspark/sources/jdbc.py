@@ -1,11 +1,12 @@
 """Statistics that live in a server database: read them in parallel, and hand an import back."""
 
 from collections.abc import Mapping
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.operators.relational import derive
+from meterspark.sources.recorder_files import RECORDER_TABLES
+from meterspark.sources.recorder_scripts import ELSE_SET_SUM, INSERT_HOURS
 from meterspark.sources.tables import conform
 from meterspark.sources.targets import Release
 
@@ -37,14 +38,26 @@ def read_database_table(
     return conform(rows if site_id is None else derive(rows, site_id=f"{site_id:d}"), table)
 
 
-def load_staging_tables(staged: Release, options: Mapping[str, str], connections: int = 8) -> None:
-    """Copy a release's staged changes into a database, in place of those of any earlier attempt."""
+def load_staging_tables(staged: Release, options: Mapping[str, str], site_id: int, connections: int = 8) -> None:
+    """Copy one household's staged changes into its database, in place of those of any earlier attempt."""
     for table, types in ((STAGED_UPSERTS, {"createTableColumnTypes": "action VARCHAR(6)"}), (STAGED_OFFSETS, {})):
-        writer = staged.read(table).write.format("jdbc").options(**options, **types)
+        own = staged.read(table).where(f"site_id = {site_id:d}").drop("site_id")
+        writer = own.write.format("jdbc").options(**options, **types)
         writer.save(mode="overwrite", dbtable=table, numPartitions=connections)
 
 
-def apply_script(hourly_table: str = "hourly_stats", short_term_table: str = "short_term_stats") -> str:
-    """The standard SQL that applies the loaded staging tables in one transaction, to run in the database."""
-    script = files(__package__).joinpath("apply_staged_changes.sql").read_text()
-    return script.format(hourly=hourly_table, short_term=short_term_table)
+def apply_script(dialect: str = "mariadb") -> str:
+    """The SQL that applies one household's loaded staging tables to its recorder tables, all or nothing.
+
+    The staged rows are used up in the same transaction, so running it twice does no harm.
+    """
+    short_term = RECORDER_TABLES["short_term"]
+    same_sensor = f"o.metadata_id = {short_term}.metadata_id"
+    shift = {
+        "sqlite": f"UPDATE {short_term} SET sum = sum + o.sum_offset FROM {STAGED_OFFSETS} o WHERE {same_sensor}",
+        "mariadb": f"UPDATE {short_term} JOIN {STAGED_OFFSETS} o ON {same_sensor} SET sum = sum + o.sum_offset",
+    }
+    staged = f"SELECT metadata_id, start_ts, created_ts, state, sum AS new_sum FROM {STAGED_UPSERTS}"
+    upsert = f"{INSERT_HOURS} SELECT * FROM ({staged}) u WHERE true {ELSE_SET_SUM[dialect]}"
+    used_up = (f"DELETE FROM {table}" for table in (STAGED_UPSERTS, STAGED_OFFSETS))
+    return "".join(f"{statement};\n" for statement in ("BEGIN", upsert, shift[dialect], *used_up, "COMMIT"))

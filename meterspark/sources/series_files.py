@@ -1,26 +1,16 @@
 """The standard exchange format: one headerless ``epoch,value`` file per series.
 
-A file lies at ``site_id=<site>/<channel>_<resolution>_resolution.csv``. A fleet has millions of
-them, so the tasks write them under their final names. Spark's own writer would choose other names,
-and move every file once more, one by one, when the job commits.
+A file lies at ``site_id=<site>/<channel>_<resolution>_resolution.csv``.
 """
 
 import logging
-import posixpath
 import re
-import shutil
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from decimal import Decimal
-from itertools import groupby
-from operator import itemgetter
-from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import parse_number
@@ -29,9 +19,8 @@ from meterspark.functions.times import HOUR
 from meterspark.operators.relational import derive, summarize
 from meterspark.operators.series import CHUNK_ROWS, TimeSeries
 from meterspark.schemas import CHANNELS, RESOLUTIONS, SERIES
-from meterspark.sources.storage import Folder
+from meterspark.sources.named_files import write_named_files
 from meterspark.sources.targets import Draft, Release
-from meterspark.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -81,100 +70,44 @@ def _plain_decimals(numbers: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, scientific, pa.array(spelt_out, pa.string()))
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location in Hadoop's spelling."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme.startswith('s3') else scheme}:{quote(rest, safe='/:@=')}")
-
-
-@contextmanager
-def _whole_file(files: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
-    """Write a file that appears only when complete, so that a task can be lost or run twice."""
-    folder = posixpath.dirname(path)
-    pending = f"{folder}/.pending-{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    with files.open_output_stream(pending) as stream:
-        yield stream
-    files.move(pending, path)
-
-
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, pa.Buffer]]:
-    """For each stretch of sorted rows from one chunk of one series: its key, its length and its text."""
-    for batch in batches:
-        keys = batch.drop_columns(["ts", "value"])
-        bounds = sorted({0}.union(*(pc.run_end_encode(column).run_ends.to_pylist() for column in keys.columns)))
-        rows = pc.binary_join_element_wise(_plain_decimals(batch["ts"]), ",", _plain_decimals(batch["value"]), "\n", "")
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, rows), "")
-        for place, key in enumerate(keys.take(bounds[:-1]).to_pylist()):
-            yield key, bounds[place + 1] - bounds[place], texts[place].as_buffer()
-
-
-def _write_chunks(batches: Iterator[pa.RecordBatch], folder: str, spare: str) -> Iterator[pa.RecordBatch]:
-    """Write whole series to their files and the chunks of others to the ``spare`` folder, and list them."""
-    final_place, spare_place = _locate(folder), _locate(spare)
-    written = []
-    for key, stretches in groupby(_stretches(batches), itemgetter(0)):
-        path, line_count = _relative_path(key), 0
-        (files, root), name = (spare_place, f"{path}.{key['chunk']}") if key["chunk"] else (final_place, path)
-        with _whole_file(files, f"{root}/{name}") as stream:
-            for _, length, text in stretches:
-                stream.write(text)
-                line_count += length
-        written.append(key | {"path": path, "line_count": line_count})
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
-
-
-def _join_chunks(batches: Iterator[pa.RecordBatch], folder: str, spare: str) -> Iterator[pa.RecordBatch]:
-    (files, root), (spare_files, spare_root) = _locate(folder), _locate(spare)
-    for batch in batches:
-        for series in batch.select(["path", "chunks"]).to_pylist():
-            if series["chunks"] != [0]:
-                with _whole_file(files, f"{root}/{series['path']}") as stream:
-                    for chunk in series["chunks"]:
-                        with spare_files.open_input_stream(f"{spare_root}/{series['path']}.{chunk}") as piece:
-                            shutil.copyfileobj(piece, stream)
-        yield batch
+def _lines(batch: pa.RecordBatch) -> pa.Array:
+    return pc.binary_join_element_wise(_plain_decimals(batch["ts"]), ",", _plain_decimals(batch["value"]), "\n", "")
 
 
-def write_series(
+def write_series_folder(
     draft: Draft, rows: DataFrame, ties: Sequence[str], crowded: str | None, chunk_rows: int = CHUNK_ROWS
-) -> None:
-    """Add one file per series to a draft, in place of any earlier ones, and a manifest that lists them.
+) -> DataFrame:
+    """The manifest of a new folder with one file per series. Writing the manifest writes the files.
 
     ``rows`` have the series' key, ``ts`` and ``value``, and ``ties`` order those of equal time.
     Rows with a ``layout`` get a folder per layout. A crowded site's long series are sorted and
-    formatted chunk by chunk in parallel; only the finished bytes are then copied end to end.
+    formatted chunk by chunk in parallel.
     """
-    spark = rows.sparkSession
-    by_layout = "layout" in rows.columns
-    keys = ("layout", *SERIES) if by_layout else SERIES
-    folder, spare = draft.reserve(FILES), Folder(spark, scratch_folder(spark, "series-chunks")).location
+    keys = ("layout", *SERIES) if "layout" in rows.columns else SERIES
+    folder = draft.reserve(FILES)
+    log.info("Writing the series files to %s", folder)
     chunks = TimeSeries(rows, keys, "ts", crowded, block_width=HOUR).with_chunks(chunk_rows)
     ordered = chunks.repartition(*keys, "chunk").sortWithinPartitions(*keys, "chunk", "ts", *ties)
-    listing = ordered.selectExpr(*keys, "chunk", "'' AS path", "0L AS line_count").schema.toNullable()
-    written = ordered.select(*keys, "chunk", "ts", "value").mapInArrow(
-        lambda batches: _write_chunks(batches, folder, spare), listing
-    )
-    if crowded:
-        series = summarize(
-            written, [*keys, "path"], chunks="sort_array(collect_list(chunk))", line_count="sum(line_count)"
-        )
-        written = series.mapInArrow(lambda batches: _join_chunks(batches, folder, spare), series.schema)
-    draft.write(MANIFEST, written.select(*keys, "path", "line_count"))
-    log.info("Wrote the series files to %s", folder)
+    pairs = ordered.select(*keys, "chunk", "ts", "value")
+    return derive(write_named_files(pairs, keys, folder, _relative_path, _lines, bool(crowded)), folder=literal(folder))
+
+
+def write_series(
+    draft: Draft, rows: DataFrame, ties: Sequence[str], crowded: str | None, chunk_rows: int = CHUNK_ROWS
+) -> None:
+    """Add the files of :func:`write_series_folder` to a draft, in place of all earlier ones."""
+    draft.write(MANIFEST, write_series_folder(draft, rows, ties, crowded, chunk_rows))
 
 
 def read_back_series(release: Release) -> DataFrame:
     """Summarize each file in a release's manifest from what it really holds."""
-    manifest, folder = release.read(MANIFEST).drop("line_count"), release.folder(FILES)
+    manifest = release.read(MANIFEST).drop("line_count")
+    folders = [row.folder for row in manifest.select("folder").distinct().collect()]
     reader = manifest.sparkSession.read.schema("ts double, value double").options(
         recursiveFileLookup=True, mode="FAILFAST"
     )
-    depth = 3 if "layout" in manifest.columns else 2
-    found = reader.csv([] if manifest.isEmpty() else folder).selectExpr(
+    depth = 4 if "layout" in manifest.columns else 3
+    found = reader.csv(folders).selectExpr(
         "*",
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
@@ -189,16 +122,18 @@ def read_back_series(release: Release) -> DataFrame:
         first_ts="min_by(ts, place)",
         last_ts="max_by(ts, place)",
         last_value="max_by(value, place)",
+        value_total="sum(value)",
     )
     files = summarize(
-        derive(splits, path=f"url_decode(substring_index(uri, '/', -{depth}))"),
-        ["path"],
+        derive(splits, ending=f"url_decode(substring_index(uri, '/', -{depth}))"),
+        ["ending"],
         line_count="sum(line_count)",
         empty_values="sum(empty_values)",
         first_ts="min_by(first_ts, split)",
         last_ts="max_by(last_ts, split)",
         last_value="max_by(last_value, split)",
+        value_total="sum(value_total)",
     )
-    return derive(manifest.join(files, "path", "left"), path=f"concat({literal(folder)}, '/', path)").select(
-        *manifest.columns, *files.columns[1:]
-    )
+    located = derive(manifest, path="concat(folder, '/', path)").drop("folder")
+    listed = derive(located, ending=f"substring_index(path, '/', -{depth})")
+    return listed.join(files, "ending", "left").drop("ending")

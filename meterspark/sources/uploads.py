@@ -29,7 +29,8 @@ def read_upload_files(
     """The files that match a path or glob pattern, as uploads of one layout in one store.
 
     ``site`` is the id of the one household that they belong to, or a regular expression whose first
-    group finds the id in each path. File ids rise with the time of modification.
+    group finds the id in each path. File ids are unique, and rise with the time of modification
+    and then with the path.
     """
     try:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
@@ -43,8 +44,11 @@ def read_upload_files(
         if isinstance(site, int)
         else f"coalesce(try_cast(regexp_extract(path, {literal(site)}) AS BIGINT), {no_site})"
     )
-    described = files.selectExpr(
-        "shiftleft(unix_seconds(modificationTime), 31) + shiftrightunsigned(xxhash64(path), 33) AS file_id",
+    # Only the listing is ranked; it leaves room for two million files per millisecond.
+    place = "row_number() OVER (PARTITION BY modificationTime ORDER BY path)"
+    ids = files.selectExpr("path", f"shiftleft(unix_millis(modificationTime), 21) + {place} AS file_id")
+    described = files.join(ids, "path").selectExpr(
+        "file_id",
         f"{site_id} AS site_id",
         f"{literal(layout)} AS layout",
         "substring_index(path, '/', -1) AS file_name",

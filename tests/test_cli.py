@@ -65,6 +65,22 @@ def test_dry_run_then_import(spark, household, tmp_path):
     assert tuples(read_table(spark, data, "hourly_stats").select("start_ts", "state", "sum")) == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ("prepare_inverter_dual_tariff", [("elec_feed_in_tariff_2", START + 3600, 2), ("elec_solar", START + 3600, 1)]),
+        ("prepare_local_times", [("elec_solar", START, 1)]),
+    ],
+)
+def test_inverter_jobs_take_downloaded_files(spark, tmp_path, target, job, expected):
+    report = tmp_path / "report.csv"
+    report.write_text("Date/Time,Energy Produced (Wh),Imported from Grid (Wh)\n1/1/2024 1:00,1,2\nTotal,1,2\n")
+    data, output = write_fleet(tmp_path / "data", sites=[(5, None, None, "Europe/Paris")]), str(tmp_path / "output")
+    files = ["--files", str(report), "--layout", "inverter_csv", "--site", "5"]
+    main([job, "--data", data, "--target", target, "--output", output, *files])
+    assert tuples(spark.read.parquet(output).drop("site_id")) == expected
+
+
 def test_a_pattern_that_matches_nothing_is_an_error(spark, household):
     with pytest.raises(FileNotFoundError, match="No file matches"):
         main(["prepare_all_exports", *household[1], "--files", f"{household[0]}/*.xlsx"])

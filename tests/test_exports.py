@@ -21,10 +21,11 @@ from meterspark.layouts import Layout
 from meterspark.plans.backfill.end_to_end import import_exports_end_to_end, stage_exports
 from meterspark.plans.exports import prepare
 from meterspark.plans.exports.checks import infer_export_description, validate_export_files
+from meterspark.plans.exports.refresh import refresh_series
 from meterspark.sources.targets import Target
 from meterspark.sources.workbooks import open_workbook
 from tests.support import plain_exports
-from tests.support.files import workbook
+from tests.support.files import archive, workbook
 from tests.support.tables import START, assert_same, defined, in_order, run_sql, stored_rows, tuples, write_fleet
 
 TEXT_LAYOUTS = ("daily_csv", "coop_csv", "grid_csv", "interval_csv", "inverter_csv", "solar_json", "custom_csv")
@@ -103,18 +104,71 @@ def test_what_is_left_out_is_reported(spark, odd_fleet, target, caplog):
     assert "1 x refused_site" in caplog.text
 
 
-def test_a_new_run_replaces_the_series_files(spark, odd_fleet, target):
-    def published():
-        folder = Path(Target(spark, target).release().folder("series_files").removeprefix("file:"))
-        return {str(path.relative_to(folder)): path.read_text() for path in folder.rglob("*") if path.is_file()}
+def published_files(spark, target):
+    manifest = Target(spark, target).release().read("series_manifest").collect()
+    return {row.path: Path(row.folder.removeprefix("file:"), row.path).read_text() for row in manifest}
+
+
+def test_runs_add_up_and_replace_only_their_own_sites_and_layouts(spark, odd_fleet, tmp_path, target):
+    def prepare_one_day(site):
+        upload = (1, site, "daily_csv", "a.csv", "OpnameDatum;StandDal\n2024-1-1;5\n")
+        prepare.prepare_daily_csv(spark, write_fleet(tmp_path / str(site), text_exports=[upload]), target)
+        return {f"layout=daily_csv/site_id={site}/elec_feed_in_tariff_2_high_resolution.csv": f"{START},5\n"}
 
     prepare.prepare_daily_csv(spark, odd_fleet, target)
-    assert published()["layout=daily_csv/site_id=1/elec_feed_in_tariff_1_high_resolution.csv"] == (
+    electricity = published_files(spark, target)
+    assert electricity["layout=daily_csv/site_id=1/elec_feed_in_tariff_1_high_resolution.csv"] == (
         "0,\n1704412800,10\n1704412800,10\n1704499200,11\n1704499200,12\n1704499200,11\n1704499200,12\n"
         "1704585600,\n1704672000,\n4102358400,\n"
     )
     prepare.prepare_water_xlsx(spark, odd_fleet, target)
-    assert published() == {"layout=water_xlsx/site_id=1/water_high_resolution.csv": "1704416400,1.5\n1704420000,\n"}
+    others = {"layout=water_xlsx/site_id=1/water_high_resolution.csv": "1704416400,1.5\n1704420000,\n"}
+    others |= prepare_one_day(9)
+    assert published_files(spark, target) == electricity | others
+
+    others |= {path: text for path, text in electricity.items() if "site_id=1/" not in path} | prepare_one_day(1)
+    assert published_files(spark, target) == others
+    assert Target(spark, target).release().read("series").count() == "".join(others.values()).count("\n")
+
+
+def test_a_refresh_redoes_only_what_new_uploads_touch(spark, tmp_path, target):
+    def report(file_id, site, hour, name="a.csv"):
+        return file_id, site, "inverter_csv", name, f"Date/Time,Energy Produced (Wh)\n1/1/2024 {hour}:00,10\nTotal,10\n"
+
+    def refreshed(*files):
+        fleet = write_fleet(tmp_path / str(len(files)), text_exports=files)
+        published = refresh_series(spark, fleet, target, [presets.INVERTER_CSV])
+        return tuples(published.select("site_id", "run_no", "line_count", "first_ts", "value_total"))
+
+    first = [report(site, site, 1) for site in (1, 2, 3)]
+    later = [report(4, 1, 0), report(5, 2, 0, "misnamed.txt")]
+    assert refreshed(*first) == [(site, 1, 1, START + 3600, 10) for site in (1, 2, 3)]
+    expected = [(1, 2, 2, START, 30), (2, 1, 1, START + 3600, 10), (3, 1, 1, START + 3600, 10)]
+    assert refreshed(*first, *later) == expected
+    assert refreshed(*first, *later) == expected and Target(spark, target).release().number == 2
+
+
+def test_absurd_years_and_broken_json_affect_only_their_own_rows(spark, tmp_path, target):
+    days = ("+999999-1-1", "-999999-1-1", "+2024-1-1", "20240-1-1", "2024-1-1")
+    document = json.dumps({"energy": {"values": [{"date": f"{day} 0:00:00", "value": 7} for day in days]}})
+    sheet = [["TIMESTAMP", "VERBR_IN_M3_TOTAAL"], *([f"{day} 0:00:00", 7] for day in days)]
+    broken = (f"{document},{document}]", f"{document}, 0]", f'{document}, "x"', f"{document}]")
+    fleet = write_fleet(
+        tmp_path / "fleet",
+        text_exports=[
+            (1, 1, "daily_csv", "a.csv", "OpnameDatum;StandDal\n" + "".join(f"{day};7\n" for day in days)),
+            *((site, site, "solar_json", "a.json", text) for site, text in enumerate((document, *broken), start=3)),
+        ],
+        binary_exports=[(2, 2, "water_xlsx", "a.xlsx", workbook({"first": sheet}))],
+    )
+    layouts = [presets.DAILY_CSV, presets.SOLAR_JSON, presets.WATER_XLSX]
+    prepared = prepare.prepare_all_exports(spark, fleet, target, layouts)
+    assert tuples(prepared.select("site_id", "ts", "value")) == [(site, START, 7) for site in (1, 2, 3)]
+    issues = Target(spark, target).release().read("preparation_issues").where("file_id IS NOT NULL")
+    assert tuples(issues.select("site_id", "issue", "row_count")) == [
+        *((site, "invalid_time", 4) for site in (1, 2, 3)),
+        *((site, "unreadable", None) for site in (4, 5, 6, 7)),
+    ]
 
 
 def test_the_peak_hours_decide_the_tariff(spark, odd_fleet):
@@ -184,6 +238,7 @@ def test_staging_appends_each_file_as_a_load(spark, odd_fleet, target):
     assert [row[1:] for row in added] == [(*line[:5], last_load + line[5]) for line in expected]
     assert len({row[0] for row in added} - {row["reading_id"] for row in before}) == len(added)
     assert Target(spark, target).release().read("readings").count() == len(before) + len(added)
+    assert stage_exports(spark, odd_fleet, target).isEmpty()
 
 
 def test_end_to_end_imports_the_series_that_it_prepared(spark, any_fleet, target):
@@ -221,7 +276,37 @@ def test_descriptions_proposed_from_the_files_match_the_known_ones(spark, sample
     for name, known in presets.LAYOUTS.items():
         (shape, channels), (known_shape, known_channels) = essentials(proposals[name]), essentials(known)
         assert shape == known_shape, name
-        assert channels >= known_channels and len(channels) <= len(known_channels) + 2, name
+        # In two layouts nothing says that a column is gas rather than water, so it is left unassigned.
+        vague = {known for known in known_channels if known[0] == "gas" and name in ("supplier_xlsx", "direction_xlsx")}
+        unassigned = {channel for channel in channels if channel[0].startswith("unassigned_")}
+        assert channels >= known_channels - vague and len(channels - unassigned) <= len(known_channels) + 2, name
+        assert {channel[1:] for channel in unassigned} >= {channel[1:] for channel in vague}, name
+
+
+def test_no_column_of_numbers_is_lost_from_a_proposal(spark, tmp_path):
+    quarters = [f"2024-01-{1 + n // 96} {n // 4 % 24}:{n % 4 * 15:02d},Electricity,{n}" for n in range(288)]
+    daily = [f"2024-01-{day} 0:00,Gas,{day}" for day in (1, 2, 3)]
+    texts = {
+        "mixed": "\n".join(["Date,Type,Value", *quarters, *daily]),
+        "plain": "Date,Consumption,Meter reading\n2024-01-01,5,5\n2024-01-02,2,7\n2024-01-03,4,11\n",
+        "twins": "Date,Gas A,Gas B\n2024-01-01,1,1\n2024-01-02,2,1\n",
+    }
+    member = "".join(f"{START + n * 3600};{n};{2 * n};{3 * n}\n" for n in range(3))
+    fleet = write_fleet(
+        tmp_path,
+        text_exports=[(n, 1, layout, "a.csv", text) for n, (layout, text) in enumerate(texts.items())],
+        binary_exports=[(1, 1, "packed", "a.zip", archive({"export.csv": member}))],
+    )
+    proposals = {row.layout: row for row in infer_export_description(spark, fleet).collect()}
+    layouts = {name: Layout.from_json(row.description) for name, row in proposals.items()}
+    assert {name: [(c.name, c.column, c.accumulate) for c in layout.channels] for name, layout in layouts.items()} == {
+        "mixed": [("elec_feed_in_tariff_1", "Value", False), ("gas", "Value", False)],
+        "plain": [("unassigned_1", "Consumption", True), ("unassigned_2", "Meter reading", False)],
+        "twins": [("gas", "Gas A", False), ("unassigned_1", "Gas B", False)],
+        "packed": [(f"unassigned_{n}", column, False) for n, column in enumerate(("value", "value_2", "value_3"), 1)],
+    }
+    assert [candidate["row_count"] for candidate in json.loads(proposals["mixed"].candidates)] == [288, 3]
+    assert tuples(prepare.prepare_layout(spark, fleet, layouts["packed"]))[-1] == (1, "unassigned_3", START + 7200, 6)
 
 
 def test_a_proposal_for_a_new_provider_can_be_used_as_it_is(spark, tmp_path):

@@ -1,6 +1,5 @@
 """Imports are published whole or not at all, can be undone, and survive a stop."""
 
-import sqlite3
 from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterspark.operators.timeline import ImportRules
+from meterspark.plans.backfill import transaction
 from meterspark.plans.backfill.batches import BatchedImport
 from meterspark.plans.backfill.imports import backfill_hourly_stats, backfill_short_term_stats, backfill_without_spikes
 from meterspark.plans.backfill.previews import backfill_dry_run
@@ -20,7 +20,8 @@ from meterspark.sources.jdbc import STAGED_OFFSETS, STAGED_UPSERTS, apply_script
 from meterspark.sources.tables import MissingFieldsError, read_table, read_tables
 from meterspark.sources.targets import Draft, Target
 from meterspark.workspace import materialize, scratch_scope, shared_folder
-from tests.support.tables import START, tuples, write_fleet
+from tests.support.households import RECORDED_FIELDS, household_database, recorded_tables
+from tests.support.tables import START, frame, tuples, write_fleet
 
 SITES = range(1, 5)
 HOURLY = [
@@ -125,19 +126,23 @@ def test_an_unfinished_transaction_is_discarded(spark, fleet, target, caplog):
         apply_staged(Target(spark, target), hourly, short_term)
 
 
-def test_the_sql_script_applies_staged_changes_once(spark, fleet, target):
-    readings, sensors, hourly, short_term = read_tables(spark, fleet, "readings", "sensors", *GRAINS.values())
-    staged = stage_changes(Target(spark, target), readings, sensors, hourly, short_term, ImportRules())
-    tables = {name: staged.read(name) for name in (STAGED_UPSERTS, STAGED_OFFSETS)}
-    with closing(sqlite3.connect(":memory:")) as database:
-        for name, rows in (tables | {"hourly_stats": hourly, "short_term_stats": short_term}).items():
-            rows.toArrow().to_pandas().to_sql(name, database, index=False)
-        database.executescript(apply_script() * 2)
-        found = [
-            [row[0] for row in database.execute(f"SELECT DISTINCT sum FROM {name} ORDER BY 1")]
-            for name in GRAINS.values()
-        ]
-    assert found == [[5, 10, 13, 14], [14, 15]]
+def test_a_server_database_is_read_staged_into_and_updated_once(spark, fleet, target, monkeypatch):
+    # A database in memory stands in for the server, and for Spark's connection to it.
+    def read(session, options, source, table, site_id):
+        assert options == {"url": "made up"}
+        return frame(session, table, database.execute(f"SELECT id, {site_id}, {RECORDED_FIELDS} FROM {source}"))
+
+    def load(staged, options, site_id):
+        for name in (STAGED_UPSERTS, STAGED_OFFSETS):
+            staged.read(name).drop("site_id").toArrow().to_pandas().to_sql(name, database, index=False)
+
+    monkeypatch.setattr(transaction, "read_database_table", read)
+    monkeypatch.setattr(transaction, "load_staging_tables", load)
+    with closing(household_database(fleet, 2)) as database:
+        backfill_last_load_wins(spark, fleet, target, database={"url": "made up", "site_id": "2"})
+        database.executescript(apply_script("sqlite") * 2)
+        found = [[row[-2] for row in rows] for rows in recorded_tables(database)]
+    assert found == [[5, 20, 23, 24], [24, 25]]
 
 
 def test_a_stopped_import_shows_whole_batches_only_and_goes_on_from_them(spark, fleet, target):

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from meterspark.plans.recorder.snapshots import export_sensor_history
 from meterspark.plans.staging.delivery import load_series_files, write_series_files
 from meterspark.session import settings
-from meterspark.sources import series_files
+from meterspark.sources import named_files
 from meterspark.sources.series_files import parse_series_files, read_back_series, write_series
 from meterspark.sources.targets import Target
 from meterspark.sources.uploads import read_upload_files
@@ -44,24 +44,24 @@ def test_a_long_series_is_written_in_chunks_and_read_in_splits(spark, target):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         [row] = read_back_series(draft.commit()).collect()
     assert numbers_in(row.path) == [(n // 2 * 600, n / 8) for n in range(5000)]
-    assert row[4:] == (5000, 0, 0, 2499 * 600, 4999 / 8)
+    assert row[4:] == (5000, 0, 0, 2499 * 600, 4999 / 8, sum(range(5000)) / 8)
 
 
 def test_workers_that_die_while_writing_leave_no_trace(spark, odd_fleet, tmp_path, monkeypatch):
     def written():
         return {row[:3]: (numbers_in(row.path), row[4:]) for row in write_series_files(spark, odd_fleet).collect()}
 
-    stretches, witness = series_files._stretches, tmp_path / "died"
+    stretches, witness = named_files._stretches, tmp_path / "died"
 
-    def die_on_first_attempt(batches):
-        for place, stretch in enumerate(stretches(batches)):
+    def die_on_first_attempt(*arguments):
+        for place, stretch in enumerate(stretches(*arguments)):
             if place == 3 and TaskContext.get().attemptNumber() == 0:
                 witness.touch()
                 os._exit(1)
             yield stretch
 
     undisturbed = written()
-    monkeypatch.setattr(series_files, "_stretches", die_on_first_attempt)
+    monkeypatch.setattr(named_files, "_stretches", die_on_first_attempt)
     assert written() == undisturbed and witness.exists()
 
 
@@ -79,6 +79,15 @@ def test_exported_history_can_be_loaded_again(spark, odd_fleet, target):
     assert tuples(parse_series_files(files["text"]).select(exported.columns)) == tuples(exported)
 
 
+def test_files_are_ordered_by_their_exact_time_and_then_their_path(spark, tmp_path):
+    stamps = {"f": 0, "e": 100, "d": 200, "a": 300, "b": 300, "c": 300}
+    for name, milliseconds in stamps.items():
+        (tmp_path / name).write_text("1,2")
+        os.utime(tmp_path / name, ns=(0, 1_700_000_000 * 10**9 + milliseconds * 10**6))
+    files = read_upload_files(spark, str(tmp_path), "series_csv", "text", 1)["text"]
+    assert list(dict(tuples(files.select("file_id", "file_name"))).values()) == list(stamps)
+
+
 def test_loading_appends_each_file_once(spark, tmp_path, target):
     first = (1, 1, "series_csv", "gas_low_resolution.csv", "1,2\n")
     later = [(2, 1, "series_csv", "gas_low_resolution.csv", "\n1,3\n"), (3, 1, "series_csv", "gas.csv", "1,4\n")]
