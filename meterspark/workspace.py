@@ -3,13 +3,15 @@
 Lineage is cut by writing Parquet there, so nothing is lost when an executor is.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.session import settings
@@ -39,11 +41,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/meterspark/{label}-{uuid.uuid4().hex}"
 
 
+def _remove_if_reachable(folder: Folder) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that is cleared when the enclosing :func:`scratch_scope`, if any, ends."""
+    """An unused path that is cleared when the enclosing :func:`scratch_scope` ends or, without one, the program."""
     folder = new_folder(spark, f"scratch/{label}")
     made = _made_in_scope.get()
-    if made is not None:
+    if made is None:
+        atexit.register(_remove_if_reachable, Folder(spark, folder))
+    else:
         made.append(folder)
     return folder
 
