@@ -80,7 +80,7 @@ def _whole(readings: DataFrame) -> DataFrame:
 
 
 def _with_margins(chunks: DataFrame, margin_rows: int) -> DataFrame:
-    """Lend the readings near each cut to the chunk across it, and mark the one that ``opens`` or ``closes`` a series."""
+    """Lend the readings near each cut to the chunk across it, and mark which ``opens`` or ``closes`` a series."""
     along, inside = "(PARTITION BY site_id, channel ORDER BY chunk)", f"PARTITION BY {', '.join(CHUNK)}"
     beside = {"earlier": f"lag(chunk) OVER {along}", "later": f"lead(chunk) OVER {along}"}
     sizes = derive(summarize(chunks, CHUNK, size="count(*)"), **beside)

@@ -12,7 +12,7 @@ from meterspark.operators.timeline import ImportRules
 from meterspark.operators.upsert import backfill_hourly, first_free_id, import_anchors, shift_short_term, with_new_ids
 from meterspark.plans.publishing import adopt_originals, open_target, report_issues
 from meterspark.schemas import CHANNEL, STATISTICS_COLUMNS
-from meterspark.sources.tables import read_table
+from meterspark.sources.tables import conform, read_table
 from meterspark.sources.targets import Release
 from meterspark.workspace import materialize, scratch_scope
 
@@ -112,4 +112,5 @@ def fill_recorded_gaps(
         job.draft.append("hourly_stats", with_new_ids(new_rows, job.first_new_id))
         report_issues(job.draft, "open_gaps", open_gaps(gaps, filled))
         release = job.draft.commit(now=now)
-    return release.read("hourly_stats").selectExpr(*STATISTICS_COLUMNS, f"id >= {job.first_new_id} AS inserted")
+    published = conform(release.read("hourly_stats"), "hourly_stats")
+    return published.selectExpr(*STATISTICS_COLUMNS, f"id >= {job.first_new_id} AS inserted")

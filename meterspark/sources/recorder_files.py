@@ -94,8 +94,8 @@ def _catalogue_query(fields: set[str]) -> str:
         f"CAST({column} AS TEXT)" if f"statistics_meta.{column}" in fields else "NULL"
         for column in ("statistic_id", "unit_of_measurement")
     )
-    entries = f"SELECT {_number('id', 'INTEGER')} AS sensor, {name} AS statistic_id, {unit} AS unit FROM statistics_meta"
-    return f"SELECT * FROM ({entries}) WHERE sensor IS NOT NULL GROUP BY sensor"
+    entries = f"SELECT {_number('id', 'INTEGER')} AS sensor, {name} AS statistic_id, {unit} AS unit"
+    return f"SELECT * FROM ({entries} FROM statistics_meta) WHERE sensor IS NOT NULL GROUP BY sensor"
 
 
 def _blocks(database: sqlite3.Connection, query: str) -> Iterator[Columns]:
@@ -130,9 +130,8 @@ def _apply_changes(database: sqlite3.Connection, table: str, fields: set[str]) -
     if f"{table}.id" in fields:
         [last_id] = database.execute(f"SELECT max({_number('id', 'INTEGER')}) FROM {table}").fetchone()
         values["id"] = f"{last_id or 0} + row_number() OVER (ORDER BY metadata_id, start_ts)"
-    database.execute(
-        f"INSERT INTO {table} ({', '.join(values)}) SELECT {', '.join(values.values())} FROM {own} AND action = 'insert'"
-    )
+    new_rows = f"SELECT {', '.join(values.values())} FROM {own} AND action = 'insert'"
+    database.execute(f"INSERT INTO {table} ({', '.join(values)}) {new_rows}")
 
 
 def _updated_file(file: pa.Table, changes: pa.Table) -> pa.Table:

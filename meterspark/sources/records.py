@@ -34,16 +34,19 @@ def _misnamed(layout: Layout) -> str:
     return " AND ".join(f"NOT endswith(file_name, {literal(ending)})" for ending in layout.allowed_extensions)
 
 
-def split_files(uploads: Uploads, layouts: Sequence[Layout]) -> DataFrame:
-    """The records of all files of the given layouts, with one scan per kind of file."""
+def split_files(uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame | None = None) -> DataFrame:
+    """The records of all files of the given layouts, with one scan per kind of file.
+
+    With ``sites``, files in local time get their ``time_zone`` before they fan out into rows.
+    """
     parts = []
     for container, reader in READERS.items():
         if alike := [layout for layout in layouts if layout.container == container]:
             misnamed = choose("layout", {layout.name: _misnamed(layout) for layout in alike})
             files = uploads[alike[0].store].where(f"layout IN ({literals(layout.name for layout in alike)})")
-            parts.append(
-                reader(files.selectExpr("layout", "site_id", "file_id", f"{misnamed} AS misnamed", "content"), alike)
-            )
+            described = files.selectExpr("layout", "site_id", "file_id", f"{misnamed} AS misnamed", "content")
+            is_local = any(layout.local_time for layout in alike)
+            parts.append(reader(with_time_zone(described, sites) if is_local and sites else described, alike))
     records = union(parts)
     return records if "numbers" in records.columns else derive(records, numbers="CAST(NULL AS ARRAY<DOUBLE>)")
 
@@ -75,7 +78,7 @@ def read_records(uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame |
     ``sites`` is needed only for layouts in local time.
     """
     timed = derive_once(
-        split_files(uploads, layouts), ts=choose("layout", {layout.name: _time(layout) for layout in layouts})
+        split_files(uploads, layouts, sites), ts=choose("layout", {layout.name: _time(layout) for layout in layouts})
     )
     if local := [layout.name for layout in layouts if layout.local_time]:
         if sites is None:

@@ -28,4 +28,4 @@ def household_database(fleet: str, site_id: int) -> sqlite3.Connection:
 def recorded_tables(database: sqlite3.Connection) -> list[list[tuple]]:
     """The hourly and the five-minute rows in order, without ids, and with infinity as null."""
     shown = ", ".join(f"iif(abs({name}) < 9e999, {name}, NULL)" for name in RECORDED_FIELDS.split(", "))
-    return [database.execute(f"SELECT {shown} FROM {name} ORDER BY 1, 2").fetchall() for name in RECORDER_TABLES.values()]
+    return [list(database.execute(f"SELECT {shown} FROM {name} ORDER BY 1, 2")) for name in RECORDER_TABLES.values()]

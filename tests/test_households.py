@@ -18,7 +18,7 @@ from tests.support.households import household_database, recorded_tables
 from tests.support.tables import defined, tuples, write_fleet
 
 
-def test_each_script_is_one_repeatable_transaction_with_the_effect_of_the_import(spark, odd_fleet, crowded, monkeypatch):
+def test_each_script_is_one_repeatable_transaction_that_does_the_import(spark, odd_fleet, crowded, monkeypatch):
     monkeypatch.setattr(recorder_scripts, "ROWS_PER_STATEMENT", 40)
     monkeypatch.setattr(recorder_scripts, "STATEMENTS_PER_CHUNK", 5)
     statements = tuples(write_recorder_scripts(spark, odd_fleet))
