@@ -21,6 +21,18 @@ from meterspark.llm.merging import MAX_TOKENS, Merger
 # How the common 50k byte-level vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16. The tiktoken library does not know them yet
+# and splits them off as symbols, so ids only agree with it if they count as symbols here too.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479]"
+)
+
 # A task starts afresh when the pieces that it remembers have this many ids.
 REMEMBERED_IDS = 2_000_000
 
@@ -53,19 +65,26 @@ class _Encoder:
     """Encodes texts, and remembers the ids of the pieces that it has met, up to a bounded number."""
 
     def __init__(self, merger: Merger, pattern: str):
-        self._merger, self._pieces_of = merger, regex.compile(pattern).findall
+        self._merger, self._pattern = merger, regex.compile(pattern)
         self._forget()
 
     def _forget(self) -> None:
         self._numbers: dict[str, int] = defaultdict(count().__next__)
         self._ids = self._merger.merge([])
 
+    def _pieces(self, text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(_NEWER_CHARACTERS, "\ufffd", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if len(self._ids.values) > REMEMBERED_IDS:
             self._forget()
         numbers, ends = array("i"), [0]
-        for text in texts.fill_null("").to_pylist():
-            numbers.fromlist(list(map(self._numbers.__getitem__, self._pieces_of(text, concurrent=False))))
+        newer = pc.match_substring_regex(texts, _NEWER_CHARACTERS).to_pylist()
+        for pieces in map(self._pieces, texts.fill_null("").to_pylist(), newer):
+            numbers.fromlist(list(map(self._numbers.__getitem__, pieces)))
             ends.append(len(numbers))
         new = [piece.encode() for piece in islice(self._numbers, len(self._ids), None)]
         self._ids = pa.concat_arrays([self._ids, self._merger.merge(new)])

@@ -64,7 +64,7 @@ class Merger:
 
     @staticmethod
     def pair_table(ranks: Mapping[bytes, int]) -> np.ndarray:
-        """Every two tokens that form a third, as sorted numbers whose three digits are their ranks; then an end mark."""
+        """Every two tokens that form a third, as sorted numbers whose three digits are their ranks, and an end."""
         triples = [
             (ranks[token[:cut]] * MAX_TOKENS + ranks[token[cut:]]) * MAX_TOKENS + rank
             for token, rank in ranks.items()

@@ -49,6 +49,7 @@ def test_odd_texts_are_encoded_like_the_library_and_come_back(spark, library, mo
     monkeypatch.setattr(bpe, "REMEMBERED_IDS", 100)
     spaces = "".join(f"a{space}{space}b {space}" for space in "\x0b\x1c\x1f\x85\xa0 ᠎ 　﻿")
     texts = [spaces, "it's WE'LL <|endoftext|> 12٣½ é   \n\n x  ", "=" * 3000, prose(1, 3000)]
+    texts.append(" ".join(f"{chr(point)}'s" for point in (*range(0x500, 0x2100), *range(0x10000, 0x34000, 23))))
     rows = ODD_DOCUMENTS + [(number, text, None) for number, text in enumerate(texts)]
     docs = documents(spark, rows).selectExpr("*", "1 AS token_ids", "2 AS decoded")
     result = decode(encode(docs, vocabulary()), vocabulary()).collect()

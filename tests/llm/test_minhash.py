@@ -30,8 +30,8 @@ def shingles_of(text: str | None) -> set[tuple]:
 
 def groups_by_trying_all(rows: list[tuple]) -> list[tuple]:
     ids, sets = [row[0] for row in rows], [shingles_of(row[1]) for row in rows]
-    groups = groups_of(sets, lambda one, other: (shared := len(one & other)) and 7 * shared >= 3 * (len(one) + len(other)))
-    return in_order((own, len(found), least, own == least) for own, found, least in zip(ids, sets, least_ids(ids, groups)))
+    firsts = least_ids(ids, groups_of(sets, lambda a, b: a & b and 100 * len(a & b) >= 75 * len(a | b)))
+    return in_order((own, len(found), least, own == least) for own, found, least in zip(ids, sets, firsts))
 
 
 @settings(deadline=None)

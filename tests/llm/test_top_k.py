@@ -15,7 +15,8 @@ def best_by_trying_all(rows: dict[int, list[float]], k: int) -> list[tuple]:
     whole = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in rows.items()}
     found = []
     for query_id in (vec_id for vec_id in whole if vec_id % 10 == 0):
-        scores = [(-sum(map(int.__mul__, whole[query_id], whole[other])), other) for other in whole if other != query_id]
+        others = whole.keys() - {query_id}
+        scores = [(-sum(map(int.__mul__, whole[query_id], whole[other])), other) for other in others]
         found += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
     return in_order(found)
 
