@@ -84,7 +84,7 @@ def read_records(uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame |
         if sites is None:
             raise ValueError(f"The sites table is needed to read {', '.join(local)} in local time")
         convertible = f"layout IN ({literals(local)}) AND abs(ts) < 1e12"
-        timed = derive(with_time_zone(timed, sites), ts=f"if({convertible}, {from_clock('ts', 'time_zone')}, ts)")
+        timed = derive(timed, ts=f"if({convertible}, {from_clock('ts', 'time_zone')}, ts)")
     lacking = {
         layout.name: " OR ".join(f"coalesce({text_cell(layout, column)}, '') = ''" for column in layout.time_columns)
         for layout in layouts
