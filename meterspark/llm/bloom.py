@@ -19,7 +19,7 @@ _LEVEL_COUNTS = np.concatenate([[0], np.sqrt(LEVEL_FLOORS[:-1] * (LEVEL_FLOORS[1
 _LEVEL_SALTS = np.arange(1, len(LEVEL_FLOORS) + 1, dtype=np.uint64) * GOLDEN
 
 
-def _addresses(entries: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _addresses(entries: np.ndarray, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """An entry's bits all lie in one 64-bit word, so a probe costs one memory access."""
     hashes = mix(entries)
     masks = np.zeros(len(entries), np.uint64)
@@ -38,12 +38,19 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return bits
 
 
-def probe_counts(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The approximate count of each key, zero for one that is absent."""
+def probe_counts(
+    bits: np.ndarray, keys: np.ndarray, starts: np.ndarray | int = 0, stops: np.ndarray | int | None = None
+) -> np.ndarray:
+    """The approximate count of each key, zero for one that is absent.
+
+    ``bits`` may hold several filters end to end; ``starts`` and ``stops`` then say where each key's filter lies.
+    """
+    starts, stops = (np.broadcast_to(end, keys.shape) for end in (starts, len(bits) if stops is None else stops))
     levels, present = np.zeros(len(keys), np.intp), np.arange(len(keys))
     for level, salt in enumerate(_LEVEL_SALTS, 1):
-        words, masks = _addresses(keys[present] + salt, len(bits))
-        present = present[bits[words] & masks == masks]
+        first = starts[present]
+        words, masks = _addresses(keys[present] + salt, stops[present] - first)
+        present = present[bits[first + words] & masks == masks]
         if not len(present):
             break
         levels[present] = level

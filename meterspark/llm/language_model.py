@@ -9,7 +9,7 @@ probes travel to its segments instead. Both ways give the same scores.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Buffer, Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,7 +28,7 @@ MAX_BROADCAST_BYTES = 192 << 20
 # A segment is made for about this many bytes of training text per n-gram order.
 SEGMENT_TEXT_BYTES = 16 << 20
 LEAST_SEGMENTS = 16
-# A task adds up this many n-grams before it shuffles their counts, and scores this much text at once.
+# A task adds up this many n-grams before it shuffles their counts, and sends the probes of this much text.
 COUNTED_AT_ONCE = 3_000_000
 CHUNK_BYTES = 4 << 20
 # What is added to every token's count, and to that of one more token that stands for all unknown ones.
@@ -55,13 +55,22 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.stack(keys), position + 1 >= np.arange(order)[:, None], bounds
 
 
+def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    return ((keys >> 32) * np.uint64(segments) >> 32).astype(np.int32)
+
+
 def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
     """The segments in which sorted keys fall, and the bounds of each one's keys."""
-    segment = ((keys >> 32) * np.uint64(segments) >> 32).astype(np.int64)
+    segment = _segment_of(keys, segments)
     bounds = run_bounds(segment)
     return segment[bounds[:-1]], bounds
 
 
+def _dealt_evenly(rows: DataFrame) -> DataFrame:
+    """Segments are few and of equal size, so they are dealt in turn; hashing would give some tasks several."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "segment")
+
+
 def _unsigned(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().view(np.uint64)
 
@@ -85,7 +94,7 @@ def _partial_counts(docs: DataFrame, order: int, segments: int) -> DataFrame:
         if held:
             yield counted(held)
 
-    return docs.select("text").mapInArrow(count, "segment bigint, keys array<bigint>, counts array<bigint>")
+    return docs.select("text").mapInArrow(count, "segment int, keys array<bigint>, counts array<bigint>")
 
 
 def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +111,7 @@ def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch(
         {
             "segment": batch["segment"][:1],
-            **{name: list_array(values, np.array([0, len(values)])) for name, values in arrays.items()},
+            **{name: [values.tobytes()] for name, values in arrays.items()},
             "n_tokens": [counts[single].sum()],
             "n_distinct": [single.sum()],
             "n_bytes": [sum(values.nbytes for values in arrays.values())],
@@ -110,14 +119,15 @@ def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     )
 
 
-def _look_up(keys: np.ndarray, bits: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """What one segment knows of its keys: the filter's counts, and the exact ones of single tokens."""
+def _look_up(keys: np.ndarray, buffers: Iterable[Buffer], *filter_bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What a segment, or several end to end, knows of keys: the probed counts, and the exact ones of single tokens."""
+    bits, tokens, counts = (np.frombuffer(buffer, np.uint64) for buffer in buffers)
     exact = np.zeros(len(keys), np.int64)
     if len(tokens):
         single = np.flatnonzero(keys & 1)
         place = np.minimum(np.searchsorted(tokens, keys[single]), len(tokens) - 1)
         exact[single] = np.where(tokens[place] == keys[single], counts[place], 0)
-    return probe_counts(bits, keys), exact
+    return probe_counts(bits, keys, *filter_bounds), exact
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +138,10 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, stop in pairwise(run_bounds(batch["segment"].to_numpy(), is_segment)):
             rows = batch[start:stop]
             if is_segment[start]:
-                segment = [_unsigned(rows[name]) for name in _SEGMENT_ARRAYS]
+                segment = [rows[name][0].as_buffer() for name in _SEGMENT_ARRAYS]
                 continue
             bounds = offsets_of(rows["keys"].value_lengths().to_numpy())
-            probed, exact = (list_array(found, bounds) for found in _look_up(_unsigned(rows["keys"]), *segment))
+            probed, exact = (list_array(found, bounds) for found in _look_up(_unsigned(rows["keys"]), segment))
             yield rows.select(["chunk", "segment"]).append_column("probed", probed).append_column("exact", exact)
 
 
@@ -201,17 +211,19 @@ class LanguageModel:
         return self._score_in_place(texts) if self.n_bytes <= max_broadcast_bytes else self._score_by_shuffle(texts)
 
     def _score_in_place(self, texts: DataFrame) -> DataFrame:
-        rows = (batch[row : row + 1] for batch in self.table.toArrow().to_batches() for row in range(len(batch)))
-        held = {row["segment"][0].as_py(): [_unsigned(row[name]) for name in _SEGMENT_ARRAYS] for row in rows}
-        shared, segments, smoothing = texts.sparkSession.sparkContext.broadcast(held), self.segments, self.smoothing
+        held, bounds = [bytearray() for _ in _SEGMENT_ARRAYS], [0]
+        for row in self.table.sort("segment").toLocalIterator():
+            for joined, name in zip(held, _SEGMENT_ARRAYS):
+                joined += row[name]
+            bounds.append(len(held[0]) // 8)
+        shared, bounds, smoothing = texts.sparkSession.sparkContext.broadcast(held), np.array(bounds), self.smoothing
 
-        def look_up(keys: np.ndarray) -> Iterable[np.ndarray]:
-            numbers, bounds = _by_segment(keys, segments)
-            found = [_look_up(own, *shared.value[n]) for n, own in zip(numbers, np.split(keys, bounds[1:-1]))]
-            return map(np.concatenate, zip(*found))
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, ...]:
+            segment = _segment_of(keys, len(bounds) - 1)
+            return _look_up(keys, shared.value, bounds[segment], bounds[segment + 1])
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (smoothing.scores(batch, look_up) for batch in sliced(batches, CHUNK_BYTES))
+            return (smoothing.scores(batch, look_up) for batch in sliced(batches))
 
         return texts.mapInArrow(score, _SCORES)
 
@@ -227,9 +239,9 @@ class LanguageModel:
             return pa.table({"chunk": asker, "segment": numbers, "keys": list_array(keys, bounds)})
 
         def probe() -> DataFrame:
-            probes = chunks.applyInArrow(ask, "chunk bigint, segment bigint, keys array<bigint>")
-            queued = union([self.table, probes]).repartition("segment").sortWithinPartitions("segment", "chunk")
-            return queued.mapInArrow(_answer, "chunk bigint, segment bigint, probed array<double>, exact array<bigint>")
+            probes = chunks.applyInArrow(ask, "chunk bigint, segment int, keys array<bigint>")
+            queued = _dealt_evenly(union([self.table, probes])).sortWithinPartitions("segment", "chunk")
+            return queued.mapInArrow(_answer, "chunk bigint, segment int, probed array<double>, exact array<bigint>")
 
         def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             # In the order of their segments, the answers are in the order of the sorted keys that were asked.
@@ -255,10 +267,10 @@ def train_language_model(docs: DataFrame, order: int = 2, strength: float = 500.
     text_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     segments = max(LEAST_SEGMENTS, math.ceil(order * text_bytes / SEGMENT_TEXT_BYTES))
     nothing = "CAST(array() AS array<bigint>)"
-    blanks = spark.range(segments).selectExpr("id AS segment", f"{nothing} AS keys", f"{nothing} AS counts")
-    partial = _partial_counts(docs, order, segments).unionByName(blanks)
-    arrays = ", ".join(f"{name} array<bigint>" for name in _SEGMENT_ARRAYS)
-    schema = f"segment bigint, {arrays}, n_tokens bigint, n_distinct bigint, n_bytes bigint"
+    blanks = spark.range(segments).selectExpr("int(id) AS segment", f"{nothing} AS keys", f"{nothing} AS counts")
+    partial = _dealt_evenly(_partial_counts(docs, order, segments).unionByName(blanks))
+    arrays = ", ".join(f"{name} binary" for name in _SEGMENT_ARRAYS)
+    schema = f"segment int, {arrays}, n_tokens bigint, n_distinct bigint, n_bytes bigint"
     table = distil(spark, "language-model", lambda: partial.groupBy("segment").applyInArrow(_build_segment, schema))
     n_tokens, n_distinct, n_bytes = table.selectExpr("sum(n_tokens)", "sum(n_distinct)", "sum(n_bytes)").first()
     smoothing = Smoothing(order, strength, n_tokens, n_distinct)
