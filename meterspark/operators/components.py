@@ -28,22 +28,14 @@ def least_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
     return roots
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= EDGES_PER_TASK:
-            yield pa.concat_batches(held)
-            held, count = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each bounded lot of edges by one edge per node, to the least node that the lot connects it with."""
-    for lot in _gathered(batches):
-        ids, ends = np.unique(np.concatenate([lot["node"], lot["parent"]]), return_inverse=True)
+    """Replace a task's bounded share of the edges by one per node, to the least node that they connect it with.
+
+    The result does not depend on the order of arrival, so a task that is run again gives the same edges.
+    """
+    if held := list(batches):
+        edges = pa.concat_batches(held)
+        ids, ends = np.unique(np.concatenate([edges["node"], edges["parent"]]), return_inverse=True)
         least = ids[least_reachable(len(ids), *np.split(ends, 2))]
         yield pa.record_batch({"node": ids, "parent": least}).filter(ids != least)
 

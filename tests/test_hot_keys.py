@@ -104,12 +104,12 @@ def test_a_large_cohort_brings_each_seeker_to_each_fellow_once(spark):
     assert tuples(meet_fellows(members, members, "holder").drop("cohort")) == list(permutations(range(200), 2))
 
 
-@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
-def test_components_of_a_long_chain_and_a_star(spark, edges_per_batch):
+@pytest.mark.parametrize("edges_per_task", [12, 10_000])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, edges_per_task):
     chain = Random(3).sample(range(100), 100)
     edges = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(999, leaf) for leaf in range(500, 510)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
-        found = tuples(connected_components(small_table(spark, edges, "node bigint, parent bigint")))
+    monkeypatch.setattr("meterspark.operators.components.EDGES_PER_TASK", edges_per_task)
+    found = tuples(connected_components(small_table(spark, edges, "node bigint, parent bigint")))
     assert found == [(node, 0) for node in range(1, 100)] + [(node, 500) for node in (*range(501, 510), 999)]
 
 
