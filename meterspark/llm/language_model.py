@@ -11,6 +11,7 @@ probes travel to its segments instead. Both ways give the same scores.
 import math
 from collections.abc import Buffer, Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,8 @@ LEAST_SEGMENTS = 16
 # A task adds up this many n-grams before it shuffles their counts, and sends the probes of this much text.
 COUNTED_AT_ONCE = 3_000_000
 CHUNK_BYTES = 4 << 20
+# Probes travel in this many waves, so that only part of them is on disk at a time.
+WAVES = 4
 # What is added to every token's count, and to that of one more token that stands for all unknown ones.
 PSEUDO_COUNT = 0.1
 
@@ -238,8 +241,9 @@ class LanguageModel:
             asker = pa.repeat(chunk["chunk"][0], len(numbers))
             return pa.table({"chunk": asker, "segment": numbers, "keys": list_array(keys, bounds)})
 
-        def probe() -> DataFrame:
-            probes = chunks.applyInArrow(ask, "chunk bigint, segment int, keys array<bigint>")
+        def probe(wave: int) -> DataFrame:
+            asking = chunks.where(f"pmod(hash(chunk), {WAVES}) = {wave}").groupBy("chunk")
+            probes = asking.applyInArrow(ask, "chunk bigint, segment int, keys array<bigint>")
             queued = _dealt_evenly(union([self.table, probes])).sortWithinPartitions("segment", "chunk")
             return queued.mapInArrow(_answer, "chunk bigint, segment int, probed array<double>, exact array<bigint>")
 
@@ -250,9 +254,9 @@ class LanguageModel:
             return pa.table(smoothing.scores(pa.concat_batches(chunk.to_batches()), lambda _: found))
 
         numbered = texts.mapInArrow(_number_chunks, "doc_id bigint, text string, chunk bigint")
-        chunks = materialize(numbered, "chunks").groupBy("chunk")
-        answers = distil(texts.sparkSession, "answers", probe)
-        return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
+        chunks = materialize(numbered, "chunks")
+        answers = union(distil(texts.sparkSession, "answers", partial(probe, wave)) for wave in range(WAVES))
+        return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
 def train_language_model(docs: DataFrame, order: int = 2, strength: float = 500.0) -> LanguageModel:
@@ -268,10 +272,10 @@ def train_language_model(docs: DataFrame, order: int = 2, strength: float = 500.
     segments = max(LEAST_SEGMENTS, math.ceil(order * text_bytes / SEGMENT_TEXT_BYTES))
     nothing = "CAST(array() AS array<bigint>)"
     blanks = spark.range(segments).selectExpr("int(id) AS segment", f"{nothing} AS keys", f"{nothing} AS counts")
-    partial = _dealt_evenly(_partial_counts(docs, order, segments).unionByName(blanks))
+    counted = _dealt_evenly(_partial_counts(docs, order, segments).unionByName(blanks))
     arrays = ", ".join(f"{name} binary" for name in _SEGMENT_ARRAYS)
     schema = f"segment int, {arrays}, n_tokens bigint, n_distinct bigint, n_bytes bigint"
-    table = distil(spark, "language-model", lambda: partial.groupBy("segment").applyInArrow(_build_segment, schema))
+    table = distil(spark, "language-model", lambda: counted.groupBy("segment").applyInArrow(_build_segment, schema))
     n_tokens, n_distinct, n_bytes = table.selectExpr("sum(n_tokens)", "sum(n_distinct)", "sum(n_bytes)").first()
     smoothing = Smoothing(order, strength, n_tokens, n_distinct)
     return LanguageModel(table.select("segment", *_SEGMENT_ARRAYS), segments, n_bytes, smoothing)
