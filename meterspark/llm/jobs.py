@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -67,10 +68,12 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ids_digest(token_ids: str) -> Column:
+    # As a function over batches, like the decoder, it shares the decoder's Python worker.
     @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy())
-        return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(bounds)])
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            ids, bounds = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy())
+            yield pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(bounds)])
 
     return digest(token_ids)
 
