@@ -1,31 +1,75 @@
 """Decide whether two strings are within a number of insertions, deletions and substitutions."""
 
-_ANCHOR, _SHORT = 8, 24
+from collections.abc import Sequence
+
+import numpy as np
+
+from meterspark.llm.batches import offsets_of
+
+_ANCHOR, _SHORT = 8, 40
+
+
+def _last_column(text: str, places: dict[str, int], everywhere: int, firsts: int) -> tuple[int, int]:
+    """Where the last column of the distance table rises and falls, by the bit-parallel method of Myers (1999).
+
+    ``places`` has a bit for each position of a character in the patterns, and ``firsts`` for each pattern's start.
+    """
+    rises, falls = everywhere, 0
+    for character in text:
+        matches = places.get(character, 0) | falls
+        level = ((matches & rises) + rises ^ rises) | matches
+        grows = (falls | everywhere ^ (level | rises)) << 1 | firsts
+        rises = ((level & rises) << 1 | everywhere ^ (level | grows)) & everywhere
+        falls = level & grows & everywhere
+    return rises, falls
+
+
+def _common_start(one: str, other: str) -> int:
+    """How many leading characters are equal; comparing them as two integers needs no loop."""
+    length = min(len(one), len(other))
+    differing = int.from_bytes(one[:length].encode("utf-32-be")) ^ int.from_bytes(other[:length].encode("utf-32-be"))
+    return length - (differing.bit_length() + 31) // 32
 
 
 def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance, by the bit-parallel method of Myers (1999)."""
-    if not one:
-        return len(other)
+    """The Levenshtein distance."""
+    for _ in ("start", "end"):
+        shared = _common_start(one, other)
+        one, other = one[shared:][::-1], other[shared:][::-1]
+    if not one or not other:
+        return len(one) + len(other)
     places: dict[str, int] = {}
     for position, character in enumerate(one):
         places[character] = places.get(character, 0) | 1 << position
-    everywhere = (1 << len(one)) - 1
-    rises, falls = everywhere, 0
-    for character in other:
-        matches = places.get(character, 0) | falls
-        level = ((matches & rises) + rises ^ rises) | matches
-        grows = (falls | ~(level | rises)) << 1 | 1
-        rises, falls = ((level & rises) << 1 | ~(level | grows)) & everywhere, level & grows & everywhere
+    rises, falls = _last_column(other, places, (1 << len(one)) - 1, 1)
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
+def edit_distances(one: str, others: Sequence[str]) -> np.ndarray:
+    """The distances to many strings at once. They lie side by side in one integer, a spare bit after each."""
+    points = np.frombuffer(" ".join([*others, ""]).encode("utf-32-le"), np.uint32)
+    bounds = offsets_of([len(other) + 1 for other in others])
+    used = np.ones(len(points), bool)
+    used[bounds[1:] - 1] = False
+
+    def as_integer(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
+
+    def counts(bits: int) -> np.ndarray:
+        packed = np.frombuffer(bits.to_bytes(len(points) // 8 + 1, "little"), np.uint8)
+        return np.add.reduceat(np.unpackbits(packed, bitorder="little"), bounds[:-1], dtype=np.int64)
+
+    places = {character: as_integer(points == ord(character)) for character in set(one)}
+    rises, falls = _last_column(one, places, as_integer(used), as_integer(np.roll(~used, 1)))
+    return len(one) + counts(rises) - counts(falls)
+
+
 def _upper_bound(one: str, other: str) -> int:
     """The cost of one alignment, found by halving both strings at a piece that they share."""
     if one == other:
         return 0
     if min(len(one), len(other)) <= _SHORT:
-        return edit_distance(*sorted((one, other), key=len))
+        return edit_distance(one, other)
     middle, facing = len(one) // 2, len(other) // 2
     anchor = one[middle : middle + _ANCHOR]
     found = [place for place in (other.find(anchor, facing), other.rfind(anchor, 0, facing + _ANCHOR)) if place >= 0]
