@@ -15,14 +15,16 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from meterspark.llm.batches import row_lists, text_slices
-from meterspark.llm.edit_distance import within_edits
-from meterspark.llm.linking import least_in_group, link_texts
+from meterspark.llm.edit_distance import edit_distances, within_edits
+from meterspark.llm.linking import least_in_group, link_texts, shared_postings
 from meterspark.llm.rows import DOCUMENT_KEY, named, unpack, with_decisions
 from meterspark.llm.simhash import normalise, simhashes
 from meterspark.operators.relational import derive, derive_once, lookup, summarize
 from meterspark.workspace import distil, materialize
 
 _SLICE_BYTES = 64 << 10
+# From this many candidates on, and up to this length, measuring them together beats trying each in turn.
+_MANY_LINES, _SHORT_LINE = 3, 1500
 _LINES = r"split(row.text, '\n')"
 
 
@@ -31,13 +33,15 @@ class LineMatching:
     """When two lines count as the same.
 
     The edit similarity of two normalised lines is one minus their edit distance over the longer one's
-    length. Only lines whose hashes differ in at most ``max_differing_bits`` are tested for it. More blocks
-    find more of the loosely similar pairs; wider ones, up to 8 bytes, make chance meetings rarer.
+    length. More blocks, or fewer ``voters`` in each, find more of the loosely similar pairs. More voters
+    and wider blocks, of up to 8 bytes, make chance meetings rarer. Lines that meet are tested only if
+    their hashes over all grams differ in at most ``max_differing_bits``.
     """
 
     min_percent: int = 90
-    blocks: int = 8
+    blocks: int = 10
     block_bytes: int = 4
+    voters: int = 5
 
     @property
     def max_differing_bits(self) -> int:
@@ -45,31 +49,37 @@ class LineMatching:
         return 8 * self.blocks * self.block_bytes // 3
 
 
-def _hashed(lines: pa.Array, matching: LineMatching) -> tuple[pa.Array, np.ndarray]:
+def _hashed(lines: pa.Array, matching: LineMatching, voters: int | None) -> tuple[pa.Array, np.ndarray]:
     """The normalised lines and their SimHashes."""
     plain = normalise(lines)
     parts = (plain[part] for part in text_slices(plain, _SLICE_BYTES))
-    return plain, np.concatenate([simhashes(part, matching.blocks, matching.block_bytes) for part in parts])
+    return plain, np.concatenate([simhashes(part, matching.blocks, matching.block_bytes, voters) for part in parts])
 
 
 class _LineComparer:
     """Edit similarity, behind tests of length and Hamming distance."""
 
     def __init__(self, lines: pa.Array, matching: LineMatching):
-        plain, self._hashes = _hashed(lines, matching)
+        plain, self._hashes = _hashed(lines, matching, None)
         self._lines, self._lengths = plain.to_pylist(), pc.utf8_length(plain).to_numpy()
         self._allowed = self._lengths * (100 - matching.min_percent) // 100
-        self._max_bits = matching.max_differing_bits
+        self._max_bits, self._measured = matching.max_differing_bits, False
 
     def screen(self, one: int, others: np.ndarray) -> np.ndarray:
         allowed = np.maximum(self._allowed[others], self._allowed[one])
         others = others[np.abs(self._lengths[others] - self._lengths[one]) <= allowed]
         differing = np.bitwise_count(self._hashes[others] ^ self._hashes[one]).sum(axis=1)
         close = differing <= self._max_bits
-        return others[close][differing[close].argsort()]
+        others = others[close][differing[close].argsort()]
+        self._measured = len(others) >= _MANY_LINES and self._lengths[one] <= _SHORT_LINE
+        if not self._measured:
+            return others
+        distances = edit_distances(self._lines[one], [self._lines[other] for other in others])
+        return others[distances <= np.maximum(self._allowed[others], self._allowed[one])]
 
     def confirm(self, one: int, other: int) -> bool:
-        return within_edits(self._lines[one], self._lines[other], max(self._allowed[one], self._allowed[other]))
+        allowed = max(self._allowed[one], self._allowed[other])
+        return self._measured or within_edits(self._lines[one], self._lines[other], allowed)
 
 
 def _occurrences(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -79,7 +89,7 @@ def _occurrences(docs: DataFrame, matching: LineMatching) -> DataFrame:
         for batch in batches:
             lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
             owner = pc.list_parent_indices(lines).to_numpy()
-            plain, hashes = _hashed(lines.flatten(), matching)
+            plain, hashes = _hashed(lines.flatten(), matching, matching.voters)
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(owner) for name in DOCUMENT_KEY},
@@ -99,11 +109,7 @@ def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     occurrences = materialize(_occurrences(docs, matching), "occurrences")
     distinct = summarize(occurrences, ["digest"], copies="count(*)", place="min(place)", blocks="any_value(blocks)")
     distinct = materialize(derive(distinct, node="monotonically_increasing_id()"), "lines")
-    postings = (
-        distinct.selectExpr("node", "xxhash64(digest) AS rank", "posexplode(blocks) AS (position, block)")
-        .where("block != 0")
-        .selectExpr("xxhash64(position, block) AS bucket", "node", "rank")
-    )
+    postings = shared_postings(distinct.selectExpr("node", "xxhash64(digest) AS rank", "blocks"), matching.blocks)
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         places = distinct.join(nodes, "node").select("node", "place.*")

@@ -20,7 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterspark.llm.batches import map_groups
+from meterspark.llm.batches import list_array, map_groups, run_bounds
+from meterspark.llm.words import GOLDEN, mix
 from meterspark.operators.components import connected_components
 from meterspark.operators.relational import derive, lookup, summarize
 from meterspark.workspace import materialize
@@ -28,6 +29,7 @@ from meterspark.workspace import materialize
 # A text weighs its bytes, held between these two, so that a tile has neither too many texts nor too few.
 LEAST_WEIGHT, MOST_WEIGHT = 4 << 10, 32 << 10
 SMALL_BLOCK_WEIGHT, LARGE_BLOCK_WEIGHT = 512 << 10, 4 << 20
+POSTINGS_PER_RANGE = 100_000
 
 
 class Comparer(Protocol):
@@ -37,7 +39,50 @@ class Comparer(Protocol):
         """Those of ``others`` that are worth confirming, the likeliest first."""
 
     def confirm(self, one: int, other: int) -> bool:
-        """Whether two texts are linked."""
+        """Whether two texts that have just passed the screen are linked."""
+
+
+def _runs(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts buckets and, in that order, which follow an equal one and which have an equal at all."""
+    order = np.argsort(buckets)
+    equal = np.diff(buckets[order]) == 0
+    follows = np.concatenate([[False], equal])[: len(order)]
+    return order, follows, follows | np.roll(follows, -1)
+
+
+def shared_postings(signed: DataFrame, buckets_per_node: int) -> DataFrame:
+    """From each ``node``'s ``rank`` and ``blocks``, the postings that are not alone in their bucket.
+
+    A bucket is a non-zero block at one position. Most hold a single node, so the postings travel packed in
+    arrays, one per range of buckets. Repeats within a batch need no looking up and go to any range, which
+    spreads a hot bucket out.
+    """
+    ranges = signed.count() * buckets_per_node // POSTINGS_PER_RANGE + 1
+    columns = {"bucket": "bigint", "node": "bigint", "rank": "bigint", "shared": "boolean"}
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch["blocks"].flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+            row, position = np.nonzero(blocks)
+            buckets = mix(blocks[row, position] + position.astype(np.uint64) * GOLDEN).view(np.int64)
+            order, follows, shared = _runs(buckets)
+            nodes, ranks = (batch[name].to_numpy()[row[order]] for name in ("node", "rank"))
+            target = np.where(follows, ranks, buckets[order]) % ranges
+            dealt = np.argsort(target)
+            bounds = run_bounds(target[dealt])
+            packed = (list_array(values[dealt], bounds) for values in (buckets[order], nodes, ranks, shared))
+            yield pa.record_batch({"target": target[dealt][bounds[:-1]], **dict(zip(columns, packed))})
+
+    def keep_shared(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+        postings = pa.record_batch({name: batch[name].flatten() for name in columns})
+        order, _, met = _runs(postings["bucket"].to_numpy())
+        known = postings["shared"].to_numpy(zero_copy_only=False)
+        yield postings.drop_columns("shared").take(order[met | known[order]])
+
+    schema = ", ".join(["target bigint", *(f"{name} array<{kind}>" for name, kind in columns.items())])
+    arrays = signed.mapInArrow(deal, schema)
+    kept = map_groups(arrays, ["target"], keep_shared, "bucket bigint, node bigint, rank bigint")
+    return materialize(kept, "postings")
 
 
 def _circles(postings: DataFrame) -> DataFrame:
@@ -57,16 +102,19 @@ def _first_seats(members: DataFrame) -> DataFrame:
 
 
 def _remaining_seats(circles: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
-    """Seats such that any two members of a circle that ``links`` do not connect share a tile."""
-    roots = members.join(links, "node", "left").selectExpr("node", "weight", "coalesce(parent, node) AS root")
+    """Seats such that any two members of a circle that ``links`` do not connect share a tile, unless they did."""
+    roots = members.join(links, "node", "left").selectExpr(
+        "node", "weight", "leader AS home", "coalesce(parent, node) AS root"
+    )
     guests = circles.join(roots, "node")
     unsettled = summarize(
-        summarize(guests, ["leader", "root"], weight="sum(weight)"),
+        summarize(guests, ["leader", "root"], weight="sum(weight)", at_home="every(home = leader)"),
         ["leader"],
         main="max(struct(weight, root)).root",
         main_weight="max(weight)",
         rest_weight="sum(weight) - max(weight)",
-    ).where("rest_weight > 0")
+        have_met=f"every(at_home) AND sum(weight) <= {SMALL_BLOCK_WEIGHT}",
+    ).where("rest_weight > 0 AND NOT have_met")
     sizes = unsettled.selectExpr(
         "leader",
         "main",
@@ -87,8 +135,11 @@ def _remaining_seats(circles: DataFrame, members: DataFrame, links: DataFrame) -
 def _join_groups(comparer: Comparer, roots: np.ndarray, start: int, stop: int) -> Iterator[tuple[int, int]]:
     """Merge the groups of one tile wherever two of their texts are linked, and yield the merged roots."""
     tile = roots[start:stop]
-    for one in range(start, stop - 1):
-        others = one + np.flatnonzero(roots[one:stop] != roots[one])
+    # The largest group goes last. By its turn every other text has met it, all at once.
+    _, group, sizes = np.unique(tile, return_inverse=True, return_counts=True)
+    order = start + np.argsort(sizes[group])
+    for turn, one in enumerate(order[:-1].tolist()):
+        others = order[turn:][roots[order[turn:]] != roots[one]]
         if not len(others):
             return
         likely = comparer.screen(one, others)

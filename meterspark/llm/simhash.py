@@ -5,9 +5,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from meterspark.llm.batches import offsets_of
-from meterspark.llm.words import FIRST_BYTES, GOLDEN, byte_windows, joined_bytes, mix
+from meterspark.llm.words import GOLDEN, byte_windows, joined_bytes, mix
 
-GRAM_BYTES = 5
+GRAM_BYTES = 8
 
 _GRAM_BITS = 42
 _LOWEST_BITS = np.uint64(0x0101010101010101)
@@ -28,7 +28,7 @@ def normalise(lines: pa.Array) -> pa.LargeStringArray:
 def _distinct_grams(lines: pa.Array) -> np.ndarray:
     """Sorted values, one per line and distinct gram: the line's number above a hash of the gram."""
     data, offsets = joined_bytes(lines)
-    grams = (byte_windows(data) & FIRST_BYTES[GRAM_BYTES]) * GOLDEN
+    grams = byte_windows(data) * GOLDEN
     grams >>= 64 - _GRAM_BITS
     grams |= np.repeat(np.arange(len(lines), dtype=np.uint64) << _GRAM_BITS, np.diff(offsets))
     # Grams that reach beyond their line sort to the end, where the last run is left out.
@@ -44,22 +44,30 @@ def _majorities(votes: np.ndarray, bounds: np.ndarray, width_bytes: int) -> np.n
     runs = offsets_of(-(-sizes // 255))
     starts = np.repeat(bounds[:-1] - 255 * runs[:-1], np.diff(runs)) + 255 * np.arange(runs[-1])
     sums = [np.add.reduceat(votes >> shift & _LOWEST_BITS, starts) for shift in range(width_bytes)]
-    totals = np.zeros((len(starts) + 1, 8 * width_bytes), np.int32)
-    np.cumsum(np.stack(sums, axis=1).view(np.uint8), axis=0, dtype=np.int32, out=totals[1:])
+    ones, voted = np.stack(sums, axis=1).view(np.uint8), sizes > 0
+    if len(starts) > voted.sum():
+        ones = np.add.reduceat(ones, runs[:-1][voted], dtype=np.int64)
     packed = np.zeros((len(sizes), 8), np.uint8)
-    packed[:, :width_bytes] = np.packbits(np.diff(totals[runs], axis=0) > sizes[:, None] // 2, axis=1)
+    majority = ones > (sizes[voted, None] // 2).astype(ones.dtype)
+    packed[voted, :width_bytes] = np.packbits(majority).reshape(-1, width_bytes)
     return packed.view("<u8").ravel()
 
 
-def simhashes(lines: pa.Array, blocks: int, block_bytes: int) -> np.ndarray:
+def simhashes(lines: pa.Array, blocks: int, block_bytes: int, voters: int | None = None) -> np.ndarray:
     """A row of ``blocks`` values per normalised line; a block without votes is zero.
 
-    Each bit is the majority vote of the line's distinct five-byte grams. The projection is sparse: a
-    gram votes in just one block, chosen by its hash. A typo then leaves some blocks untouched even
-    in a short line, where it would flip bits all over a dense SimHash, so blocks can be wide.
+    Each bit is a majority vote of the line's distinct eight-byte grams. The projection is sparse: a gram's
+    hash picks the one block in which it votes. A typo then leaves some blocks untouched even in a short
+    line, where it would flip bits all over a dense SimHash, so blocks can be wide. With ``voters``, only
+    that many grams of least hash carry weight in a block, wherever in the line they stand. A block then
+    survives the same share of edits in a long line as in a short one.
     """
     grams = _distinct_grams(lines)
     line_starts = np.arange(len(lines), dtype=np.uint64) << _GRAM_BITS
     block_starts = np.arange(blocks, dtype=np.uint64) * ((1 << _GRAM_BITS) // blocks)
     bounds = np.append(np.searchsorted(grams, (line_starts[:, None] + block_starts).ravel()), len(grams))
+    if voters:
+        starts, sizes = bounds[:-1], np.minimum(np.diff(bounds), voters)
+        bounds = offsets_of(sizes)
+        grams = grams[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])]
     return _majorities(mix(grams & (1 << _GRAM_BITS) - 1), bounds, block_bytes).reshape(len(lines), blocks)

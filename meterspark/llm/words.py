@@ -13,7 +13,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # Entry n keeps the first n bytes of a little-endian 64-bit value.
-FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -56,12 +56,12 @@ def byte_windows(data: np.ndarray) -> np.ndarray:
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of all bytes of each span."""
     windows = byte_windows(data)
-    hashes = mix(windows[starts] & FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * GOLDEN
+    hashes = mix(windows[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * GOLDEN
     longer = np.flatnonzero(lengths > 8)
     bounds = offsets_of((lengths[longer] - 1) // 8)
     owner = owners(bounds)
     span, skipped = longer[owner], 8 * (np.arange(len(owner)) - bounds[owner] + 1)
-    tails = windows[starts[span] + skipped] & FIRST_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    tails = windows[starts[span] + skipped] & _FIRST_BYTES[np.minimum(lengths[span] - skipped, 8)]
     hashes[longer] += np.add.reduceat(mix(mix(tails) + skipped.astype(np.uint64) * GOLDEN), bounds[:-1])
     return hashes
 

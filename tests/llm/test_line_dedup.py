@@ -2,13 +2,14 @@
 
 import random
 import re
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterspark.llm.edit_distance import edit_distance, within_edits
+from meterspark.llm.edit_distance import edit_distance, edit_distances, within_edits
 from meterspark.llm.line_dedup import LineMatching, dedup_lines
 from meterspark.llm.simhash import normalise, simhashes
 from meterspark.llm.words import GOLDEN, mix
@@ -32,11 +33,12 @@ def mistyped(line: str, seed: object) -> str:
 
 
 @settings(deadline=None)
-@given(st.text("abé", max_size=70), st.text("abé", max_size=8), st.text("abé", max_size=70), st.booleans())
+@given(st.text("a é", max_size=70), st.text("a é", max_size=8), st.text("a é", max_size=70), st.booleans())
 def test_edit_distance_equals_the_full_table(head, middle, tail, related):
     one, other = (head + middle + tail, head + tail[1:]) if related else (head, tail)
     distance = table_distance(one, other)
     assert edit_distance(one, other) == distance
+    assert edit_distances(one, [other, "", one, other]).tolist() == [distance, len(one), 0, distance]
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
 
 
@@ -47,23 +49,26 @@ def test_normalising_keeps_letters_and_digits(lines):
 
 
 def test_each_block_is_the_majority_vote_of_its_grams():
-    lines = ["", "abcd", "abcde", prose(1, 8), "x", prose(2, 900)]
+    lines = ["", "abcdefg", "abcdefgh", prose(1, 8), "x", prose(2, 900)]
     for line, blocks in zip(lines, simhashes(pa.array(lines), 8, 8), strict=True):
-        grams = {int.from_bytes(line[at : at + 5].encode(), "little") for at in range(len(line) - 4)}
+        grams = {int.from_bytes(line[at : at + 8].encode(), "little") for at in range(len(line) - 7)}
         hashes = np.array(list(grams), np.uint64) * GOLDEN >> 22
         for number, block in enumerate(blocks):
             votes = np.unpackbits(mix(hashes[hashes >> 39 == number]).view(np.uint8)).reshape(-1, 64)
             assert int(block).bit_count() == (2 * votes.sum(axis=0) > len(votes)).sum()
 
 
-def test_nearly_all_lines_with_a_typo_share_a_block_and_unrelated_ones_none():
+def test_nearly_all_lines_with_typos_share_a_block_and_unrelated_ones_none():
     lines = [prose(number, 5 + number % 60) for number in range(600)]
     matching = LineMatching()
-    own, changed = (
-        simhashes(pa.array(some), matching.blocks, matching.block_bytes)
-        for some in (lines, [mistyped(line, line) for line in lines])
+    # One typo in every 60 characters, and at least one.
+    edited = [reduce(mistyped, [(line, n) for n in range(max(1, len(line) // 60))], line) for line in lines]
+    own, changed, own_full, changed_full = (
+        simhashes(pa.array(some), matching.blocks, matching.block_bytes, voters)
+        for voters in (matching.voters, None)
+        for some in (lines, edited)
     )
-    close = np.bitwise_count(own ^ changed).sum(axis=1) <= matching.max_differing_bits
+    close = np.bitwise_count(own_full ^ changed_full).sum(axis=1) <= matching.max_differing_bits
     assert (((own == changed) & (own != 0)).any(axis=1) & close).mean() >= 0.95
     assert not ((own[1:] == own[:-1]) & (own[1:] != 0)).any()
 
@@ -82,7 +87,8 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
         (4, "\n".join(chain), None),
     ]
     result = dedup_lines(documents(spark, rows + ODD_DOCUMENTS))
-    expected = [(1, f"Hi!\n{footer}\n---\n", 2), (2, f"{other}\r\n\n---\n{half_shared}", 2), (3, "", 1), (4, chain[0], 40)]
+    expected = [(1, f"Hi!\n{footer}\n---\n", 2), (2, f"{other}\r\n\n---\n{half_shared}", 2)]
+    expected += [(3, "", 1), (4, chain[0], 40)]
     untouched = [(doc_id, text, 0) for doc_id, text, _ in ODD_DOCUMENTS]
     assert tuples(result, "doc_id", "text", "removed_lines") == in_order(expected + untouched)
     assert passed_through(result.first())
