@@ -22,6 +22,8 @@ from meterspark.operators.relational import derive, lookup, summarize
 from meterspark.workspace import distil, materialize
 
 _PARITY_BITS = 4096
+# The order in which a group's documents claim to stay: by id, null last, and then by a hash of the text.
+_CLAIM = "struct(doc_id IS NULL AS nameless, doc_id, text_hash)"
 
 
 @dataclass(frozen=True)
@@ -133,8 +135,7 @@ def _decide(docs: DataFrame, banding: Banding) -> DataFrame:
         sketches.where("n_shingles > 0"),
         ["digest"],
         copies="count(*)",
-        first_id="min(doc_id)",
-        holder="min(struct(doc_id, text_hash))",
+        holder=f"min({_CLAIM})",
         halves="any_value(halves)",
     )
     sets = materialize(derive(sets, node="monotonically_increasing_id()"), "sets")
@@ -143,11 +144,12 @@ def _decide(docs: DataFrame, banding: Banding) -> DataFrame:
         return with_decisions(docs, sets.join(nodes, "node").select("node", "holder.*")).select("node", "row.text")
 
     links = link_texts(_table_keys(sets), texts_of, lambda texts: _SetComparer(texts, banding))
-    return lookup(sketches, least_in_group(sets, links, "first_id"), ["digest"], "left").selectExpr(
+    return lookup(sketches, least_in_group(sets, links, "holder"), ["digest"], "left").selectExpr(
         *DOCUMENT_KEY,
         "n_shingles",
-        "coalesce(least, doc_id) AS component_id",
-        "doc_id <=> coalesce(least, doc_id) AS kept",
+        "coalesce(least.doc_id, doc_id) AS component_id",
+        "doc_id <=> coalesce(least.doc_id, doc_id) AS kept",
+        f"least IS NULL OR least = {_CLAIM} AS leads",
     )
 
 
@@ -166,10 +168,19 @@ def near_duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> Data
     rows get the same result. A null id links like any other, but is kept only in a group without ids.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    return _decisions(docs, banding).drop("text_hash")
+    return _decisions(docs, banding).drop("text_hash", "leads")
 
 
 def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
-    """The rows, with all their columns, that :func:`near_duplicate_groups` keeps."""
-    kept = _decisions(docs, banding).where("kept").select(*DOCUMENT_KEY).distinct()
-    return unpack(with_decisions(docs, kept, "left_semi"))
+    """Exactly one row, with all its columns, of each group that :func:`near_duplicate_groups` finds.
+
+    It is the row of least id. Where several have that id, as repeated rows do, or none has an id, a hash of
+    their contents decides, so reruns agree. Null and wordless texts are in no group and all stay.
+    """
+    leading = _decisions(docs, banding).where("leads")
+    leaders = materialize(summarize(leading, list(DOCUMENT_KEY), repeated="count_if(n_shingles > 0) > 1"), "leaders")
+    single, repeated = with_decisions(docs, leaders.where("NOT repeated"), "left_semi"), leaders.where("repeated")
+    if repeated.isEmpty():
+        return unpack(single)
+    repeats = with_decisions(docs, repeated, "left_semi")
+    return unpack(single.unionByName(summarize(repeats, list(DOCUMENT_KEY), row="min_by(row, xxhash64(to_json(row)))")))

@@ -89,8 +89,18 @@ def test_no_link_is_lost_in_a_bucket_of_many_blocks(spark, monkeypatch):
 def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
     copies = [(7, prose(1), "a"), (5, reworded(prose(1), 1), "b"), (None, prose(1), "c")]
     kept = drop_near_duplicates(documents(spark, copies + ODD_DOCUMENTS))
-    assert tuples(kept, "doc_id", "text", "source") == in_order([copies[1], *ODD_DOCUMENTS])
-    assert passed_through(kept.first())
+    assert tuples(kept, "doc_id", "text", "source") == in_order({copies[1], *ODD_DOCUMENTS})
+    assert all(map(passed_through, kept.collect()))
+
+
+def test_dropping_keeps_one_row_where_ids_do_not_tell_a_group_apart(spark):
+    same_id = [(1, prose(1), "a"), (1, reworded(prose(1), 1), "a"), (2, prose(1), "a")]
+    same_text = [(3, prose(3), source) for source in ("a", "b", "b", None)]
+    no_id = [(None, prose(4), "a"), (None, prose(4).upper(), "a"), (None, reworded(prose(4), 1), "a")]
+    rows = [*same_id, *same_text, *no_id, (5, "", "a"), (5, "", "a")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert tuples(kept, "doc_id") == in_order([(1,), (3,), (None,), (5,), (5,)])
+    assert tuples(drop_near_duplicates(documents(spark, rows[::-1]))) == tuples(kept)
 
 
 def test_an_empty_table_has_no_groups(spark):
