@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 
 from meterspark.functions.text import literals
 from meterspark.functions.times import whole_seconds
-from meterspark.operators.crowding import crowded_sites, salted_join
+from meterspark.operators.crowding import salted_join
 from meterspark.operators.relational import summarize
-from meterspark.operators.staging import DEFAULT_NOW, complete_readings
-from meterspark.operators.timeline import ImportRules, import_bounds
+from meterspark.operators.staging import DEFAULT_NOW
+from meterspark.operators.timeline import ImportRules, outline_import
 from meterspark.schemas import CHANNEL, RESOLUTIONS, SERIES
-from meterspark.workspace import materialize
 
 
 def account_for_readings(
@@ -22,11 +21,11 @@ def account_for_readings(
     """
     usable = f"value IS NOT NULL AND resolution IN ({literals(RESOLUTIONS)})"
     lines = readings.selectExpr("reading_id", *SERIES, f"if({usable}, {whole_seconds('ts')}, NULL) AS ts").distinct()
-    bounds = materialize(import_bounds(complete_readings(readings), sensors, hourly, ImportRules(now)), "import-bounds")
+    outline = outline_import(readings, sensors, hourly, ImportRules(now))
 
     # All lines of one time are judged together: one of them goes on, and the rest are duplicates.
     counted = summarize(lines, [*SERIES, "ts"], lines="count(*)")
-    times = salted_join(counted, bounds, CHANNEL, crowded_sites(readings), "left", spread_by="ts").selectExpr(
+    times = salted_join(counted, outline.bounds, CHANNEL, outline.crowded, "left", spread_by="ts").selectExpr(
         *CHANNEL,
         "lines",
         "if(metadata_id IS NULL OR ts IS NULL, 0, lines - 1) AS duplicates",

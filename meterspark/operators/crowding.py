@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from meterspark.operators.relational import derive, lookup
+from meterspark.operators.relational import derive, lookup, summarize
 
 ROW_LIMIT_SETTING = "spark.meterspark.crowdedSiteRows"
 NEVER_CROWDED = 100_000
@@ -15,16 +15,17 @@ ALL_SITES = "true"
 SALTS_PER_TASK = 8
 
 
-def crowded_sites(rows: DataFrame) -> str | None:
+def crowded_sites(rows: DataFrame, stands_for: str = "1") -> str | None:
     """A condition on ``site_id`` that holds for every crowded site, or ``None`` if there is none.
 
     A site is crowded if it has more rows than an average shuffle partition, that limit being kept
     between 100,000 and 5 million, or than ``spark.meterspark.crowdedSiteRows`` where that is set.
     All are listed: by default at most one per shuffle partition, or one per 5 million rows if that
-    is more. Counting takes one pass over one column.
+    is more. Counting takes one pass over one column. A job that has a summary of the rows can pass
+    that instead, and say how many rows each of its own ``stands_for``.
     """
     settings = rows.sparkSession.conf
-    sizes = rows.groupBy("site_id").count()
+    sizes = summarize(rows, ["site_id"], count=f"sum({stands_for})")
     share = f"sum(count) / {int(settings.get('spark.sql.shuffle.partitions'))}"
     measured = sizes.selectExpr(f"least(greatest({share}, {NEVER_CROWDED}), {ALWAYS_CROWDED})").scalar()
     configured = settings.get(ROW_LIMIT_SETTING, None)

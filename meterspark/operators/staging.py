@@ -80,12 +80,13 @@ def staged_series(readings: DataFrame) -> TimeSeries:
 
 
 def series_starts(readings: DataFrame) -> DataFrame:
-    """Per site and channel, the time of the ``first_high`` and of the ``first_low`` reading."""
+    """Per site and channel, the time of the ``first_high`` and of the ``first_low`` reading, and ``n_readings``."""
     return summarize(
         readings,
         CHANNEL,
         first_high="min(ts) FILTER (WHERE resolution = 'high')",
         first_low="min(ts) FILTER (WHERE resolution = 'low')",
+        n_readings="count(*)",
     )
 
 
@@ -102,9 +103,9 @@ def clean_history(readings: DataFrame, sensors: DataFrame, now: int = DEFAULT_NO
     not repaired. ``times`` is a condition on ``ts`` that narrows the result before it is shuffled.
     """
     plausible = plausible_readings(readings)
-    starts = series_starts(plausible).selectExpr(*CHANNEL, f"coalesce(first_high, {now}) AS low_before")
-    settings = materialize(sensors.where("correction > 0").join(starts, list(CHANNEL)), "channel-settings")
-    crowded = crowded_sites(readings)
+    starts = series_starts(plausible).selectExpr(*CHANNEL, f"coalesce(first_high, {now}) AS low_before", "n_readings")
+    channels = materialize(sensors.join(starts, list(CHANNEL), "right"), "channels")
+    settings, crowded = channels.where("correction > 0").drop("n_readings"), crowded_sites(channels, "n_readings")
     lines = TimeSeries(dedupe_crowded(plausible.where(times), crowded), CHANNEL, "ts", crowded)
     counts = "resolution = 'high' OR (resolution = 'low' AND ts < low_before)"
     return (

@@ -59,34 +59,53 @@ class ImportRules:
                 raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
 
 
-def import_bounds(readings: DataFrame, sensors: DataFrame, hourly: DataFrame, rules: ImportRules) -> DataFrame:
-    """Per handled sensor: its settings, where each resolution starts and stops, and its baseline's time."""
+@dataclass(frozen=True)
+class ImportOutline:
+    """What an import must know before it moves any row.
+
+    bounds
+        Per handled sensor: its settings, where each resolution starts and stops, and its baseline's time.
+    crowded
+        The condition that picks the crowded sites, by their readings and recorded hours together.
+    """
+
+    bounds: DataFrame
+    crowded: str | None
+
+
+def outline_import(readings: DataFrame, sensors: DataFrame, hourly: DataFrame, rules: ImportRules) -> ImportOutline:
+    """Measure both tables in one pass over each. Series that are not handled still count towards their site's size."""
     recorded = summarize(
-        hourly, SENSOR, first_recorded="min(start_ts)", first_sumless="min(start_ts) FILTER (WHERE sum IS NULL)"
+        hourly,
+        SENSOR,
+        first_recorded="min(start_ts)",
+        first_sumless="min(start_ts) FILTER (WHERE sum IS NULL)",
+        n_hours="count(*)",
     )
-    bounds = derive(
-        handled_sensors(sensors)
-        .join(recorded, list(SENSOR), "left")
-        .join(series_starts(readings), list(CHANNEL), "left"),
+    series = derive(
+        derive(handled_sensors(sensors), _handled="true")
+        .join(recorded, list(SENSOR), "full")
+        .join(series_starts(complete_readings(readings)), list(CHANNEL), "full"),
         high_before=f"coalesce(first_recorded, {INFINITY})",
         low_before=f"least(coalesce(first_high, {rules.now}), first_recorded)",
     )
     recorded_baseline = "true" if rules.baseline == "earliest" else "first_sumless = first_recorded"
-    return derive(
-        bounds,
-        baseline_ts=f"""CASE
-            WHEN first_low < low_before THEN first_low
-            WHEN first_high < high_before THEN first_high
-            WHEN {recorded_baseline} THEN first_sumless
-        END""",
+    baseline = f"""CASE
+        WHEN first_low < low_before THEN first_low
+        WHEN first_high < high_before THEN first_high
+        WHEN {recorded_baseline} THEN first_sumless
+    END"""
+    series = materialize(derive(series, baseline_ts=baseline), "import-outline")
+    return ImportOutline(
+        series.where("_handled").drop("_handled", "n_hours", "n_readings"),
+        crowded_sites(series, "coalesce(n_hours, 0) + coalesce(n_readings, 0)"),
     )
 
 
-def stitch_timeline(readings: DataFrame, sensors: DataFrame, hourly: DataFrame, rules: ImportRules) -> TimeSeries:
+def stitch_timeline(readings: DataFrame, hourly: DataFrame, outline: ImportOutline, rules: ImportRules) -> TimeSeries:
     """The handled sensors' recorded rows and, shaped like them, the readings that precede them."""
     complete = complete_readings(readings.where(f"resolution IN ({literals(RESOLUTIONS)})"))
-    bounds = materialize(import_bounds(complete, sensors, hourly, rules), "import-bounds")
-    crowded = crowded_sites(union(table.select("site_id") for table in (readings, hourly)))
+    bounds, crowded = outline.bounds, outline.crowded
     by_channel = salted_join(hourly, bounds.select(*SENSOR, "channel"), SENSOR, crowded).drop("metadata_id")
     recorded = derive(by_channel, origin="'recorded'", _crowded=crowded or "false")
     imported = dedupe_crowded(complete, crowded, rules.keep).withColumnsRenamed(
@@ -145,15 +164,20 @@ def repair_usage(rows: DataFrame) -> DataFrame:
 
 
 def build_timeline(
-    readings: DataFrame, sensors: DataFrame, hourly: DataFrame, rules: ImportRules = ImportRules()
+    readings: DataFrame,
+    sensors: DataFrame,
+    hourly: DataFrame,
+    rules: ImportRules = ImportRules(),
+    outline: ImportOutline | None = None,
 ) -> DataFrame:
     """One row per imported or recorded time of each handled sensor.
 
     The columns are those of ``hourly``, where ``sum`` is the stored one, plus ``origin`` (low, high
     or recorded), ``raw_delta``, ``repair``, ``delta`` and ``new_sum``. The baseline row has no
-    deltas and no new sum.
+    deltas and no new sum. A caller that has the ``outline`` of these inputs saves a pass by handing it in.
     """
-    rebuilt = stitch_timeline(readings, sensors, hourly, rules).scan(
+    outline = outline or outline_import(readings, sensors, hourly, rules)
+    rebuilt = stitch_timeline(readings, hourly, outline, rules).scan(
         ["state", "sum"], repair_usage, whole_sum="whole_usage", rest_sum="rest_usage"
     )
     return rebuilt.selectExpr(

@@ -6,7 +6,7 @@ from meterspark.functions.numbers import balance, difference, rises_by_more
 from meterspark.operators.crowding import crowded_sites, salted_join
 from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.settings import handled_sensors, mark_handled
-from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline
+from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline, outline_import
 from meterspark.schemas import CHANNEL, SENSOR
 from meterspark.workspace import materialize
 
@@ -51,8 +51,9 @@ def backfill_hourly(
     Recorded rows travel through the timeline with all their columns, so the upsert is a union and
     needs no join of the result back to the table.
     """
-    rebuilt = rebuilt_rows(build_timeline(readings, sensors, hourly, rules), rules)
-    untouched = salted_join(hourly, handled_sensors(sensors), SENSOR, crowded_sites(hourly), "left_anti")
+    outline = outline_import(readings, sensors, hourly, rules)
+    rebuilt = rebuilt_rows(build_timeline(readings, sensors, hourly, rules, outline), rules)
+    untouched = salted_join(hourly, outline.bounds.select(*SENSOR), SENSOR, outline.crowded, "left_anti")
     return union([rebuilt.select(*hourly.columns), untouched])
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.operators.accounting import account_for_readings
-from meterspark.operators.staging import DEFAULT_NOW, complete_readings
-from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline, import_bounds
+from meterspark.operators.staging import DEFAULT_NOW
+from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline, outline_import
 from meterspark.operators.upsert import backfill_hourly, hourly_effects, preview_import, rerun_effects
 from meterspark.schemas import CHANNEL, SENSOR
 from meterspark.sources.tables import read_tables
@@ -25,7 +25,7 @@ def import_boundaries(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW
     """Show per handled channel where its daily, fine and recorded data begin, and which time is its baseline."""
     readings, sensors, hourly = read_tables(spark, data_dir, "readings", "sensors", "hourly_stats")
     starts = (f"first_{origin} AS first_{origin}_ts" for origin in ("low", "high", "recorded"))
-    bounds = import_bounds(complete_readings(readings), sensors, hourly, ImportRules(now))
+    bounds = outline_import(readings, sensors, hourly, ImportRules(now)).bounds
     return bounds.selectExpr(*CHANNEL, "metadata_id AS sensor_id", *starts, "baseline_ts")
 
 

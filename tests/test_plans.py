@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from meterspark.cli import find_jobs
 from meterspark.session import settings
@@ -47,6 +49,24 @@ def test_crowded_sites_cost_the_other_readings_no_second_scan_or_shuffle(plan_of
     assert shuffles_above(plan_of(name), "readings") == [1 + shuffles_of_totals]
 
 
+@pytest.mark.parametrize("name", ["timeline_repair_audit", "stage_import_readings", "import_row_accounting"])
+def test_one_pass_over_the_readings_finds_both_starts_and_crowded_sites(spark, odd_fleet, monkeypatch, name):
+    write, collect, computed = DataFrameWriter.parquet, DataFrame.collect, []
+
+    def recording_write(writer, *arguments, **options):
+        computed.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def recording_collect(rows):
+        computed.append(rows)
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    monkeypatch.setattr(DataFrame, "collect", recording_collect)
+    JOBS[name](spark, odd_fleet)
+    assert sum(any("/readings.parquet" in file for file in rows.inputFiles()) for rows in computed) == 1
+
+
 @pytest.mark.parametrize("name", ["timeline_repair_audit", "reading_gaps", "stuck_meters", "water_leak_runs"])
 def test_no_window_sorts_a_crowded_series_whole(plan_of, crowded, name):
     plan = plan_of(name)
