@@ -5,12 +5,14 @@ few. Two vectors in one list are candidates if their descriptions share enough p
 and Navarro, 2011), and are linked if their exact cosine is high enough.
 
 Equal vectors are merged first. Long lists are cut into tiles, and a tile returns a count per vector
-and a spanning forest, so the links of a large group of near copies are never listed.
+and a spanning forest, so the links of a large group of near copies are never listed. A vector travels
+to each of its lists, so the tiles are verified in waves, of which only one is on disk at a time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +24,7 @@ from meterspark.llm.batches import map_groups, row_lists
 from meterspark.llm.linking import least_in_group
 from meterspark.llm.vectors import IS_FINITE, as_directions
 from meterspark.operators.components import connected_components, least_reachable
-from meterspark.operators.relational import derive, lookup, summarize
+from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.workspace import distil, materialize
 
 # The pivots are broadcast, so together they have at most this many components.
@@ -36,7 +38,8 @@ class PivotIndex:
 
     The pivots come from a sample of about four times the square root of the number of distinct vectors,
     and at most ``max_pivots``. Every vector is indexed: it remembers its ``nearest`` pivots and is listed
-    under the first ``posted`` of them. A list is cut into blocks of about ``block_rows``.
+    under the first ``posted`` of them. A list is cut into blocks of about ``block_rows``. The shuffle holds
+    about ``posted / waves`` copies of the vectors at a time. No result depends on ``block_rows`` or ``waves``.
     """
 
     min_cosine: float = 0.93
@@ -45,6 +48,7 @@ class PivotIndex:
     min_shared: int = 4
     max_pivots: int = 32768
     block_rows: int = 1024
+    waves: int = 3
     seed: int = 0
 
 
@@ -141,10 +145,13 @@ def _verified(tiles: DataFrame, index: PivotIndex) -> DataFrame:
     return map_groups(tiles, ["list", "low", "high"], verify, "node bigint, n_links bigint, parent bigint")
 
 
-def _decide(embeddings: DataFrame, index: PivotIndex) -> DataFrame:
-    usable = f"label IS NOT NULL AND {IS_FINITE} AND exists(embedding, x -> x != 0)"
-    digest = f"if({usable}, struct(xxhash64(label, embedding), xxhash64(embedding, label)), NULL) AS digest"
-    rows = materialize(embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", digest), "digested")
+def _verified_in_waves(tiles: DataFrame, index: PivotIndex) -> DataFrame:
+    waves = (tiles.where(f"pmod(xxhash64(list, low, high), {index.waves}) = {wave}") for wave in range(index.waves))
+    return union(distil(tiles.sparkSession, "found", partial(_verified, wave, index)) for wave in waves)
+
+
+def _indexed(rows: DataFrame, index: PivotIndex) -> DataFrame:
+    """One ``node`` per distinct usable vector, with its number of ``copies`` and its ``permutation``."""
     distinct = summarize(
         rows.where("digest IS NOT NULL"),
         ["digest", "label"],
@@ -152,9 +159,15 @@ def _decide(embeddings: DataFrame, index: PivotIndex) -> DataFrame:
         copies="count(*)",
         first_id="min(vec_id)",
     )
-    distinct = materialize(derive(distinct, node="monotonically_increasing_id()"), "vectors")
-    indexed = materialize(_with_permutations(distinct, index), "indexed")
-    found = materialize(_verified(_tiles(indexed, index), index), "found")
+    return _with_permutations(materialize(derive(distinct, node="monotonically_increasing_id()"), "vectors"), index)
+
+
+def _decide(embeddings: DataFrame, index: PivotIndex) -> DataFrame:
+    usable = f"label IS NOT NULL AND {IS_FINITE} AND exists(embedding, x -> x != 0)"
+    digest = f"if({usable}, struct(xxhash64(label, embedding), xxhash64(embedding, label)), NULL) AS digest"
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", digest)
+    distinct = distil(embeddings.sparkSession, "indexed", lambda: _indexed(rows, index))
+    found = _verified_in_waves(_tiles(distinct, index), index)
 
     links = connected_components(found.where("parent < node").select("node", "parent"))
     degrees = distinct.join(summarize(found, ["node"], others="sum(n_links)"), "node", "left")

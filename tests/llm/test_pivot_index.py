@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from meterspark.llm.pivot_index import PivotIndex, near_duplicate_vectors
 from tests.llm.corpora import groups_of, in_order, least_ids, tuples, vectors
@@ -19,7 +20,8 @@ def turned(rows: np.ndarray, cosine: float, random: np.random.Generator) -> np.n
     return cosine * rows + math.sqrt(1 - cosine**2) * sideways
 
 
-def test_links_and_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("waves", [1, 3])
+def test_links_and_groups_equal_those_of_all_pairs(spark, waves):
     random = np.random.default_rng(0)
     background = unit(random.normal(size=(300, 32)))
     chain = [background[1]]
@@ -33,7 +35,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark):
     least = least_ids(ids, groups_of(range(len(points)), lambda one, other: linked[one, other]))
     expected = [(own, int(n) - 1, first, own == first) for own, n, first in zip(ids, linked.sum(axis=1), least)]
     rows = vectors(spark, list(zip(ids, points.tolist(), labels.tolist())))
-    assert tuples(near_duplicate_vectors(rows, PivotIndex(block_rows=40))) == in_order(expected)
+    assert tuples(near_duplicate_vectors(rows, PivotIndex(block_rows=40, waves=waves))) == in_order(expected)
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
