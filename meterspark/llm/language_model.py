@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from meterspark.llm.batches import list_array, offsets_of, run_bounds, sliced, text_slices
 from meterspark.llm.bloom import build_filter, probe_counts
@@ -32,7 +32,7 @@ LEAST_SEGMENTS = 16
 # A task adds up this many n-grams before it shuffles their counts, and sends the probes of this much text.
 COUNTED_AT_ONCE = 3_000_000
 CHUNK_BYTES = 4 << 20
-# Probes travel in this many waves, so that only part of them is on disk at a time.
+# Texts are scored in this many waves, so that only part of their probes and answers is on disk at a time.
 WAVES = 4
 # What is added to every token's count, and to that of one more token that stands for all unknown ones.
 PSEUDO_COUNT = 0.1
@@ -241,8 +241,7 @@ class LanguageModel:
             asker = pa.repeat(chunk["chunk"][0], len(numbers))
             return pa.table({"chunk": asker, "segment": numbers, "keys": list_array(keys, bounds)})
 
-        def probe(wave: int) -> DataFrame:
-            asking = chunks.where(f"pmod(hash(chunk), {WAVES}) = {wave}").groupBy("chunk")
+        def probe(asking: GroupedData) -> DataFrame:
             probes = asking.applyInArrow(ask, "chunk bigint, segment int, keys array<bigint>")
             queued = _dealt_evenly(union([self.table, probes])).sortWithinPartitions("segment", "chunk")
             return queued.mapInArrow(_answer, "chunk bigint, segment int, probed array<double>, exact array<bigint>")
@@ -253,10 +252,14 @@ class LanguageModel:
             found = [ordered[name].combine_chunks().flatten().to_numpy() for name in ("probed", "exact")]
             return pa.table(smoothing.scores(pa.concat_batches(chunk.to_batches()), lambda _: found))
 
+        def score_wave(wave: int) -> DataFrame:
+            asking = chunks.where(f"pmod(xxhash64(chunk), {WAVES}) = {wave}").groupBy("chunk")
+            answers = materialize(probe(asking), "answers")
+            return asking.cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
+
         numbered = texts.mapInArrow(_number_chunks, "doc_id bigint, text string, chunk bigint")
         chunks = materialize(numbered, "chunks")
-        answers = union(distil(texts.sparkSession, "answers", partial(probe, wave)) for wave in range(WAVES))
-        return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
+        return union(distil(texts.sparkSession, "scores", partial(score_wave, wave)) for wave in range(WAVES))
 
 
 def train_language_model(docs: DataFrame, order: int = 2, strength: float = 500.0) -> LanguageModel:
