@@ -90,9 +90,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def mix_documents(spark: SparkSession, data_dir: str, mixture: Mixture = MIXTURE) -> DataFrame:
-    """Say how many words the mix takes from each document, repeats included."""
-    plan = plan_mix(read_corpus(spark, data_dir), mixture)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
+    """Say for each row of the documents how many words the mix takes from it, repeats included."""
+    rows = plan_mix(read_corpus(spark, data_dir), mixture).selectExpr("*", "explode(sequence(1L, n_rows))")
+    return rows.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,15 +70,16 @@ def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
 def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
     sized = materialize(docs.selectExpr(*named(_KEY), f"CAST({WORD_COUNT} AS bigint) AS size"), "sizes")
     sources = materialize(_weigh(summarize(sized, ["source"], source_size="sum(size)"), mixture.weights), "sources")
+    distinct = summarize(sized, [*_KEY, "size"], n_rows="count(*)", words="sum(size)")
     expecting = derive(
-        lookup(summarize(sized, [*_KEY, "size"], words="sum(size)"), _targets(sources, mixture), ["source"]),
+        lookup(distinct, _targets(sources, mixture), ["source"]),
         expected=f"CAST(coalesce(try_divide(target, source_size), 0) AS {_COPIES})",
         lot=f"xxhash64({mixture.seed}, doc_id, text_hash)",
     )
     lined_up = running_total(expecting, ["source"], ["words", "lot", *DOCUMENT_KEY], F.col("expected"))
     offset = f"CAST(pmod(xxhash64({mixture.seed}, source), 1000000000) / 1e9 AS {_COPIES})"
     copies = f"CAST(floor(total + {offset}) - floor(total - expected + {offset}) AS int)"
-    return lined_up.selectExpr(*_KEY, "size", "source_size", "target", f"{copies} AS copies")
+    return lined_up.selectExpr(*_KEY, "size", "n_rows", "source_size", "target", f"{copies} AS copies")
 
 
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -86,8 +87,9 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     A null source is a source of its own. Null and empty texts have size zero, and a source without
     words gets no copies. Long texts are counted whole. Rows equal in id, source and text, null ids
-    included, all count towards their source's size and share one row here, so each gets those copies.
-    Ties in size are broken by a seeded hash, so reruns agree. An empty table gives an empty plan.
+    included, all count towards their source's size. They share one row here, which says that it stands
+    for ``n_rows``, and each gets those copies. Ties in size are broken by a seeded hash, so reruns agree.
+    Other columns are ignored, and an empty table gives an empty plan.
     """
     return distil(docs.sparkSession, "mix-plan", lambda: _draw(docs, mixture))
 

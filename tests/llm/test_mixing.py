@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from meterspark.llm.jobs import mix_documents
 from meterspark.llm.mixing import Mixture, mix_sources, plan_mix
 from meterspark.session import settings
 from tests.llm.corpora import ODD_DOCUMENTS, documents, passed_through, tuples, words_of
@@ -56,5 +57,14 @@ def test_odd_rows_are_emitted_as_often_as_planned(spark):
     assert sum(row.doc_id is None and row.source is None for row in mixed) == 3
 
 
+def test_the_report_accounts_for_every_repeated_row(spark, tmp_path):
+    rows = ROWS[:40] + 3 * ROWS[:10]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = mix_documents(spark, str(tmp_path), CYCLE).collect()
+    mixed = mix_sources(documents(spark, rows), CYCLE).collect()
+    assert Counter(row.doc_id for row in report) == Counter(doc_id for doc_id, _, _ in rows)
+    assert sum(row.taken for row in report) == sum(len(words_of(row.text)) for row in mixed)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(documents(spark, []), CYCLE).isEmpty()
