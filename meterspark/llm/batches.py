@@ -42,6 +42,12 @@ def row_lists(matrix: np.ndarray) -> pa.ListArray:
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def row_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """One binary value per row of a matrix, which Spark stores and moves far faster than a list of numbers."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array of whole texts into slices that exceed ``max_bytes`` by one text at most."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[:-1]

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from meterspark.llm.batches import row_lists, text_slices
+from meterspark.llm.batches import row_bytes, text_slices
 from meterspark.llm.edit_distance import edit_distances, within_edits
 from meterspark.llm.linking import least_in_group, link_texts, shared_postings
 from meterspark.llm.rows import DOCUMENT_KEY, named, unpack, with_decisions
@@ -48,6 +48,11 @@ class LineMatching:
         """A third of the hash; unrelated lines differ in about half."""
         return 8 * self.blocks * self.block_bytes // 3
 
+    @property
+    def block_type(self) -> np.dtype:
+        """The narrowest integer type that holds a block."""
+        return np.min_scalar_type(256**self.block_bytes - 1)
+
 
 def _hashed(lines: pa.Array, matching: LineMatching, voters: int | None) -> tuple[pa.Array, np.ndarray]:
     """The normalised lines and their SimHashes."""
@@ -95,11 +100,11 @@ def _occurrences(docs: DataFrame, matching: LineMatching) -> DataFrame:
                     **{name: batch[name].take(owner) for name in DOCUMENT_KEY},
                     "line_no": (np.arange(len(owner)) - lines.offsets.to_numpy()[owner]).astype(np.int32),
                     "digest": list(map(xxhash.xxh3_128_digest, plain.cast(pa.large_binary()).to_numpy(False))),
-                    "blocks": row_lists(hashes),
+                    "blocks": row_bytes(hashes.astype(matching.block_type)),
                 }
             ).filter(pc.not_equal(plain, ""))
 
-    schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, blocks array<bigint>"
+    schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, blocks binary"
     described = docs.selectExpr(*named(DOCUMENT_KEY), "make_valid_utf8(text) AS text").mapInArrow(describe, schema)
     return described.selectExpr("struct(doc_id, text_hash, line_no) AS place", "digest", "blocks")
 
@@ -109,7 +114,8 @@ def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     occurrences = materialize(_occurrences(docs, matching), "occurrences")
     distinct = summarize(occurrences, ["digest"], copies="count(*)", place="min(place)", blocks="any_value(blocks)")
     distinct = materialize(derive(distinct, node="monotonically_increasing_id()"), "lines")
-    postings = shared_postings(distinct.selectExpr("node", "xxhash64(digest) AS rank", "blocks"), matching.blocks)
+    signed = distinct.selectExpr("node", "xxhash64(digest) AS rank", "blocks")
+    postings = shared_postings(signed, matching.blocks, matching.block_type)
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         places = distinct.join(nodes, "node").select("node", "place.*")

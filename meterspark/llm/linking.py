@@ -50,8 +50,8 @@ def _runs(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, follows, follows | np.roll(follows, -1)
 
 
-def shared_postings(signed: DataFrame, buckets_per_node: int) -> DataFrame:
-    """From each ``node``'s ``rank`` and ``blocks``, the postings that are not alone in their bucket.
+def shared_postings(signed: DataFrame, buckets_per_node: int, block_type: np.dtype) -> DataFrame:
+    """From each ``node``'s ``rank`` and the bytes of its ``blocks``, the postings that are not alone in their bucket.
 
     A bucket is a non-zero block at one position. Most hold a single node, so the postings travel packed in
     arrays, one per range of buckets. Repeats within a batch need no looking up and go to any range, which
@@ -62,7 +62,7 @@ def shared_postings(signed: DataFrame, buckets_per_node: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = batch["blocks"].flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+            blocks = np.frombuffer(b"".join(batch["blocks"].to_numpy(False)), block_type).reshape(len(batch), -1)
             row, position = np.nonzero(blocks)
             buckets = mix(blocks[row, position] + position.astype(np.uint64) * GOLDEN).view(np.int64)
             order, follows, shared = _runs(buckets)
