@@ -77,6 +77,27 @@ def _upper_bound(one: str, other: str) -> int:
     return _upper_bound(one[:middle], other[:cut]) + _upper_bound(one[middle:], other[cut:])
 
 
+def _missing_pieces(one: str, other: str, reach: int) -> int:
+    """How many consecutive pieces of ``one`` are not within ``reach`` of their place in ``other``."""
+    missing = shift = 0
+    for start in range(0, len(one) - _ANCHOR + 1, _ANCHOR):
+        piece = one[start : start + _ANCHOR]
+        if other.startswith(piece, start + shift):
+            continue
+        if (place := other.find(piece, max(start - reach, 0), start + _ANCHOR + reach)) < 0:
+            missing += 1
+        else:
+            shift = place - start
+    return missing
+
+
+def could_be_within(one: str, other: str, allowed: int) -> bool:
+    """A quick test that no pair within ``allowed`` edits fails, since each missing piece takes an edit of its own."""
+    return _missing_pieces(one, other, allowed) <= allowed
+
+
 def within_edits(one: str, other: str, allowed: int) -> bool:
-    """Whether the distance is at most ``allowed``. Close strings are accepted without the quadratic comparison."""
+    """Whether the distance is at most ``allowed``. Close and unrelated strings skip the full comparison."""
+    if not could_be_within(one, other, allowed):
+        return False
     return _upper_bound(one, other) <= allowed or edit_distance(one, other) <= allowed

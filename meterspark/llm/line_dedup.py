@@ -6,7 +6,6 @@ in a whole block. Lines that meet are linked if their edit similarity is high en
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,65 +15,41 @@ from pyspark.sql import DataFrame
 
 from meterspark.llm.batches import row_bytes, text_slices
 from meterspark.llm.edit_distance import edit_distances, within_edits
-from meterspark.llm.linking import least_in_group, link_texts, shared_postings
+from meterspark.llm.line_candidates import LineMatching, candidate_postings
+from meterspark.llm.linking import least_in_group, link_texts
 from meterspark.llm.rows import DOCUMENT_KEY, named, unpack, with_decisions
-from meterspark.llm.simhash import normalise, simhashes
+from meterspark.llm.simhash import differing_seats, elect_voters, normalise, simhashes, sketches
 from meterspark.operators.relational import derive, derive_once, lookup, summarize
 from meterspark.workspace import distil, materialize
 
-_SLICE_BYTES = 64 << 10
+_SLICE_BYTES = 128 << 10
 # From this many candidates on, and up to this length, measuring them together beats trying each in turn.
 _MANY_LINES, _SHORT_LINE = 3, 1500
 _LINES = r"split(row.text, '\n')"
 
 
-@dataclass(frozen=True)
-class LineMatching:
-    """When two lines count as the same.
-
-    The edit similarity of two normalised lines is one minus their edit distance over the longer one's
-    length. More blocks, or fewer ``voters`` in each, find more of the loosely similar pairs. More voters
-    and wider blocks, of up to 8 bytes, make chance meetings rarer. Lines that meet are tested only if
-    their hashes over all grams differ in at most ``max_differing_bits``.
-    """
-
-    min_percent: int = 90
-    blocks: int = 10
-    block_bytes: int = 4
-    voters: int = 5
-
-    @property
-    def max_differing_bits(self) -> int:
-        """A third of the hash; unrelated lines differ in about half."""
-        return 8 * self.blocks * self.block_bytes // 3
-
-    @property
-    def block_type(self) -> np.dtype:
-        """The narrowest integer type that holds a block."""
-        return np.min_scalar_type(256**self.block_bytes - 1)
-
-
-def _hashed(lines: pa.Array, matching: LineMatching, voters: int | None) -> tuple[pa.Array, np.ndarray]:
-    """The normalised lines and their SimHashes."""
+def _hashed(lines: pa.Array, matching: LineMatching) -> tuple[pa.Array, np.ndarray]:
+    """The normalised lines and the voters of their SimHashes."""
     plain = normalise(lines)
     parts = (plain[part] for part in text_slices(plain, _SLICE_BYTES))
-    return plain, np.concatenate([simhashes(part, matching.blocks, matching.block_bytes, voters) for part in parts])
+    return plain, np.concatenate([elect_voters(part, matching.seats) for part in parts])
 
 
 class _LineComparer:
-    """Edit similarity, behind tests of length and Hamming distance."""
+    """Edit similarity, behind the candidate search's own tests, so that no link depends on who shares a tile."""
 
     def __init__(self, lines: pa.Array, matching: LineMatching):
-        plain, self._hashes = _hashed(lines, matching, None)
+        plain, elected = _hashed(lines, matching)
+        self._sketches, self._blocks = sketches(elected), simhashes(elected, range(matching.blocks), matching.voters)
         self._lines, self._lengths = plain.to_pylist(), pc.utf8_length(plain).to_numpy()
-        self._allowed = self._lengths * (100 - matching.min_percent) // 100
-        self._max_bits, self._measured = matching.max_differing_bits, False
+        self._allowed = matching.allowed_edits(self._lengths)
+        self._max_seats, self._measured = matching.max_differing_seats, False
 
     def screen(self, one: int, others: np.ndarray) -> np.ndarray:
         allowed = np.maximum(self._allowed[others], self._allowed[one])
         others = others[np.abs(self._lengths[others] - self._lengths[one]) <= allowed]
-        differing = np.bitwise_count(self._hashes[others] ^ self._hashes[one]).sum(axis=1)
-        close = differing <= self._max_bits
+        differing = differing_seats(self._sketches[others], self._sketches[one])
+        close = (differing <= self._max_seats) & (self._blocks[others] == self._blocks[one]).any(axis=1)
         others = others[close][differing[close].argsort()]
         self._measured = len(others) >= _MANY_LINES and self._lengths[one] <= _SHORT_LINE
         if not self._measured:
@@ -83,39 +58,41 @@ class _LineComparer:
         return others[distances <= np.maximum(self._allowed[others], self._allowed[one])]
 
     def confirm(self, one: int, other: int) -> bool:
-        allowed = max(self._allowed[one], self._allowed[other])
+        allowed = int(max(self._allowed[one], self._allowed[other]))
         return self._measured or within_edits(self._lines[one], self._lines[other], allowed)
 
 
 def _occurrences(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``place``, ``digest`` and SimHash ``blocks`` of every line that has a letter or digit."""
+    """The ``place``, ``digest``, ``length`` and ``elected`` voters of every line that has a letter or digit."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
             owner = pc.list_parent_indices(lines).to_numpy()
-            plain, hashes = _hashed(lines.flatten(), matching, matching.voters)
+            plain, elected = _hashed(lines.flatten(), matching)
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(owner) for name in DOCUMENT_KEY},
                     "line_no": (np.arange(len(owner)) - lines.offsets.to_numpy()[owner]).astype(np.int32),
                     "digest": list(map(xxhash.xxh3_128_digest, plain.cast(pa.large_binary()).to_numpy(False))),
-                    "blocks": row_bytes(hashes.astype(matching.block_type)),
+                    "length": pc.utf8_length(plain).cast(pa.int32()),
+                    "elected": row_bytes(elected),
                 }
             ).filter(pc.not_equal(plain, ""))
 
-    schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, blocks binary"
+    schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, length int, elected binary"
     described = docs.selectExpr(*named(DOCUMENT_KEY), "make_valid_utf8(text) AS text").mapInArrow(describe, schema)
-    return described.selectExpr("struct(doc_id, text_hash, line_no) AS place", "digest", "blocks")
+    return described.selectExpr("struct(doc_id, text_hash, line_no) AS place", "digest", "length", "elected")
 
 
 def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that loses lines, their numbers."""
     occurrences = materialize(_occurrences(docs, matching), "occurrences")
-    distinct = summarize(occurrences, ["digest"], copies="count(*)", place="min(place)", blocks="any_value(blocks)")
+    distinct = summarize(
+        occurrences, ["digest", "length"], copies="count(*)", place="min(place)", elected="any_value(elected)"
+    )
     distinct = materialize(derive(distinct, node="monotonically_increasing_id()"), "lines")
-    signed = distinct.selectExpr("node", "xxhash64(digest) AS rank", "blocks")
-    postings = shared_postings(signed, matching.blocks, matching.block_type)
+    postings = candidate_postings(distinct, matching)
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         places = distinct.join(nodes, "node").select("node", "place.*")

@@ -1,16 +1,19 @@
-"""Normalise lines, and give each a SimHash made of independent blocks."""
+"""Normalise lines, and give each a SimHash made of many small blocks."""
+
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from meterspark.llm.batches import offsets_of
 from meterspark.llm.words import GOLDEN, byte_windows, joined_bytes, mix
 
-GRAM_BYTES = 8
+# An edit spoils this many grams, so a line with one edit in ten characters still has most of them.
+GRAM_BYTES = 4
+# Edits move few grams from one such part of a line to the next, while unrelated lines share grams at any distance.
+PARTS = 4
 
-_GRAM_BITS = 42
-_LOWEST_BITS = np.uint64(0x0101010101010101)
+_LOWEST_BITS = np.uint64(0x1111111111111111)
 _NON_ASCII_SIGNS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
 
@@ -25,49 +28,52 @@ def normalise(lines: pa.Array) -> pa.LargeStringArray:
     return pc.ascii_rtrim(plain, " ")
 
 
-def _distinct_grams(lines: pa.Array) -> np.ndarray:
-    """Sorted values, one per line and distinct gram: the line's number above a hash of the gram."""
-    data, offsets = joined_bytes(lines)
-    grams = byte_windows(data) * GOLDEN
-    grams >>= 64 - _GRAM_BITS
-    grams |= np.repeat(np.arange(len(lines), dtype=np.uint64) << _GRAM_BITS, np.diff(offsets))
-    # Grams that reach beyond their line sort to the end, where the last run is left out.
-    grams[np.maximum(offsets[1:, None] - np.arange(1, GRAM_BYTES + 1), 0)] = np.iinfo(np.uint64).max
-    grams.sort()
-    return grams[:-1][grams[:-1] != grams[1:]]
-
-
-def _majorities(votes: np.ndarray, bounds: np.ndarray, width_bytes: int) -> np.ndarray:
-    """For each stretch of ``votes``, a value whose bits are those that most of them have."""
-    # Each byte of a 64-bit sum counts one bit, so stretches are added in runs too short to overflow a byte.
-    sizes = np.diff(bounds)
-    runs = offsets_of(-(-sizes // 255))
-    starts = np.repeat(bounds[:-1] - 255 * runs[:-1], np.diff(runs)) + 255 * np.arange(runs[-1])
-    sums = [np.add.reduceat(votes >> shift & _LOWEST_BITS, starts) for shift in range(width_bytes)]
-    ones, voted = np.stack(sums, axis=1).view(np.uint8), sizes > 0
-    if len(starts) > voted.sum():
-        ones = np.add.reduceat(ones, runs[:-1][voted], dtype=np.int64)
-    packed = np.zeros((len(sizes), 8), np.uint8)
-    majority = ones > (sizes[voted, None] // 2).astype(ones.dtype)
-    packed[voted, :width_bytes] = np.packbits(majority).reshape(-1, width_bytes)
-    return packed.view("<u8").ravel()
-
-
-def simhashes(lines: pa.Array, blocks: int, block_bytes: int, voters: int | None = None) -> np.ndarray:
-    """A row of ``blocks`` values per normalised line; a block without votes is zero.
-
-    Each bit is a majority vote of the line's distinct eight-byte grams. The projection is sparse: a gram's
-    hash picks the one block in which it votes. A typo then leaves some blocks untouched even in a short
-    line, where it would flip bits all over a dense SimHash, so blocks can be wide. With ``voters``, only
-    that many grams of least hash carry weight in a block, wherever in the line they stand. A block then
-    survives the same share of edits in a long line as in a short one.
+def _grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every gram, and where those of each part of each line start. Lines are padded at both ends."""
+    padding, empty = (pa.scalar(value, pa.large_binary()) for value in (b"\n" * (GRAM_BYTES - 2), b""))
+    data, offsets = joined_bytes(pc.binary_join_element_wise(lines.cast(pa.large_binary()), padding, empty))
+    windows = byte_windows(np.concatenate([data[1 - GRAM_BYTES :], data]))[: len(data)]
+    starts = offsets[:-1, None] + np.diff(offsets)[:, None] * np.arange(PARTS) // PARTS
+    return (mix(windows & 256**GRAM_BYTES - 1) >> 32).astype(np.uint32), starts.ravel()
+
+
+def elect_voters(lines: pa.Array, seats: int) -> np.ndarray:
+    """For each normalised line and seat, a byte that stands for the gram that the seat's own hash ranks first.
+
+    The seats go to the line's parts in turn. Two lines elect the same gram to a seat as often as their sets
+    of grams in that part overlap, whatever their length.
+    """
+    grams, starts = _grams(lines)
+    orders = (mix(np.arange(1, seats // PARTS + 1, dtype=np.uint64)) | 1).astype(np.uint32)
+    least = np.hstack([np.minimum.reduceat(grams * order, starts).reshape(-1, PARTS) for order in orders])
+    return (least * GOLDEN >> 56).astype(np.uint8)
+
+
+def simhashes(elected: np.ndarray, blocks: range, voters: int) -> np.ndarray:
+    """The given 32-bit blocks of each line's SimHash. Each bit is a majority vote of ``voters`` elected grams.
+
+    The projection is sparse, so typos leave some blocks untouched where they would flip bits all over a dense
+    SimHash. The seats form a grid, and blocks are its diagonals of rising slope, which overlap little.
     """
-    grams = _distinct_grams(lines)
-    line_starts = np.arange(len(lines), dtype=np.uint64) << _GRAM_BITS
-    block_starts = np.arange(blocks, dtype=np.uint64) * ((1 << _GRAM_BITS) // blocks)
-    bounds = np.append(np.searchsorted(grams, (line_starts[:, None] + block_starts).ravel()), len(grams))
-    if voters:
-        starts, sizes = bounds[:-1], np.minimum(np.diff(bounds), voters)
-        bounds = offsets_of(sizes)
-        grams = grams[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])]
-    return _majorities(mix(grams & (1 << _GRAM_BITS) - 1), bounds, block_bytes).reshape(len(lines), blocks)
+    width = elected.shape[1] // voters
+    numbers = np.array(blocks)
+    # Entry n has the bits for which more than n voters have voted so far.
+    carried = [np.zeros((len(elected), len(numbers)), np.uint32)] * (voters // 2 + 1)
+    for row in range(voters):
+        seats = row * width + (numbers + (numbers // width + 1) * row) % width
+        votes = mix(elected[:, seats] + (seats.astype(np.uint64) + 1 << 8)).astype(np.uint32)
+        carried = [carried[0] | votes, *(more | fewer & votes for fewer, more in pairwise(carried))]
+    return carried[-1]
+
+
+def sketches(elected: np.ndarray) -> np.ndarray:
+    """Four bits of every voter, sixteen voters to a value."""
+    return np.ascontiguousarray(elected[:, ::2] << 4 | elected[:, 1::2] & 15).view(np.uint64)
+
+
+def differing_seats(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Hamming distances between sketches, counted in voters."""
+    differing = some ^ others
+    differing |= differing >> 2
+    differing |= differing >> 1
+    return np.einsum("ij->i", np.bitwise_count(differing & _LOWEST_BITS), dtype=np.int32)

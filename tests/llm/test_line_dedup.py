@@ -6,14 +6,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterspark.llm import line_candidates
 from meterspark.llm.edit_distance import edit_distance, edit_distances, within_edits
 from meterspark.llm.line_dedup import LineMatching, dedup_lines
-from meterspark.llm.simhash import normalise, simhashes
+from meterspark.llm.simhash import differing_seats, elect_voters, normalise, simhashes, sketches
 from meterspark.llm.words import GOLDEN, mix
-from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, passed_through, prose, tuples
+from tests.llm.corpora import ODD_DOCUMENTS, documents, groups_of, in_order, passed_through, prose, tuples
 
 
 def table_distance(one: str, other: str) -> int:
@@ -32,6 +34,15 @@ def mistyped(line: str, seed: object) -> str:
     return line[:place] + chance.choice("0123456789") + line[place + 1 :]
 
 
+def noisy(line: str, edits: int) -> str:
+    """The line with so many made-up typos: characters replaced, left out or added at scattered places."""
+    chance, characters = random.Random(line), list(line)
+    for place in chance.sample(range(len(line)), edits):
+        digit = chance.choice("0123456789")
+        characters[place] = chance.choice([digit, "", characters[place] + digit])
+    return " ".join("".join(characters).split())
+
+
 @settings(deadline=None)
 @given(st.text("a é", max_size=70), st.text("a é", max_size=8), st.text("a é", max_size=70), st.booleans())
 def test_edit_distance_equals_the_full_table(head, middle, tail, related):
@@ -50,12 +61,19 @@ def test_normalising_keeps_letters_and_digits(lines):
 
 def test_each_block_is_the_majority_vote_of_its_grams():
     lines = ["", "abcdefg", "abcdefgh", prose(1, 8), "x", prose(2, 900)]
-    for line, blocks in zip(lines, simhashes(pa.array(lines), 8, 8), strict=True):
-        grams = {int.from_bytes(line[at : at + 8].encode(), "little") for at in range(len(line) - 7)}
-        hashes = np.array(list(grams), np.uint64) * GOLDEN >> 22
+    elected, orders = elect_voters(pa.array(lines), 48), (mix(np.arange(1, 13, dtype=np.uint64)) | 1).astype(np.uint32)
+    for line, voters, blocks in zip(lines, elected, simhashes(elected, range(32), 3), strict=True):
+        padded = f"\n\n\n{line}\n\n\n".encode()
+        grams = [int.from_bytes(padded[at : at + 4], "little") for at in range(len(line) + 3)]
+        hashes = (mix(np.array(grams, np.uint64)) >> 32).astype(np.uint32)
+        for seat, voter in enumerate(voters):
+            start, stop = (len(grams) * part // 4 for part in (seat % 4, seat % 4 + 1))
+            least = (hashes[start : max(stop, start + 1)] * orders[seat // 4]).min(keepdims=True)
+            assert voter == least * GOLDEN >> 56
         for number, block in enumerate(blocks):
-            votes = np.unpackbits(mix(hashes[hashes >> 39 == number]).view(np.uint8)).reshape(-1, 64)
-            assert int(block).bit_count() == (2 * votes.sum(axis=0) > len(votes)).sum()
+            seats = np.array([16 * row + (number + (number // 16 + 1) * row) % 16 for row in range(3)], np.uint64)
+            votes = mix(voters[seats] + 256 * (seats + 1)).tolist()
+            assert block == sum(1 << bit for bit in range(32) if sum(vote >> bit & 1 for vote in votes) >= 2)
 
 
 def test_nearly_all_lines_with_typos_share_a_block_and_unrelated_ones_none():
@@ -63,16 +81,39 @@ def test_nearly_all_lines_with_typos_share_a_block_and_unrelated_ones_none():
     matching = LineMatching()
     # One typo in every 60 characters, and at least one.
     edited = [reduce(mistyped, [(line, n) for n in range(max(1, len(line) // 60))], line) for line in lines]
-    own, changed, own_full, changed_full = (
-        simhashes(pa.array(some), matching.blocks, matching.block_bytes, voters)
-        for voters in (matching.voters, None)
-        for some in (lines, edited)
-    )
-    close = np.bitwise_count(own_full ^ changed_full).sum(axis=1) <= matching.max_differing_bits
+    elected = [elect_voters(pa.array(some), matching.seats) for some in (lines, edited)]
+    own, changed = (simhashes(voters, range(matching.blocks), matching.voters) for voters in elected)
+    close = differing_seats(*map(sketches, elected)) <= matching.max_differing_seats
     assert (((own == changed) & (own != 0)).any(axis=1) & close).mean() >= 0.95
     assert not ((own[1:] == own[:-1]) & (own[1:] != 0)).any()
 
 
+def test_lines_down_to_the_threshold_are_removed_whether_long_or_short(spark):
+    kinds = [(95, 120, 600), (93, 120, 600), (90, 120, 600), (90, 20, 40), (90, 10, 19), (85, 120, 600)]
+    rows, similar = [], {}
+    for doc_id in range(300 * len(kinds)):
+        percent, shortest, longest = kinds[doc_id // 300]
+        line = prose(doc_id, 150)[: random.Random(doc_id).randint(shortest, longest) - 1] + "x"
+        other = noisy(line, len(line) * (100 - percent) // 100)
+        rows.append((doc_id, f"{line}\n{other}", None))
+        if 10 * edit_distance(line, other) <= max(len(line), len(other)):
+            similar.setdefault(doc_id // 300, set()).add(doc_id)
+    found = {doc_id for (doc_id,) in tuples(dedup_lines(documents(spark, rows)).where("removed_lines > 0"), "doc_id")}
+    assert min(len(found & similar[kind]) / 300 for kind in range(5)) >= 0.99
+    assert found <= set.union(*similar.values())
+
+
+@pytest.mark.parametrize("crowd", [line_candidates.CROWD, 2])
+def test_groups_equal_those_found_by_trying_every_pair(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_candidates, "CROWD", crowd)
+    lines = [prose(("family", number), 6 + 4 * number) for number in range(6)]
+    for number in range(90):
+        lines.append(noisy(lines[number], len(lines[number]) * (5 + number % 11) // 100))
+    groups = groups_of(lines, lambda one, other: 10 * edit_distance(one, other) <= max(len(one), len(other)))
+    result = dedup_lines(documents(spark, [(number, line, None) for number, line in enumerate(lines)]))
+    assert tuples(result.where("removed_lines = 0"), "doc_id") == in_order({(min(group),) for group in groups})
+
+
 def test_one_occurrence_of_each_connected_group_stays(spark):
     footer, other = prose("footer", 30), prose("other", 30)
     chain = [prose("chain", 30)]
