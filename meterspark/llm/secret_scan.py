@@ -17,11 +17,20 @@ from meterspark.llm.rows import DOCUMENT_KEY, named, pack, unpack
 from meterspark.operators.relational import derive_once, lookup, summarize
 from meterspark.workspace import distil, materialize, scratch_scope
 
-# A quoted value that is assigned to something, a password in a URL, or any long run of key characters.
+# A value that is assigned to something, with or without quotes, a password in a URL, or a long run of key characters.
 _QUOTED = r"""(?<=["'])(?<=[=:] ?.)[^\s"']{8,}+(?=["'])"""
 _IN_URL = r"(?<=:)[^\s:/@]{6,}+(?=@\w)"
 _RUN = r"(?<![\w+/-])[\w+/-]{16,}+={0,2}"
-CANDIDATE_PATTERN = f"{_QUOTED}|{_IN_URL}|{_RUN}"
+_PLAIN = r"""[^\s"']"""
+# A value ends at a separator that the next setting or white space follows.
+_IN_VALUE = rf"(?:(?![&;,](?:[A-Za-z_][\w.-]*+[=:]|\s|$)){_PLAIN})"
+# An unquoted value must not swallow a URL, the name of another value, or the punctuation behind a run.
+_NAME = rf"""[^\s"'=:]{{0,8}}+[^\s"'=:&;,]*+(?: [=:]|: |://|:{_IN_URL}|[=:](?: ?["']{_PLAIN}|{_IN_VALUE}{{8}}))"""
+_UNQUOTED = (
+    rf"(?<=[=: \t])(?<!\w )(?<=[=:][ \t]{{0,40}})(?![=:]|//|{_NAME}|{_RUN}[.,;)\]}}>]*+(?!{_PLAIN}))"
+    rf"{_PLAIN}{{8}}{_IN_VALUE}*+"
+)
+CANDIDATE_PATTERN = f"{_QUOTED}|{_IN_URL}|{_UNQUOTED}|{_RUN}"
 
 # The characters on each side of a candidate that count as its neighbourhood.
 CONTEXT_CHARS = 40

@@ -56,6 +56,24 @@ def test_candidates_are_located_exactly(spark):
         assert text[: row.start].endswith(row.before) and text[row.start :].startswith(row.candidate + row.after)
 
 
+def test_unquoted_values_are_candidates_and_hide_no_others(spark):
+    expected = {
+        "password=Xk29fLq8!7": ["Xk29fLq8!7"],
+        "API_KEY: Keystone77zz\r\npwd:   \thunter2! next": ["Keystone77zz", "hunter2!"],
+        "pwd = hunter2 unassigned": [],
+        "a=b&pwd=Xk&9f=Lq8!7&user=somebody, and": ["Xk&9f=Lq8!7", "somebody"],
+        "DB=postgres://me:s3cr3t!@host": ["s3cr3t!"],
+        "set: api_token = 'hunter2!x' or: password: hunter3!x": ["hunter2!x", "hunter3!x"],
+        f"(key={'Ab3' * 6}). key={'Ab3' * 6}!7": ["Ab3" * 6, "Ab3" * 6 + "!7"],
+        f"key={'a!' * 30_000}": ["a!" * 30_000],
+    }
+    docs = documents(spark, [(doc_id, text, None) for doc_id, text in enumerate(expected)])
+    found = find_candidates(docs).orderBy("start").collect()
+    for doc_id, (text, values) in enumerate(expected.items()):
+        located = [(row.start, row.candidate) for row in found if row.doc_id == doc_id]
+        assert located == [(text.index(value), value) for value in values]
+
+
 def test_features_of_a_hand_worked_candidate(spark):
     findings = small_table(spark, [(None, "API_KEY: ", "Keystone77zz", None, True)], FINDING)
     row = describe_candidates(findings, small_table(spark, zip(["keys", "stone", "ton"]), "word string")).first()
