@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterspark.llm.batches import use_small_batches
-from meterspark.llm.bpe import encode
+from meterspark.llm.bpe import decode, encode
 from meterspark.llm.jobs import MIN_QUALITY, MIXTURE, quality_model, read_corpus, vocabulary
 from meterspark.llm.line_dedup import dedup_lines
 from meterspark.llm.minhash import drop_near_duplicates
@@ -44,9 +44,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number; decoding them gives the text back."""
+    """Replace each text by its ``token_ids``, their number, and the SHA-256 of what they decode to."""
     use_small_batches(spark)
-    return encode(docs, vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
+    tokens = vocabulary()
+    coded = decode(encode(set_aside(docs), tokens), tokens)
+    return unpack(
+        coded, token_ids="token_ids", n_tokens="bigint(size(token_ids))", decoded_sha256="sha2(decoded, 256)"
+    ).drop("text")
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The jobs that have an SQL definition return what it does, and the pipeline's stages take effect."""
 
+import hashlib
+
 import duckdb
 import pandas as pd
 import pytest
@@ -53,8 +55,16 @@ def test_every_stage_takes_odd_rows(spark, sample_corpus, stage):
     assert all(passed_through(row) and row.score == row.removed_lines == row.copy_no == "own" for row in result)
 
 
+def test_tokenizing_decodes_the_ids_again(spark, sample_corpus):
+    docs = documents(spark, ODD_DOCUMENTS).selectExpr("*", "'own' AS decoded")
+    result = corpus_pipeline.tokenize(spark, docs, sample_corpus)
+    expected = [(doc_id, hashlib.sha256((text or "").encode()).hexdigest(), "own") for doc_id, text, _ in ODD_DOCUMENTS]
+    assert tuples(result, "doc_id", "decoded_sha256", "decoded") == in_order(expected)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, sample_corpus, tmp_path):
     for table in ("documents", "labels"):
         spark.read.parquet(f"{sample_corpus}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.isEmpty() and result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
+    assert result.isEmpty()
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens", "decoded_sha256"]
