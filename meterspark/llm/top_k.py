@@ -22,8 +22,8 @@ CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 8192, 16384
 QUERIES_PER_SCAN = 128
 # The bounds are brought up to date when these shares of the lists have been read.
 READ_SHARES = (0, 1 / 16, 1 / 2, 3 / 4, 7 / 8, 15 / 16, 31 / 32, 1)
-# Below this squared length, no inner product of two vectors overflows a 64-bit integer.
-MAX_SQUARED_LENGTH = 9.2e18
+# Any inner product of whole doubles fits in this many bytes.
+_WIDE_BYTES = 264
 
 
 class SortedLists:
@@ -70,12 +70,22 @@ def scan_top_k(lists: SortedLists, queries: np.ndarray, k: int) -> tuple[np.ndar
         known[holder, dimension], unread[holder, dimension] = values[entry, dimension], False
     scores = queries @ known[live].T
     best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    return live[best], np.take_along_axis(scores, best, axis=1).astype(np.int64), depth
+    return live[best], np.take_along_axis(scores, best, axis=1), depth
+
+
+def _scored(askers: np.ndarray, found: np.ndarray, scores: np.ndarray) -> pa.Table:
+    """Each score as a 64-bit ``score``, or else as ``wide`` bytes that sort as it does, either side of byte 0x80."""
+    fits = (scores >= -(2**63)) & (scores < 2**63)
+    wide = [None] * len(scores)
+    for place in np.flatnonzero(~fits):
+        wide[place] = (scores[place] + 256**_WIDE_BYTES // 2).to_bytes(_WIDE_BYTES)
+    narrow = pa.array(np.where(fits, scores, 0).astype(np.int64), mask=~fits)
+    return pa.table({"query_id": askers, "vec_id": found, "score": narrow, "wide": pa.array(wide, pa.binary())})
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(candidates):
-        return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.zeros(0, np.int64)))
+        return _scored(*np.zeros((3, 0), np.int64))
     (query_ids, asking), (ids, offered) = (
         [side[name].combine_chunks().flatten() for name in ("ids", "vectors")] for side in (queries, candidates)
     )
@@ -83,22 +93,24 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     query_ids, ids = query_ids.to_numpy(), ids.to_numpy()[by_id]
     both = as_matrix(pa.concat_arrays([asking, offered]))
     # Doubles are fast, and exact as long as every sum stays below 2 ** 53. Python's integers always are.
-    both = both.astype(np.float64 if both.shape[1] * int(np.abs(both).max()) ** 2 < 2**53 else object)
+    if both.shape[1] * int(np.abs(both).max()) ** 2 >= 2**53:
+        both = np.frompyfunc(int, 1, 1)(both)
     weights, lists = both[: len(asking)], SortedLists(both[len(asking) :][by_id])
     # One more than k are found, since the query's own row may be among them.
     lots = np.array_split(weights, math.ceil(len(weights) / QUERIES_PER_SCAN))
     scans = [scan_top_k(lists, lot, k + 1) for lot in lots]
     winners, scores = (np.concatenate([scan[part] for scan in scans]) for part in (0, 1))
     askers, found = np.repeat(query_ids, winners.shape[1]), ids[winners].ravel()
-    return pa.table({"query_id": askers, "vec_id": found, "score": scores.ravel()}).filter(askers != found)
+    return _scored(askers, found, scores.ravel()).filter(askers != found)
 
 
 def _quantised(embeddings: DataFrame, is_query: Column, scale: int) -> DataFrame:
     marked = embeddings.select("vec_id", "embedding", is_query.alias("asks"))
     usable = marked.where(f"vec_id IS NOT NULL AND {IS_FINITE}")
-    vectors = derive_once(usable, vector=f"transform(embedding, x -> floor({scale} * double(x)))")
-    bounded = vectors.where(f"aggregate(vector, 0D, (total, x) -> total + double(x) * x) < {MAX_SQUARED_LENGTH}")
-    return summarize(bounded, ["vec_id"], vector="min(vector)", asks="any(asks)")
+    # Large doubles are whole already, and flooring would cut them to 64 bits.
+    scaled = f"transform(embedding, x -> {scale} * double(x))"
+    vectors = derive_once(usable, vector=f"transform({scaled}, x -> if(abs(x) < {2**53}D, double(floor(x)), x))")
+    return summarize(vectors, ["vec_id"], vector="min(vector)", asks="any(asks)")
 
 
 def _dealt(vectors: DataFrame, side: str, blocks: int, other_side: str, other_blocks: int) -> DataFrame:
@@ -123,11 +135,12 @@ def top_k_search(
 
     Each component x becomes ``floor(scale * x)``, and the score is the integer inner product. Ties go to
     the lesser id, and a query with fewer than k candidates gets them all. ``block_rows`` gives the sizes of
-    the blocks of queries and candidates, on which no result depends.
+    the blocks of queries and candidates, on which no result depends. Ranks are exact for large vectors too;
+    a score that does not fit a 64-bit integer is reported as null, at its rank.
 
-    Rows with a null id take no part, nor do vectors that are null, hold null or non-finite components, or
-    are so large that their scores could overflow. A shorter vector is filled up with zeros. Of rows with
-    the same id, the least vector counts once. Other columns are ignored; an empty table gives no rows.
+    Rows with a null id take no part, nor do vectors that are null or hold null or non-finite components.
+    A shorter vector is filled up with zeros. Of rows with the same id, the least vector counts once. Other
+    columns are ignored; an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -137,10 +150,11 @@ def top_k_search(
     tile = ("query_block", "candidate_block")
     queries = _dealt(vectors.where("asks"), "query_block", query_blocks, "candidate_block", candidate_blocks)
     candidates = _dealt(vectors, "candidate_block", candidate_blocks, "query_block", query_blocks)
+    schema = "query_id bigint, vec_id bigint, score bigint, wide binary"
     found = (
         queries.groupBy(*tile)
         .cogroup(candidates.groupBy(*tile))
-        .applyInArrow(lambda some, block: _search_block(some, block, k), "query_id bigint, vec_id bigint, score bigint")
+        .applyInArrow(lambda some, block: _search_block(some, block, k), schema)
     )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY coalesce(wide, X'80') DESC, score DESC, vec_id) AS rank"
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")

@@ -18,7 +18,7 @@ def best_by_trying_all(rows: dict[int, list[float]], k: int) -> list[tuple]:
         others = whole.keys() - {query_id}
         scores = [(-sum(map(int.__mul__, whole[query_id], whole[other])), other) for other in others]
         found += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
-    return in_order(found)
+    return in_order((*row, score if -(2**63) <= score < 2**63 else None) for *row, score in found)
 
 
 @settings(deadline=None)
@@ -41,12 +41,21 @@ def test_a_scan_stops_early_and_then_completes_the_winners_scores():
 def test_blocks_and_odd_rows_do_not_change_the_result(spark):
     usable = dict(enumerate(np.random.default_rng(1).normal(size=(120, 6)).astype(np.float32).tolist()))
     usable |= dict.fromkeys(range(200, 230), [2.0] * 6) | {300: [0.0] * 6, 310: [1.5], 320: [], 330: [2.0**20 + 1] * 6}
-    unusable = [(400, None), (410, [1.0, None]), (420, [math.nan]), (430, [-math.inf]), (440, [3e38]), (None, [9.0])]
+    usable[440] = [float(np.float32(3e38))]
+    unusable = [(400, None), (410, [1.0, None]), (420, [math.nan]), (430, [-math.inf]), (None, [9.0])]
     rows = [(*row, None) for row in [*usable.items(), (10, usable[10]), (310, [7.0]), *unusable]]
     found = top_k_search(vectors(spark, rows), F.col("vec_id") % 10 == 0, block_rows=(8, 30))
     assert tuples(found) == best_by_trying_all(usable, 10)
 
 
+def test_large_vectors_ask_and_are_found_at_their_exact_ranks(spark):
+    rows = {0: [1.0, 2.0], 1: [4e6, 0.0], 2: [0.0, -1.0], 10: [5e6, 1.0], 20: [-(2.0**100), 1.0]}
+    rows |= {3: [2.0**100, 1.0], 4: [2.0**100, 2.0], 5: [2.0**43], 6: [-(2.0**43)], 7: [-(2.0**43), -1.0]}
+    found = tuples(top_k_search(vectors(spark, [(*row, None) for row in rows.items()]), F.col("vec_id") % 10 == 0))
+    assert found == best_by_trying_all(rows, 10)
+    assert {(0, 1, 4, None), (0, 2, 3, None), (0, 5, 1, 4_000_000 << 20), (0, 7, 6, -(2**63))} <= set(found)
+
+
 def test_a_query_gets_all_candidates_if_there_are_few(spark):
     pair = vectors(spark, [(0, [1.0], 0), (1, [-0.0001], 0)])
     assert tuples(top_k_search(pair, F.col("vec_id") == 0)) == [(0, 1, 1, -1024)]
