@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from meterspark.llm.batches import offsets_of, use_small_batches
 from meterspark.llm.bpe import Vocabulary, decode, encode, read_vocabulary
 from meterspark.llm.language_model import train_language_model
+from meterspark.llm.lexical_search import build_index
 from meterspark.llm.line_dedup import dedup_lines
 from meterspark.llm.minhash import near_duplicate_groups
 from meterspark.llm.mixing import Mixture, plan_mix
+from meterspark.llm.passage_dedup import remove_repeated_passages
 from meterspark.llm.pivot_index import near_duplicate_vectors
 from meterspark.llm.quality import QualityModel, fit_quality_model
 from meterspark.llm.sharding import SHARD_BYTES, TEXT_BYTES, build_directory, write_shards
 from meterspark.llm.top_k import top_k_search
-from meterspark.operators.relational import lookup
+from meterspark.llm.vector_codes import fit_product_code
+from meterspark.operators.relational import lookup, summarize
 from meterspark.sources.tables import table_path
-from meterspark.workspace import new_folder
+from meterspark.workspace import materialize, new_folder
 
 MIN_QUALITY = 0.7
 MIXTURE = Mixture(weights=(5, 2, 1))
@@ -33,7 +36,7 @@ LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 10 = 0"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Scan ``documents``, ``labels`` or ``embeddings``, in a session that is fit for long texts."""
+    """Scan ``documents``, ``labels``, ``benchmark`` or ``embeddings``, in a session fit for long texts."""
     use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, table))
 
@@ -128,3 +131,31 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of one label whose cosine is at least 0.93."""
     return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def dedup_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what is left of each document once all 50-byte strings that an earlier one holds are removed."""
+    return remove_repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_bytes - length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, as candidates for contamination."""
+    return build_index(read_corpus(spark, data_dir)).search(read_corpus(spark, data_dir, "benchmark"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code every embedding in 16 bytes, with its error and that of its label; either is null beyond 64 bits."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    code = fit_product_code(embeddings)
+    coded = materialize(code.encode(embeddings).select("vec_id", "label", "code", "error"), "codes")
+    totals = summarize(coded, ["label"], label_error="if(every(error IS NOT NULL), try_sum(error), NULL)")
+    digest = hashlib.sha256(",".join(map(str, code.codebooks.flat)).encode()).hexdigest()
+    return lookup(coded, totals, ["label"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )

@@ -7,17 +7,17 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from meterspark.definitions import definition
+from meterspark.definitions import definition, has_definition
 from meterspark.llm import jobs
 from meterspark.llm.bpe import decode
 from meterspark.workspace import materialize
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, passed_through, prose, tuples
 
 
-@pytest.mark.parametrize("name", ["search_embeddings", "group_near_duplicates", "group_near_duplicate_vectors"])
+@pytest.mark.parametrize("name", [name for name in vars(jobs) if has_definition(name)])
 def test_job_matches_its_definition(spark, sample_corpus, name):
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             database.read_parquet(f"{sample_corpus}/{table}.parquet").create_view(table)
         expected, result = database.sql(definition(name)), getattr(jobs, name)(spark, sample_corpus)
         assert result.columns == expected.columns and tuples(result) == in_order(expected.fetchall())
