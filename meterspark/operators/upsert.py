@@ -120,13 +120,17 @@ def shift_short_term(short_term: DataFrame, anchors: DataFrame) -> DataFrame:
 def import_changes(
     readings: DataFrame, sensors: DataFrame, hourly: DataFrame, short_term: DataFrame, rules: ImportRules
 ) -> DataFrame:
-    """What an import does to both tables: per ``grain`` and row, the ``action`` to insert it or update its sum."""
+    """What an import does to both tables: per ``grain`` and row, the ``action`` to insert it or update its sum.
+
+    The measures are as they will be stored, and ``old_sum`` is the sum before.
+    """
+    columns = (*ROW, "action", "created_ts", "state", "old_sum", "sum")
     timeline = build_timeline(readings, sensors, hourly.select(*TIMELINE_INPUT, "created_ts"), rules)
-    changed = rebuilt_rows(timeline, rules).where("action != 'keep'")
-    upserts = materialize(changed.select(*ROW, "action", "created_ts", "state", "sum"), "upserts")
+    changed = rebuilt_rows(derive(timeline, old_sum="sum"), rules).where("action != 'keep'")
+    upserts = materialize(changed.select(*columns), "upserts")
     shifted = _with_shifted_sum(short_term, find_anchors(upserts, short_term)).where("new_sum != sum")
-    updates = shifted.selectExpr(*ROW, "'update' AS action", "new_sum AS sum", "'short_term' AS grain")
-    return union([derive(upserts, grain="'hourly'"), updates])
+    updates = derive(shifted, action="'update'", old_sum="sum", sum="new_sum").select(*columns)
+    return union([derive(upserts, grain="'hourly'"), derive(updates, grain="'short_term'")])
 
 
 def measure_offsets(hourly: DataFrame, short_term: DataFrame) -> DataFrame:

@@ -4,13 +4,25 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterspark.operators.relational import derive, union
+from meterspark.operators.relational import derive, summarize, union
 from meterspark.schemas import GRAINS
 from meterspark.sources.tables import table_path
 from meterspark.sources.targets import Draft, Release, Target
 
 log = logging.getLogger(__name__)
 
+# The values that a run wants are covered by about this many ranges, which scans can skip to.
+RANGES = 16
+
+
+def near(wanted: DataFrame, column: str) -> str:
+    """A condition that holds for all values of a numeric column, and for little else."""
+    value = f"floor({column})"
+    width = wanted.selectExpr(f"coalesce(max({value}) div {RANGES} - min({value}) div {RANGES}, 0) + 1").first()[0]
+    slotted = derive(wanted, slot=f"{value} div {width}")
+    slots = summarize(slotted, ["slot"], low=f"min({value})", high=f"max(ceil({column}))")
+    return " OR ".join(f"({column} >= {low} AND {column} <= {high})" for _, low, high in slots.collect()) or "false"
+
 
 def adopt_originals(draft: Draft, data_dir: str, **originals: DataFrame) -> None:
     """Let tables of a data folder serve in a draft, without copying them."""

@@ -70,6 +70,10 @@ class Release:
         """The folder of a table, or set of files, that was written whole."""
         return self._contents.folders[table][WHOLE]
 
+    def schema(self, table: str) -> StructType:
+        """The fields of a table."""
+        return StructType.fromJson(self._contents.schemas[table])
+
     def has_runs(self, table: str) -> bool:
         """Whether a table's folders may be merged or outvoted by later releases."""
         return table in self._contents.runs
@@ -77,7 +81,7 @@ class Release:
     def _scan(self, table: str, parts: Collection[str], more_fields: str | None = None) -> DataFrame:
         spark = self.target.spark
         more = StructType.fromDDL(more_fields) if more_fields else ()
-        schema = StructType([*StructType.fromJson(self._contents.schemas[table]), *more])
+        schema = StructType([*self.schema(table), *more])
         folders = [self.parts(table)[part] for part in parts]
         return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
@@ -100,7 +104,8 @@ class Release:
 class Draft(Release):
     """The next release. It starts as a copy of the current one and is invisible until committed."""
 
-    def _new_folder(self, table: str) -> str:
+    def new_folder(self, table: str) -> str:
+        """An unused path for data of a table."""
         return f"{self.target.location}/data/{table}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
 
     def _record(self, table: str, schema: StructType, folders: dict[str, str]) -> None:
@@ -111,20 +116,24 @@ class Draft(Release):
         """Let existing Parquet data serve as a table, without copying it."""
         self._record(table, schema, {WHOLE: path})
 
+    def adopt_parts(self, table: str, folders: dict[str, str], schema: StructType) -> None:
+        """Let existing Parquet folders add or replace named parts of a table."""
+        self._record(table, schema, self.parts(table) | folders)
+
     def inherit(self, table: str, source: Release) -> None:
         """Take over a table from another target's release, without copying it."""
-        self._record(table, StructType.fromJson(source._contents.schemas[table]), dict(source.parts(table)))
+        self._record(table, source.schema(table), dict(source.parts(table)))
         if source.has_runs(table):
             self._contents.runs[table] = deepcopy(source._contents.runs[table])
 
     def reserve(self, name: str) -> str:
         """A new folder for files that the caller writes; it replaces the earlier one of that name."""
-        self._contents.folders[name] = {WHOLE: self._new_folder(name)}
+        self._contents.folders[name] = {WHOLE: self.new_folder(name)}
         return self.folder(name)
 
     def write(self, table: str, rows: DataFrame, part: object | None = None) -> DataFrame:
         """Replace a table, or add or replace one named part of it. Returns a scan of what was written."""
-        folder = self._new_folder(table)
+        folder = self.new_folder(table)
         rows.write.parquet(folder)
         if part is None:
             self.withdraw(table)
@@ -137,7 +146,7 @@ class Draft(Release):
         return self.write(table, rows, part=uuid.uuid4().hex)
 
     def _write_run(self, table: str, rows: DataFrame) -> str:
-        folder, name = self._new_folder(table), uuid.uuid4().hex
+        folder, name = self.new_folder(table), uuid.uuid4().hex
         rows.write.parquet(folder)
         self._contents.folders[table][name] = folder
         self._contents.runs[table]["sizes"][name] = Folder(self.target.spark, folder).size()

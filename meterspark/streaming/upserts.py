@@ -5,15 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from meterspark.operators.relational import derive, lookup, small_table, summarize, union
+from meterspark.operators.relational import derive, lookup, small_table, union
+from meterspark.plans.publishing import near
 from meterspark.sources.tables import growing_folders, stream_folders
 from meterspark.sources.targets import Draft, Release, Target
 from meterspark.workspace import scratch_scope
 
 # How often a running stream looks for newly published parts of its input.
 POLL_SECONDS = 30
-# A batch's values in a column are covered by about this many ranges, which scans can skip to.
-RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -31,21 +30,12 @@ class StreamOptions:
     interval: str | None = None
 
 
-def _near(wanted: DataFrame, column: str) -> str:
-    """A condition that holds for all values of a numeric column, and for little else."""
-    value = f"floor({column})"
-    width = wanted.selectExpr(f"coalesce(max({value}) div {RANGES} - min({value}) div {RANGES}, 0) + 1").first()[0]
-    slotted = derive(wanted, slot=f"{value} div {width}")
-    slots = summarize(slotted, ["slot"], low=f"min({value})", high=f"max(ceil({column}))")
-    return " OR ".join(f"({column} >= {low} AND {column} <= {high})" for _, low, high in slots.collect()) or "false"
-
-
 def stored_rows(draft: Draft, table: str, wanted: DataFrame, along: str = "site_id") -> DataFrame:
     """A table's rows that match a row of ``wanted``, whose columns must be among the table's keys.
 
     Only the stretches of the key ``along`` that are wanted get read.
     """
-    return lookup(draft.read(table, _near(wanted, along)), wanted.distinct(), wanted.columns, "left_semi")
+    return lookup(draft.read(table, near(wanted, along)), wanted.distinct(), wanted.columns, "left_semi")
 
 
 def with_stored(draft: Draft, table: str, rows: DataFrame, keys: Sequence[str], along: str = "site_id") -> DataFrame:

@@ -45,11 +45,15 @@ def run_sql(query: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
             if table in replacements:
                 database.register(table, replacements[table])
                 continue
-            shown = (
+            shown = [
                 f"if(isfinite({name}), {name}, NULL) AS {name}" if kind == "double" else name
                 for name, kind in columns.items()
-            )
-            database.execute(f"CREATE VIEW {table} AS SELECT {', '.join(shown)} FROM '{data_dir}/{table}.parquet'")
+            ]
+            stored = f"'{data_dir}/{table}.parquet'"
+            if table == "readings":
+                has_load_times = "loaded_at" in database.sql(f"FROM {stored}").columns
+                shown.append("loaded_at" if has_load_times else "NULL::TIMESTAMP AS loaded_at")
+            database.execute(f"CREATE VIEW {table} AS SELECT {', '.join(shown)} FROM {stored}")
         return pa.table(database.sql(query))
 
 
