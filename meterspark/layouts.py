@@ -19,6 +19,9 @@ CONTAINERS = {
     "archive": ("binary", ".zip"),
 }
 
+# In a bulk delivery, filters can test the name of a row's file as if it were a column.
+FILE_NAME = "(file name)"
+
 
 @dataclass(frozen=True)
 class RowFilter:
@@ -67,6 +70,8 @@ class Layout:
         Where the data lies: a workbook's sheet by name or place, the keys that lead to a JSON
         array, or the zip inside a zip. The fields of an archive's members go by their place, as
         ``time``, ``value``, ``value_2`` and so on, and ``member`` is the member's name.
+    site_column
+        In a bulk delivery, whose files hold many households, the column with each row's site id.
     whole_history
         Each upload repeats all earlier ones, so only a site's latest readable file counts,
         whatever its name.
@@ -91,6 +96,7 @@ class Layout:
     sheet: str | int = 0
     record_path: tuple[str, ...] = ()
     inner_archive: str | None = None
+    site_column: str | None = None
     whole_history: bool = False
     step: Callable[[DataFrame], DataFrame] | None = None
     step_numbers: tuple[str, ...] = ()
@@ -134,7 +140,8 @@ class Layout:
     @property
     def columns(self) -> tuple[str, ...]:
         """All columns to pick from a file, the time columns first."""
-        return self._in_file((*self.time_columns, *self.number_columns, *self.label_columns))
+        site_columns = [self.site_column] if self.site_column else []
+        return self._in_file((*self.time_columns, *self.number_columns, *self.label_columns, *site_columns))
 
     def _in_file(self, names) -> tuple[str, ...]:
         return tuple(name for name in dict.fromkeys(names) if name not in self.step_adds)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.operators.relational import derive, lookup, summarize
 
@@ -15,6 +15,11 @@ ALL_SITES = "true"
 SALTS_PER_TASK = 8
 
 
+def could_be_crowded(spark: SparkSession, most_rows: int) -> bool:
+    """Whether a site with at most so many rows can count as crowded at all."""
+    return most_rows > int(spark.conf.get(ROW_LIMIT_SETTING, None) or NEVER_CROWDED)
+
+
 def crowded_sites(rows: DataFrame, stands_for: str = "1") -> str | None:
     """A condition on ``site_id`` that holds for every crowded site, or ``None`` if there is none.
 

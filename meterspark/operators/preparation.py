@@ -1,6 +1,8 @@
 """From the records of provider exports to cumulative series, with an account of what was left out."""
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -8,10 +10,13 @@ from meterspark.functions.numbers import from_parts, rest_part, whole_part
 from meterspark.functions.text import choose, identifier, literal, literals
 from meterspark.functions.times import HOUR, hour_start, whole_seconds
 from meterspark.layouts import Channel, Layout
-from meterspark.operators.crowding import ALL_SITES, salted_join
+from meterspark.operators.crowding import ALL_SITES, could_be_crowded, crowded_sites, salted_join
 from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.operators.series import TimeSeries
 from meterspark.sources.records import IS_DATA, IS_FILE, IS_TIMED, number_cell, text_cell
+from meterspark.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 SOURCE = ("site_id", "layout")
 PREPARED_SERIES = (*SOURCE, "channel", "resolution")
@@ -19,6 +24,24 @@ FILE_ORDER = ("file_id", "position")
 FILE_FAULT = "CASE WHEN misnamed THEN 'wrong_extension' WHEN status != 'ok' THEN status END"
 
 
+class Prepared(NamedTuple):
+    """The ``rows`` of some series, the ``issues`` met on the way, and the condition for their ``crowded`` sites."""
+
+    rows: DataFrame
+    issues: DataFrame
+    crowded: str | None
+
+    def along_with(self, other: "Prepared") -> "Prepared":
+        """Both together."""
+        crowded = " OR ".join(filter(None, (self.crowded, other.crowded)))
+        rows, issues = union([self.rows, other.rows]), union([self.issues, other.issues])
+        return Prepared(rows, issues, f"({crowded})" if crowded else None)
+
+    def with_issues(self, more: DataFrame) -> "Prepared":
+        """The same series, with further issues to report."""
+        return self._replace(issues=union([self.issues, more]))
+
+
 def layout_rows(records: DataFrame, layout: Layout, raw_times: bool = False) -> DataFrame:
     """One layout's data rows with their columns by name, after the layout's own step.
 
@@ -35,12 +58,18 @@ def layout_rows(records: DataFrame, layout: Layout, raw_times: bool = False) ->
 
 
 def split_channels(rows: DataFrame, layout: Layout, channels: Sequence[Channel]) -> DataFrame:
-    """One row per data row and channel whose filters it passes, in a single pass over the rows."""
-    outlets = ", ".join(
-        f"{literals((channel.name, channel.resolution, channel.column))}, double({identifier(channel.column)}), "
-        + (" AND ".join(row_filter.condition for row_filter in channel.filters) or "true")
-        for channel in channels
-    )
+    """One row per data row and channel whose filters it passes, in a single pass over the rows.
+
+    If the rows list the columns that their site has in ``_found``, channels of other columns are left out.
+    """
+
+    def outlet(channel: Channel) -> str:
+        tests = [row_filter.condition for row_filter in channel.filters]
+        tests.append(f"array_contains(_found, {literal(channel.column)})" if "_found" in rows.columns else "true")
+        names = literals((channel.name, channel.resolution, channel.column))
+        return f"{names}, double({identifier(channel.column)}), {' AND '.join(tests)}"
+
+    outlets = ", ".join(map(outlet, channels))
     return (
         rows.selectExpr(
             "site_id",
@@ -69,12 +98,16 @@ def _whole_history(layouts: Sequence[Layout]) -> str:
 
 
 def judge_sources(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Per site and layout: whether it is ``refused``, the columns ``found``, and the ``only_file`` that counts."""
+    """Per site and layout: whether it is ``refused``, the columns ``found``, and the ``only_file`` that counts.
+
+    Its records are counted on the way, in ``n_records``.
+    """
     whole_history = _whole_history(layouts)
     added = choose("layout", {layout.name: f"array({literals(layout.step_adds)})" for layout in layouts})
     return summarize(
-        records.where(IS_FILE),
+        records,
         SOURCE,
+        n_records="count(*)",
         refused=f"max(misnamed) AND NOT {whole_history}",
         found=f"array_union(flatten(collect_set(columns)), {added})",
         only_file=f"max(file_id) FILTER (WHERE status = 'ok' AND {whole_history})",
@@ -94,17 +127,23 @@ def prepare_series(
     file would be wrong from there on. A channel is absent if none of the site's files has its column.
     Both are read from ``sources``, which :func:`judge_sources` makes.
     """
-    accepted = "NOT refused AND array_contains(found, value_column) AND coalesce(file_id = only_file, true)"
+
+    def accepted(layout: Layout) -> DataFrame:
+        verdicts = sources.where(f"layout = {literal(layout.name)} AND NOT refused")
+        needed = verdicts.selectExpr("site_id", "found AS _found", "only_file AS _only_file")
+        rows = layout_rows(records, layout, raw_times)
+        judged = salted_join(rows, needed, ["site_id"], crowded, spread_by=", ".join(FILE_ORDER))
+        return judged.where("coalesce(file_id = _only_file, true)")
+
     parts = []
     for accumulated in (False, True):
         splits = [
-            split_channels(layout_rows(records, layout, raw_times), layout, channels)
+            split_channels(accepted(layout), layout, channels)
             for layout in layouts
             if (channels := [channel for channel in layout.channels if channel.accumulate == accumulated])
         ]
         if splits:
-            judged = salted_join(union(splits), sources, SOURCE, crowded, spread_by="file_id")
-            rows = judged.where(accepted).select(*PREPARED_SERIES, "ts", "value", *FILE_ORDER)
+            rows = union(splits).select(*PREPARED_SERIES, "ts", "value", *FILE_ORDER)
             parts.append(accumulate(rows, crowded) if accumulated else rows)
     return union(parts)
 
@@ -116,7 +155,10 @@ def preparation_issues(records: DataFrame, sources: DataFrame, layouts: Sequence
         WHEN status != 'ok' THEN status
         WHEN file_id < only_file THEN 'superseded'
     END"""
-    files = derive(lookup(records.where(IS_FILE), sources, SOURCE), issue=file_issue)
+    if any(layout.whole_history for layout in layouts):
+        files = derive(lookup(records.where(IS_FILE), sources, SOURCE), issue=file_issue)
+    else:
+        files = derive(records.where(IS_FILE), issue=FILE_FAULT)
     faulty = union([files, derive(records.where(IS_DATA), issue="time_fault")]).where("issue IS NOT NULL")
     in_files = summarize(faulty, [*SOURCE, "file_id", "issue"], row_count=f"nullif(count_if({IS_DATA}), 0)")
 
@@ -135,6 +177,18 @@ def preparation_issues(records: DataFrame, sources: DataFrame, layouts: Sequence
     return union([in_files, in_sources])
 
 
+def prepare_records(records: DataFrame, layouts: Sequence[Layout], raw_times: bool = False) -> Prepared:
+    """Judge and prepare stored records. One pass finds the verdicts, the layouts present and the sites' sizes."""
+    sources = materialize(judge_sources(records, layouts), "sources")
+    largest = dict(summarize(sources, ["layout"], n_records="max(n_records)").collect())
+    if absent := [layout.name for layout in layouts if layout.name not in largest]:
+        log.warning("No file matches the layouts %s", ", ".join(absent))
+    counted = could_be_crowded(records.sparkSession, sum(largest.values()))
+    crowded = crowded_sites(sources.dropna(subset="site_id"), "n_records") if counted else None
+    series = prepare_series(records, sources, layouts, crowded, raw_times)
+    return Prepared(series, preparation_issues(records, sources, layouts), crowded)
+
+
 def hourly_intervals(records: DataFrame, layout: Layout, column: str) -> DataFrame:
     """Per site and UTC hour, the ``usage`` in a column of interval rows and its running total, ``value``.
 

@@ -5,7 +5,6 @@ Each release holds the table ``series``, one ``epoch,value`` file per series (li
 Runs on one target add up: each replaces only the sites and layouts for which it yields something.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from meterspark import presets
 from meterspark.functions.times import PeakHours
 from meterspark.layouts import Layout
-from meterspark.operators.crowding import crowded_sites
 from meterspark.operators.preparation import (
     FILE_ORDER,
     PREPARED_SERIES,
     SOURCE,
+    Prepared,
     hourly_intervals,
-    judge_sources,
-    preparation_issues,
-    prepare_series,
+    prepare_records,
 )
-from meterspark.operators.relational import derive, union
+from meterspark.operators.relational import derive
 from meterspark.operators.upload_checks import unknown_layouts
 from meterspark.plans.publishing import report_issues
 from meterspark.schemas import CHANNEL, SERIES
@@ -34,20 +31,11 @@ from meterspark.sources.targets import Draft, Target
 from meterspark.sources.uploads import Uploads, read_uploads
 from meterspark.workspace import materialize, scratch_scope
 
-log = logging.getLogger(__name__)
-
 ALL_LAYOUTS = tuple(presets.LAYOUTS.values())
 
 
-def prepare_uploads(
-    draft: Draft,
-    uploads: Uploads,
-    layouts: Sequence[Layout],
-    sites: DataFrame | None = None,
-    raw_times: bool = False,
-    keep_vanished: bool = False,
-) -> DataFrame:
-    """Prepare the uploads of some layouts into a draft, and return the new series. Each file is decoded once.
+def publish_series(draft: Draft, prepared: Prepared, keep_vanished: bool = False) -> DataFrame:
+    """Add prepared series, their files and their report to a draft as one run; returns the rows as written.
 
     Where a site and layout yield fewer series than in an earlier run, the others are withdrawn, unless
     ``keep_vanished``.
@@ -55,28 +43,31 @@ def prepare_uploads(
     if not draft.has_runs(MANIFEST):
         draft.withdraw("series", MANIFEST)
     run_no = draft.notes["run_no"] = draft.notes.get("run_no", 0) + 1
+    series = draft.upsert("series", derive(prepared.rows, ts="double(ts)"), PREPARED_SERIES)
+    files = derive(write_series_folder(draft, series, FILE_ORDER, prepared.crowded), run_no=str(run_no))
+    had_series, written = MANIFEST in draft, draft.upsert(MANIFEST, files, PREPARED_SERIES)
+    if had_series and not keep_vanished:
+        vanished = draft.read(MANIFEST).where(f"run_no < {run_no}").join(written, list(SOURCE), "left_semi")
+        for table in ("series", MANIFEST):
+            draft.upsert(table, draft.read(table, "false"), PREPARED_SERIES, outdated=vanished)
+    report_issues(draft, "preparation_issues", prepared.issues)
+    return series
+
+
+def decode_once(uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame | None) -> DataFrame:
+    """The stored records of some layouts' uploads."""
+    records = read_records(uploads, layouts, sites).drop("line")
+    return materialize(records, "records", partition_by="layout" if len(layouts) > 1 else None)
+
+
+def prepare_uploads(
+    draft: Draft, uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame | None = None, raw_times: bool = False
+) -> DataFrame:
+    """Prepare the uploads of some layouts into a draft, and return the new series."""
     with scratch_scope(draft.target.spark):
-        records = read_records(uploads, layouts, sites).drop("line")
-        records = materialize(records, "records", partition_by="layout" if len(layouts) > 1 else None)
-        sources = materialize(judge_sources(records, layouts), "sources")
-        present = {row.layout for row in sources.select("layout").distinct().collect()}
-        absent = [layout.name for layout in layouts if layout.name not in present]
-        if absent:
-            log.warning("No file matches the layouts %s", ", ".join(absent))
-        draft.notes["layouts_without_files"] = absent
-
-        crowded = crowded_sites(records)
-        prepared = derive(prepare_series(records, sources, layouts, crowded, raw_times), ts="double(ts)")
-        series = draft.upsert("series", prepared, PREPARED_SERIES)
-        files = derive(write_series_folder(draft, series, FILE_ORDER, crowded), run_no=str(run_no))
-        had_series, written = MANIFEST in draft, draft.upsert(MANIFEST, files, PREPARED_SERIES)
-        if had_series and not keep_vanished:
-            vanished = draft.read(MANIFEST).where(f"run_no < {run_no}").join(written, list(SOURCE), "left_semi")
-            for table in ("series", MANIFEST):
-                draft.upsert(table, draft.read(table, "false"), PREPARED_SERIES, outdated=vanished)
-        unknown = unknown_layouts(uploads, [*layouts, *ALL_LAYOUTS])
-        report_issues(draft, "preparation_issues", union([preparation_issues(records, sources, layouts), unknown]))
-        return series if raw_times else derive(series, ts="bigint(ts)")
+        prepared = prepare_records(decode_once(uploads, layouts, sites), layouts, raw_times)
+        series = publish_series(draft, prepared.with_issues(unknown_layouts(uploads, [*layouts, *ALL_LAYOUTS])))
+    return series if raw_times else derive(series, ts="bigint(ts)")
 
 
 def sites_if_needed(spark: SparkSession, data_dir: str, layouts: Sequence[Layout]) -> DataFrame | None:

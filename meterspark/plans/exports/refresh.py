@@ -1,18 +1,46 @@
 """Keep a target's prepared series current, at a cost that follows the new uploads."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.layouts import Layout
-from meterspark.operators.preparation import PREPARED_SERIES, SOURCE
+from meterspark.operators.preparation import PREPARED_SERIES, SOURCE, Prepared, prepare_records
 from meterspark.operators.relational import lookup, union
-from meterspark.plans.exports.prepare import ALL_LAYOUTS, prepare_uploads, sites_if_needed
-from meterspark.sources.series_files import read_back_series
-from meterspark.sources.targets import Release, Target
+from meterspark.operators.upload_checks import unknown_layouts
+from meterspark.plans.exports.prepare import ALL_LAYOUTS, decode_once, publish_series, sites_if_needed
+from meterspark.plans.exports.running_totals import RunningTotals, can_extend
+from meterspark.sources.series_files import MANIFEST, read_back_files, read_back_series
+from meterspark.sources.targets import Draft, Release, Target
 from meterspark.sources.uploads import STORES, Uploads, read_uploads
+from meterspark.workspace import materialize, scratch_scope
 
 SEEN_FILES = "seen_files"
+CONTROL_TOTALS = "control_totals"
+
+
+def _prepare_covered(draft: Draft, covered: Uploads, layouts: Sequence[Layout], sites: DataFrame | None) -> Prepared:
+    """Interval usage is added to the stored running totals. Other layouts are prepared from all their files."""
+    parts = []
+    if extended := [layout for layout in layouts if can_extend(layout)]:
+        parts.append(RunningTotals(draft, covered, extended).extend())
+    if others := [layout for layout in layouts if not can_extend(layout)]:
+        parts.append(prepare_records(decode_once(covered, others, sites), others))
+    return reduce(Prepared.along_with, parts).with_issues(unknown_layouts(covered, [*layouts, *ALL_LAYOUTS]))
+
+
+def _control_totals(read_back: DataFrame) -> DataFrame:
+    times = ("bigint(first_ts) AS first_ts", "bigint(last_ts) AS last_ts")
+    return read_back.selectExpr(*PREPARED_SERIES, "run_no", "line_count", *times, "value_total")
+
+
+def _note_control_totals(draft: Draft) -> None:
+    """Read back the files that have no stored totals yet, and no others."""
+    unread = draft.read(MANIFEST)
+    if CONTROL_TOTALS in draft:
+        unread = unread.join(draft.read(CONTROL_TOTALS), [*PREPARED_SERIES, "run_no"], "left_anti")
+    draft.upsert(CONTROL_TOTALS, _control_totals(read_back_files(materialize(unread, "unread"))), PREPARED_SERIES)
 
 
 def refresh_target(
@@ -32,20 +60,21 @@ def refresh_target(
     new = union(files.selectExpr(f"'{store}' AS store", "file_id", *SOURCE) for store, files in uploads.items())
     if SEEN_FILES in draft:
         new = new.join(draft.read(SEEN_FILES), new.columns, "left_anti")
-        if new.isEmpty():
+        if CONTROL_TOTALS in draft and new.isEmpty():
             return target.release()
     touched = draft.upsert(SEEN_FILES, new, keys=()).select(*SOURCE).distinct()
     if run_no is not None:
         draft.notes["run_no"] = run_no - 1
     covered = {store: lookup(files, touched, SOURCE, "left_semi") for store, files in uploads.items()}
-    prepare_uploads(draft, covered, layouts, sites, keep_vanished=True)
+    with scratch_scope(target.spark):
+        publish_series(draft, _prepare_covered(draft, covered, layouts, sites), keep_vanished=True)
+        _note_control_totals(draft)
     return draft.commit()
 
 
 def published_series(release: Release) -> DataFrame:
     """Per series file of a release, the run that wrote it and control totals read back from the file."""
-    times = ("bigint(first_ts) AS first_ts", "bigint(last_ts) AS last_ts")
-    return read_back_series(release).selectExpr(*PREPARED_SERIES, "run_no", "line_count", *times, "value_total")
+    return _control_totals(read_back_series(release))
 
 
 def refresh_series(
@@ -55,7 +84,12 @@ def refresh_series(
     layouts: Sequence[Layout] = ALL_LAYOUTS,
     uploads: Uploads | None = None,
 ) -> DataFrame:
-    """Redo only the series that new uploads touch, and list all series that are then published."""
+    """Redo only the series that new uploads touch, and list all series that are then published.
+
+    Each file's control totals were read back from it once, by the run that wrote it.
+    """
     uploads = uploads or read_uploads(spark, data_dir, STORES)
     sites = sites_if_needed(spark, data_dir, layouts)
-    return published_series(refresh_target(Target(spark, target), uploads, layouts, sites))
+    release = refresh_target(Target(spark, target), uploads, layouts, sites)
+    current = release.read(MANIFEST).select(*PREPARED_SERIES, "run_no")
+    return current.join(release.read(CONTROL_TOTALS), current.columns, "left")

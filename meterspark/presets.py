@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import product
 from meterspark.functions.times import PeakHours
-from meterspark.layouts import Channel, Layout, RowFilter
+from meterspark.layouts import FILE_NAME, Channel, Layout, RowFilter
 from meterspark.operators.relational import derive
-from meterspark.schemas import CHANNELS
+from meterspark.schemas import CHANNELS, RESOLUTIONS
 
 IN_PEAK, IN_OFFPEAK, OUT_PEAK, OUT_OFFPEAK, SOLAR, GAS, WATER = CHANNELS
 
@@ -225,6 +225,29 @@ THERMOSTAT_ZIP = Layout(
     ),
 )
 
+BULK_CSV = Layout(
+    "bulk_csv",
+    "csv",
+    site_column="Site",
+    time_columns=("Time",),
+    time_pattern="yyyy-M-d H:mm:ss",
+    separator=";",
+    decimal=",",
+    skip_top=2,
+    skip_bottom=1,
+    channels=tuple(
+        Channel(
+            channel,
+            "Reading",
+            (RowFilter("Register", rf"^{channel}\z"), RowFilter(FILE_NAME, f"{resolution}_resolution")),
+            resolution=resolution,
+        )
+        for channel in CHANNELS
+        for resolution in RESOLUTIONS
+    ),
+)
+
+# The layouts that households upload.
 LAYOUTS = {
     layout.name: layout
     for layout in (

@@ -1,15 +1,17 @@
-"""Files that tasks write under their final names.
+"""Files with names of our choosing, such as one per series or household.
 
-A fleet has millions of them. Spark's own writer would choose other names, and move every file once
-more, one by one, when the job commits.
+On a mounted file system, tasks write them under their final names, which spares a fleet's millions of
+files a second move. Elsewhere, text files go through Spark's own writer and commit protocol, with the
+session's Hadoop schemes and credentials, and are renamed afterwards. Both give the same files.
 """
 
 import posixpath
 import shutil
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
@@ -19,14 +21,16 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from meterspark.operators.relational import summarize
+from meterspark.operators.relational import derive, summarize
 from meterspark.sources.storage import Folder
-from meterspark.workspace import scratch_folder
+from meterspark.workspace import materialize, scratch_folder
 
 Render = Callable[[pa.RecordBatch], pa.Array]
 
+_RENAMING_THREADS, _RENAMES_AT_ONCE = 16, 4096
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
+
+def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a location in Hadoop's spelling."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
@@ -58,7 +62,7 @@ def _stretches(
 
 
 def _join_chunks(batches: Iterator[pa.RecordBatch], folder: str, spare: str) -> Iterator[pa.RecordBatch]:
-    (files, root), (spare_files, spare_root) = _locate(folder), _locate(spare)
+    (files, root), (spare_files, spare_root) = locate(folder), locate(spare)
     for batch in batches:
         for file in batch.select(["path", "chunks"]).to_pylist():
             if file["chunks"] != [0]:
@@ -69,6 +73,41 @@ def _join_chunks(batches: Iterator[pa.RecordBatch], folder: str, spare: str) ->
         yield batch
 
 
+def _commit_files(
+    ordered: DataFrame, keys: Sequence[str], folder: Folder, path_of: Callable[[dict], str], render: Render
+) -> DataFrame:
+    """Render the lines in parallel, let Spark write each file's finished pieces, and give the files their names."""
+    spark = ordered.sparkSession
+
+    def render_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Spark's writer ends each piece with a line feed of its own.
+            yield pa.RecordBatch.from_pylist(
+                [
+                    key | {"path": path_of(key), "line_count": length, "lines": content[:-1].to_pybytes()}
+                    for key, length, content in _stretches([batch], [*keys, "chunk"], render)
+                ]
+            )
+
+    fields = ordered.selectExpr(*keys, "chunk", "'' AS path", "0L AS line_count", "X'' AS lines").schema.toNullable()
+    rendered = derive(ordered.mapInArrow(render_pieces, fields), piece="monotonically_increasing_id()")
+    pieces = materialize(rendered, "file-pieces")
+    listed = materialize(summarize(pieces, [*keys, "path"], line_count="sum(line_count)", file="min(piece)"), "files")
+
+    unnamed = Folder(spark, f"{folder.location}/unnamed-{uuid.uuid4().hex}")
+    by_file = pieces.join(listed.select("path", "file"), "path").repartition("file")
+    lines = by_file.sortWithinPartitions("file", "chunk", "piece").selectExpr("file", "string(lines)")
+    lines.write.partitionBy("file").option("maxRecordsPerFile", 0).text(unnamed.location, compression="none")
+    parts = spark.read.format("binaryFile").load(unnamed.location, recursiveFileLookup=True)
+    numbered = parts.selectExpr("path AS part", r"bigint(regexp_extract(path, r'file=(\d+)/[^/]+$')) AS file")
+    moves = numbered.join(listed, "file").select("part", "path").toLocalIterator()
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        for lot in batched(moves, _RENAMES_AT_ONCE):
+            list(pool.map(folder.move_in, *zip(*lot, strict=True)))
+    unnamed.remove()
+    return listed.drop("file")
+
+
 def write_named_files(
     ordered: DataFrame,
     keys: Sequence[str],
@@ -76,17 +115,23 @@ def write_named_files(
     path_of: Callable[[dict], str],
     render: Render,
     chunked: bool = False,
+    binary: bool = False,
 ) -> DataFrame:
-    """One row per file, with its keys, ``path`` and ``line_count``; computing these rows writes the files.
+    """One row per file, with its keys, ``path`` and ``line_count``; once these are computed, the files exist.
 
     ``ordered`` must be partitioned and sorted by the keys and ``chunk``, and ``render`` gives each row's
     bytes. A file is all in chunk 0 or, if ``chunked``, may be spread over positive ones. Those are written
-    in parallel, and only their finished bytes are then copied end to end.
+    in parallel, and only their finished bytes are then copied end to end. Unless ``binary``, each row's
+    bytes must end in a line feed. Spark cannot write binary files, so those always go through PyArrow.
     """
+    destination = Folder(ordered.sparkSession, folder)
+    if not binary and not destination.location.startswith("file:"):
+        return _commit_files(ordered, keys, destination, path_of, render)
+    folder = destination.location
     spare = Folder(ordered.sparkSession, scratch_folder(ordered.sparkSession, "file-chunks")).location
 
     def write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        final_place, spare_place = _locate(folder), _locate(spare)
+        final_place, spare_place = locate(folder), locate(spare)
         written = []
         for key, stretches in groupby(_stretches(batches, [*keys, "chunk"], render), itemgetter(0)):
             path, line_count = path_of(key), 0

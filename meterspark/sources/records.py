@@ -30,7 +30,8 @@ IS_DATA = "position > 0"
 IS_TIMED = "position > 0 AND time_fault IS NULL"
 
 
-def _misnamed(layout: Layout) -> str:
+def is_misnamed(layout: Layout) -> str:
+    """Whether a ``file_name`` ends in none of the layout's extensions."""
     return " AND ".join(f"NOT endswith(file_name, {literal(ending)})" for ending in layout.allowed_extensions)
 
 
@@ -42,7 +43,7 @@ def split_files(uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame |
     parts = []
     for container, reader in READERS.items():
         if alike := [layout for layout in layouts if layout.container == container]:
-            misnamed = choose("layout", {layout.name: _misnamed(layout) for layout in alike})
+            misnamed = choose("layout", {layout.name: is_misnamed(layout) for layout in alike})
             files = uploads[alike[0].store].where(f"layout IN ({literals(layout.name for layout in alike)})")
             described = files.selectExpr("layout", "site_id", "file_id", f"{misnamed} AS misnamed", "content")
             is_local = any(layout.local_time for layout in alike)
@@ -72,16 +73,11 @@ def _time(layout: Layout) -> str:
     return f"coalesce({from_spreadsheet_days(f'({days})')}, {written})" if layout.container == "workbook" else written
 
 
-def read_records(uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame | None = None) -> DataFrame:
-    """:func:`split_files`, with each data row's time ``ts`` and its ``time_fault``, if any.
-
-    ``sites`` is needed only for layouts in local time.
-    """
-    timed = derive_once(
-        split_files(uploads, layouts, sites), ts=choose("layout", {layout.name: _time(layout) for layout in layouts})
-    )
+def with_times(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add each data row's time ``ts`` and its ``time_fault``, if any. Local times need a ``time_zone``."""
+    timed = derive_once(records, ts=choose("layout", {layout.name: _time(layout) for layout in layouts}))
     if local := [layout.name for layout in layouts if layout.local_time]:
-        if sites is None:
+        if "time_zone" not in records.columns:
             raise ValueError(f"The sites table is needed to read {', '.join(local)} in local time")
         convertible = f"layout IN ({literals(local)}) AND abs(ts) < 1e12"
         timed = derive(timed, ts=f"if({convertible}, {from_clock('ts', 'time_zone')}, ts)")
@@ -97,3 +93,8 @@ def read_records(uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame |
             WHEN NOT {in_range(whole_seconds("ts"))} THEN 'out_of_range'
         END""",
     )
+
+
+def read_records(uploads: Uploads, layouts: Sequence[Layout], sites: DataFrame | None = None) -> DataFrame:
+    """:func:`split_files`, then :func:`with_times`. ``sites`` is needed only for layouts in local time."""
+    return with_times(split_files(uploads, layouts, sites), layouts)

@@ -100,8 +100,13 @@ def write_series(
 
 
 def read_back_series(release: Release) -> DataFrame:
-    """Summarize each file in a release's manifest from what it really holds."""
-    manifest = release.read(MANIFEST).drop("line_count")
+    """:func:`read_back_files` for all of a release's series."""
+    return read_back_files(release.read(MANIFEST))
+
+
+def read_back_files(manifest: DataFrame) -> DataFrame:
+    """Summarize the file of each row of a manifest from what it really holds. Only their folders are read."""
+    manifest = manifest.drop("line_count")
     folders = [row.folder for row in manifest.select("folder").distinct().collect()]
     reader = manifest.sparkSession.read.schema("ts double, value double").options(
         recursiveFileLookup=True, mode="FAILFAST"

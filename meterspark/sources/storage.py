@@ -47,6 +47,12 @@ class Folder:
             self._files.delete(pending, False)
             raise FileExistsError(f"{self.location}/{name}")
 
+    def move_in(self, source: str, name: str) -> None:
+        """Move a file of the same file system to a relative path in the folder."""
+        destination = self._path(self._root, name)
+        if not (self._files.mkdirs(destination.getParent()) and self._files.rename(self._path(source), destination)):
+            raise OSError(f"Could not move {source} to {self.location}/{name}")
+
     def remove(self) -> None:
         """Delete the folder. This is only for scratch folders that the same run made."""
         self._files.delete(self._root, True)

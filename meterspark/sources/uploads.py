@@ -23,6 +23,39 @@ def read_uploads(spark: SparkSession, data_dir: str, stores: Iterable[str]) -> U
     return {store: read_table(spark, data_dir, f"{store}_exports") for store in dict.fromkeys(stores)}
 
 
+def _scan_files(spark: SparkSession, pattern: str) -> DataFrame:
+    try:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"No file matches {pattern}") from error
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    # This leaves room for two million files per millisecond.
+    place = "row_number() OVER (PARTITION BY modificationTime ORDER BY path)"
+    return files.selectExpr("*", "_metadata.file_path AS uri").selectExpr(
+        "path",
+        "uri",
+        "substring_index(path, '/', -1) AS file_name",
+        f"shiftleft(unix_millis(modificationTime), 21) + {place} AS file_id",
+    )
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``path``, ``uri``, ``file_name`` and ``file_id`` of the non-empty files that match. None is read."""
+    return _listing(_scan_files(spark, pattern))
+
+
+def site_in_path(site: int | str) -> str:
+    """The expression for a file's site: the given id, or what a pattern's first group finds in its ``path``."""
+    if isinstance(site, int):
+        return f"{site}L"
+    no_site = "raise_error(concat('No site id in ', path))"
+    return f"coalesce(try_cast(regexp_extract(path, {literal(site)}) AS BIGINT), {no_site})"
+
+
 def read_upload_files(
     spark: SparkSession, pattern: str, layout: str, store: str, site: int | str = SITE_IN_PATH
 ) -> Uploads:
@@ -32,27 +65,9 @@ def read_upload_files(
     group finds the id in each path. File ids are unique, and rise with the time of modification
     and then with the path.
     """
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"No file matches {pattern}") from error
-    no_site = "raise_error(concat('No site id in ', path))"
-    site_id = (
-        f"{site}L"
-        if isinstance(site, int)
-        else f"coalesce(try_cast(regexp_extract(path, {literal(site)}) AS BIGINT), {no_site})"
-    )
-    # Only the listing is ranked; it leaves room for two million files per millisecond.
-    place = "row_number() OVER (PARTITION BY modificationTime ORDER BY path)"
-    ids = files.selectExpr("path", f"shiftleft(unix_millis(modificationTime), 21) + {place} AS file_id")
-    described = files.join(ids, "path").selectExpr(
-        "file_id",
-        f"{site_id} AS site_id",
-        f"{literal(layout)} AS layout",
-        "substring_index(path, '/', -1) AS file_name",
-        "content",
+    files = _scan_files(spark, pattern)
+    described = files.join(_listing(files), "path").selectExpr(
+        "file_id", f"{site_in_path(site)} AS site_id", f"{literal(layout)} AS layout", "file_name", "content"
     )
     tables = {"text": derive(described, content="make_valid_utf8(string(content))"), "binary": described}
     return {name: table if name == store else table.where("false") for name, table in tables.items()}

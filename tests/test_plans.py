@@ -91,3 +91,13 @@ def test_text_exports_are_read_once_and_without_python(plan_of):
     plan = plan_of("consolidate_hourly_intervals")
     assert len(shuffles_above(plan, "text_exports")) == 1
     assert "EqualTo(layout,solar_json)" in plan and not re.search("Python|InArrow", plan)
+
+
+def test_preparing_a_layout_takes_few_jobs(spark, odd_fleet):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "one layout")
+    try:
+        JOBS["prepare_interval_csv"](spark, odd_fleet)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("one layout")) <= 15
