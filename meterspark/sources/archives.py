@@ -1,16 +1,25 @@
-"""Records of archives whose members are delimited files with a time and then values."""
+"""Records of archives whose members are delimited files with a time and then values.
+
+Members and inner archives are unpacked piece by piece, so memory does not grow with what they hold.
+"""
 
 import io
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from itertools import chain
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
-from meterspark.functions.text import choose, lines, literal
+from meterspark.functions.text import choose, literal
 from meterspark.layouts import Layout
-from meterspark.sources.decoding import DAMAGED_ZIP, Columns, decode_files, one_row
+from meterspark.sources.decoding import DAMAGED_ZIP, Columns, decode_files, one_row, whole_or_nothing
+
+PIECE_CHARS = 128 << 10
+# A member with a longer line is no list of readings.
+LONGEST_LINE = 1 << 20
 
 
 def _cell(column: str, separator: str) -> str:
@@ -30,47 +39,58 @@ def _is_wanted(member: str, layout: Layout) -> bool:
     )
 
 
-def _members(content: bytes, layout: Layout) -> Iterator[Columns]:
-    """The archive's own row, then the text of each member that some channel wants."""
+def _pieces(member: BinaryIO) -> Iterator[str]:
+    """A member's text, in bounded pieces of whole lines."""
+    text = io.TextIOWrapper(member, "utf-8-sig", "replace", newline="\n")
+    while piece := text.read(PIECE_CHARS):
+        rest_of_line = text.readline(LONGEST_LINE)
+        if len(rest_of_line) == LONGEST_LINE:
+            raise ValueError("The line does not end")
+        yield (piece + rest_of_line).removesuffix("\n")
+
+
+def _as_block(rows: list[tuple[int, str, str]]) -> Columns:
+    return {name: [row[place] for row in rows] for place, name in enumerate(("position", "member", "line"))}
+
+
+def _member_lines(archive: zipfile.ZipFile, layout: Layout) -> Iterator[Columns]:
+    """The non-empty lines of the members that some channel wants. Small members share a block."""
+    if layout.inner_archive:
+        archive = zipfile.ZipFile(archive.open(layout.inner_archive))
+    rows, held, lines_before = [], 0, 0
+    for item in archive.infolist():
+        for piece in _pieces(archive.open(item)) if _is_wanted(item.filename, layout) else ():
+            lines = [line.removesuffix("\r") for line in piece.split("\n")]
+            rows += [(position, item.filename, line) for position, line in enumerate(lines, lines_before + 1) if line]
+            held, lines_before = held + len(piece), lines_before + len(lines)
+            if held >= PIECE_CHARS:
+                yield _as_block(rows)
+                rows, held = [], 0
+    yield _as_block(rows)
+
+
+def archive_records(content: bytes, layout: Layout) -> Iterable[Columns]:
+    """The archive's own row and then, unless it is damaged anywhere, its lines."""
     failure = "unreadable" if content else "empty"
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         failure = "wrong_structure"
-        if layout.inner_archive:
-            archive = zipfile.ZipFile(io.BytesIO(archive.read(layout.inner_archive)))
-        members = [
-            (item.filename, archive.read(item)) for item in archive.infolist() if _is_wanted(item.filename, layout)
-        ]
+        blocks = whole_or_nothing(lambda: _member_lines(archive, layout))
     except (*DAMAGED_ZIP, KeyError):
-        yield one_row(status=failure)
-        return
-    yield one_row(status="ok", columns=layout.columns)
-    lines_before = 0
-    for name, data in members:
-        yield one_row(member=name, text=data.decode(errors="replace"), lines_before=lines_before)
-        lines_before += data.count(b"\n") + 1
+        return [one_row(position=0, status=failure)]
+    return chain([one_row(position=0, status="ok", columns=layout.columns)], blocks)
 
 
 def read_archives(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Split archives into records, whose ``position`` counts the lines on through the members."""
     by_name = {layout.name: replace(layout, step=None) for layout in layouts}
-    members = decode_files(
+    records = decode_files(
         files,
-        lambda file: _members(file["content"], by_name[file["layout"]]),
-        "status string, columns array<string>, member string, text string, lines_before bigint",
+        lambda file: archive_records(file["content"], by_name[file["layout"]]),
+        "position bigint, status string, columns array<string>, member string, line string",
     )
     cells = {
         layout.name: f"array({', '.join(_cell(name, layout.separator) for name in layout.columns)})"
         for layout in layouts
     }
-    return (
-        members.selectExpr("*", f"posexplode_outer({lines('text')}) AS (index, line)")
-        .where("line IS DISTINCT FROM ''")
-        .selectExpr(
-            *files.drop("content").columns,
-            "coalesce(lines_before + index + 1, 0) AS position",
-            "status",
-            "columns",
-            f"{choose('layout', cells)} AS cells",
-        )
-    )
+    return records.selectExpr("*", f"{choose('layout', cells)} AS cells").drop("member", "line")

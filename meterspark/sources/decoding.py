@@ -2,8 +2,9 @@
 
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ROWS_PER_BATCH = 5_000
+_BLOCKS_HELD = 8
 
 # What the zipfile module raises for damaged, cut-off or encrypted archives.
 DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError, OverflowError)
@@ -24,6 +26,19 @@ def one_row(**values: object) -> Columns:
     return {name: [value] for name, value in values.items()}
 
 
+def whole_or_nothing(decode: Callable[[], Iterator[Columns]]) -> Iterable[Columns]:
+    """The blocks of a file, or its error before any of them, in bounded memory.
+
+    Damage may show only at a file's very end. One that is too large to hold is therefore decoded twice.
+    """
+    blocks = decode()
+    held = list(islice(blocks, _BLOCKS_HELD))
+    if len(held) < _BLOCKS_HELD:
+        return held
+    deque(blocks, maxlen=0)
+    return decode()
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Decoding costs far more than reading, so a table too small to occupy all cores is spread out."""
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -36,8 +51,8 @@ def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[Columns]],
     ``decode`` gets a file's row and yields blocks of equally long columns for the DDL ``fields``; those
     that it leaves out are null. The file's columns, except its ``content``, are repeated on each row.
     """
-    decoded = StructType.fromDDL(fields)
-    schema, arrow_fields = StructType([*files.drop("content").schema, *decoded]), to_arrow_schema(decoded)
+    decoded, repeated = StructType.fromDDL(fields), files.drop("content").schema
+    schema, arrow_fields = StructType([*repeated, *decoded]), to_arrow_schema(decoded)
 
     def assemble(described: pa.RecordBatch, blocks: list[tuple[int, int, Columns]]) -> pa.RecordBatch:
         places, lengths, _ = zip(*blocks, strict=True)
@@ -49,7 +64,7 @@ def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[Columns]],
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            described, blocks, held = batch.drop_columns("content"), [], 0
+            described, blocks, held = batch.select(repeated.names), [], 0
             for place, file in enumerate(batch.to_pylist()):
                 for block in decode(file):
                     length = len(next(iter(block.values())))

@@ -1,27 +1,37 @@
 """Records of spreadsheet exports.
 
-Cell values of Office Open XML workbooks are read with the standard library. The older binary
-format needs ``xlrd`` on the executors; without it, such files count as unreadable.
+Cell values of Office Open XML workbooks are read with the standard library, row by row, so memory
+does not grow with a sheet. The older binary format needs ``xlrd`` on the executors; without it,
+such files count as unreadable.
 """
 
 import io
+import json
 import math
 import posixpath
 import zipfile
-from collections.abc import Iterator, Sequence
+import zlib
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import batched
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
 
 from meterspark.layouts import Layout
-from meterspark.sources.decoding import DAMAGED_ZIP, Columns, decode_files, one_row
+from meterspark.sources.decoding import DAMAGED_ZIP, ROWS_PER_BATCH, Columns, decode_files, one_row, whole_or_nothing
 
-# Row number, from 1, to column number, from 0, to text or number. Empty cells are left out.
-Sheet = dict[int, dict[int, str | float]]
+# Column number, from 0, to text or number. Empty cells and rows are left out, and rows count from 1.
+Row = dict[int, str | float]
+Sheet = dict[int, Row]
+NumberedRows = Iterator[tuple[int, Row]]
 
+_DAMAGED = (*DAMAGED_ZIP, ElementTree.ParseError, LookupError, ImportError)
+_STRINGS_PER_PAGE, _OPEN_PAGES = 1024, 64
 _BINARY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _DAY_ZERO = datetime(1899, 12, 30)
 _DAYS_TO_1904 = 1462
@@ -31,14 +41,38 @@ class UnreadableWorkbookError(Exception):
     """The content is no workbook that can be opened here."""
 
 
-def _text(element: ElementTree.Element) -> str:
-    return "".join(part.text or "" for path in ("{*}t", "{*}r/{*}t") for part in element.iterfind(path))
+def _elements(part: BinaryIO, parent_name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """Each child of the element of that name, with its namespace. Children are let go once they are complete."""
+    events = ElementTree.iterparse(part, ("start",))
+    parent = next((element for _, element in events if element.tag.rpartition("}")[2] == parent_name), None)
+    if parent is not None:
+        space = parent.tag.removesuffix(parent_name)
+        for _ in events:
+            if len(parent) > 1:
+                yield from ((child, space) for child in parent[:-1])
+                del parent[:-1]
+        yield from ((child, space) for child in parent)
 
 
-def _cell_value(cell: ElementTree.Element, shared: list[str], day_shift: int) -> str | float:
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v", "")
+def _text(element: ElementTree.Element, space: str) -> str:
+    return "".join(run.findtext(f"{space}t", "") for run in (element, *element.findall(f"{space}r")))
+
+
+class _SharedStrings:
+    """The texts that cells refer to by number. They stay compressed, but for the pages last used."""
+
+    def __init__(self, texts: Iterable[str]):
+        pages = [zlib.compress(json.dumps(page).encode(), 1) for page in batched(texts, _STRINGS_PER_PAGE)]
+        self._page = lru_cache(_OPEN_PAGES)(lambda number: json.loads(zlib.decompress(pages[number])))
+
+    def __getitem__(self, number: int) -> str:
+        return self._page(number // _STRINGS_PER_PAGE)[number % _STRINGS_PER_PAGE]
+
+
+def _cell_value(cell: ElementTree.Element, space: str, shared: _SharedStrings, day_shift: int) -> str | float:
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{space}v", "")
     if kind == "inlineStr":
-        return "".join(map(_text, cell))
+        return "".join(_text(child, space) for child in cell)
     if not stored:
         return ""
     if kind == "s":
@@ -50,62 +84,64 @@ def _cell_value(cell: ElementTree.Element, shared: list[str], day_shift: int) ->
     return float(stored) if kind == "n" and math.isfinite(float(stored)) else stored
 
 
-def _read_sheet(part: bytes, shared: list[str], day_shift: int) -> Sheet:
-    sheet: Sheet = {}
+def _sheet_rows(package: zipfile.ZipFile, part: str, shared: _SharedStrings, day_shift: int) -> NumberedRows:
     row_no = 0
-    for row in ElementTree.fromstring(part).iterfind("{*}sheetData/{*}row"):
-        row_no, column_no = int(row.get("r", row_no + 1)), 0
+    for row, space in _elements(package.open(part), "sheetData"):
+        row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
             column_no = reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0) or column_no + 1
-            if (value := _cell_value(cell, shared, day_shift)) != "":
-                sheet.setdefault(row_no, {})[column_no - 1] = value
-    return sheet
-
-
-def _read_open_xml(content: bytes, wanted: str | int | None) -> tuple[dict[str, Sheet], int]:
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book = ElementTree.fromstring(package.read("xl/workbook.xml"))
-        links = ElementTree.fromstring(package.read("xl/_rels/workbook.xml.rels"))
-        parts = {
-            link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target", "")))[1:] for link in links
-        }
-        has_shared = "xl/sharedStrings.xml" in package.namelist()
-        shared = list(map(_text, ElementTree.fromstring(package.read("xl/sharedStrings.xml")))) if has_shared else []
-        from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
-        day_shift = _DAYS_TO_1904 * from_1904
-        sheets = {}
-        for place, entry in enumerate(book.iterfind("{*}sheets/{*}sheet")):
-            if wanted in (None, place, entry.get("name")):
-                [link_id] = (value for key, value in entry.items() if key.endswith("}id"))
-                sheets[entry.get("name", "")] = _read_sheet(package.read(parts[link_id]), shared, day_shift)
-        return sheets, day_shift
-
-
-def _read_binary(content: bytes, wanted: str | int | None) -> tuple[dict[str, Sheet], int]:
+            if (value := _cell_value(cell, space, shared, day_shift)) != "":
+                cells[column_no - 1] = value
+        if cells:
+            yield row_no, cells
+
+
+def _read_open_xml(content: bytes, wanted: str | int | None) -> tuple[dict[str, NumberedRows], int]:
+    package = zipfile.ZipFile(io.BytesIO(content))
+    book = ElementTree.fromstring(package.read("xl/workbook.xml"))
+    links = ElementTree.fromstring(package.read("xl/_rels/workbook.xml.rels"))
+    parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target", "")))[1:] for link in links}
+    has_shared = "xl/sharedStrings.xml" in package.namelist()
+    entries = _elements(package.open("xl/sharedStrings.xml"), "sst") if has_shared else ()
+    shared = _SharedStrings(_text(*entry) for entry in entries)
+    from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
+    day_shift = _DAYS_TO_1904 * from_1904
+    sheets = {}
+    for place, entry in enumerate(book.iterfind("{*}sheets/{*}sheet")):
+        if wanted in (None, place, entry.get("name")):
+            [link_id] = (value for key, value in entry.items() if key.endswith("}id"))
+            sheets[entry.get("name", "")] = _sheet_rows(package, parts[link_id], shared, day_shift)
+    return sheets, day_shift
+
+
+def _read_binary(content: bytes, wanted: str | int | None) -> tuple[dict[str, NumberedRows], int]:
     import xlrd
 
     try:
         book = xlrd.open_workbook(file_contents=content)
     except Exception as error:
         raise UnreadableWorkbookError from error
-    sheets = {
-        sheet.name: {
-            row + 1: cells
-            for row in range(sheet.nrows)
-            if (cells := {column: value for column, value in enumerate(sheet.row_values(row)) if value != ""})
-        }
-        for place, sheet in enumerate(book.sheets())
-        if wanted in (None, place, sheet.name)
-    }
-    return sheets, _DAYS_TO_1904 * book.datemode
+
+    def rows(sheet) -> NumberedRows:
+        for row in range(sheet.nrows):
+            if cells := {column: value for column, value in enumerate(sheet.row_values(row)) if value != ""}:
+                yield row + 1, cells
+
+    chosen = (sheet for place, sheet in enumerate(book.sheets()) if wanted in (None, place, sheet.name))
+    return {sheet.name: rows(sheet) for sheet in chosen}, _DAYS_TO_1904 * book.datemode
+
+
+def _open_sheets(content: bytes, wanted: str | int | None) -> tuple[dict[str, NumberedRows], int]:
+    return (_read_binary if content.startswith(_BINARY_SIGNATURE) else _read_open_xml)(content, wanted)
 
 
 def open_workbook(content: bytes, wanted: str | int | None = None) -> tuple[dict[str, Sheet], int]:
-    """The sheet with a name or place, or all sheets, and the days to add to the workbook's dates."""
+    """The whole sheet with a name or place, or all sheets, and the days to add to the workbook's dates."""
     try:
-        return (_read_binary if content.startswith(_BINARY_SIGNATURE) else _read_open_xml)(content, wanted)
-    except (*DAMAGED_ZIP, ElementTree.ParseError, LookupError, ImportError) as error:
+        sheets, day_shift = _open_sheets(content, wanted)
+        return {name: dict(rows) for name, rows in sheets.items()}, day_shift
+    except _DAMAGED as error:
         raise UnreadableWorkbookError from error
 
 
@@ -114,27 +150,43 @@ def cell_text(value: str | float | None) -> str | None:
     return value if value is None or isinstance(value, str) else str(value).removesuffix(".0")
 
 
-def _workbook_records(content: bytes, layout: Layout) -> Iterator[Columns]:
-    try:
-        sheets, day_shift = open_workbook(content, layout.sheet)
-    except UnreadableWorkbookError:
-        yield one_row(position=0, status="unreadable" if content else "empty")
-        return
-    sheet = next(iter(sheets.values()), {})
-    header_no = layout.skip_top + 1
-    header = {cell_text(name): column for column, name in sorted(sheet.get(header_no, {}).items(), reverse=True)}
-    timed = all(name in header for name in layout.time_columns)
-    found = [name for name in layout.columns if name in header]
-    yield one_row(position=0, status="ok" if timed else "wrong_structure", columns=found)
-
-    places = [header.get(name) for name in layout.columns]
-    row_nos = sorted(row_no for row_no in sheet if row_no > header_no and timed)
-    row_nos = row_nos[: max(len(row_nos) - layout.skip_bottom, 0)]
-    columns = [[sheet[row_no].get(place) for row_no in row_nos] for place in places]
+def _as_block(rows: Sequence[tuple[int, Row]], places: Sequence[int | None], day_shift: int) -> Columns:
+    columns = [[row.get(place) for _, row in rows] for place in places]
     days, *others = ([None if isinstance(value, str) else value for value in column] for column in columns)
     shifted = [None if day is None else day + day_shift for day in days]
     cells = zip(*(map(cell_text, column) for column in columns), strict=True)
-    yield {"position": row_nos, "cells": list(cells), "numbers": list(zip(shifted, *others, strict=True))}
+    numbers = zip(shifted, *others, strict=True)
+    return {"position": [row_no for row_no, _ in rows], "cells": list(cells), "numbers": list(numbers)}
+
+
+def _sheet_records(content: bytes, layout: Layout) -> Iterator[Columns]:
+    """Blocks of data rows, and last the file's own row. Rows wait until they are known not to be the footer."""
+    sheets, day_shift = _open_sheets(content, layout.sheet)
+    header: dict[str | None, int] = {}
+
+    def data_rows() -> NumberedRows:
+        waiting: deque[tuple[int, Row]] = deque()
+        for row_no, row in next(iter(sheets.values()), ()):
+            if row_no == layout.skip_top + 1:
+                header.update((cell_text(name), column) for column, name in sorted(row.items(), reverse=True))
+            elif row_no > layout.skip_top:
+                waiting.append((row_no, row))
+                if len(waiting) > layout.skip_bottom:
+                    yield waiting.popleft()
+
+    for rows in batched(data_rows(), ROWS_PER_BATCH):
+        if header.keys() >= set(layout.time_columns):
+            yield _as_block(rows, list(map(header.get, layout.columns)), day_shift)
+    status = "ok" if header.keys() >= set(layout.time_columns) else "wrong_structure"
+    yield one_row(position=0, status=status, columns=[name for name in layout.columns if name in header])
+
+
+def workbook_records(content: bytes, layout: Layout) -> Iterable[Columns]:
+    """The workbook's own row and, unless it is damaged anywhere, the rows of the layout's sheet."""
+    try:
+        return whole_or_nothing(lambda: _sheet_records(content, layout))
+    except (*_DAMAGED, UnreadableWorkbookError):
+        return [one_row(position=0, status="unreadable" if content else "empty")]
 
 
 def read_workbooks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -142,6 +194,6 @@ def read_workbooks(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     by_name = {layout.name: replace(layout, step=None) for layout in layouts}
     return decode_files(
         files,
-        lambda file: _workbook_records(file["content"], by_name[file["layout"]]),
+        lambda file: workbook_records(file["content"], by_name[file["layout"]]),
         "position bigint, status string, columns array<string>, cells array<string>, numbers array<double>",
     )
