@@ -35,6 +35,12 @@ def _prepared_lines(draft: Draft, data_dir: str, layouts: Sequence[Layout], uplo
     return [lines.where(f"({is_binary}) IS NOT TRUE"), lines.where(is_binary)]
 
 
+def prepared_readings(draft: Draft, data_dir: str, layouts: Sequence[Layout], uploads: Uploads | None) -> DataFrame:
+    """Prepare uploads into a draft, as readings in load order: text before binary, then by file and position."""
+    stores = _prepared_lines(draft, data_dir, layouts, uploads)
+    return append_sources(*(derive(lines, reading_id="struct(file_id, position)") for lines in stores))
+
+
 def _not_yet_staged(draft: Draft, lines: DataFrame) -> DataFrame:
     """The lines of the files that no earlier run staged with just these lines. The files are noted as staged."""
     content = f"xxhash64({', '.join(SERIES)}, layout, position, ts, value)"
@@ -86,6 +92,5 @@ def import_exports_end_to_end(
     and position. Returns both tables. A dry run works in a scratch folder and leaves ``target`` alone.
     """
     job = StatisticsImport(spark, data_dir, scratch_folder(spark, "dry-run") if dry_run else target)
-    stores = _prepared_lines(job.draft, data_dir, layouts, uploads)
-    readings = append_sources(*(derive(lines, reading_id="struct(file_id, position)") for lines in stores))
+    readings = prepared_readings(job.draft, data_dir, layouts, uploads)
     return both_grains(job.publish(readings, ImportRules(now))).select("grain", *STATISTICS_COLUMNS)

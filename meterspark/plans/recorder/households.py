@@ -1,60 +1,91 @@
 """Hand an import back to the households: as a database file to swap in, or as a script to run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.text import literal
+from meterspark.layouts import Layout
 from meterspark.operators.migration import settings_for_files
-from meterspark.operators.relational import derive, summarize
+from meterspark.operators.relational import derive, lookup, summarize
 from meterspark.operators.settings import unhandled_settings
 from meterspark.operators.staging import DEFAULT_NOW
 from meterspark.operators.timeline import ImportRules
 from meterspark.operators.upsert import ROW, import_changes
+from meterspark.plans.backfill.end_to_end import prepared_readings
+from meterspark.plans.exports.prepare import ALL_LAYOUTS
 from meterspark.plans.publishing import adopt_originals, report_issues
 from meterspark.schemas import CHANNEL, GRAINS, TABLES
+from meterspark.sources.backups import find_databases, write_updated_databases
 from meterspark.sources.named_files import write_named_files
 from meterspark.sources.recorder_files import (
+    KEY_FIELDS,
     check_schemas,
     describe_databases,
-    read_catalogues,
     read_databases,
     update_databases,
 )
 from meterspark.sources.recorder_scripts import read_scripts, script_statements, write_scripts
-from meterspark.sources.tables import read_tables
+from meterspark.sources.recorder_source import scan_databases
+from meterspark.sources.storage import Folder
+from meterspark.sources.tables import read_table, read_tables
 from meterspark.sources.targets import Draft, Target
+from meterspark.sources.uploads import SITE_IN_PATH, Uploads
 from meterspark.workspace import materialize, scratch_scope
 
-_KEY_FIELDS = ("metadata_id", "start_ts")
+_FILE = ["site_id", "file_id"]
+
 
+def _choose_files(draft: Draft, described: DataFrame) -> DataFrame:
+    """The description of each site's latest file that an import can work on.
 
-def _choose_files(draft: Draft, files: DataFrame) -> DataFrame:
-    """Each site's latest file that an import can work on. Unusable files and untested versions are reported."""
-    described = materialize(describe_databases(files), "described-files")
+    Unusable files and untested versions are reported.
+    """
+    described = materialize(described, "described-files")
     judged = derive(
-        check_schemas(described).join(described.select("file_id", "sound_keys"), "file_id"),
+        check_schemas(described).join(described.select(*_FILE, "sound_keys"), _FILE),
         issue="if(status IN ('ok', 'untested_version') AND NOT sound_keys, 'unsound_keys', status)",
     )
     report_issues(draft, "file_issues", judged.where("issue != 'ok'").drop("status", "sound_keys"))
     latest = summarize(judged.where("issue IN ('ok', 'untested_version')"), ["site_id"], file_id="max(file_id)")
-    return materialize(files.join(latest, ["site_id", "file_id"], "left_semi"), "chosen-files")
+    return materialize(described.join(latest, _FILE, "left_semi"), "chosen-files")
+
+
+def _own_catalogues(chosen: DataFrame) -> DataFrame:
+    return chosen.selectExpr("site_id", "inline(catalogue)")
+
+
+def _own_settings(draft: Draft, chosen: DataFrame, data_dir: str) -> DataFrame:
+    """The fleet's settings, with the sensor ids of the chosen files. Those that cannot be used are reported."""
+    sensors, catalogue = read_tables(chosen.sparkSession, data_dir, "sensors", "stats_meta")
+    settings = settings_for_files(sensors.join(chosen, "site_id", "left_semi"), catalogue, _own_catalogues(chosen))
+    settings = materialize(settings, "own-settings")
+    unmatched = settings.where("sensor_id IS NULL").selectExpr(*CHANNEL, "'sensor_not_in_file' AS issue")
+    report_issues(draft, "unmatched_settings", unmatched)
+    matched = settings.where("sensor_id IS NOT NULL")
+    report_issues(draft, "unhandled_settings", unhandled_settings(matched))
+    return matched
 
 
-def _publish_inputs(draft: Draft, files: DataFrame, data_dir: str) -> str:
+def _publish_inputs(draft: Draft, files: DataFrame, chosen: DataFrame, data_dir: str) -> str:
     """Make a data folder from the files' own tables, with the fleet's readings and settings; returns its location."""
     spark = files.sparkSession
-    readings, sensors, catalogue = read_tables(spark, data_dir, "readings", "sensors", "stats_meta")
     inputs = Target(spark, f"{draft.target.location}/recorded").draft()
-    adopt_originals(inputs, data_dir, readings=readings)
+    adopt_originals(inputs, data_dir, readings=read_table(spark, data_dir, "readings"))
     for grain, table in GRAINS.items():
-        inputs.write(table, read_databases(files, (grain,), _KEY_FIELDS).select(*TABLES[table]))
-    own_catalogue = inputs.write("stats_meta", read_catalogues(files))
-    settings = settings_for_files(sensors.join(files, "site_id", "left_semi"), catalogue, own_catalogue)
-    inputs.write("sensors", settings.where("sensor_id IS NOT NULL"))
-    unmatched = settings.where("sensor_id IS NULL").selectExpr(*CHANNEL, "'sensor_not_in_file' AS issue")
-    report_issues(draft, "unmatched_settings", unmatched)
+        inputs.write(table, read_databases(files, (grain,), KEY_FIELDS).select(*TABLES[table]))
+    inputs.write("stats_meta", _own_catalogues(chosen))
+    inputs.write("sensors", _own_settings(draft, chosen, data_dir))
     return inputs.commit().target.location
 
 
+def _mark_inserted(delivered: DataFrame, changes: DataFrame, *about_file: str) -> DataFrame:
+    new_rows = changes.where("action = 'insert'").selectExpr("grain", *ROW, "true AS inserted")
+    measures = ("created_ts", "state", "sum", "coalesce(inserted, false) AS inserted")
+    marked = delivered.join(new_rows, ["grain", *ROW], "left")
+    return marked.selectExpr(*_FILE, *about_file, "grain", *KEY_FIELDS, *measures)
+
+
 def import_into_recorder_files(
     spark: SparkSession, data_dir: str, target: str | None = None, now: int = DEFAULT_NOW
 ) -> DataFrame:
@@ -67,27 +98,63 @@ def import_into_recorder_files(
     """
     draft = Target(spark, target).draft()
     with scratch_scope(spark):
-        files = _choose_files(draft, *read_tables(spark, data_dir, "recorder_files"))
-        recorded = _publish_inputs(draft, files, data_dir)
+        uploads = read_table(spark, data_dir, "recorder_files")
+        chosen = _choose_files(draft, describe_databases(uploads))
+        files = materialize(uploads.join(chosen, _FILE, "left_semi"), "chosen-contents")
+        recorded = _publish_inputs(draft, files, chosen, data_dir)
         readings, sensors, *statistics = read_tables(spark, recorded, "readings", "sensors", *GRAINS.values())
-        report_issues(draft, "unhandled_settings", unhandled_settings(sensors))
         changes = draft.write("changes", import_changes(readings, sensors, *statistics, ImportRules(now)))
         updated = draft.write("updated_files", update_databases(files, changes))
         report_issues(draft, "unchanged_files", updated.where("issue IS NOT NULL").drop("content"))
         folder = draft.reserve("database_files")
         listed = write_named_files(
             derive(updated, chunk="0L"),
-            ["site_id", "file_id"],
+            _FILE,
             folder,
             lambda key: f"site_id={key['site_id']}/recorder.db",
             lambda rows: rows["content"],
+            binary=True,
         )
         draft.write("database_manifest", derive(listed, folder=literal(folder)).drop("line_count"))
         draft.commit(now=now)
-    new_rows = changes.where("action = 'insert'").selectExpr("grain", *ROW, "true AS inserted")
-    delivered = read_databases(updated, required=_KEY_FIELDS).join(new_rows, ["grain", *ROW], "left")
-    measures = ("created_ts", "state", "sum", "coalesce(inserted, false) AS inserted")
-    return delivered.selectExpr("site_id", "file_id", "grain", *_KEY_FIELDS, *measures)
+    return _mark_inserted(read_databases(updated, required=KEY_FIELDS), changes)
+
+
+def import_into_backups(
+    spark: SparkSession,
+    data_dir: str,
+    backups: str,
+    target: str | None = None,
+    now: int = DEFAULT_NOW,
+    layouts: Sequence[Layout] = ALL_LAYOUTS,
+    uploads: Uploads | None = None,
+    site: int | str = SITE_IN_PATH,
+) -> DataFrame:
+    """From system backups or database files on disk, and provider downloads, to databases that can be swapped in.
+
+    ``backups`` is a path or pattern, and each site's latest usable file counts. Settings and sensor names
+    come from the data folder, as do the exports unless ``uploads`` are given. No database is ever held in
+    memory or changed. The bare copies are listed in ``database_manifest``. Returns both statistics tables
+    of every copy, as read back, with the ``inserted`` rows marked.
+    """
+    draft = Target(spark, target).draft()
+    unpacked = Folder(spark, draft.new_folder("unpacked"))
+    with scratch_scope(spark):
+        chosen = _choose_files(draft, find_databases(spark, backups, unpacked.location, site))
+        sensors = _own_settings(draft, chosen, data_dir)
+        statistics = [
+            materialize(scan_databases(chosen, f"grain = '{grain}'").select(*TABLES[table]), table)
+            for grain, table in GRAINS.items()
+        ]
+        readings = prepared_readings(draft, data_dir, layouts, uploads)
+        changes = draft.write("changes", import_changes(readings, sensors, *statistics, ImportRules(now)))
+        copies = write_updated_databases(chosen, changes, draft.reserve("database_files"))
+        manifest = draft.write("database_manifest", copies)
+        report_issues(draft, "unchanged_files", manifest.where("issue IS NOT NULL"))
+        draft.commit(now=now)
+    unpacked.remove()
+    delivered = lookup(scan_databases(manifest), manifest.select("site_id", "packaging"), ["site_id"])
+    return _mark_inserted(delivered, changes, "packaging")
 
 
 def write_recorder_scripts(

@@ -1,21 +1,26 @@
-"""The SQLite files in which home systems record their statistics, opened in memory inside tasks."""
+"""The SQLite files in which home systems record their statistics.
+
+Those that are rows of a table are opened in memory inside tasks. For files on disk, which may be
+of any size, see :mod:`~meterspark.sources.backups` and :mod:`~meterspark.sources.recorder_source`.
+"""
 
 import sqlite3
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterspark.functions.numbers import finite
-from meterspark.functions.text import choose, literal, literals
+from meterspark.functions.text import literals
 from meterspark.operators.relational import derive
 from meterspark.sources.decoding import ROWS_PER_BATCH, Columns, decode_files, one_row
 
 TESTED_SCHEMA_VERSION = 43
+SIGNATURE = b"SQLite format 3\0"
 
 # The recorder's tables by grain, the fields needed to read one, and those that the import uses.
 RECORDER_TABLES = {"hourly": "statistics", "short_term": "statistics_short_term"}
+KEY_FIELDS = ("metadata_id", "start_ts")
 INTEGER_FIELDS = ("id", "metadata_id")
 REAL_FIELDS = ("created_ts", "start_ts", "state", "sum")
 IMPORT_FIELDS = {
@@ -23,7 +28,16 @@ IMPORT_FIELDS = {
     "statistics_short_term": ("metadata_id", "start_ts", "sum"),
 }
 
-_CHANGES = "recorder_table TEXT, metadata_id INTEGER, start_ts REAL, action TEXT, created_ts REAL, state REAL, sum REAL"
+FACTS = (
+    "schema_version bigint, fields array<string>, sound_keys boolean,"
+    " catalogue array<struct<id: bigint, statistic_id: string, unit_of_measurement: string>>"
+)
+STATISTICS_FIELDS = (
+    "grain string, id bigint, metadata_id bigint, statistic_id string, unit string,"
+    " created_ts double, start_ts double, state double, sum double, mean double"
+)
+
+_CHANGES = "grain TEXT, metadata_id INTEGER, start_ts REAL, action TEXT, created_ts REAL, state REAL, sum REAL"
 
 _FIELDS = """
     SELECT lower(t.name || '.' || c.name)
@@ -36,25 +50,35 @@ def _qualified(table: str, *columns: str) -> set[str]:
 
 
 def _number(column: str, kind: str) -> str:
-    """SQLite lets any column hold text; that is no number."""
-    return f"CASE WHEN typeof({column}) IN ('integer', 'real') THEN CAST({column} AS {kind}) END"
+    """SQLite lets any column hold text; that is no number, and neither is infinity."""
+    is_finite = f"typeof({column}) IN ('integer', 'real') AND {column} > -9e999 AND {column} < 9e999"
+    return f"CASE WHEN {is_finite} THEN CAST({column} AS {kind}) END"
 
 
-def _load(database: sqlite3.Connection, content: bytes) -> set[str] | None:
-    """Load a file and return its fields as ``table.column``, or ``None`` if it is no sound database."""
-    if not content.startswith(b"SQLite format 3\0"):
-        return None
+def listed_fields(database: sqlite3.Connection) -> set[str]:
+    """Make a connection to an upload safe to use, and return its fields as ``table.column``."""
+    database.text_factory = lambda data: data.decode(errors="replace")
+    database.execute("PRAGMA trusted_schema = OFF")
+    return {field for (field,) in database.execute(_FIELDS)}
+
+
+def sound_fields(database: sqlite3.Connection) -> set[str] | None:
+    """The :func:`listed_fields`, or ``None`` if a check of the whole file finds it damaged."""
     try:
-        # Bytes 18 and 19 ask for a write-ahead log, which a database in memory cannot have.
-        database.deserialize(content[:18] + b"\1\1" + content[20:])
-        database.text_factory = lambda data: data.decode(errors="replace")
-        database.execute("PRAGMA trusted_schema = OFF")
-        sound = database.execute("PRAGMA quick_check(1)").fetchone() == ("ok",)
-        return {field for (field,) in database.execute(_FIELDS)} if sound else None
+        fields = listed_fields(database)
+        return fields if database.execute("PRAGMA quick_check(1)").fetchone() == ("ok",) else None
     except (sqlite3.DatabaseError, UnicodeDecodeError):
         return None
 
 
+def _load(database: sqlite3.Connection, content: bytes) -> set[str] | None:
+    if not content.startswith(SIGNATURE):
+        return None
+    # Bytes 18 and 19 ask for a write-ahead log, which a database in memory cannot have.
+    database.deserialize(content[:18] + b"\1\1" + content[20:])
+    return sound_fields(database)
+
+
 def _selection(table: str, names: Iterable[str], fields: set[str]) -> str:
     """The named numbers of a statistics table; one that the file lacks is null."""
     kinds = {name: "INTEGER" if name in INTEGER_FIELDS else "REAL" for name in names}
@@ -66,24 +90,32 @@ def _selection(table: str, names: Iterable[str], fields: set[str]) -> str:
 
 def _has_sound_keys(database: sqlite3.Connection, table: str, fields: set[str]) -> bool:
     """Whether every row has a sensor and a time, and no other row has the same."""
-    keys = f"SELECT DISTINCT {_selection(table, ('metadata_id', 'start_ts'), fields)} FROM {table} s"
-    usable = f"SELECT count(*) FROM ({keys}) WHERE metadata_id IS NOT NULL AND abs(start_ts) < 9e999"
+    keys = f"SELECT DISTINCT {_selection(table, KEY_FIELDS, fields)} FROM {table} s"
+    usable = f"SELECT count(*) FROM ({keys}) WHERE metadata_id IS NOT NULL AND start_ts IS NOT NULL"
     all_usable = f"SELECT count(*) = ({usable}) FROM {table}"
     return f"{table}.start_ts" in fields and database.execute(all_usable).fetchone() == (1,)
 
 
+def describe(database: sqlite3.Connection, fields: set[str] | None) -> dict:
+    """The :data:`FACTS` about an open database with these fields; none about a damaged one."""
+    if fields is None:
+        return {}
+    latest = None
+    if fields >= _qualified("schema_changes", "change_id", "schema_version"):
+        version = _number("schema_version", "INTEGER")
+        latest = database.execute(f"SELECT {version} FROM schema_changes ORDER BY change_id DESC").fetchone()
+    return {
+        "fields": sorted(fields),
+        "schema_version": latest and latest[0],
+        "sound_keys": all(_has_sound_keys(database, table, fields) for table in RECORDER_TABLES.values()),
+        "catalogue": database.execute(_catalogue_query(fields)).fetchall(),
+    }
+
+
 def _describe(file: dict) -> Iterator[Columns]:
     with closing(sqlite3.connect(":memory:")) as database:
-        fields = _load(database, file["content"])
-        latest = None
-        if fields and fields >= _qualified("schema_changes", "change_id", "schema_version"):
-            version = _number("schema_version", "INTEGER")
-            latest = database.execute(f"SELECT {version} FROM schema_changes ORDER BY change_id DESC").fetchone()
-        yield one_row(
-            fields=None if fields is None else sorted(fields),
-            schema_version=latest and latest[0],
-            sound_keys=all(_has_sound_keys(database, table, fields or set()) for table in RECORDER_TABLES.values()),
-        )
+        facts = describe(database, _load(database, file["content"]))
+        yield one_row(**facts) if facts else one_row(fields=None)
 
 
 def _catalogue_query(fields: set[str]) -> str:
@@ -98,32 +130,34 @@ def _catalogue_query(fields: set[str]) -> str:
     return f"SELECT * FROM ({entries} FROM statistics_meta) WHERE sensor IS NOT NULL GROUP BY sensor"
 
 
-def _blocks(database: sqlite3.Connection, query: str) -> Iterator[Columns]:
-    cursor = database.execute(query)
+def fetch_blocks(database: sqlite3.Connection, query: str, operands: Sequence = ()) -> Iterator[Columns]:
+    """The result of a query, a bounded number of rows at a time."""
+    cursor = database.execute(query, operands)
     while rows := cursor.fetchmany(ROWS_PER_BATCH):
         yield {name: column for (name, *_), column in zip(cursor.description, zip(*rows, strict=True), strict=True)}
 
 
-def _catalogue(file: dict) -> Iterator[Columns]:
-    with closing(sqlite3.connect(":memory:")) as database:
-        if fields := _load(database, file["content"]):
-            yield from _blocks(database, _catalogue_query(fields))
+def statistics_query(grain: str, fields: set[str], required: Iterable[str], where: str = "true") -> str | None:
+    """The query for the :data:`STATISTICS_FIELDS` of some rows ``s`` of a table, if it has the required fields."""
+    table = RECORDER_TABLES[grain]
+    if not fields >= _qualified(table, *required):
+        return None
+    rows = f"SELECT {_selection(table, (*INTEGER_FIELDS, *REAL_FIELDS, 'mean'), fields)} FROM {table} s WHERE {where}"
+    named = f"({rows}) r LEFT JOIN ({_catalogue_query(fields)}) ON sensor = metadata_id"
+    return f"SELECT '{grain}' AS grain, r.*, statistic_id, unit FROM {named}"
 
 
 def _statistics(file: dict, grains: Iterable[str], required: Iterable[str]) -> Iterator[Columns]:
     with closing(sqlite3.connect(":memory:")) as database:
         fields = _load(database, file["content"]) or set()
         for grain in grains:
-            table = RECORDER_TABLES[grain]
-            if fields >= _qualified(table, *required):
-                rows = f"SELECT {_selection(table, (*INTEGER_FIELDS, *REAL_FIELDS, 'mean'), fields)} FROM {table} s"
-                named = f"({rows}) r LEFT JOIN ({_catalogue_query(fields)}) ON sensor = metadata_id"
-                yield from _blocks(database, f"SELECT '{grain}' AS grain, r.*, statistic_id, unit FROM {named}")
+            if query := statistics_query(grain, fields, required):
+                yield from fetch_blocks(database, query)
 
 
-def _apply_changes(database: sqlite3.Connection, table: str, fields: set[str]) -> None:
+def _apply_changes(database: sqlite3.Connection, grain: str, fields: set[str]) -> None:
     """Apply the rows for one table from the temporary table of changes, which is indexed by key."""
-    own = f"temp.changes c WHERE c.recorder_table = '{table}'"
+    table, own = RECORDER_TABLES[grain], f"temp.changes c WHERE c.grain = '{grain}'"
     same_row = f"c.metadata_id = CAST({table}.metadata_id AS INTEGER) AND c.start_ts = {table}.start_ts"
     database.execute(f"UPDATE {table} SET sum = c.sum FROM {own} AND c.action = 'update' AND {same_row}")
     values = {name: name for name in IMPORT_FIELDS[table]}
@@ -134,23 +168,32 @@ def _apply_changes(database: sqlite3.Connection, table: str, fields: set[str]) -
     database.execute(f"INSERT INTO {table} ({', '.join(values)}) {new_rows}")
 
 
+def apply_to_database(database: sqlite3.Connection, changes: Iterable[pa.RecordBatch]) -> str | None:
+    """Change both statistics tables in one transaction. Returns an issue if the database refuses that."""
+    fields, names = listed_fields(database), [field.split()[0] for field in _CHANGES.split(",")]
+    database.execute(f"CREATE TEMP TABLE changes ({_CHANGES}, PRIMARY KEY (grain, metadata_id, start_ts))")
+    try:
+        with database:
+            for batch in changes:
+                rows = zip(*(batch[name].to_pylist() for name in names), strict=True)
+                database.executemany(f"INSERT INTO temp.changes VALUES ({', '.join('?' * len(names))})", rows)
+            for grain in RECORDER_TABLES:
+                _apply_changes(database, grain, fields)
+    except sqlite3.DatabaseError as error:
+        # A failing disk is not the file's fault, so the task is to be tried again.
+        if error.sqlite_errorname.startswith(("SQLITE_FULL", "SQLITE_IOERR")):
+            raise
+        return "refused_changes"
+    return None
+
+
 def _updated_file(file: pa.Table, changes: pa.Table) -> pa.Table:
-    content, issue = file["content"][0].as_py(), None
+    content = file["content"][0].as_py()
     with closing(sqlite3.connect(":memory:")) as database:
-        fields = _load(database, content)
-        database.execute("PRAGMA temp_store = MEMORY")
-        database.execute(f"CREATE TEMP TABLE changes ({_CHANGES}, PRIMARY KEY (recorder_table, metadata_id, start_ts))")
-        columns = [changes[field.split()[0]].to_pylist() for field in _CHANGES.split(",")]
-        try:
-            with database:
-                slots = ", ".join("?" * len(columns))
-                database.executemany(f"INSERT INTO temp.changes VALUES ({slots})", zip(*columns, strict=True))
-                for table in RECORDER_TABLES.values():
-                    _apply_changes(database, table, fields)
+        _load(database, content)
+        if not (issue := apply_to_database(database, changes.to_batches(ROWS_PER_BATCH))):
             updated = database.serialize()
             content = updated[:18] + content[18:20] + updated[20:]
-        except sqlite3.DatabaseError:
-            issue = "refused_changes"
     described = file.select(["file_id", "site_id"]).append_column("content", pa.array([content]))
     return described.append_column("issue", pa.array([issue], pa.string()))
 
@@ -161,16 +204,13 @@ def update_databases(files: DataFrame, changes: DataFrame) -> DataFrame:
     A change has a ``grain``, a sensor and time, and the ``action`` to ``update`` the sum or to ``insert``
     the row with an unused id. A file whose own constraints refuse that is returned as it was, with an ``issue``.
     """
-    tables = choose("grain", {grain: literal(table) for grain, table in RECORDER_TABLES.items()})
-    by_site = derive(changes, recorder_table=tables).groupBy("site_id")
-    together = files.select("site_id", "file_id", "content").groupBy("site_id").cogroup(by_site)
+    together = files.select("site_id", "file_id", "content").groupBy("site_id").cogroup(changes.groupBy("site_id"))
     return together.applyInArrow(_updated_file, "file_id bigint, site_id bigint, content binary, issue string")
 
 
 def describe_databases(files: DataFrame) -> DataFrame:
-    """Per file, its latest ``schema_version``, its ``fields`` (null if it is unreadable) and ``sound_keys``."""
-    facts = "schema_version bigint, fields array<string>, sound_keys boolean"
-    return decode_files(files.select("file_id", "site_id", "content"), _describe, facts)
+    """Per file, its latest ``schema_version``, ``fields``, ``sound_keys`` and ``catalogue``; null if unreadable."""
+    return decode_files(files.select("file_id", "site_id", "content"), _describe, FACTS)
 
 
 def check_schemas(described: DataFrame) -> DataFrame:
@@ -209,14 +249,6 @@ def skipped_tables(described: DataFrame) -> DataFrame:
     )
 
 
-def read_catalogues(files: DataFrame) -> DataFrame:
-    """The sensors in all files, shaped like the fleet's ``stats_meta``."""
-    entries = decode_files(
-        files.select("file_id", "site_id", "content"), _catalogue, "sensor bigint, statistic_id string, unit string"
-    )
-    return entries.selectExpr("site_id", "sensor AS id", "statistic_id", "unit AS unit_of_measurement")
-
-
 def read_databases(
     files: DataFrame,
     grains: tuple[str, ...] = tuple(RECORDER_TABLES),
@@ -226,12 +258,6 @@ def read_databases(
 
     A table that lacks a ``required`` field is passed over. Other fields that it lacks are null.
     """
-    reals = (*REAL_FIELDS, "mean")
-    rows = decode_files(
-        files.select("file_id", "site_id", "content"),
-        lambda file: _statistics(file, grains, required),
-        "grain string, id bigint, metadata_id bigint, statistic_id string, unit string, "
-        + ", ".join(f"{name} double" for name in reals),
-    )
-    measures = (f"{finite(name)} AS {name}" for name in reals)
-    return rows.selectExpr("file_id", "grain", "id", "site_id", "metadata_id", "statistic_id", "unit", *measures)
+    contents = files.select("file_id", "site_id", "content")
+    rows = decode_files(contents, lambda file: _statistics(file, grains, required), STATISTICS_FIELDS)
+    return rows.select("file_id", "grain", "id", "site_id", "metadata_id", "statistic_id", "unit", *REAL_FIELDS, "mean")

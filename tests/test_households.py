@@ -13,7 +13,7 @@ from meterspark.plans.backfill.imports import backfill_hourly_stats
 from meterspark.plans.recorder.households import import_into_recorder_files, write_recorder_scripts
 from meterspark.sources import recorder_scripts
 from meterspark.sources.targets import Target
-from tests.support.files import database
+from tests.support.files import recorder_file
 from tests.support.households import household_database, recorded_tables
 from tests.support.tables import defined, tuples, write_fleet
 
@@ -63,20 +63,6 @@ def test_an_unknown_dialect_is_refused(spark):
         recorder_scripts.script_statements(small_table(spark, [], "site_id bigint"), "other")
 
 
-def recorder_file(change: str = "") -> bytes:
-    return database(f"""
-        CREATE TABLE schema_changes (change_id INTEGER PRIMARY KEY, schema_version);
-        CREATE TABLE statistics_meta (id INTEGER PRIMARY KEY, statistic_id, unit_of_measurement);
-        CREATE TABLE statistics (id INTEGER PRIMARY KEY, metadata_id, start_ts, created_ts, state, sum, note);
-        CREATE TABLE statistics_short_term (metadata_id, start_ts, sum);
-        INSERT INTO schema_changes VALUES (1, 43);
-        INSERT INTO statistics_meta VALUES (60, 'sensor.gas', 'L'), (61, 'sensor.gas', 'm³'), (62, 'sensor.gas', 'm³');
-        INSERT INTO statistics VALUES (7, 61, 10800, 1, 53, 3, 'kept'), (9, 62, 10800, 1, 53, 3, NULL);
-        INSERT INTO statistics_short_term VALUES (61, 10800, 3), (61, 11100, 4);
-        {change}
-    """)
-
-
 def test_an_import_goes_into_the_latest_usable_file(spark, tmp_path, target):
     refusing = "CREATE TRIGGER guard BEFORE UPDATE ON statistics_short_term BEGIN SELECT RAISE(ABORT, 'no'); END"
     files = [
