@@ -1,6 +1,7 @@
 """Reports on a few rows that lie on either side of each rule's boundary, with results worked out by hand."""
 
 from datetime import date
+from itertools import accumulate
 
 import pytest
 
@@ -17,7 +18,7 @@ def run(spark, tmp_path):
     """Run a job on a fleet of the given tables. Readings and statistics get their ids in the order given."""
 
     def run_job(job, *arguments, **tables):
-        for name in tables.keys() & {"readings", "hourly_stats"}:
+        for name in tables.keys() & {"readings", "hourly_stats", "short_term_stats"}:
             tables[name] = [(number, *row) for number, row in enumerate(tables[name], start=1)]
         return tuples(find_jobs()[job](spark, write_fleet(tmp_path, **tables), *arguments))
 
@@ -153,3 +154,212 @@ def test_an_outage_is_filled_up_to_its_closing_sum_and_only_once(spark, tmp_path
     still_open = Target(spark, str(tmp_path)).release().read("open_gaps").select("site_id", "open_hours", "issue")
     assert tuples(still_open) == [(1, 2, "partly_filled"), (2, 6, "falling_sum")]
     assert run("fill_recorded_gaps", str(tmp_path), **tables) == [(*row[:-1], False) for row in first]
+
+
+def running(sums, first=START, **sensor):
+    """Recorded hours in a row with these sums."""
+    return [recorded(first + number * HOUR, None, total, **sensor) for number, total in enumerate(sums)]
+
+
+def test_a_second_import_counts_the_sum_after_a_sumless_row_again(run):
+    broken = [row for site in (2, 3) for row in running([2, None, 3], 0, site=site)]
+    assert run(
+        "backfill_rerun_check",
+        readings=staged({0: 100, HOUR: 102}),
+        sensors=[setting(1), setting(2), setting(3, correction=0.0)],
+        hourly_stats=[recorded(2 * HOUR, 105, 3), *broken],
+    ) == [(1, 6, 2, 0, 0, None), (2, 6, 3, 0, 1, 2 * HOUR), (3, 6, 3, 0, 0, None)]
+
+
+def test_an_offset_is_taken_at_the_latest_shared_time_or_not_at_all(run):
+    hourly = running([10, 12.0000015], 0, sensor=1) + running([10, None], 0, sensor=2) + running([1], 0, sensor=4)
+    short_term = running([1, 2, 3], 0, sensor=1) + running([1, 2], 0, sensor=2)
+    short_term += running([1], 300, sensor=3) + running([None], 0, sensor=4)
+    assert run("short_term_offsets", hourly_stats=hourly, short_term_stats=short_term) == [
+        (1, 1, HOUR, 12.0000015, 2, 10.000002, 3),
+        (1, 2, HOUR, None, 2, None, 2),
+        (1, 3, None, None, None, None, 1),
+    ]
+
+
+def test_an_hour_keeps_its_latest_first_loaded_reading_even_if_it_is_lower(run):
+    readings = staged({10: 9, HOUR - 0.6: 7, HOUR - 0.5: 8, 3 * HOUR: None, -0.5: 1}) + staged({HOUR - 1: 100})
+    assert run("consolidate_hourly_registers", readings=readings) == [
+        (1, "gas", "high", 0, 7, HOUR - 1, 2),
+        (1, "gas", "high", HOUR, 8, HOUR, 1),
+    ]
+
+
+def test_coverage_counts_all_lines_and_takes_the_smaller_of_two_usual_steps(run):
+    readings = staged({0: 1, 10: 2, 20: 3, 25: 4, 30: 5, None: 6, 40: None, -1: 7}) + staged({29.5: 9}, load=2)
+    assert run("series_coverage", readings=readings + staged({None: None}, resolution="low")) == [
+        (1, "gas", "high", 9, 2, 2, 5, 0, 30, 5),
+        (1, "gas", "low", 1, 1, 1, 0, None, None, None),
+    ]
+
+
+def test_loads_conflict_only_where_their_values_differ(run):
+    readings = staged({10: 1, 20: 5}) + staged({9.5: 1.0005, 20: 5, 10.5: 7}) + staged({10.4: 1, 10: None})
+    assert run("conflicting_readings", readings=readings) == [(1, "gas", "high", 10, 3, 2, 1, 1, 0.001)]
+
+
+def test_an_overlap_agrees_within_a_percent_and_has_the_wrong_unit_from_500_times(run):
+    values = dict(enumerate([99, 101, 101.001, 50_000, 0.2, 0.201, 0], start=1))
+    result = run(
+        "overlap_reconciliation",
+        readings=[row for site, value in values.items() for row in staged({0: 5, HOUR: value}, site)],
+        sensors=[setting(site) for site in values],
+        hourly_stats=[recorded(0, 100, site=site) for site in values],
+    )
+    assert [(site, pairs, apart, verdict) for site, _, pairs, apart, _, verdict in result] == [
+        *((1, 1, 1, "agrees"), (2, 1, 1, "agrees"), (3, 1, 1.001, "differs")),
+        *((4, 1, 49_900, "wrong_unit"), (5, 1, 99.8, "wrong_unit"), (6, 1, 99.799, "differs")),
+    ]
+
+
+def test_a_gap_counts_the_staged_times_strictly_inside_it(run):
+    readings = staged({HOUR + 0.4: 1, HOUR + 0.5: 1, 2 * HOUR: 1, 2 * HOUR + 1: None, 3 * HOUR: 1})
+    assert run(
+        "recorded_gaps_fillable",
+        readings=readings + staged({2 * HOUR: 1}, resolution="low"),
+        sensors=[setting()],
+        hourly_stats=[*running([1, 2, None, 4.5], 0), recorded(4 * HOUR + 1, None, 5)],
+    ) == [(1, "gas", HOUR, 3 * HOUR, 2.5, 2), (1, "gas", 3 * HOUR, 4 * HOUR + 1, 0.5, 0)]
+
+
+def test_settings_get_a_row_for_each_of_their_problems(run):
+    targets = [(1, "gas", 1, 1), (1, "water", 2, 0), (1, GRID_PEAK, 3, 1), (1, GRID_OFF_PEAK, 3, 1), (2, "gas", 1, 1)]
+    catalogue = [(1, 1, "a", "m³"), (1, 2, "b", "L"), (1, 3, "c", "kwh")]
+    assert run("audit_sensor_settings", sensors=[(*row, 25, 1000) for row in targets], stats_meta=catalogue) == [
+        *((1, GRID_PEAK, "shared_sensor", 3, "kwh"), (1, GRID_PEAK, "wrong_unit", 3, "kwh")),
+        *((1, GRID_OFF_PEAK, "shared_sensor", 3, "kwh"), (1, GRID_OFF_PEAK, "wrong_unit", 3, "kwh")),
+        *((1, "water", "bad_correction", 2, "L"), (1, "water", "unusual_cutoffs", 2, "L")),
+        (2, "gas", "not_in_catalogue", 1, None),
+    ]
+
+
+def test_uploads_of_one_site_overlap_in_their_rows_but_not_in_their_footers(run):
+    def report(file_id, site, *hours):
+        lines = "".join(f"1/1/2024 {hour}:00,1\n" for hour in (*hours, 9))
+        return file_id, site, "inverter_csv", "a.txt", f"Date/Time,Energy Produced (Wh)\n{lines}"
+
+    files = [report(1, 1, 1, 2), report(2, 1, 2, 1, 1), report(3, 1, 2, 3), report(4, 2, 1, 2), report(5, 1, 4)]
+    assert run("overlapping_interval_uploads", text_exports=files) == [
+        (1, 2, 1, "inverter_csv", 2, START + HOUR, START + 2 * HOUR, True),
+        *((file_id, 3, 1, "inverter_csv", 1, START + 2 * HOUR, START + 2 * HOUR, False) for file_id in (1, 2)),
+    ]
+
+
+def test_a_search_suggests_the_shortest_name_that_holds_the_text(run):
+    catalogue = [(1, 1, "sensor.Gas_total", "m³"), (1, 2, "sensor.gas_b", "L"), (1, 3, "sensor.gas_a", "m³")]
+    names = [" GAS ", "sensor.gas_a", "g_s", None, "  "]
+    requests = [(number, 1, "gas", name, None, None, None, None) for number, name in enumerate(names, start=1)]
+    assert run("search_sensor_catalogue", sensor_requests=requests, stats_meta=[*catalogue, (2, 1, "gas", "L")]) == [
+        (1, 1, 3, 2, "sensor.gas_b", "L"),
+        *((number, 1, 0, None, None, None) for number in (3, 4, 5)),
+    ]
+
+
+def test_a_month_has_a_ratio_only_if_there_was_usage_a_year_before(run):
+    sums = {-365 * DAY: 4, -365 * DAY + HOUR: 6, -334 * DAY: 6, 0: 9, DAY: 15, 31 * DAY: 16}
+    hourly = [recorded(START + since, None, total) for since, total in sums.items()]
+    assert run("year_over_year_usage", sensors=[setting()], hourly_stats=hourly) == [
+        (1, "gas", date(2023, 1, 1), 6, 1, None, None, None),
+        (1, "gas", date(2023, 2, 1), 0, 1, None, None, None),
+        (1, "gas", date(2024, 1, 1), 9, 2, 6, 1, 1.5),
+        (1, "gas", date(2024, 2, 1), 1, 1, 0, 1, None),
+    ]
+
+
+def test_districts_and_dwellings_get_every_subtotal(run):
+    assert run(
+        "usage_by_district_and_dwelling",
+        sites=[(1, "N", "flat", None), (2, "N", None, None)],
+        sensors=[setting(1, GRID_PEAK), setting(2, GRID_PEAK, cutoff=500.0), setting(3, GRID_PEAK)],
+        stats_meta=[(1, 6, "a", "kWh"), (2, 6, "a", "Wh"), (3, 6, "a", "kWh")],
+        hourly_stats=running([0, 1, 3]) + running([0, 500], site=2) + running([0, 10, 20.001], site=3),
+    ) == [
+        ("both", "N", "flat", 1, 3, 36),
+        ("both", "N", "unknown", 1, 0.5, 12),
+        ("both", "unknown", "unknown", 1, 10, 240),
+        ("district", "N", "all", 2, 3.5, 24),
+        ("district", "unknown", "all", 1, 10, 240),
+        ("dwelling", "all", "flat", 1, 3, 36),
+        ("dwelling", "all", "unknown", 2, 10.5, 126),
+        ("fleet", "all", "all", 3, 13.5, 36),
+    ]
+
+
+def test_peak_hours_add_both_tariffs_and_go_to_the_earlier_on_a_tie(run):
+    hourly = running([0, 9, 11, 14, 17, 28, 29], START - 2 * HOUR) + running([0, 1.5], START - HOUR, sensor=7)
+    assert run(
+        "monthly_peak_hours",
+        sensors=[setting(channel=GRID_PEAK), setting(channel=GRID_OFF_PEAK, sensor=7)],
+        stats_meta=[(1, 6, "a", "kWh"), (1, 7, "b", "kWh")],
+        hourly_stats=hourly,
+    ) == [
+        (1, date(2023, 12, 1), 1, START - HOUR, 9),
+        (1, date(2024, 1, 1), 1, START, 3.5),
+        (1, date(2024, 1, 1), 2, START + HOUR, 3),
+        (1, date(2024, 1, 1), 3, START + 2 * HOUR, 3),
+    ]
+
+
+def test_a_month_starts_with_the_reading_at_or_before_its_midnight(run):
+    february, march = START + 31 * DAY, START + 60 * DAY
+    readings = staged({START: 1, february + 1: 2, march: 3}) + staged({START + 1: 1, february - 1: 2}, site=2)
+    assert run("month_start_readings", readings=readings, sensors=[setting(1), setting(2)]) == [
+        (1, "gas", date(2024, 1, 1), START, 1, 0),
+        (1, "gas", date(2024, 2, 1), START, 1, 31 * DAY),
+        (1, "gas", date(2024, 3, 1), march, 3, 0),
+    ]
+
+
+def test_a_series_is_heavy_from_one_row_in_a_hundred(run):
+    readings = staged({None: None}) * 983 + staged({0: 1}, site=2) * 10 + staged({0: 1}, site=3) * 7
+    assert run("approx_heavy_series", readings=readings) == [(1, "gas", "high", 983, 1000), (2, "gas", "high", 10, 1000)]
+
+
+def test_heating_is_fitted_on_seven_whole_days_and_stops_at_eighteen_degrees(run):
+    sums = list(accumulate((1 + hour // 24 / 2 for hour in range(7 * 24)), initial=0))
+    hourly = running(sums, START - HOUR) + running(sums[:-1], START - HOUR, site=2)
+    for day, mean in enumerate([25, 17, 16, 15, 14, 13, 12]):
+        hourly += [(site, 20, START + day * DAY, None, None, None, mean) for site in (1, 2)]
+    catalogue = [(site, 20, "outside", "°C") for site in (1, 2)]
+    [fit] = run("gas_temperature_model", sensors=[setting(1), setting(2)], stats_meta=catalogue, hourly_stats=hourly)
+    assert fit == pytest.approx((1, 7, 24, 12, 0), abs=1e-6)
+
+
+def test_an_hour_is_unusual_just_above_a_score_of_three_and_a_half(run):
+    usages = {6: [1, 2, 3, 4, 5, 14.378, 14.379], 7: [1, 2, 3, 4, 5, 999], 8: [1] * 6 + [999]}
+    hourly = [
+        row
+        for sensor, own in usages.items()
+        for day, usage in enumerate(own)
+        for row in running([0, usage], START + day * DAY, sensor=sensor)
+    ]
+    [unusual] = run("unusual_usage_hours", hourly_stats=hourly)
+    assert unusual == pytest.approx((1, 6, START + 6 * DAY + HOUR, 14.379, 4, 2, 0.6745 * 10.379 / 2), abs=1e-6)
+
+
+def test_a_faulty_line_is_quarantined_for_the_first_reason_that_applies(run):
+    lines = ["OpnameDatum;StandDal", "2024-1-1;1", "", ";x", "2024-2-30;x", "2100-1-1;x", "2099-12-31;1,5", "2024-1-2;"]
+    files = [(1, 1, "daily_csv", "a.txt", "\r\n".join(lines)), (2, 1, "daily_csv", "b.csv", "Other;StandDal\n;x")]
+    reasons = enumerate(["missing_time", "invalid_time", "out_of_range", "bad_number"], start=4)
+    expected = [(1, line_no, 1, "daily_csv", reason, lines[line_no - 1]) for line_no, reason in reasons]
+    assert run("quarantine_export_rows", text_exports=files) == expected
+
+
+def test_the_baseline_is_the_first_imported_reading_or_else_the_first_sumless_hour(run):
+    readings = staged({0: 1}, resolution="low") + staged({HOUR: 2})
+    readings += staged({2 * HOUR: 1}, 2, resolution="low") + staged({HOUR: 2}, 2)
+    assert run(
+        "import_boundaries",
+        readings=readings,
+        sensors=[setting(1), setting(2), setting(3), setting(4, correction=0.0)],
+        hourly_stats=running([1], 5 * HOUR) + running([1, None], HOUR, site=2),
+    ) == [
+        (1, "gas", 6, 0, HOUR, 5 * HOUR, 0),
+        (2, "gas", 6, 2 * HOUR, HOUR, HOUR, 2 * HOUR),
+        (3, "gas", 6, None, None, None, None),
+    ]
