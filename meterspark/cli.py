@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.times import PeakHours
 from meterspark.layouts import Layout
-from meterspark.plans.backfill import batches, end_to_end, imports, previews, transaction
+from meterspark.plans.backfill import batches, end_to_end, imports, in_place, previews, transaction, withdrawal
+from meterspark.plans.exports import bulk, prepare, refresh
 from meterspark.plans.exports import checks as upload_checks
-from meterspark.plans.exports import prepare, refresh
 from meterspark.plans.history import cleaning, inspection
 from meterspark.plans.recorder import databases, households, settings, snapshots
 from meterspark.plans.reports import faults, learning, usage
@@ -23,6 +23,7 @@ from meterspark.plans.staging import checks as staging_checks
 from meterspark.plans.staging import delivery
 from meterspark.presets import LAYOUTS
 from meterspark.session import create_session
+from meterspark.sources.catalog import TableNames
 from meterspark.sources.recorder_scripts import ELSE_SET_SUM
 from meterspark.sources.series_files import SERIES_LAYOUT
 from meterspark.sources.uploads import SITE_IN_PATH, Uploads, read_upload_files
@@ -32,10 +33,18 @@ from meterspark.workspace import scratch_scope
 
 JOB_MODULES = (
     *(prepare, refresh, upload_checks, delivery, staging_checks, cleaning, inspection, settings),
-    *(imports, previews, transaction, batches, end_to_end, databases, households, snapshots),
+    *(imports, in_place, previews, transaction, batches, end_to_end, databases, households, snapshots),
     *(usage, faults, learning, loads, monitoring, rollover),
 )
+# These jobs must also be told which files or households to work on.
+DIRECTED_JOBS = (
+    bulk.prepare_bulk_files,
+    households.import_into_backups,
+    in_place.import_sites,
+    withdrawal.withdraw_sites,
+)
 
+_SITE_OPTION = {"type": int, "help": "the site that the files belong to, unless their paths hold /site_id=N/"}
 _LAYOUT_HELP = f"a JSON description file, or one of: {', '.join(LAYOUTS)}"
 
 # The options that stand for each job parameter.
@@ -56,8 +65,14 @@ OPTIONS = {
         "--files": {
             "help": "read the files that match this pattern, all of one --layout, instead of the upload tables"
         },
-        "--site": {"type": int, "help": "the site that the files belong to, unless their paths hold /site_id=N/"},
+        "--site": _SITE_OPTION,
     },
+    "site": {"--site": _SITE_OPTION},
+    "sites": {"--sites": {"type": int, "nargs": "+", "required": True, "help": "the households' ids"}},
+    "files": {"--files": {"required": True, "help": "path or pattern of the delivery's files"}},
+    "backups": {"--backups": {"required": True, "help": "path or pattern of the backups and database files"}},
+    "names": {"--tables": {"nargs": 3, "metavar": TableNames._fields, "help": "the tables' names in the catalog"}},
+    "quiet_days": {"--quiet-days": {"type": int, "help": "days without a load after which a household goes early"}},
     "peak": {
         "--peak-days": {"type": int, "nargs": "+", "default": PeakHours.days, "help": "0 is Monday"},
         "--peak-hours": {
@@ -96,7 +111,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterspark", description="Load, repair and analyse meter history.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (find_jobs() | {job.__name__: job for job in DIRECTED_JOBS}).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.set_defaults(job=job)
@@ -137,6 +152,8 @@ def _argument(parameter: str, spark: SparkSession, given: argparse.Namespace) ->
             return _layouts(given.layout) or None
         case "uploads":
             return _uploads(spark, given)
+        case "names":
+            return given.tables and TableNames(*given.tables)
         case "peak":
             return PeakHours(tuple(given.peak_days), *given.peak_hours)
         case "options":
