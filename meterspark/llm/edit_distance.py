@@ -1,27 +1,16 @@
 """Decide whether two strings are within a number of insertions, deletions and substitutions."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
-from meterspark.llm.batches import offsets_of
+from meterspark.llm.batches import offsets_of, run_bounds
 
 _ANCHOR, _SHORT = 8, 40
-
-
-def _last_column(text: str, places: dict[str, int], everywhere: int, firsts: int) -> tuple[int, int]:
-    """Where the last column of the distance table rises and falls, by the bit-parallel method of Myers (1999).
-
-    ``places`` has a bit for each position of a character in the patterns, and ``firsts`` for each pattern's start.
-    """
-    rises, falls = everywhere, 0
-    for character in text:
-        matches = places.get(character, 0) | falls
-        level = ((matches & rises) + rises ^ rises) | matches
-        grows = (falls | everywhere ^ (level | rises)) << 1 | firsts
-        rises = ((level & rises) << 1 | everywhere ^ (level | grows)) & everywhere
-        falls = level & grows & everywhere
-    return rises, falls
+# Pairs that may differ by more than this are decided one by one, where a close pair needs no full table.
+_MANY_EDITS = 400
+_DIAGONALS_AT_ONCE = 1 << 16
 
 
 def _common_start(one: str, other: str) -> int:
@@ -32,7 +21,7 @@ def _common_start(one: str, other: str) -> int:
 
 
 def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance."""
+    """The Levenshtein distance, by the bit-parallel method of Myers (1999)."""
     for _ in ("start", "end"):
         shared = _common_start(one, other)
         one, other = one[shared:][::-1], other[shared:][::-1]
@@ -41,29 +30,17 @@ def edit_distance(one: str, other: str) -> int:
     places: dict[str, int] = {}
     for position, character in enumerate(one):
         places[character] = places.get(character, 0) | 1 << position
-    rises, falls = _last_column(other, places, (1 << len(one)) - 1, 1)
+    everywhere = (1 << len(one)) - 1
+    rises, falls = everywhere, 0
+    for character in other:
+        matches = places.get(character, 0) | falls
+        level = ((matches & rises) + rises ^ rises) | matches
+        grows = (falls | everywhere ^ (level | rises)) << 1 | 1
+        rises = ((level & rises) << 1 | everywhere ^ (level | grows)) & everywhere
+        falls = level & grows & everywhere
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
-def edit_distances(one: str, others: Sequence[str]) -> np.ndarray:
-    """The distances to many strings at once. They lie side by side in one integer, a spare bit after each."""
-    points = np.frombuffer(" ".join([*others, ""]).encode("utf-32-le"), np.uint32)
-    bounds = offsets_of([len(other) + 1 for other in others])
-    used = np.ones(len(points), bool)
-    used[bounds[1:] - 1] = False
-
-    def as_integer(bits: np.ndarray) -> int:
-        return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
-
-    def counts(bits: int) -> np.ndarray:
-        packed = np.frombuffer(bits.to_bytes(len(points) // 8 + 1, "little"), np.uint8)
-        return np.add.reduceat(np.unpackbits(packed, bitorder="little"), bounds[:-1], dtype=np.int64)
-
-    places = {character: as_integer(points == ord(character)) for character in set(one)}
-    rises, falls = _last_column(one, places, as_integer(used), as_integer(np.roll(~used, 1)))
-    return len(one) + counts(rises) - counts(falls)
-
-
 def _upper_bound(one: str, other: str) -> int:
     """The cost of one alignment, found by halving both strings at a piece that they share."""
     if one == other:
@@ -101,3 +78,69 @@ def within_edits(one: str, other: str, allowed: int) -> bool:
     if not could_be_within(one, other, allowed):
         return False
     return _upper_bound(one, other) <= allowed or edit_distance(one, other) <= allowed
+
+
+class PairChecker:
+    """Decides many pairs among some strings at once, by the furthest-reaching diagonals of Ukkonen (1985).
+
+    After e edits, each diagonal of a pair's table is followed for as long as the characters agree. The
+    work grows with the square of the edits, and hardly with the strings' length.
+    """
+
+    def __init__(self, strings: Sequence[str]):
+        self._strings, self.lengths = strings, np.array(list(map(len, strings)), np.int64)
+        self._starts = offsets_of(self.lengths + 1)
+        points = np.frombuffer(" ".join([*strings, ""]).encode("utf-32-le"), np.int32)
+        # The two sides end their strings differently, so no agreement runs past an end.
+        self._down, self._across = points.copy(), points.copy()
+        self._down[self._starts[1:] - 1], self._across[self._starts[1:] - 1] = -1, -2
+
+    def _follow(self, rows: np.ndarray, shifts: np.ndarray) -> None:
+        """Advance each position in ``rows`` while its character equals the one ``shifts`` further on."""
+        moving = np.flatnonzero(self._down.take(rows, mode="clip") == self._across.take(rows + shifts, mode="clip"))
+        stride = 4
+        while len(moving):
+            ahead = rows[moving] + np.arange(1, stride + 1)[:, None]
+            differs = self._down.take(ahead, mode="clip") != self._across.take(ahead + shifts[moving], mode="clip")
+            stops = differs.any(axis=0)
+            rows[moving] += np.where(stops, differs.argmax(axis=0) + 1, stride)
+            moving, stride = moving[~stops], min(8 * stride, 128)
+
+    def _decide(self, ones: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        goals, is_within = self.lengths[others] - self.lengths[ones], np.zeros(len(ones), bool)
+        undecided, lowest, fronts = np.arange(len(ones)), 0, self._starts[ones][None, :]
+        for edits in range(allowed.max() + 1):
+            one, other, goal, spare = ones[undecided], others[undecided], goals[undecided], allowed[undecided] - edits
+            shifts = self._starts[other] - self._starts[one] + np.arange(lowest, lowest + len(fronts))[:, None]
+            fronts = np.minimum(fronts, self._starts[one + 1] - 1, order="C")
+            np.minimum(fronts, self._starts[other + 1] - 1 - shifts, out=fronts)
+            self._follow(fronts.ravel(), shifts.ravel())
+
+            at_goal = fronts[(goal - lowest).clip(0, len(fronts) - 1), np.arange(len(one))]
+            is_within[undecided] = (goal <= edits) & (at_goal == self._starts[one + 1] - 1)
+            going_on = ~is_within[undecided] & (spare > 0)
+            if not going_on.any():
+                break
+            undecided, fronts = undecided[going_on], fronts if going_on.all() else fronts.compress(going_on, axis=1)
+            wider = np.concatenate([fronts[:1], fronts[:1], fronts])
+            fronts += 1
+            np.maximum(wider[1:-1], fronts, out=wider[1:-1])
+            np.maximum(wider[:-2], fronts, out=wider[:-2])
+            # Diagonals from which no goal can be reached with the edits left are given up.
+            first, last = max((goal - spare)[going_on].min() + 1, lowest - 1), (goal + spare)[going_on].max() - 1
+            lowest, fronts = first, wider[first - lowest + 1 : last - lowest + 2]
+        return is_within
+
+    def within(self, some: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """For each pair of positions, whether the strings there are at most ``allowed`` edits apart."""
+        gaps = self.lengths[others] - self.lengths[some]
+        shorter, longer = np.where(gaps >= 0, some, others), np.where(gaps >= 0, others, some)
+        is_within = np.abs(gaps) <= allowed
+        together = np.flatnonzero(is_within & (allowed <= _MANY_EDITS))
+        for pair in np.flatnonzero(is_within & (allowed > _MANY_EDITS)):
+            is_within[pair] = within_edits(self._strings[some[pair]], self._strings[others[pair]], int(allowed[pair]))
+        together = together[allowed[together].argsort()]
+        for start, stop in pairwise(run_bounds(np.cumsum(allowed[together] + 1) // _DIAGONALS_AT_ONCE).tolist()):
+            lot = together[start:stop]
+            is_within[lot] = self._decide(shorter[lot], longer[lot], allowed[lot])
+        return is_within

@@ -1,28 +1,45 @@
 """Find the lines that are worth comparing, without moving their texts.
 
-Blocks that survive one edit in ten characters also bring many unrelated lines together. Each posting
-therefore carries its line's length and sketch, by which a bucket is split before any text is fetched.
+Lines are joined on the blocks of their SimHashes. By the pigeonhole principle, two hashes that differ in
+fewer bits than they have blocks agree in a whole block. But one typo in ten characters flips about a
+quarter of the bits, and blocks small enough for that would join every line with every other. So lines
+are also joined on :mod:`~meterspark.llm.line_seeds`, which find those looser pairs with high probability.
+
+However two lines meet, their lengths and SimHashes decide whether their texts are fetched.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from meterspark.llm.batches import map_groups, run_bounds
-from meterspark.llm.simhash import GRAM_BYTES, differing_seats, simhashes, sketches
+from meterspark.llm.batches import run_bounds, text_slices
+from meterspark.llm.line_seeds import seed_keys
+from meterspark.llm.postings import BUFFER_POSTINGS, gather_postings
+from meterspark.llm.simhash import GRAM_BYTES, SIMHASH_BITS, hamming_distances, simhashes
 from meterspark.llm.words import mix, owners
+from meterspark.operators.components import least_reachable
+from meterspark.operators.relational import union
 from meterspark.workspace import materialize
 
-# So many blocks are shuffled at a time. No result depends on it.
-BLOCKS_PER_WAVE = 6
-POSTINGS_PER_RANGE = 100_000
-# A bucket with more postings than this in one batch is not gathered in one task, but passed on whole.
-CROWD = 128
+BLOCKS = SIMHASH_BITS // 32
+# Lines whose SimHashes differ in at most this many bits are certain to meet.
+RADIUS = BLOCKS - 1
+
+# A bucket with more postings than this in the whole corpus is screened in tiles, and not by one task.
+CROWD = 2048
+# No task receives more postings of one bucket than this, or than there are buffers.
+MOST_GATHERED = 1 << 16
+# Postings are shuffled in waves, which bounds the disk in use. No result depends on any of these.
+MOST_WAVES, LEAST_WAVE_BYTES = 6, 128 << 20
+
+_SLICE_BYTES = 128 << 10
+_LINE = [("node", "i8"), ("simhash", "u8", (SIMHASH_BITS // 64,)), ("length", "u4")]
+_POSTING = np.dtype([*_LINE, ("key", "u4")])
 
 
 @dataclass(frozen=True)
@@ -30,116 +47,124 @@ class LineMatching:
     """When two lines count as the same.
 
     The edit similarity of two normalised lines is one minus their edit distance over the longer one's
-    length. Two lines are tested if they agree in a block and their sketches are close, which is likely
-    but not certain. More blocks, or fewer ``voters`` in each, find more of the loosely similar pairs, and
-    a lower ``min_percent`` needs them. More voters make chance meetings rarer. Blocks draw their voters
-    from ``seats`` grams of the line, a multiple of 16.
+    length. Beyond :data:`RADIUS`, two lines meet if one of their ``seeds`` is intact in both. More seeds
+    find more of the loosely similar pairs, and a lower ``min_percent`` needs them. Each further one of
+    ``seed_letters`` makes chance meetings about four times rarer, and an intact seed a tenth rarer.
     """
 
     min_percent: int = 90
-    blocks: int = 64
-    voters: int = 3
-    seats: int = 96
+    seeds: int = 32
+    seed_letters: int = 11
 
     @property
-    def max_differing_seats(self) -> int:
-        """Well above the sketches' mean distance if all allowed edits are made where they spoil the most grams."""
-        kept = max(0, 1 - GRAM_BYTES * (100 - self.min_percent) / 100)
-        chance = (1 - kept / (2 - kept)) * 15 / 16
-        return math.ceil(self.seats * chance + 2.5 * math.sqrt(self.seats * chance * (1 - chance)))
+    def screen(self) -> int:
+        """Well above the hashes' mean distance if all allowed edits are made where they spoil the most grams."""
+        chance = math.acos(max(0, 1 - GRAM_BYTES * (100 - self.min_percent) / 100)) / math.pi
+        return math.ceil(SIMHASH_BITS * chance + 2 * math.sqrt(SIMHASH_BITS * chance * (1 - chance)))
+
+    @property
+    def signed_line(self) -> np.dtype:
+        """The record that stands for a line."""
+        return np.dtype([*_LINE, ("seeds", "u4", (self.seeds,))])
 
     def allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
         """How far lines of these lengths may be from a line that is no longer."""
         return lengths.astype(np.int64) * (100 - self.min_percent) // 100
 
-
-def _merge(parents: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Join the groups of each pair. Before and after, every entry of ``parents`` is the least of its group."""
-    while (apart := parents[some] != parents[others]).any():
-        some, others = parents[some[apart]], parents[others[apart]]
-        np.minimum.at(parents, np.maximum(some, others), np.minimum(some, others))
-        while not np.array_equal(above := parents[parents], parents):
-            parents = above
-    return parents
-
-
-def _look_alikes(postings: np.ndarray, matching: LineMatching) -> np.ndarray:
-    """Number postings that are sorted by bucket and length, alike for any two that could be similar lines."""
-    buckets, lengths, marks = (postings[name].copy() for name in ("bucket", "length", "sketch"))
+    def sign(self, plain: pa.Array) -> np.ndarray:
+        """The records of normalised lines, as yet without their ``node``."""
+        signed = np.zeros(len(plain), self.signed_line)
+        signed["length"] = pc.utf8_length(plain)
+        for part in text_slices(plain, _SLICE_BYTES):
+            signed["simhash"][part] = simhashes(plain[part])
+            signed["seeds"][part] = seed_keys(plain[part], self.seeds, self.seed_letters)
+        return signed
+
+    def keys(self, signed: np.ndarray) -> np.ndarray:
+        """Each line's keys: one per block, and its seeds. Zero is no key, and a line too short for an edit has none."""
+        blocks = signed["simhash"].copy().view(np.uint32) + mix(np.arange(BLOCKS, dtype=np.uint64)).astype(np.uint32)
+        can_differ = self.allowed_edits(signed["length"] + 1) > 0
+        return np.hstack([np.maximum(blocks, 1), signed["seeds"]]) * can_differ[:, None]
+
+    @staticmethod
+    def share_a_key(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each pair of rows of keys, whether they have one in common."""
+        return np.logical_or.reduce([(others == key[:, None]).any(axis=1) & (key != 0) for key in some.T])
+
+
+def look_alikes(keys: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, matching: LineMatching) -> np.ndarray:
+    """Number postings that are sorted by key and length, alike for any two that could be similar lines."""
     # Each posting can match those after it up to its limit, where the bucket ends or the lines get too long.
-    base = owners(run_bounds(buckets)) << 32
+    base = owners(run_bounds(keys)) << 32
     limits = np.searchsorted(base + lengths - matching.allowed_edits(lengths), base + lengths, "right")
 
-    def close(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-        return differing_seats(marks.take(some, axis=0), marks.take(others, axis=0)) <= matching.max_differing_seats
-
     # Close neighbours form a chain. One match settles a whole chain, so near copies do not cost every pair.
-    asking = np.flatnonzero(limits > np.arange(1, len(postings) + 1))
-    starts = np.ones(len(postings), bool)
-    starts[asking + 1] = ~close(asking, asking + 1)
+    asking = np.flatnonzero(limits > np.arange(1, len(keys) + 1))
+    starts = np.ones(len(keys), bool)
+    starts[asking + 1] = hamming_distances(hashes, asking, asking + 1) > matching.screen
     chains = np.cumsum(starts) - 1
     ends = run_bounds(chains)[1:][chains]
-    parents, facing = np.arange(len(postings)), ends[asking]
-    while (unfinished := facing < limits[asking]).any():
+    groups, facing, met, held = np.arange(starts.sum()), ends[asking], [], 0
+    while len(asking):
+        unfinished = facing < limits[asking]
         asking, facing = asking[unfinished], facing[unfinished]
-        met = close(asking, facing)
-        parents = _merge(parents, chains[asking[met]], chains[facing[met]])
-        facing = np.where(met, ends[facing], facing + 1)
-    return parents[chains]
-
-
-def _wave(signed: DataFrame, blocks: range, ranges: int, matching: LineMatching) -> DataFrame:
-    sketch = ("sketch", "u8", (matching.seats // 16,))
-    posting = np.dtype([("bucket", "u4"), ("length", "u4"), ("node", "i8"), sketch, ("crowded", "?")])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        close = hamming_distances(hashes, asking, facing) <= matching.screen
+        met.append(np.stack([asking[close], facing[close]]))
+        facing, held = np.where(close, ends[facing], facing + 1), held + met[-1].shape[1]
+        if held > len(keys) or not len(asking):
+            groups, met, held = least_reachable(len(groups), *groups[chains[np.hstack(met)]])[groups], [], 0
+    return groups[chains]
+
+
+def _split_buckets(postings: np.ndarray, crowded: np.ndarray, matching: LineMatching) -> Iterator[pa.RecordBatch]:
+    """Crowded buckets whole, and of the others each part that has different lines which look alike."""
+    order = np.argsort(postings["key"].astype(np.uint64) << 32 | postings["length"])
+    sizes = np.diff(run_bounds(postings["key"][order]))
+    sizes = sizes.repeat(sizes)
+    is_whole = crowded[order] | (sizes > CROWD)
+    whole, rest = postings.take(order[is_whole]), postings.take(order[~is_whole & (sizes > 1)])
+    groups = look_alikes(rest["key"], rest["length"], rest["simhash"].copy(), matching)
+    nodes, least = rest["node"].copy(), np.full(len(rest), np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, nodes)
+    # A part is named after its least line, so the many keys that two lines share give the same rows.
+    is_follower = least[groups] != nodes
+    leaders = np.unique(least[groups[is_follower]])
+    buckets = [whole["key"].astype(np.int64), least[groups[is_follower]], leaders]
+    yield pa.record_batch(
+        {"bucket": np.concatenate(buckets), "node": np.concatenate([whole["node"], nodes[is_follower], leaders])}
+    )
+
+
+def _wave(docs: DataFrame, number: int, waves: int, expected: int, matching: LineMatching) -> DataFrame:
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            elected = np.frombuffer(b"".join(batch["elected"].to_numpy(False)), np.uint8).reshape(len(batch), -1)
-            lines = np.zeros(len(batch), posting)
-            lines["length"], lines["node"], lines["sketch"] = batch["length"], batch["node"], sketches(elected)
-            buckets = simhashes(elected, blocks, matching.voters).ravel()
-            order = np.argsort(buckets)
-            buckets, line = buckets[order], order // len(blocks)
-            runs = run_bounds(buckets)
-            crowded = np.repeat(np.diff(runs) > CROWD, np.diff(runs))
-            # A crowd goes to any range, but for one posting that tells the bucket's own range about it.
-            target = np.where(crowded, lines["node"][line], buckets) % ranges
-            target[runs[:-1]] = buckets[runs[:-1]] % ranges
-            dealt = np.argsort(target)
-            postings, bounds = lines.take(line[dealt]), run_bounds(target[dealt])
-            postings["bucket"], postings["crowded"] = buckets[dealt], crowded[dealt]
-            packed = [part.tobytes() for part in np.split(postings, bounds[1:-1])]
-            yield pa.record_batch({"target": target[dealt[bounds[:-1]]], "postings": packed})
-
-    def split(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[pa.RecordBatch]:
-        postings = np.frombuffer(b"".join(batch["postings"].to_numpy(False)), posting)
-        whole = np.isin(postings["bucket"], postings["bucket"][postings["crowded"]])
-        order = np.argsort(postings["bucket"].astype(np.uint64) << 32 | postings["length"])
-        rest = postings.take(order[~whole[order]])
-        groups = _look_alikes(rest, matching)
-        met = np.flatnonzero(np.bincount(groups)[groups] > 1)
-        # Each part of a bucket is named after one of its lines.
-        names = np.zeros(len(rest), np.uint64)
-        names[groups[met]] = rest["node"][met] + 1
-        for kept, name in ((postings[whole], np.zeros(1, np.uint64)), (rest.take(met), names[groups[met]])):
-            buckets = mix(mix(name) + kept["bucket"] + np.uint64(blocks.start << 32))
-            ranks = mix(kept["sketch"].sum(axis=1))
-            yield pa.record_batch(
-                {"bucket": buckets.view(np.int64), "node": kept["node"].copy(), "rank": ranks.view(np.int64)}
-            )
-
-    dealt = signed.mapInArrow(deal, "target bigint, postings binary")
-    return materialize(map_groups(dealt, ["target"], split, "bucket bigint, node bigint, rank bigint"), "postings")
-
-
-def candidate_postings(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """From each ``node``'s ``length`` and ``elected`` voters, rows of ``bucket``, ``node`` and ``rank``.
-
-    Any two lines that agree in a block, and whose lengths and sketches are close enough, share a bucket.
+            signed = np.frombuffer(b"".join(batch["signed"].to_numpy(False)), matching.signed_line)
+            signed = signed.take(np.unique(signed["node"], return_index=True)[1])
+            keys, lines = matching.keys(signed), np.empty(len(signed), _POSTING)
+            for name, *_ in _LINE:
+                lines[name] = signed[name]
+            chosen = np.flatnonzero((keys > (number << 32) // waves) & (keys <= (number + 1 << 32) // waves))
+            postings = lines.take(chosen // keys.shape[1])
+            postings["key"] = keys.ravel()[chosen]
+            yield postings
+
+    return gather_postings(
+        docs.select("signed"),
+        post,
+        lambda postings, crowded: _split_buckets(postings, crowded, matching),
+        posting=_POSTING,
+        expected=expected,
+        crowd=max(1, min(CROWD, MOST_GATHERED // (expected // BUFFER_POSTINGS + 1))),
+        schema="bucket bigint, node bigint",
+    )
+
+
+def candidate_postings(docs: DataFrame, n_lines: int, matching: LineMatching) -> DataFrame:
+    """From the documents' ``signed`` lines, packed end to end, rows of ``bucket``, ``node`` and ``rank``.
+
+    Any two different lines that share a key, and whose lengths and SimHashes are close enough, share a bucket.
     """
-    # Too short a line is similar only to its equals, which are one node.
-    signed = lines.where(f"(length + 1L) * {100 - matching.min_percent} >= 100").select("node", "length", "elected")
-    ranges = signed.count() * BLOCKS_PER_WAVE // POSTINGS_PER_RANGE + 1
-    blocks = range(matching.blocks)
-    waves = (blocks[start : start + BLOCKS_PER_WAVE] for start in blocks[::BLOCKS_PER_WAVE])
-    return reduce(DataFrame.unionByName, (_wave(signed, wave, ranges, matching) for wave in waves))
+    count = n_lines * (BLOCKS + matching.seeds)
+    waves = min(MOST_WAVES, count * _POSTING.itemsize // LEAST_WAVE_BYTES + 1)
+    found = union(_wave(docs, number, waves, count // waves, matching) for number in range(waves))
+    return materialize(found.distinct(), "postings").selectExpr("*", "node AS rank")

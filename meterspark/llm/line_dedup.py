@@ -1,11 +1,12 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines that are equal once normalised are merged first. The rest are joined on the blocks of their
-SimHash: by the pigeonhole principle, two hashes that differ in fewer bits than they have blocks agree
-in a whole block. Lines that meet are linked if their edit similarity is high enough.
+Lines are normalised, and equal ones are known by a 128-bit digest. Different ones are proposed by
+:mod:`~meterspark.llm.line_candidates`, and linked if their edit similarity is high enough.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,95 +14,120 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from meterspark.llm.batches import row_bytes, text_slices
-from meterspark.llm.edit_distance import edit_distances, within_edits
+from meterspark.llm.batches import offsets_of, run_bounds
+from meterspark.llm.edit_distance import PairChecker
 from meterspark.llm.line_candidates import LineMatching, candidate_postings
-from meterspark.llm.linking import least_in_group, link_texts
+from meterspark.llm.linking import link_texts
 from meterspark.llm.rows import DOCUMENT_KEY, named, unpack, with_decisions
-from meterspark.llm.simhash import differing_seats, elect_voters, normalise, simhashes, sketches
-from meterspark.operators.relational import derive, derive_once, lookup, summarize
+from meterspark.llm.simhash import hamming_distances, normalise
+from meterspark.llm.words import owners
+from meterspark.operators.components import least_reachable
+from meterspark.operators.relational import derive_once, lookup, summarize, union
 from meterspark.workspace import distil, materialize
 
-_SLICE_BYTES = 128 << 10
-# From this many candidates on, and up to this length, measuring them together beats trying each in turn.
-_MANY_LINES, _SHORT_LINE = 3, 1500
-_LINES = r"split(row.text, '\n')"
-
-
-def _hashed(lines: pa.Array, matching: LineMatching) -> tuple[pa.Array, np.ndarray]:
-    """The normalised lines and the voters of their SimHashes."""
-    plain = normalise(lines)
-    parts = (plain[part] for part in text_slices(plain, _SLICE_BYTES))
-    return plain, np.concatenate([elect_voters(part, matching.seats) for part in parts])
-
+# A tile has two blocks, and so at most about 130,000 pairs to verify.
+LINES_PER_BLOCK = 256
 
-class _LineComparer:
-    """Edit similarity, behind the candidate search's own tests, so that no link depends on who shares a tile."""
+_PAIRS_AT_ONCE = 1 << 18
+_LINES = r"split(row.text, '\n')"
 
-    def __init__(self, lines: pa.Array, matching: LineMatching):
-        plain, elected = _hashed(lines, matching)
-        self._sketches, self._blocks = sketches(elected), simhashes(elected, range(matching.blocks), matching.voters)
-        self._lines, self._lengths = plain.to_pylist(), pc.utf8_length(plain).to_numpy()
-        self._allowed = matching.allowed_edits(self._lengths)
-        self._max_seats, self._measured = matching.max_differing_seats, False
 
-    def screen(self, one: int, others: np.ndarray) -> np.ndarray:
-        allowed = np.maximum(self._allowed[others], self._allowed[one])
-        others = others[np.abs(self._lengths[others] - self._lengths[one]) <= allowed]
-        differing = differing_seats(self._sketches[others], self._sketches[one])
-        close = (differing <= self._max_seats) & (self._blocks[others] == self._blocks[one]).any(axis=1)
-        others = others[close][differing[close].argsort()]
-        self._measured = len(others) >= _MANY_LINES and self._lengths[one] <= _SHORT_LINE
-        if not self._measured:
-            return others
-        distances = edit_distances(self._lines[one], [self._lines[other] for other in others])
-        return others[distances <= np.maximum(self._allowed[others], self._allowed[one])]
+def _pairs_of_other_groups(groups: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In bounded lots, all pairs of positions in one tile whose groups differ."""
+    tiles = owners(bounds)
+    order = np.lexsort((groups, tiles))
+    runs = run_bounds(tiles, groups[order])
+    firsts = runs[1:].repeat(np.diff(runs))
+    counts = bounds[1:][tiles] - firsts
+    for start, stop in pairwise(run_bounds(np.cumsum(counts) // _PAIRS_AT_ONCE).tolist()):
+        pair_bounds = offsets_of(counts[start:stop])
+        row = owners(pair_bounds)
+        yield order[start + row], order[firsts[start + row] + np.arange(len(row)) - pair_bounds[row]]
 
-    def confirm(self, one: int, other: int) -> bool:
-        allowed = int(max(self._allowed[one], self._allowed[other]))
-        return self._measured or within_edits(self._lines[one], self._lines[other], allowed)
 
+def link_lines(
+    texts: pa.Array, roots: np.ndarray, bounds: np.ndarray, matching: LineMatching
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join the groups in each tile that have similar lines; see :data:`~meterspark.llm.linking.TileLinker`.
 
-def _occurrences(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``place``, ``digest``, ``length`` and ``elected`` voters of every line that has a letter or digit."""
+    Each line first tries its likeliest partner, then ever more, so a group of near copies is connected
+    after about one check per line. Pairs must pass the candidate search's own tests, so that no link
+    depends on who shares a tile.
+    """
+    plain = normalise(texts)
+    signed, checker = matching.sign(plain), PairChecker(plain.to_pylist())
+    hashes, keys, lengths = signed["simhash"].copy(), matching.keys(signed), checker.lengths
+    names, groups = np.unique(roots, return_inverse=True)
+    merged = np.arange(len(names))
+    for some, others in _pairs_of_other_groups(groups, bounds):
+        allowed = matching.allowed_edits(np.maximum(lengths[some], lengths[others]))
+        distances = hamming_distances(hashes, some, others)
+        waiting = np.flatnonzero((np.abs(lengths[some] - lengths[others]) <= allowed) & (distances <= matching.screen))
+        waiting, tries = waiting[np.argsort(some[waiting] << 16 | distances[waiting])], 1
+        while len(waiting := waiting[merged[groups[some[waiting]]] != merged[groups[others[waiting]]]]):
+            is_due = np.arange(len(waiting)) - some[waiting].searchsorted(some[waiting]) < tries
+            due, waiting, tries = waiting[is_due], waiting[~is_due], 4 * tries
+            due = due[checker.within(some[due], others[due], allowed[due])]
+            due = due[matching.share_a_key(keys[some[due]], keys[others[due]])]
+            merged = least_reachable(len(names), merged[groups[some[due]]], merged[groups[others[due]]])[merged]
+    joined = merged != np.arange(len(names))
+    return names[joined], names[merged[joined]]
+
+
+def _signed_documents(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """Per document, its ``lines`` that have a letter or digit, with both halves of their digests, and ``signed``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
-            owner = pc.list_parent_indices(lines).to_numpy()
-            plain, elected = _hashed(lines.flatten(), matching)
+            plain, line_bounds = normalise(lines.flatten()), lines.offsets.to_numpy()
+            filled = np.flatnonzero(pc.binary_length(plain).to_numpy())
+            plain, bounds = plain.take(filled), filled.searchsorted(line_bounds)
+            digests = b"".join(map(xxhash.xxh3_128_digest, plain.cast(pa.large_binary()).to_numpy(False)))
+            signed, (nodes, checks) = matching.sign(plain), np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            signed["node"] = nodes
+            line_nos = (filled - line_bounds[owners(bounds)]).astype(np.int32)
+            places = pa.StructArray.from_arrays([line_nos, nodes, checks], ["line_no", "node", "check"])
+            buffers = [None, pa.py_buffer(bounds * signed.itemsize), pa.py_buffer(signed.tobytes())]
             yield pa.record_batch(
                 {
-                    **{name: batch[name].take(owner) for name in DOCUMENT_KEY},
-                    "line_no": (np.arange(len(owner)) - lines.offsets.to_numpy()[owner]).astype(np.int32),
-                    "digest": list(map(xxhash.xxh3_128_digest, plain.cast(pa.large_binary()).to_numpy(False))),
-                    "length": pc.utf8_length(plain).cast(pa.int32()),
-                    "elected": row_bytes(elected),
+                    **{name: batch[name] for name in DOCUMENT_KEY},
+                    "lines": pa.ListArray.from_arrays(bounds, places),
+                    "signed": pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast(pa.binary()),
                 }
-            ).filter(pc.not_equal(plain, ""))
+            )
 
-    schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, length int, elected binary"
-    described = docs.selectExpr(*named(DOCUMENT_KEY), "make_valid_utf8(text) AS text").mapInArrow(describe, schema)
-    return described.selectExpr("struct(doc_id, text_hash, line_no) AS place", "digest", "length", "elected")
+    schema = "doc_id long, text_hash long, lines array<struct<line_no: int, node: long, check: long>>, signed binary"
+    return docs.selectExpr(*named(DOCUMENT_KEY), "make_valid_utf8(text) AS text").mapInArrow(describe, schema)
 
 
 def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that loses lines, their numbers."""
-    occurrences = materialize(_occurrences(docs, matching), "occurrences")
-    distinct = summarize(
-        occurrences, ["digest", "length"], copies="count(*)", place="min(place)", elected="any_value(elected)"
-    )
-    distinct = materialize(derive(distinct, node="monotonically_increasing_id()"), "lines")
-    postings = candidate_postings(distinct, matching)
+    signed = materialize(_signed_documents(docs, matching), "signed-lines")
+    postings = candidate_postings(signed, signed.selectExpr("explode(lines.line_no)").count(), matching)
+    occurrences = signed.selectExpr(*DOCUMENT_KEY, "inline(lines)")
+    mentions = union([signed.selectExpr("explode(lines.node) AS node"), postings.select("node")])
+    # Nearly all lines occur once and resemble no other. They take no further part.
+    notable = materialize(summarize(mentions, ["node"], count="count(*)").where("count > 1").select("node"), "notable")
+    involved = lookup(occurrences, notable, ["node"], "left_semi")
+    involved = materialize(involved.selectExpr("node", "check", "struct(doc_id, text_hash, line_no) AS place"), "lines")
+    firsts = summarize(involved, ["node"], first="min(struct(place, check))").select("node", "first.*")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        places = distinct.join(nodes, "node").select("node", "place.*")
+        places = firsts.join(nodes, "node").select("node", "place.*")
         wanted = summarize(places, list(DOCUMENT_KEY), wanted="collect_list(struct(node, line_no))")
         picked = "transform(wanted, line -> struct(line.node AS node, make_valid_utf8(lines[line.line_no]) AS text))"
-        return derive_once(with_decisions(docs, wanted), lines=_LINES).selectExpr(f"inline({picked})")
+        texts = derive_once(with_decisions(docs, materialize(wanted, "wanted")), lines=_LINES)
+        return texts.selectExpr(f"inline({picked})")
 
-    links = link_texts(postings, texts_of, lambda lines: _LineComparer(lines, matching))
-    surplus = lookup(occurrences, least_in_group(distinct, links, "place"), ["digest"]).where("place != least")
+    links = link_texts(postings, texts_of, partial(link_lines, matching=matching), LINES_PER_BLOCK)
+    roots = links.selectExpr("explode(array(node, parent)) AS node", "parent AS root").distinct()
+    grouped = lookup(involved, roots.join(firsts.drop("place"), "node"), ["node", "check"], "left").selectExpr(
+        "place", "coalesce(root, node) AS root", "if(root IS NULL, check, NULL) AS check"
+    )
+    grouped = materialize(grouped, "groups")
+    leaders = summarize(grouped, ["root", "check"], least="min(place)")
+    surplus = lookup(grouped, leaders, ["root", "check"]).where("place != least")
     return summarize(surplus.select("place.*"), list(DOCUMENT_KEY), surplus="collect_set(line_no)")
 
 
@@ -113,7 +139,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
     Lines without a letter or digit always stay, null and empty texts are unchanged, and a text that
     loses all its lines becomes empty. Long texts and lines are compared whole. Rows equal in id and
-    text are one document and get the same result. An empty table gives an empty result.
+    text are one document and get the same result. An empty table gives an empty result. Other columns pass
+    through, and one named ``removed_lines`` is replaced.
     """
     surplus = distil(docs.sparkSession, "surplus-lines", lambda: _surplus_lines(docs, matching))
     rows = derive_once(with_decisions(docs, surplus, "left"), lines=f"if(surplus IS NULL, NULL, {_LINES})")

@@ -25,9 +25,14 @@ from meterspark.operators.components import connected_components
 from meterspark.operators.relational import derive, lookup, summarize
 from meterspark.workspace import materialize
 
-# A text weighs its bytes, held between these two, so that a tile has neither too many texts nor too few.
+# In a first tile a text weighs its bytes, held between these two, so that the tile has 16 to 128 texts.
 LEAST_WEIGHT, MOST_WEIGHT = 4 << 10, 32 << 10
-SMALL_BLOCK_WEIGHT, LARGE_BLOCK_WEIGHT = 512 << 10, 4 << 20
+SMALL_BLOCK_WEIGHT = 512 << 10
+# A later tile has two blocks. Each holds about this many bytes, or one longer text.
+LARGE_BLOCK_BYTES = 4 << 20
+
+# Given a batch's texts, the roots of their groups and the bounds of its tiles: pairs of roots, the greater first.
+TileLinker = Callable[[pa.Array, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class Comparer(Protocol):
@@ -59,22 +64,22 @@ def _first_seats(members: DataFrame) -> DataFrame:
 def _remaining_seats(circles: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
     """Seats such that any two members of a circle that ``links`` do not connect share a tile, unless they did."""
     roots = members.join(links, "node", "left").selectExpr(
-        "node", "weight", "leader AS home", "coalesce(parent, node) AS root"
+        "node", "weight", "load", "leader AS home", "coalesce(parent, node) AS root"
     )
     guests = circles.join(roots, "node")
     unsettled = summarize(
-        summarize(guests, ["leader", "root"], weight="sum(weight)", at_home="every(home = leader)"),
+        summarize(guests, ["leader", "root"], weight="sum(weight)", load="sum(load)", at_home="every(home = leader)"),
         ["leader"],
-        main="max(struct(weight, root)).root",
-        main_weight="max(weight)",
-        rest_weight="sum(weight) - max(weight)",
+        main="max(struct(load, root)).root",
+        main_load="max(load)",
+        rest_load="sum(load) - max(load)",
         have_met=f"every(at_home) AND sum(weight) <= {SMALL_BLOCK_WEIGHT}",
-    ).where("rest_weight > 0 AND NOT have_met")
+    ).where("rest_load > 0 AND NOT have_met")
     sizes = unsettled.selectExpr(
         "leader",
         "main",
-        f"ceil(rest_weight / {LARGE_BLOCK_WEIGHT}) AS rests",
-        f"ceil(main_weight / least(greatest(rest_weight, {SMALL_BLOCK_WEIGHT}), {LARGE_BLOCK_WEIGHT})) AS mains",
+        f"ceil(rest_load / {LARGE_BLOCK_BYTES}) AS rests",
+        f"ceil(main_load / least(greatest(rest_load, {LARGE_BLOCK_BYTES // 8}), {LARGE_BLOCK_BYTES})) AS mains",
     )
     placed = derive(
         lookup(guests, sizes, ["leader"]),
@@ -107,33 +112,44 @@ def _join_groups(comparer: Comparer, roots: np.ndarray, start: int, stop: int) -
                 yield greater, lesser
 
 
-def _confirmed_links(seats: DataFrame, members: DataFrame, compare: Callable[[pa.Array], Comparer]) -> DataFrame:
-    def link(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        comparer, roots = compare(batch["text"]), batch["root"].to_numpy().copy()
+def one_by_one(compare: Callable[[pa.Array], Comparer]) -> TileLinker:
+    """Link tiles by letting each text in turn try the others that a :class:`Comparer` proposes."""
+
+    def link_tiles(texts: pa.Array, roots: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        comparer, roots = compare(texts), roots.copy()
         found = [pair for tile in pairwise(bounds.tolist()) for pair in _join_groups(comparer, roots, *tile)]
-        greater, lesser = np.array(found, np.int64).reshape(-1, 2).T
+        return tuple(np.array(found, np.int64).reshape(-1, 2).T)
+
+    return link_tiles
+
+
+def _confirmed_links(seats: DataFrame, members: DataFrame, link_tiles: TileLinker) -> DataFrame:
+    def link(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        greater, lesser = link_tiles(batch["text"], batch["root"].to_numpy(), bounds)
         yield pa.record_batch({"node": greater, "parent": lesser})
 
     return map_groups(seats.join(members.select("node", "text"), "node"), ["tile"], link, "node bigint, parent bigint")
 
 
 def link_texts(
-    postings: DataFrame, texts_of: Callable[[DataFrame], DataFrame], compare: Callable[[pa.Array], Comparer]
+    postings: DataFrame, texts_of: Callable[[DataFrame], DataFrame], link_tiles: TileLinker, block_texts: int = 1024
 ) -> DataFrame:
-    """Connect the texts that share a bucket and that a :class:`Comparer` confirms.
+    """Connect the texts that share a bucket and that ``link_tiles`` confirms.
 
     ``postings`` has the integers ``bucket``, ``node`` and the node's ``rank``, and a bounded number of
     rows per node. ``texts_of`` adds the ``text`` to a table of nodes; it is asked only for those that
     share a bucket. The result has a ``parent`` for each linked ``node`` but the least of its group.
+    A block has at most about ``block_texts``, which bounds the comparisons in a tile.
     """
     circles = materialize(_circles(postings), "circles")
     homes = summarize(circles, ["node"], leader="min(leader)")
     texts = texts_of(homes.select("node")).dropDuplicates(["node"])
     weight = f"least(greatest(octet_length(text), {LEAST_WEIGHT}), {MOST_WEIGHT})"
-    members = materialize(derive(texts.join(homes, "node"), weight=weight), "members")
+    load = f"least(greatest(octet_length(text), {LARGE_BLOCK_BYTES // block_texts}), {LARGE_BLOCK_BYTES})"
+    members = materialize(derive(texts.join(homes, "node"), weight=weight, load=load), "members")
 
-    first = connected_components(_confirmed_links(_first_seats(members), members, compare))
-    further = materialize(_confirmed_links(_remaining_seats(circles, members, first), members, compare), "links")
+    first = connected_components(_confirmed_links(_first_seats(members), members, link_tiles))
+    further = materialize(_confirmed_links(_remaining_seats(circles, members, first), members, link_tiles), "links")
     return first if further.isEmpty() else connected_components(first.unionByName(further))
 
 

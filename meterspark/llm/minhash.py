@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from meterspark.llm.batches import offsets_of, row_lists, run_bounds, sliced, text_slices
-from meterspark.llm.linking import least_in_group, link_texts
+from meterspark.llm.linking import least_in_group, link_texts, one_by_one
 from meterspark.llm.rows import DOCUMENT_KEY, named, unpack, with_decisions
 from meterspark.llm.words import GOLDEN, mix, owners, split_words
 from meterspark.operators.relational import derive, lookup, summarize
@@ -143,7 +143,7 @@ def _decide(docs: DataFrame, banding: Banding) -> DataFrame:
     def texts_of(nodes: DataFrame) -> DataFrame:
         return with_decisions(docs, sets.join(nodes, "node").select("node", "holder.*")).select("node", "row.text")
 
-    links = link_texts(_table_keys(sets), texts_of, lambda texts: _SetComparer(texts, banding))
+    links = link_texts(_table_keys(sets), texts_of, one_by_one(lambda texts: _SetComparer(texts, banding)))
     return lookup(sketches, least_in_group(sets, links, "holder"), ["digest"], "left").selectExpr(
         *DOCUMENT_KEY,
         "n_shingles",

@@ -1,19 +1,24 @@
-"""Normalise lines, and give each a SimHash made of many small blocks."""
+"""Normalise lines, and give each a SimHash over all its grams.
 
-from itertools import pairwise
+Every gram votes on every bit, so the share of bits in which two hashes differ estimates the angle
+between the lines' vectors of grams (Charikar, 2002). A gram's vote turns slowly as the line goes on.
+Edits barely move a gram, while the grams that all lines of a language share fall anywhere and cancel out.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from meterspark.llm.words import GOLDEN, byte_windows, joined_bytes, mix
+from meterspark.llm.words import GOLDEN, byte_windows, joined_bytes
 
-# An edit spoils this many grams, so a line with one edit in ten characters still has most of them.
-GRAM_BYTES = 4
-# Edits move few grams from one such part of a line to the next, while unrelated lines share grams at any distance.
-PARTS = 4
+GRAM_BYTES = 3
+SIMHASH_BITS = 256
 
-_LOWEST_BITS = np.uint64(0x1111111111111111)
+# A gram's weights on its two projections, in each 32nd of the line. Whole numbers keep all sums exact.
+_ANGLES = np.linspace(0, 1.7 * np.pi, 32)
+TURNS = np.rint(16 * np.array([np.cos(_ANGLES), np.sin(_ANGLES)]))
+
+_LINES_AT_ONCE = 512
 _NON_ASCII_SIGNS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
 
@@ -28,52 +33,40 @@ def normalise(lines: pa.Array) -> pa.LargeStringArray:
     return pc.ascii_rtrim(plain, " ")
 
 
-def _grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every gram, and where those of each part of each line start. Lines are padded at both ends."""
-    padding, empty = (pa.scalar(value, pa.large_binary()) for value in (b"\n" * (GRAM_BYTES - 2), b""))
-    data, offsets = joined_bytes(pc.binary_join_element_wise(lines.cast(pa.large_binary()), padding, empty))
+def padded_bytes(lines: pa.Array, line_feeds: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lines' bytes and offsets, with so many line feeds after each that nothing reads on into the next."""
+    padding, empty = (pa.scalar(value, pa.large_binary()) for value in (b"\n" * (line_feeds - 1), b""))
+    return joined_bytes(pc.binary_join_element_wise(lines.cast(pa.large_binary()), padding, empty))
+
+
+def projections() -> np.ndarray:
+    """Orthogonal rows of votes, 1 or -1 on each bit. A gram's hash picks a sign and a row from each half."""
+    numbers = np.arange(SIMHASH_BITS, dtype=np.uint8)
+    return 1 - 2 * (np.bitwise_count(numbers[:, None] & numbers) & 1).astype(np.float32)
+
+
+def _tallies(lines: pa.Array) -> np.ndarray:
+    """For each line and projection, the total weight of the grams that vote by it."""
+    data, offsets = padded_bytes(lines, GRAM_BYTES - 1)
     windows = byte_windows(np.concatenate([data[1 - GRAM_BYTES :], data]))[: len(data)]
-    starts = offsets[:-1, None] + np.diff(offsets)[:, None] * np.arange(PARTS) // PARTS
-    return (mix(windows & 256**GRAM_BYTES - 1) >> 32).astype(np.uint32), starts.ravel()
-
-
-def elect_voters(lines: pa.Array, seats: int) -> np.ndarray:
-    """For each normalised line and seat, a byte that stands for the gram that the seat's own hash ranks first.
-
-    The seats go to the line's parts in turn. Two lines elect the same gram to a seat as often as their sets
-    of grams in that part overlap, whatever their length.
-    """
-    grams, starts = _grams(lines)
-    orders = (mix(np.arange(1, seats // PARTS + 1, dtype=np.uint64)) | 1).astype(np.uint32)
-    least = np.hstack([np.minimum.reduceat(grams * order, starts).reshape(-1, PARTS) for order in orders])
-    return (least * GOLDEN >> 56).astype(np.uint8)
-
-
-def simhashes(elected: np.ndarray, blocks: range, voters: int) -> np.ndarray:
-    """The given 32-bit blocks of each line's SimHash. Each bit is a majority vote of ``voters`` elected grams.
-
-    The projection is sparse, so typos leave some blocks untouched where they would flip bits all over a dense
-    SimHash. The seats form a grid, and blocks are its diagonals of rising slope, which overlap little.
-    """
-    width = elected.shape[1] // voters
-    numbers = np.array(blocks)
-    # Entry n has the bits for which more than n voters have voted so far.
-    carried = [np.zeros((len(elected), len(numbers)), np.uint32)] * (voters // 2 + 1)
-    for row in range(voters):
-        seats = row * width + (numbers + (numbers // width + 1) * row) % width
-        votes = mix(elected[:, seats] + (seats.astype(np.uint64) + 1 << 8)).astype(np.uint32)
-        carried = [carried[0] | votes, *(more | fewer & votes for fewer, more in pairwise(carried))]
-    return carried[-1]
-
-
-def sketches(elected: np.ndarray) -> np.ndarray:
-    """Four bits of every voter, sixteen voters to a value."""
-    return np.ascontiguousarray(elected[:, ::2] << 4 | elected[:, 1::2] & 15).view(np.uint64)
-
-
-def differing_seats(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The Hamming distances between sketches, counted in voters."""
-    differing = some ^ others
-    differing |= differing >> 2
-    differing |= differing >> 1
-    return np.einsum("ij->i", np.bitwise_count(differing & _LOWEST_BITS), dtype=np.int32)
+    sizes = np.diff(offsets)
+    bins = ((windows & 256**GRAM_BYTES - 1) * GOLDEN >> 56).view(np.int64)
+    bins += (256 * np.arange(len(lines))).repeat(sizes)
+    stretches = np.diff(sizes[:, None] * np.arange(len(_ANGLES) + 1) // len(_ANGLES)).ravel()
+    stretch = np.tile(np.arange(len(_ANGLES)), len(lines)).repeat(stretches)
+    signed = [np.bincount(bins, turn.take(stretch), 256 * len(lines)).reshape(len(lines), 2, -1) for turn in TURNS]
+    return np.hstack([half[:, 0] - half[:, 1] for half in signed], dtype=np.float32)
+
+
+def simhashes(lines: pa.Array) -> np.ndarray:
+    """The SimHash of each normalised line, as a row of 64-bit words."""
+    votes, bits = projections(), np.empty((len(lines), SIMHASH_BITS), bool)
+    for start in range(0, len(lines), _LINES_AT_ONCE):
+        bits[start : start + _LINES_AT_ONCE] = _tallies(lines[start : start + _LINES_AT_ONCE]) @ votes > 0
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def hamming_distances(hashes: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many bits the hashes at each pair of positions differ."""
+    counts = np.bitwise_count(hashes.take(some, axis=0) ^ hashes.take(others, axis=0))
+    return sum(counts.T, np.int16(0))

@@ -10,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterspark.llm import line_candidates
-from meterspark.llm.edit_distance import edit_distance, edit_distances, within_edits
-from meterspark.llm.line_dedup import LineMatching, dedup_lines
-from meterspark.llm.simhash import differing_seats, elect_voters, normalise, simhashes, sketches
-from meterspark.llm.words import GOLDEN, mix
+from meterspark.llm import line_candidates, line_dedup
+from meterspark.llm.edit_distance import PairChecker, edit_distance, within_edits
+from meterspark.llm.line_candidates import BLOCKS, RADIUS, look_alikes
+from meterspark.llm.line_dedup import LineMatching, dedup_lines, link_lines
+from meterspark.llm.simhash import SIMHASH_BITS, TURNS, hamming_distances, normalise, projections, simhashes
+from meterspark.llm.words import GOLDEN
 from tests.llm.corpora import ODD_DOCUMENTS, documents, groups_of, in_order, passed_through, prose, tuples
 
 
@@ -49,7 +50,9 @@ def test_edit_distance_equals_the_full_table(head, middle, tail, related):
     one, other = (head + middle + tail, head + tail[1:]) if related else (head, tail)
     distance = table_distance(one, other)
     assert edit_distance(one, other) == distance
-    assert edit_distances(one, [other, "", one, other]).tolist() == [distance, len(one), 0, distance]
+    checker, distances = PairChecker([one, other, ""]), np.array([distance, len(one), 0, distance])
+    some, others = np.array([[0, 0, 0, 1], [1, 2, 0, 0]])
+    assert checker.within(some, others, distances).all() and not checker.within(some, others, distances - 1).any()
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
 
 
@@ -59,33 +62,78 @@ def test_normalising_keeps_letters_and_digits(lines):
     assert normalise(pa.array(lines)).to_pylist() == [" ".join(re.findall(r"[^\W_]+", line.lower())) for line in lines]
 
 
-def test_each_block_is_the_majority_vote_of_its_grams():
-    lines = ["", "abcdefg", "abcdefgh", prose(1, 8), "x", prose(2, 900)]
-    elected, orders = elect_voters(pa.array(lines), 48), (mix(np.arange(1, 13, dtype=np.uint64)) | 1).astype(np.uint32)
-    for line, voters, blocks in zip(lines, elected, simhashes(elected, range(32), 3), strict=True):
-        padded = f"\n\n\n{line}\n\n\n".encode()
-        grams = [int.from_bytes(padded[at : at + 4], "little") for at in range(len(line) + 3)]
-        hashes = (mix(np.array(grams, np.uint64)) >> 32).astype(np.uint32)
-        for seat, voter in enumerate(voters):
-            start, stop = (len(grams) * part // 4 for part in (seat % 4, seat % 4 + 1))
-            least = (hashes[start : max(stop, start + 1)] * orders[seat // 4]).min(keepdims=True)
-            assert voter == least * GOLDEN >> 56
-        for number, block in enumerate(blocks):
-            seats = np.array([16 * row + (number + (number // 16 + 1) * row) % 16 for row in range(3)], np.uint64)
-            votes = mix(voters[seats] + 256 * (seats + 1)).tolist()
-            assert block == sum(1 << bit for bit in range(32) if sum(vote >> bit & 1 for vote in votes) >= 2)
-
-
-def test_nearly_all_lines_with_typos_share_a_block_and_unrelated_ones_none():
+def test_many_pairs_of_all_lengths_are_decided_together():
+    lines = [noisy(prose(count, count), edits) for count in (9, 40, 1200) for edits in (0, 1, count // 3, count)]
+    some, others = np.triu_indices(len(lines))
+    distances = np.array([edit_distance(lines[one], lines[other]) for one, other in zip(some, others, strict=True)])
+    for slack in (-1, 0, 7):
+        assert (PairChecker(lines).within(some, others, distances + slack) == (slack >= 0)).all()
+
+
+def test_each_bit_is_the_vote_of_all_grams():
+    lines, rows = ["", "abcdefg", "abcdéfgh", prose(1, 8), "x", prose(2, 900)], projections()
+    for line, found in zip(lines, simhashes(pa.array(lines)), strict=True):
+        padded, votes = f"\n\n{line}\n\n".encode(), np.zeros(SIMHASH_BITS)
+        grams = [padded[at : at + 3] for at in range(len(padded) - 2)]
+        for stretch, weights in enumerate(TURNS.T):
+            for gram in grams[len(grams) * stretch // 32 : len(grams) * (stretch + 1) // 32]:
+                against, row = divmod(int.from_bytes(gram, "little") * int(GOLDEN) % 2**64 >> 56, 128)
+                votes += (-1) ** against * weights @ rows[[row, 128 + row]]
+        assert np.unpackbits(found.view(np.uint8)).tolist() == (votes > 0).tolist()
+
+
+@settings(deadline=None)
+@given(st.binary(min_size=32, max_size=32), st.permutations(range(BLOCKS)), st.randoms())
+def test_hashes_within_the_radius_always_share_a_key(simhash, blocks, chance):
+    matching, bits = LineMatching(), np.unpackbits(np.frombuffer(simhash * 3, np.uint8)).reshape(3, -1)
+    bits[1, chance.sample(range(SIMHASH_BITS), RADIUS)] ^= 1
+    bits[2, [32 * block + chance.randrange(32) for block in blocks[:RADIUS]]] ^= 1
+    signed = np.zeros(3, matching.signed_line)
+    signed["simhash"], signed["length"] = np.packbits(bits, axis=1).view(np.uint64), 50
+    keys = matching.keys(signed)
+    assert matching.share_a_key(keys[[0, 0]], keys[1:]).all()
+
+
+def test_nearly_all_lines_with_typos_share_a_key_and_unrelated_ones_none():
     lines = [prose(number, 5 + number % 60) for number in range(600)]
-    matching = LineMatching()
+    matching, own = LineMatching(), np.arange(600)
     # One typo in every 60 characters, and at least one.
     edited = [reduce(mistyped, [(line, n) for n in range(max(1, len(line) // 60))], line) for line in lines]
-    elected = [elect_voters(pa.array(some), matching.seats) for some in (lines, edited)]
-    own, changed = (simhashes(voters, range(matching.blocks), matching.voters) for voters in elected)
-    close = differing_seats(*map(sketches, elected)) <= matching.max_differing_seats
-    assert (((own == changed) & (own != 0)).any(axis=1) & close).mean() >= 0.95
-    assert not ((own[1:] == own[:-1]) & (own[1:] != 0)).any()
+    evenly = [re.sub("(.{9}).", r"\g<1>7", line) for line in lines]
+    signed = matching.sign(pa.array(lines + edited + evenly))
+    keys = matching.keys(signed)
+    for changed in (own + 600, own + 1200):
+        close = hamming_distances(signed["simhash"], own, changed) <= matching.screen
+        assert (matching.share_a_key(keys[own], keys[changed]) & close).mean() >= 0.95
+    assert not matching.share_a_key(keys[own[1:]], keys[own[:-1]]).any()
+    assert (matching.sign(pa.array(lines[::-1]))[::-1] == signed[own]).all()
+
+
+def test_the_lines_that_get_compared_grow_in_proportion_to_all_lines():
+    words, matching, compared = prose("few words", 300).split(), LineMatching(), []
+    for count in (4000, 8000):
+        chance = random.Random(0)
+        lines = [" ".join(chance.choices(words, k=chance.randint(10, 50))) for _ in range(count)]
+        signed = matching.sign(pa.array(lines + [noisy(line, 3) for line in lines[::10]]))
+        line, place = np.nonzero(keys := matching.keys(signed))
+        order = np.lexsort((signed["length"][line], keys[line, place]))
+        line, keys = line[order], keys[line, place][order]
+        groups = look_alikes(keys, signed["length"][line], signed["simhash"][line], matching)
+        compared.append(len(np.unique(line[np.bincount(groups)[groups] > 1])))
+    assert compared == pytest.approx([800, 1600], rel=0.05)
+
+
+def test_near_copies_are_connected_with_about_one_check_each(monkeypatch):
+    checked, within = [], PairChecker.within
+
+    def counting(checker, some, others, allowed):
+        checked.append(len(some))
+        return within(checker, some, others, allowed)
+
+    monkeypatch.setattr(PairChecker, "within", counting)
+    lines = pa.array([mistyped(prose("common", 25), number) for number in range(400)])
+    greater, lesser = link_lines(lines, np.arange(400), np.array([0, 400]), LineMatching())
+    assert greater.tolist() == list(range(1, 400)) and not lesser.any() and sum(checked) < 500
 
 
 def test_lines_down_to_the_threshold_are_removed_whether_long_or_short(spark):
@@ -106,6 +154,8 @@ def test_lines_down_to_the_threshold_are_removed_whether_long_or_short(spark):
 @pytest.mark.parametrize("crowd", [line_candidates.CROWD, 2])
 def test_groups_equal_those_found_by_trying_every_pair(spark, monkeypatch, crowd):
     monkeypatch.setattr(line_candidates, "CROWD", crowd)
+    monkeypatch.setattr(line_candidates, "LEAST_WAVE_BYTES", 100_000)
+    monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", 5)
     lines = [prose(("family", number), 6 + 4 * number) for number in range(6)]
     for number in range(90):
         lines.append(noisy(lines[number], len(lines[number]) * (5 + number % 11) // 100))

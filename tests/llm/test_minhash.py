@@ -78,11 +78,11 @@ def test_no_link_is_lost_in_a_bucket_of_many_blocks(spark, monkeypatch):
             return self.texts[one] == self.texts[other]
 
     monkeypatch.setattr(linking, "SMALL_BLOCK_WEIGHT", 8 * linking.LEAST_WEIGHT)
-    monkeypatch.setattr(linking, "LARGE_BLOCK_WEIGHT", 20 * linking.LEAST_WEIGHT)
+    monkeypatch.setattr(linking, "LARGE_BLOCK_BYTES", 20 * linking.LEAST_WEIGHT)
     least = {node: node % 70 if node < 140 else 0 for node in range(260)}
     texts = small_table(spark, [(node, str(first)) for node, first in least.items()], "node bigint, text string")
     postings = texts.selectExpr("1L AS bucket", "node", "node AS rank")
-    links = linking.link_texts(postings, lambda nodes: nodes.join(texts, "node"), SameText)
+    links = linking.link_texts(postings, lambda nodes: nodes.join(texts, "node"), linking.one_by_one(SameText), 20)
     assert dict(tuples(links)) == {node: first for node, first in least.items() if node != first}
 
 
