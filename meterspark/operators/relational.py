@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BITMAP_WORDS = 1 << 19
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
     """A handful of rows, such as a model's parameters, as a DataFrame that needs no Python workers."""
@@ -54,3 +56,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are in ``wanted`` and a few others, without shuffling the rows.
+
+    The wanted keys are broadcast as a bitmap of their hashes, which has a fixed greatest size. The more
+    tens of millions of keys share it, the more unwanted rows pass. Keys are SQL expressions that must have
+    the same types on both sides.
+    """
+    slot = f"pmod(xxhash64({', '.join(keys)}), {64 * BITMAP_WORDS})"
+    word, bit = f"{slot} div 64", f"shiftleft(1L, int({slot} % 64))"
+    bitmap = summarize(derive(wanted, _word=word), ["_word"], _bits=f"bit_or({bit})")
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND ({bit} & _bits) != 0"), "left_semi")
