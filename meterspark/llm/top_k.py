@@ -7,7 +7,7 @@ pair of blocks yields k rows per query, and the best k of those are the result.
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ QUERIES_PER_SCAN = 128
 READ_SHARES = (0, 1 / 16, 1 / 2, 3 / 4, 7 / 8, 15 / 16, 31 / 32, 1)
 # Any inner product of whole doubles fits in this many bytes.
 _WIDE_BYTES = 264
+# Sums below these are exact in doubles, and in 64-bit integers.
+_EXACT_BELOW = (2**53, 2**62)
 
 
 class SortedLists:
@@ -83,6 +85,31 @@ def _scored(askers: np.ndarray, found: np.ndarray, scores: np.ndarray) -> pa.Tab
     return pa.table({"query_id": askers, "vec_id": found, "score": narrow, "wide": pa.array(wide, pa.binary())})
 
 
+def by_magnitude(ids: np.ndarray, vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors in classes, by the number type that products within the class need."""
+    classes = np.searchsorted(np.sqrt(np.array(_EXACT_BELOW) / vectors.shape[1]), np.abs(vectors).max(axis=1), "right")
+    return [(ids[classes == number], vectors[classes == number]) for number in np.unique(classes)]
+
+
+def exactly_typed(queries: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
+    """Both in the fastest type in which no sum of their products is rounded or overflows."""
+    sides = [queries, candidates]
+    greatest = queries.shape[1] * math.prod(int(np.abs(side).max(initial=1)) for side in sides)
+    if greatest >= _EXACT_BELOW[1]:
+        return list(map(np.frompyfunc(int, 1, 1), sides))
+    return sides if greatest < _EXACT_BELOW[0] else [side.astype(np.int64) for side in sides]
+
+
+def _search_class(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
+    weights, vectors = exactly_typed(queries, vectors)
+    lists, lots = SortedLists(vectors), np.array_split(weights, math.ceil(len(weights) / QUERIES_PER_SCAN))
+    # One more than k are found, since the query's own row may be among them.
+    scans = [scan_top_k(lists, lot, k + 1) for lot in lots]
+    winners, scores = (np.concatenate([scan[part] for scan in scans]) for part in (0, 1))
+    askers, found = np.repeat(query_ids, winners.shape[1]), ids[winners].ravel()
+    return _scored(askers, found, scores.ravel()).filter(askers != found)
+
+
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(candidates):
         return _scored(*np.zeros((3, 0), np.int64))
@@ -92,16 +119,9 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     by_id = np.argsort(ids.to_numpy())
     query_ids, ids = query_ids.to_numpy(), ids.to_numpy()[by_id]
     both = as_matrix(pa.concat_arrays([asking, offered]))
-    # Doubles are fast, and exact as long as every sum stays below 2 ** 53. Python's integers always are.
-    if both.shape[1] * int(np.abs(both).max()) ** 2 >= 2**53:
-        both = np.frompyfunc(int, 1, 1)(both)
-    weights, lists = both[: len(asking)], SortedLists(both[len(asking) :][by_id])
-    # One more than k are found, since the query's own row may be among them.
-    lots = np.array_split(weights, math.ceil(len(weights) / QUERIES_PER_SCAN))
-    scans = [scan_top_k(lists, lot, k + 1) for lot in lots]
-    winners, scores = (np.concatenate([scan[part] for scan in scans]) for part in (0, 1))
-    askers, found = np.repeat(query_ids, winners.shape[1]), ids[winners].ravel()
-    return _scored(askers, found, scores.ravel()).filter(askers != found)
+    # Large vectors are searched apart, so that their slower arithmetic does not spread to the others.
+    sides = by_magnitude(query_ids, both[: len(asking)]), by_magnitude(ids, both[len(asking) :][by_id])
+    return pa.concat_tables(_search_class(*some, *others, k) for some, others in product(*sides))
 
 
 def _quantised(embeddings: DataFrame, is_query: Column, scale: int) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterspark.llm.top_k import SortedLists, scan_top_k, top_k_search
+from meterspark.llm.top_k import SortedLists, by_magnitude, exactly_typed, scan_top_k, top_k_search
 from tests.llm.corpora import in_order, tuples, vectors
 
 
@@ -56,6 +56,14 @@ def test_large_vectors_ask_and_are_found_at_their_exact_ranks(spark):
     assert {(0, 1, 4, None), (0, 2, 3, None), (0, 5, 1, 4_000_000 << 20), (0, 7, 6, -(2**63))} <= set(found)
 
 
+def test_only_the_large_vectors_of_a_block_need_slower_numbers():
+    block = np.floor(1024 * np.random.default_rng(2).normal(size=(100, 64)))
+    block[[7, 8, 9], 0] = 1024 * 20_000, 2.0**40, 2.0**80
+    classes = [(len(ids), exactly_typed(block[:5], some)[1].dtype) for ids, some in by_magnitude(np.arange(100), block)]
+    assert classes == [(97, np.float64), (1, np.float64), (2, object)]
+    assert exactly_typed(block[7:8], block[7:8])[1].dtype == np.int64
+
+
 def test_a_query_gets_all_candidates_if_there_are_few(spark):
     pair = vectors(spark, [(0, [1.0], 0), (1, [-0.0001], 0)])
     assert tuples(top_k_search(pair, F.col("vec_id") == 0)) == [(0, 1, 1, -1024)]
