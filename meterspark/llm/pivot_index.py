@@ -4,16 +4,22 @@ A vector is described by its nearest pivots, in order, and is posted in the inve
 few. Two vectors in one list are candidates if their descriptions share enough pivots (Tellez, Chavez
 and Navarro, 2011), and are linked if their exact cosine is high enough.
 
+Embeddings often lie in a narrow cone. Nearness to a pivot is therefore judged around the vectors' mean
+direction. Near duplicates stand out less there, so the index first tests on a sample how many lists
+a vector needs.
+
 Equal vectors are merged first. Long lists are cut into tiles, and a tile returns a count per vector
 and a spanning forest, so the links of a large group of near copies are never listed. A vector travels
 to each of its lists, so the tiles are verified in waves, of which only one is on disk at a time.
 """
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,67 +33,125 @@ from meterspark.operators.components import connected_components, least_reachabl
 from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.workspace import distil, materialize
 
+log = logging.getLogger(__name__)
+
 # The pivots are broadcast, so together they have at most this many components.
 MAX_PIVOT_VALUES = 8 << 20
 _SIMILARITIES_AT_ONCE = 2 << 20
+_VECTORS_PER_PIVOT = 64
+# A pivot displaces at most so many sampled vectors that are close to it without being near duplicates.
+_MOST_DISPLACED = 2
+# The index is tested on so many further sampled vectors.
+PROBES = 512
 
 
 @dataclass(frozen=True)
 class PivotIndex:
     """What makes two vectors near duplicates, and the shape of the index that finds them.
 
-    The pivots come from a sample of about four times the square root of the number of distinct vectors,
-    and at most ``max_pivots``. Every vector is indexed: it remembers its ``nearest`` pivots and is listed
-    under the first ``posted`` of them. A list is cut into blocks of about ``block_rows``. The shuffle holds
-    about ``posted / waves`` copies of the vectors at a time. No result depends on ``block_rows`` or ``waves``.
+    The pivots are a sample of the distinct vectors: four times the square root of their number, or one in 64
+    if that is more, and at most ``max_pivots``. Every vector is indexed: it remembers its ``nearest`` pivots
+    and is listed under the first ``posted`` of them. Both are raised, up to ``max_posted`` lists, until
+    :data:`PROBES` further vectors show a recall of ``min_recall`` at exactly ``min_cosine``.
+
+    A list is cut into blocks of about ``block_rows``. The shuffle holds about ``posted / waves`` copies of the
+    vectors at a time. No result depends on ``block_rows`` or ``waves``.
     """
 
     min_cosine: float = 0.93
     nearest: int = 16
     posted: int = 6
     min_shared: int = 4
+    min_recall: float = 0.95
+    max_posted: int = 32
     max_pivots: int = 32768
     block_rows: int = 1024
     waves: int = 3
     seed: int = 0
 
 
-def _choose_pivots(vectors: DataFrame, index: PivotIndex) -> np.ndarray:
-    """A sample, thinned so that no vector is a near duplicate of two pivots.
+class Pivots(NamedTuple):
+    """Reference points, as unit ``directions`` from a common ``centre``."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+
+    def nearest(self, directions: np.ndarray, count: int) -> np.ndarray:
+        """For each vector of length 1, the numbers of its nearest pivots, nearest first."""
+        count = min(count, len(self.directions))
+        distances = (self.centre - directions[:, : len(self.centre)]).astype(np.float32) @ self.directions.T
+        nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
+        return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+
 
-    Pivots that crowd inside a group of near copies would give each of its members another order.
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+
+def _choose_pivots(sample: np.ndarray, wanted: int, min_cosine: float) -> Pivots:
+    """Up to ``wanted`` points of a sample. It is thinned where it crowds, but nowhere below a third.
+
+    Pivots that crowd inside a group of near copies would give each of its members another order, so of
+    near duplicates only the first counts.
     """
+    too_close = 2 * max(min_cosine, 0) ** 2 - 1
+    kept, displaced, count = np.empty_like(sample), np.zeros(len(sample), int), 0
+    for direction in sample:
+        if count == wanted:
+            break
+        cosines = kept[:count] @ direction
+        if (cosines >= min_cosine).any():
+            continue
+        if len(able := np.flatnonzero((cosines >= too_close) & (displaced[:count] < _MOST_DISPLACED))):
+            displaced[able[0]] += 1
+        else:
+            kept[count], count = direction, count + 1
+    centre = kept[:count].sum(axis=0) / max(count, 1)
+    return Pivots(centre, _unit(kept[:count] - centre))
+
+
+def _widened(index: PivotIndex, pivots: Pivots, probes: np.ndarray) -> PivotIndex:
+    """The index with enough lists to find each probe again, once it is turned towards its nearest stranger."""
+    cosines = probes @ probes.T
+    strangers = probes[np.where(cosines < index.min_cosine, cosines, -1).argmax(axis=1)]
+    sideways = _unit(strangers - (strangers * probes).sum(axis=1, keepdims=True) * probes)
+    turned = index.min_cosine * probes + math.sqrt(1 - index.min_cosine**2) * sideways
+    while True:
+        own, theirs = (pivots.nearest(side, index.nearest) for side in (probes, turned))
+        shared = own[:, :, None] == theirs[:, None, :]
+        enough = shared.sum(axis=(1, 2)) >= min(index.min_shared, own.shape[1])
+        recall = (shared[:, : index.posted, : index.posted].any(axis=(1, 2)) & enough).mean()
+        if recall >= index.min_recall:
+            return index
+        if index.posted >= index.max_posted:
+            log.warning("Even %d lists find only %.2f of the pairs at the least cosine", index.posted, recall)
+            return index
+        index = replace(index, posted=index.posted + 2, nearest=index.nearest + 2, waves=index.waves + 1)
+
+
+def fit_index(vectors: DataFrame, index: PivotIndex) -> tuple[Pivots, PivotIndex]:
+    """Pivots for distinct, usable vectors with a ``digest``, and the shape of index that they need."""
     count, width = vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
-    wanted = min(math.ceil(4 * math.sqrt(count)), index.max_pivots, math.ceil(MAX_PIVOT_VALUES / width))
-    sample = vectors.orderBy(F.xxhash64(F.lit(index.seed), "digest")).limit(wanted).select("embedding").toArrow()
+    enough = max(4 * math.sqrt(count), count / _VECTORS_PER_PIVOT)
+    wanted = math.ceil(min(enough, index.max_pivots, MAX_PIVOT_VALUES / width))
+    shuffled = vectors.orderBy(F.xxhash64(F.lit(index.seed), "digest"))
+    sample = shuffled.limit((1 + _MOST_DISPLACED) * wanted + PROBES).select("embedding").toArrow()
     directions = as_directions(sample["embedding"].combine_chunks()).astype(np.float32)
-    too_close = 2 * max(index.min_cosine, 0) ** 2 - 1
-    kept = 0
-    for direction in directions:
-        if not (directions[:kept] @ direction >= too_close).any():
-            directions[kept] = direction
-            kept += 1
-    return directions[:kept]
-
-
-def nearest_pivots(directions: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    """For each direction, the numbers of its nearest pivots, nearest first."""
-    count = min(count, len(pivots))
-    distances = -directions[:, : pivots.shape[1]].astype(np.float32) @ pivots.T
-    nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-    order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-    return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+    candidates, probes = np.split(directions, [max(wanted, len(directions) - PROBES)])
+    pivots = _choose_pivots(candidates, wanted, index.min_cosine)
+    return pivots, _widened(index, pivots, probes) if len(probes) else index
 
 
-def _with_permutations(vectors: DataFrame, index: PivotIndex) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(vectors, index))
+def _with_permutations(vectors: DataFrame, pivots: Pivots, index: PivotIndex) -> DataFrame:
+    shared = vectors.sparkSession.sparkContext.broadcast(tuple(pivots))
 
     @F.arrow_udf("array<int>")
     def permutation(embeddings: pa.Array) -> pa.Array:
-        pivots = shared.value
-        directions = as_directions(embeddings, pivots.shape[1])
-        parts = np.array_split(directions, len(directions) * len(pivots) // _SIMILARITIES_AT_ONCE + 1)
-        return row_lists(np.concatenate([nearest_pivots(part, pivots, index.nearest) for part in parts]))
+        known = Pivots(*shared.value)
+        directions = as_directions(embeddings, len(known.centre))
+        parts = np.array_split(directions, len(directions) * len(known.directions) // _SIMILARITIES_AT_ONCE + 1)
+        return row_lists(np.concatenate([known.nearest(part, index.nearest) for part in parts]))
 
     return vectors.withColumn("permutation", permutation("embedding"))
 
@@ -150,8 +214,8 @@ def _verified_in_waves(tiles: DataFrame, index: PivotIndex) -> DataFrame:
     return union(distil(tiles.sparkSession, "found", partial(_verified, wave, index)) for wave in waves)
 
 
-def _indexed(rows: DataFrame, index: PivotIndex) -> DataFrame:
-    """One ``node`` per distinct usable vector, with its number of ``copies`` and its ``permutation``."""
+def _distinct(rows: DataFrame) -> DataFrame:
+    """One ``node`` per distinct usable vector, with its number of ``copies``."""
     distinct = summarize(
         rows.where("digest IS NOT NULL"),
         ["digest", "label"],
@@ -159,14 +223,16 @@ def _indexed(rows: DataFrame, index: PivotIndex) -> DataFrame:
         copies="count(*)",
         first_id="min(vec_id)",
     )
-    return _with_permutations(materialize(derive(distinct, node="monotonically_increasing_id()"), "vectors"), index)
+    return derive(distinct, node="monotonically_increasing_id()")
 
 
 def _decide(embeddings: DataFrame, index: PivotIndex) -> DataFrame:
     usable = f"label IS NOT NULL AND {IS_FINITE} AND exists(embedding, x -> x != 0)"
     digest = f"if({usable}, struct(xxhash64(label, embedding), xxhash64(embedding, label)), NULL) AS digest"
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", digest)
-    distinct = distil(embeddings.sparkSession, "indexed", lambda: _indexed(rows, index))
+    distinct = distil(embeddings.sparkSession, "vectors", lambda: _distinct(rows))
+    pivots, index = fit_index(distinct, index)
+    distinct = materialize(_with_permutations(distinct, pivots, index), "indexed")
     found = _verified_in_waves(_tiles(distinct, index), index)
 
     links = connected_components(found.where("parent < node").select("node", "parent"))

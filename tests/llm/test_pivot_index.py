@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from meterspark.llm.pivot_index import PivotIndex, near_duplicate_vectors
+from meterspark.llm.pivot_index import PivotIndex, fit_index, near_duplicate_vectors
 from tests.llm.corpora import groups_of, in_order, least_ids, tuples, vectors
 
 
@@ -47,6 +47,30 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert n_links[:2000].mean() >= 0.97 and not n_links[2000:3000].any()
 
 
+def cone(count: int, mean_cosine: float, axes: int = 1) -> np.ndarray:
+    """Unit vectors around some axes. The last thousand have a cosine of 0.9301 with the first, within their cone."""
+    random = np.random.default_rng(count)
+    sideways = unit(random.normal(size=(count - 1000, 64 - axes)))
+    sideways = np.vstack([sideways, turned(sideways[:1000], (0.9301 - mean_cosine) / (1 - mean_cosine), random)])
+    along = np.eye(axes)[np.arange(count) % axes]
+    return np.hstack([math.sqrt(mean_cosine) * along, math.sqrt(1 - mean_cosine) * sideways])
+
+
+@pytest.mark.parametrize(("mean_cosine", "axes"), [(0.8, 1), (0.85, 1), (0.8, 4)])
+def test_vectors_in_narrow_cones_are_found_without_comparing_all_pairs(spark, mean_cosine, axes):
+    copies = []
+    for count in (16_000, 8000, 4000):
+        points = cone(count, mean_cosine, axes)
+        rows = vectors(spark, [(number, point, 0) for number, point in enumerate(points.tolist())])
+        pivots, index = fit_index(rows.selectExpr("vec_id AS digest", "embedding"), PivotIndex())
+        lengths = np.bincount(pivots.nearest(points, index.posted).ravel())
+        assert len(lengths) > 3.5 * math.sqrt(count)
+        copies.append((lengths * np.ceil(lengths / index.block_rows)).sum() / count)
+    # Comparing all pairs would take four times the copies for four times the rows.
+    assert copies[0] < 2 * copies[-1]
+    assert near_duplicate_vectors(rows).where("vec_id < 1000 AND n_links > 0").count() >= 900
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     alone = [(number, vector, 0) for number, vector in enumerate(unusable)] + [(20, [1.0], None), (21, [1.0], None)]
