@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
@@ -19,9 +19,14 @@ def _tree_sql(nodes: Iterator[re.Match], features: Sequence[str]) -> str:
     return f"CASE WHEN {features[int(node['feature'])]} <= {node['limit']}D THEN {below} ELSE {above} END"
 
 
+def forest_sql(forest: RandomForestClassificationModel, features: Sequence[str]) -> str:
+    """An expression over the numeric ``features``: the share of the forest's trees that vote for label 1."""
+    votes = ", ".join(_tree_sql(_NODE.finditer(tree.toDebugString), features) for tree in forest.trees)
+    return f"aggregate(array({votes}), 0D, (total, vote) -> total + vote) / {forest.getNumTrees}"
+
+
 def fit_forest(examples: DataFrame, features: Sequence[str], trees: int, depth: int, seed: int) -> str:
-    """An expression over the numeric ``features``: the share of trees that take a row's ``label`` to be 1."""
+    """The :func:`forest_sql` of a forest that learns the examples' ``label``."""
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed).fit(assembled)
-    votes = ", ".join(_tree_sql(_NODE.finditer(tree.toDebugString), features) for tree in forest.trees)
-    return f"aggregate(array({votes}), 0D, (total, vote) -> total + vote) / {trees}"
+    return forest_sql(forest, features)

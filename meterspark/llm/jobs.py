@@ -19,6 +19,7 @@ from meterspark.llm.mixing import Mixture, plan_mix
 from meterspark.llm.passage_dedup import remove_repeated_passages
 from meterspark.llm.pivot_index import near_duplicate_vectors
 from meterspark.llm.quality import QualityModel, fit_quality_model
+from meterspark.llm.secret_scan import common_words, train_scanner
 from meterspark.llm.sharding import SHARD_BYTES, TEXT_BYTES, build_directory, write_shards
 from meterspark.llm.top_k import top_k_search
 from meterspark.llm.vector_codes import fit_product_code
@@ -103,6 +104,12 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def scan_for_secrets(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
+    """Learn from labelled ``findings``, and report every secret in the documents, whose source is their path."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", "source")
+    return train_scanner(findings, common_words(docs)).scan(docs)
+
+
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model of the nine tenths that are not held out."""
     docs = read_corpus(spark, data_dir)

@@ -6,6 +6,7 @@ candidate's length, its character transitions, how much of it a dictionary cover
 words around it.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,8 @@ from meterspark.llm.rows import DOCUMENT_KEY, named, pack, unpack
 from meterspark.operators.relational import derive_once, lookup, summarize
 from meterspark.workspace import distil, materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # A value that is assigned to something, with or without quotes, a password in a URL, or a long run of key characters.
 _QUOTED = r"""(?<=["'])(?<=[=:] ?.)[^\s"']{8,}+(?=["'])"""
 _IN_URL = r"(?<=:)[^\s:/@]{6,}+(?=@\w)"
@@ -31,10 +34,13 @@ _UNQUOTED = (
     rf"{_PLAIN}{{8}}{_IN_VALUE}*+"
 )
 CANDIDATE_PATTERN = f"{_QUOTED}|{_IN_URL}|{_UNQUOTED}|{_RUN}"
+# Candidates are cut out at this code point, which Unicode reserves for such use.
+_MARK = r"'\uFFFF'"
 
 # The characters on each side of a candidate that count as its neighbourhood.
 CONTEXT_CHARS = 40
-DICTIONARY_WORDS = 8192
+# A word is in the dictionary if this share of the documents use it.
+DICTIONARY_SHARE = 0.002
 SHORTEST_WORD, LONGEST_WORD = 3, 10
 
 # Words that announce a secret, and words that announce something harmless.
@@ -74,33 +80,38 @@ class ForestSettings:
     seed: int = 0
 
 
-def common_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> DataFrame:
-    """A dictionary in the corpus's own languages: each ASCII ``word`` of those that the most documents use."""
-    words = f"regexp_extract_all(text, '[a-z]{{{SHORTEST_WORD},}}+', 0)"
+def common_words(docs: DataFrame, min_share: float = DICTIONARY_SHARE) -> DataFrame:
+    """A dictionary in the corpus's own languages: each ASCII ``word``, in lower case, that enough documents use.
+
+    One document is never enough, so a secret cannot vouch for itself.
+    """
+    words = f"regexp_extract_all(lower(text), '[a-z]{{{SHORTEST_WORD},}}+', 0)"
     used = docs.selectExpr(f"explode(array_distinct({words})) AS word").where(f"length(word) <= {LONGEST_WORD}")
-    commonest = summarize(used, ["word"], uses="count(*)").orderBy(F.desc("uses"), "word").limit(count)
-    return distil(docs.sparkSession, "dictionary", lambda: commonest.select("word"))
+    common = summarize(used, ["word"], uses="count(*)").where(F.col("uses") >= max(2, min_share * docs.count()))
+    return distil(docs.sparkSession, "dictionary", lambda: common.select("word"))
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per match of :data:`CANDIDATE_PATTERN`, which is the form in which findings are labelled.
 
     The columns are ``doc_id``, ``path``, ``start`` (in characters, from 0), ``before``, ``candidate`` and
-    ``after``. The context ends at a neighbouring candidate.
+    ``after``. The context ends at a neighbouring candidate. The noncharacter U+FFFF reads as U+FFFD.
     """
     pattern, source = literal(CANDIDATE_PATTERN), [*DOCUMENT_KEY, "path"]
     texts = docs.selectExpr(*named(DOCUMENT_KEY), f"string({path}) AS path", "text")
-    matched = derive_once(texts, matches=f"regexp_extract_all(text, {pattern}, 0)").where("size(matches) > 0")
+    # One search marks both ends of every match, so that the pieces are gaps and candidates by turns.
+    marked = rf"regexp_replace(replace(text, {_MARK}, '\uFFFD'), {pattern}, {_MARK} || '$0' || {_MARK})"
     candidates = (
-        derive_once(matched, gaps=f"split(text, {pattern})")
-        .selectExpr(*source, "gaps", "posexplode(matches) AS (number, candidate)")
+        derive_once(texts, pieces=f"split({marked}, {_MARK})")
+        .where("size(pieces) > 1")
+        .selectExpr(*source, "pieces", "explode(sequence(1, size(pieces) - 2, 2)) AS number")
         .selectExpr(
             *source,
             "number",
-            "length(gaps[number]) + length(candidate) AS stride",
-            f"right(gaps[number], {CONTEXT_CHARS}) AS before",
-            "candidate",
-            f"left(gaps[number + 1], {CONTEXT_CHARS}) AS after",
+            "length(pieces[number - 1]) + length(pieces[number]) AS stride",
+            f"right(pieces[number - 1], {CONTEXT_CHARS}) AS before",
+            "pieces[number] AS candidate",
+            f"left(pieces[number + 1], {CONTEXT_CHARS}) AS after",
         )
         .distinct()
     )
@@ -178,6 +189,7 @@ def train_scanner(
         # In one file and a fixed order, the bounded sample gives the same forest on any cluster.
         examples = materialize(described.repartition(1).sortWithinPartitions(*features, "label"), "examples")
         if examples.isEmpty():
+            log.warning("There are no labelled findings to learn from, so every candidate will be reported")
             return SecretScanner(dictionary, "1D")
         forest = fit_forest(examples, features, settings.trees, settings.depth, settings.seed)
     return SecretScanner(dictionary, forest)

@@ -5,8 +5,14 @@ import random
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
+from meterspark.llm.forest import forest_sql
+from meterspark.llm.jobs import scan_for_secrets
 from meterspark.llm.secret_scan import (
+    LONGEST_WORD,
+    SHORTEST_WORD,
     ForestSettings,
     common_words,
     describe_candidates,
@@ -82,8 +88,31 @@ def test_features_of_a_hand_worked_candidate(spark):
 
 
 def test_the_dictionary_counts_documents(spark, without_python):
-    docs = documents(spark, [(1, "rare rare rare often", None), (2, "often to also", None), (3, None, None)])
-    assert tuples(common_words(docs, 2)) == [("also",), ("often",)]
+    texts = ["rare rare rare often Haus", "often to also HAUS", None, "Often"]
+    docs = documents(spark, [(doc_id, text, None) for doc_id, text in enumerate(texts)])
+    assert tuples(common_words(docs)) == [("haus",), ("often",)]
+    assert tuples(common_words(docs, 0.75)) == [("often",)]
+
+
+def test_the_forest_in_sql_votes_as_the_trained_trees_do(spark):
+    features = ["a", "b", "c"]
+    rows = spark.range(150).selectExpr("rand(1) * 1e-6 AS a", "randn(2) * 1e9 AS b", "double(id % 3) AS c")
+    labelled = rows.selectExpr("*", "double((a > 4e-7) = (b > 0) OR rand(3) < c / 8) AS label")
+    examples = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
+    forest = RandomForestClassifier(numTrees=5, maxDepth=6, seed=0).fit(examples)
+    scored, trees = examples.selectExpr("features", forest_sql(forest, features)).collect(), forest.trees
+    assert len({share for _, share in scored}) > 3
+    assert all(share == sum(tree.predict(point) for tree in trees) / 5 for point, share in scored)
+
+
+def test_the_job_reports_no_plain_words_in_short_texts(spark, tmp_path):
+    words = [word for word in WORDS if SHORTEST_WORD <= len(word) <= LONGEST_WORD] * 2
+    texts = [f"use {''.join(words[n : n + 5])} here {' '.join(words[n : n + 5])}" for n in range(70)]
+    texts.append(f'token = "{hashlib.sha1(b"made up").hexdigest()}" next')
+    corpus = documents(spark, [(doc_id, text, "app/main.py") for doc_id, text in enumerate(texts)])
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    findings = small_table(spark, [row for seed in range(60) for row in made_up_findings(seed)], FINDING)
+    assert tuples(scan_for_secrets(spark, str(tmp_path), findings), "doc_id") == [(70,)]
 
 
 def test_secrets_are_found_among_odd_rows_and_at_the_end_of_long_texts(spark, scanner, without_python):
@@ -96,6 +125,7 @@ def test_secrets_are_found_among_odd_rows_and_at_the_end_of_long_texts(spark, sc
     assert scanner.scan(documents(spark, [])).isEmpty()
 
 
-def test_without_labels_every_candidate_is_reported(spark):
+def test_without_labels_every_candidate_is_reported(spark, caplog):
     untrained = train_scanner(small_table(spark, [], FINDING), common_words(documents(spark, [])))
     assert tuples(untrained.scan(documents(spark, [(1, "x" * 20, None)])), "start", "stop", "score") == [(0, 20, 1.0)]
+    assert "no labelled findings" in caplog.text
