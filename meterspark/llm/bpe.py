@@ -97,7 +97,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Each match of the split pattern is encoded on its own, and one that is a token needs no merging.
     There are no special tokens. Null and empty texts give no ids, and bytes that are not UTF-8 count as
-    the replacement character. Repeated rows are encoded alike; an empty table stays empty.
+    the replacement character. Repeated rows are encoded alike; an empty table stays empty. A column
+    named ``token_ids`` is replaced, and all others pass through.
     """
     tables = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), Merger.pair_table(vocabulary.ranks)))
     pattern = vocabulary.pattern
@@ -112,7 +113,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with the bytes that its ``token_ids`` stand for, as ``decoded``.
 
-    The result is null where the list is null or holds a null or unknown id.
+    The result is null where the list is null or holds a null or unknown id. A column named ``decoded``
+    is replaced, and all others pass through.
     """
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     unknown = max(by_id) + 1

@@ -95,7 +95,10 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row as many times as :func:`plan_mix` says, numbered from 1 in ``copy_no``."""
+    """Each row as many times as :func:`plan_mix` says, numbered from 1 in ``copy_no``.
+
+    A column of that name is replaced, and all others pass through.
+    """
     taken = plan_mix(docs, mixture).where("copies > 0").select(*_KEY, "copies")
     repeated = lookup(pack(docs, **_KEY), taken, list(_KEY)).selectExpr("row", "explode(sequence(1, copies)) AS copy")
     return unpack(repeated, copy_no="copy")

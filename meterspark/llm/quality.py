@@ -71,6 +71,7 @@ class QualityModel:
         """Every row with a ``score`` from 0 to 1 that depends on its whole ``text`` alone. Nothing is shuffled.
 
         A null text scores as the empty one does, equal texts score alike, and an empty table stays empty.
+        A column named ``score`` is replaced, and all others pass through.
         """
 
         @F.arrow_udf("double")

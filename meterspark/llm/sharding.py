@@ -76,7 +76,10 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "d
 
 
 def assign_shards(docs: DataFrame, directory: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Every row with its ``shard_id``, which is null only for a new key whose bucket was empty."""
+    """Every row with its ``shard_id``, which is null only for a new key whose bucket was empty.
+
+    A column of that name is replaced, and all others pass through.
+    """
     # With about one slot per shard, a shallow shard fills several slots and a few deep ones share one.
     depth = directory.count().bit_length()
     first = f"shiftright(shiftleft(prefix, {HASH_BITS} - depth), {HASH_BITS - depth})"

@@ -56,8 +56,9 @@ def test_every_stage_takes_odd_rows(spark, sample_corpus, stage):
 
 
 def test_tokenizing_decodes_the_ids_again(spark, sample_corpus):
-    docs = documents(spark, ODD_DOCUMENTS).selectExpr("*", "'own' AS decoded")
+    docs = documents(spark, ODD_DOCUMENTS).selectExpr("*", "'own' AS decoded", "-1 AS n_tokens", "0 AS token_ids")
     result = corpus_pipeline.tokenize(spark, docs, sample_corpus)
+    assert result.where("n_tokens != size(token_ids)").isEmpty()
     expected = [(doc_id, hashlib.sha256((text or "").encode()).hexdigest(), "own") for doc_id, text, _ in ODD_DOCUMENTS]
     assert tuples(result, "doc_id", "decoded_sha256", "decoded") == in_order(expected)
 

@@ -57,6 +57,21 @@ def test_scores_follow_plain_counts_whether_or_not_the_model_is_broadcast(spark,
         assert row.score == pytest.approx(score, abs=0.5 + 0.05 * len(tokens))
 
 
+def test_scores_at_the_usual_strength_equal_those_from_quantised_counts(spark):
+    docs = documents(spark, TRAINING)
+    model = train_language_model(docs)
+    counts = Counter(gram for _, text, _ in TRAINING for grams in grams_of(text, 2) for gram in grams)
+    keys, strength = np.random.default_rng(0).integers(0, 2**64, 99, np.uint64), model.smoothing.strength
+    stored = {n: np.median(probe_counts(build_filter(keys, np.full(99, n)), keys)) for n in set(counts.values())}
+    total = model.smoothing.train_tokens + 0.1 * (model.smoothing.distinct_tokens + 1)
+    for (_, text, _), row in zip(TRAINING, model.score(docs).collect(), strict=True):
+        chances = [
+            (stored[counts[pair]] + strength * (counts[single] + 0.1) / total) / (counts[pair[:-1]] + strength)
+            for single, pair in grams_of(text, 2)
+        ]
+        assert row.score == pytest.approx(np.log10(chances).sum(), abs=0.75 + 0.004 * len(chances))
+
+
 def test_a_model_of_nothing_gives_every_text_the_score_zero(spark):
     model = train_language_model(documents(spark, []))
     assert tuples(model.score(documents(spark, [(1, "a b", None)]))) == [(1, 3, 0, 0.0, 0.0)]

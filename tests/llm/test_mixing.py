@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
 from meterspark.llm.jobs import mix_documents
 from meterspark.llm.mixing import Mixture, mix_sources, plan_mix
 from meterspark.session import settings
-from tests.llm.corpora import ODD_DOCUMENTS, documents, passed_through, tuples, words_of
+from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, passed_through, tuples, words_of
 
 CYCLE = Mixture((5, 2, 1))
 ROWS = [(number, "w " * (number * 37 % 400), "hot" if number % 3 else f"s{number % 12}") for number in range(900)]
@@ -30,6 +31,22 @@ def test_named_weights_leave_out_other_sources_and_stop_at_the_limit(spark):
     assert tuples(plan, "source", "target", "copies") == [("a", 60.0, 3), ("b", 0.0, 0), (None, 30.0, 3)]
 
 
+def test_copies_equal_those_of_a_plain_systematic_sampler(spark):
+    docs = documents(spark, ROWS).selectExpr("*", "'own' AS copy_no")
+    draws = "xxhash64(0, doc_id, xxhash64(text))", "pmod(xxhash64(0, source), 1000000000)"
+    rows, weights = docs.selectExpr("doc_id", "text", "source", *draws).collect(), {"hot": 4, "s0": 1, "s3": 1}
+    words, expected = sum(len(words_of(row.text)) for row in rows), []
+    for source, weight in weights.items():
+        own = sorted((row for row in rows if row.source == source), key=lambda row: (len(words_of(row.text)), row[3]))
+        rate = Fraction(words * weight, 6 * sum(len(words_of(row.text)) for row in own))
+        position = Fraction(own[0][4], 10**9)
+        for row in own:
+            crossed = math.floor(position + rate) - math.floor(position)
+            expected += [(row.doc_id, copy_no + 1) for copy_no in range(crossed)]
+            position += rate
+    assert tuples(mix_sources(docs, Mixture(weights)), "doc_id", "copy_no") == in_order(expected)
+
+
 def test_each_source_comes_within_one_document_of_its_target_on_any_partitioning(spark, without_python):
     docs = documents(spark, ROWS)
     plan = plan_mix(docs, CYCLE)

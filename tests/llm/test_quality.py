@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from meterspark.llm.jobs import score_quality
-from meterspark.llm.quality import FourierMap, KernelRidge, fit_quality_model, isotonic_fit
+from meterspark.llm.quality import SCORE_STEP, FourierMap, KernelRidge, fit_quality_model, isotonic_fit
 from meterspark.llm.text_statistics import STATISTICS, text_statistics
 from meterspark.operators.relational import small_table
 from tests.llm.corpora import ODD_DOCUMENTS, documents, passed_through, prose
@@ -61,6 +61,24 @@ def test_summed_equations_give_the_ridge_solution_and_odd_rows_a_score(spark):
     assert [scores[number] >= 0.7 for number in range(60, 80)] == [False, True] * 10
 
 
+def test_scores_equal_calibrating_on_one_refit_per_example(spark):
+    # Every seventh label is deliberately wrong, so that the chances lie between 0 and 1.
+    labels = np.array([(number % 2) ^ (number % 7 == 0) for number in range(60)])
+    docs = documents(spark, ROWS)
+    model = fit_quality_model(docs, small_table(spark, enumerate(labels.tolist()), LABEL))
+    design = model.features(text_statistics(pa.array([text for _, text, _ in ROWS])))
+
+    def ridge(seen):
+        gram = design[seen].T @ design[seen] + KernelRidge.penalty * np.eye(design.shape[1])
+        return np.linalg.solve(gram, design[seen].T @ labels[seen])
+
+    left_out = np.array([design[one] @ ridge(np.delete(np.arange(60), one)) for one in range(60)])
+    steps, step_of = np.unique(np.round(left_out / SCORE_STEP), return_inverse=True)
+    chances = isotonic_fit(np.bincount(step_of, labels), np.bincount(step_of))
+    expected = np.interp(design @ ridge(np.arange(60)), steps * SCORE_STEP, chances)
+    assert [row.score for row in model.score(docs).orderBy("doc_id").collect()] == pytest.approx(expected, abs=1e-6)
+
+
 def test_nothing_is_rejected_without_examples(spark):
     model = fit_quality_model(documents(spark, []), small_table(spark, [(1, 0)], LABEL))
     assert model.score(documents(spark, [])).isEmpty()
