@@ -1,7 +1,8 @@
 """From raw documents to a mixed, tokenized training corpus, in five stages.
 
 Every stage is written to the shared folder and read again by the next, so a lost executor costs no
-more than part of one stage. All but the last return the columns that they were given.
+more than part of one stage. All but the last return the columns that they were given, whatever their
+names, and every stage turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,22 @@ from meterspark.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as the empty one, long texts are judged whole, and equal texts share their fate
+    whatever their ids. Without any labelled document, all are kept.
+    """
     use_small_batches(spark)
     scored = quality_model(spark, docs, data_dir).score(set_aside(docs))
     return unpack(scored.where(F.col("score") >= MIN_QUALITY), text="text")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one occurrence of each group of similar lines, and drop the documents of which nothing is left."""
+    """Keep one occurrence of each group of similar lines, and drop the documents of which nothing is left.
+
+    The occurrence in the document of least id stays; null ids come first. Null and empty texts pass
+    unchanged, long lines are compared whole, and rows equal in id and text get the same result.
+    """
     use_small_batches(spark)
     cleaned = dedup_lines(set_aside(docs, "doc_id")).where(r"removed_lines = 0 OR text RLIKE r'\S'")
     recounted = {"n_chars": "if(removed_lines = 0, row.n_chars, length(text))"} if "n_chars" in docs.columns else {}
@@ -33,18 +42,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of least id in each group of near duplicates."""
+    """Keep the document of least id in each group of near duplicates.
+
+    Null and empty texts resemble nothing and are kept, and long texts are compared whole. Of a group
+    exactly one row stays, even if ids repeat or are null.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its share of the words. Repeats keep their id."""
+    """Thin out or repeat each source's documents until it has its share of the words. Repeats keep their id.
+
+    A null source is a source of its own, null and empty texts have no words, and long texts count whole.
+    Equal rows are taken equally often, and ties in size are broken by a seeded hash.
+    """
     return unpack(mix_sources(set_aside(docs, "doc_id", "source"), MIXTURE), text="text")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and the SHA-256 of what they decode to."""
+    """Replace each text by its ``token_ids``, their number, and the SHA-256 of what they decode to.
+
+    Null and empty texts give no ids, long texts are encoded whole, and every row gives one row. Columns
+    named ``token_ids``, ``n_tokens`` or ``decoded_sha256`` are replaced.
+    """
     use_small_batches(spark)
     tokens = vocabulary()
     coded = decode(encode(set_aside(docs), tokens), tokens)
