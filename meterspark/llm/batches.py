@@ -71,14 +71,16 @@ def map_groups(
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = None
+        unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            held = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-            bounds = run_bounds(*(held[key].to_numpy() for key in keys))[:-1]
-            unfinished = held[bounds[-1] :]
-            if len(bounds) > 1:
+            unfinished.append(batch)
+            if any(unfinished[0][key][0] != batch[key][-1] for key in keys):
+                held = pa.concat_batches(unfinished)
+                bounds = run_bounds(*(held[key].to_numpy() for key in keys))[:-1]
+                unfinished = [held[bounds[-1] :]]
                 yield from function(held[: bounds[-1]], bounds)
-        if unfinished is not None:
-            yield from function(unfinished, np.array([0, len(unfinished)]))
+        if unfinished:
+            held = pa.concat_batches(unfinished)
+            yield from function(held, np.array([0, len(held)]))
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)

@@ -1,7 +1,7 @@
 """Decide whether two strings are within a number of insertions, deletions and substitutions."""
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 
@@ -10,7 +10,10 @@ from meterspark.llm.batches import offsets_of, run_bounds
 _ANCHOR, _SHORT = 8, 40
 # Pairs that may differ by more than this are decided one by one, where a close pair needs no full table.
 _MANY_EDITS = 400
-_DIAGONALS_AT_ONCE = 1 << 16
+_DIAGONALS_AT_ONCE = 1 << 15
+_WORDS_AHEAD = 32
+# Decided pairs are swept out after so many edits.
+_EDITS_PER_SWEEP = 8
 
 
 def _common_start(one: str, other: str) -> int:
@@ -90,45 +93,59 @@ class PairChecker:
     def __init__(self, strings: Sequence[str]):
         self._strings, self.lengths = strings, np.array(list(map(len, strings)), np.int64)
         self._starts = offsets_of(self.lengths + 1)
-        points = np.frombuffer(" ".join([*strings, ""]).encode("utf-32-le"), np.int32)
-        # The two sides end their strings differently, so no agreement runs past an end.
-        self._down, self._across = points.copy(), points.copy()
-        self._down[self._starts[1:] - 1], self._across[self._starts[1:] - 1] = -1, -2
+        points = np.frombuffer(" ".join([*strings, "   "]).encode("utf-32-le"), np.uint32)
+        symbols = points.astype(np.min_scalar_type(points.max()))
+        self._per_word = 4 // symbols.itemsize
+
+        def words(ending: int) -> np.ndarray:
+            symbols[self._starts[1:] - 1] = ending
+            return np.ndarray(len(symbols) - 3, "<u4", symbols, strides=symbols.strides).copy()
+
+        # For each position, the next few symbols. The two sides end their strings differently, which stops any run.
+        self._down, self._across = words(0), words(1)
+
+    def _differences(self, rows: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        return self._down.take(rows, mode="clip") ^ self._across.take(rows + shifts, mode="clip")
+
+    def _agreeing(self, differences: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(~differences & differences - 1) // (32 // self._per_word)
 
     def _follow(self, rows: np.ndarray, shifts: np.ndarray) -> None:
         """Advance each position in ``rows`` while its character equals the one ``shifts`` further on."""
-        moving = np.flatnonzero(self._down.take(rows, mode="clip") == self._across.take(rows + shifts, mode="clip"))
-        stride = 4
+        differences = self._differences(rows, shifts)
+        rows += self._agreeing(differences)
+        moving, steps = np.flatnonzero(differences == 0), self._per_word * np.arange(_WORDS_AHEAD)
         while len(moving):
-            ahead = rows[moving] + np.arange(1, stride + 1)[:, None]
-            differs = self._down.take(ahead, mode="clip") != self._across.take(ahead + shifts[moving], mode="clip")
-            stops = differs.any(axis=0)
-            rows[moving] += np.where(stops, differs.argmax(axis=0) + 1, stride)
-            moving, stride = moving[~stops], min(8 * stride, 128)
+            ahead = self._differences(rows[moving, None] + steps, shifts[moving, None])
+            stops = ahead != 0
+            stops[:, -1] = True
+            word = stops.argmax(axis=1)
+            differences = ahead[np.arange(len(moving)), word]
+            rows[moving] += steps[word] + self._agreeing(differences)
+            moving = moving[differences == 0]
 
     def _decide(self, ones: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        goals, is_within = self.lengths[others] - self.lengths[ones], np.zeros(len(ones), bool)
-        undecided, lowest, fronts = np.arange(len(ones)), 0, self._starts[ones][None, :]
-        for edits in range(allowed.max() + 1):
-            one, other, goal, spare = ones[undecided], others[undecided], goals[undecided], allowed[undecided] - edits
-            shifts = self._starts[other] - self._starts[one] + np.arange(lowest, lowest + len(fronts))[:, None]
-            fronts = np.minimum(fronts, self._starts[one + 1] - 1, order="C")
-            np.minimum(fronts, self._starts[other + 1] - 1 - shifts, out=fronts)
-            self._follow(fronts.ravel(), shifts.ravel())
-
-            at_goal = fronts[(goal - lowest).clip(0, len(fronts) - 1), np.arange(len(one))]
-            is_within[undecided] = (goal <= edits) & (at_goal == self._starts[one + 1] - 1)
-            going_on = ~is_within[undecided] & (spare > 0)
+        """Distances never fall along a diagonal, so it does no harm that fronts run on past the strings' ends."""
+        main, starts = allowed.max() + 1, self._starts[ones]
+        goals, ends = main + self.lengths[others] - self.lengths[ones], starts + self.lengths[ones]
+        shifts = self._starts[others] - starts + np.arange(-main, main + 1)[:, None]
+        fronts = np.tile(starts - 1, (len(shifts), 1))
+        pairs, is_within = np.arange(len(ones)), np.zeros(len(ones), bool)
+        for stretch in batched(range(main), _EDITS_PER_SWEEP):
+            at_goals = goals * len(pairs) + np.arange(len(pairs))
+            lowest, highest = int((goals - allowed).min()), int((goals + allowed).max())
+            for edits in stretch:
+                # Only the diagonals that are reached by now, and from which a goal can still be reached.
+                low, high = max(main - edits, lowest + edits), min(main + edits, highest - edits) + 1
+                band = np.maximum(fronts[low:high], fronts[low + 1 : high + 1]) + 1
+                np.maximum(band, fronts[low - 1 : high - 1], out=fronts[low:high])
+                self._follow(fronts[low:high].ravel(), shifts[low:high].ravel())
+                is_within[pairs[(fronts.take(at_goals) >= ends) & (allowed >= edits)]] = True
+            going_on = ~is_within[pairs] & (allowed > stretch[-1])
             if not going_on.any():
                 break
-            undecided, fronts = undecided[going_on], fronts if going_on.all() else fronts.compress(going_on, axis=1)
-            wider = np.concatenate([fronts[:1], fronts[:1], fronts])
-            fronts += 1
-            np.maximum(wider[1:-1], fronts, out=wider[1:-1])
-            np.maximum(wider[:-2], fronts, out=wider[:-2])
-            # Diagonals from which no goal can be reached with the edits left are given up.
-            first, last = max((goal - spare)[going_on].min() + 1, lowest - 1), (goal + spare)[going_on].max() - 1
-            lowest, fronts = first, wider[first - lowest + 1 : last - lowest + 2]
+            state = (pairs, allowed, goals, ends, shifts, fronts)
+            pairs, allowed, goals, ends, shifts, fronts = (values.compress(going_on, axis=-1) for values in state)
         return is_within
 
     def within(self, some: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
@@ -139,7 +156,8 @@ class PairChecker:
         together = np.flatnonzero(is_within & (allowed <= _MANY_EDITS))
         for pair in np.flatnonzero(is_within & (allowed > _MANY_EDITS)):
             is_within[pair] = within_edits(self._strings[some[pair]], self._strings[others[pair]], int(allowed[pair]))
-        together = together[allowed[together].argsort()]
+        # Pairs of like length and gap need the same diagonals.
+        together = together[np.lexsort((np.abs(gaps[together]), np.sqrt(allowed[together]).astype(int)))]
         for start, stop in pairwise(run_bounds(np.cumsum(allowed[together] + 1) // _DIAGONALS_AT_ONCE).tolist()):
             lot = together[start:stop]
             is_within[lot] = self._decide(shorter[lot], longer[lot], allowed[lot])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from meterspark.llm.batches import run_bounds, text_slices
 from meterspark.llm.line_seeds import seed_keys
-from meterspark.llm.postings import BUFFER_POSTINGS, gather_postings
+from meterspark.llm.postings import BUFFER_POSTINGS, gather_postings, unpack_records
 from meterspark.llm.simhash import GRAM_BYTES, SIMHASH_BITS, hamming_distances, simhashes
 from meterspark.llm.words import mix, owners
 from meterspark.operators.components import least_reachable
@@ -35,7 +35,7 @@ CROWD = 2048
 # No task receives more postings of one bucket than this, or than there are buffers.
 MOST_GATHERED = 1 << 16
 # Postings are shuffled in waves, which bounds the disk in use. No result depends on any of these.
-MOST_WAVES, LEAST_WAVE_BYTES = 6, 128 << 20
+MOST_WAVES, LEAST_WAVE_BYTES = 5, 128 << 20
 
 _SLICE_BYTES = 128 << 10
 _LINE = [("node", "i8"), ("simhash", "u8", (SIMHASH_BITS // 64,)), ("length", "u4")]
@@ -118,27 +118,26 @@ def look_alikes(keys: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, match
 
 def _split_buckets(postings: np.ndarray, crowded: np.ndarray, matching: LineMatching) -> Iterator[pa.RecordBatch]:
     """Crowded buckets whole, and of the others each part that has different lines which look alike."""
-    order = np.argsort(postings["key"].astype(np.uint64) << 32 | postings["length"])
-    sizes = np.diff(run_bounds(postings["key"][order]))
+    by_key = np.sort(postings["key"].astype(np.int64) << 31 | np.arange(len(postings)))
+    order, sizes = by_key & 2**31 - 1, np.diff(run_bounds(by_key >> 31))
     sizes = sizes.repeat(sizes)
     is_whole = crowded[order] | (sizes > CROWD)
     whole, rest = postings.take(order[is_whole]), postings.take(order[~is_whole & (sizes > 1)])
+    rest = rest.take(np.argsort(rest["key"].astype(np.uint64) << 32 | rest["length"], kind="stable"))
     groups = look_alikes(rest["key"], rest["length"], rest["simhash"].copy(), matching)
     nodes, least = rest["node"].copy(), np.full(len(rest), np.iinfo(np.int64).max)
     np.minimum.at(least, groups, nodes)
-    # A part is named after its least line, so the many keys that two lines share give the same rows.
+    # A part is named after its least line, so the many keys that two lines share give the same row.
     is_follower = least[groups] != nodes
-    leaders = np.unique(least[groups[is_follower]])
-    buckets = [whole["key"].astype(np.int64), least[groups[is_follower]], leaders]
-    yield pa.record_batch(
-        {"bucket": np.concatenate(buckets), "node": np.concatenate([whole["node"], nodes[is_follower], leaders])}
-    )
+    for buckets, members, is_part in ((whole["key"], whole["node"], False), (least[groups], nodes, True)):
+        rows = {"bucket": buckets.astype(np.int64), "node": members.copy(), "is_part": np.full(len(members), is_part)}
+        yield pa.record_batch(rows).filter(is_follower) if is_part else pa.record_batch(rows)
 
 
 def _wave(docs: DataFrame, number: int, waves: int, expected: int, matching: LineMatching) -> DataFrame:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            signed = np.frombuffer(b"".join(batch["signed"].to_numpy(False)), matching.signed_line)
+            signed = unpack_records(batch["signed"], matching.signed_line)
             signed = signed.take(np.unique(signed["node"], return_index=True)[1])
             keys, lines = matching.keys(signed), np.empty(len(signed), _POSTING)
             for name, *_ in _LINE:
@@ -155,7 +154,7 @@ def _wave(docs: DataFrame, number: int, waves: int, expected: int, matching: Lin
         posting=_POSTING,
         expected=expected,
         crowd=max(1, min(CROWD, MOST_GATHERED // (expected // BUFFER_POSTINGS + 1))),
-        schema="bucket bigint, node bigint",
+        schema="bucket bigint, node bigint, is_part boolean",
     )
 
 
@@ -167,4 +166,5 @@ def candidate_postings(docs: DataFrame, n_lines: int, matching: LineMatching) ->
     count = n_lines * (BLOCKS + matching.seeds)
     waves = min(MOST_WAVES, count * _POSTING.itemsize // LEAST_WAVE_BYTES + 1)
     found = union(_wave(docs, number, waves, count // waves, matching) for number in range(waves))
-    return materialize(found.distinct(), "postings").selectExpr("*", "node AS rank")
+    members = found.distinct().selectExpr("bucket", "explode(if(is_part, array(node, bucket), array(node))) AS node")
+    return materialize(members.distinct(), "postings").selectExpr("*", "node AS rank")

@@ -18,11 +18,12 @@ from meterspark.llm.batches import offsets_of, run_bounds
 from meterspark.llm.edit_distance import PairChecker
 from meterspark.llm.line_candidates import LineMatching, candidate_postings
 from meterspark.llm.linking import link_texts
+from meterspark.llm.postings import pack_records
 from meterspark.llm.rows import DOCUMENT_KEY, named, unpack, with_decisions
 from meterspark.llm.simhash import hamming_distances, normalise
 from meterspark.llm.words import owners
 from meterspark.operators.components import least_reachable
-from meterspark.operators.relational import derive_once, lookup, summarize, union
+from meterspark.operators.relational import derive_once, lookup, narrow_to, summarize, union
 from meterspark.workspace import distil, materialize
 
 # A tile has two blocks, and so at most about 130,000 pairs to verify.
@@ -88,12 +89,11 @@ def _signed_documents(docs: DataFrame, matching: LineMatching) -> DataFrame:
             signed["node"] = nodes
             line_nos = (filled - line_bounds[owners(bounds)]).astype(np.int32)
             places = pa.StructArray.from_arrays([line_nos, nodes, checks], ["line_no", "node", "check"])
-            buffers = [None, pa.py_buffer(bounds * signed.itemsize), pa.py_buffer(signed.tobytes())]
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in DOCUMENT_KEY},
                     "lines": pa.ListArray.from_arrays(bounds, places),
-                    "signed": pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast(pa.binary()),
+                    "signed": pack_records(signed, bounds),
                 }
             )
 
@@ -104,31 +104,35 @@ def _signed_documents(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that loses lines, their numbers."""
     signed = materialize(_signed_documents(docs, matching), "signed-lines")
-    postings = candidate_postings(signed, signed.selectExpr("explode(lines.line_no)").count(), matching)
+    n_lines = signed.selectExpr("coalesce(sum(size(lines.line_no)), 0)").first()[0]
+    postings = candidate_postings(signed, n_lines, matching)
     occurrences = signed.selectExpr(*DOCUMENT_KEY, "inline(lines)")
     mentions = union([signed.selectExpr("explode(lines.node) AS node"), postings.select("node")])
     # Nearly all lines occur once and resemble no other. They take no further part.
     notable = materialize(summarize(mentions, ["node"], count="count(*)").where("count > 1").select("node"), "notable")
     involved = lookup(occurrences, notable, ["node"], "left_semi")
     involved = materialize(involved.selectExpr("node", "check", "struct(doc_id, text_hash, line_no) AS place"), "lines")
-    firsts = summarize(involved, ["node"], first="min(struct(place, check))").select("node", "first.*")
+    firsts = materialize(summarize(involved, ["node", "check"], place="min(place)"), "firsts")
+
+    def first_places(nodes: DataFrame) -> DataFrame:
+        return summarize(firsts.join(nodes, "node"), nodes.columns, place="min(place)")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        places = firsts.join(nodes, "node").select("node", "place.*")
+        places = first_places(nodes).select("node", "place.*")
         wanted = summarize(places, list(DOCUMENT_KEY), wanted="collect_list(struct(node, line_no))")
+        wanted = materialize(wanted, "wanted")
         picked = "transform(wanted, line -> struct(line.node AS node, make_valid_utf8(lines[line.line_no]) AS text))"
-        texts = derive_once(with_decisions(docs, materialize(wanted, "wanted")), lines=_LINES)
-        return texts.selectExpr(f"inline({picked})")
+        holders = with_decisions(narrow_to(docs.select("doc_id", "text"), wanted, ["bigint(doc_id)"]), wanted)
+        return derive_once(holders, lines=_LINES).selectExpr(f"inline({picked})")
 
     links = link_texts(postings, texts_of, partial(link_lines, matching=matching), LINES_PER_BLOCK)
     roots = links.selectExpr("explode(array(node, parent)) AS node", "parent AS root").distinct()
-    grouped = lookup(involved, roots.join(firsts.drop("place"), "node"), ["node", "check"], "left").selectExpr(
-        "place", "coalesce(root, node) AS root", "if(root IS NULL, check, NULL) AS check"
-    )
-    grouped = materialize(grouped, "groups")
-    leaders = summarize(grouped, ["root", "check"], least="min(place)")
-    surplus = lookup(grouped, leaders, ["root", "check"]).where("place != least")
-    return summarize(surplus.select("place.*"), list(DOCUMENT_KEY), surplus="collect_set(line_no)")
+    linked = materialize(first_places(roots), "linked")
+    outranked = lookup(linked, summarize(linked, ["root"], least="min(place)"), ["root"]).where("place != least")
+    leaders = firsts.selectExpr("node", "check", "place AS least")
+    repeats = lookup(involved, leaders, ["node", "check"]).where("place != least")
+    surplus = union(lines.select("place.*") for lines in (outranked, repeats))
+    return summarize(surplus, list(DOCUMENT_KEY), surplus="collect_set(line_no)")
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:

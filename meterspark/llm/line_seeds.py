@@ -25,20 +25,23 @@ def _candidate_starts(windows: np.ndarray, offsets: np.ndarray, count: int) -> t
     """About a third more starts than needed, and their lines; each line's in the order of their draws."""
     sizes = np.diff(offsets)
     draws = (windows * (GOLDEN << 64 - 8 * _HEAD) >> 64 - _DRAW_BITS).view(np.int64)
-    starts = np.flatnonzero(draws < ((4 * count << _DRAW_BITS) // np.maximum(3 * (sizes - _PADDING), 1)).repeat(sizes))
+    limits = (4 * count << _DRAW_BITS) // np.maximum(3 * (sizes - _PADDING), 1)
+    starts = np.flatnonzero(draws < limits.repeat(sizes))
     line = owners(starts.searchsorted(offsets))
-    return starts[np.argsort(line << _DRAW_BITS | draws[starts], kind="stable")], line
+    # Only a line's least draws are left, so their upper 15 bits order them well enough.
+    ranked = np.sort((line << 15 | (draws[starts] << 15) // limits[line]) << 31 | starts)
+    return ranked & 2**31 - 1, line
 
 
 def seed_keys(lines: pa.Array, count: int, letters: int) -> np.ndarray:
-    """Up to ``count`` keys for each normalised line, filled up with zeros.
+    """Up to ``count`` keys for each of at most 2 ** 17 normalised lines, filled up with zeros.
 
     A seed has so many bytes of ``letters``, spaces not counted, or fewer in a short line.
     """
     if not _SHORTEST_SEED <= letters <= _HEAD + 8:
         raise ValueError(f"A seed has from {_SHORTEST_SEED} to {_HEAD + 8} letters")
     spaced, _ = padded_bytes(lines, _PADDING)
-    data = spaced[spaced != ord(" ")]
+    data = np.frombuffer(spaced.tobytes().translate(None, b" "), np.uint8)
     offsets = np.append(0, np.flatnonzero(data == ord("\n"))[_PADDING - 1 :: _PADDING] + 1)
     windows, sizes = byte_windows(data), np.maximum(np.diff(offsets) - _PADDING, 1)
     starts, line = _candidate_starts(windows, offsets, count)

@@ -7,7 +7,6 @@ last step of an aggregation would, however hot the key is.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from meterspark.llm.batches import map_groups, run_bounds
 from meterspark.session import settings
 from meterspark.workspace import materialize
 
-BUFFER_POSTINGS = RANGE_POSTINGS = 400_000
+BUFFER_POSTINGS, RANGE_POSTINGS = 80_000, 300_000
 
 # Buffers follow the order of the rows. If a repeated task sees another order, these make Spark notice.
 _CHECKED_RETRIES = {
@@ -27,35 +26,44 @@ _CHECKED_RETRIES = {
 }
 
 
+def pack_records(records: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """One binary value for the records between each two bounds, without copying them."""
+    buffers = [None, pa.py_buffer(bounds * records.itemsize), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def unpack_records(packed: pa.Array, record: np.dtype) -> np.ndarray:
+    """The records of all values of :func:`pack_records`, end to end."""
+    packed = packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
+    return np.frombuffer(data[start:stop], record)
+
+
 def _buffers(parts: Iterable[np.ndarray], posting: np.dtype) -> Iterator[np.ndarray]:
-    held = bytearray()
+    held, count = [], 0
     for part in parts:
-        held += part.tobytes()
-        if len(held) >= BUFFER_POSTINGS * posting.itemsize:
-            yield np.frombuffer(held, posting)
-            held = bytearray()
-    if held:
-        yield np.frombuffer(held, posting)
+        held.append(part.view(np.uint8))
+        if (count := count + len(part)) >= BUFFER_POSTINGS:
+            yield np.concatenate(held).view(posting) if len(held) > 1 else part
+            held, count = [], 0
+    if count:
+        yield np.concatenate(held).view(posting)
 
 
 def _packed(postings: np.ndarray, ranges: int, crowd: int) -> pa.RecordBatch:
-    by_key = postings["key"].argsort()
-    keys = postings["key"][by_key]
-    runs = run_bounds(keys)
-    crowded = np.repeat(np.diff(runs) > crowd, np.diff(runs))
-    scattered = crowded.copy()
-    scattered[runs[:-1]] = False
-    lots = 2 * np.where(scattered, by_key % ranges, (keys % ranges).astype(np.int64)) + crowded
-    dealt = np.sort(lots << 32 | by_key)
-    lots, postings = dealt >> 32, postings.take(dealt & 0xFFFFFFFF)
-    bounds = run_bounds(lots)
-    return pa.record_batch(
-        {
-            "range": lots[bounds[:-1]] // 2,
-            "crowded": lots[bounds[:-1]] % 2 == 1,
-            "postings": [postings[start:stop].tobytes() for start, stop in pairwise(bounds.tolist())],
-        }
-    )
+    keys = postings["key"].copy()
+    lots, in_order = 2 * (keys % ranges).astype(np.int64), np.sort(keys)
+    if len(hot := in_order[crowd:][in_order[crowd:] == in_order[:-crowd]]):
+        crowded = np.flatnonzero(pc.is_in(keys, pa.array(hot)))
+        messengers = crowded[np.unique(keys[crowded], return_index=True)[1]]
+        homes = lots[messengers]
+        lots[crowded] = 2 * (crowded % ranges) + 1
+        lots[messengers] = homes + 1
+    dealt = np.sort(lots << 32 | np.arange(len(lots)))
+    bounds = run_bounds(dealt >> 32)
+    lots, packed = dealt[bounds[:-1]] >> 32, pack_records(postings.take(dealt & 0xFFFFFFFF), bounds)
+    return pa.record_batch({"range": lots // 2, "crowded": lots % 2 == 1, "postings": packed})
 
 
 def gather_postings(
@@ -79,11 +87,9 @@ def gather_postings(
         return (_packed(buffer, ranges, crowd) for buffer in _buffers(post(batches), posting))
 
     def unpack(batch: pa.RecordBatch, _: np.ndarray) -> Iterable[pa.RecordBatch]:
-        lots = batch["postings"].to_numpy(False)
-        postings = np.frombuffer(b"".join(lots), posting)
-        marked = np.repeat(batch["crowded"].to_numpy(False), [len(lot) // posting.itemsize for lot in lots])
-        keys = pa.array(postings["key"])
-        return settle(postings, pc.is_in(keys, keys.filter(marked)).to_numpy(False))
+        postings = unpack_records(batch["postings"], posting)
+        hot = unpack_records(batch["postings"].filter(batch["crowded"]), posting)["key"]
+        return settle(postings, pc.is_in(postings["key"], pa.array(hot)).to_numpy(False))
 
     dealt = rows.mapInArrow(deal, "range bigint, crowded boolean, postings binary")
     with settings(rows.sparkSession, _CHECKED_RETRIES):

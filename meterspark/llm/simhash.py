@@ -18,7 +18,13 @@ SIMHASH_BITS = 256
 _ANGLES = np.linspace(0, 1.7 * np.pi, 32)
 TURNS = np.rint(16 * np.array([np.cos(_ANGLES), np.sin(_ANGLES)]))
 
-_LINES_AT_ONCE = 512
+# Orthogonal rows of votes, 1 or -1 on each bit. A gram's hash picks a sign, and a row from each half.
+_NUMBERS = np.arange(SIMHASH_BITS)
+PROJECTIONS = 1 - 2 * (np.bitwise_count(_NUMBERS[:, None] & _NUMBERS) & 1).astype(np.int8)
+
+_LINES_AT_ONCE = 256
+# Both weights are added up in one double, the second scaled by this.
+_SECOND = 2.0**26
 _NON_ASCII_SIGNS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
 
@@ -39,12 +45,6 @@ def padded_bytes(lines: pa.Array, line_feeds: int) -> tuple[np.ndarray, np.ndarr
     return joined_bytes(pc.binary_join_element_wise(lines.cast(pa.large_binary()), padding, empty))
 
 
-def projections() -> np.ndarray:
-    """Orthogonal rows of votes, 1 or -1 on each bit. A gram's hash picks a sign and a row from each half."""
-    numbers = np.arange(SIMHASH_BITS, dtype=np.uint8)
-    return 1 - 2 * (np.bitwise_count(numbers[:, None] & numbers) & 1).astype(np.float32)
-
-
 def _tallies(lines: pa.Array) -> np.ndarray:
     """For each line and projection, the total weight of the grams that vote by it."""
     data, offsets = padded_bytes(lines, GRAM_BYTES - 1)
@@ -53,14 +53,16 @@ def _tallies(lines: pa.Array) -> np.ndarray:
     bins = ((windows & 256**GRAM_BYTES - 1) * GOLDEN >> 56).view(np.int64)
     bins += (256 * np.arange(len(lines))).repeat(sizes)
     stretches = np.diff(sizes[:, None] * np.arange(len(_ANGLES) + 1) // len(_ANGLES)).ravel()
-    stretch = np.tile(np.arange(len(_ANGLES)), len(lines)).repeat(stretches)
-    signed = [np.bincount(bins, turn.take(stretch), 256 * len(lines)).reshape(len(lines), 2, -1) for turn in TURNS]
-    return np.hstack([half[:, 0] - half[:, 1] for half in signed], dtype=np.float32)
+    weights = np.tile(TURNS[0] + _SECOND * TURNS[1], len(lines)).repeat(stretches)
+    by_sign = np.bincount(bins, weights, 256 * len(lines)).reshape(len(lines), 2, -1)
+    both = by_sign[:, 0] - by_sign[:, 1]
+    second = np.rint(both / _SECOND)
+    return np.hstack([both - _SECOND * second, second], dtype=np.float32)
 
 
 def simhashes(lines: pa.Array) -> np.ndarray:
     """The SimHash of each normalised line, as a row of 64-bit words."""
-    votes, bits = projections(), np.empty((len(lines), SIMHASH_BITS), bool)
+    votes, bits = PROJECTIONS.astype(np.float32), np.empty((len(lines), SIMHASH_BITS), bool)
     for start in range(0, len(lines), _LINES_AT_ONCE):
         bits[start : start + _LINES_AT_ONCE] = _tallies(lines[start : start + _LINES_AT_ONCE]) @ votes > 0
     return np.packbits(bits, axis=1).view(np.uint64)

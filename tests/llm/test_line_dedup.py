@@ -14,7 +14,7 @@ from meterspark.llm import line_candidates, line_dedup
 from meterspark.llm.edit_distance import PairChecker, edit_distance, within_edits
 from meterspark.llm.line_candidates import BLOCKS, RADIUS, look_alikes
 from meterspark.llm.line_dedup import LineMatching, dedup_lines, link_lines
-from meterspark.llm.simhash import SIMHASH_BITS, TURNS, hamming_distances, normalise, projections, simhashes
+from meterspark.llm.simhash import PROJECTIONS, SIMHASH_BITS, TURNS, hamming_distances, normalise, simhashes
 from meterspark.llm.words import GOLDEN
 from tests.llm.corpora import ODD_DOCUMENTS, documents, groups_of, in_order, passed_through, prose, tuples
 
@@ -71,14 +71,14 @@ def test_many_pairs_of_all_lengths_are_decided_together():
 
 
 def test_each_bit_is_the_vote_of_all_grams():
-    lines, rows = ["", "abcdefg", "abcdéfgh", prose(1, 8), "x", prose(2, 900)], projections()
+    lines = ["", "abcdefg", "abcdéfgh", prose(1, 8), "x", prose(2, 900)]
     for line, found in zip(lines, simhashes(pa.array(lines)), strict=True):
         padded, votes = f"\n\n{line}\n\n".encode(), np.zeros(SIMHASH_BITS)
         grams = [padded[at : at + 3] for at in range(len(padded) - 2)]
         for stretch, weights in enumerate(TURNS.T):
             for gram in grams[len(grams) * stretch // 32 : len(grams) * (stretch + 1) // 32]:
                 against, row = divmod(int.from_bytes(gram, "little") * int(GOLDEN) % 2**64 >> 56, 128)
-                votes += (-1) ** against * weights @ rows[[row, 128 + row]]
+                votes += (-1) ** against * weights @ PROJECTIONS[[row, 128 + row]]
         assert np.unpackbits(found.view(np.uint8)).tolist() == (votes > 0).tolist()
 
 
@@ -177,7 +177,7 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
         (3, mistyped(footer, 2), None),
         (4, "\n".join(chain), None),
     ]
-    result = dedup_lines(documents(spark, rows + ODD_DOCUMENTS))
+    result = dedup_lines(documents(spark, rows + ODD_DOCUMENTS).selectExpr("*", "'own' AS removed_lines"))
     expected = [(1, f"Hi!\n{footer}\n---\n", 2), (2, f"{other}\r\n\n---\n{half_shared}", 2)]
     expected += [(3, "", 1), (4, chain[0], 40)]
     untouched = [(doc_id, text, 0) for doc_id, text, _ in ODD_DOCUMENTS]
