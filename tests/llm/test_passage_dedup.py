@@ -56,7 +56,8 @@ def test_suffix_array_of_prose_with_copies_and_rising_numbers():
 def test_groups_hold_the_suffixes_with_one_lyndon_prefix_in_rising_order(data):
     ends = [next(end for end in range(at + 1, len(data) + 1) if data[end:] < data[at:]) for at in range(len(data))]
     prefixes = [data[at:end] for at, end in enumerate(ends)]
-    assert LyndonGroups(np.frombuffer(data, np.uint8)).group[:-1].tolist() == list(map(sorted(prefixes).index, prefixes))
+    groups = LyndonGroups(np.frombuffer(data, np.uint8))
+    assert groups.group[:-1].tolist() == list(map(sorted(prefixes).index, prefixes))
 
 
 def test_a_passage_goes_from_fifty_bytes_on_and_only_from_later_documents(spark):

@@ -82,6 +82,7 @@ def test_null_labels_are_totalled_together(spark, tmp_path):
 
 def test_few_rows_give_short_codebooks_and_none_an_empty_result(spark):
     few, none = vectors(spark, [(2, [1.0] * 16, 0), (1, [-0.001] * 16, 0)]), vectors(spark, UNUSABLE)
-    assert tuples(fit_product_code(few).encode(few), "vec_id", "code", "error") == [(1, bytes(16), 0), (2, b"\1" * 16, 0)]
+    coded = fit_product_code(few).encode(few)
+    assert tuples(coded, "vec_id", "code", "error") == [(1, bytes(16), 0), (2, b"\1" * 16, 0)]
     assert fit_product_code(none).encode(none).isEmpty()
     assert fit_product_code(none.limit(0)).encode(none.limit(0)).isEmpty()
