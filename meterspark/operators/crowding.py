@@ -10,6 +10,8 @@ ROW_LIMIT_SETTING = "spark.meterspark.crowdedSiteRows"
 NEVER_CROWDED = 100_000
 ALWAYS_CROWDED = 5_000_000
 ALL_SITES = "true"
+# A condition lists at most so many sites, or else some of so many slots that sites fall in by their hash.
+MOST_LISTED, SLOTS = 4096, 1 << 18
 
 # Salts fall on tasks at random, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 8
@@ -25,8 +27,8 @@ def crowded_sites(rows: DataFrame, stands_for: str = "1") -> str | None:
 
     A site is crowded if it has more rows than an average shuffle partition, that limit being kept
     between 100,000 and 5 million, or than ``spark.meterspark.crowdedSiteRows`` where that is set.
-    All are listed: by default at most one per shuffle partition, or one per 5 million rows if that
-    is more. Counting takes one pass over one column. A job that has a summary of the rows can pass
+    If they are too many to list, the condition also holds for the sites that share their slots, which changes
+    no result. Counting takes one pass over one column. A job that has a summary of the rows can pass
     that instead, and say how many rows each of its own ``stands_for``.
     """
     settings = rows.sparkSession.conf
@@ -34,8 +36,12 @@ def crowded_sites(rows: DataFrame, stands_for: str = "1") -> str | None:
     share = f"sum(count) / {int(settings.get('spark.sql.shuffle.partitions'))}"
     measured = sizes.selectExpr(f"least(greatest({share}, {NEVER_CROWDED}), {ALWAYS_CROWDED})").scalar()
     configured = settings.get(ROW_LIMIT_SETTING, None)
-    crowded = sizes.where(sizes["count"] > (int(configured) if configured else measured)).collect()
-    return f"site_id IN ({', '.join(str(site_id) for site_id, _ in sorted(crowded))})" if crowded else None
+    crowded = sizes.where(sizes["count"] > (int(configured) if configured else measured))
+    key, listed = "site_id", crowded.select("site_id").orderBy("site_id").limit(MOST_LISTED + 1).collect()
+    if len(listed) > MOST_LISTED:
+        key = f"pmod(xxhash64(site_id), {SLOTS})"
+        listed = crowded.selectExpr(key).distinct().collect()
+    return f"{key} IN ({', '.join(str(value) for (value,) in listed)})" if listed else None
 
 
 def salted_join(

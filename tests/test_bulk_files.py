@@ -21,10 +21,10 @@ HEADER = 'Day;"Clock";Reading;Register'
 ROWS = "".join(f"{n % 33}.1.2024;{n % 24}:00;{n},5;wäter\r\n" + "\n" * (n % 7 == 0) for n in range(30))
 # Made-up exports, most of them deliberately odd.
 AWKWARD_FILES = [
-    f"﻿Title\n\n{HEADER}\n{ROWS}Total\nEnd",
+    f"\ufeffTitle\n\n{HEADER}\n{ROWS}Total\nEnd",
     f"{'long title ' * 40}\nsecond\n{chr(10) * 300}{HEADER}\r\n{ROWS}Total\n{chr(10) * 300}End\r\n{chr(10) * 300}",
     f"\n\nRegister;Reading;Clock;Day\n\"po;wer\";1;0:00;1.1.2024;{'x' * 500}\na\rb;2\n1\n2\n3\r",
-    f"﻿{HEADER}\n1.1.2024;0:00\nonly\n",
+    f"\ufeff{HEADER}\n1.1.2024;0:00\nonly\n",
     f"one\ntwo\n{HEADER}\n",
     "\n",
 ]

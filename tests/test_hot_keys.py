@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from meterspark.functions.times import DAY
+from meterspark.operators import crowding
 from meterspark.operators.cohorts import meet_fellows, with_cohort
 from meterspark.operators.components import connected_components
 from meterspark.operators.crowding import ROW_LIMIT_SETTING, crowded_sites, salted_join
@@ -15,6 +16,7 @@ from meterspark.operators.medians import summarize_with_median
 from meterspark.operators.relational import derive, lookup, small_table, summarize
 from meterspark.operators.series import TimeSeries
 from meterspark.operators.shared_meters import group_shared_meters
+from meterspark.plans.backfill.imports import backfill_hourly_stats
 from meterspark.session import settings
 from tests.support.tables import arrow_table, assert_same, defined, tuples
 
@@ -64,6 +66,17 @@ def test_any_number_of_crowded_sites_are_salted_and_no_others(spark):
     assert tuples(salted.select("site_id")) == [(site,) for site in range(1001)]
 
 
+def test_too_many_crowded_sites_to_list_give_a_bounded_condition_and_the_same_import(
+    spark, odd_fleet, crowded, monkeypatch
+):
+    monkeypatch.setattr(crowding, "MOST_LISTED", 1)
+    monkeypatch.setattr(crowding, "SLOTS", 4)
+    rows = spark.range(200_000).selectExpr("id % 1000 AS site_id")
+    condition = crowded_sites(rows)
+    assert len(condition) < 60 and rows.where(condition).count() == 200_000
+    assert_same(backfill_hourly_stats(spark, odd_fleet), defined("backfill_hourly_stats", odd_fleet))
+
+
 def test_a_salted_join_loads_all_tasks_alike(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, id % 1000, 7) AS site_id", "id AS start_ts")
     with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):

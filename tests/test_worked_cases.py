@@ -317,7 +317,8 @@ def test_a_month_starts_with_the_reading_at_or_before_its_midnight(run):
 
 def test_a_series_is_heavy_from_one_row_in_a_hundred(run):
     readings = staged({None: None}) * 983 + staged({0: 1}, site=2) * 10 + staged({0: 1}, site=3) * 7
-    assert run("approx_heavy_series", readings=readings) == [(1, "gas", "high", 983, 1000), (2, "gas", "high", 10, 1000)]
+    heavy = run("approx_heavy_series", readings=readings)
+    assert heavy == [(1, "gas", "high", 983, 1000), (2, "gas", "high", 10, 1000)]
 
 
 def test_heating_is_fitted_on_seven_whole_days_and_stops_at_eighteen_degrees(run):
