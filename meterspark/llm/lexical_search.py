@@ -22,7 +22,7 @@ from meterspark.llm.signatures import count_terms, hash_terms, most_occurrences,
 from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.workspace import distil, materialize
 
-# A block of queries is broadcast. Its terms take about this much, or as much as those of one longer query.
+# A block of queries goes to every task. Its terms take about this much, or as much as those of one longer query.
 QUERY_BLOCK_BYTES = 1 << 20
 # The bar is the k-th score among so many times k documents.
 TRIALS_PER_RESULT = 3
@@ -128,22 +128,22 @@ class SignatureIndex:
 
     def _search_block(self, terms: DataFrame, k: int, ranking: Bm25) -> DataFrame:
         queries = _Queries(terms.toArrow(), ranking, self.n_documents, self.n_terms)
-        shared, trials = terms.sparkSession.sparkContext.broadcast(queries), TRIALS_PER_RESULT * k
+        trials = TRIALS_PER_RESULT * k
 
         def rescored(chosen: DataFrame) -> DataFrame:
             texts = lookup(self.docs, materialize(chosen.select("doc_id"), "chosen"), ["doc_id"], "left_semi")
-            hits = texts.mapInArrow(lambda batches: shared.value.best(shared.value.exact_scores(batches), k), _HITS)
+            hits = texts.mapInArrow(lambda batches: queries.best(queries.exact_scores(batches), k), _HITS)
             return _ranked(hits, k)
 
         def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return shared.value.best(shared.value.upper_bounds(batches), trials)
+            return queries.best(queries.upper_bounds(batches), trials)
 
         last_places = rescored(_ranked(self.blocks.mapInArrow(promising, _HITS), trials)).where(f"rank = {k}").toArrow()
         bars = np.ones((len(queries.item_ids), 1), np.int64)
         bars[queries.item_ids.searchsorted(last_places["item_id"].to_numpy()), 0] = last_places["score"].to_numpy()
 
         def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, bounds in shared.value.upper_bounds(batches):
+            for doc_ids, bounds in queries.upper_bounds(batches):
                 yield pa.record_batch({"doc_id": doc_ids[(bounds >= bars).any(axis=0)]})
 
         return rescored(self.blocks.mapInArrow(contenders, "doc_id bigint"))

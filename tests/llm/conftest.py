@@ -1,9 +1,11 @@
 """Fixtures for the tests of the corpus operators."""
 
 import os
+import pickle
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter
 
 
@@ -13,6 +15,18 @@ def sample_corpus() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(autouse=True)
+def plain_broadcasts(monkeypatch):
+    """Broadcasts name classes instead of carrying them, so one of ours would need the package on the executors."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert isinstance(value, bytes) or b"meterspark" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture
 def without_python(monkeypatch):
     """Fail if any table that the test writes, intermediate ones included, needs a Python worker."""
