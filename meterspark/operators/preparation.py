@@ -114,6 +114,17 @@ def judge_sources(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
+def _accepted_rows(
+    records: DataFrame, sources: DataFrame, layout: Layout, crowded: str | None, raw_times: bool
+) -> DataFrame:
+    """The :func:`layout_rows` that count. They meet their site's verdict before they fan out into channels."""
+    verdicts = sources.where(f"layout = {literal(layout.name)} AND NOT refused")
+    needed = verdicts.selectExpr("site_id", "found AS _found", "only_file AS _only_file")
+    rows = layout_rows(records, layout, raw_times)
+    judged = salted_join(rows, needed, ["site_id"], crowded, spread_by=", ".join(FILE_ORDER))
+    return judged.where("coalesce(file_id = _only_file, true)")
+
+
 def prepare_series(
     records: DataFrame,
     sources: DataFrame,
@@ -127,18 +138,10 @@ def prepare_series(
     file would be wrong from there on. A channel is absent if none of the site's files has its column.
     Both are read from ``sources``, which :func:`judge_sources` makes.
     """
-
-    def accepted(layout: Layout) -> DataFrame:
-        verdicts = sources.where(f"layout = {literal(layout.name)} AND NOT refused")
-        needed = verdicts.selectExpr("site_id", "found AS _found", "only_file AS _only_file")
-        rows = layout_rows(records, layout, raw_times)
-        judged = salted_join(rows, needed, ["site_id"], crowded, spread_by=", ".join(FILE_ORDER))
-        return judged.where("coalesce(file_id = _only_file, true)")
-
     parts = []
     for accumulated in (False, True):
         splits = [
-            split_channels(accepted(layout), layout, channels)
+            split_channels(_accepted_rows(records, sources, layout, crowded, raw_times), layout, channels)
             for layout in layouts
             if (channels := [channel for channel in layout.channels if channel.accumulate == accumulated])
         ]
