@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.functions.times import PeakHours
 from meterspark.layouts import Layout
-from meterspark.plans.backfill import batches, end_to_end, imports, in_place, previews, transaction, withdrawal
+from meterspark.plans.backfill import (
+    batches,
+    corrections,
+    end_to_end,
+    imports,
+    in_place,
+    previews,
+    transaction,
+    withdrawal,
+)
 from meterspark.plans.exports import bulk, prepare, refresh
 from meterspark.plans.exports import checks as upload_checks
 from meterspark.plans.history import cleaning, inspection
@@ -33,12 +42,15 @@ from meterspark.workspace import scratch_scope
 
 JOB_MODULES = (
     *(prepare, refresh, upload_checks, delivery, staging_checks, cleaning, inspection, settings),
-    *(imports, in_place, previews, transaction, batches, end_to_end, databases, households, snapshots),
+    *(imports, in_place, corrections, previews, transaction, batches, end_to_end, databases, households, snapshots),
     *(usage, faults, learning, loads, monitoring, rollover),
 )
-# These jobs must also be told which files or households to work on.
+# These jobs must also be told which files, households or run to work on.
 DIRECTED_JOBS = (
     bulk.prepare_bulk_files,
+    corrections.fill_gaps_in_place,
+    corrections.undo_run_in_place,
+    corrections.withdraw_sites_in_place,
     households.import_into_backups,
     in_place.import_sites,
     withdrawal.withdraw_sites,
@@ -69,6 +81,8 @@ OPTIONS = {
     },
     "site": {"--site": _SITE_OPTION},
     "sites": {"--sites": {"type": int, "nargs": "+", "required": True, "help": "the households' ids"}},
+    "run_no": {"--run-no": {"type": int, "required": True, "help": "the run's number in the log of changes"}},
+    "only_sites": {"--only-sites": {"type": int, "nargs": "+", "help": "leave all other households as they are"}},
     "files": {"--files": {"required": True, "help": "path or pattern of the delivery's files"}},
     "backups": {"--backups": {"required": True, "help": "path or pattern of the backups and database files"}},
     "names": {"--tables": {"nargs": 3, "metavar": TableNames._fields, "help": "the tables' names in the catalog"}},

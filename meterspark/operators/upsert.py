@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import balance, difference, rises_by_more
+from meterspark.functions.text import identifier
 from meterspark.operators.crowding import crowded_sites, salted_join
 from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.settings import handled_sensors, mark_handled
@@ -67,11 +68,11 @@ def with_new_ids(rows: DataFrame, first_free: int) -> DataFrame:
     return derive(rows, id=f"coalesce(id, {first_free} + monotonically_increasing_id())")
 
 
-def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+def edit_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge rows into a statistics table by sensor and time.
 
     A change's ``action`` is to ``delete`` its row, to ``update`` the columns that it carries, or to
-    ``insert`` it with an unused id.
+    ``insert`` it, as yet without an id.
     """
     carried = [name for name in changes.columns if name in table.columns and name not in ROW]
     edits = changes.where("action IN ('update', 'delete')").selectExpr(
@@ -82,7 +83,12 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
         **{name: f"if(action IS NULL, {name}, _new_{name})" for name in carried},
     )
     inserted = changes.where("action = 'insert'").select(*ROW, *carried)
-    return with_new_ids(union([edited.select(*table.columns), inserted]), first_free_id(table))
+    return union([edited.selectExpr(*map(identifier, table.columns)), inserted])
+
+
+def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """A whole statistics table after :func:`edit_rows`, with unused ids for the inserted rows."""
+    return with_new_ids(edit_rows(table, changes), first_free_id(table))
 
 
 def find_anchors(hourly: DataFrame, short_term: DataFrame) -> DataFrame:

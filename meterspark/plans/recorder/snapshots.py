@@ -19,7 +19,8 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.csv(folder, ddl("stats_snapshot"), header=True, enforceSchema=False, mode="FAILFAST")
 
 
-def _read_snapshot(spark: SparkSession, data_dir: str, snapshot_target: str | None) -> DataFrame:
+def read_snapshot(spark: SparkSession, data_dir: str, snapshot_target: str | None) -> DataFrame:
+    """The snapshot that was taken in a target or, without one, the fleet's table."""
     if snapshot_target is None:
         return read_table(spark, data_dir, "stats_snapshot")
     return read_snapshot_files(spark, Target(spark, snapshot_target).release().folder("snapshot_files"))
@@ -40,7 +41,7 @@ def compare_snapshots(spark: SparkSession, data_dir: str, snapshot_target: str |
     The snapshot is the fleet's table, or the one that :func:`snapshot_sensor_stats` wrote to a target.
     """
     current = current_rows(*read_tables(spark, data_dir, *GRAINS.values()))
-    return changes_since(_read_snapshot(spark, data_dir, snapshot_target), current)
+    return changes_since(read_snapshot(spark, data_dir, snapshot_target), current)
 
 
 def restore_from_snapshot(
@@ -48,7 +49,7 @@ def restore_from_snapshot(
 ) -> DataFrame:
     """Publish both tables with the copied sensors rolled back to their snapshot; returns the action on each row."""
     tables = {name: read_table(spark, data_dir, name) for name in GRAINS.values()}
-    snapshot = _read_snapshot(spark, data_dir, snapshot_target)
+    snapshot = read_snapshot(spark, data_dir, snapshot_target)
     draft = open_target(spark, target, data_dir, **tables).draft()
     actions = draft.write("restore_actions", plan_restore(snapshot, current_rows(*tables.values())))
     for grain, name in GRAINS.items():

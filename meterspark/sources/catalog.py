@@ -11,7 +11,7 @@ does not, earlier releases are their backups, and the target serves any other jo
 
 import math
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,13 @@ from pyspark.sql.types import StructType
 
 from meterspark.functions.text import identifier, literal
 from meterspark.functions.times import day_number
-from meterspark.operators.relational import derive, summarize
+from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.upsert import ROW, first_free_id
-from meterspark.schemas import GRAINS, SENSOR
+from meterspark.schemas import GRAINS, SENSOR, TABLES
 from meterspark.session import settings
 from meterspark.sources.tables import conform
 from meterspark.sources.targets import Draft, Release, Target
+from meterspark.workspace import materialize
 
 LOG = "statistics_changes"
 ROWS_PER_FILE = 4_000_000
@@ -65,6 +66,33 @@ def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.selectExpr(*map(identifier, stored.columns))
 
 
+def _differences(old: DataFrame, new: DataFrame, grain: str, next_id: int) -> DataFrame:
+    """One change per key whose two rows differ, with the whole ``new`` row. Further columns are not compared."""
+    before = old.selectExpr(*ROW, f"struct({', '.join(TABLES[GRAINS[grain]])}) AS old")
+    paired = before.join(new.selectExpr(*ROW, "struct(*) AS new"), list(ROW), "full")
+    differs = " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in TABLES[GRAINS[grain]])
+    return paired.where(differs).selectExpr(
+        f"'{grain}' AS grain",
+        *ROW,
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",
+        *(f"if(new IS NULL, old.{name}, new.{name}) AS {name}" for name in ("created_ts", "state")),
+        "old.sum AS old_sum",
+        "new.sum AS sum",
+        f"if(old IS NULL, coalesce(new.id, {next_id} + monotonically_increasing_id()), NULL) AS new_id",
+        "new",
+    )
+
+
+def _replace(stored: DataFrame, differences: DataFrame) -> DataFrame:
+    keyed = differences.selectExpr(
+        *ROW, f"{day_number('start_ts')} AS start_day", "action AS _action", "new_id AS _new_id", "new AS _new"
+    )
+    merged = stored.join(keyed, list(_STORED_KEY), "full").where("_action IS DISTINCT FROM 'delete'")
+    carried = {name: identifier(name) for name in stored.columns if name not in _STORED_KEY}
+    replaced = derive(merged, **{name: f"if(_new IS NULL, {field}, _new.{field})" for name, field in carried.items()})
+    return derive(replaced, id="coalesce(_new_id, id)").selectExpr(*map(identifier, stored.columns))
+
+
 class StandingTables:
     """Both statistics tables and their log, for one writer at a time.
 
@@ -104,16 +132,32 @@ class StandingTables:
             dated = derive(rows, start_day=day_number("start_ts"))
             self._write_groups(draft, table, dated.repartition(draft.notes["buckets"], *_BUCKET_KEY))
         draft.adopt_parts(LOG, {}, StructType.fromDDL(_LOG_FIELDS))
-        self._commit(draft, runs=0, next_id=first_free_id(tables[GRAINS["hourly"]]))
+        self._commit(draft, runs=0, next_id=max(map(first_free_id, tables.values())))
 
     def groups_of(self, sites: DataFrame) -> list[int]:
         """The partitions that hold these sites."""
         return sorted(sites.selectExpr(f"collect_set({_site_group(self.release)})").first()[0])
 
-    def read(self, grain: str, groups: Collection[int]) -> DataFrame:
-        """Scan some partitions of a table, after checking its fields."""
-        rows = self.spark.read.table(self._names[GRAINS[grain]])
-        return conform(rows.where(rows["site_group"].isin(list(groups))), GRAINS[grain])
+    def read(self, grain: str, groups: Collection[int], as_of: Release | None = None) -> DataFrame:
+        """Scan some partitions of a table, as they are or as an earlier release had them, after checking its fields."""
+        table = GRAINS[grain]
+        if as_of:
+            rows = as_of.read_parts(table, as_of.parts(table).keys() & map(str, groups))
+            return conform(derive(rows, start_day=day_number("start_ts"), site_group=_site_group(as_of)), table)
+        rows = self.spark.read.table(self._names[table])
+        return conform(rows.where(rows["site_group"].isin(list(groups))), table)
+
+    def entries(self, run_no: int | None = None) -> DataFrame:
+        """The log of one run, by default the latest."""
+        run_no = self.release.notes["runs"] if run_no is None else run_no
+        return self.spark.read.table(self._names[LOG]).where(f"run = {run_no:d}").drop("run")
+
+    def releases_around(self, run_no: int) -> tuple[Release, Release]:
+        """The tables as a run found them and as it left them."""
+        number = self.release.notes.get("release_of_run", {}).get(str(run_no))
+        if number is None:
+            raise ValueError(f"{self.target.location} has no run {run_no}")
+        return self.target.release(number - 1), self.target.release(number)
 
     def apply(self, draft: Draft, changes: DataFrame) -> None:
         """Log the changes as a new run, merge them into the partitions that they touch, and commit the draft.
@@ -121,17 +165,39 @@ class StandingTables:
         A change has a ``grain``, a row's key and measures, its ``old_sum``, and the ``action`` to ``insert``
         the row or ``update`` its sum. If anything fails, both tables and the log stay as they were.
         """
-        run_no, next_id = draft.notes["runs"] + 1, draft.notes["next_id"]
-        new_id = f"if(action = 'insert', {next_id} + monotonically_increasing_id(), NULL)"
-        entries = derive(changes, run_no=str(run_no), new_id=new_id).select(*draft.schema(LOG).names)
-        logged = draft.write(LOG, entries, part=run_no)
+        new_id = f"if(action = 'insert', {draft.notes['next_id']} + monotonically_increasing_id(), NULL)"
+        logged = self._log(draft, derive(changes, new_id=new_id))
+        self._rewrite(draft, logged, lambda stored, grain: _merge(stored, logged.where(f"grain = '{grain}'")))
+
+    def revise(self, draft: Draft, old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> None:
+        """Per grain, put the ``new`` rows in place of the ``old`` ones as a run of its own, and commit the draft.
+
+        Both have the columns of :meth:`read`, and ``old`` includes every stored row whose key is in ``new``.
+        Only rows that differ are logged, and only their partitions are written. An inserted row without an
+        ``id`` gets an unused one. A row that goes is logged with the action ``delete`` and without a new sum.
+        """
+        changes = {
+            grain: materialize(_differences(rows, new[grain], grain, draft.notes["next_id"]), "differences")
+            for grain, rows in old.items()
+        }
+        logged = self._log(draft, union(rows.drop("new") for rows in changes.values()))
+        self._rewrite(draft, logged, lambda stored, grain: _replace(stored, changes[grain]))
+
+    def _log(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        run_no = draft.notes["runs"] = draft.notes["runs"] + 1
+        draft.notes.setdefault("release_of_run", {})[str(run_no)] = draft.number
+        return draft.write(LOG, derive(changes, run_no=str(run_no)).select(*draft.schema(LOG).names), part=run_no)
+
+    def _rewrite(self, draft: Draft, logged: DataFrame, merge: Callable[[DataFrame, str], DataFrame]) -> None:
+        next_id = draft.notes["next_id"]
         touched = summarize(logged, ["grain"], groups=f"collect_set({_site_group(draft)})", last_id="max(new_id)")
         with settings(self.spark, _JOIN_ON_BUCKETS):
             for grain, groups, last_id in touched.collect():
-                merged = _merge(self.read(grain, groups), logged.where(f"grain = '{grain}'"))
-                self._write_groups(draft, GRAINS[grain], merged)
+                # A group that loses all its rows gets no new folder, and must not keep its old one.
+                draft.withdraw_parts(GRAINS[grain], map(str, groups))
+                self._write_groups(draft, GRAINS[grain], merge(self.read(grain, groups), grain))
                 next_id = max(next_id, (last_id or 0) + 1)
-        self._commit(draft, runs=run_no, next_id=next_id)
+        self._commit(draft, next_id=next_id)
 
     def _properties(self, name: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())

@@ -14,7 +14,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
@@ -92,6 +92,10 @@ class Release:
         best = summarize(rows, rules["keys"], _version=f"max_by(_version, struct({rules['precedence']}, _version))")
         return lookup(rows, best, [*rules["keys"], "_version"], "left_semi")
 
+    def read_parts(self, table: str, parts: Collection[str]) -> DataFrame:
+        """Scan some named parts of a table."""
+        return self._scan(table, parts)
+
     def read(self, table: str, where: str = "true") -> DataFrame:
         """Scan a table. A condition on its keys alone is best given as ``where``, which narrows every run first."""
         runs = self._contents.runs[table]["sizes"] if self.has_runs(table) else {}
@@ -197,6 +201,11 @@ class Draft(Release):
             self._contents.schemas.pop(table, None)
             self._contents.runs.pop(table, None)
 
+    def withdraw_parts(self, table: str, parts: Iterable[str]) -> None:
+        """Leave named parts of a table out of this release, if it has them."""
+        for part in parts:
+            self.parts(table).pop(part, None)
+
     def commit(self, **notes: object) -> Release:
         """Publish everything in the draft at once. Fails if another release came first."""
         self.notes.update(notes)
