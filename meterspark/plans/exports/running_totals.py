@@ -26,9 +26,8 @@ from meterspark.operators.preparation import (
     preparation_issues,
     split_channels,
 )
-from meterspark.operators.relational import derive, lookup, summarize, union
+from meterspark.operators.relational import derive, lookup, near, summarize, union
 from meterspark.operators.series import TimeSeries
-from meterspark.plans.publishing import near
 from meterspark.sources.records import IS_DATA, IS_FILE, read_records
 from meterspark.sources.targets import Draft
 from meterspark.sources.uploads import Uploads

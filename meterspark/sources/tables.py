@@ -65,11 +65,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 
 def growing_folders(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    """Where a table's committed rows lie: its published parts if it has any, or else its own file or folder."""
+    """Where a table's rows lie, other than those written by key: in its published parts, or its own file or folder."""
     published = Target(spark, data_dir).release()
-    if published.has_runs(table):
-        raise ValueError(f"{table} in {data_dir} is revised by key, so a stream cannot follow its files")
-    return sorted(published.parts(table).values()) or [table_path(published.target.location, table)]
+    folders = sorted(published.plain_parts(table).values())
+    if published.has_runs(table) and not folders:
+        raise ValueError(f"{table} in {data_dir} is only written by key, so it has no files for a stream to follow")
+    return folders or [table_path(published.target.location, table)]
 
 
 def _without_wildcards(path: str) -> str:

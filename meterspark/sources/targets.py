@@ -21,7 +21,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterspark.operators.relational import derive, lookup, small_table, summarize, union
+from meterspark.operators.relational import derive, lookup, near, small_table, summarize, union
 from meterspark.sources.storage import Folder
 from meterspark.workspace import new_folder
 
@@ -78,6 +78,11 @@ class Release:
         """Whether a table's folders may be merged or outvoted by later releases."""
         return table in self._contents.runs
 
+    def plain_parts(self, table: str) -> dict[str, str]:
+        """The folder of each part of a table that is no run."""
+        runs = self._contents.runs[table]["sizes"] if self.has_runs(table) else {}
+        return {part: folder for part, folder in self.parts(table).items() if part not in runs}
+
     def _scan(self, table: str, parts: Collection[str], more_fields: str | None = None) -> DataFrame:
         spark = self.target.spark
         more = StructType.fromDDL(more_fields) if more_fields else ()
@@ -99,11 +104,29 @@ class Release:
     def read(self, table: str, where: str = "true") -> DataFrame:
         """Scan a table. A condition on its keys alone is best given as ``where``, which narrows every run first."""
         runs = self._contents.runs[table]["sizes"] if self.has_runs(table) else {}
-        plain = self._scan(table, [part for part in self._contents.folders[table] if part not in runs]).where(where)
+        plain = self._scan(table, self.plain_parts(table)).where(where)
         if not runs:
             return plain
         return plain.union(self._winners(table, runs, where).where("NOT _withdrawn").drop("_version", "_withdrawn"))
 
+    def version(self, table: str) -> int:
+        """How many times a table has been changed by key."""
+        return self._contents.runs[table]["version"] if self.has_runs(table) else 0
+
+    def changes_since(self, earlier: "Release", table: str) -> DataFrame:
+        """The current rows that were upserted after an earlier release; ``revised`` if that had their key already.
+
+        Rows keep their version when runs are merged, so scans skip the files that hold nothing newer.
+        """
+        rules, newer = self._contents.runs[table], f"_version > {earlier.version(table)}"
+        # Only with a precedence can an older row outvote a newer one.
+        winners = self._winners(table, rules["sizes"], newer if rules["precedence"] == "0" else "true")
+        rows = winners.where(f"{newer} AND NOT _withdrawn").drop("_version", "_withdrawn")
+        if not (rules["keys"] and earlier.has_runs(table)):
+            return derive(rows, revised="false")
+        known = earlier.read(table, near(rows, rules["keys"][0])).selectExpr(*rules["keys"], "true AS revised")
+        return lookup(rows, known.distinct(), rules["keys"], "left").fillna(False, ["revised"])
+
 
 class Draft(Release):
     """The next release. It starts as a copy of the current one and is invisible until committed."""

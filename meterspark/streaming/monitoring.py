@@ -109,9 +109,14 @@ def _apply_recorded_hours(draft: Draft, batch: DataFrame) -> None:
     draft.upsert("sessions", sessions, ["site_id"])
 
 
+def _keep_sessions(draft: Draft, revised: DataFrame) -> None:
+    """A revised hour has been counted already, and its time is still the same."""
+
+
 def stream_recording_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep a table of each site's unbroken recording periods; a late row may join two of them into one."""
-    release = apply_batches(data_dir, ["hourly_stats"], Target(spark, target), _apply_recorded_hours, options)
+    opened = Target(spark, target)
+    release = apply_batches(data_dir, ["hourly_stats"], opened, _apply_recorded_hours, options, _keep_sessions)
     return release.read("sessions")

@@ -10,7 +10,7 @@ from meterspark.plans.publishing import open_target
 from meterspark.schemas import GRAINS, SENSOR, TABLES
 from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Draft, Target
-from meterspark.streaming.upserts import StreamOptions, apply_batches, with_stored
+from meterspark.streaming.upserts import StreamOptions, apply_batches, stored_rows, with_stored
 from meterspark.workspace import materialize
 
 LAST_FIVE_MINUTES = HOUR - 300
@@ -78,25 +78,40 @@ def stream_hourly_rollover(
     return release.read("new_hours").select(*SENSOR, "hour_ts", "row_count", "state", "sum", "mean")
 
 
-def _match_sums(draft: Draft, batch: DataFrame) -> None:
-    halves = batch.where("sum IS NOT NULL").selectExpr(
+def _pair_sums(draft: Draft, rows: DataFrame, *stores: str) -> None:
+    """Pair rows with what some tables have stored for their hours. A row's sum replaces a stored one of its grain."""
+    sums = {f"{grain}_sum": f"from_table = '{table}'" for grain, table in GRAINS.items()}
+    halves = rows.selectExpr(
         *SENSOR,
         f"if(from_table = 'hourly_stats', start_ts, start_ts - {LAST_FIVE_MINUTES}) AS start_ts",
-        "if(from_table = 'hourly_stats', sum, NULL) AS hourly_sum",
-        "if(from_table = 'hourly_stats', NULL, sum) AS short_term_sum",
-        "true AS arrived",
+        *(f"if({is_own}, sum, NULL) AS {name}" for name, is_own in sums.items()),
+        "from_table",
     )
+    stored = [
+        derive(stored_rows(draft, store, halves.select(*TIMED_ROW), along="start_ts"), from_table=f"'{store}'")
+        for store in stores
+        if store in draft
+    ]
     paired = summarize(
-        with_stored(draft, "unmatched", halves, TIMED_ROW, along="start_ts"),
+        union([halves, *stored]),
         ROW,
-        hourly_sum="max(hourly_sum)",
-        short_term_sum="max(short_term_sum)",
-        waited="count(arrived) < count(*)",
+        **{name: f"if(any({new}), max({name}) FILTER (WHERE {new}), max({name}))" for name, new in sums.items()},
+        waited="any(from_table = 'unmatched')",
+        was_matched="any(from_table = 'matches')",
     )
-    paired = materialize(derive(paired, difference=difference("hourly_sum", "short_term_sum")), "paired-sums")
+    paired = materialize(derive(paired, difference=difference(*sums)), "paired-sums")
     matched, waiting = paired.where("difference IS NOT NULL"), paired.where("difference IS NULL")
-    draft.upsert("matches", derive(matched, drifted="difference != 0").drop("waited"), keys=())
-    draft.upsert("unmatched", waiting.drop("difference", "waited"), TIMED_ROW, outdated=matched.where("waited"))
+    judged = matched.selectExpr(*ROW, *sums, "difference", "difference != 0 AS drifted")
+    draft.upsert("matches", judged, TIMED_ROW, outdated=waiting.where("was_matched"))
+    draft.upsert("unmatched", waiting.select(*ROW, *sums), TIMED_ROW, outdated=matched.where("waited"))
+
+
+def _match_sums(draft: Draft, batch: DataFrame) -> None:
+    _pair_sums(draft, batch.where("sum IS NOT NULL"), "unmatched")
+
+
+def _revise_sums(draft: Draft, revised: DataFrame) -> None:
+    _pair_sums(draft, revised, "unmatched", "matches")
 
 
 def stream_rollover_check(
@@ -105,6 +120,7 @@ def stream_rollover_check(
     """Match each hourly sum with that of its hour's last five minutes, and flag those that have ``drifted`` apart.
 
     Pairs are added to the table ``matches``. Either row may be late by any amount, so a row waits in
-    ``unmatched`` until its partner comes, and then leaves it.
+    ``unmatched`` until its partner comes, and then leaves it. An hour that the rollover revises is judged again.
     """
-    return apply_batches(data_dir, list(GRAINS.values()), Target(spark, target), _match_sums, options).read("matches")
+    release = apply_batches(data_dir, list(GRAINS.values()), Target(spark, target), _match_sums, options, _revise_sums)
+    return release.read("matches")

@@ -5,15 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from meterspark.operators.relational import derive, lookup, small_table, union
-from meterspark.plans.publishing import near
-from meterspark.sources.tables import growing_folders, stream_folders
+from meterspark.operators.relational import derive, lookup, near, small_table, union
+from meterspark.schemas import TABLES
+from meterspark.sources.tables import conform, growing_folders, stream_folders
 from meterspark.sources.targets import Draft, Release, Target
-from meterspark.workspace import scratch_scope
+from meterspark.workspace import materialize, scratch_scope
 
-# How often a running stream looks for newly published parts of its input.
+# How often a running stream looks for newly published parts and rows of its input.
 POLL_SECONDS = 30
 
+Apply = Callable[[Draft, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -43,25 +45,67 @@ def with_stored(draft: Draft, table: str, rows: DataFrame, keys: Sequence[str],
     return union([rows, stored_rows(draft, table, rows.select(*keys), along)]) if table in draft else rows
 
 
+def _followed_release(source: Target, progress: Release, tables: Sequence[str]) -> Release:
+    """The release of the source whose upserts a stream has applied. None of them may have been taken back since."""
+    number, latest = progress.notes.get("followed_release", 0), source.release().number
+    if number > latest:
+        raise RuntimeError(f"{source.location} was replaced since this stream began; give it a new target")
+    followed = source.release(number)
+    for later in map(source.release, range(number + 1, latest + 1) if number else ()):
+        if undone := [table for table in tables if later.version(table) < followed.version(table)]:
+            raise RuntimeError(f"{', '.join(undone)} was rolled back or replaced; give this stream a new target")
+    return followed
+
+
+def _apply_upserts(source: Target, tables: Sequence[str], target: Target, apply: Apply, revise: Apply | None) -> None:
+    """Catch up with what other streams have written by key, in one commit that also notes how far that goes."""
+    draft, current = target.draft(), source.release()
+    followed = _followed_release(source, draft, tables)
+    changes = [
+        conform(current.changes_since(followed, table), table).selectExpr(
+            *TABLES[table], f"'{table}' AS from_table", "revised"
+        )
+        for table in tables
+        if current.version(table) > followed.version(table)
+    ]
+    if not changes:
+        return
+    with scratch_scope(target.spark):
+        rows = materialize(union(changes), "upserts")
+        if not (revised := rows.where("revised").drop("revised")).isEmpty():
+            if revise is None:
+                raise ValueError(f"Rows in {source.location} were revised, and this stream can follow only new ones")
+            revise(draft, revised)
+        apply(draft, rows.where("NOT revised").drop("revised"))
+        draft.commit(followed_release=current.number)
+
+
 def apply_batches(
     data_dir: str,
     tables: Sequence[str],
     target: Target,
-    apply: Callable[[Draft, DataFrame], None],
+    apply: Apply,
     options: StreamOptions,
+    revise: Apply | None = None,
 ) -> Release:
     """Follow tables as they grow, let ``apply`` change a draft for each micro-batch, and return the last release.
 
     With several tables, each row names its own in ``from_table``. The batch's number is committed together
     with its changes. If the job stops before Spark has noted that batch as done, Spark delivers it again,
     and it is recognized and skipped.
+
+    Rows that another stream writes by key are followed too, so streams can be chained. ``apply`` gets each key
+    once, with its row at that time, and ``revise`` gets the row again whenever it has been replaced since.
     """
-    spark = target.spark
+    spark, source = target.spark, Target(target.spark, data_dir)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
 
     def inputs() -> dict[str, list[str]]:
         return {table: growing_folders(spark, data_dir, table) for table in tables}
 
+    def versions() -> list[int]:
+        return list(map(source.release().version, tables))
+
     def commit(batch: DataFrame, batch_id: int) -> None:
         draft = target.draft()
         applied = draft.notes.get("batch_id")
@@ -79,7 +123,8 @@ def apply_batches(
 
     outgrown = True
     while outgrown:
-        followed, outgrown = inputs(), False
+        followed, upserted, outgrown = inputs(), versions(), False
+        _apply_upserts(source, tables, target, apply, revise)
         streams = {table: stream_folders(spark, table, followed[table], options.files_per_batch) for table in tables}
         labelled = union(derive(rows, from_table=f"'{table}'") for table, rows in streams.items())
         stream = labelled if len(tables) > 1 else streams[tables[0]]
@@ -87,7 +132,7 @@ def apply_batches(
         query = writer.start(checkpointLocation=f"{target.location}/checkpoint")
         try:
             while not outgrown and not query.awaitTermination(POLL_SECONDS):
-                outgrown = inputs() != followed and not query.status["isTriggerActive"]
+                outgrown = (inputs(), versions()) != (followed, upserted) and not query.status["isTriggerActive"]
         finally:
             query.stop()
     if "batch_id" not in target.release().notes:

@@ -163,6 +163,47 @@ def test_rolled_over_hours_join_the_hourly_table_and_keep_their_id(spark, tmp_pa
     assert hours_after((65, 12.0)) == [recorded, (*new[:5], 12, 3, None)]
 
 
+def roll_over(spark, inbox, *sums):
+    """Deliver five-minute rows, each given by its minute and sum, and roll them over in place."""
+    rows = [(minute, 1, 6, START + 60 * minute, None, total, total, None) for minute, total in sums]
+    inbox.deliver("short_term_stats", arrow_table("short_term_stats", rows))
+    stream_hourly_rollover(spark, inbox.folder, inbox.folder)
+
+
+def test_streams_follow_the_hours_that_the_rollover_adds_and_revises(spark, tmp_path):
+    recorded = (5, 1, 6, START, 1.0, 10.0, 1.0, None)
+    inbox = Inbox(tmp_path, write_fleet(tmp_path / "fleet", hourly_stats=[recorded]), ["short_term_stats"])
+
+    def followers_after(*sums):
+        roll_over(spark, inbox, *sums)
+        matches = stream_rollover_check(spark, inbox.folder, str(tmp_path / "checked"))
+        sessions = stream_recording_sessions(spark, inbox.folder, str(tmp_path / "sessions"))
+        return tuples(matches.select("start_ts", "difference")), tuples(sessions.select("to_ts", "row_count"))
+
+    assert followers_after((55, 1.5), (60, 2)) == ([(START, -0.5)], [(START + 3600, 2)])
+    # The second hour is revised while it waits for its partner, and once more when it has been matched.
+    assert followers_after((115, 1.75)) == ([(START, -0.5), (START + 3600, 0)], [(START + 3600, 2)])
+    assert followers_after((118, 1.5), (120, 4)) == ([(START, -0.5), (START + 3600, -0.25)], [(START + 7200, 3)])
+
+    Target(spark, inbox.folder).roll_back(2)
+    with pytest.raises(RuntimeError, match="hourly_stats was rolled back"):
+        stream_rollover_check(spark, inbox.folder, str(tmp_path / "checked"))
+
+
+def test_changes_since_a_release_are_found_across_merges_of_runs(spark, target):
+    def upsert(*rows):
+        draft = Target(spark, target).draft()
+        draft.upsert("table", small_table(spark, rows, "key int, value int"), ["key"])
+        return draft.commit()
+
+    first = upsert((1, 0), (2, 0))
+    upsert((2, 1), (3, 1))
+    last = upsert((3, 2))
+    assert len(last.parts("table")) < 3
+    assert tuples(last.changes_since(first, "table")) == [(2, 1, True), (3, 2, False)]
+    assert last.changes_since(last, "table").isEmpty()
+
+
 def test_matched_rows_stop_waiting(spark, odd_fleet, tmp_path, target):
     inbox = Inbox(tmp_path, odd_fleet, ["hourly_stats", "short_term_stats"])
     for table, times in (("hourly_stats", (0, 3600)), ("short_term_stats", (3300,))):
