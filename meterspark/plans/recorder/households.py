@@ -113,7 +113,6 @@ def import_into_recorder_files(
             folder,
             lambda key: f"site_id={key['site_id']}/recorder.db",
             lambda rows: rows["content"],
-            binary=True,
         )
         draft.write("database_manifest", derive(listed, folder=literal(folder)).drop("line_count"))
         draft.commit(now=now)

@@ -1,7 +1,7 @@
 """Files with names of our choosing, such as one per series or household.
 
 On a mounted file system, tasks write them under their final names, which spares a fleet's millions of
-files a second move. Elsewhere, text files go through Spark's own writer and commit protocol, with the
+files a second move. Elsewhere, they go through Spark's own writer and commit protocol, with the
 session's Hadoop schemes and credentials, and are renamed afterwards. Both give the same files.
 """
 
@@ -76,28 +76,33 @@ def _join_chunks(batches: Iterator[pa.RecordBatch], folder: str, spare: str) ->
 def _commit_files(
     ordered: DataFrame, keys: Sequence[str], folder: Folder, path_of: Callable[[dict], str], render: Render
 ) -> DataFrame:
-    """Render the lines in parallel, let Spark write each file's finished pieces, and give the files their names."""
+    """Render the lines in parallel, let Spark write each file's finished pieces, and give the files their names.
+
+    Spark's text writer copies any bytes, but puts a separator after each piece. A piece's last byte therefore
+    serves as its separator, which takes one write for text files and at most 256 for binary ones.
+    """
     spark = ordered.sparkSession
 
     def render_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Spark's writer ends each piece with a line feed of its own.
             yield pa.RecordBatch.from_pylist(
                 [
-                    key | {"path": path_of(key), "line_count": length, "lines": content[:-1].to_pybytes()}
-                    for key, length, content in _stretches([batch], [*keys, "chunk"], render)
+                    dict(key, path=path_of(key), line_count=length, lines=data[:-1].to_pybytes(), ending=data[-1])
+                    for key, length, data in _stretches([batch], [*keys, "chunk"], render)
                 ]
             )
 
-    fields = ordered.selectExpr(*keys, "chunk", "'' AS path", "0L AS line_count", "X'' AS lines").schema.toNullable()
-    rendered = derive(ordered.mapInArrow(render_pieces, fields), piece="monotonically_increasing_id()")
-    pieces = materialize(rendered, "file-pieces")
+    fields = ordered.selectExpr(*keys, "chunk", "'' AS path", "0L AS line_count", "X'' AS lines", "0L AS ending").schema
+    rendered = derive(ordered.mapInArrow(render_pieces, fields.toNullable()), piece="monotonically_increasing_id()")
+    pieces = materialize(rendered, "file-pieces", partition_by="ending")
     listed = materialize(summarize(pieces, [*keys, "path"], line_count="sum(line_count)", file="min(piece)"), "files")
 
     unnamed = Folder(spark, f"{folder.location}/unnamed-{uuid.uuid4().hex}")
-    by_file = pieces.join(listed.select("path", "file"), "path").repartition("file")
-    lines = by_file.sortWithinPartitions("file", "chunk", "piece").selectExpr("file", "string(lines)")
-    lines.write.partitionBy("file").option("maxRecordsPerFile", 0).text(unnamed.location, compression="none")
+    for ending in pieces.selectExpr("collect_set(ending)").first()[0] or b"\n":
+        by_file = pieces.where(f"ending = {ending}").join(listed.select("path", "file"), "path").repartition("file")
+        lines = by_file.sortWithinPartitions("file", "chunk", "piece").selectExpr("file", "string(lines)")
+        writer = lines.write.partitionBy("file").options(maxRecordsPerFile=0, encoding="ISO-8859-1")
+        writer.text(f"{unnamed.location}/{ending}", compression="none", lineSep=chr(ending))
     parts = spark.read.format("binaryFile").load(unnamed.location, recursiveFileLookup=True)
     numbered = parts.selectExpr("path AS part", r"bigint(regexp_extract(path, r'file=(\d+)/[^/]+$')) AS file")
     moves = numbered.join(listed, "file").select("part", "path").toLocalIterator()
@@ -115,17 +120,16 @@ def write_named_files(
     path_of: Callable[[dict], str],
     render: Render,
     chunked: bool = False,
-    binary: bool = False,
 ) -> DataFrame:
     """One row per file, with its keys, ``path`` and ``line_count``; once these are computed, the files exist.
 
     ``ordered`` must be partitioned and sorted by the keys and ``chunk``, and ``render`` gives each row's
     bytes. A file is all in chunk 0 or, if ``chunked``, may be spread over positive ones. Those are written
-    in parallel, and only their finished bytes are then copied end to end. Unless ``binary``, each row's
-    bytes must end in a line feed. Spark cannot write binary files, so those always go through PyArrow.
+    in parallel, and only their finished bytes are then copied end to end. All rows of a file must end in
+    the same byte, as lines of text do and as the single row of a binary file does.
     """
     destination = Folder(ordered.sparkSession, folder)
-    if not binary and not destination.location.startswith("file:"):
+    if not destination.location.startswith("file:"):
         return _commit_files(ordered, keys, destination, path_of, render)
     folder = destination.location
     spare = Folder(ordered.sparkSession, scratch_folder(ordered.sparkSession, "file-chunks")).location

@@ -8,13 +8,16 @@ import pytest
 
 from meterspark import presets
 from meterspark.cli import main
+from meterspark.operators.relational import small_table
 from meterspark.plans.exports.bulk import prepare_bulk_files
 from meterspark.plans.staging.delivery import write_series_files
 from meterspark.sources.bulk_files import read_bulk_records
+from meterspark.sources.named_files import write_named_files
 from meterspark.sources.records import read_records
 from meterspark.sources.series_files import write_series
 from meterspark.sources.targets import Target
 from meterspark.sources.uploads import read_upload_files
+from tests.support.files import recorder_file
 from tests.support.tables import START, tuples
 
 HEADER = 'Day;"Clock";Reading;Register'
@@ -97,6 +100,15 @@ def test_the_chunks_of_a_long_series_are_committed_in_order(spark, tmp_path, rem
     assert list(series_files(tmp_path).values()) == ["".join(f"{n * 60},{n}.5\n" for n in range(50_000))]
 
 
+@pytest.mark.parametrize("count", [6, 0])
+def test_binary_files_are_committed_byte_for_byte(spark, tmp_path, remote, count):
+    contents = dict(enumerate([recorder_file(), bytes(range(256)), b"\0", b"\xc3\r\n", b"\n\x80", b"\xff\0"][:count]))
+    files = small_table(spark, contents.items(), "number bigint, content binary").selectExpr("*", "0L AS chunk")
+    listed = write_named_files(files, ["number"], remote, "{number}.db".format_map, lambda rows: rows["content"])
+    assert listed.count() == count
+    assert {int(file.stem): file.read_bytes() for file in tmp_path.glob("*.db")} == contents
+
+
 def test_a_wrong_extension_or_no_file_refuses_the_delivery(spark, tmp_path, target):
     with pytest.raises(FileNotFoundError, match="No file matches"):
         main(["prepare_bulk_files", "--files", f"{tmp_path}/*.csv", "--target", target])
