@@ -214,6 +214,29 @@ def _spans(runs: DataFrame) -> DataFrame:
     return joined.selectExpr(*DOCUMENT_KEY, "arrays_zip(start, stop) AS spans")
 
 
+def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
+    if min_bytes < _WORD:
+        raise ValueError(f"min_bytes must be at least {_WORD}")
+    spans = distil(docs.sparkSession, "repeated-spans", lambda: _spans(union(_repeated_runs(docs, min_bytes))))
+    return with_decisions(docs, spans, "left")
+
+
+def _kept(starts: str, stops: str) -> str:
+    """SQL for a text without the stretches that two arrays of places bound. They may refer to its ``bytes``."""
+    gaps = f"concat(array(0L), {stops}), concat({starts}, array(length(bytes)))"
+    rest = f"concat_ws('', zip_with({gaps}, (start, stop) -> string(substr(bytes, int(start) + 1, int(stop - start)))))"
+    # As a lambda's argument the bytes are copied out of the row once, not once for every gap.
+    return f"transform(array(binary(row.text)), bytes -> {rest})[0]"
+
+
+def _between_characters(places: str, direction: str) -> str:
+    """SQL for places in ``bytes``, each moved off the up to three continuation bytes of a character."""
+    moves = " ".join(
+        f"WHEN substr(bytes, int(place) + 1 {direction} {n}, 1) NOT BETWEEN X'80' AND X'BF' THEN {n}" for n in range(3)
+    )
+    return f"transform({places}, place -> place {direction} CASE {moves} ELSE 3 END)"
+
+
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Every row, with its ``removed_spans`` and the ``kept_bytes`` between them. Columns of these names are replaced.
 
@@ -225,13 +248,15 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     equal in id and text get the same result. A document without an id loses nothing and takes nothing from
     others. An empty table gives an empty result.
     """
-    if min_bytes < _WORD:
-        raise ValueError(f"min_bytes must be at least {_WORD}")
-    spans = distil(docs.sparkSession, "repeated-spans", lambda: _spans(union(_repeated_runs(docs, min_bytes))))
-    gaps = "concat(array(0L), spans.stop), concat(spans.start, array(length(bytes)))"
-    rest = f"concat_ws('', zip_with({gaps}, (start, stop) -> string(substr(bytes, int(start) + 1, int(stop - start)))))"
-    # As a lambda's argument the bytes are copied out of the row once, not once for every gap.
-    kept = f"if(spans IS NULL, coalesce(row.text, ''), transform(array(binary(row.text)), bytes -> {rest})[0])"
-    return unpack(
-        with_decisions(docs, spans, "left"), removed_spans="coalesce(spans, array())", kept_bytes=f"binary({kept})"
-    )
+    kept = f"if(spans IS NULL, coalesce(row.text, ''), {_kept('spans.start', 'spans.stop')})"
+    return unpack(_with_spans(docs, min_bytes), removed_spans="coalesce(spans, array())", kept_bytes=f"binary({kept})")
+
+
+def drop_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+    """The same rows and columns, with the passages of :func:`remove_repeated_passages` cut out of each ``text``.
+
+    A character goes only if all its bytes do, so valid text stays valid and can go on to any other operator.
+    A null text stays null, and one that is repeated throughout becomes empty.
+    """
+    kept = _kept(_between_characters("spans.start", "+"), _between_characters("spans.stop", "-"))
+    return unpack(_with_spans(docs, min_bytes), text=f"if(spans IS NULL, row.text, {kept})")

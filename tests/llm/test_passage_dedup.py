@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pytest
@@ -9,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterspark.llm import passage_dedup, postings
-from meterspark.llm.passage_dedup import remove_repeated_passages
+from meterspark.llm.passage_dedup import drop_repeated_passages, remove_repeated_passages
 from meterspark.llm.suffix_array import LyndonGroups, suffix_array
-from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, passed_through, prose, reworded
+from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, passed_through, prose, reworded, tuples
 
 REPETITIVE = st.builds(lambda text, times: text.encode() * times, st.text("ab \0é", max_size=90), st.integers(1, 4))
 
@@ -102,5 +103,21 @@ def test_repeats_between_the_blocks_of_a_hot_passage_are_found(spark, monkeypatc
     assert removal(spark, rows) == plain_removal(rows, 50)
 
 
+def test_cleaned_texts_lose_only_whole_characters(spark):
+    # Each pair of brackets shares one, two or three bytes with the pair before, on the side of the passage.
+    brackets = ["éé", "ũè", "\u4e00\u4e00", "\u5e00\u4e01", "\U0001f642\U0001f642", "\U0005f642\U0001f643"]
+    rows = [(n, left + prose("shared", 12) + right, None) for n, (left, right) in enumerate(brackets)]
+    rows += [(6, rows[0][1], None), (7, f"{rows[3][1]}, and {rows[5][1]}!", None)]
+    expected = [row[:2] for row in ODD_DOCUMENTS]
+    for (doc_id, text, _), (_, spans, _) in zip(rows, plain_removal(rows, 50), strict=True):
+        places = pairwise(accumulate((len(character.encode()) for character in text), initial=0))
+        stays = [not any(start <= first and last <= stop for start, stop in spans) for first, last in places]
+        expected.append((doc_id, "".join(compress(text, stays))))
+    assert [text for _, text in expected[-7:-2]] == brackets[1:]
+    docs = documents(spark, rows + ODD_DOCUMENTS)
+    cleaned = drop_repeated_passages(docs)
+    assert cleaned.dtypes == docs.dtypes and tuples(cleaned, "doc_id", "text") == in_order(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert removal(spark, []) == []
