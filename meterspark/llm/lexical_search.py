@@ -4,7 +4,8 @@ Summing the weights of the slices that a document is in gives an upper bound on
 with the highest bounds are scored from their texts, which sets a bar for each query. Then every document
 whose bound reaches a bar is scored from its text; all others are proven to fall short.
 
-The index is partitioned by document, so a frequent term makes no long list. Queries go to it in blocks.
+The index is partitioned by document, so a frequent term makes no long list. Queries go to it in blocks,
+and no text is ever shuffled.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from meterspark.llm.batches import run_bounds, sliced
 from meterspark.llm.signatures import count_terms, hash_terms, most_occurrences, sign
-from meterspark.operators.relational import derive, lookup, summarize, union
+from meterspark.operators.relational import derive, lookup, narrow_to, summarize, union
 from meterspark.workspace import distil, materialize
 
 # A block of queries goes to every task. Its terms take about this much, or as much as those of one longer query.
@@ -131,7 +132,8 @@ class SignatureIndex:
         trials = TRIALS_PER_RESULT * k
 
         def rescored(chosen: DataFrame) -> DataFrame:
-            texts = lookup(self.docs, materialize(chosen.select("doc_id"), "chosen"), ["doc_id"], "left_semi")
+            # The few other documents that pass are scored exactly too, which can change no rank.
+            texts = narrow_to(self.docs, materialize(chosen.select("doc_id"), "chosen"), ["doc_id"])
             hits = texts.mapInArrow(lambda batches: queries.best(queries.exact_scores(batches), k), _HITS)
             return _ranked(hits, k)
 

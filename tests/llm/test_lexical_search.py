@@ -8,11 +8,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterspark.llm import lexical_search
 from meterspark.llm.lexical_search import Bm25, build_index
 from meterspark.llm.signatures import count_terms, hash_terms, most_occurrences, sign
+from meterspark.operators import relational
 from meterspark.operators.relational import small_table
+from meterspark.session import settings
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, prose, tuples, with_clashes
 
 WORDS = prose("vocabulary", 3000).split()
@@ -87,6 +90,22 @@ def test_most_documents_are_excluded_without_reading_them(spark, monkeypatch):
     assert sizes["chosen"] < 60
 
 
+def test_texts_are_not_shuffled_and_a_full_bitmap_changes_no_rank(spark, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    monkeypatch.setattr(relational, "BITMAP_WORDS", 1)
+    rows, items = [(n, speech(n, 30), None) for n in range(300)], [(1, speech("item", 9))]
+    with settings(spark, {f"spark.sql.{scope}autoBroadcastJoinThreshold": "-1" for scope in ("", "adaptive.")}):
+        found = build_index(documents(spark, rows)).search(benchmark(spark, items))
+    assert tuples(found) == plain_search(rows, items, 10, Bm25())
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+
+
 def test_empty_tables_match_nothing(spark):
     assert build_index(documents(spark, [])).search(benchmark(spark, [(1, "one")])).isEmpty()
     assert build_index(documents(spark, ODD_DOCUMENTS[:5])).search(benchmark(spark, [])).isEmpty()
