@@ -9,8 +9,8 @@ probes travel to its segments instead. Both ways give the same scores.
 """
 
 import math
-from collections.abc import Buffer, Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Buffer, Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -23,7 +23,7 @@ from meterspark.llm.batches import list_array, offsets_of, run_bounds, sliced, t
 from meterspark.llm.bloom import build_filter, probe_counts
 from meterspark.llm.words import GOLDEN, mix, owners, split_words
 from meterspark.operators.relational import union
-from meterspark.workspace import distil, materialize
+from meterspark.workspace import distil, materialize, scratch_scope
 
 MAX_BROADCAST_BYTES = 192 << 20
 # A segment is made for about this many bytes of training text per n-gram order.
@@ -282,3 +282,20 @@ def train_language_model(docs: DataFrame, order: int = 2, strength: float = 500.
     n_tokens, n_distinct, n_bytes = table.selectExpr("sum(n_tokens)", "sum(n_distinct)", "sum(n_bytes)").first()
     smoothing = Smoothing(order, strength, n_tokens, n_distinct)
     return LanguageModel(table.select("segment", *_SEGMENT_ARRAYS), segments, n_bytes, smoothing)
+
+
+def compare_strengths(docs: DataFrame, strengths: Sequence[float], order: int = 2) -> dict[float, float | None]:
+    """For each strength, the perplexity of a tenth of the texts under a model of the others. The least is the best.
+
+    Give it the training rows only. They are split by a hash of the text, so that no copy vouches for another,
+    and counted once for all strengths. If no text falls in that tenth, every perplexity is ``None``.
+    """
+    if min(strengths, default=0) <= 0:
+        raise ValueError("Give at least one strength, and only positive ones")
+    is_trial, perplexities = "pmod(xxhash64(coalesce(text, '')), 10) = 0", {}
+    with scratch_scope(docs.sparkSession):
+        model = train_language_model(docs.where(f"NOT ({is_trial})"), order)
+        for strength in strengths:
+            scored = replace(model, smoothing=replace(model.smoothing, strength=strength)).score(docs.where(is_trial))
+            perplexities[strength] = scored.selectExpr("power(10, -sum(score) / sum(n_tokens))").first()[0]
+    return perplexities

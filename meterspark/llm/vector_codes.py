@@ -117,7 +117,7 @@ class ProductCode:
         return unpack(rows, code="coded.code", error="coded.error")
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """The rows with the vector that each ``code`` stands for, as ``decoded``. A null code gives null."""
+        """The rows with the vector that each ``code`` stands for, in place of any ``decoded``. Null gives null."""
         entries = (self.codebooks / 2**self.fraction_bits).astype(np.float64)
 
         @F.arrow_udf("array<double>")

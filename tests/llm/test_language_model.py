@@ -9,7 +9,7 @@ import pytest
 from meterspark.llm import language_model
 from meterspark.llm.bloom import build_filter, probe_counts
 from meterspark.llm.jobs import score_language
-from meterspark.llm.language_model import train_language_model
+from meterspark.llm.language_model import compare_strengths, train_language_model
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, reworded, tuples, words_of
 
 TRAINING = [(number, reworded(prose(number % 7), number, 5), None) for number in range(70)] + ODD_DOCUMENTS
@@ -79,6 +79,16 @@ def test_a_model_of_nothing_gives_every_text_the_score_zero(spark):
     assert model.score(documents(spark, []), max_broadcast_bytes=0).isEmpty()
 
 
+def test_a_split_of_the_training_rows_prefers_a_weak_prior_only_where_context_tells_something(spark):
+    words = prose("few words", 400).split()
+    phrases = [(n, reworded(prose(n % 7), n, 2), None) for n in range(200)]
+    shuffled = [(n, " ".join(np.random.default_rng(n).choice(words, 60)), None) for n in range(200)]
+    for rows, best in ((phrases, 2.0), (shuffled, 2000.0)):
+        perplexities = compare_strengths(documents(spark, rows), [2.0, 2000.0])
+        assert min(perplexities, key=perplexities.get) == best
+    assert compare_strengths(documents(spark, []), [2.0]) == {2.0: None}
+
+
 def test_context_helps_on_held_out_documents(spark, sample_corpus):
     held_out = score_language(spark, sample_corpus).where("held_out").toPandas()
     assert len(held_out) > 50 and (held_out.score > held_out.base_score).mean() > 0.7
