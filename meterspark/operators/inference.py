@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from meterspark.functions.text import literal
 from meterspark.functions.times import SPREADSHEET_EPOCH_DAY
-from meterspark.operators.relational import derive, derive_once, lookup, summarize
+from meterspark.operators.relational import derive, derive_once, lookup, summarize, union
 from meterspark.sources.grids import DIRECT
 from meterspark.workspace import materialize
 
@@ -21,7 +21,8 @@ ONE_WAY_SHARE = 0.85
 
 UNASSIGNED = "unassigned_"
 
-_GRID = ("layout", "container", "accesses", "file_id", "header_no", "footer_rows")
+_GRID_KEY = ("layout", "container", "accesses", "file_id")
+_GRID = (*_GRID_KEY, "header_no", "footer_rows")
 _CHANNEL = ("name", "resolution", "column", "filters", "accumulate")
 
 _CLOCK = r"\d\d?:\d\d(:\d\d)?(Z|[+-]\d\d:?\d\d)?"
@@ -62,33 +63,57 @@ def _hints(text: str, *topics: str) -> str:
     return f"(lower({text}) RLIKE {literal('|'.join(_HINTS[topic] for topic in topics))})"
 
 
-def _data_rows(grids: DataFrame) -> DataFrame:
-    """The rows with a time or number below each grid's header, which is its widest row of nothing but words.
-
-    Each has the words in it as ``labels``, and the cells ``before`` it: those of the last row with the same
-    labels. All this is worked out inside the grid, so no row is shuffled.
-    """
+def _outlined(grids: DataFrame) -> DataFrame:
+    """Add the ``kinds`` of all cells, the widest row of nothing but words as ``header``, and the ``footer_rows``."""
     kind = " ".join(f"WHEN trim(cell) RLIKE {literal(shape)} THEN '{name}'" for name, shape in _CELL_KINDS.items())
     counted = derive_once(
         derive_once(grids, kinds=f"transform(rows, one -> transform(one.cells, cell -> CASE {kind} ELSE 'none' END))"),
         words="transform(kinds, own -> size(filter(own, kind -> kind = 'word')))",
         is_data="transform(kinds, own -> exists(own, kind -> kind IN ('date', 'number')))",
     )
-    headed = derive_once(
+    header = "struct(-n AS rank, rows[i].row_no AS row_no, rows[i].cells AS names)"
+    return derive_once(
         counted,
-        header="array_min(transform(words, (n, i) -> if(is_data[i] OR n < 2, NULL, struct(-n, i AS place)))).place",
+        header=f"array_min(transform(words, (n, i) -> if(is_data[i] OR n < 2, NULL, {header})))",
         footer_rows="int(array_position(reverse(is_data), true)) - 1",
-    ).where("header IS NOT NULL")
-    named = derive_once(headed, names="rows[header].cells", header_no="rows[header].row_no")
+    )
+
+
+def _rows_below_header(outlined: DataFrame) -> DataFrame:
+    """The data rows of a grid or stretch. One ``is_edge`` if it is the first or the last there with its labels."""
+    named = derive_once(outlined.where("header IS NOT NULL"), names="header.names", header_no="header.row_no")
     label = "if(kinds[i][j] = 'word', struct(get(names, j) AS column, cell AS text), NULL)"
     entry = f"struct(array_compact(transform(one.cells, (cell, j) -> {label})) AS labels, i AS place)"
-    entries = f"array_compact(transform(rows, (one, i) -> if(is_data[i] AND i > header, {entry}, NULL)))"
+    entries = f"array_compact(transform(rows, (one, i) -> if(is_data[i] AND one.row_no > header_no, {entry}, NULL)))"
     ordered = derive_once(named, entries=f"sort_array({entries})")
-    before = "if(get(entries, k - 1).labels = entry.labels, get(rows, get(entries, k - 1).place).cells, NULL)"
-    row = f"struct(entry.labels AS labels, rows[entry.place] AS own, kinds[entry.place] AS kinds, {before} AS before)"
+    follows, precedes = (f"get(entries, k {step}).labels = entry.labels" for step in ("- 1", "+ 1"))
+    row = f"""struct(
+        entry.labels AS labels,
+        rows[entry.place] AS own,
+        kinds[entry.place] AS kinds,
+        if({follows}, get(rows, get(entries, k - 1).place).cells, NULL) AS before,
+        ({follows} AND {precedes}) IS NOT TRUE AS is_edge
+    )"""
     return ordered.selectExpr(*_GRID, "names", f"inline(transform(entries, (entry, k) -> {row}))")
 
 
+def _data_rows(grids: DataFrame) -> DataFrame:
+    """The rows with a time or number below each grid's header.
+
+    Each has the words in it as ``labels``, and the cells ``before`` it: those of the last row with the same
+    labels. In a whole grid all this is worked out inside it, so no row is shuffled. The stretches of a larger
+    one first agree on its header and footer, and the rows at their edges then meet in a window.
+    """
+    stretches = materialize(_outlined(grids.where("NOT is_whole")), "grid-stretches")
+    stop = "rows_before + size(is_data)"
+    footer_rows = f"int(max({stop}) - max({stop} - footer_rows) FILTER (WHERE footer_rows >= 0))"
+    outlines = summarize(stretches, _GRID_KEY, header="min(header)", footer_rows=footer_rows)
+    rows = _rows_below_header(lookup(stretches.drop("header", "footer_rows"), outlines, _GRID_KEY))
+    earlier = f"lag(own.cells) OVER (PARTITION BY {', '.join(_GRID_KEY)}, labels ORDER BY own.row_no)"
+    edges = derive(rows.where("is_edge"), before=f"coalesce(before, {earlier})")
+    return union([_rows_below_header(_outlined(grids.where("is_whole"))), rows.where("NOT is_edge"), edges])
+
+
 def _rough_size(text: str) -> str:
     """The notation is not known yet, so the last mark in a number is taken for the decimal one."""
     pointed, earlier_marks = f"replace({text}, ',', '.')", literal(r"\.(?=.*\.)")

@@ -39,7 +39,7 @@ def _is_wanted(member: str, layout: Layout) -> bool:
     )
 
 
-def _pieces(member: BinaryIO) -> Iterator[str]:
+def text_pieces(member: BinaryIO) -> Iterator[str]:
     """A member's text, in bounded pieces of whole lines."""
     text = io.TextIOWrapper(member, "utf-8-sig", "replace", newline="\n")
     while piece := text.read(PIECE_CHARS):
@@ -59,7 +59,7 @@ def _member_lines(archive: zipfile.ZipFile, layout: Layout) -> Iterator[Columns]
         archive = zipfile.ZipFile(archive.open(layout.inner_archive))
     rows, held, lines_before = [], 0, 0
     for item in archive.infolist():
-        for piece in _pieces(archive.open(item)) if _is_wanted(item.filename, layout) else ():
+        for piece in text_pieces(archive.open(item)) if _is_wanted(item.filename, layout) else ():
             lines = [line.removesuffix("\r") for line in piece.split("\n")]
             rows += [(position, item.filename, line) for position, line in enumerate(lines, lines_before + 1) if line]
             held, lines_before = held + len(piece), lines_before + len(lines)

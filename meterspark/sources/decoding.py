@@ -45,8 +45,10 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
 
 
-def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[Columns]], fields: str) -> DataFrame:
-    """Turn each file into the rows that ``decode`` yields for it.
+def decode_files(
+    files: DataFrame, decode: Callable[[dict], Iterable[Columns]], fields: str, batch_rows: int = ROWS_PER_BATCH
+) -> DataFrame:
+    """Turn each file into the rows that ``decode`` yields for it, holding about ``batch_rows`` at a time.
 
     ``decode`` gets a file's row and yields blocks of equally long columns for the DDL ``fields``; those
     that it leaves out are null. The file's columns, except its ``content``, are repeated on each row.
@@ -70,7 +72,7 @@ def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[Columns]],
                     length = len(next(iter(block.values())))
                     blocks.append((place, length, block))
                     held += length
-                    if held >= ROWS_PER_BATCH:
+                    if held >= batch_rows:
                         yield assemble(described, blocks)
                         blocks, held = [], 0
             if held:

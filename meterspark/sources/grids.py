@@ -3,84 +3,124 @@
 A grid has its file's ``layout`` and ``file_id``, the ``container`` that the file turned out to be, and
 the ``accesses`` that lead to it: a separator, a sheet, a JSON path, or an inner archive with a separator.
 Each of its ``rows`` has a ``row_no``, its ``cells``, and which of those a workbook ``stored`` as numbers.
+
+A workbook or archive may unpack to far more than a task can hold. Unless it ``is_whole``, its grids
+therefore come in short stretches, each with the number of ``rows_before`` it.
 """
 
 import io
 import json
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 
 from meterspark.functions.text import choose, csv_fields, lines, literal, literals
-from meterspark.operators.relational import derive_once, union
-from meterspark.sources.decoding import DAMAGED_ZIP, Columns, decode_files, one_row, spread_files
+from meterspark.operators.relational import derive, derive_once, union
+from meterspark.sources.archives import text_pieces
+from meterspark.sources.decoding import DAMAGED_ZIP, Columns, decode_files, one_row, spread_files, whole_or_nothing
 from meterspark.sources.uploads import Uploads
-from meterspark.sources.workbooks import Sheet, UnreadableWorkbookError, cell_text, open_workbook
+from meterspark.sources.workbooks import DAMAGED_WORKBOOK, NumberedRows, Row, cell_text, open_workbook
 
 SEPARATORS = (",", ";", "\t", "|")
 
 # The access that stands for the first sheet, whatever its name, and for an archive without an inner one.
 DIRECT = ""
 
+# A file that unpacks to more than so many bytes is cut into stretches of so many rows.
+WHOLE_BYTES, STRETCH_ROWS = 2 << 20, 128
+
+_GRIDS_AT_ONCE, _STRETCHES_AT_ONCE = 4, 40
 _ROWS = "array<struct<row_no: int, cells: array<string>, stored: array<boolean>>>"
-_FIELDS = f"container string, accesses array<string>, rows {_ROWS}"
+_FIELDS = f"container string, accesses array<string>, rows {_ROWS}, rows_before bigint"
+
+# A container, the accesses, and the rows that they lead to.
+Grid = tuple[str, list[str], NumberedRows]
+
+
+def _entry(row_no: int, row: Row) -> tuple[int, list[str | None], list[bool]]:
+    values = [row.get(column) for column in range(max(row, default=0) + 1)]
+    return row_no, list(map(cell_text, values)), [isinstance(value, float) for value in values]
 
 
-def _grid(container: str, accesses: list[str], sheet: Sheet) -> Columns:
-    rows = []
-    for row_no, row in sorted(sheet.items()):
-        values = [row.get(column) for column in range(max(row, default=0) + 1)]
-        rows.append((row_no, list(map(cell_text, values)), [isinstance(value, float) for value in values]))
-    return one_row(container=container, accesses=accesses, rows=rows)
+def _blocks(grids: Iterable[Grid], stretch_rows: int | None = None) -> Iterator[Columns]:
+    for container, accesses, rows in grids:
+        entries, rows_before = (_entry(*row) for row in rows), 0
+        for stretch in map(list, batched(entries, stretch_rows) if stretch_rows else [entries]):
+            yield one_row(container=container, accesses=accesses, rows=stretch, rows_before=rows_before)
+            rows_before += len(stretch)
 
 
-def _as_sheet(header: list[str], rows: list[list]) -> Sheet:
-    return {row_no: dict(enumerate(row)) for row_no, row in enumerate([header, *rows], start=1)}
+def _numbered(header: list[str], rows: Iterable[list]) -> NumberedRows:
+    return ((row_no, dict(enumerate(row))) for row_no, row in enumerate(chain([header], rows), start=1))
 
 
-def _record_arrays(node: object, path: tuple[str, ...] = ()) -> Iterator[Columns]:
+def _record_arrays(node: object, path: tuple[str, ...] = ()) -> Iterator[Grid]:
     if isinstance(node, dict):
         for key, child in node.items():
             yield from _record_arrays(child, (*path, key))
     elif isinstance(node, list) and (records := [item for item in node if isinstance(item, dict)]):
         names = sorted({name for record in records for name in record})
-        yield _grid("json", [json.dumps(path)], _as_sheet(names, [list(map(record.get, names)) for record in records]))
+        yield "json", [json.dumps(path)], _numbered(names, [list(map(record.get, names)) for record in records])
 
 
 def _json_grids(file: dict) -> list[Columns]:
     try:
-        return list(_record_arrays(json.loads(file["content"].removeprefix("\ufeff"))))
+        return list(_blocks(_record_arrays(json.loads(file["content"].removeprefix("\ufeff")))))
     except (ValueError, RecursionError):
         return []
 
 
-def _archive_grids(content: bytes, inner: str = DIRECT) -> Iterator[Columns]:
+def _inner_archives(archive: zipfile.ZipFile) -> list[str]:
+    return [name for name in archive.namelist() if name.lower().endswith(".zip")]
+
+
+def _member_rows(archive: zipfile.ZipFile, members: Iterable[str], separator: str) -> Iterator[list[str]]:
+    for name in members:
+        for piece in text_pieces(archive.open(name)):
+            yield from ([name, *line.split(separator)] for line in piece.splitlines() if line)
+
+
+def _archive_grids(archive: zipfile.ZipFile, inner: str = DIRECT) -> Iterator[Grid]:
     """One grid per separator, with all fields of all members in which it occurs, named by their place."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    texts = {}
-    for name in archive.namelist():
-        if name.lower().endswith(".zip") and inner == DIRECT:
-            yield from _archive_grids(archive.read(name), name)
-        else:
-            texts[name] = archive.read(name).decode("utf-8-sig", errors="replace")
+    nested = _inner_archives(archive) if inner == DIRECT else []
+    for name in nested:
+        yield from _archive_grids(zipfile.ZipFile(archive.open(name)), name)
+    texts = [name for name in dict.fromkeys(archive.namelist()) if name not in nested]
     for separator in SEPARATORS:
-        members = ((name, text.splitlines()) for name, text in texts.items() if separator in text)
-        if rows := [[name, *line.split(separator)] for name, member in members for line in member if line]:
-            further = (f"value_{place}" for place in range(2, max(map(len, rows)) - 1))
-            yield _grid("archive", [separator + inner], _as_sheet(["member", "time", "value", *further], rows))
+        members = [name for name in texts if any(separator in piece for piece in text_pieces(archive.open(name)))]
+        if width := max(map(len, _member_rows(archive, members, separator)), default=0):
+            header = ["member", "time", "value", *(f"value_{place}" for place in range(2, width - 1))]
+            yield "archive", [separator + inner], _numbered(header, _member_rows(archive, members, separator))
 
 
-def _binary_grids(file: dict) -> list[Columns]:
+def _workbook_grids(content: bytes) -> Iterator[Grid]:
+    sheets, _ = open_workbook(content)
+    for place, (name, rows) in enumerate(sheets.items()):
+        yield "workbook", [name] if place else [DIRECT, name], rows
+
+
+def binary_grids(content: bytes, stretch_rows: int | None = None) -> Iterable[Columns]:
+    """The grids of a workbook or archive, whole or in stretches; none if it is damaged anywhere."""
     try:
-        sheets, _ = open_workbook(file["content"])
-    except UnreadableWorkbookError:
+        return whole_or_nothing(lambda: _blocks(_workbook_grids(content), stretch_rows))
+    except DAMAGED_WORKBOOK:
         try:
-            return list(_archive_grids(file["content"]))
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            return whole_or_nothing(lambda: _blocks(_archive_grids(archive), stretch_rows))
         except DAMAGED_ZIP:
             return []
-    numbered = enumerate(sheets.items())
-    return [_grid("workbook", [name] if place else [DIRECT, name], sheet) for place, (name, sheet) in numbered]
+
+
+def _unpacked_bytes(content: bytes) -> int:
+    """The sizes that a package's directories state, beyond which ``zipfile`` unpacks nothing."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        nested = (zipfile.ZipFile(archive.open(name)) for name in _inner_archives(archive))
+        return sum(item.file_size for package in chain([archive], nested) for item in package.infolist())
+    except DAMAGED_ZIP:
+        return len(content)
 
 
 def _csv_grids(files: DataFrame) -> DataFrame:
@@ -92,14 +132,21 @@ def _csv_grids(files: DataFrame) -> DataFrame:
     return split.selectExpr("layout", "file_id", "'csv' AS container", "array(access) AS accesses", "rows")
 
 
-def read_grids(uploads: Uploads) -> DataFrame:
-    """One row per upload and way of opening it."""
+def read_grids(uploads: Uploads, whole_bytes: int = WHOLE_BYTES, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """One row per upload and way of opening it, or per stretch of that. No proposal depends on the two sizes."""
+
+    def small_files(file: dict) -> Iterable[Columns]:
+        return binary_grids(file["content"]) if _unpacked_bytes(file["content"]) <= whole_bytes else ()
+
+    def large_files(file: dict) -> Iterable[Columns]:
+        return binary_grids(file["content"], stretch_rows) if _unpacked_bytes(file["content"]) > whole_bytes else ()
+
     text, binary = (uploads[store].select("layout", "file_id", "content") for store in ("text", "binary"))
     opens_like_json = "content RLIKE " + literal(r"^\ufeff?\s*[{\[]")
-    return union(
-        [
-            _csv_grids(spread_files(text.where(f"NOT {opens_like_json}"))),
-            decode_files(text.where(opens_like_json), _json_grids, _FIELDS),
-            decode_files(binary, _binary_grids, _FIELDS),
-        ]
-    )
+    whole = [
+        _csv_grids(spread_files(text.where(f"NOT {opens_like_json}"))),
+        decode_files(text.where(opens_like_json), _json_grids, _FIELDS),
+        decode_files(binary, small_files, _FIELDS, _GRIDS_AT_ONCE),
+    ]
+    stretches = decode_files(binary, large_files, _FIELDS, _STRETCHES_AT_ONCE)
+    return union([derive(union(whole), is_whole="true"), derive(stretches, is_whole="false")])

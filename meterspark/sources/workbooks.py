@@ -27,10 +27,8 @@ from meterspark.sources.decoding import DAMAGED_ZIP, ROWS_PER_BATCH, Columns, de
 
 # Column number, from 0, to text or number. Empty cells and rows are left out, and rows count from 1.
 Row = dict[int, str | float]
-Sheet = dict[int, Row]
 NumberedRows = Iterator[tuple[int, Row]]
 
-_DAMAGED = (*DAMAGED_ZIP, ElementTree.ParseError, LookupError, ImportError)
 _STRINGS_PER_PAGE, _OPEN_PAGES = 1024, 64
 _BINARY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _DAY_ZERO = datetime(1899, 12, 30)
@@ -41,6 +39,9 @@ class UnreadableWorkbookError(Exception):
     """The content is no workbook that can be opened here."""
 
 
+DAMAGED_WORKBOOK = (*DAMAGED_ZIP, ElementTree.ParseError, LookupError, ImportError, UnreadableWorkbookError)
+
+
 def _elements(part: BinaryIO, parent_name: str) -> Iterator[tuple[ElementTree.Element, str]]:
     """Each child of the element of that name, with its namespace. Children are let go once they are complete."""
     events = ElementTree.iterparse(part, ("start",))
@@ -132,17 +133,12 @@ def _read_binary(content: bytes, wanted: str | int | None) -> tuple[dict[str, Nu
     return {sheet.name: rows(sheet) for sheet in chosen}, _DAYS_TO_1904 * book.datemode
 
 
-def _open_sheets(content: bytes, wanted: str | int | None) -> tuple[dict[str, NumberedRows], int]:
-    return (_read_binary if content.startswith(_BINARY_SIGNATURE) else _read_open_xml)(content, wanted)
-
+def open_workbook(content: bytes, wanted: str | int | None = None) -> tuple[dict[str, NumberedRows], int]:
+    """The rows of the sheet with a name or place, or of all sheets, and the days to add to the workbook's dates.
 
-def open_workbook(content: bytes, wanted: str | int | None = None) -> tuple[dict[str, Sheet], int]:
-    """The whole sheet with a name or place, or all sheets, and the days to add to the workbook's dates."""
-    try:
-        sheets, day_shift = _open_sheets(content, wanted)
-        return {name: dict(rows) for name, rows in sheets.items()}, day_shift
-    except _DAMAGED as error:
-        raise UnreadableWorkbookError from error
+    Rows are decoded as they are asked for, so one of :data:`DAMAGED_WORKBOOK` may be raised then too.
+    """
+    return (_read_binary if content.startswith(_BINARY_SIGNATURE) else _read_open_xml)(content, wanted)
 
 
 def cell_text(value: str | float | None) -> str | None:
@@ -161,7 +157,7 @@ def _as_block(rows: Sequence[tuple[int, Row]], places: Sequence[int | None], day
 
 def _sheet_records(content: bytes, layout: Layout) -> Iterator[Columns]:
     """Blocks of data rows, and last the file's own row. Rows wait until they are known not to be the footer."""
-    sheets, day_shift = _open_sheets(content, layout.sheet)
+    sheets, day_shift = open_workbook(content, layout.sheet)
     header: dict[str | None, int] = {}
 
     def data_rows() -> NumberedRows:
@@ -185,7 +181,7 @@ def workbook_records(content: bytes, layout: Layout) -> Iterable[Columns]:
     """The workbook's own row and, unless it is damaged anywhere, the rows of the layout's sheet."""
     try:
         return whole_or_nothing(lambda: _sheet_records(content, layout))
-    except (*_DAMAGED, UnreadableWorkbookError):
+    except DAMAGED_WORKBOOK:
         return [one_row(position=0, status="unreadable" if content else "empty")]
 
 

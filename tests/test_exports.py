@@ -66,7 +66,9 @@ def test_binary_workbooks_go_through_xlrd_where_it_is_installed(monkeypatch):
     sheet = SimpleNamespace(name="first", nrows=len(rows), row_values=rows.__getitem__)
     book = SimpleNamespace(sheets=lambda: [sheet], datemode=0)
     monkeypatch.setitem(sys.modules, "xlrd", SimpleNamespace(open_workbook=lambda file_contents: book))
-    assert open_workbook(b"\xd0\xcf\x11\xe0", 0) == ({"first": {1: {0: "Time"}, 3: {0: 45292.0, 1: "1,5"}}}, 0)
+    sheets, day_shift = open_workbook(b"\xd0\xcf\x11\xe0", 0)
+    assert {name: dict(rows) for name, rows in sheets.items()} == {"first": {1: {0: "Time"}, 3: {0: 45292.0, 1: "1,5"}}}
+    assert day_shift == 0
 
 
 def test_all_exports_together_equal_each_on_its_own(spark, any_fleet):

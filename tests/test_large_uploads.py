@@ -4,11 +4,14 @@ import io
 import zipfile
 from dataclasses import replace
 
+from meterspark.operators import inference
 from meterspark.presets import THERMOSTAT_ZIP, WATER_XLSX
 from meterspark.sources.archives import archive_records
+from meterspark.sources.grids import STRETCH_ROWS, binary_grids, read_grids
 from meterspark.sources.workbooks import workbook_records
 from tests.support.files import MAIN, archive, workbook
 from tests.support.memory import with_peak_megabytes
+from tests.support.tables import frame, stored_rows, tuples
 
 GAS_MEMBER = "gas_quantity_5yrhours.csv"
 
@@ -64,3 +67,39 @@ def test_damage_at_the_very_end_of_a_large_file_yields_no_rows():
     sound = nested_archive(b"1,2\n" * 400_000 + b"8,9\n")
     for inner in (sound.replace(b"8,9", b"8,0"), nested_archive(b"1,2\n" + b"0" * 2_000_000)):
         assert tally(archive_records, archive({"usage.zip": inner}), THERMOSTAT_ZIP) == ("wrong_structure", 0, None)
+
+
+def count_grid_rows(content: bytes) -> int:
+    return sum(len(rows) for block in binary_grids(content, STRETCH_ROWS) for rows in block["rows"])
+
+
+def test_files_of_an_unknown_layout_are_opened_in_little_memory():
+    packed = archive({"usage.zip": nested_archive(b"1700000000,1.5\n" * 400_000)})
+    for content, count in ((long_workbook(150_000), 150_001), (packed, 400_001)):
+        found, megabytes = with_peak_megabytes(count_grid_rows, content)
+        assert found == count and megabytes < 32
+
+
+def test_grids_in_stretches_give_the_votes_and_proposals_of_whole_ones(spark, odd_fleet, monkeypatch):
+    written, materialize = {}, inference.materialize
+
+    def recording(rows, label):
+        written[label] = materialize(rows, label)
+        return written[label]
+
+    monkeypatch.setattr(inference, "materialize", recording)
+    # The header and the footer lie across the cuts, and gas comes up less than once in a stretch.
+    days = [[f"2024-01-{day}", "Water" if day % 5 else "Gas", day % 7 + 0.5] for day in range(1, 29)]
+    sheet = [*[["Report"]] * 3, ["Made", "up"], ["Date", "Meter", "Used"], *days, *[["Thank you"]] * 5]
+    files = [tuple(file.values()) for file in stored_rows(odd_fleet, "binary_exports")]
+    files.append((999, 1, "newcomer", "a.xlsx", workbook({"first": sheet})))
+    uploads = {"text": frame(spark, "text_exports", []), "binary": frame(spark, "binary_exports", files)}
+
+    def outcome(**sizes):
+        proposals = inference.propose_descriptions(read_grids(uploads, **sizes))
+        assert written["grid-stretches"].isEmpty() != bool(sizes)
+        return tuples(proposals), sorted(map(repr, written["grid-counts"].collect()))
+
+    proposals, votes = outcome(whole_bytes=0, stretch_rows=3)
+    assert (proposals, votes) == outcome()
+    assert [row[6:8] for row in proposals if row[0] == "newcomer"] == [(4, 5)]
