@@ -3,9 +3,11 @@
 import pytest
 
 from meterspark.operators import sizing
-from meterspark.plans.backfill.in_place import open_standing_tables
+from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
+from meterspark.schemas import STATISTICS_COLUMNS
 from meterspark.sources.catalog import StandingTables
-from tests.support.tables import START, write_fleet
+from meterspark.sources.tables import read_table
+from tests.support.tables import START, assert_same, defined, write_fleet
 
 TASK_ROWS, SITES, HOURS = 500, range(40), range(100)
 
@@ -33,3 +35,23 @@ def fleet(tmp_path, monkeypatch):
 def test_standing_tables_get_buckets_in_proportion_to_their_rows(spark, fleet, target):
     tables = StandingTables(spark, open_standing_tables(spark, fleet, target, None))
     assert tables.release.notes["buckets"] == 12_000 / TASK_ROWS
+
+
+@pytest.fixture
+def shuffle_widths(spark, monkeypatch):
+    """Into how many tasks a shuffle is planned, each time that a run of the standing tables logs its changes."""
+    widths, log = [], StandingTables._log
+
+    def recording(*arguments):
+        widths.append(spark._jsparkSession.sessionState().conf().numShufflePartitions())
+        return log(*arguments)
+
+    monkeypatch.setattr(StandingTables, "_log", recording)
+    return widths
+
+
+def test_an_import_in_place_shuffles_as_widely_as_its_tables(spark, fleet, target, shuffle_widths):
+    import_sites(spark, fleet, SITES, target)
+    assert shuffle_widths == [12_000 / TASK_ROWS]
+    imported = read_table(spark, target, "hourly_stats").select(*STATISTICS_COLUMNS)
+    assert_same(imported, defined("backfill_hourly_stats", fleet))
