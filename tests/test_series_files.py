@@ -5,6 +5,7 @@ from collections import defaultdict
 from pathlib import Path
 
 from pyspark import TaskContext
+from pyspark.sql import DataFrameReader
 
 from meterspark.plans.recorder.snapshots import export_sensor_history
 from meterspark.plans.staging.delivery import load_series_files, write_series_files
@@ -95,3 +96,20 @@ def test_loading_appends_each_file_once(spark, tmp_path, target):
     staged = load_series_files(spark, write_fleet(tmp_path / "tuesday", text_exports=[first, *later]), target)
     assert tuples(staged) == [(1, 1, 1, "gas", "low", 1, 2), (2, 2, 1, "gas", "low", 1, 3)]
     assert tuples(Target(spark, target).release().read("unknown_series_files")) == [(1, 3, "gas.csv", "unknown_name")]
+
+
+def test_files_are_read_back_as_they_are_without_a_listing_on_the_driver(spark, target, monkeypatch):
+    rows = spark.range(4).selectExpr("id AS site_id", "'gas' AS channel", "'low' AS resolution", "1 ts", "2D value")
+    draft = Target(spark, target).draft()
+    write_series(draft, rows, [], None)
+    _, long, blank, lost = sorted(Path(target).rglob("*.csv"))
+    long.write_text("".join(f"{n},{n / 8}\n" for n in range(200_000)))
+    blank.write_text("5,\n6,\n")
+    lost.unlink()
+    monkeypatch.delattr(DataFrameReader, "csv")
+    assert [row[4:] for row in tuples(read_back_series(draft.commit()))] == [
+        (1, 0, 1, 1, 2, 2),
+        (200_000, 0, 0, 199_999, 199_999 / 8, sum(range(200_000)) / 8),
+        (2, 2, 5, 6, None, None),
+        (None,) * 6,
+    ]
