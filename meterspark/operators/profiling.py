@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import difference
 from meterspark.operators.crowding import crowded_sites, salted_join
-from meterspark.operators.relational import derive, lookup, summarize
+from meterspark.operators.relational import derive, lookup, narrow_to, summarize
 from meterspark.operators.series import TimeSeries
-from meterspark.operators.staging import dedupe_readings, plausible_readings, staged_series
+from meterspark.operators.staging import dedupe_readings, in_stretches, plausible_readings, staged_series
 from meterspark.schemas import SERIES
 from meterspark.workspace import materialize
 
@@ -83,8 +83,8 @@ def find_conflicts(readings: DataFrame) -> DataFrame:
     )
 
 
-def _shared_times(plausible: DataFrame, handovers: DataFrame) -> DataFrame:
-    """Per load, the times that it shares with the one before; only lines in an overlap are shuffled."""
+def _shared_times(plausible: DataFrame, handovers: DataFrame, row_count: int) -> DataFrame:
+    """Per load, the times that it shares with the one before; loads without an overlap are passed over."""
     parties = handovers.where("first_ts <= previous_last_ts").selectExpr(
         *SERIES,
         "explode(array(load_id, previous_load_id)) AS load_id",
@@ -92,7 +92,8 @@ def _shared_times(plausible: DataFrame, handovers: DataFrame) -> DataFrame:
         "first_ts",
         "least(last_ts, previous_last_ts) AS last_ts",
     )
-    lines = salted_join(plausible, parties, LOAD, crowded_sites(plausible), spread_by="reading_id")
+    involved, crowded = narrow_to(plausible, parties, LOAD), crowded_sites(plausible)
+    lines = salted_join(involved, parties, LOAD, crowded, spread_by="reading_id", row_count=row_count)
     overlapping = lines.where("ts >= first_ts AND ts <= last_ts")
     times = summarize(overlapping, [*MOMENT, "later_load_id"], in_both="min(load_id) < max(load_id)")
     shared = summarize(times, [*SERIES, "later_load_id"], shared_times="count_if(in_both)")
@@ -101,9 +102,9 @@ def _shared_times(plausible: DataFrame, handovers: DataFrame) -> DataFrame:
 
 def find_handovers(readings: DataFrame) -> DataFrame:
     """How each load of a series joins on to the load that begins just before it."""
-    plausible = plausible_readings(readings)
+    plausible, row_count = plausible_readings(readings), readings.count()
     loads = summarize(
-        dedupe_readings(plausible, LOAD),
+        dedupe_readings(in_stretches(plausible, row_count), [*LOAD, "stretch"]),
         LOAD,
         first_ts="min(ts)",
         last_ts="max(ts)",
@@ -113,7 +114,7 @@ def find_handovers(readings: DataFrame) -> DataFrame:
     loads = materialize(loads, "loads")
     ordered = TimeSeries(loads, SERIES, "first_ts", crowded_sites(loads), ties=("load_id",))
     handovers = ordered.with_previous("load_id", "last_ts", "last_value").where("previous_load_id IS NOT NULL")
-    return handovers.join(_shared_times(plausible, handovers), list(LOAD), "left").selectExpr(
+    return handovers.join(_shared_times(plausible, handovers, row_count), list(LOAD), "left").selectExpr(
         *LOAD,
         "previous_load_id",
         "first_ts - previous_last_ts AS gap_seconds",

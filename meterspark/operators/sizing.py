@@ -5,9 +5,10 @@ data shrinks more than tenfold, so a task of the usual size can take gigabytes t
 """
 
 import math
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.session import settings
 
@@ -19,6 +20,16 @@ def tasks_for(row_count: int) -> int:
     return math.ceil(row_count / ROWS_PER_TASK)
 
 
+def share_out(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows into tasks of bounded size, unless one task could hold them all.
+
+    Joins on these keys, and aggregates and windows whose keys include them, reuse the shuffle.
+    """
+    if (tasks := tasks_for(row_count)) <= 1:
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def small_tasks(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
     """Let what is computed inside a block shuffle into at least so many tasks, which are merged only while small."""
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"

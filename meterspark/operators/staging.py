@@ -6,10 +6,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import quotient
-from meterspark.functions.times import hour_start, in_range, whole_seconds
+from meterspark.functions.times import day_number, hour_start, in_range, whole_seconds
 from meterspark.operators.crowding import crowded_sites
 from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.series import TimeSeries
+from meterspark.operators.sizing import share_out, tasks_for
 from meterspark.schemas import CHANNEL, SERIES
 from meterspark.workspace import materialize
 
@@ -53,6 +54,18 @@ def plausible_readings(readings: DataFrame) -> DataFrame:
     return derive(complete_readings(readings).where(in_range("ts")), ts="try_cast(ts AS BIGINT)")
 
 
+def in_stretches(readings: DataFrame, row_count: int) -> DataFrame:
+    """Share out about so many readings by series and ``stretch``: a day for crowded sites, and else all of time.
+
+    Nearly every time is staged once, so aggregating by time before a shuffle would hold a whole scan in
+    memory and save nothing. Work that is keyed by the series and its stretch happens after this one instead.
+    """
+    if tasks_for(row_count) > 1 and (crowded := crowded_sites(readings)):
+        cut = derive(readings, stretch=f"if({crowded}, {day_number('ts')}, 0)")
+        return share_out(cut, [*SERIES, "stretch"], row_count)
+    return share_out(derive(readings, stretch="0L"), SERIES, row_count)
+
+
 def dedupe_readings(readings: DataFrame, keys: Sequence[str] = SERIES, keep: Keep = "first") -> DataFrame:
     """One reading per key and time: that with the lowest ``reading_id``, or with the highest."""
     pick = {"first": "min", "last": "max"}[keep]

@@ -3,10 +3,14 @@
 import pytest
 
 from meterspark.operators import sizing
+from meterspark.operators.crowding import ROW_LIMIT_SETTING
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
+from meterspark.plans.staging.checks import provider_handovers
 from meterspark.schemas import STATISTICS_COLUMNS
+from meterspark.session import settings
 from meterspark.sources.catalog import StandingTables
 from meterspark.sources.tables import read_table
+from tests.support.shuffles import most_rows_per_task
 from tests.support.tables import START, assert_same, defined, write_fleet
 
 TASK_ROWS, SITES, HOURS = 500, range(40), range(100)
@@ -55,3 +59,22 @@ def test_an_import_in_place_shuffles_as_widely_as_its_tables(spark, fleet, targe
     assert shuffle_widths == [12_000 / TASK_ROWS]
     imported = read_table(spark, target, "hourly_stats").select(*STATISTICS_COLUMNS)
     assert_same(imported, defined("backfill_hourly_stats", fleet))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Join as a fleet does whose settings are too large to broadcast."""
+    with settings(spark, {f"spark.sql.{kind}autoBroadcastJoinThreshold": "-1" for kind in ("", "adaptive.")}):
+        yield
+
+
+@pytest.fixture(params=["100", "100000"], ids=["crowded", "ordinary"])
+def any_crowding(spark, request, no_broadcasts):
+    with settings(spark, {ROW_LIMIT_SETTING: request.param}):
+        yield
+
+
+def test_handovers_are_found_in_tasks_of_bounded_size(spark, fleet, any_crowding):
+    found = provider_handovers(spark, fleet)
+    assert most_rows_per_task(found) <= TASK_ROWS
+    assert_same(found, defined("provider_handovers", fleet))
