@@ -4,6 +4,8 @@ import pytest
 
 from meterspark.operators import sizing
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
+from meterspark.operators.relational import derive
+from meterspark.plans.backfill.corrections import restore_households
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
 from meterspark.plans.staging.checks import provider_handovers
 from meterspark.schemas import STATISTICS_COLUMNS
@@ -11,7 +13,7 @@ from meterspark.session import settings
 from meterspark.sources.catalog import StandingTables
 from meterspark.sources.tables import read_table
 from tests.support.shuffles import most_rows_per_task
-from tests.support.tables import START, assert_same, defined, write_fleet
+from tests.support.tables import START, assert_same, defined, tuples, write_fleet
 
 TASK_ROWS, SITES, HOURS = 500, range(40), range(100)
 
@@ -78,3 +80,10 @@ def test_handovers_are_found_in_tasks_of_bounded_size(spark, fleet, any_crowding
     found = provider_handovers(spark, fleet)
     assert most_rows_per_task(found) <= TASK_ROWS
     assert_same(found, defined("provider_handovers", fleet))
+
+
+def test_a_restore_in_place_shuffles_as_widely_as_its_tables(spark, fleet, target, shuffle_widths):
+    tables = StandingTables(spark, open_standing_tables(spark, fleet, target, None))
+    snapshot = derive(read_table(spark, fleet, "hourly_stats"), grain="'hourly'", sum="if(id = 7, -1, sum)")
+    assert tuples(restore_households(tables, snapshot).select("action", "old_sum", "sum")) == [("update", 7, -1)]
+    assert shuffle_widths == [12_000 / TASK_ROWS]
