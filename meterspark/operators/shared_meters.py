@@ -14,17 +14,23 @@ from pyspark.sql import DataFrame
 from meterspark.operators.cohorts import NO_COHORT, fingerprint, meet_fellows, with_cohort
 from meterspark.operators.components import connected_components
 from meterspark.operators.relational import derive, lookup, summarize, union
+from meterspark.operators.sizing import share_out
 from meterspark.schemas import CHANNEL
 from meterspark.workspace import materialize
 
 READING = ("channel", "ts", "value")
+# Up to so many holders of a reading are cheaper to pair than to check for each candidate.
+FEW_HOLDERS = 32
 
 
 def _shared_holdings(readings: DataFrame) -> DataFrame:
     """Each site's distinct readings that some other site holds too."""
     held = readings.where("ts IS NOT NULL AND value > 0").select("site_id", *READING)
-    shared = summarize(held, READING, shared="min(site_id) < max(site_id)").where("shared").drop("shared")
-    return lookup(held, materialize(shared, "shared-readings"), READING, "left_semi").distinct()
+    holders = f"OVER (PARTITION BY _lot, {', '.join(READING)})"
+    # Spark normalizes floating-point keys for a window, which then could not reuse a shuffle on them.
+    dealt = share_out(derive(held, _lot="hash(ts, value)"), ["_lot"], readings.count())
+    marked = derive(dealt, shared=f"min(site_id) {holders} < max(site_id) {holders}")
+    return marked.where("shared").select("site_id", *READING).distinct()
 
 
 def _twins(holdings: DataFrame, least_values: int) -> DataFrame:
@@ -66,11 +72,13 @@ def _further_links(evidence: DataFrame, cliques: DataFrame, least_values: int) -
     """Each site's links to sites outside its clique.
 
     Linked sites still share a value after any ``least_values - 1`` are set aside, so each site sets
-    its most popular ones aside when it looks for candidates. They count again in the check.
+    its most popular ones aside when it looks for candidates. The other values are counted where two sites
+    meet, so a chance meeting costs one row. Only a pair that those set aside could still link is checked on them.
     """
-    popularity = summarize(evidence, [*CHANNEL, "value"], holders="sum(cohort.size)")
-    set_aside = _top(popularity, CHANNEL, "holders DESC, value", least_values - 1)
-    searched = evidence.join(set_aside, [*CHANNEL, "value"], "left_anti").select(*CHANNEL, "cohort").distinct()
+    held, pair = [*CHANNEL, "value"], [*CHANNEL, "other_site_id"]
+    popularity = summarize(evidence.where(f"cohort.size > {FEW_HOLDERS}"), held, holders="sum(cohort.size)")
+    set_aside = materialize(_top(popularity, CHANNEL, "holders DESC, value", least_values - 1), "popular-values")
+    searched = evidence.join(set_aside, held, "left_anti")
     # A site without a clique looks at all holders. Its stand-in must not be null, as it is joined on.
     seekers = derive(searched.join(cliques, "site_id", "left"), clique=f"coalesce(clique, {NO_COHORT})")
 
@@ -78,11 +86,16 @@ def _further_links(evidence: DataFrame, cliques: DataFrame, least_values: int) -
     outsiders = lookup(members, seekers.select("cohort", "clique").distinct(), ["cohort"]).join(
         members.withColumnRenamed("cohort", "clique"), ["clique", "site_id"], "left_anti"
     )
-    candidates = meet_fellows(seekers, outsiders, "site_id", ("cohort", "clique")).select(*CHANNEL, "other_site_id")
-    in_common = lookup(candidates.distinct(), evidence, CHANNEL).join(
+    meetings = meet_fellows(seekers, outsiders, "site_id", ("cohort", "clique"))
+    met, spare = summarize(meetings, pair, values="count(DISTINCT value)"), set_aside.groupBy(*CHANNEL).count()
+    within_reach = lookup(met, spare, CHANNEL, "left").where(f"values + coalesce(count, 0) >= {least_values}")
+    candidates = materialize(within_reach.drop("count"), "candidates")
+
+    popular = evidence.join(set_aside, held, "left_semi")
+    in_common = lookup(candidates.where(f"values < {least_values}"), popular, CHANNEL).join(
         members.withColumnRenamed("site_id", "other_site_id"), ["cohort", "other_site_id"], "left_semi"
     )
-    checked = summarize(in_common, [*CHANNEL, "other_site_id"], values="count(DISTINCT value)")
+    checked = union([candidates, summarize(in_common, pair, values="max(values) + count(DISTINCT value)")])
     return checked.where(f"values >= {least_values}").select("site_id", "other_site_id").distinct()
 
 

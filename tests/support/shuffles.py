@@ -25,3 +25,7 @@ def shuffles(rows: DataFrame) -> list[tuple[int, int]]:
 
 def most_rows_per_task(rows: DataFrame) -> float:
     return max(count / partitions for count, partitions in shuffles(rows))
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    return sum(count for count, _ in shuffles(rows))

@@ -1,10 +1,14 @@
 """More rows make more tasks rather than larger ones, and rows that play no part are not shuffled."""
 
+from itertools import combinations
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterspark.operators import sizing
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
-from meterspark.operators.relational import derive
+from meterspark.operators.relational import derive, small_table
+from meterspark.operators.shared_meters import group_shared_meters
 from meterspark.plans.backfill.corrections import restore_households
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
 from meterspark.plans.staging.checks import provider_handovers
@@ -12,7 +16,7 @@ from meterspark.schemas import STATISTICS_COLUMNS
 from meterspark.session import settings
 from meterspark.sources.catalog import StandingTables
 from meterspark.sources.tables import read_table
-from tests.support.shuffles import most_rows_per_task
+from tests.support.shuffles import most_rows_per_task, shuffles
 from tests.support.tables import START, assert_same, defined, tuples, write_fleet
 
 TASK_ROWS, SITES, HOURS = 500, range(40), range(100)
@@ -87,3 +91,26 @@ def test_a_restore_in_place_shuffles_as_widely_as_its_tables(spark, fleet, targe
     snapshot = derive(read_table(spark, fleet, "hourly_stats"), grain="'hourly'", sum="if(id = 7, -1, sum)")
     assert tuples(restore_households(tables, snapshot).select("action", "old_sum", "sum")) == [("update", 7, -1)]
     assert shuffle_widths == [12_000 / TASK_ROWS]
+
+
+@pytest.fixture
+def written(monkeypatch, no_broadcasts):
+    """For each table that gets written, its folder and the shuffles behind it."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer, folder, **options):
+        found.append((folder, shuffles(writer._df)))
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return found
+
+
+def test_chance_meetings_are_not_multiplied_by_the_sites_histories(spark, written):
+    """Sixty sites all meet each other once, on a reading of that pair alone. Two also share a meter."""
+    pairs = enumerate(combinations(range(60), 2), start=100)
+    by_chance = [(site, "gas", ts, ts) for ts, pair in pairs for site in pair]
+    one_meter = [(site, "gas", ts, ts) for ts in range(1, 24) for site in (0, 1)]
+    readings = small_table(spark, by_chance + one_meter, "site_id bigint, channel string, ts double, value double")
+    assert tuples(group_shared_meters(readings)) == [(0, 0, 2, 1), (1, 0, 2, 1)]
+    assert max(count for _, behind in written for count, _ in behind) < 2 * readings.count()
