@@ -3,7 +3,7 @@
 from itertools import combinations
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from meterspark.operators import sizing
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
@@ -11,11 +11,14 @@ from meterspark.operators.relational import derive, small_table
 from meterspark.operators.shared_meters import group_shared_meters
 from meterspark.plans.backfill.corrections import restore_households
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
+from meterspark.plans.exports.refresh import refresh_series
 from meterspark.plans.staging.checks import provider_handovers
-from meterspark.schemas import STATISTICS_COLUMNS
+from meterspark.presets import DAILY_CSV
+from meterspark.schemas import SERIES, STATISTICS_COLUMNS
 from meterspark.session import settings
 from meterspark.sources.catalog import StandingTables
 from meterspark.sources.tables import read_table
+from meterspark.sources.targets import Target
 from tests.support.shuffles import most_rows_per_task, shuffles
 from tests.support.tables import START, assert_same, defined, tuples, write_fleet
 
@@ -114,3 +117,10 @@ def test_chance_meetings_are_not_multiplied_by_the_sites_histories(spark, writte
     readings = small_table(spark, by_chance + one_meter, "site_id bigint, channel string, ts double, value double")
     assert tuples(group_shared_meters(readings)) == [(0, 0, 2, 1), (1, 0, 2, 1)]
     assert max(count for _, behind in written for count, _ in behind) < 2 * readings.count()
+
+
+def test_a_refresh_takes_its_control_totals_without_a_listing_on_the_driver(spark, odd_fleet, target, monkeypatch):
+    monkeypatch.delattr(DataFrameReader, "csv")
+    totals = refresh_series(spark, odd_fleet, target, [DAILY_CSV]).select(*SERIES, "line_count")
+    expected = tuples(Target(spark, target).release().read("series").groupBy(*SERIES).count())
+    assert expected and tuples(totals) == expected
