@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from meterspark.layouts import RowFilter
 from meterspark.operators import sizing
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
 from meterspark.operators.relational import derive, small_table
@@ -124,3 +125,11 @@ def test_a_refresh_takes_its_control_totals_without_a_listing_on_the_driver(spar
     totals = refresh_series(spark, odd_fleet, target, [DAILY_CSV]).select(*SERIES, "line_count")
     expected = tuples(Target(spark, target).release().read("series").groupBy(*SERIES).count())
     assert expected and tuples(totals) == expected
+
+
+def test_filters_on_plain_words_need_no_pattern_and_find_the_same(spark):
+    labels = small_table(spark, [(text,) for text in ("gas", "gas\n", "a\ngas", "Gas", "", None)], "label string")
+    for pattern in ("gas", "^gas", r"gas\z", r"^gas\z", "^gas$", "g.s"):
+        condition = RowFilter("label", pattern).condition
+        assert ("RLIKE" in condition) == (pattern in ("^gas$", "g.s"))
+        assert tuples(labels.where(condition)) == tuples(labels.where(labels["label"].rlike(pattern)))
