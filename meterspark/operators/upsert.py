@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import balance, difference, rises_by_more
 from meterspark.functions.text import identifier
+from meterspark.functions.times import day_number
 from meterspark.operators.crowding import crowded_sites, salted_join
-from meterspark.operators.relational import derive, summarize, union
+from meterspark.operators.relational import derive, narrow_to, summarize, union
 from meterspark.operators.settings import handled_sensors, mark_handled
 from meterspark.operators.timeline import TIMELINE_INPUT, ImportRules, build_timeline, outline_import
 from meterspark.schemas import CHANNEL, SENSOR
@@ -92,8 +93,12 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def find_anchors(hourly: DataFrame, short_term: DataFrame) -> DataFrame:
-    """Per sensor, the latest time that both tables hold, with ``hourly_sum`` and ``short_term_sum`` there."""
-    shared = hourly.selectExpr(*ROW, "sum AS hourly_sum").join(short_term.select(*ROW, "sum"), list(ROW))
+    """Per sensor, the latest time that both tables hold, with ``hourly_sum`` and ``short_term_sum`` there.
+
+    Five-minute rows cover only a few days, so the rest of the hourly history is left out before the shuffle.
+    """
+    recent = narrow_to(hourly, short_term, [*(f"bigint({name})" for name in SENSOR), day_number("double(start_ts)")])
+    shared = recent.selectExpr(*ROW, "sum AS hourly_sum").join(short_term.select(*ROW, "sum"), list(ROW))
     return summarize(
         shared,
         SENSOR,

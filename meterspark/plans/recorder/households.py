@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterspark.functions.text import literal
 from meterspark.layouts import Layout
 from meterspark.operators.migration import settings_for_files
-from meterspark.operators.relational import derive, lookup, summarize
+from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.operators.settings import unhandled_settings
 from meterspark.operators.staging import DEFAULT_NOW
 from meterspark.operators.timeline import ImportRules
@@ -25,7 +25,7 @@ from meterspark.sources.recorder_files import (
     read_databases,
     update_databases,
 )
-from meterspark.sources.recorder_scripts import read_scripts, script_statements, write_scripts
+from meterspark.sources.recorder_scripts import read_scripts, write_change_scripts
 from meterspark.sources.recorder_source import scan_databases
 from meterspark.sources.storage import Folder
 from meterspark.sources.tables import read_table, read_tables
@@ -168,8 +168,9 @@ def write_recorder_scripts(
     draft = Target(spark, target).draft()
     with scratch_scope(spark):
         report_issues(draft, "unhandled_settings", unhandled_settings(sensors))
-        changes = materialize(import_changes(readings, sensors, *statistics, ImportRules(now)), "changes")
-        statements, folder = script_statements(changes, dialect), draft.reserve("scripts")
-        written = draft.upsert("script_manifest", write_scripts(statements, folder), ["site_id"])
+        changes, folder = import_changes(readings, sensors, *statistics, ImportRules(now)), draft.reserve("scripts")
+        # The hourly changes are stored already.
+        stored = union([changes.where("grain = 'hourly'"), materialize(changes.where("grain != 'hourly'"), "changes")])
+        written = draft.upsert("script_manifest", write_change_scripts(stored, folder, dialect), ["site_id"])
         draft.commit(now=now)
     return read_scripts(spark, [] if written.isEmpty() else [folder])

@@ -12,6 +12,7 @@ from meterspark.functions.text import literal
 from meterspark.operators.crowding import crowded_sites
 from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.operators.series import TimeSeries
+from meterspark.operators.sizing import share_out
 from meterspark.schemas import SENSOR
 from meterspark.sources.named_files import write_named_files
 from meterspark.sources.recorder_files import RECORDER_TABLES
@@ -37,6 +38,8 @@ def _spelt(number: str) -> str:
 
 def _statement(dialect: str) -> str:
     """The text that changes a ``batch`` of one sensor's rows."""
+    if dialect not in ELSE_SET_SUM:
+        raise ValueError(f"The dialect must be one of {', '.join(ELSE_SET_SUM)}, not {dialect!r}")
     fields = ", ".join(_spelt(f"item.{name}") for name in ("start_ts", "created_ts", "state", "sum"))
     values = f"array_join(transform(batch, item -> '(' || concat_ws(', ', string(metadata_id), {fields}) || ')'), ', ')"
     cases = f"transform(batch, item -> concat_ws(' ', 'WHEN', {_spelt('item.start_ts')}, 'THEN', {_spelt('item.sum')}))"
@@ -49,37 +52,62 @@ def _statement(dialect: str) -> str:
     return f"if(grain = 'hourly', {upsert}, {update}) || ';'"
 
 
+def _batches(changes: DataFrame, crowded: str | None) -> DataFrame:
+    placed = TimeSeries(changes, _PART, "start_ts", crowded).with_totals(place="1")
+    return summarize(
+        derive(placed, number=f"ceil(place / {ROWS_PER_STATEMENT})"),
+        [*_PART, "number"],
+        batch="sort_array(collect_list(struct(start_ts, created_ts, state, sum)))",
+    )
+
+
 def script_statements(changes: DataFrame, dialect: str = "sqlite") -> DataFrame:
     """Each site's ``statement``s, numbered from 1 in ``statement_no``, with their ``count``.
 
     ``changes`` are the hourly rows to upsert and the five-minute rows to update, told apart by ``grain``.
     Only one count per sensor is ranked within a site, so a crowded site's rows stay spread out.
     """
-    if dialect not in ELSE_SET_SUM:
-        raise ValueError(f"The dialect must be one of {', '.join(ELSE_SET_SUM)}, not {dialect!r}")
+    statement = _statement(dialect)
     parts = derive(
         summarize(changes, _PART, own=f"ceil(count(*) / {ROWS_PER_STATEMENT})"),
         before="1 + sum(own) OVER (PARTITION BY site_id ORDER BY grain, metadata_id) - own",
         count="2 + sum(own) OVER (PARTITION BY site_id)",
     )
-    placed = TimeSeries(changes, _PART, "start_ts", crowded_sites(changes)).with_totals(place="1")
-    batches = summarize(
-        derive(placed, number=f"ceil(place / {ROWS_PER_STATEMENT})"),
-        [*_PART, "number"],
-        batch="sort_array(collect_list(struct(start_ts, created_ts, state, sum)))",
-    )
-    body = lookup(batches, parts, _PART).selectExpr(
-        "site_id", "count", "before + number AS statement_no", f"{_statement(dialect)} AS statement"
+    body = lookup(_batches(changes, crowded_sites(changes)), parts, _PART).selectExpr(
+        "site_id", "count", "before + number AS statement_no", f"{statement} AS statement"
     )
     ends = "stack(2, 1L, 'BEGIN;', count, 'COMMIT;') AS (statement_no, statement)"
     return union([body, parts.where("before = 1").selectExpr("site_id", "count", ends)])
 
 
+def _whole_scripts(changes: DataFrame, dialect: str) -> DataFrame:
+    """The same statements for sites that fit in a task, in a single shuffle that leaves each script in one."""
+    by_site = share_out(changes.repartition("site_id"), ["site_id"], changes.count())
+    order = "OVER (PARTITION BY site_id ORDER BY grain, metadata_id, number)"
+    body = derive(_batches(by_site, None), place=f"1L + row_number() {order}", closes=f"lead(number) {order} IS NULL")
+    framed = "stack(3, if(place = 2, 1L, NULL), 'BEGIN;', place, text, if(closes, place + 1, NULL), 'COMMIT;')"
+    lines = derive(body, text=_statement(dialect)).selectExpr("site_id", f"{framed} AS (statement_no, statement)")
+    return derive(lines.where("statement_no IS NOT NULL"), chunk="0L")
+
+
+def write_change_scripts(changes: DataFrame, folder: str, dialect: str = "sqlite") -> DataFrame:
+    """:func:`write_scripts` for the statements of some changes. Only crowded sites are spread out and gathered."""
+    crowded = crowded_sites(changes)
+    whole = _write_chunks(_whole_scripts(changes.where(f"({crowded or 'false'}) IS NOT TRUE"), dialect), folder)
+    if not crowded:
+        return whole
+    return union([whole, write_scripts(script_statements(changes.where(crowded), dialect), folder)])
+
+
 def write_scripts(statements: DataFrame, folder: str) -> DataFrame:
     """The manifest of a folder with ``site_id=<site>/import.sql`` for each site. Writing it writes the scripts."""
     chunk = f"if(count > {STATEMENTS_PER_CHUNK}, ceil(statement_no / {STATEMENTS_PER_CHUNK}), 0)"
-    lines = derive(statements, chunk=chunk, statement=r"concat('/* ', statement_no, ' */ ', statement, '\n')")
-    ordered = lines.repartition("site_id", "chunk").sortWithinPartitions("site_id", "statement_no")
+    return _write_chunks(derive(statements, chunk=chunk).repartition("site_id", "chunk"), folder)
+
+
+def _write_chunks(chunks: DataFrame, folder: str) -> DataFrame:
+    lines = derive(chunks, statement=r"concat('/* ', statement_no, ' */ ', statement, '\n')")
+    ordered = lines.sortWithinPartitions("site_id", "statement_no")
     listed = write_named_files(
         ordered,
         ["site_id"],

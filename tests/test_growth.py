@@ -10,9 +10,11 @@ from meterspark.operators import sizing
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
 from meterspark.operators.relational import derive, small_table
 from meterspark.operators.shared_meters import group_shared_meters
+from meterspark.operators.upsert import find_anchors
 from meterspark.plans.backfill.corrections import restore_households
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
 from meterspark.plans.exports.refresh import refresh_series
+from meterspark.plans.recorder.households import write_recorder_scripts
 from meterspark.plans.staging.checks import provider_handovers
 from meterspark.presets import DAILY_CSV
 from meterspark.schemas import SERIES, STATISTICS_COLUMNS
@@ -20,7 +22,7 @@ from meterspark.session import settings
 from meterspark.sources.catalog import StandingTables
 from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Target
-from tests.support.shuffles import most_rows_per_task, shuffles
+from tests.support.shuffles import most_rows_per_task, shuffled_rows, shuffles
 from tests.support.tables import START, assert_same, defined, tuples, write_fleet
 
 TASK_ROWS, SITES, HOURS = 500, range(40), range(100)
@@ -133,3 +135,17 @@ def test_filters_on_plain_words_need_no_pattern_and_find_the_same(spark):
         condition = RowFilter("label", pattern).condition
         assert ("RLIKE" in condition) == (pattern in ("^gas$", "g.s"))
         assert tuples(labels.where(condition)) == tuples(labels.where(labels["label"].rlike(pattern)))
+
+
+def test_ordinary_sites_get_the_scripts_of_crowded_ones_from_one_shuffle(spark, fleet, written):
+    whole = tuples(write_recorder_scripts(spark, fleet))
+    [behind] = [behind for folder, behind in written if "script_manifest" in folder]
+    assert len([count for count, _ in behind if count > len(SITES)]) == 1
+    with settings(spark, {ROW_LIMIT_SETTING: "100"}):
+        assert tuples(write_recorder_scripts(spark, fleet)) == whole
+
+
+def test_anchors_are_found_without_shuffling_the_hourly_history(spark, fleet, no_broadcasts):
+    anchors = find_anchors(read_table(spark, fleet, "hourly_stats"), read_table(spark, fleet, "short_term_stats"))
+    assert shuffled_rows(anchors) < 1000
+    assert tuples(anchors) == [(site, 6, START + 3600 * 299, 99, 99) for site in SITES]
