@@ -69,8 +69,10 @@ def coarse_days(history: TimeSeries) -> DataFrame:
 
 def estimated_readings(spread_days: DataFrame) -> DataFrame:
     """The readings at the 23 whole hours inside each spread coarse day."""
-    used_so_far = "aggregate(slice(spread, 1, hour), 0D, (so_far, used) -> so_far + used)"
-    hours = spread_days.selectExpr("*", "explode(sequence(1, 23)) AS hour")
-    return derive(hours, value=f"opening + {used_so_far}").selectExpr(
-        *CHANNEL, f"{midnight('usage_date')} + hour * {HOUR} AS hour_ts", f"{rounded('value')} AS value"
+    days, totals = derive(spread_days, _used_0="0D"), [f"_used_{hour}" for hour in range(1, 24)]
+    for hour, total in enumerate(totals):
+        days = days.selectExpr("*", f"_used_{hour} + spread[{hour}] AS {total}")
+    hours = days.selectExpr("*", f"posexplode(array({', '.join(totals)})) AS (hour, used_so_far)")
+    return derive(hours, value="opening + used_so_far").selectExpr(
+        *CHANNEL, f"{midnight('usage_date')} + (hour + 1) * {HOUR} AS hour_ts", f"{rounded('value')} AS value"
     )

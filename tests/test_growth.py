@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from meterspark.layouts import RowFilter
+from meterspark.models.day_profiles import estimated_readings
 from meterspark.operators import sizing
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
 from meterspark.operators.relational import derive, small_table
@@ -149,3 +150,11 @@ def test_anchors_are_found_without_shuffling_the_hourly_history(spark, fleet, no
     anchors = find_anchors(read_table(spark, fleet, "hourly_stats"), read_table(spark, fleet, "short_term_stats"))
     assert shuffled_rows(anchors) < 1000
     assert tuples(anchors) == [(site, 6, START + 3600 * 299, 99, 99) for site in SITES]
+
+
+def test_a_spread_day_is_added_up_once_and_not_for_each_hour(spark):
+    days = spark.range(1).selectExpr("id AS site_id", "'gas' AS channel", "DATE '1970-01-02' AS usage_date")
+    hours = estimated_readings(derive(days, opening="5D", spread="cast(sequence(site_id + 1, 24) AS array<double>)"))
+    assert tuples(hours) == [(0, "gas", 3600 * (24 + hour), 5 + sum(range(hour + 1))) for hour in range(1, 24)]
+    per_hour, _, per_day = hours._jdf.queryExecution().optimizedPlan().toString().partition("Generate")
+    assert "spread" not in per_hour and "spread" in per_day
