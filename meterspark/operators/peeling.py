@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from meterspark.operators.relational import derive, lookup, summarize, union
 from meterspark.operators.series import CHUNK_ROWS, TimeSeries
+from meterspark.operators.sizing import share_out, small_tasks, tasks_for
 from meterspark.schemas import CHANNEL
 from meterspark.workspace import materialize
 
@@ -105,13 +106,14 @@ def peel_spikes(history: TimeSeries, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """
     pending = derive(history.rows.select(*CHANNEL, "ts", "value", "cutoff_invalid_value"), passes_done="0")
     ordinary = pending.where(f"NOT ({history.crowded or 'false'})")
-    accepted = [_peel_chunks(_whole(ordinary))]
+    accepted = [_peel_chunks(_whole(share_out(ordinary, CHANNEL, history.row_count) if history.crowded else ordinary))]
     pending = pending.where(history.crowded) if history.crowded else None
     while pending is not None:
         pending = materialize(pending, "peeling")
         chunks = TimeSeries(pending, CHANNEL).with_chunks(chunk_rows)
         cut = _with_margins(chunks.where("chunk > 0"), min(chunk_rows, MARGIN_ROWS))
-        reports = materialize(_peel_chunks(union([_whole(chunks.where("chunk = 0")), cut])), "peeled")
+        with small_tasks(pending.sparkSession, tasks_for(history.row_count)):
+            reports = materialize(_peel_chunks(union([_whole(chunks.where("chunk = 0")), cut])), "peeled")
         limits = summarize(reports, CHANNEL, passes_done="min(exact_until)")
         certain = lookup(reports, limits, CHANNEL).where("round_no <= coalesce(passes_done, round_no)")
         accepted.append(certain.drop("passes_done"))

@@ -17,6 +17,7 @@ from meterspark.functions.text import identifier
 from meterspark.functions.times import DAY
 from meterspark.operators.crowding import ALL_SITES
 from meterspark.operators.relational import derive, lookup, summarize
+from meterspark.operators.sizing import share_out
 from meterspark.workspace import materialize
 
 CHUNK_ROWS = 100_000
@@ -43,6 +44,7 @@ class TimeSeries:
     given by :func:`~meterspark.operators.crowding.crowded_sites`. Unchecked, all series are.
     Between steps, the rows of crowded series carry a working column ``_block``. Rows that come from
     a union may say in a constant ``_crowded`` which branch they are, so that the others are not read for them.
+    ``row_count``, if known, is about how many rows there are, and sizes the tasks that sort them.
     """
 
     rows: DataFrame
@@ -51,6 +53,7 @@ class TimeSeries:
     crowded: str | None = ALL_SITES
     ties: tuple[str, ...] = ()
     block_width: int = DAY
+    row_count: int = 0
 
     def transform(self, change: Step) -> "TimeSeries":
         """The same series after a change that leaves keys and times as they are."""
@@ -69,7 +72,8 @@ class TimeSeries:
 
         The block salts the join, and the windows that follow reuse its shuffle.
         """
-        return replace(self, rows=self._blocked().join(per_block, self._block_keys))
+        blocks = share_out(self._blocked(), self._block_keys, self.row_count)
+        return replace(self, rows=blocks.join(per_block, self._block_keys))
 
     def one_per_time(self, precedence: str, exempt: str = "false") -> "TimeSeries":
         """Keep the first row of each time in the order ``precedence``, and all rows that are ``exempt``.

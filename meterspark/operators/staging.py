@@ -119,7 +119,8 @@ def clean_history(readings: DataFrame, sensors: DataFrame, now: int = DEFAULT_NO
     starts = series_starts(plausible).selectExpr(*CHANNEL, f"coalesce(first_high, {now}) AS low_before", "n_readings")
     channels = materialize(sensors.join(starts, list(CHANNEL), "right"), "channels")
     settings, crowded = channels.where("correction > 0").drop("n_readings"), crowded_sites(channels, "n_readings")
-    lines = TimeSeries(dedupe_crowded(plausible.where(times), crowded), CHANNEL, "ts", crowded)
+    row_count = channels.selectExpr("coalesce(sum(n_readings), 0)").first()[0]
+    lines = TimeSeries(dedupe_crowded(plausible.where(times), crowded), CHANNEL, "ts", crowded, row_count=row_count)
     counts = "resolution = 'high' OR (resolution = 'low' AND ts < low_before)"
     return (
         lines.join(lines.per_block(settings))

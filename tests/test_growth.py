@@ -15,6 +15,7 @@ from meterspark.operators.upsert import find_anchors
 from meterspark.plans.backfill.corrections import restore_households
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
 from meterspark.plans.exports.refresh import refresh_series
+from meterspark.plans.history.cleaning import peel_reading_spikes
 from meterspark.plans.recorder.households import write_recorder_scripts
 from meterspark.plans.staging.checks import provider_handovers
 from meterspark.presets import DAILY_CSV
@@ -158,3 +159,13 @@ def test_a_spread_day_is_added_up_once_and_not_for_each_hour(spark):
     assert tuples(hours) == [(0, "gas", 3600 * (24 + hour), 5 + sum(range(hour + 1))) for hour in range(1, 24)]
     per_hour, _, per_day = hours._jdf.queryExecution().optimizedPlan().toString().partition("Generate")
     assert "spread" not in per_hour and "spread" in per_day
+
+
+def test_histories_are_peeled_in_tasks_of_bounded_size(spark, fleet, no_broadcasts):
+    assert most_rows_per_task(peel_reading_spikes(spark, fleet)) <= TASK_ROWS
+
+
+def test_the_size_of_tasks_changes_no_peeled_reading(spark, odd_fleet, crowded, monkeypatch):
+    expected = tuples(peel_reading_spikes(spark, odd_fleet))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", read_table(spark, odd_fleet, "readings").count() // 8)
+    assert expected and tuples(peel_reading_spikes(spark, odd_fleet)) == expected
