@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from meterspark.operators.relational import derive
 from meterspark.operators.series import CHUNK_ROWS, TimeSeries
+from meterspark.operators.sizing import share_out
 from meterspark.schemas import CHANNEL
 from meterspark.workspace import materialize
 
@@ -115,6 +116,7 @@ def thin_history(history: TimeSeries, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     history = history.transform(lambda rows: rows.select(*CHANNEL, "ts", "value", "cutoff_invalid_value"))
     if history.crowded:
         chunks = history.transform(lambda rows: materialize(rows, "thinning")).with_chunks(chunk_rows)
+        chunks = share_out(chunks, CHUNK, history.row_count)
         reports = chunks.where("chunk > 0").groupBy(*CHUNK).applyInArrow(
             _report_chunk, f"{_CHUNK_FIELDS}, cutoff_invalid_value double, entries array<double>, exits array<double>"
         )

@@ -15,7 +15,7 @@ from meterspark.operators.upsert import find_anchors
 from meterspark.plans.backfill.corrections import restore_households
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
 from meterspark.plans.exports.refresh import refresh_series
-from meterspark.plans.history.cleaning import peel_reading_spikes
+from meterspark.plans.history.cleaning import peel_reading_spikes, thin_series_bounded
 from meterspark.plans.recorder.households import write_recorder_scripts
 from meterspark.plans.staging.checks import provider_handovers
 from meterspark.presets import DAILY_CSV
@@ -169,3 +169,10 @@ def test_the_size_of_tasks_changes_no_peeled_reading(spark, odd_fleet, crowded,
     expected = tuples(peel_reading_spikes(spark, odd_fleet))
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", read_table(spark, odd_fleet, "readings").count() // 8)
     assert expected and tuples(peel_reading_spikes(spark, odd_fleet)) == expected
+
+
+def test_histories_are_thinned_in_tasks_of_bounded_size(spark, fleet, any_crowding, monkeypatch):
+    thinned = thin_series_bounded(spark, fleet)
+    assert shuffles(thinned)[0][1] == 8000 / TASK_ROWS
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 8000)
+    assert tuples(thinned) == tuples(thin_series_bounded(spark, fleet))
