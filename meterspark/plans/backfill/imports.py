@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterspark.operators.gap_filling import fill_gaps, open_gaps
 from meterspark.operators.peeling import peel_spikes
 from meterspark.operators.reconciliation import recorded_gaps
-from meterspark.operators.relational import lookup, union
+from meterspark.operators.relational import derive, union, without
 from meterspark.operators.settings import handled_sensors, unhandled_settings
 from meterspark.operators.staging import DEFAULT_NOW, clean_history, complete_readings
 from meterspark.operators.timeline import ImportRules
@@ -88,7 +88,7 @@ def backfill_without_spikes(
     readings = read_table(spark, data_dir, "readings")
     with scratch_scope(spark):
         peeled = job.draft.write("peeled_readings", peel_spikes(clean_history(readings, job.sensors, now)))
-    sound = lookup(complete_readings(readings), peeled, [*CHANNEL, "ts"], "left_anti")
+    sound = without(complete_readings(readings), derive(peeled, ts="double(ts)"), [*CHANNEL, "ts"])
     return job.publish(sound, ImportRules(now)).read("hourly_stats").select(*STATISTICS_COLUMNS)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from meterspark.layouts import RowFilter
 from meterspark.models.day_profiles import estimated_readings
-from meterspark.operators import sizing
+from meterspark.operators import relational, sizing
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
-from meterspark.operators.relational import derive, small_table
+from meterspark.operators.relational import derive, small_table, without
 from meterspark.operators.shared_meters import group_shared_meters
 from meterspark.operators.upsert import find_anchors
 from meterspark.plans.backfill.corrections import restore_households
@@ -176,3 +176,12 @@ def test_histories_are_thinned_in_tasks_of_bounded_size(spark, fleet, any_crowdi
     assert shuffles(thinned)[0][1] == 8000 / TASK_ROWS
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 8000)
     assert tuples(thinned) == tuples(thin_series_bounded(spark, fleet))
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 1024])
+def test_a_few_rows_are_taken_out_exactly_without_shuffling_the_rest(spark, no_broadcasts, monkeypatch, bitmap_words):
+    monkeypatch.setattr(relational, "BITMAP_WORDS", bitmap_words)
+    rows = spark.range(4000).selectExpr("nullif(id % 2000, 0) AS key")
+    left = without(rows, small_table(spark, [(None,), (1,), (1,)], "key bigint"), ["key"])
+    assert shuffled_rows(left) < 400
+    assert tuples(left) == [(key,) for key in range(2, 2000) for _ in range(2)]
