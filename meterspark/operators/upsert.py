@@ -1,5 +1,7 @@
 """Apply a timeline to the two statistics tables, or say what applying it would change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import balance, difference, rises_by_more
@@ -69,27 +71,28 @@ def with_new_ids(rows: DataFrame, first_free: int) -> DataFrame:
     return derive(rows, id=f"coalesce(id, {first_free} + monotonically_increasing_id())")
 
 
-def edit_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
+def edit_rows(table: DataFrame, changes: DataFrame, updated: Sequence[str] | None = None) -> DataFrame:
     """Merge rows into a statistics table by sensor and time.
 
     A change's ``action`` is to ``delete`` its row, to ``update`` the columns that it carries, or to
-    ``insert`` it, as yet without an id.
+    ``insert`` it, as yet without an id. Updates can be confined to the columns named in ``updated``.
     """
     carried = [name for name in changes.columns if name in table.columns and name not in ROW]
+    updated = carried if updated is None else updated
     edits = changes.where("action IN ('update', 'delete')").selectExpr(
-        *ROW, "action", *(f"{name} AS _new_{name}" for name in carried)
+        *ROW, "action", *(f"{name} AS _new_{name}" for name in updated)
     )
     edited = derive(
         table.join(edits, list(ROW), "left").where("action IS DISTINCT FROM 'delete'"),
-        **{name: f"if(action IS NULL, {name}, _new_{name})" for name in carried},
+        **{name: f"if(action IS NULL, {name}, _new_{name})" for name in updated},
     )
     inserted = changes.where("action = 'insert'").select(*ROW, *carried)
     return union([edited.selectExpr(*map(identifier, table.columns)), inserted])
 
 
-def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(table: DataFrame, changes: DataFrame, updated: Sequence[str] | None = None) -> DataFrame:
     """A whole statistics table after :func:`edit_rows`, with unused ids for the inserted rows."""
-    return with_new_ids(edit_rows(table, changes), first_free_id(table))
+    return with_new_ids(edit_rows(table, changes, updated), first_free_id(table))
 
 
 def find_anchors(hourly: DataFrame, short_term: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def apply_staged(target: Target, hourly: DataFrame, short_term: DataFrame) -> Re
     draft = target.draft()
     if draft.notes.get("transaction") != "staged":
         raise ValueError(f"No staged changes wait in {target.location}")
-    draft.write("hourly_stats", apply_changes(hourly, draft.read(STAGED_UPSERTS)))
+    draft.write("hourly_stats", apply_changes(hourly, draft.read(STAGED_UPSERTS), updated=["sum"]))
     draft.write("short_term_stats", shift_short_term(short_term, draft.read(STAGED_OFFSETS)))
     return draft.commit(transaction="applied")
 

@@ -11,7 +11,7 @@ from meterspark.operators import relational, sizing
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
 from meterspark.operators.relational import derive, small_table, without
 from meterspark.operators.shared_meters import group_shared_meters
-from meterspark.operators.upsert import find_anchors
+from meterspark.operators.upsert import apply_changes, find_anchors
 from meterspark.plans.backfill.corrections import restore_households
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
 from meterspark.plans.exports.refresh import refresh_series
@@ -25,7 +25,7 @@ from meterspark.sources.catalog import StandingTables
 from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Target
 from tests.support.shuffles import most_rows_per_task, shuffled_rows, shuffles
-from tests.support.tables import START, assert_same, defined, tuples, write_fleet
+from tests.support.tables import START, assert_same, defined, frame, tuples, write_fleet
 
 TASK_ROWS, SITES, HOURS = 500, range(40), range(100)
 
@@ -185,3 +185,10 @@ def test_a_few_rows_are_taken_out_exactly_without_shuffling_the_rest(spark, no_b
     left = without(rows, small_table(spark, [(None,), (1,), (1,)], "key bigint"), ["key"])
     assert shuffled_rows(left) < 400
     assert tuples(left) == [(key,) for key in range(2, 2000) for _ in range(2)]
+
+
+def test_updates_that_are_confined_to_the_sum_carry_nothing_else(spark):
+    table = frame(spark, "hourly_stats", [(1, 1, 6, 0, 10, 20, 30, 40)])
+    changes = frame(spark, "hourly_stats", [(None, 1, 6, ts, 11, 21, 31, None) for ts in (0, 3600)]).drop("id", "mean")
+    applied = apply_changes(table, derive(changes, action="if(start_ts = 0, 'update', 'insert')"), updated=["sum"])
+    assert tuples(applied.drop("id")) == [(1, 6, 0, 10, 20, 31, 40), (1, 6, 3600, 11, 21, 31, None)]
