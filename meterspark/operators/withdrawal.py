@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from meterspark.functions.numbers import INFINITY, difference
 from meterspark.functions.text import identifier
 from meterspark.operators.crowding import salted_join
-from meterspark.operators.relational import derive, summarize
+from meterspark.operators.relational import derive, narrow_to, summarize, union
 from meterspark.operators.settings import handled_sensors
 from meterspark.operators.upsert import find_anchors, last_known
 from meterspark.schemas import SENSOR
+from meterspark.workspace import materialize
+
+_STAMPED = "created_ts = start_ts"
 
 
 def plan_withdrawal(hourly: DataFrame, short_term: DataFrame, sensors: DataFrame, crowded: str | None) -> DataFrame:
@@ -21,26 +24,43 @@ def plan_withdrawal(hourly: DataFrame, short_term: DataFrame, sensors: DataFrame
     ``hourly_carry`` is the usage that those rows added to all later sums. ``short_term_carry`` is the same
     if an import can have shifted the five-minute sums by it, and otherwise null.
     """
-    first_recorded = "min(start_ts) FILTER (WHERE (created_ts = start_ts) IS NOT TRUE)"
-    starts = summarize(hourly, SENSOR, recorded_from=f"coalesce({first_recorded}, {INFINITY})")
-    handled = starts.join(handled_sensors(sensors), list(SENSOR), "left_semi")
-    stamped = salted_join(hourly.where("created_ts = start_ts"), handled, SENSOR, crowded)
-    imported = summarize(
+    starts = summarize(
+        derive(hourly, stamped_sum=f"if({_STAMPED}, sum, NULL)"),
+        SENSOR,
+        recorded_from=f"coalesce(min(start_ts) FILTER (WHERE ({_STAMPED}) IS NOT TRUE), {INFINITY})",
+        deleted_rows=f"count_if({_STAMPED})",
+        hourly_carry=last_known("stamped_sum"),
+        last_stamped=f"max(start_ts) FILTER (WHERE {_STAMPED})",
+    )
+    handled = materialize(starts, "stamped-sensors").join(handled_sensors(sensors), list(SENSOR), "left_semi")
+    # Only the sensors with stamped rows among their recorded ones have to be counted again.
+    mixed = handled.where("last_stamped >= recorded_from").select(*SENSOR, "recorded_from")
+    stamped = salted_join(narrow_to(hourly.where(_STAMPED), mixed, SENSOR), mixed, SENSOR, crowded)
+    recounted = summarize(
         stamped.where("start_ts < recorded_from"),
         [*SENSOR, "recorded_from"],
         deleted_rows="count(*)",
         hourly_carry=last_known("sum"),
     )
+    imported = union([handled.where("last_stamped < recorded_from").drop("last_stamped"), recounted])
     anchors = find_anchors(hourly.where("sum IS NOT NULL"), short_term)
     return imported.join(anchors, list(SENSOR), "left").selectExpr(
         *imported.columns, "if(short_term_sum IS NULL, NULL, hourly_carry) AS short_term_carry"
     )
 
 
+def _possible_survivors(hourly: DataFrame, plan: DataFrame) -> DataFrame:
+    """Leave out, before any shuffle, most stamped rows of the sensors that lose all of them."""
+    ends = summarize(hourly.where(_STAMPED), SENSOR, last_stamped="max(start_ts)").join(plan, list(SENSOR), "left")
+    keeping = ends.where("(last_stamped < recorded_from) IS NOT TRUE")
+    return hourly.where(f"({_STAMPED}) IS NOT TRUE").union(narrow_to(hourly.where(_STAMPED), keeping, SENSOR))
+
+
 def withdraw(table: DataFrame, grain: str, plan: DataFrame, crowded: str | None) -> DataFrame:
     """One of the two tables after a :func:`plan_withdrawal`. Only hourly rows go, and only sums change."""
     kept_from = "recorded_from" if grain == "hourly" else "double(NULL)"
     steps = plan.selectExpr(*SENSOR, f"{kept_from} AS _kept_from", f"{grain}_carry AS _carry")
-    remaining = salted_join(table, steps, SENSOR, crowded, "left").where("(start_ts < _kept_from) IS NOT TRUE")
+    rows = _possible_survivors(table, plan) if grain == "hourly" else table
+    remaining = salted_join(rows, steps, SENSOR, crowded, "left").where("(start_ts < _kept_from) IS NOT TRUE")
     lowered = derive(remaining, sum=f"if(_carry IS NULL, sum, {difference('sum', '_carry', 6)})")
     return lowered.selectExpr(*map(identifier, table.columns))

@@ -12,6 +12,7 @@ from meterspark.operators.crowding import ROW_LIMIT_SETTING
 from meterspark.operators.relational import derive, small_table, without
 from meterspark.operators.shared_meters import group_shared_meters
 from meterspark.operators.upsert import apply_changes, find_anchors
+from meterspark.operators.withdrawal import plan_withdrawal, withdraw
 from meterspark.plans.backfill.corrections import restore_households
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
 from meterspark.plans.exports.refresh import refresh_series
@@ -192,3 +193,15 @@ def test_updates_that_are_confined_to_the_sum_carry_nothing_else(spark):
     changes = frame(spark, "hourly_stats", [(None, 1, 6, ts, 11, 21, 31, None) for ts in (0, 3600)]).drop("id", "mean")
     applied = apply_changes(table, derive(changes, action="if(start_ts = 0, 'update', 'insert')"), updated=["sum"])
     assert tuples(applied.drop("id")) == [(1, 6, 0, 10, 20, 31, 40), (1, 6, 3600, 11, 21, 31, None)]
+
+
+def test_imported_rows_are_withdrawn_without_being_shuffled(spark, no_broadcasts):
+    """Site 1 has a long import, site 2 also a filled outage, and site 3 no settings."""
+    stamps = {1: [True] * 2000 + [False], 2: [True, True, False, True], 3: [True, False]}
+    rows = [(site, 6, ts, ts + (not on), ts, ts, None) for site in stamps for ts, on in enumerate(stamps[site])]
+    hourly = frame(spark, "hourly_stats", [(n, *row) for n, row in enumerate(rows)])
+    sensors = frame(spark, "sensors", [(site, "gas", 6, 1.0, 25.0, 1000.0) for site in (1, 2)])
+    left = withdraw(hourly, "hourly", plan_withdrawal(hourly, hourly.where("false"), sensors, None), None)
+    assert shuffled_rows(left) < 200
+    kept = [(1, 2000, 1), (2, 2, 1), (2, 3, 2), (3, 0, 0), (3, 1, 1)]
+    assert tuples(left.select("site_id", "start_ts", "sum")) == kept
