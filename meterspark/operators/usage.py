@@ -39,7 +39,8 @@ def hourly_usage(hourly: DataFrame) -> DataFrame:
 
 def channel_usage(hourly: DataFrame, settings: DataFrame) -> DataFrame:
     """The hourly usage of each settings row's sensor, with that row's columns."""
-    days = salted_join(_by_day(hourly), settings, SENSOR, crowded_sites(hourly), spread_by="_day", keep_salt=True)
+    crowded, hours = crowded_sites(hourly), hourly.count()
+    days = salted_join(_by_day(hourly), settings, SENSOR, crowded, spread_by="_day", keep_salt=True, row_count=hours)
     return _subtract_hour_before(days, (*SENSOR, "_salt", "channel")).drop("_salt")
 
 

@@ -10,8 +10,10 @@ from meterspark.models.day_profiles import estimated_readings
 from meterspark.operators import relational, sizing
 from meterspark.operators.crowding import ROW_LIMIT_SETTING
 from meterspark.operators.relational import derive, small_table, without
+from meterspark.operators.settings import by_sensor
 from meterspark.operators.shared_meters import group_shared_meters
 from meterspark.operators.upsert import apply_changes, find_anchors
+from meterspark.operators.usage import channel_usage
 from meterspark.operators.withdrawal import plan_withdrawal, withdraw
 from meterspark.plans.backfill.corrections import restore_households
 from meterspark.plans.backfill.in_place import import_sites, open_standing_tables
@@ -205,3 +207,10 @@ def test_imported_rows_are_withdrawn_without_being_shuffled(spark, no_broadcasts
     assert shuffled_rows(left) < 200
     kept = [(1, 2000, 1), (2, 2, 1), (2, 3, 2), (3, 0, 0), (3, 1, 1)]
     assert tuples(left.select("site_id", "start_ts", "sum")) == kept
+
+
+def test_hourly_usage_is_worked_out_in_tasks_of_bounded_size(spark, fleet, any_crowding):
+    usage = channel_usage(read_table(spark, fleet, "hourly_stats"), by_sensor(read_table(spark, fleet, "sensors")))
+    # Each day also gets a copy of the hour before it.
+    assert most_rows_per_task(usage) <= TASK_ROWS * 25 / 24
+    assert tuples(usage.groupBy("usage").count()) == [(1, 99 * len(SITES))]
