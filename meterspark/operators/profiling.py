@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from meterspark.functions.numbers import difference
 from meterspark.operators.crowding import crowded_sites, salted_join
-from meterspark.operators.relational import derive, lookup, narrow_to, summarize
+from meterspark.operators.relational import derive, narrow_to, summarize
 from meterspark.operators.series import TimeSeries
 from meterspark.operators.staging import dedupe_readings, in_stretches, plausible_readings, staged_series
 from meterspark.schemas import SERIES
@@ -60,27 +60,26 @@ def find_gaps(readings: DataFrame) -> DataFrame:
 def find_conflicts(readings: DataFrame) -> DataFrame:
     """Times of a series that were staged with different values.
 
-    A first pass with fixed-size aggregates finds them; only their few lines are then counted exactly.
+    A sort in tasks of bounded size finds them; only their few lines are then counted exactly.
     """
-    plausible = plausible_readings(readings)
-    extremes = summarize(plausible, MOMENT, least="min(value)", most="max(value)")
-    disputed = materialize(extremes.where("least < most").select(*MOMENT), "disputed-times")
+    lines, moment = in_stretches(plausible_readings(readings), readings.count()), (*SERIES, "stretch", "ts")
+    same_time = f"OVER (PARTITION BY {', '.join(moment)})"
     values = summarize(
-        lookup(plausible, disputed, MOMENT, "left_semi"),
-        [*MOMENT, "value"],
+        derive(lines, disputed=f"min(value) {same_time} < max(value) {same_time}").where("disputed"),
+        [*moment, "value"],
         lines="count(DISTINCT reading_id)",
         first_id="min(reading_id)",
         last_id="max(reading_id)",
     )
     return summarize(
         values,
-        MOMENT,
+        moment,
         reading_count="sum(lines)",
         value_count="count(*)",
         first_loaded="min_by(value, first_id)",
         last_loaded="max_by(value, last_id)",
         spread=difference("max(value)", "min(value)"),
-    )
+    ).drop("stretch")
 
 
 def _shared_times(plausible: DataFrame, handovers: DataFrame, row_count: int) -> DataFrame:

@@ -20,7 +20,7 @@ from meterspark.plans.backfill.in_place import import_sites, open_standing_table
 from meterspark.plans.exports.refresh import refresh_series
 from meterspark.plans.history.cleaning import peel_reading_spikes, thin_series_bounded
 from meterspark.plans.recorder.households import write_recorder_scripts
-from meterspark.plans.staging.checks import provider_handovers
+from meterspark.plans.staging.checks import conflicting_readings, provider_handovers
 from meterspark.presets import DAILY_CSV
 from meterspark.schemas import SERIES, STATISTICS_COLUMNS
 from meterspark.session import settings
@@ -214,3 +214,9 @@ def test_hourly_usage_is_worked_out_in_tasks_of_bounded_size(spark, fleet, any_c
     # Each day also gets a copy of the hour before it.
     assert most_rows_per_task(usage) <= TASK_ROWS * 25 / 24
     assert tuples(usage.groupBy("usage").count()) == [(1, 99 * len(SITES))]
+
+
+def test_conflicts_are_found_in_tasks_of_bounded_size(spark, fleet, any_crowding):
+    found = conflicting_readings(spark, fleet)
+    assert most_rows_per_task(found) <= TASK_ROWS
+    assert_same(found, defined("conflicting_readings", fleet))
