@@ -60,7 +60,8 @@ def test_a_refresh_reads_back_only_the_files_that_it_wrote(spark, tmp_path, targ
 
     def recording(manifest):
         summary = read_back_files(manifest)
-        read[:] = [file for file in summary.inputFiles() if file.endswith(".csv")]
+        assert not [file for file in summary.inputFiles() if file.endswith(".csv")]
+        read[:] = [row.path for row in summary.collect() if row.line_count]
         return summary
 
     monkeypatch.setattr(refresh, "read_back_files", recording)
