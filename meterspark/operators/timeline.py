@@ -67,10 +67,13 @@ class ImportOutline:
         Per handled sensor: its settings, where each resolution starts and stops, and its baseline's time.
     crowded
         The condition that picks the crowded sites, by their readings and recorded hours together.
+    row_count
+        How many readings and recorded hours there are.
     """
 
     bounds: DataFrame
     crowded: str | None
+    row_count: int = 0
 
 
 def outline_import(readings: DataFrame, sensors: DataFrame, hourly: DataFrame, rules: ImportRules) -> ImportOutline:
@@ -96,9 +99,11 @@ def outline_import(readings: DataFrame, sensors: DataFrame, hourly: DataFrame, r
         WHEN {recorded_baseline} THEN first_sumless
     END"""
     series = materialize(derive(series, baseline_ts=baseline), "import-outline")
+    size = "coalesce(n_hours, 0) + coalesce(n_readings, 0)"
     return ImportOutline(
         series.where("_handled").drop("_handled", "n_hours", "n_readings"),
-        crowded_sites(series, "coalesce(n_hours, 0) + coalesce(n_readings, 0)"),
+        crowded_sites(series, size),
+        series.selectExpr(f"coalesce(sum({size}), 0)").first()[0],
     )
 
 
@@ -111,7 +116,7 @@ def stitch_timeline(readings: DataFrame, hourly: DataFrame, outline: ImportOutli
     imported = dedupe_crowded(complete, crowded, rules.keep).withColumnsRenamed(
         {"ts": "start_ts", "value": "state", "resolution": "origin"}
     )
-    together = TimeSeries(union([recorded, imported]), CHANNEL, "start_ts", crowded)
+    together = TimeSeries(union([recorded, imported]), CHANNEL, "start_ts", crowded, row_count=outline.row_count)
 
     def trim_and_convert(rows: DataFrame) -> DataFrame:
         kept = rows.where("origin = 'recorded' OR start_ts < if(origin = 'high', high_before, low_before)")

@@ -6,7 +6,13 @@ from meterspark.functions.times import in_range, whole_seconds
 from meterspark.operators.preparation import FILE_FAULT, layout_rows, split_channels
 from meterspark.operators.relational import derive, summarize, union
 from meterspark.operators.settings import handled_sensors
-from meterspark.operators.staging import DEFAULT_NOW, complete_readings, dedupe_readings, plausible_readings
+from meterspark.operators.staging import (
+    DEFAULT_NOW,
+    complete_readings,
+    dedupe_readings,
+    in_stretches,
+    plausible_readings,
+)
 from meterspark.operators.timeline import ImportRules
 from meterspark.operators.upsert import backfill_hourly
 from meterspark.presets import COOP_CSV, DAILY_CSV, GRID_CSV
@@ -94,7 +100,8 @@ def stream_backfill(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         rules = ImportRules(draft.notes.setdefault("now", now))
-        new = dedupe_readings(complete_readings(batch))
+        lines = in_stretches(complete_readings(batch), batch.count())
+        new = dedupe_readings(lines, [*SERIES, "stretch"]).drop("stretch")
         arrived = draft.upsert("received_readings", new, READING, precedence=FIRST_LOADED)
         if IMPORTED not in draft:
             draft.upsert(IMPORTED, backfill_hourly(arrived, sensors, derive(hourly, recorded_sum="sum"), rules), SENSOR)

@@ -27,6 +27,7 @@ from meterspark.session import settings
 from meterspark.sources.catalog import StandingTables
 from meterspark.sources.tables import read_table
 from meterspark.sources.targets import Target
+from meterspark.streaming.loads import stream_backfill
 from tests.support.shuffles import most_rows_per_task, shuffled_rows, shuffles
 from tests.support.tables import START, assert_same, defined, frame, tuples, write_fleet
 
@@ -220,3 +221,10 @@ def test_conflicts_are_found_in_tasks_of_bounded_size(spark, fleet, any_crowding
     found = conflicting_readings(spark, fleet)
     assert most_rows_per_task(found) <= TASK_ROWS
     assert_same(found, defined("conflicting_readings", fleet))
+
+
+def test_a_large_batch_is_received_and_imported_in_tasks_of_bounded_size(spark, fleet, written):
+    assert_same(stream_backfill(spark, fleet), defined("stream_backfill", fleet))
+    for table in ("received_readings", "imported_hourly_stats"):
+        [(count, partitions)] = [max(behind) for folder, behind in written if table in folder]
+        assert count / partitions <= TASK_ROWS
