@@ -35,11 +35,16 @@ def _control_totals(read_back: DataFrame) -> DataFrame:
     return read_back.selectExpr(*PREPARED_SERIES, "run_no", "line_count", *times, "value_total")
 
 
+def _stored_control_totals(release: Release) -> DataFrame:
+    """The control totals for a join. They have a row for every series of the fleet, so they are never broadcast."""
+    return release.read(CONTROL_TOTALS).hint("merge")
+
+
 def _note_control_totals(draft: Draft) -> None:
     """Read back the files that have no stored totals yet, and no others."""
     unread = draft.read(MANIFEST)
     if CONTROL_TOTALS in draft:
-        unread = unread.join(draft.read(CONTROL_TOTALS), [*PREPARED_SERIES, "run_no"], "left_anti")
+        unread = unread.join(_stored_control_totals(draft), [*PREPARED_SERIES, "run_no"], "left_anti")
     draft.upsert(CONTROL_TOTALS, _control_totals(read_back_files(materialize(unread, "unread"))), PREPARED_SERIES)
 
 
@@ -92,4 +97,4 @@ def refresh_series(
     sites = sites_if_needed(spark, data_dir, layouts)
     release = refresh_target(Target(spark, target), uploads, layouts, sites)
     current = release.read(MANIFEST).select(*PREPARED_SERIES, "run_no")
-    return current.join(release.read(CONTROL_TOTALS), current.columns, "left")
+    return current.join(_stored_control_totals(release), current.columns, "left")

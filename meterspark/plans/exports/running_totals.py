@@ -111,13 +111,14 @@ class RunningTotals:
         files = self._stored(FILES)
         sources = judge_sources(files, self._layouts)
         so_far = f"OVER (PARTITION BY {', '.join(PREPARED_SERIES)} ORDER BY block)"
+        # Stored totals compress so well that, unhinted, Spark takes them for the small side and broadcasts them all.
         carried = (
-            lookup(self._stored(BLOCKS), sources, SOURCE)
+            lookup(self._stored(BLOCKS), sources.hint("merge"), SOURCE)
             .where("NOT refused AND array_contains(found, value_column)")
             .selectExpr(*_BLOCK, *(f"sum({part}) {so_far} - {part} AS {part}_before" for part in _PARTS))
         )
         reading = from_parts("(whole_before + whole)", "(rest_before + rest)")
-        rows = lookup(self._draft.read(ROWS, self._stretches), carried, _BLOCK)
+        rows = lookup(self._draft.read(ROWS, self._stretches), carried.hint("merge"), _BLOCK)
         return Prepared(
             rows.selectExpr(*PREPARED_SERIES, "ts", f"{reading} AS value", *FILE_ORDER),
             preparation_issues(union([files, records.where(IS_DATA)]), sources, self._layouts),

@@ -10,10 +10,13 @@ from meterspark.operators.preparation import prepare_records
 from meterspark.plans.exports import refresh, running_totals
 from meterspark.plans.exports.prepare import decode_once
 from meterspark.plans.exports.running_totals import BLOCK_SECONDS, BLOCKS, RunningTotals
+from meterspark.session import settings
 from meterspark.sources.targets import Target
+from tests.support.broadcasts import broadcast_rows
 from tests.support.tables import START, frame, tuples, write_fleet
 
 SOLAR, GRID = "Energy Produced (Wh)", "Imported from Grid (Wh)"
+DEFAULT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
 
 
 def report(file_id, site, days, columns=(SOLAR,), name="a.csv"):
@@ -71,3 +74,19 @@ def test_a_refresh_reads_back_only_the_files_that_it_wrote(spark, tmp_path, targ
         listed = refresh.refresh_series(spark, fleet, target, [presets.INVERTER_CSV])
     assert len(read) == 1 and "site_id=2" in read[0]
     assert tuples(listed) == tuples(refresh.published_series(Target(spark, target).release()))
+
+
+def test_stored_totals_are_not_broadcast_however_small_their_files(spark, target):
+    uploads = {"text": frame(spark, "text_exports", [report(site, site, range(1, 31)) for site in (1, 2)])}
+    with settings(spark, DEFAULT_BROADCASTS):
+        series = RunningTotals(Target(spark, target).draft(), uploads, [presets.INVERTER_CSV]).extend().rows
+        assert broadcast_rows(series) == 0
+    assert series.count() == 60
+
+
+def test_a_refresh_lists_its_series_without_broadcasting_their_control_totals(spark, tmp_path, target):
+    fleet = write_fleet(tmp_path / "fleet", text_exports=[report(1, 1, [1]), report(2, 2, [1, 2])])
+    with settings(spark, DEFAULT_BROADCASTS):
+        listed = refresh.refresh_series(spark, fleet, target, [presets.INVERTER_CSV])
+        assert broadcast_rows(listed) == 0
+    assert tuples(listed.select("site_id", "line_count")) == [(1, 1), (2, 2)]
